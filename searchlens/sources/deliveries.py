@@ -1,0 +1,50 @@
+"""Remembering which log deliveries have been loaded, so that loading one twice adds nothing."""
+
+from __future__ import annotations
+
+import hashlib
+from collections.abc import Callable
+from urllib.parse import quote
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from searchlens.sources.files import Location
+
+_RESERVED = ".reserved.json"
+_LOADED = ".loaded.json"
+
+
+def delivery_fingerprint(rows: DataFrame) -> str:
+    """A name for a set of rows that depends on all their values, but not on their order or their files."""
+    row_hashes = [F.xxhash64(F.lit(seed), *rows.columns).cast("decimal(28, 0)") for seed in (1, 2)]
+    sums = rows.agg(F.count("*"), *[F.sum(row_hash) for row_hash in row_hashes]).first()
+    return hashlib.sha256(" ".join(map(str, sums)).encode()).hexdigest()[:32]
+
+
+class DeliveryLedger:
+    """Two small files per delivery: one reserves its ids before the first write, one marks it loaded after the last."""
+
+    def __init__(self, folder: Location):
+        self._folder = folder
+
+    def _entry(self, delivery_id: str, state: str) -> Location:
+        return self._folder / f"{quote(delivery_id, safe='')}{state}"
+
+    def is_loaded(self, delivery_id: str) -> bool:
+        return self._entry(delivery_id, _LOADED).exists()
+
+    def reserve(self, delivery_id: str, highest_id: Callable[[], int]) -> int:
+        """The id after which the delivery is numbered. It stays the same if loading is interrupted."""
+        reservation = self._entry(delivery_id, _RESERVED)
+        if not reservation.exists():
+            names = {entry.name for entry in self._folder.children()}
+            started = [name.removesuffix(_RESERVED) for name in names if name.endswith(_RESERVED)]
+            unfinished = [name for name in started if name + _LOADED not in names]
+            if unfinished:
+                raise RuntimeError(f"delivery {unfinished[0]} is only partly loaded; submit it again first")
+            reservation.create_json({"delivery_id": delivery_id, "after_id": highest_id()})
+        return reservation.read_json()["after_id"]
+
+    def mark_loaded(self, delivery_id: str) -> None:
+        self._entry(delivery_id, _LOADED).create_json({"delivery_id": delivery_id})

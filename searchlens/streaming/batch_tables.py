@@ -1,0 +1,95 @@
+"""Tables that streams write. Each batch has its own folder, so a batch that is replayed replaces its first attempt."""
+
+from __future__ import annotations
+
+import math
+from collections.abc import Callable, Mapping, Sequence
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+
+from searchlens.sources.files import Location
+from searchlens.sources.formats import no_rows, write_table
+from searchlens.sources.tables import Folder
+
+COMPACT_EVERY = 32
+
+
+class AppendTable:
+    """A table that every batch adds rows to. Batch jobs can read it like any other table of the folder."""
+
+    def __init__(self, out: Folder, name: str, schema: str, suffix: str = "parquet"):
+        self._location = out.location / f"{name}.{suffix}"
+        self._schema = schema
+
+    def append(self, rows: DataFrame, batch_id: int) -> DataFrame:
+        """Store one batch and return it as stored."""
+        return self._write(rows, f"batch={batch_id}")
+
+    def read(self, before: int | None = None) -> DataFrame:
+        """The rows of all finished batches, or of those before a given one."""
+        return self._read(list(self._finished("batch", before).values()))
+
+    def _write(self, rows: DataFrame, folder: str) -> DataFrame:
+        write_table(rows, str(self._location / folder))
+        return self._read([self._location / folder])
+
+    def _finished(self, kind: str, before: int | None, after: int | None = None) -> dict[int, Location]:
+        folders = self._location.complete_children(f"{kind}=*")
+        numbered = {int(folder.name.partition("=")[2]): folder for folder in folders}
+        low, high = -math.inf if after is None else after, math.inf if before is None else before
+        return {number: folder for number, folder in numbered.items() if low < number < high}
+
+    def _read(self, folders: Sequence[Location]) -> DataFrame:
+        spark = self._location.spark
+        return spark.read.schema(self._schema).parquet(*map(str, folders)) if folders else no_rows(spark, self._schema)
+
+
+def latest(column: str) -> Column:
+    return F.max_by(column, "batch_id")
+
+
+class UpsertTable(AppendTable):
+    """A table with one row per key, in which a batch costs as much as its own rows and not as much as the table.
+
+    A batch stores only its own rows, and reading merges the rows of each key: by the aggregate that ``merge`` names
+    for a column, or else by taking the latest value. Every ``compact_every`` batches the merged table is stored, and
+    reading starts from there. Older folders are then no longer needed.
+    """
+
+    def __init__(
+        self,
+        out: Folder,
+        name: str,
+        schema: str,
+        keys: Sequence[str],
+        merge: Mapping[str, Callable[[str], Column]] | None = None,
+        compact_every: int = COMPACT_EVERY,
+    ):
+        super().__init__(out, name, f"{schema}, batch_id BIGINT", suffix="upserts")
+        self._keys = keys
+        self._merge = {name: (merge or {}).get(name, latest) for name in StructType.fromDDL(schema).names if name not in keys}
+        self._compact_every = compact_every
+
+    def start_from(self, rows: DataFrame) -> None:
+        """Store what the table holds before the first batch, unless an earlier start has done so."""
+        if not self._finished("through", None):
+            self._write(rows.withColumn("batch_id", F.lit(-1).cast("long")), "through=-1")
+
+    def upsert(self, rows: DataFrame, batch_id: int) -> None:
+        """Store one batch, which holds at most one row per key."""
+        stamp = F.lit(batch_id).cast("long")
+        self.append(rows.withColumn("batch_id", stamp), batch_id)
+        if (batch_id + 1) % self._compact_every == 0:
+            self._write(self._merged(batch_id, batch_id + 1).withColumn("batch_id", stamp), f"through={batch_id}")
+
+    def read(self, before: int | None = None) -> DataFrame:
+        """The table after all finished batches, or as it was before a given one."""
+        return self._merged(before, before)
+
+    def _merged(self, compacted_before: int | None, before: int | None) -> DataFrame:
+        compacted = self._finished("through", compacted_before)
+        start = max(compacted, default=None)
+        folders = [*([compacted[start]] if compacted else []), *self._finished("batch", before, after=start).values()]
+        return self._read(folders).groupBy(*self._keys).agg(*[how(name).alias(name) for name, how in self._merge.items()])
