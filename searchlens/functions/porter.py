@@ -6,6 +6,8 @@ of the paper's conditions is a regular expression on the stem.
 
 from __future__ import annotations
 
+from functools import cache, reduce
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -105,15 +107,10 @@ _STEPS = (
 )
 
 
-def porter_stems(words: Column) -> Column:
-    """Stem each word of an array of lower-case words. Words of one or two letters stay as they are.
+@cache
+def porter_stems(column: str) -> Column:
+    """Stem each word in a column of arrays of lower-case words. Words of one or two letters stay as they are.
 
     One ``transform`` per step lets a step use its input several times without repeating the steps before it.
     """
-    for step in _STEPS:
-        words = F.transform(words, step)
-    return words
-
-
-def porter_stem(word: Column | str) -> Column:
-    return porter_stems(F.array(word))[0]
+    return reduce(F.transform, _STEPS, F.col(column))

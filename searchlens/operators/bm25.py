@@ -3,15 +3,14 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from searchlens.functions.porter import porter_stems
 from searchlens.operators.indexing import TextIndex
-from searchlens.operators.labels import positive_pairs
-from searchlens.operators.ranking import Ranker, top_ranked
+from searchlens.operators.labels import PAIR, positive_pairs
+from searchlens.operators.ranking import Ranker, Tuning, ranker_for, top_ranked
 from searchlens.operators.skew import lookup
 from searchlens.sources.scratch import materialize
 
@@ -23,27 +22,29 @@ def idf(df: Column, n_docs: Column) -> Column:
     return F.log10(1 + (n_docs - df + 0.5) / (df + 0.5))
 
 
-def _weight(index: TextIndex, k1: Column, b: Column) -> Column:
+def _weight(k1: float, b: float) -> Column:
     tf = F.col("tf")
-    length_norm = 1 - b + b * F.col("dl") / index.statistic("avgdl")
-    return (idf(F.col("df"), index.statistic("n_docs")) * (k1 + 1) * tf / (tf + k1 * length_norm)).alias("weight")
+    return F.col("idf") * (k1 + 1) * tf / (tf + k1 * (1 - b + b * F.col("relative_length")))
 
 
 def query_terms(index: TextIndex, queries: DataFrame) -> DataFrame:
     """A stored table of each query's distinct terms that occur in the corpus, with their ``df``."""
-    tokens = index.analyzer.tokens("text")
-    terms = F.array_distinct(porter_stems(tokens) if index.analyzer.stem else tokens)
-    return materialize(lookup(queries.select("query_id", F.explode(terms).alias("term")), index.terms, "term", "inner"))
+    tokenized = queries.select("query_id", index.analyzer.tokens("text").alias("tokens"))
+    terms = F.array_distinct(porter_stems("tokens") if index.analyzer.stem else "tokens")
+    return materialize(lookup(tokenized.select("query_id", F.explode(terms).alias("term")), index.terms, "term", "inner"))
 
 
 def _postings_for(index: TextIndex, asked: DataFrame) -> DataFrame:
-    return lookup(index.postings, asked.select("term", "df").distinct(), "term", "inner")
+    """Only the postings that some query needs, with what ``_weight`` uses."""
+    terms = asked.select("term", "df").distinct().withColumn("idf", idf(F.col("df"), index.statistic("n_docs")))
+    postings = lookup(index.postings, terms, "term", "inner")
+    return postings.withColumn("relative_length", F.col("dl") / index.statistic("avgdl"))
 
 
-def bm25_ranker(index: TextIndex, queries: DataFrame, k1: float = K1, b: float = B) -> Ranker:
+def bm25_ranker(index: TextIndex, queries: DataFrame, k1: float = K1, b: float = B, tuning: Tuning = Tuning()) -> Ranker:
     """Prepare to rank the index for queries given as (query_id, text)."""
     asked = query_terms(index, queries)
-    return Ranker(asked, _postings_for(index, asked).select("term", "doc_id", "df", _weight(index, F.lit(k1), F.lit(b))))
+    return ranker_for(asked, _postings_for(index, asked).select("term", "doc_id", "df", _weight(k1, b).alias("weight")), tuning)
 
 
 def bm25_scores(index: TextIndex, queries: DataFrame, k1: float = K1, b: float = B) -> DataFrame:
@@ -65,29 +66,20 @@ def retrieve(index: TextIndex, queries: DataFrame, topk: int = 10, k1: float = K
     return _as_candidates(bm25_ranker(index, queries, k1, b).top(topk))
 
 
-def setting_list(index: TextIndex, settings: Sequence[tuple[float, float]]) -> Column:
-    """An array of (stemmed, k1, b), one for each (k1, b)."""
-    choices = [F.struct(F.lit(index.analyzer.stem), F.lit(k1), F.lit(b)) for k1, b in settings]
-    return F.array(*choices).cast("array<struct<stemmed: boolean, k1: double, b: double>>")
+def setting_list(settings: Sequence[tuple[float, float]]) -> Column:
+    """The settings as an array of (k1, b)."""
+    return F.array(*[F.struct(F.lit(k1), F.lit(b)) for k1, b in settings]).cast("array<struct<k1: double, b: double>>")
 
 
 def retrieve_with_settings(
-    indexes: Sequence[TextIndex], queries: DataFrame, settings: Sequence[tuple[float, float]], topk: int = 10
+    index: TextIndex, queries: DataFrame, settings: Sequence[tuple[float, float]], topk: int = 10, tuning: Tuning = Tuning()
 ) -> DataFrame:
-    """Top lists for a stemmed and an unstemmed index under each (k1, b), all ranked together.
-
-    Making the setting part of the query id and of the term keeps the settings apart within one ranking job.
-    """
-    all_asked, all_weights = [], []
-    for index in indexes:
-        setting = F.explode(setting_list(index, settings))
-        query_id, term = (F.struct("setting", name).alias(name) for name in ("query_id", "term"))
-        weight = _weight(index, F.col("setting.k1"), F.col("setting.b"))
-        asked = query_terms(index, queries)
-        all_asked.append(asked.withColumn("setting", setting).select(query_id, term, "df"))
-        all_weights.append(_postings_for(index, asked).withColumn("setting", setting).select(term, "doc_id", "df", weight))
-    ranked = Ranker(reduce(DataFrame.union, all_asked), reduce(DataFrame.union, all_weights)).top(topk)
-    return ranked.select("query_id.setting.*", "query_id.query_id", "doc_id", "rank")
+    """Top lists under each (k1, b) of ``settings``, from one pass over the postings."""
+    asked = query_terms(index, queries)
+    weights = {f"weight_{i}": _weight(k1, b) for i, (k1, b) in enumerate(settings)}
+    weighted = _postings_for(index, asked).withColumns(weights).select("term", "doc_id", "df", *weights)
+    ranked = ranker_for(asked, weighted, tuning).top_by_each(list(weights), topk)
+    return ranked.withColumn("setting", setting_list(settings)[F.col("weighting")]).select("setting.*", *PAIR, "rank")
 
 
 def positive_rank_diagnosis(index: TextIndex, queries: DataFrame, qrels: DataFrame, topk: int = 10) -> DataFrame:

@@ -8,7 +8,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from searchlens.functions.porter import porter_stem
+from searchlens.functions.porter import porter_stems
 from searchlens.functions.text import STOP_WORDS, TOKEN_PATTERN, tokens
 from searchlens.operators.skew import lookup
 from searchlens.sources.scratch import materialize
@@ -60,7 +60,8 @@ def stem_vocabulary(occurrences: DataFrame) -> DataFrame:
     vocabulary = occurrences.groupBy("token").agg(F.count("*").alias("n_occurrences"))
     # Words are few bytes but much work, so left to itself Spark would pack them into too few tasks.
     spread = vocabulary.repartition(occurrences.sparkSession.sparkContext.defaultParallelism)
-    return spread.select("token", porter_stem("token").alias("term"), "n_occurrences")
+    stem = porter_stems("tokens")[0]
+    return spread.withColumn("tokens", F.array("token")).select("token", stem.alias("term"), "n_occurrences")
 
 
 def with_tokens(docs: DataFrame, analyzer: Analyzer, fields: Sequence[str] = DOCUMENT_FIELDS) -> DataFrame:

@@ -1,27 +1,22 @@
 """Exact ranking of documents by a sum of term weights, for all queries at once.
 
-Joining queries to postings is cheap for rare terms, but a common term would pair every query that has it with much of
-the corpus. Top lists and ranks avoid those pairs without giving up exactness:
-
-* A document that holds only a query's common terms scores the same for all queries with those common terms. One of
-  them, their *leader*, does that work for the others.
-* A leader skips the postings of terms too weak to reach its top list by themselves (Turtle and Flood's MaxScore, 1995).
+Joining queries to postings is cheap for rare terms, but a common term pairs every query that has it with much of the
+corpus. ``ranker_for`` measures that fan-out. Where it would dominate, ``SharingRanker`` gets the same results without it.
 """
 
 from __future__ import annotations
 
-from functools import cached_property
+from collections.abc import Sequence
+from dataclasses import dataclass, replace
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from searchlens.functions.stats import total
-from searchlens.operators.skew import hot_group_rows, lookup, running_sum, top_per_group
+from searchlens.operators.skew import lookup, running_sum, top_per_group
 from searchlens.sources.scratch import materialize
 
-COMMON_ABOVE_DOCS = 1_000
-MAX_BROADCAST_BYTES = 64 * 2**20
-
 _PAIR = ["query_id", "doc_id"]
 _ROW_OVERHEAD_BYTES = 64
 # Scores are compared to nine decimals, so that the order in which a sum is taken cannot break a tie.
@@ -29,128 +24,162 @@ _SCORE_SCALE = 1e9
 _TIE_MARGIN = 2 / _SCORE_SCALE
 
 
+@dataclass(frozen=True)
+class Tuning:
+    """Where one way of ranking takes over from another. No setting changes a result."""
+
+    # A term in more documents than this is common.
+    common_above_docs: int = 1_000
+    # Work is shared once common terms cause this many times the pairs that rare terms cause.
+    share_above_ratio: float = 2.0
+    # The queries' terms are broadcast up to this size, and joined through a shuffle beyond it.
+    max_broadcast_bytes: int = 64 * 2**20
+
+
 def best_first() -> list[Column]:
     return [F.rint(F.col("score") * _SCORE_SCALE).desc(), F.col("doc_id").asc()]
 
 
-def top_ranked(scores: DataFrame, k: int) -> DataFrame:
+def top_ranked(scores: DataFrame, k: int, *per: str) -> DataFrame:
     """The ``k`` best rows per query, with their ``rank``. Ties go to the lower document id, as text."""
-    return top_per_group(scores, ["query_id"], best_first(), k)
+    return top_per_group(scores, ["query_id", *per], best_first(), k)
+
+
+def _count_ahead(pairs: DataFrame, rankings: dict[str, DataFrame]) -> DataFrame:
+    """Rank scored pairs in rankings whose entries each count ``amount`` times, keyed by a column of the pairs.
+
+    A pair is slipped into each of its rankings as an entry that counts for nothing, and the running sum there says
+    how many documents are ahead of it.
+    """
+    counts = [pairs.select(*_PAIR, "score", F.lit(0).alias("ahead"), F.lit(0).alias("size"))]
+    for key, entries in rankings.items():
+        probes = pairs.where(F.col("score").isNotNull() & F.col(key).isNotNull())
+        probes = probes.select(key, "doc_id", "score", F.lit(0).alias("amount"), F.col("query_id").alias("asker"))
+        line = entries.unionByName(probes, allowMissingColumns=True)
+        line = running_sum(line, [key], [*best_first(), F.col("asker").asc_nulls_last()], "amount", "ahead")
+        counts.append(line.where(F.col("asker").isNotNull()).select(F.col("asker").alias("query_id"), "doc_id", "ahead"))
+        sizes = entries.groupBy(key).agg(F.sum("amount").alias("size"))
+        counts.append(lookup(pairs, sizes, key, "inner").select(*_PAIR, "size"))
+    stacked = reduce(lambda upper, lower: upper.unionByName(lower, allowMissingColumns=True), counts)
+    full_rank = F.when(F.count("score") > 0, F.sum("ahead") + 1)
+    return stacked.groupBy(*_PAIR).agg(full_rank.alias("full_rank"), F.sum("size").alias("n_matching"))
+
+
+@dataclass(frozen=True)
+class Ranker:
+    """Scores every query against every document with which it shares a term.
 
+    ``asked`` holds the distinct (query_id, term, df) and ``weights`` the (term, doc_id, df, weight), all weights above 0.
+    """
 
-class Ranker:
-    """Ranks ``weights`` (term, doc_id, df, weight > 0) for ``asked``, a stored table of distinct (query_id, term, df)."""
-
-    def __init__(self, asked: DataFrame, weights: DataFrame, max_broadcast_bytes: int = MAX_BROADCAST_BYTES):
-        row_bytes = F.octet_length(F.struct("query_id", "term").cast("string")) + _ROW_OVERHEAD_BYTES
-        asked_bytes, max_df = asked.agg(total(row_bytes), F.coalesce(F.max("df"), F.lit(0))).first()
-        self._common_above = hot_group_rows(asked.sparkSession, at_most=COMMON_ABOVE_DOCS)
-        self._is_common = F.col("df") > self._common_above
-        self._any_common = max_df > self._common_above
-        self._queries_fit_memory = asked_bytes <= max_broadcast_bytes
-        self._asked = asked
-        self._weights = materialize(weights) if self._any_common else weights
+    asked: DataFrame
+    weights: DataFrame
+    tuning: Tuning
+    asked_bytes: int
 
     def scores(self) -> DataFrame:
         """``n_terms`` and ``score`` of every query and document that share a term."""
-        return self._match(self._asked, self._weights)
+        return self._match(self.asked, self.weights, F.count("*").alias("n_terms"), F.sum("weight").alias("score"))
+
+    def top(self, k: int) -> DataFrame:
+        """``score`` and ``rank`` of each query's ``k`` best documents."""
+        return top_ranked(self._sum(self.asked, self.weights), k)
+
+    def top_by_each(self, weight_columns: Sequence[str], k: int) -> DataFrame:
+        """``top`` under each of several weight columns, whose position is given as ``weighting``."""
+        sums = self._match(self.asked, self.weights, F.array(*map(F.sum, weight_columns)).alias("scores"))
+        return top_ranked(sums.select(*_PAIR, F.posexplode("scores").alias("weighting", "score")), k, "weighting")
+
+    def standings(self, pairs: DataFrame) -> DataFrame:
+        """For distinct (query_id, doc_id): the document's ``full_rank``, if it matches, and the query's ``n_matching``."""
+        scores = materialize(self._sum(self.asked, self.weights))
+        scored_pairs = materialize(pairs.join(scores, _PAIR, "left"))
+        return _count_ahead(scored_pairs, {"query_id": scores.withColumn("amount", F.lit(1))})
+
+    def _sum(self, asked: DataFrame, weights: DataFrame) -> DataFrame:
+        return self._match(asked, weights, F.sum("weight").alias("score"))
+
+    def _match(self, asked: DataFrame, weights: DataFrame, *measures: Column) -> DataFrame:
+        """Aggregate over the terms that each query and document share. ``asked`` must be a part of ``self.asked``."""
+        if self.asked_bytes <= self.tuning.max_broadcast_bytes:
+            # All weights of a document are then in one task, so its pairs are summed without being shuffled.
+            tasks = int(asked.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+            pairs = weights.repartition(tasks, "doc_id").join(F.broadcast(asked.select("query_id", "term")), "term")
+        else:
+            # A common term's postings are dealt into shards of bounded size, and its queries visit every shard.
+            shards = F.ceil(F.col("df") / self.tuning.common_above_docs)
+            visits = asked.select("query_id", "term", F.explode(F.sequence(F.lit(0), shards - 1)).alias("shard"))
+            sharded = weights.withColumn("shard", F.pmod(F.xxhash64("doc_id"), shards))
+            pairs = sharded.join(visits.hint("merge"), ["term", "shard"])
+        return pairs.groupBy(*_PAIR).agg(*measures)
+
+
+@dataclass(frozen=True)
+class SharingRanker(Ranker):
+    """Ranks without pairing every query with all documents of its common terms.
+
+    A document that holds only a query's common terms scores the same for all queries with those common terms. One of
+    them, named by ``leaders`` (query_id, leader), does that work for the others. For a top list, a leader also skips
+    the postings of terms too weak to reach it by themselves (MaxScore; Turtle and Flood, 1995).
+    """
+
+    leaders: DataFrame
 
     def top(self, k: int) -> DataFrame:
-        """``score`` and ``rank`` of each query's ``k`` best documents: the same as ``top_ranked(scores(), k)``."""
-        if not self._any_common:
-            return top_ranked(self.scores().drop("n_terms"), k)
         shared = top_ranked(self._leader_contenders(k), k).select(F.col("query_id").alias("leader"), "doc_id")
-        inherited = lookup(self._leaders, shared, "leader", "inner").select(*_PAIR, F.lit(0.0).alias("score"))
-        contenders = self._rare_scores().unionByName(inherited).groupBy(*_PAIR).agg(F.sum("score").alias("score"))
-        return top_ranked(self._add_terms(contenders, self._asked.where(self._is_common)), k)
+        inherited = lookup(self.leaders, shared, "leader", "inner").select(*_PAIR, F.lit(0.0).alias("score"))
+        contenders = self._rare_scores().unionByName(inherited)
+        return top_ranked(self._add_terms(contenders, self._common(self.asked)), k)
+
+    def top_by_each(self, weight_columns: Sequence[str], k: int) -> DataFrame:
+        rankers = [replace(self, weights=self.weights.withColumn("weight", F.col(name))) for name in weight_columns]
+        return reduce(DataFrame.union, [ranker.top(k).withColumn("weighting", F.lit(i)) for i, ranker in enumerate(rankers)])
 
     def standings(self, pairs: DataFrame) -> DataFrame:
-        """Add to distinct (query_id, doc_id) pairs the document's ``full_rank`` and the query's ``n_matching``.
+        """Documents are counted in the leader's ranking, which is then corrected for those that hold a rare term.
 
-        A rank is one more than the documents ahead. Those are counted in the leader's ranking, then corrected for
-        the documents with a rare term: each is taken out (-1) at its shared score and put back (+1) at its own.
+        Each of these is taken out (-1) at its shared score and put back (+1) at its own.
         """
-        own = self._rare_scores()
-        if not self._any_common:
-            own = materialize(own.withColumn("amount", F.lit(1)))
-            return self._count_ahead(pairs.join(own.drop("amount"), _PAIR, "left"), {"query_id": own})
-
-        shared = self._match(self._leader_terms(), self._common_weights()).withColumnRenamed("query_id", "leader")
-        shared = materialize(shared.select("leader", "doc_id", "score", F.lit(1).alias("amount")))
+        shared = self._sum(self._leader_terms(), self._common(self.weights))
+        shared = materialize(shared.withColumnRenamed("query_id", "leader"))
 
         def with_shared_score(rows: DataFrame) -> DataFrame:
-            scores = shared.select("leader", "doc_id", F.col("score").alias("shared_score"))
-            return lookup(lookup(rows, self._leaders, "query_id"), scores, ["leader", "doc_id"])
+            led = lookup(rows, self.leaders, "query_id")
+            return lookup(led, shared.withColumnRenamed("score", "shared_score"), ["leader", "doc_id"])
 
-        own = materialize(with_shared_score(own).withColumn("score", F.col("score") + F.zeroifnull("shared_score")))
+        own = with_shared_score(self._rare_scores())
+        own = materialize(own.withColumn("score", F.col("score") + F.zeroifnull("shared_score")))
         taken_out = own.where(F.col("shared_score").isNotNull()).select(*_PAIR, "shared_score", F.lit(-1))
         corrections = own.select(*_PAIR, "score", F.lit(1).alias("amount")).union(taken_out)
         scored_pairs = with_shared_score(pairs.join(own.select(*_PAIR, "score"), _PAIR, "left"))
         scored_pairs = materialize(scored_pairs.withColumn("score", F.coalesce("score", "shared_score")))
-        return self._count_ahead(scored_pairs, {"query_id": corrections, "leader": shared})
-
-    @staticmethod
-    def _count_ahead(pairs: DataFrame, rankings: dict[str, DataFrame]) -> DataFrame:
-        """Slip each pair into its ranking as a row of no weight, and read off the running sum there."""
-        counts = pairs.select(*_PAIR, "score", F.lit(0).alias("ahead"), F.lit(0).alias("size"))
-        for key, entries in rankings.items():
-            probes = pairs.where(F.col("score").isNotNull() & F.col(key).isNotNull())
-            probes = probes.select(key, "doc_id", "score", F.lit(0).alias("amount"), F.col("query_id").alias("asker"))
-            line = entries.unionByName(probes, allowMissingColumns=True)
-            line = running_sum(line, [key], [*best_first(), F.col("asker").asc_nulls_last()], "amount", "ahead")
-            ahead = line.where(F.col("asker").isNotNull()).select(F.col("asker").alias("query_id"), "doc_id", "ahead")
-            sizes = lookup(pairs, entries.groupBy(key).agg(F.sum("amount").alias("size")), key, "inner")
-            counts = counts.unionByName(ahead, allowMissingColumns=True)
-            counts = counts.unionByName(sizes.select(*_PAIR, "size"), allowMissingColumns=True)
-        return counts.groupBy(*_PAIR).agg(
-            F.when(F.count("score") > 0, F.sum("ahead") + 1).alias("full_rank"), F.sum("size").alias("n_matching")
-        )
-
-    def _match(self, asked: DataFrame, weights: DataFrame) -> DataFrame:
-        """Sum the weights of all shared terms. ``asked`` must be a part of the table measured at construction."""
-        if self._queries_fit_memory:
-            # All weights of a document are then in one task, so the pairs are summed without being shuffled.
-            tasks = int(asked.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-            pairs = weights.repartition(tasks, "doc_id").join(F.broadcast(asked.select("query_id", "term")), "term")
-        else:
-            shards = F.ceil(F.col("df") / self._common_above)
-            copies = asked.select("query_id", "term", F.explode(F.sequence(F.lit(0), shards - 1)).alias("shard"))
-            sharded = weights.withColumn("shard", F.pmod(F.xxhash64("doc_id"), shards))
-            pairs = sharded.join(copies.hint("merge"), ["term", "shard"])
-        return pairs.groupBy(*_PAIR).agg(F.count("*").alias("n_terms"), F.sum("weight").alias("score"))
-
-    def _add_terms(self, scores: DataFrame, asked: DataFrame) -> DataFrame:
-        """Complete partial scores by looking up the given common terms in just those documents."""
-        wanted = lookup(scores, asked.select("query_id", "term"), "query_id")
-        found = lookup(wanted, self._common_weights().drop("df"), ["term", "doc_id"])
-        return found.groupBy(*_PAIR).agg((F.max("score") + total("weight")).alias("score"))
+        return _count_ahead(scored_pairs, {"query_id": corrections, "leader": shared.withColumn("amount", F.lit(1))})
 
-    def _common_weights(self) -> DataFrame:
-        return self._weights.where(self._is_common)
+    def _common(self, rows: DataFrame) -> DataFrame:
+        return rows.where(F.col("df") > self.tuning.common_above_docs)
 
     def _rare_scores(self) -> DataFrame:
-        return self._match(self._asked.where(~self._is_common), self._weights.where(~self._is_common)).drop("n_terms")
-
-    @cached_property
-    def _leaders(self) -> DataFrame:
-        """The ``leader`` of each query that has common terms."""
-        term_sets = self._asked.where(self._is_common).groupBy("query_id")
-        term_sets = term_sets.agg(F.sort_array(F.collect_list("term")).alias("terms"))
-        leaders = term_sets.groupBy("terms").agg(F.min("query_id").alias("leader"))
-        return materialize(lookup(term_sets, leaders, "terms", "inner").drop("terms"))
+        rare = F.col("df") <= self.tuning.common_above_docs
+        return self._sum(self.asked.where(rare), self.weights.where(rare))
 
     def _leader_terms(self) -> DataFrame:
-        leading = self._leaders.where(F.col("query_id") == F.col("leader"))
-        return self._asked.where(self._is_common).join(leading, "query_id", "left_semi")
+        leading = self.leaders.where(F.col("query_id") == F.col("leader"))
+        return self._common(self.asked).join(leading, "query_id", "left_semi")
+
+    def _add_terms(self, scores: DataFrame, asked: DataFrame) -> DataFrame:
+        """Complete partial scores by looking up the given common terms in just those documents."""
+        wanted = lookup(scores.select(*_PAIR), asked.select("query_id", "term"), "query_id", "inner").distinct()
+        found = lookup(wanted, self._common(self.weights), ["term", "doc_id"], "inner").select(*_PAIR, "weight")
+        return scores.select(*_PAIR, "score").union(found).groupBy(*_PAIR).agg(F.sum("score").alias("score"))
 
     def _leader_contenders(self, k: int) -> DataFrame:
         """Scores by common terms alone, for a set of documents that includes each leader's best ``k``."""
-        terms = self._leader_terms()
-        champions = materialize(top_per_group(self._common_weights(), ["term"], [F.desc("weight"), "doc_id"], k))
+        terms, weights = self._leader_terms(), self._common(self.weights)
+        champions = materialize(top_per_group(weights, ["term"], [F.desc("weight"), "doc_id"], k))
 
         # The k-th best among each term's own best documents is a floor for the k-th best overall.
-        seeds = lookup(terms, champions.select("term", "doc_id"), "term", "inner").select(*_PAIR).distinct()
-        seeds = top_ranked(self._add_terms(seeds.withColumn("score", F.lit(0.0)), terms), k)
+        seeds = lookup(terms, champions.select("term", "doc_id"), "term", "inner").withColumn("score", F.lit(0.0))
+        seeds = top_ranked(self._add_terms(seeds, terms), k)
         floors = seeds.where(F.col("rank") == k).select("query_id", (F.col("score") - _TIE_MARGIN).alias("floor"))
 
         ceilings = champions.where(F.col("rank") == 1).select("term", F.col("weight").alias("ceiling"))
@@ -160,6 +189,22 @@ class Ranker:
         weak_reach = F.sum(F.when(F.col("weak"), F.col("ceiling")).otherwise(0.0)).over(query)
         terms = materialize(terms.withColumn("needed", F.col("floor") - weak_reach))
 
-        partial = self._match(terms.where(~F.col("weak")), self._common_weights()).drop("n_terms")
-        partial = lookup(partial, terms.groupBy("query_id").agg(F.min("needed").alias("needed")), "query_id", "inner")
-        return self._add_terms(partial.where(F.col("score") >= F.col("needed")).drop("needed"), terms.where("weak"))
+        needed = terms.groupBy("query_id").agg(F.min("needed").alias("needed"))
+        partial = lookup(self._sum(terms.where(~F.col("weak")), weights), needed, "query_id", "inner")
+        return self._add_terms(partial.where(F.col("score") >= F.col("needed")), terms.where("weak"))
+
+
+def _leaders(common_asked: DataFrame) -> DataFrame:
+    term_sets = common_asked.groupBy("query_id").agg(F.sort_array(F.collect_list("term")).alias("terms"))
+    leaders = term_sets.groupBy("terms").agg(F.min("query_id").alias("leader"))
+    return lookup(term_sets, leaders, "terms", "inner").drop("terms")
+
+
+def ranker_for(asked: DataFrame, weights: DataFrame, tuning: Tuning = Tuning()) -> Ranker:
+    """Measure the stored table ``asked`` and choose the cheaper way to rank ``weights`` for it."""
+    common = F.col("df") > tuning.common_above_docs
+    row_bytes = F.octet_length("query_id") + F.octet_length("term") + _ROW_OVERHEAD_BYTES
+    asked_bytes, common_pairs, rare_pairs = asked.agg(total(row_bytes), total("df", common), total("df", ~common)).first()
+    if common_pairs <= tuning.share_above_ratio * rare_pairs:
+        return Ranker(asked, weights, tuning, asked_bytes)
+    return SharingRanker(asked, materialize(weights), tuning, asked_bytes, materialize(_leaders(asked.where(common))))

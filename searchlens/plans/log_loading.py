@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from searchlens.functions.clock import minutes, week_start
 from searchlens.operators import clicks, ingest, kpis, sessions
-from searchlens.sources.deliveries import DeliveryLedger, delivery_fingerprint
+from searchlens.sources.deliveries import DeliveryLedger, delivery_key
 from searchlens.sources.schemas import CORRECTED_CLICKS
 from searchlens.sources.scratch import materialize
 from searchlens.sources.tables import Folder, report_count
@@ -63,20 +63,20 @@ def append_log_delivery(
     source, out = Folder(spark, source_dir), Folder(spark, output_dir)
     searches, clicked = out.working_copy("search_events", source), out.working_copy("click_events", source)
     delivery = source.read("query_log")
-    delivery_id = delivery_id or delivery_fingerprint(delivery)
+    key = delivery_key(delivery, delivery_id)
     ledger = DeliveryLedger(out.location / "deliveries")
 
     def highest_id() -> int:
         ids = searches.read().select("event_id").union(clicked.read().select("event_id"))
         return ids.agg(F.zeroifnull(F.max("event_id"))).first()[0]
 
-    if not ledger.is_loaded(delivery_id):
-        after_id = ledger.reserve(delivery_id, highest_id)
+    if not ledger.is_loaded(key):
+        after_id = ledger.reserve(key, highest_id)
         records = ingest.number_records(delivery, after_id=after_id)
         for table, rows in ((searches, ingest.search_rows(records)), (clicked, ingest.click_rows(records))):
             present = table.read().where(F.col("event_id") > after_id)
             table.write(rows if present.isEmpty() else rows.exceptAll(present), mode="append")
-        ledger.mark_loaded(delivery_id)
+        ledger.mark_loaded(key)
     return clicks.with_click_counts(searches.read(), clicked.read())
 
 
@@ -95,20 +95,20 @@ def extend_sessions(
     source, out = Folder(spark, source_dir), Folder(spark, output_dir)
     table = out.maintained("sessions", lambda: sessions.session_spans(source.read("search_events"), gap_minutes))
     delivery = source.read("query_log")
-    delivery_id = delivery_id or delivery_fingerprint(delivery)
+    key = delivery_key(delivery, delivery_id)
     change_log = Folder(spark, str(out.location / "session_changes"))
 
-    if not table.has_change(delivery_id):
+    if not table.has_change(key):
         arrivals = sessions.attributable(delivery.select("user_id", F.col("time").alias("ts")))
         first_week = arrivals.agg(week_start(F.min("ts") - minutes(gap_minutes)).cast("string")).first()[0]
         within_reach = table.read(F.col("end_week") >= first_week)
-        changed = change_log.write(delivery_id, sessions.extend_spans(within_reach, arrivals, gap_minutes))
+        changed = change_log.write(key, sessions.extend_spans(within_reach, arrivals, gap_minutes))
         superseded = sessions.superseded_sessions(changed)
         weeks = table.partitions_of(changed.select("session_end").union(superseded.select("session_end")))
         kept = table.read_partitions(weeks).join(superseded, superseded.columns, "left_anti")
-        table.rewrite(weeks, kept.unionByName(changed.select(*kept.columns)), delivery_id)
+        table.rewrite(weeks, kept.unionByName(changed.select(*kept.columns)), key)
     n_stored = F.size("absorbed").cast("long")
-    return change_log.read(delivery_id).withColumn("n_stored_sessions", n_stored).drop("absorbed")
+    return change_log.read(key).withColumn("n_stored_sessions", n_stored).drop("absorbed")
 
 
 def merge_click_backfill(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:

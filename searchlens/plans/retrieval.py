@@ -102,10 +102,14 @@ def bm25_parameter_sweep(
     """Compare BM25 settings, with and without stemming, by their mean recall and reciprocal rank on each split."""
     docs, queries = _read_texts(spark, source_dir)
     tokenized = indexing.tokenize_corpus(docs, UNSTEMMED)
-    indexes = [indexing.index_tokenized(tokenized, Analyzer(stem)) for stem in (True, False)]
-    settings = sorted(set(product(map(float, k1_values), map(float, b_values))))
-    lists = bm25.retrieve_with_settings(indexes, queries, settings, k)
-    systems = spark.range(1).select(F.inline(F.concat(*[bm25.setting_list(index, settings) for index in indexes])))
+    settings = sorted(set(product(k1_values, b_values)))
+
+    def lists_for(stem: bool) -> DataFrame:
+        index = indexing.index_tokenized(tokenized, Analyzer(stem))
+        return bm25.retrieve_with_settings(index, queries, settings, k).withColumn("stemmed", F.lit(stem))
+
+    lists = lists_for(stem=True).union(lists_for(stem=False))
+    systems = spark.range(1).select(F.explode(F.lit([True, False])).alias("stemmed"), F.inline(bm25.setting_list(settings)))
     summary = evaluation.summarize_systems(lists, Folder(spark, source_dir).read("qrels"), [k], systems, per=["split"])
     return summary.drop("k", "hit_rate").withColumnsRenamed({name: f"{name}_at_{k}" for name in ("avg_recall", "avg_mrr")})
 

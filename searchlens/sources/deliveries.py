@@ -22,29 +22,34 @@ def delivery_fingerprint(rows: DataFrame) -> str:
     return hashlib.sha256(" ".join(map(str, sums)).encode()).hexdigest()[:32]
 
 
+def delivery_key(rows: DataFrame, delivery_id: str | None) -> str:
+    """A name for the delivery that is safe in a path: its escaped id if it has one, else its fingerprint."""
+    return f"id-{quote(delivery_id, safe='')}" if delivery_id else delivery_fingerprint(rows)
+
+
 class DeliveryLedger:
     """Two small files per delivery: one reserves its ids before the first write, one marks it loaded after the last."""
 
     def __init__(self, folder: Location):
         self._folder = folder
 
-    def _entry(self, delivery_id: str, state: str) -> Location:
-        return self._folder / f"{quote(delivery_id, safe='')}{state}"
+    def _entry(self, key: str, state: str) -> Location:
+        return self._folder / f"{key}{state}"
 
-    def is_loaded(self, delivery_id: str) -> bool:
-        return self._entry(delivery_id, _LOADED).exists()
+    def is_loaded(self, key: str) -> bool:
+        return self._entry(key, _LOADED).exists()
 
-    def reserve(self, delivery_id: str, highest_id: Callable[[], int]) -> int:
+    def reserve(self, key: str, highest_id: Callable[[], int]) -> int:
         """The id after which the delivery is numbered. It stays the same if loading is interrupted."""
-        reservation = self._entry(delivery_id, _RESERVED)
+        reservation = self._entry(key, _RESERVED)
         if not reservation.exists():
             names = {entry.name for entry in self._folder.children()}
             started = [name.removesuffix(_RESERVED) for name in names if name.endswith(_RESERVED)]
             unfinished = [name for name in started if name + _LOADED not in names]
             if unfinished:
                 raise RuntimeError(f"delivery {unfinished[0]} is only partly loaded; submit it again first")
-            reservation.create_json({"delivery_id": delivery_id, "after_id": highest_id()})
+            reservation.create_json({"delivery": key, "after_id": highest_id()})
         return reservation.read_json()["after_id"]
 
-    def mark_loaded(self, delivery_id: str) -> None:
-        self._entry(delivery_id, _LOADED).create_json({"delivery_id": delivery_id})
+    def mark_loaded(self, key: str) -> None:
+        self._entry(key, _LOADED).create_json({"delivery": key})
