@@ -17,6 +17,11 @@ def total(amount: Column | str, where: Column | None = None) -> Column:
     return F.coalesce(F.sum(amount if where is None else F.when(where, amount)), F.lit(0))
 
 
+def array_total(numbers: Column | str, kind: str = "double") -> Column:
+    """The sum of an array's elements."""
+    return F.aggregate(numbers, F.lit(0).cast(kind), lambda so_far, number: so_far + number)
+
+
 def correlation(x: str, y: str) -> Column:
     """Pearson's correlation; null for a constant series, where ``corr`` fails or returns rounding noise."""
     varies = (F.min(x) < F.max(x)) & (F.min(y) < F.max(y))

@@ -13,6 +13,7 @@ from collections import Counter
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
+from searchlens.functions.stats import array_total
 from searchlens.operators.labels import PAIR
 from searchlens.sources.scratch import materialize
 
@@ -53,7 +54,7 @@ def judge_consensus(ballots: DataFrame, passes: int = 20) -> DataFrame:
     patterns = materialize(patterns.select("*", voter))
     patterns = patterns.coalesce(patterns.count() // _PATTERNS_PER_TASK + 1)
 
-    log_odds = F.aggregate("names", F.lit(0.0), lambda sum_, name: sum_ + F.col("weights")[name])
+    log_odds = array_total(F.transform("names", lambda name: F.col("weights")[name]))
     posterior = 1 / (1 + F.exp(-log_odds))
     count, p = F.col("count"), F.col("probability")
     expected = [F.sum(count * p).alias("relevant"), F.sum(count * (1 - p)).alias("irrelevant")]

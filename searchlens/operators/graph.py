@@ -7,12 +7,11 @@ own rows, and every pass is an aggregation followed by a many-to-one join.
 from __future__ import annotations
 
 from collections.abc import Sequence
-from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from searchlens.operators.skew import lookup
+from searchlens.operators.skew import lookup, stack
 from searchlens.sources.scratch import materialize
 
 
@@ -65,6 +64,6 @@ def nearest_seeds(seeds: DataFrame, links: DataFrame, node: str, via: str) -> Da
     while not frontier.isEmpty():
         touched = lookup(links, frontier, node, "inner").groupBy(via).agg(F.min("nearest_seed").alias("nearest_seed"))
         reached = lookup(links, touched, via, "inner").groupBy(node).agg(F.min("nearest_seed").alias("nearest_seed"))
-        frontier = materialize(reached.join(reduce(DataFrame.union, levels[-2:]), node, "left_anti"))
+        frontier = materialize(reached.join(stack(levels[-2:]), node, "left_anti"))
         levels.append(frontier)
-    return reduce(DataFrame.union, [level.withColumn("hops", F.lit(hops)) for hops, level in enumerate(levels)])
+    return stack(level.withColumn("hops", F.lit(hops)) for hops, level in enumerate(levels))

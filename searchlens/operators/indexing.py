@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from searchlens.functions.porter import porter_stems
 from searchlens.functions.text import STOP_WORDS, TOKEN_PATTERN, tokens
-from searchlens.operators.skew import lookup
+from searchlens.operators.skew import lookup, spread
 from searchlens.sources.scratch import materialize
 
 DOCUMENT_FIELDS = ("title", "text")
@@ -57,11 +57,9 @@ def analyze_text(rows: DataFrame, id_col: str, fields: Sequence[str], analyzer:
 
 def stem_vocabulary(occurrences: DataFrame) -> DataFrame:
     """Each distinct ``token`` with its stem and its number of rows, so that a word is stemmed only once."""
-    vocabulary = occurrences.groupBy("token").agg(F.count("*").alias("n_occurrences"))
-    # Words are few bytes but much work, so left to itself Spark would pack them into too few tasks.
-    spread = vocabulary.repartition(occurrences.sparkSession.sparkContext.defaultParallelism)
+    vocabulary = spread(occurrences.groupBy("token").agg(F.count("*").alias("n_occurrences")))
     stem = porter_stems("tokens")[0]
-    return spread.withColumn("tokens", F.array("token")).select("token", stem.alias("term"), "n_occurrences")
+    return vocabulary.withColumn("tokens", F.array("token")).select("token", stem.alias("term"), "n_occurrences")
 
 
 def with_tokens(docs: DataFrame, analyzer: Analyzer, fields: Sequence[str] = DOCUMENT_FIELDS) -> DataFrame:

@@ -3,14 +3,13 @@
 from __future__ import annotations
 
 from collections.abc import Mapping
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from searchlens.functions.replies import json_object
 from searchlens.functions.text import or_empty
-from searchlens.operators.skew import number_all
+from searchlens.operators.skew import number_all, stack
 from searchlens.sources.formats import JSON_OPTIONS
 from searchlens.sources.schemas import SCHEMAS
 
@@ -107,4 +106,4 @@ def table_counts(tables: Mapping[str, DataFrame]) -> DataFrame:
         n_queries = F.count_distinct("query_id") if "query_id" in table.columns else F.lit(None).cast("long")
         return table.agg(F.lit(name).alias("table_name"), F.count("*").alias("n_rows"), n_queries.alias("n_queries"))
 
-    return reduce(DataFrame.unionByName, [counts(name, table) for name, table in tables.items()])
+    return stack(counts(name, table) for name, table in tables.items())

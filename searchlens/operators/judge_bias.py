@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from searchlens.functions.stats import ordered_pairs, share, total
+from searchlens.functions.stats import array_total, ordered_pairs, share, total
 from searchlens.operators.indexing import DOCUMENT_FIELDS, UNSTEMMED
 from searchlens.operators.judging import RUN
 from searchlens.operators.labels import PAIR, with_positive_flag
@@ -87,7 +87,7 @@ def prompt_version_comparison(picks: DataFrame, qrels: DataFrame) -> DataFrame:
 
     def under(measure: str, *versions: str) -> Column:
         matching = F.filter("tallies", lambda tally: F.size(F.array_except(F.array(*versions), tally.versions)) == 0)
-        return F.aggregate(matching, F.lit(0).cast("long"), lambda sum_, tally: sum_ + tally[measure])
+        return array_total(matching.getField(measure), "long")
 
     compared = paired.select(
         "model",

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from searchlens.functions.replies import integer_list, json_object, valid_slots
 from searchlens.functions.text import clip, or_empty, strip_space
-from searchlens.operators.skew import lookup
+from searchlens.operators.skew import lookup, spread
 
 RUN = ["model", "prompt_v"]
 ANSWERED = 200
@@ -92,8 +92,8 @@ def repair_slots(parsed: DataFrame) -> DataFrame:
 
 def repaired_answers(answers: DataFrame, demands: DataFrame) -> DataFrame:
     """Parse and repair the answers to those queries for which ``demands`` gives an ``n_rel`` and a ``pool_size``."""
-    parsed = parse_responses(answers).drop("response")
-    return repair_slots(lookup(parsed, demands.select("query_id", "n_rel", "pool_size"), "query_id", "inner"))
+    wanted = lookup(answers, demands.select("query_id", "n_rel", "pool_size"), "query_id", "inner")
+    return repair_slots(parse_responses(spread(wanted)).drop("response"))
 
 
 def judge_picks(repaired: DataFrame, items: DataFrame) -> DataFrame:

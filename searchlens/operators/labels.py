@@ -6,13 +6,11 @@ a label is unjudged, not irrelevant.
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from searchlens.functions.text import is_blank
-from searchlens.operators.skew import lookup
+from searchlens.operators.skew import lookup, stack
 
 PAIR = ["query_id", "doc_id"]
 
@@ -73,7 +71,7 @@ def collection_integrity_audit(docs: DataFrame, queries: DataFrame, qrels: DataF
         _list_problems(claims, claim_problems),
         _list_problems(blank_docs, {"blank_doc": F.lit(True)}),
     ]
-    return reduce(lambda all_, more: all_.unionByName(more, allowMissingColumns=True), lists)
+    return stack(lists)
 
 
 def likely_missing_labels(qrels: DataFrame, picks: DataFrame, min_models: int = 2) -> DataFrame:

@@ -1,23 +1,23 @@
 """Exact ranking of documents by a sum of term weights, for all queries at once.
 
 Joining queries to postings is cheap for rare terms, but a common term pairs every query that has it with much of the
-corpus. ``ranker_for`` measures that fan-out. Where it would dominate, ``SharingRanker`` gets the same results without it.
+corpus. ``ranker_for`` measures that fan-out and, where it would dominate, picks a ranker that avoids most of it. All
+rankers return the same results.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
-from dataclasses import dataclass, replace
-from functools import reduce
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from searchlens.functions.stats import total
-from searchlens.operators.skew import lookup, running_sum, top_per_group
+from searchlens.functions.stats import array_total, total
+from searchlens.operators.labels import PAIR
+from searchlens.operators.skew import lookup, running_sum, spread, stack, top_per_group
 from searchlens.sources.scratch import materialize
 
-_PAIR = ["query_id", "doc_id"]
 _ROW_OVERHEAD_BYTES = 64
 # Scores are compared to nine decimals, so that the order in which a sum is taken cannot break a tie.
 _SCORE_SCALE = 1e9
@@ -30,8 +30,8 @@ class Tuning:
 
     # A term in more documents than this is common.
     common_above_docs: int = 1_000
-    # Work is shared once common terms cause this many times the pairs that rare terms cause.
-    share_above_ratio: float = 2.0
+    # All pairs are scored as long as common terms cause at most this many times the pairs that rare terms cause.
+    max_common_ratio: float = 2.0
     # The queries' terms are broadcast up to this size, and joined through a shuffle beyond it.
     max_broadcast_bytes: int = 64 * 2**20
 
@@ -45,31 +45,50 @@ def top_ranked(scores: DataFrame, k: int, *per: str) -> DataFrame:
     return top_per_group(scores, ["query_id", *per], best_first(), k)
 
 
+def _top_of_each(scored: DataFrame, k: int) -> DataFrame:
+    return top_ranked(scored.select(*PAIR, F.posexplode("scores").alias("weighting", "score")), k, "weighting")
+
+
+def _add_terms(scored: DataFrame, asked: DataFrame, weights: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Complete partial ``scores`` by looking the ``asked`` terms up in just those documents. No row is multiplied.
+
+    The two lists gathered here hold the terms of one query and of one document.
+    """
+    wanted = asked.groupBy("query_id").agg(F.collect_list("term").alias("wanted"))
+    held = F.map_from_entries(F.collect_list(F.struct("term", F.struct(*columns))))
+    pairs = lookup(scored, wanted, "query_id")
+    pairs = lookup(pairs, weights.groupBy("doc_id").agg(held.alias("held")), "doc_id")
+    pairs = pairs.withColumn("found", F.array_compact(F.transform("wanted", lambda term: F.col("held")[term])))
+    sums = [F.col("scores")[i] + F.zeroifnull(array_total(f"found.{name}")) for i, name in enumerate(columns)]
+    return pairs.select(*PAIR, F.array(*sums).alias("scores"))
+
+
 def _count_ahead(pairs: DataFrame, rankings: dict[str, DataFrame]) -> DataFrame:
     """Rank scored pairs in rankings whose entries each count ``amount`` times, keyed by a column of the pairs.
 
     A pair is slipped into each of its rankings as an entry that counts for nothing, and the running sum there says
-    how many documents are ahead of it.
+    how many documents are ahead of it. Entries behind all of a ranking's pairs are only counted, never sorted.
     """
-    counts = [pairs.select(*_PAIR, "score", F.lit(0).alias("ahead"), F.lit(0).alias("size"))]
+    counts = [pairs.select(*PAIR, "score", F.lit(0).alias("ahead"), F.lit(0).alias("size"))]
     for key, entries in rankings.items():
         probes = pairs.where(F.col("score").isNotNull() & F.col(key).isNotNull())
         probes = probes.select(key, "doc_id", "score", F.lit(0).alias("amount"), F.col("query_id").alias("asker"))
-        line = entries.unionByName(probes, allowMissingColumns=True)
-        line = running_sum(line, [key], [*best_first(), F.col("asker").asc_nulls_last()], "amount", "ahead")
-        counts.append(line.where(F.col("asker").isNotNull()).select(F.col("asker").alias("query_id"), "doc_id", "ahead"))
-        sizes = entries.groupBy(key).agg(F.sum("amount").alias("size"))
-        counts.append(lookup(pairs, sizes, key, "inner").select(*_PAIR, "size"))
-    stacked = reduce(lambda upper, lower: upper.unionByName(lower, allowMissingColumns=True), counts)
+        floors = probes.groupBy(key).agg((F.min("score") - _TIE_MARGIN).alias("floor"))
+        rivals = lookup(entries, floors, key, "inner").where(F.col("score") >= F.col("floor")).drop("floor")
+        order = [*best_first(), F.col("asker").asc_nulls_last()]
+        line = running_sum(stack([rivals, probes]), [key], order, "amount", "ahead").where(F.col("asker").isNotNull())
+        sizes = lookup(pairs, entries.groupBy(key).agg(F.sum("amount").alias("size")), key, "inner")
+        counts += [line.select(F.col("asker").alias("query_id"), "doc_id", "ahead"), sizes.select(*PAIR, "size")]
     full_rank = F.when(F.count("score") > 0, F.sum("ahead") + 1)
-    return stacked.groupBy(*_PAIR).agg(full_rank.alias("full_rank"), F.sum("size").alias("n_matching"))
+    return stack(counts).groupBy(*PAIR).agg(full_rank.alias("full_rank"), F.sum("size").alias("n_matching"))
 
 
 @dataclass(frozen=True)
 class Ranker:
     """Scores every query against every document with which it shares a term.
 
-    ``asked`` holds the distinct (query_id, term, df) and ``weights`` the (term, doc_id, df, weight), all weights above 0.
+    ``asked`` holds distinct (query_id, term, df) in at most ``asked_bytes``. ``weights`` holds (term, doc_id, df) and
+    one or more columns of positive weights, by default ``weight``.
     """
 
     asked: DataFrame
@@ -83,115 +102,111 @@ class Ranker:
 
     def top(self, k: int) -> DataFrame:
         """``score`` and ``rank`` of each query's ``k`` best documents."""
-        return top_ranked(self._sum(self.asked, self.weights), k)
+        return self.top_by_each(["weight"], k).drop("weighting")
 
-    def top_by_each(self, weight_columns: Sequence[str], k: int) -> DataFrame:
+    def top_by_each(self, columns: Sequence[str], k: int) -> DataFrame:
         """``top`` under each of several weight columns, whose position is given as ``weighting``."""
-        sums = self._match(self.asked, self.weights, F.array(*map(F.sum, weight_columns)).alias("scores"))
-        return top_ranked(sums.select(*_PAIR, F.posexplode("scores").alias("weighting", "score")), k, "weighting")
+        return _top_of_each(self._sums(self.asked, self.weights, columns), k)
 
     def standings(self, pairs: DataFrame) -> DataFrame:
-        """For distinct (query_id, doc_id): the document's ``full_rank``, if it matches, and the query's ``n_matching``."""
-        scores = materialize(self._sum(self.asked, self.weights))
-        scored_pairs = materialize(pairs.join(scores, _PAIR, "left"))
+        """For distinct (query_id, doc_id): the document's ``full_rank``, if any, and the query's ``n_matching``."""
+        scores = materialize(self.scores().drop("n_terms"))
+        scored_pairs = materialize(pairs.join(scores.join(pairs, PAIR, "left_semi"), PAIR, "left"))
         return _count_ahead(scored_pairs, {"query_id": scores.withColumn("amount", F.lit(1))})
 
-    def _sum(self, asked: DataFrame, weights: DataFrame) -> DataFrame:
-        return self._match(asked, weights, F.sum("weight").alias("score"))
+    def _sums(self, asked: DataFrame, weights: DataFrame, columns: Sequence[str]) -> DataFrame:
+        return self._match(asked, weights, F.array(*map(F.sum, columns)).alias("scores"))
 
     def _match(self, asked: DataFrame, weights: DataFrame, *measures: Column) -> DataFrame:
         """Aggregate over the terms that each query and document share. ``asked`` must be a part of ``self.asked``."""
         if self.asked_bytes <= self.tuning.max_broadcast_bytes:
             # All weights of a document are then in one task, so its pairs are summed without being shuffled.
-            tasks = int(asked.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-            pairs = weights.repartition(tasks, "doc_id").join(F.broadcast(asked.select("query_id", "term")), "term")
+            pairs = spread(weights, "doc_id").join(F.broadcast(asked.select("query_id", "term")), "term")
         else:
             # A common term's postings are dealt into shards of bounded size, and its queries visit every shard.
             shards = F.ceil(F.col("df") / self.tuning.common_above_docs)
             visits = asked.select("query_id", "term", F.explode(F.sequence(F.lit(0), shards - 1)).alias("shard"))
             sharded = weights.withColumn("shard", F.pmod(F.xxhash64("doc_id"), shards))
             pairs = sharded.join(visits.hint("merge"), ["term", "shard"])
-        return pairs.groupBy(*_PAIR).agg(*measures)
+        return pairs.groupBy(*PAIR).agg(*measures)
+
+
+class PruningRanker(Ranker):
+    """Skips the postings of terms too weak to reach a top list by themselves (MaxScore; Turtle and Flood, 1995)."""
+
+    def top_by_each(self, columns: Sequence[str], k: int) -> DataFrame:
+        lists = [_top_of_each(self._contenders(column, k), k) for column in columns]
+        return stack([ranked.withColumn("weighting", F.lit(i)) for i, ranked in enumerate(lists)])
+
+    def _contenders(self, column: str, k: int) -> DataFrame:
+        """The full scores of a set of documents that includes each query's best ``k``."""
+        terms = self._rated_terms(column, k)
+        needed = terms.groupBy("query_id").agg(F.min("needed").alias("needed"))
+        partial = lookup(self._sums(terms.where(~F.col("weak")), self.weights, [column]), needed, "query_id", "inner")
+        hopeful = partial.where(F.col("scores")[0] >= F.col("needed"))
+        return _add_terms(hopeful, terms.where("weak"), self.weights, [column])
+
+    def _rated_terms(self, column: str, k: int) -> DataFrame:
+        """Whether each asked term is ``weak``, and the score ``needed`` from the others to still have a chance."""
+        champions = top_per_group(self.weights, ["term"], [F.desc(column), "doc_id"], k)
+        champions = materialize(champions.select("term", "doc_id", "rank", F.col(column).alias("ceiling")))
+
+        # The k-th best among each term's own best documents is a floor for the k-th best overall.
+        seeds = lookup(self.asked, champions, "term", "inner").select(*PAIR).distinct()
+        seeds = _add_terms(seeds.withColumn("scores", F.lit([0.0])), self.asked, self.weights, [column])
+        floors = _top_of_each(seeds, k).where(F.col("rank") == k)
+        floors = floors.select("query_id", (F.col("score") - _TIE_MARGIN).alias("floor"))
+
+        terms = lookup(self.asked, champions.where(F.col("rank") == 1).select("term", "ceiling"), "term", "inner")
+        terms = lookup(terms, floors, "query_id").fillna(0.0, ["floor"])
+        query = Window.partitionBy("query_id")
+        terms = terms.withColumn("weak", F.sum("ceiling").over(query.orderBy("ceiling", "term")) < F.col("floor"))
+        weak_reach = F.sum(F.when(F.col("weak"), F.col("ceiling")).otherwise(0.0)).over(query)
+        return materialize(terms.withColumn("needed", F.col("floor") - weak_reach))
 
 
 @dataclass(frozen=True)
 class SharingRanker(Ranker):
-    """Ranks without pairing every query with all documents of its common terms.
+    """Visits the documents of a set of common terms once, however many queries have that set.
 
-    A document that holds only a query's common terms scores the same for all queries with those common terms. One of
-    them, named by ``leaders`` (query_id, leader), does that work for the others. For a top list, a leader also skips
-    the postings of terms too weak to reach it by themselves (MaxScore; Turtle and Flood, 1995).
+    A document that holds only a query's common terms scores the same for all queries with those common terms. So one
+    of them, named in ``leaders`` (query_id, leader), is ranked by its common terms alone in ``of_leaders``, and each
+    query adds only the documents of its rare terms.
     """
 
     leaders: DataFrame
+    of_leaders: Ranker
 
-    def top(self, k: int) -> DataFrame:
-        shared = top_ranked(self._leader_contenders(k), k).select(F.col("query_id").alias("leader"), "doc_id")
-        inherited = lookup(self.leaders, shared, "leader", "inner").select(*_PAIR, F.lit(0.0).alias("score"))
-        contenders = self._rare_scores().unionByName(inherited)
-        return top_ranked(self._add_terms(contenders, self._common(self.asked)), k)
-
-    def top_by_each(self, weight_columns: Sequence[str], k: int) -> DataFrame:
-        rankers = [replace(self, weights=self.weights.withColumn("weight", F.col(name))) for name in weight_columns]
-        return reduce(DataFrame.union, [ranker.top(k).withColumn("weighting", F.lit(i)) for i, ranker in enumerate(rankers)])
+    def top_by_each(self, columns: Sequence[str], k: int) -> DataFrame:
+        """A leader's score is too low for a document that also holds a rare term, but then its own score prevails."""
+        partial = self._sums(self._rare(self.asked), self._rare(self.weights), columns)
+        common_asked = self.asked.where(F.col("df") > self.tuning.common_above_docs)
+        own = _top_of_each(_add_terms(partial, common_asked, self.of_leaders.weights, columns), k)
+        shared = self.of_leaders.top_by_each(columns, k).withColumnRenamed("query_id", "leader")
+        both = stack([own, lookup(self.leaders, shared, "leader", "inner")]).groupBy(*PAIR, "weighting")
+        return top_ranked(both.agg(F.max("score").alias("score")), k, "weighting")
 
     def standings(self, pairs: DataFrame) -> DataFrame:
         """Documents are counted in the leader's ranking, which is then corrected for those that hold a rare term.
 
         Each of these is taken out (-1) at its shared score and put back (+1) at its own.
         """
-        shared = self._sum(self._leader_terms(), self._common(self.weights))
-        shared = materialize(shared.withColumnRenamed("query_id", "leader"))
+        shared = materialize(self.of_leaders.scores().select(F.col("query_id").alias("leader"), "doc_id", "score"))
 
         def with_shared_score(rows: DataFrame) -> DataFrame:
             led = lookup(rows, self.leaders, "query_id")
             return lookup(led, shared.withColumnRenamed("score", "shared_score"), ["leader", "doc_id"])
 
-        own = with_shared_score(self._rare_scores())
-        own = materialize(own.withColumn("score", F.col("score") + F.zeroifnull("shared_score")))
-        taken_out = own.where(F.col("shared_score").isNotNull()).select(*_PAIR, "shared_score", F.lit(-1))
-        corrections = own.select(*_PAIR, "score", F.lit(1).alias("amount")).union(taken_out)
-        scored_pairs = with_shared_score(pairs.join(own.select(*_PAIR, "score"), _PAIR, "left"))
+        own = self._match(self._rare(self.asked), self._rare(self.weights), F.sum("weight").alias("score"))
+        own = materialize(with_shared_score(own).withColumn("score", F.col("score") + F.zeroifnull("shared_score")))
+        taken_out = own.where(F.col("shared_score").isNotNull()).select(*PAIR, "shared_score", F.lit(-1))
+        corrections = own.select(*PAIR, "score", F.lit(1).alias("amount")).union(taken_out)
+        scored_pairs = with_shared_score(pairs.join(own.select(*PAIR, "score"), PAIR, "left"))
         scored_pairs = materialize(scored_pairs.withColumn("score", F.coalesce("score", "shared_score")))
         return _count_ahead(scored_pairs, {"query_id": corrections, "leader": shared.withColumn("amount", F.lit(1))})
 
-    def _common(self, rows: DataFrame) -> DataFrame:
-        return rows.where(F.col("df") > self.tuning.common_above_docs)
-
-    def _rare_scores(self) -> DataFrame:
-        rare = F.col("df") <= self.tuning.common_above_docs
-        return self._sum(self.asked.where(rare), self.weights.where(rare))
-
-    def _leader_terms(self) -> DataFrame:
-        leading = self.leaders.where(F.col("query_id") == F.col("leader"))
-        return self._common(self.asked).join(leading, "query_id", "left_semi")
-
-    def _add_terms(self, scores: DataFrame, asked: DataFrame) -> DataFrame:
-        """Complete partial scores by looking up the given common terms in just those documents."""
-        wanted = lookup(scores.select(*_PAIR), asked.select("query_id", "term"), "query_id", "inner").distinct()
-        found = lookup(wanted, self._common(self.weights), ["term", "doc_id"], "inner").select(*_PAIR, "weight")
-        return scores.select(*_PAIR, "score").union(found).groupBy(*_PAIR).agg(F.sum("score").alias("score"))
-
-    def _leader_contenders(self, k: int) -> DataFrame:
-        """Scores by common terms alone, for a set of documents that includes each leader's best ``k``."""
-        terms, weights = self._leader_terms(), self._common(self.weights)
-        champions = materialize(top_per_group(weights, ["term"], [F.desc("weight"), "doc_id"], k))
-
-        # The k-th best among each term's own best documents is a floor for the k-th best overall.
-        seeds = lookup(terms, champions.select("term", "doc_id"), "term", "inner").withColumn("score", F.lit(0.0))
-        seeds = top_ranked(self._add_terms(seeds, terms), k)
-        floors = seeds.where(F.col("rank") == k).select("query_id", (F.col("score") - _TIE_MARGIN).alias("floor"))
-
-        ceilings = champions.where(F.col("rank") == 1).select("term", F.col("weight").alias("ceiling"))
-        terms = lookup(lookup(terms, ceilings, "term", "inner"), floors, "query_id").fillna(0.0, ["floor"])
-        query = Window.partitionBy("query_id")
-        terms = terms.withColumn("weak", F.sum("ceiling").over(query.orderBy("ceiling", "term")) < F.col("floor"))
-        weak_reach = F.sum(F.when(F.col("weak"), F.col("ceiling")).otherwise(0.0)).over(query)
-        terms = materialize(terms.withColumn("needed", F.col("floor") - weak_reach))
-
-        needed = terms.groupBy("query_id").agg(F.min("needed").alias("needed"))
-        partial = lookup(self._sum(terms.where(~F.col("weak")), weights), needed, "query_id", "inner")
-        return self._add_terms(partial.where(F.col("score") >= F.col("needed")), terms.where("weak"))
+    def _rare(self, rows: DataFrame) -> DataFrame:
+        return rows.where(F.col("df") <= self.tuning.common_above_docs)
 
 
 def _leaders(common_asked: DataFrame) -> DataFrame:
@@ -201,10 +216,15 @@ def _leaders(common_asked: DataFrame) -> DataFrame:
 
 
 def ranker_for(asked: DataFrame, weights: DataFrame, tuning: Tuning = Tuning()) -> Ranker:
-    """Measure the stored table ``asked`` and choose the cheaper way to rank ``weights`` for it."""
+    """Measure the stored table ``asked`` and choose the simplest ranker that keeps the number of pairs in check."""
     common = F.col("df") > tuning.common_above_docs
     row_bytes = F.octet_length("query_id") + F.octet_length("term") + _ROW_OVERHEAD_BYTES
-    asked_bytes, common_pairs, rare_pairs = asked.agg(total(row_bytes), total("df", common), total("df", ~common)).first()
-    if common_pairs <= tuning.share_above_ratio * rare_pairs:
-        return Ranker(asked, weights, tuning, asked_bytes)
-    return SharingRanker(asked, materialize(weights), tuning, asked_bytes, materialize(_leaders(asked.where(common))))
+    size, common_pairs, rare_pairs = asked.agg(total(row_bytes), total("df", common), total("df", ~common)).first()
+    affordable = tuning.max_common_ratio * rare_pairs
+    if common_pairs <= affordable:
+        return Ranker(asked, weights, tuning, size)
+
+    weights, leaders = materialize(weights), materialize(_leaders(asked.where(common)))
+    leading = asked.where(common).join(leaders.where(F.col("query_id") == F.col("leader")), "query_id", "left_semi")
+    kind = Ranker if leading.agg(total("df")).first()[0] <= affordable else PruningRanker
+    return SharingRanker(asked, weights, tuning, size, leaders, kind(leading, weights.where(common), tuning, size))

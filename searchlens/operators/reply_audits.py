@@ -7,14 +7,17 @@ from pyspark.sql import functions as F
 
 from searchlens.functions.replies import json_object, string_field
 from searchlens.functions.stats import total
-from searchlens.functions.text import squeeze
+from searchlens.functions.text import or_empty, squeeze
 from searchlens.operators.judging import ANSWERED, RUN, parse_responses
 from searchlens.operators.labels import PAIR
-from searchlens.operators.skew import for_each, lookup
+from searchlens.operators.skew import by_group_size, for_each, lookup
 from searchlens.sources.scratch import materialize
 
 VERDICTS = ("support", "refute", "insufficient")
 
+# Up to this pool size, every quote is simply looked for in every text of its pool.
+_MAX_SCANNED_POOL = 100
+
 
 def judge_reply_health(replies: DataFrame) -> DataFrame:
     """Per run: how many calls failed, were repeated, or came back unreadable."""
@@ -47,19 +50,43 @@ def pending_judge_work(replies: DataFrame, claims: DataFrame) -> DataFrame:
     return work.fillna(0, ["n_attempts", "n_answers"]).where(F.col("n_answers") == 0).drop("n_answers")
 
 
-def verify_cited_evidence(answers: DataFrame, pools: DataFrame, docs: DataFrame) -> DataFrame:
-    """For each answer that is a JSON object: its verdict, and the first pooled text that really contains its quote."""
+def _citations(answers: DataFrame) -> DataFrame:
     objects = answers.withColumn("object", json_object("response")).where(F.col("object").isNotNull())
-    verdict = F.lower(string_field("object", "verdict"))
+    said = F.lower(string_field("object", "verdict"))
     quote = F.nullif(squeeze(string_field("object", "quote")), F.lit(""))
-    cited = materialize(
-        objects.select("reply_id", "query_id", F.when(verdict.isin(*VERDICTS), verdict).alias("verdict"), quote.alias("quote"))
-    )
+    return objects.select("reply_id", "query_id", F.when(said.isin(*VERDICTS), said).alias("verdict"), quote.alias("quote"))
+
+
+def _places_by_word(pooled: DataFrame, quotes: DataFrame, texts: DataFrame) -> DataFrame:
+    """Pair the quotes of a large pool only with the texts that could hold them.
 
+    A quote can begin and end inside a word, but any text that contains it has its inner words whole. The longest one
+    is the join key. Quotes without an inner word use the empty key, which every text has.
+    """
+    inner_words = F.regexp_extract_all("quote", F.lit("(?<= )[^ ]+(?= )"), 0)
+    longest = F.array_max(F.transform(inner_words, lambda word: F.struct(F.length(word), word.alias("word")))).word
+    distinct_texts = lookup(pooled, texts, "doc_id", "inner").groupBy("query_id", "text")
+    distinct_texts = distinct_texts.agg(F.min_by("doc_id", "slot").alias("doc_id"), F.min("slot").alias("slot"))
+    words = distinct_texts.select(*PAIR, "slot", F.explode(F.array_union(F.split("text", " "), F.lit([""]))).alias("word"))
+    return lookup(words, quotes.withColumn("word", or_empty(longest)), ["query_id", "word"], "inner").drop("word")
+
+
+def verify_cited_evidence(answers: DataFrame, pools: DataFrame, docs: DataFrame) -> DataFrame:
+    """For each answer that is a JSON object: its verdict, and the first pooled text that really contains its quote."""
+    cited = materialize(_citations(answers))
     quotes = cited.where(F.col("quote").isNotNull()).select("query_id", "quote").distinct()
-    places = lookup(pools.groupBy(*PAIR).agg(F.min("slot").alias("slot")), quotes, "query_id", "inner")
-    places = lookup(places, docs.select("doc_id", squeeze("text").alias("text")), "doc_id", "inner")
-    found = places.where(F.col("text").contains(F.col("quote"))).groupBy("query_id", "quote")
-    checked = lookup(cited, found.agg(F.min("slot").alias("found_slot")), ["query_id", "quote"])
-    evidence = F.when(F.col("quote").isNull(), "no_quote").when(F.col("found_slot").isNull(), "not_found").otherwise("found")
+    texts = docs.select("doc_id", squeeze("text").alias("text"))
+    places = by_group_size(
+        pools.select(*PAIR, "slot"),
+        ["query_id"],
+        ordinary=lambda pooled: lookup(quotes, pooled, "query_id", "inner"),
+        hot=lambda pooled: _places_by_word(pooled, quotes, texts),
+        max_rows=_MAX_SCANNED_POOL,
+    )
+    slot_if_found = F.when(F.col("text").contains(F.col("quote")), F.col("slot"))
+    found = lookup(places, texts, "doc_id", "inner").groupBy("query_id", "quote")
+    checked = lookup(cited, found.agg(F.min(slot_if_found).alias("found_slot")), ["query_id", "quote"])
+    evidence = (
+        F.when(F.col("quote").isNull(), "no_quote").when(F.col("found_slot").isNull(), "not_found").otherwise("found")
+    )
     return checked.select("reply_id", "query_id", "verdict", evidence.alias("evidence"), "found_slot")

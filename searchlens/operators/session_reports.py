@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from searchlens.functions.clock import seconds_between
-from searchlens.functions.stats import correlation, share
+from searchlens.functions.stats import array_total, correlation, share
 from searchlens.functions.text import query_words
 from searchlens.operators.graph import connected_groups
 from searchlens.operators.kpis import daily_query_kpis
@@ -91,7 +91,7 @@ def _add_text(intents: Column, words: Column) -> Column:
     touched = F.filter(intents, lambda intent: F.arrays_overlap(intent.words, words))
     merged = F.struct(
         F.array_union(F.flatten(touched.words), words).alias("words"),
-        F.aggregate(touched.n_texts, F.lit(1).cast("long"), lambda sum_, n: sum_ + n).alias("n_texts"),
+        (array_total(touched.n_texts, "long") + 1).alias("n_texts"),
     )
     return F.concat(F.filter(intents, lambda intent: ~F.arrays_overlap(intent.words, words)), F.array(merged))
 

@@ -6,7 +6,8 @@ operations measure their groups first: ordinary groups take a plain window, hot
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterable, Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
@@ -38,6 +39,16 @@ def lookup(rows: DataFrame, table: DataFrame, keys: str | Sequence[str], how: st
     return rows.join(table.withColumnsRenamed(twins), same_key, how).drop(*twins.values())
 
 
+def spread(rows: DataFrame, *keys: str) -> DataFrame:
+    """Deal out rows that are few bytes but much work. Spark sizes tasks by bytes and would use too few."""
+    return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys)
+
+
+def stack(tables: Iterable[DataFrame]) -> DataFrame:
+    """All rows of several tables, matched by column name, with null where a table lacks a column."""
+    return reduce(lambda upper, lower: upper.unionByName(lower, allowMissingColumns=True), tables)
+
+
 def top_per_group(rows: DataFrame, group: Sequence[str], order: Order, k: int, rank: str = "rank") -> DataFrame:
     """The first ``k`` rows of each group, ranked from 1. Spark keeps only ``k`` per group and task before shuffling."""
     ranked = rows.withColumn(rank, F.row_number().over(Window.partitionBy(*group).orderBy(*order)))

@@ -2,13 +2,11 @@
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from searchlens.operators import ingest, labels
-from searchlens.operators.skew import lookup
+from searchlens.operators.skew import lookup, stack
 from searchlens.sources.formats import read_source
 from searchlens.sources.schemas import EXPANDED_QRELS, SCHEMAS
 from searchlens.sources.tables import Folder
@@ -47,8 +45,7 @@ def load_eval_collection(
         "qrels": ingest_qrels(spark, source_dir, split, file_format),
     }
     out = Folder(spark, output_dir)
-    stored = [out.write(name, rows).withColumn("table_name", F.lit(name)) for name, rows in tables.items()]
-    stacked = reduce(lambda upper, lower: upper.unionByName(lower, allowMissingColumns=True), stored)
+    stacked = stack(out.write(name, rows).withColumn("table_name", F.lit(name)) for name, rows in tables.items())
     return stacked.select("table_name", "query_id", "doc_id", "title", "text", "relevance", "iteration")
 
 

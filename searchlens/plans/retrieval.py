@@ -72,8 +72,9 @@ def bm25_scores(spark: SparkSession, source_dir: str, stem: bool = False, k1: fl
 
 
 def bm25_candidates(spark: SparkSession, source_dir: str, stem: bool = False, topk: int = 10) -> DataFrame:
-    """Candidate lists cut from the complete ``bm25_scores``; a check on the faster ``build_bm25_candidates``."""
-    return bm25.bm25_candidates(bm25_scores(spark, source_dir, stem), topk)
+    """Every claim's best documents as a candidate list, without storing an index."""
+    docs, queries = _read_texts(spark, source_dir)
+    return bm25.retrieve(indexing.build_text_index(docs, Analyzer(stem)), queries, topk)
 
 
 def bm25_top_scores(spark: SparkSession, source_dir: str, stem: bool = False, topk: int = 10) -> DataFrame:

@@ -19,6 +19,8 @@ from searchlens.sources.scratch import scratch_folder
 
 log = logging.getLogger(__name__)
 
+_CHEAP_SHUFFLE_BYTES_PER_CORE = 32 * 2**20
+
 
 def report_count(what: str, rows: Callable[[], DataFrame]) -> None:
     """Log a row count at level INFO. The rows are only counted if that level is on."""
@@ -155,10 +157,12 @@ class Folder:
         return [self.read(name) for name in names]
 
     def read_spread(self, name: str) -> DataFrame:
-        """Read a table whose rows are costly to process, using every core even if it is stored in few pieces."""
-        rows = self.read(name)
-        cores = self.spark.sparkContext.defaultParallelism
-        return rows.repartition(cores) if rows.rdd.getNumPartitions() <= cores else rows
+        """Read a table whose rows are costly to process. A small one in few files is first dealt out to all cores."""
+        table, cores = self.table(name), self.spark.sparkContext.defaultParallelism
+        rows = table.read()
+        if len(rows.inputFiles()) < cores and table.location.size() < cores * _CHEAP_SHUFFLE_BYTES_PER_CORE:
+            return rows.repartition(cores)
+        return rows
 
     def write(self, name: str, rows: DataFrame) -> DataFrame:
         """Replace a table and return it as stored."""

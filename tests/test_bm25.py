@@ -6,16 +6,18 @@ import pytest
 
 from searchlens.operators import bm25, indexing
 from searchlens.operators.indexing import UNSTEMMED, Analyzer
-from searchlens.operators.ranking import Ranker, SharingRanker, Tuning
+from searchlens.operators.ranking import PruningRanker, Ranker, SharingRanker, Tuning
 from searchlens.plans import retrieval
 from tests import brute_force
 from tests.support import assert_same_rows, frame, rows_of, table_rows, write_tables
 
+# Settings, with the ranker that they lead to and the one that it uses for leaders.
 WAYS = {
-    "all pairs": (Tuning(share_above_ratio=1e9), Ranker),
-    "all pairs, sharded": (Tuning(common_above_docs=9, share_above_ratio=1e9, max_broadcast_bytes=0), Ranker),
-    "shared": (Tuning(common_above_docs=25), SharingRanker),
-    "shared, sharded, nearly all terms common": (Tuning(common_above_docs=2, max_broadcast_bytes=0), SharingRanker),
+    "all pairs": (Tuning(max_common_ratio=1e9), Ranker, None),
+    "all pairs, sharded": (Tuning(common_above_docs=9, max_common_ratio=1e9, max_broadcast_bytes=0), Ranker, None),
+    "shared": (Tuning(common_above_docs=100), SharingRanker, Ranker),
+    "pruned": (Tuning(common_above_docs=25), SharingRanker, PruningRanker),
+    "pruned, sharded": (Tuning(common_above_docs=2, max_broadcast_bytes=0), SharingRanker, PruningRanker),
 }
 
 
@@ -47,9 +49,9 @@ def test_scores_worked_out_by_hand(spark):
 @pytest.mark.parametrize("way", WAYS)
 def test_every_way_of_ranking_gives_the_exact_lists_and_ranks(spark, zipf, way):
     docs, queries, index, query_rows = zipf
-    tuning, kind = WAYS[way]
+    tuning, kind, leader_kind = WAYS[way]
     ranker = bm25.bm25_ranker(index, query_rows, tuning=tuning)
-    assert type(ranker) is kind
+    assert type(ranker) is kind and (leader_kind is None or type(ranker.of_leaders) is leader_kind)
 
     rankings = brute_force.bm25_rankings(docs, queries, stemmed=False)
     assert_same_rows(ranker.top(10).select("query_id", "doc_id", "rank", "score"), brute_force.top_lists(rankings))
@@ -60,13 +62,14 @@ def test_every_way_of_ranking_gives_the_exact_lists_and_ranks(spark, zipf, way):
     assert_same_rows(standings, [(*pair, ranks.get(pair), len(rankings[pair[0]])) for pair in pairs])
 
 
-def test_shared_ranking_keeps_settings_apart(zipf):
+@pytest.mark.parametrize("way", ["shared", "pruned"])
+def test_settings_that_are_ranked_together_stay_apart(zipf, way):
     docs, queries, index, query_rows = zipf
     settings = [(0.5, 0.0), (2.0, 1.0)]
     expected = [
         (k1, b, *row[:3]) for k1, b in settings for row in brute_force.top_lists(brute_force.bm25_rankings(docs, queries, False, k1, b), 3)
     ]
-    assert_same_rows(bm25.retrieve_with_settings(index, query_rows, settings, 3, WAYS["shared"][0]), expected)
+    assert_same_rows(bm25.retrieve_with_settings(index, query_rows, settings, 3, WAYS[way][0]), expected)
 
 
 def test_the_stored_index_counts_empty_documents_and_replaces_an_earlier_one(spark, awkward, awkward_dir, tmp_path, out):
