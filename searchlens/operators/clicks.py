@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from searchlens.operators.ingest import clicked_items, search_rows
-from searchlens.operators.skew import lookup
+from searchlens.operators.skew import lookup, salted_lookup
 
 
 def click_summary(clicks: DataFrame, *more: Column) -> DataFrame:
@@ -27,7 +27,7 @@ def click_counts(clicks: DataFrame) -> DataFrame:
 
 def clicks_of(searches: DataFrame, clicks: DataFrame) -> DataFrame:
     """The click rows of the given searches, each stored row once."""
-    return lookup(clicks, searches.select("event_id").distinct(), "event_id", "left_semi")
+    return salted_lookup(clicks, searches.select("event_id").distinct(), ["event_id"], "left_semi")
 
 
 def with_reciprocal_rank(summarized: DataFrame) -> DataFrame:
@@ -39,12 +39,12 @@ def with_reciprocal_rank(summarized: DataFrame) -> DataFrame:
 
 def with_clicks(searches: DataFrame, clicks: DataFrame) -> DataFrame:
     """Score every search row. Clicks are reduced to one row per search before the join."""
-    return with_reciprocal_rank(lookup(searches, click_summary(clicks), "event_id"))
+    return with_reciprocal_rank(salted_lookup(searches, click_summary(clicks), ["event_id"]))
 
 
 def with_click_counts(searches: DataFrame, clicks: DataFrame) -> DataFrame:
     """Add ``n_clicks``, the number of click rows of any quality, to every search row."""
-    return lookup(searches, click_counts(clicks), "event_id").fillna(0, ["n_clicks"])
+    return salted_lookup(searches, click_counts(clicks), ["event_id"]).fillna(0, ["n_clicks"])
 
 
 def click_features(searches: DataFrame, clicks: DataFrame) -> DataFrame:
@@ -66,7 +66,7 @@ def _last_sent(clicks: DataFrame) -> DataFrame:
 
 def latest_deliveries(backfill: DataFrame) -> DataFrame:
     """Each search's most recently sent list of clicks, with identical rows counted once."""
-    return lookup(backfill, _last_sent(backfill), ["event_id", "sent_at"], "left_semi").distinct()
+    return lookup(backfill.distinct(), _last_sent(backfill), ["event_id", "sent_at"], "left_semi")
 
 
 def newer_deliveries(stored: DataFrame, backfill: DataFrame) -> DataFrame:
@@ -78,5 +78,5 @@ def newer_deliveries(stored: DataFrame, backfill: DataFrame) -> DataFrame:
 
 def replace_clicks(clicks: DataFrame, deliveries: DataFrame) -> DataFrame:
     """Swap all click rows of the delivered searches for the delivered ones."""
-    untouched = lookup(clicks, deliveries.select("event_id").distinct(), "event_id", "left_anti")
+    untouched = salted_lookup(clicks, deliveries.select("event_id").distinct(), ["event_id"], "left_anti")
     return untouched.unionByName(deliveries.select(*clicks.columns))

@@ -16,7 +16,8 @@ from pyspark.sql import functions as F
 
 from searchlens.functions.stats import ordered_pairs, total
 from searchlens.operators.labels import PAIR, label_counts, positive_pairs, positives_per_query
-from searchlens.operators.skew import for_each, lookup
+from searchlens.operators.skew import for_each, lookup, running_sums
+from searchlens.sources.scratch import materialize
 
 CUTOFF = 10
 CUTOFFS = (1, 3, 5, 10, 20)
@@ -141,9 +142,9 @@ def label_coverage(candidates: DataFrame, qrels: DataFrame) -> DataFrame:
         F.count_if(F.col("n_positive") == 0).alias("n_rejected"),
         F.count_if(F.col("n_positive").isNull()).alias("n_unjudged"),
     )
-    so_far = Window.partitionBy("source").orderBy("rank")
-    judged = F.sum(F.col("n_results") - F.col("n_unjudged")).over(so_far)
-    return ranks.withColumn("judged_share_so_far", judged / F.sum("n_results").over(so_far))
+    summed = running_sums(materialize(ranks), ["source"], ["rank"], results="n_results", unjudged="n_unjudged")
+    judged_share = (F.col("results") - F.col("unjudged")) / F.col("results")
+    return summed.select(*ranks.columns, judged_share.alias("judged_share_so_far"))
 
 
 def bootstrap_intervals(

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from searchlens.functions.text import has_text
-from searchlens.operators.clicks import click_summary, latest_deliveries, with_clicks, with_reciprocal_rank
+from searchlens.operators.clicks import click_summary, latest_deliveries, with_reciprocal_rank
 from searchlens.operators.sessions import (
     GAP_MINUTES,
     activity_cells,
@@ -18,7 +18,7 @@ from searchlens.operators.sessions import (
     number_spans,
     session_rates,
 )
-from searchlens.operators.skew import lookup
+from searchlens.operators.skew import salted_lookup
 
 MIN_QUERY_COUNT = 20
 
@@ -112,16 +112,20 @@ def top_bad_queries(per_query: DataFrame, n: int = 50) -> DataFrame:
 def restated_days(searches: DataFrame, clicks: DataFrame, backfill: DataFrame) -> DataFrame:
     """Daily CTR and MRR before and after a click backfill, for the days that it touches."""
     dated = by_day(searches).select("event_id", "day")
-    resent = with_reciprocal_rank(click_summary(latest_deliveries(backfill)))
-    resent = resent.select("event_id", F.struct("has_click", "rr").alias("resent"))
-    touched = lookup(dated, backfill.select("event_id").distinct(), "event_id", "left_semi").select("day").distinct()
-    scored = lookup(with_clicks(dated.join(touched, "day", "left_semi"), clicks), resent, "event_id")
-    after = F.coalesce("resent", F.struct("has_click", "rr"))
+    backfilled = salted_lookup(dated, backfill.select("event_id").distinct(), ["event_id"], "left_semi")
+    touched_days = backfilled.agg(F.collect_set("day")).scalar()
+
+    def features(rows: DataFrame, name: str) -> DataFrame:
+        return with_reciprocal_rank(click_summary(rows)).select("event_id", F.struct("has_click", "rr").alias(name))
+
+    versions = features(clicks, "stored").join(features(latest_deliveries(backfill), "resent"), "event_id", "full")
+    scored = salted_lookup(dated.where(F.array_contains(touched_days, F.col("day"))), versions, ["event_id"])
+    before, after = F.col("stored"), F.coalesce("resent", "stored")
     return scored.groupBy("day").agg(
         F.count("*").alias("queries"),
         F.count("resent").alias("n_backfilled"),
-        F.avg("has_click").alias("ctr_before"),
-        F.avg(after.has_click).alias("ctr_after"),
-        F.avg("rr").alias("mrr_before"),
+        F.avg(F.zeroifnull(before.has_click)).alias("ctr_before"),
+        F.avg(F.zeroifnull(after.has_click)).alias("ctr_after"),
+        F.avg(before.rr).alias("mrr_before"),
         F.avg(after.rr).alias("mrr_after"),
     )

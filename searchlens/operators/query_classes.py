@@ -6,8 +6,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from searchlens.functions.text import looks_like_url
+from searchlens.operators.clicks import with_clicks
 from searchlens.operators.kpis import by_day, click_rates
-from searchlens.operators.skew import for_each, lookup, whole_report
+from searchlens.operators.skew import for_each, salted_lookup, whole_report
 from searchlens.sources.scratch import materialize
 
 _DAY_AND_CLASS = ["day", "query_class"]
@@ -20,13 +21,14 @@ def commonest_classes(labels: DataFrame) -> DataFrame:
 
 def with_query_class(searches: DataFrame, labels: DataFrame) -> DataFrame:
     """Add ``query_class``: ``url`` for an address, else the text's hand-made class, else ``other``."""
-    labelled = lookup(searches, commonest_classes(labels), "query_norm")
+    labelled = salted_lookup(searches, commonest_classes(labels), ["query_norm"])
     query_class = F.when(looks_like_url("query_norm"), "url").otherwise(F.coalesce("query_class", F.lit("other")))
     return labelled.withColumn("query_class", query_class)
 
 
-def _class_days(scored: DataFrame, labels: DataFrame) -> DataFrame:
-    groups = with_query_class(by_day(scored), labels).groupBy(*_DAY_AND_CLASS)
+def _class_days(searches: DataFrame, clicks: DataFrame, labels: DataFrame) -> DataFrame:
+    """Searches are classified first, so that their texts need not pass through the join with the clicks."""
+    groups = with_clicks(with_query_class(by_day(searches), labels), clicks).groupBy(*_DAY_AND_CLASS)
     return groups.agg(F.count("*").alias("queries"), F.sum("has_click").alias("n_clicked"), *click_rates())
 
 
@@ -44,18 +46,18 @@ def _with_absent_classes(class_days: DataFrame, classes: DataFrame) -> DataFrame
     return grid.join(class_days, _DAY_AND_CLASS, "left").fillna(0, ["queries"])
 
 
-def kpis_by_query_class(scored: DataFrame, labels: DataFrame) -> DataFrame:
+def kpis_by_query_class(searches: DataFrame, clicks: DataFrame, labels: DataFrame) -> DataFrame:
     """Volume, share of the day, CTR and MRR per day and class."""
-    return _with_shares(_class_days(scored, labels)).select(*_DAY_AND_CLASS, "queries", "share", "ctr", "mrr")
+    return _with_shares(_class_days(searches, clicks, labels)).select(*_DAY_AND_CLASS, "queries", "share", "ctr", "mrr")
 
 
-def ctr_change_attribution(scored: DataFrame, labels: DataFrame) -> DataFrame:
+def ctr_change_attribution(searches: DataFrame, clicks: DataFrame, labels: DataFrame) -> DataFrame:
     """Split each day's deviation from the overall CTR into a mix effect and a rate effect per class.
 
     The mix effect comes from the class being more or less common than usual, the rate effect from it being clicked
     more or less often. A day's effects add up to its deviation.
     """
-    class_days = materialize(_class_days(scored, labels))
+    class_days = materialize(_class_days(searches, clicks, labels))
     grid = _with_shares(_with_absent_classes(class_days, class_days))
     same_class = Window.partitionBy("query_class")
     class_ctr = F.sum("n_clicked").over(same_class) / F.sum("queries").over(same_class)

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from searchlens.functions.stats import array_total, total
 from searchlens.operators.labels import PAIR
-from searchlens.operators.skew import lookup, running_sum, spread, stack, top_per_group
+from searchlens.operators.skew import lookup, running_sums, spread, stack, top_per_group
 from searchlens.sources.scratch import materialize
 
 _ROW_OVERHEAD_BYTES = 64
@@ -76,7 +76,7 @@ def _count_ahead(pairs: DataFrame, rankings: dict[str, DataFrame]) -> DataFrame:
         floors = probes.groupBy(key).agg((F.min("score") - _TIE_MARGIN).alias("floor"))
         rivals = lookup(entries, floors, key, "inner").where(F.col("score") >= F.col("floor")).drop("floor")
         order = [*best_first(), F.col("asker").asc_nulls_last()]
-        line = running_sum(stack([rivals, probes]), [key], order, "amount", "ahead").where(F.col("asker").isNotNull())
+        line = running_sums(stack([rivals, probes]), [key], order, ahead="amount").where(F.col("asker").isNotNull())
         sizes = lookup(pairs, entries.groupBy(key).agg(F.sum("amount").alias("size")), key, "inner")
         counts += [line.select(F.col("asker").alias("query_id"), "doc_id", "ahead"), sizes.select(*PAIR, "size")]
     full_rank = F.when(F.count("score") > 0, F.sum("ahead") + 1)

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from searchlens.functions.clock import minutes, time_cell
 from searchlens.operators.clicks import with_clicks
-from searchlens.operators.skew import by_group_size, lookup, number_per_group
+from searchlens.operators.skew import by_group_size, lookup, number_per_group, salted_lookup
 
 GAP_MINUTES = 30
 
@@ -101,7 +101,7 @@ def _number_ordinary_users(searches: DataFrame, gap_minutes: int) -> DataFrame:
 def _number_busy_users(searches: DataFrame, gap_minutes: int) -> DataFrame:
     dated, undated = searches.where(F.col("ts").isNotNull()), searches.where(F.col("ts").isNull())
     cells = number_spans(activity_cells(dated, gap_minutes), gap_minutes).select("user_id", "cell", "session_no")
-    dated = lookup(dated.withColumn("cell", time_cell("ts", gap_minutes)), cells, ["user_id", "cell"], "inner")
+    dated = salted_lookup(dated.withColumn("cell", time_cell("ts", gap_minutes)), cells, ["user_id", "cell"])
 
     # The first undated search stays in the user's last session and each further one opens its own.
     last_sessions = cells.groupBy("user_id").agg(F.max("session_no").alias("session_no"))

@@ -1,7 +1,8 @@
 """Joins and ordered operations that stay parallel when one key holds a large part of the rows.
 
-Adaptive execution can split a skewed join but never a window. So joins are shaped to be splittable, and ordered
-operations measure their groups first: ordinary groups take a plain window, hot groups are cut into ranges.
+Adaptive execution can split a skewed join but never a window. So joins are shaped to be splittable, or salted where
+Spark cannot see the skew, and ordered operations measure their groups first: ordinary groups take a plain window, hot
+groups are cut into ranges. Measurements only choose the route that a row takes; they never change a result.
 """
 
 from __future__ import annotations
@@ -17,6 +18,11 @@ from searchlens.sources.scratch import materialize
 HOT_GROUP_SETTING = "spark.searchlens.hotGroupRows"
 DEFAULT_HOT_GROUP_ROWS = 20_000
 
+# A group at the limit shows about this many rows in the sample, so one of twice the size is never overlooked.
+_SAMPLED_ROWS_AT_LIMIT = 400
+# Any key beyond the heaviest thousand holds less than a thousandth of the rows, and is left to adaptive execution.
+_MAX_SALTED_KEYS = 1_000
+
 Step = Callable[[DataFrame], DataFrame]
 Order = Sequence[Column | str]
 
@@ -39,9 +45,45 @@ def lookup(rows: DataFrame, table: DataFrame, keys: str | Sequence[str], how: st
     return rows.join(table.withColumnsRenamed(twins), same_key, how).drop(*twins.values())
 
 
+def _hot_groups(rows: DataFrame, group: Sequence[str], limit: int) -> DataFrame:
+    """The keys of the groups above about ``limit`` rows, with their ``_size`` in a sample of the key columns."""
+    fraction = min(1.0, _SAMPLED_ROWS_AT_LIMIT / limit)
+    sizes = rows.select(*group).sample(fraction, seed=0).groupBy(*group).agg(F.count("*").alias("_size"))
+    return sizes.where(F.col("_size") > fraction * limit)
+
+
+def _will_be_broadcast(table: DataFrame) -> bool:
+    threshold = table.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+    return table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= threshold
+
+
+def salted_lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
+    """``lookup`` for log rows, whose hot key may be a mass of identical copies.
+
+    Spark measures skew in compressed bytes, where copies all but vanish. So unless the table is small enough to be
+    broadcast, hot keys are looked for first. Their rows are salted with the task that they come from, which a retried
+    task repeats exactly, and their rows of the table are repeated for every salt.
+    """
+    if _will_be_broadcast(table):
+        return lookup(rows, table, keys, how)
+    key_hash = F.xxhash64(*[F.col(key).cast(rows.schema[key].dataType) for key in keys])
+    heaviest = _hot_groups(rows, keys, hot_group_rows(rows.sparkSession)).orderBy(F.desc("_size"))
+    hot_hashes = [row[0] for row in heaviest.select(key_hash).take(_MAX_SALTED_KEYS)]
+    if not hot_hashes:
+        return lookup(rows, table, keys, how)
+    n_salts = F.when(key_hash.isin(hot_hashes), _shuffle_tasks(rows)).otherwise(1)
+    salted = rows.withColumn("_salt", F.spark_partition_id() % n_salts)
+    repeated = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), n_salts - 1)))
+    return lookup(salted, repeated, [*keys, "_salt"], how).drop("_salt")
+
+
+def _shuffle_tasks(rows: DataFrame) -> int:
+    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+
 def spread(rows: DataFrame, *keys: str) -> DataFrame:
     """Deal out rows that are few bytes but much work. Spark sizes tasks by bytes and would use too few."""
-    return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys)
+    return rows.repartition(_shuffle_tasks(rows), *keys)
 
 
 def stack(tables: Iterable[DataFrame]) -> DataFrame:
@@ -71,10 +113,9 @@ def by_group_size(
 ) -> DataFrame:
     """Apply ``ordinary`` to the groups that fit a task and ``hot`` to the others, and unite the results.
 
-    The groups are counted at once, which reads only the key columns; materialize ``rows`` if they are costly.
+    The groups are measured at once, which reads only the key columns; materialize ``rows`` if they are costly.
     """
-    sizes = rows.groupBy(*group).agg(F.count("*").alias("_size"))
-    hot_keys = sizes.where(F.col("_size") > hot_group_rows(rows.sparkSession, max_rows)).select(*group)
+    hot_keys = _hot_groups(rows, group, hot_group_rows(rows.sparkSession, max_rows)).drop("_size")
     if hot_keys.isEmpty():
         return ordinary(rows)
     hot_keys = materialize(hot_keys)
@@ -125,21 +166,22 @@ def number_per_group(rows: DataFrame, group: Sequence[str], order: Order, name:
     )
 
 
-def running_sum(rows: DataFrame, group: Sequence[str], order: Order, amount: str, name: str) -> DataFrame:
-    """Add up ``amount`` from the start of each group through the current row, however large the group."""
+def running_sums(rows: DataFrame, group: Sequence[str], order: Order, **amounts: str) -> DataFrame:
+    """For each ``name=amount``, add up the amount through the current row of each group, however large the group."""
 
-    def so_far(partition: Sequence[str], by: Order) -> Column:
-        return F.sum(amount).over(Window.partitionBy(*partition).orderBy(*by).rowsBetween(Window.unboundedPreceding, 0))
+    def so_far(partition: Sequence[str], by: Order) -> dict[str, Column]:
+        frame = Window.partitionBy(*partition).orderBy(*by).rowsBetween(Window.unboundedPreceding, 0)
+        return {name: F.sum(amount).over(frame) for name, amount in amounts.items()}
 
     def across_ranges(part: DataFrame) -> DataFrame:
-        ranged = _ranges_of_hot_groups(part, group, order)
-        pieces = [*group, "_range"]
-        sums = ranged.groupBy(*pieces).agg(F.sum(amount).alias("_sum"))
-        offsets = sums.select(*pieces, F.coalesce(F.sum("_sum").over(_earlier_ranges(group)), F.lit(0)).alias("_offset"))
-        summed = lookup(ranged, offsets, pieces, "inner").withColumn(name, F.col("_offset") + so_far(pieces, ["_place"]))
-        return summed.drop("_range", "_place", "_offset")
-
-    return by_group_size(rows, group, lambda part: part.withColumn(name, so_far(group, order)), across_ranges)
+        ranged, pieces = _ranges_of_hot_groups(part, group, order), [*group, "_range"]
+        totals = ranged.groupBy(*pieces).agg(*[F.sum(amount).alias(name) for name, amount in amounts.items()])
+        earlier = [F.zeroifnull(F.sum(name).over(_earlier_ranges(group))).alias(name) for name in amounts]
+        offsets = totals.select(*pieces, F.struct(*earlier).alias("_offset"))
+        sums = {name: F.col("_offset")[name] + within for name, within in so_far(pieces, ["_place"]).items()}
+        return lookup(ranged, offsets, pieces, "inner").withColumns(sums).drop("_range", "_place", "_offset")
+
+    return by_group_size(rows, group, lambda part: part.withColumns(so_far(group, order)), across_ranges)
 
 
 def previous_in_hot_groups(rows: DataFrame, group: Sequence[str], order: Order, value: Column, name: str) -> DataFrame:

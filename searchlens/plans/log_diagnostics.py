@@ -41,13 +41,13 @@ def heavy_user_impact(spark: SparkSession, source_dir: str, heavy_above: float =
 def kpis_by_query_class(spark: SparkSession, source_dir: str) -> DataFrame:
     """Split daily volume and click measures by the class of the query, using ``query_labels``."""
     labels = Folder(spark, source_dir).read("query_labels")
-    return query_classes.kpis_by_query_class(read_scored(spark, source_dir), labels)
+    return query_classes.kpis_by_query_class(*read_log(spark, source_dir), labels)
 
 
 def ctr_change_attribution(spark: SparkSession, source_dir: str) -> DataFrame:
     """Explain each day's click-through deviation by query class, as a changed mix or as changed behaviour."""
     labels = Folder(spark, source_dir).read("query_labels")
-    return query_classes.ctr_change_attribution(read_scored(spark, source_dir), labels)
+    return query_classes.ctr_change_attribution(*read_log(spark, source_dir), labels)
 
 
 def lost_click_impact(spark: SparkSession, source_dir: str, min_count: int = MIN_QUERY_COUNT) -> DataFrame:

@@ -61,8 +61,13 @@ def out(tmp_path) -> str:
 
 @pytest.fixture
 def hot_groups(spark):
-    """Treat every group of more than three rows as hot."""
-    with setting(spark, {HOT_GROUP_SETTING: "3", "spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+    """Act as on a large cluster: groups above three rows are hot, and nothing is broadcast or merged into one task."""
+    values = {
+        HOT_GROUP_SETTING: "3",
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    }
+    with setting(spark, values):
         yield
 
 

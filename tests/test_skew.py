@@ -17,6 +17,7 @@ SPLIT_SMALL_SKEWS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "false",
     "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",
     "spark.sql.adaptive.advisoryPartitionSizeInBytes": "8k",
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k",
 }
 
 
@@ -44,7 +45,7 @@ def test_numbering_within_groups(spark, grouped, either_path):
 
 def test_running_sums_within_groups(spark, grouped, either_path):
     expected = [(*row, n) for group in in_order(grouped) for row, n in zip(group, accumulate(row[2] for row in group))]
-    assert_same_rows(skew.running_sum(as_frame(spark, grouped), ["key"], ["turn"], "amount", "n"), expected)
+    assert_same_rows(skew.running_sums(as_frame(spark, grouped), ["key"], ["turn"], n="amount"), expected)
 
 
 def test_each_row_of_a_hot_group_sees_the_one_before(spark, grouped, hot_groups):
@@ -69,14 +70,36 @@ def test_lookup_matches_null_keys_and_keeps_them_apart_from_empty_ones(spark):
     assert_same_rows(skew.lookup(rows, table, "key"), [(None, 1), ("", 2), ("other", None)])
 
 
-def test_spark_can_split_the_click_join_on_a_hot_id_but_not_the_plain_join(spark):
+def test_spark_can_split_a_lookup_on_a_hot_key_but_not_the_plain_join(spark):
     searches = spark.range(0, 60_000, 1, 8).select(F.expr("if(id % 3 = 0, 0, id) AS event_id"), F.xxhash64("id").alias("noise"))
     clicked = materialize(spark.range(20_000).selectExpr("id AS event_id", "'d' AS doc_id", "1 AS rank"))
     with setting(spark, SPLIT_SMALL_SKEWS):
-        assert "skew=true" in executed_plan(clicks.with_clicks(searches, clicked))
+        assert "skew=true" in executed_plan(skew.lookup(searches, clicks.click_summary(clicked), "event_id"))
         assert "skew=true" not in executed_plan(searches.join(clicks.click_summary(clicked), "event_id", "left"))
 
 
+def test_a_mass_of_copies_meets_its_clicks_in_many_tasks(spark):
+    searches = spark.range(0, 240_000, 1, 16).selectExpr("if(id % 3 = 0, 0, id) AS event_id")
+    clicked = materialize(spark.range(0, 240_000, 2).selectExpr("int(id) AS event_id", "'d' AS doc_id", "1 AS rank"))
+
+    def largest_task(scored):
+        tasks = scored.groupBy(F.spark_partition_id()).agg(F.count("*"), F.count("best_click_rank"))
+        _, sizes, clicked_sizes = zip(*rows_of(tasks))
+        assert (sum(sizes), sum(clicked_sizes)) == (240_000, 160_000)
+        return max(sizes)
+
+    with setting(spark, SPLIT_SMALL_SKEWS):
+        assert largest_task(skew.lookup(searches, clicks.click_summary(clicked), "event_id")) > 80_000
+        assert largest_task(clicks.with_clicks(searches, clicked)) < 30_000
+
+
+@pytest.mark.parametrize("how", ["left", "inner", "left_semi", "left_anti"])
+def test_salting_changes_no_result(spark, grouped, hot_groups, how):
+    rows = as_frame(spark, grouped).repartition(3)
+    table = frame(spark, "key STRING, value INT", [("hot", 1), ("hot", 2), (None, 3), ("k1", 4), ("unused", 5)])
+    assert_same_rows(skew.salted_lookup(rows, table, ["key"], how), skew.lookup(rows, table, "key", how))
+
+
 @pytest.mark.parametrize(
     "job",
     [
