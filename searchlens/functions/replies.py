@@ -11,13 +11,13 @@ from searchlens.functions.text import strip_space
 def json_object(reply: Column | str) -> Column:
     """The reply as a variant if it is exactly one strict JSON object, else null.
 
-    Spark's parser stops after the first value and ignores what follows. To see trailing text, the reply is also
-    parsed as the first element of a list whose second element must be the reply's own digest.
+    Spark's parser stops after the first value and ignores what follows. To see trailing text, the reply is parsed as
+    the first element of a list whose second element must be the reply's own hash.
     """
-    text = strip_space(reply)
-    digest = F.md5(reply)
-    follower = F.try_variant_get(F.try_parse_json(F.format_string('[%s,"%s"]', text, digest)), "$[1]", "string")
-    return F.when(text.startswith("{") & (follower == digest), F.try_parse_json(text))
+    text, seal = strip_space(reply), F.xxhash64(reply)
+    sealed = F.try_variant_get(F.try_parse_json(F.format_string("[%s,%d]", text, seal)), "$", "array<variant>")
+    intact = F.filter(F.array(sealed), lambda values: F.try_variant_get(F.get(values, 1), "$", "bigint") == seal)
+    return F.when(text.startswith("{"), F.get(F.flatten(intact), 0))
 
 
 def string_field(document: Column | str, key: str) -> Column:

@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+_ROW_OVERHEAD = 64
+
 
 def share(condition: Column) -> Column:
     """The part of a group's rows for which ``condition`` holds, leaving out rows where it is null."""
@@ -17,6 +19,11 @@ def total(amount: Column | str, where: Column | None = None) -> Column:
     return F.coalesce(F.sum(amount if where is None else F.when(where, amount)), F.lit(0))
 
 
+def bytes_in_memory(*columns: str) -> Column:
+    """A generous estimate of the memory that these columns of a group's rows take in a hash table."""
+    return total(F.octet_length(F.concat_ws("", *[F.col(name).cast("string") for name in columns])) + _ROW_OVERHEAD)
+
+
 def array_total(numbers: Column | str, kind: str = "double") -> Column:
     """The sum of an array's elements."""
     return F.aggregate(numbers, F.lit(0).cast(kind), lambda so_far, number: so_far + number)

@@ -14,9 +14,11 @@ STOP_WORDS = ("a", "an", "and", "are", "by", "for", "in", "is", "of", "on", "the
 TOKEN_PATTERN = "[a-z]+"
 ELLIPSIS = "…"
 
-# (?U) widens \s to all Unicode white space. The look-behind keeps the search linear in long inner runs of it.
-_LEADING_SPACE = r"(?U)\A\s+"
-_TRAILING_SPACE = r"(?U)\s(?<!\s\s)\s*+\z"
+# The characters with Unicode's White_Space property.
+WHITE_SPACE = (
+    "\t\n\v\f\r \x85\xa0\u1680\u2000\u2001\u2002\u2003\u2004\u2005\u2006\u2007\u2008\u2009\u200a"
+    "\u2028\u2029\u202f\u205f\u3000"
+)
 
 
 def has_text(text: Column | str) -> Column:
@@ -34,13 +36,13 @@ def or_empty(text: Column | str) -> Column:
 
 
 def strip_space(text: Column | str) -> Column:
-    """Remove Unicode white space from both ends; ``trim`` would leave tabs and no-break spaces."""
-    return F.regexp_replace(F.regexp_replace(text, _LEADING_SPACE, ""), _TRAILING_SPACE, "")
+    """Remove Unicode white space from both ends, tabs and no-break spaces included."""
+    return F.trim(text, F.lit(WHITE_SPACE))
 
 
 def clip(text: Column, max_chars: int) -> Column:
     """Cut a longer string to ``max_chars`` code points and mark the cut with an ellipsis."""
-    shortened = F.concat(F.regexp_replace(F.substring(text, 1, max_chars), _TRAILING_SPACE, ""), F.lit(ELLIPSIS))
+    shortened = F.concat(F.rtrim(F.substring(text, 1, max_chars), F.lit(WHITE_SPACE)), F.lit(ELLIPSIS))
     return F.when(F.length(text) > max_chars, shortened).otherwise(text)
 
 
@@ -57,14 +59,15 @@ def _accented_letters() -> tuple[str, str]:
     return "".join(latin), "".join(latin.values())
 
 
-def fold_accents(lowered: Column) -> Column:
-    """Drop composed and combining accents from lower-case Latin letters."""
-    return F.translate(F.regexp_replace(lowered, r"\p{M}+", ""), *_accented_letters())
+def fold_case_and_accents(text: Column) -> Column:
+    """Lower-case, and drop composed and combining accents from Latin letters. ASCII text skips the second step."""
+    unaccented = F.translate(F.regexp_replace(F.lower(text), r"\p{M}+", ""), *_accented_letters())
+    return F.when(F.length(text) == F.octet_length(text), F.lower(text)).otherwise(unaccented)
 
 
 def tokens(text: Column | str, stop_words: Sequence[str] = STOP_WORDS, pattern: str = TOKEN_PATTERN) -> Column:
     """The search tokens of a string, in order and with repeats. A null string has none."""
-    found = F.regexp_extract_all(fold_accents(F.lower(or_empty(text))), F.lit(pattern), 0)
+    found = F.regexp_extract_all(fold_case_and_accents(or_empty(text)), F.lit(pattern), 0)
     return F.filter(found, lambda token: ~token.isin(*stop_words)) if stop_words else found
 
 

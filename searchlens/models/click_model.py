@@ -1,24 +1,24 @@
 """The chance that a search is clicked, from how its text, its words and its user did in the past.
 
 Each of those *traits* has a smoothed click rate, kept in a table that can grow with the log. A logistic regression
-with one coefficient per trait then combines them.
+with one weight per trait then combines them.
 """
 
 from __future__ import annotations
 
-from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
-from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from searchlens.functions.stats import total
 from searchlens.functions.text import query_shape, query_words
-from searchlens.operators.skew import lookup
+from searchlens.operators.skew import lookup, salted_lookup
 
 TEXT_TRAITS = ("text", "first_word", "last_word", "shape")
+TRAITS = (*TEXT_TRAITS, "user")
 
+_COUNTS = ("n", "n_clicked")
 # A trait's rate starts from this many imagined searches at the overall rate.
 _PRIOR_SEARCHES = 10.0
-_MIN_PROBABILITY = 1e-6
 
 
 def _text_traits() -> Column:
@@ -32,9 +32,23 @@ def _text_traits() -> Column:
 def trait_counts(history: DataFrame) -> DataFrame:
     """Searches ``n`` and clicked searches ``n_clicked`` per trait and value, from scored searches."""
     counts = [F.count("*").alias("n"), F.sum("has_click").alias("n_clicked")]
-    texts = history.groupBy("query_norm").agg(*counts).select(_text_traits(), "n", "n_clicked")
-    texts = texts.groupBy("trait", "value").agg(F.sum("n").alias("n"), F.sum("n_clicked").alias("n_clicked"))
-    return texts.unionByName(history.groupBy(F.lit("user").alias("trait"), F.col("user_id").alias("value")).agg(*counts))
+    texts = history.groupBy("query_norm").agg(*counts).select(_text_traits(), *_COUNTS)
+    texts = texts.groupBy("trait", "value").agg(*[F.sum(name).alias(name) for name in _COUNTS])
+    users = history.groupBy(F.lit("user").alias("trait"), F.col("user_id").alias("value")).agg(*counts)
+    return texts.unionByName(users)
+
+
+def _with_counts(searches: DataFrame, counts: DataFrame) -> DataFrame:
+    """Add each trait's counts under its name. Text traits are looked up once per distinct text."""
+    traits = searches.select("query_norm").distinct().select("*", _text_traits())
+    of_text = [
+        F.struct(*[total(count, where=F.col("trait") == trait).alias(count) for count in _COUNTS]).alias(trait)
+        for trait in TEXT_TRAITS
+    ]
+    texts = lookup(traits, counts, ["trait", "value"]).groupBy("query_norm").agg(*of_text)
+    users = counts.where(F.col("trait") == "user")
+    users = users.select(F.col("value").alias("user_id"), F.struct(*_COUNTS).alias("user"))
+    return lookup(salted_lookup(searches, texts, ["query_norm"]), users, "user_id")
 
 
 def with_features(searches: DataFrame, counts: DataFrame, in_history: Column) -> DataFrame:
@@ -42,39 +56,17 @@ def with_features(searches: DataFrame, counts: DataFrame, in_history: Column) ->
 
     A search that is ``in_history`` is left out of its own counts, or the regression would learn to read the answer.
     """
-    tally = F.struct("n", "n_clicked")
-    traits = lookup(searches.select("query_norm").distinct().select("*", _text_traits()), counts, ["trait", "value"])
-    of_trait = {
-        name: F.struct(*[F.max(F.when(F.col("trait") == name, F.col(count))).alias(count) for count in ("n", "n_clicked")])
-        for name in TEXT_TRAITS
-    }
-    texts = traits.groupBy("query_norm").agg(*[value.alias(name) for name, value in of_trait.items()])
-    users = counts.where(F.col("trait") == "user")
-    overall = users.agg((F.sum("n_clicked") + 1) / (F.sum("n") + 2)).scalar()
-    known = lookup(searches, texts, "query_norm")
-    known = lookup(known, users.select(F.col("value").alias("user_id"), tally.alias("user")), "user_id")
-
-    def lift(name: str) -> Column:
-        own, prior = in_history.cast("int"), F.col("overall")
-        n = F.zeroifnull(F.col(name).n) - own
-        n_clicked = F.zeroifnull(F.col(name).n_clicked) - own * F.col("has_click")
-        return F.log1p(n_clicked / (_PRIOR_SEARCHES * prior)) - F.log1p((n - n_clicked) / (_PRIOR_SEARCHES * (1 - prior)))
-
-    features = F.array(*[lift(name) for name in (*TEXT_TRAITS, "user")])
-    return known.withColumn("overall", overall).select(*searches.columns, features.alias("features"))
-
-
-def fit_click_model(featured: DataFrame) -> LogisticRegressionModel:
-    if featured.isEmpty():
-        raise ValueError("there are no searches in the training period")
-    examples = featured.select(array_to_vector("features").alias("features"), "has_click")
-    return LogisticRegression(labelCol="has_click", regParam=1e-3).fit(examples)
+    overall = counts.where(F.col("trait") == "user").agg((F.sum("n_clicked") + 1) / (F.sum("n") + 2)).scalar()
+    own_click = F.when(in_history, F.col("has_click")).otherwise(0)
+    own_miss = in_history.cast("int") - own_click
+    prior_clicks, prior_misses = _PRIOR_SEARCHES * F.col("overall"), _PRIOR_SEARCHES * (1 - F.col("overall"))
 
+    def lift(trait: str) -> Column:
+        n, clicks = (F.zeroifnull(f"{trait}.{count}") for count in _COUNTS)
+        return F.log1p((clicks - own_click) / prior_clicks) - F.log1p((n - clicks - own_miss) / prior_misses)
 
-def with_click_probability(model: LogisticRegressionModel, featured: DataFrame) -> DataFrame:
-    predicted = model.transform(featured.withColumn("features", array_to_vector("features")))
-    probability = F.greatest(F.least(vector_to_array("probability")[1], F.lit(1 - _MIN_PROBABILITY)), F.lit(_MIN_PROBABILITY))
-    return predicted.select(*featured.drop("features").columns, probability.alias("click_probability"))
+    known = _with_counts(searches, counts).withColumn("overall", overall)
+    return known.select(*searches.columns, F.array(*map(lift, TRAITS)).alias("features"))
 
 
 def expected_against_observed(predicted: DataFrame) -> DataFrame:

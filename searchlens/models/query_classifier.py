@@ -42,13 +42,15 @@ def classes_of(model: PipelineModel) -> list[str]:
 
 
 def classify(model: PipelineModel, rows: DataFrame) -> DataFrame:
-    """Add the ``predicted_class`` of each ``query_norm`` and the probability that the model gives it."""
-    best = F.col("prediction").cast("int")
-    return model.transform(_with_cues(rows)).select(
-        *rows.columns,
-        F.lit(classes_of(model))[best].alias("predicted_class"),
-        vector_to_array("probability")[best].alias("confidence"),
-    )
+    """Add the ``predicted_class`` of each ``query_norm`` and the probability that the model gives it.
+
+    Probabilities are rounded, so that a tie goes to the alphabetically first class and not to rounding noise.
+    """
+    chances = F.transform(vector_to_array("probability"), lambda chance: F.rint(chance * 1e9) / 1e9)
+    predicted = model.transform(_with_cues(rows)).select(*rows.columns, chances.alias("chances"))
+    best = F.array_position("chances", F.array_max("chances")).cast("int")
+    choice = {"predicted_class": F.element_at(F.lit(classes_of(model)), best), "confidence": F.array_max("chances")}
+    return predicted.withColumns(choice).drop("chances")
 
 
 def accuracy(predictions: DataFrame, labels: DataFrame) -> DataFrame:

@@ -4,12 +4,11 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
-from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from searchlens.operators.judge_bias import with_word_overlap
+from searchlens.models.logistic import LogisticModel
+from searchlens.operators.indexing import with_word_overlap
 from searchlens.operators.labels import PAIR, with_positive_flag
 from searchlens.operators.skew import lookup, top_per_group
 
@@ -24,35 +23,36 @@ def source_names(candidates: DataFrame) -> list[str]:
     return sorted(names)
 
 
+def feature_names(sources: Sequence[str]) -> list[str]:
+    of_sources = [f"{kind} {source}" for kind in ("reciprocal rank in", "listed by") for source in sources]
+    return [*of_sources, "word overlap", "no text to compare", "log of queries listing it"]
+
+
 def candidate_features(candidates: DataFrame, queries: DataFrame, docs: DataFrame, sources: Sequence[str]) -> DataFrame:
-    """``features`` of each distinct candidate. None of them uses a label.
+    """The ``features`` of each distinct candidate, as in ``feature_names``. None of them uses a label.
 
-    They are each source's reciprocal rank and whether it lists the document at all, the word overlap, whether the
-    document exists, and how many queries list it, since a document that turns up everywhere answers little.
+    The last one is there because a document that turns up for every query answers none of them.
     """
     ranks = F.array(*[F.min(F.when(F.col("source") == source, F.greatest("rank", F.lit(1)))) for source in sources])
     pairs = candidates.groupBy(*PAIR).agg(ranks.alias("ranks"))
     pairs = lookup(pairs, candidates.groupBy("doc_id").agg(F.count_distinct("query_id").alias("n_lists")), "doc_id")
-    of_document = [F.zeroifnull("overlap"), F.col("overlap").isNull().cast("double"), F.log("n_lists")]
     features = F.concat(
         F.transform("ranks", lambda rank: F.zeroifnull(1.0 / rank)),
         F.transform("ranks", lambda rank: rank.isNotNull().cast("double")),
-        F.array(*of_document),
+        F.array(F.zeroifnull("overlap"), F.col("overlap").isNull().cast("double"), F.log("n_lists")),
     )
     return with_word_overlap(pairs, queries, docs).select(*PAIR, features.alias("features"))
 
 
-def fit_reranker(featured: DataFrame, qrels: DataFrame) -> LogisticRegressionModel:
+def fit_reranker(featured: DataFrame, qrels: DataFrame, sources: Sequence[str]) -> LogisticModel:
     """Learn to tell the positives among the given candidates from the rest."""
     if featured.isEmpty():
         raise ValueError("no training query has candidates")
-    label = F.col("positive").cast("double").alias("label")
-    examples = with_positive_flag(featured, qrels).select(array_to_vector("features").alias("features"), label)
-    return LogisticRegression(regParam=1e-3).fit(examples)
+    return LogisticModel.fit(with_positive_flag(featured, qrels), "positive", feature_names(sources))
 
 
-def rerank(model: LogisticRegressionModel, featured: DataFrame, topk: int = 10) -> DataFrame:
+def rerank(model: LogisticModel, featured: DataFrame, topk: int = 10) -> DataFrame:
     """Each query's best candidates by their probability of being a positive."""
-    predicted = model.transform(featured.withColumn("features", array_to_vector("features")))
-    scored = predicted.select(*PAIR, F.round(vector_to_array("probability")[1], 9).alias("score"))
-    return top_per_group(scored, ["query_id"], [F.desc("score"), "doc_id"], topk).select("query_id", "rank", "doc_id", "score")
+    scored = featured.select(*PAIR, model.probability().alias("score"))
+    ranked = top_per_group(scored, ["query_id"], [F.desc("score"), "doc_id"], topk)
+    return ranked.select("query_id", "rank", "doc_id", "score")

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from searchlens.functions.clock import hour_start
-from searchlens.functions.stats import total
+from searchlens.functions.stats import share, total
 from searchlens.functions.text import or_empty
 from searchlens.operators.clicks import click_counts
 from searchlens.operators.kpis import by_day, click_rates
@@ -30,6 +30,20 @@ def anomalous_days(scored: DataFrame, threshold: float = 3.5) -> DataFrame:
     return days.withColumn("is_anomaly", F.coalesce(F.least("ctr_z", "mrr_z") < -threshold, F.lit(False)))
 
 
+def click_rank_profile(scored: DataFrame) -> DataFrame:
+    """Per day: how the clicked searches divide by the rank of their best click. The shares add up to 1."""
+    rank = F.zeroifnull("best_click_rank")
+    bands = {
+        "share_rank_1": rank == 1,
+        "share_rank_2_to_3": rank.between(2, 3),
+        "share_rank_4_to_10": rank.between(4, 10),
+        "share_deeper": rank > 10,
+        "share_invalid": rank < 1,
+    }
+    days = by_day(scored).where(F.col("has_click") == 1).groupBy("day")
+    return days.agg(F.count("*").alias("n_clicked"), *[share(band).alias(name) for name, band in bands.items()])
+
+
 def hourly_click_volume(searches: DataFrame, clicks: DataFrame) -> DataFrame:
     """Click rows per search in each clock hour, beside the same ratio for that hour on all other dates."""
     dated = searches.where(F.col("ts").isNotNull()).groupBy("event_id").agg(F.min("ts").alias("ts"))
@@ -108,8 +122,9 @@ def query_mix_shift(searches: DataFrame) -> DataFrame:
     comparable = F.col("queries_before").isNotNull()
     gain = F.greatest(F.col("count") / F.col("queries") - F.col("count_before") / F.col("queries_before"), F.lit(0.0))
     top_riser = F.min(F.struct((F.col("count_before") - F.col("count")).alias("fall"), "query_norm")).query_norm
+    # One row per calendar day is always small enough to broadcast.
     return (
-        texts.join(days, "day")
+        texts.join(F.broadcast(days), "day")
         .groupBy("day", "queries", "queries_before")
         .agg(
             (total("count", where=F.col("is_new")) / F.col("queries")).alias("new_query_share"),

@@ -7,8 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from searchlens.functions.porter import porter_stems
-from searchlens.operators.indexing import TextIndex
+from searchlens.operators.indexing import TextIndex, terms_of_queries
 from searchlens.operators.labels import PAIR, positive_pairs
 from searchlens.operators.ranking import Ranker, Tuning, ranker_for, top_ranked
 from searchlens.operators.skew import lookup
@@ -29,9 +28,7 @@ def _weight(k1: float, b: float) -> Column:
 
 def query_terms(index: TextIndex, queries: DataFrame) -> DataFrame:
     """A stored table of each query's distinct terms that occur in the corpus, with their ``df``."""
-    tokenized = queries.select("query_id", index.analyzer.tokens("text").alias("tokens"))
-    terms = F.array_distinct(porter_stems("tokens") if index.analyzer.stem else "tokens")
-    return materialize(lookup(tokenized.select("query_id", F.explode(terms).alias("term")), index.terms, "term", "inner"))
+    return materialize(lookup(terms_of_queries(queries, index.analyzer), index.terms, "term", "inner"))
 
 
 def _postings_for(index: TextIndex, asked: DataFrame) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from searchlens.operators.graph import connected_groups, nearest_seeds
-from searchlens.operators.kpis import non_blank_queries
+from searchlens.operators.kpis import distinct_texts
 from searchlens.operators.query_classes import commonest_classes
 from searchlens.operators.skew import lookup
 from searchlens.sources.scratch import materialize
@@ -24,7 +24,7 @@ class LinkRule:
 
 def query_page_links(searches: DataFrame, clicks: DataFrame, rule: LinkRule = LinkRule()) -> DataFrame:
     """One stored row per linked text and page, with the text's ``q_count`` searches and ``n_clicked`` clicked ones."""
-    texts = non_blank_queries(searches).select("event_id", "query_norm").dropDuplicates(["event_id"])
+    texts = distinct_texts(searches)
     visits = clicks.where(F.col("doc_id") != "").select("event_id", "doc_id").distinct()
     clicked = visits.groupBy("event_id").agg(F.count("*").alias("n_pages"))
     totals = texts.join(clicked, "event_id", "left").groupBy("query_norm")

@@ -15,8 +15,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from searchlens.functions.stats import ordered_pairs, total
+from searchlens.operators.judging import RUN
 from searchlens.operators.labels import PAIR, label_counts, positive_pairs, positives_per_query
-from searchlens.operators.skew import for_each, lookup, running_sums
+from searchlens.operators.skew import for_each, lookup, running_sums, stack, top_per_group
 from searchlens.sources.scratch import materialize
 
 CUTOFF = 10
@@ -62,6 +63,10 @@ def _query_counts(qrels: DataFrame, systems: DataFrame, per: Sequence[str] = ())
     return for_each(positives_per_query(qrels, *per).groupBy(*per).agg(F.count("*").alias("n_queries")), systems)
 
 
+def _per_query(sum_of_hits: str) -> Column:
+    return F.try_divide(F.zeroifnull(sum_of_hits), "n_queries").alias(sum_of_hits)
+
+
 def summarize_systems(
     candidates: DataFrame,
     qrels: DataFrame,
@@ -84,21 +89,61 @@ def summarize_systems(
         F.count("*").alias("hit_rate"),
     )
     grid = _query_counts(qrels, systems, per).withColumn("k", F.explode(F.lit(cutoffs)))
-    means = [F.try_divide(F.zeroifnull(name), "n_queries").alias(name) for name in ("avg_recall", "avg_mrr", "hit_rate")]
+    means = map(_per_query, ["avg_recall", "avg_mrr", "hit_rate"])
     return grid.join(sums, keys, "left").select(*keys, "n_queries", *means)
 
 
+def _under_each(candidates: DataFrame, label_sets: dict[str, DataFrame], k: int, per: Sequence[str] = ()) -> DataFrame:
+    """Each source's mean recall and reciprocal rank under several named sets of labels for the same queries."""
+    summaries = stack(
+        summarize_systems(candidates, labels, [k], per=per).withColumn("labels", F.lit(name))
+        for name, labels in label_sets.items()
+    )
+    means = [
+        F.max(F.when(F.col("labels") == name, F.col(f"avg_{metric}"))).alias(f"{metric}_{name}")
+        for metric in ("recall", "mrr")
+        for name in label_sets
+    ]
+    return summaries.groupBy(*per, "source", "n_queries").agg(*means)
+
+
 def reevaluate(candidates: DataFrame, qrels: DataFrame, added: DataFrame, k: int = CUTOFF) -> DataFrame:
     """Each source's means before and after ``added`` labels count, over the queries that had a positive before."""
-    added = lookup(added, positives_per_query(qrels), "query_id", "left_semi")
-    expanded = qrels.select(*PAIR, "relevance").unionByName(added.select(*PAIR, "relevance"))
+    added = materialize(lookup(added, positives_per_query(qrels), "query_id", "left_semi"))
+    return _under_each(candidates, {"before": qrels, "after": stack([qrels, added])}, k)
 
-    def means(labels: DataFrame, side: str) -> DataFrame:
-        names = {"avg_recall": f"recall_{side}", "avg_mrr": f"mrr_{side}"}
-        return summarize_systems(candidates, labels, [k]).withColumnsRenamed(names).drop("k", "hit_rate")
 
-    compared = means(qrels, "before").join(means(expanded, "after").drop("n_queries"), "source")
-    return compared.select("source", "n_queries", "recall_before", "recall_after", "mrr_before", "mrr_after")
+def retrievers_under_judges(candidates: DataFrame, qrels: DataFrame, picks: DataFrame, k: int = CUTOFF) -> DataFrame:
+    """Each source's means under the human labels and under each run's picks, over the queries that both cover."""
+    picked = lookup(picks.select(*RUN, *PAIR).distinct(), positives_per_query(qrels), "query_id", "left_semi")
+    picked = materialize(picked.withColumn("relevance", F.lit(1)))
+    human = lookup(qrels, picked.select(*RUN, "query_id").distinct(), "query_id", "inner")
+    return _under_each(candidates, {"human": human, "judge": picked}, k, per=RUN)
+
+
+def graded_metrics(candidates: DataFrame, qrels: DataFrame, k: int = CUTOFF) -> DataFrame:
+    """Each source's mean nDCG, average precision and precision over its first ``k`` results.
+
+    Unlike recall and reciprocal rank, these count each positive document once, at the highest grade that it was given.
+    """
+    grades = qrels.where(F.col("relevance") > 0).groupBy(*PAIR).agg(F.max("relevance").alias("grade"))
+    dcg = F.sum(F.col("grade") / F.log2(F.col("place") + 1))
+    ideal = top_per_group(grades, ["query_id"], [F.desc("grade")], k, "place").groupBy("query_id")
+    ideal = ideal.agg(dcg.alias("ideal_dcg")).join(grades.groupBy("query_id").count(), "query_id")
+
+    listed = top_per_group(candidates.where(F.col("rank") >= 1), ["source", "query_id"], ["rank", "doc_id"], k, "place")
+    hits = top_per_group(listed.join(grades, PAIR), ["source", "query_id"], ["place"], k, "hit_no")
+    hits = hits.groupBy("source", "query_id").agg(
+        dcg.alias("dcg"), F.sum(F.col("hit_no") / F.col("place")).alias("precisions"), F.count("*").alias("n_hits")
+    )
+    metrics = {
+        f"ndcg_at_{k}": F.col("dcg") / F.col("ideal_dcg"),
+        f"map_at_{k}": F.col("precisions") / F.col("count"),
+        f"precision_at_{k}": F.col("n_hits") / k,
+    }
+    sums = hits.join(ideal, "query_id").groupBy("source").agg(*[F.sum(v).alias(name) for name, v in metrics.items()])
+    sources = _query_counts(qrels, candidates.select("source")).join(sums, "source", "left")
+    return sources.select("source", "n_queries", *map(_per_query, metrics))
 
 
 def compare_retrieval_runs(candidates: DataFrame, qrels: DataFrame, k: int = CUTOFF) -> DataFrame:

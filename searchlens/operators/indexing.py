@@ -15,6 +15,9 @@ from searchlens.sources.scratch import materialize
 
 DOCUMENT_FIELDS = ("title", "text")
 
+# Takes the name and the rows of one table of an index, may store them, and returns the rows to go on with.
+Keeper = Callable[[str, DataFrame], DataFrame]
+
 
 @dataclass(frozen=True)
 class Analyzer:
@@ -62,6 +65,13 @@ def stem_vocabulary(occurrences: DataFrame) -> DataFrame:
     return vocabulary.withColumn("tokens", F.array("token")).select("token", stem.alias("term"), "n_occurrences")
 
 
+def terms_of_queries(queries: DataFrame, analyzer: Analyzer) -> DataFrame:
+    """One row per ``query_id`` and distinct ``term`` of its ``text``."""
+    tokenized = queries.select("query_id", analyzer.tokens("text").alias("tokens"))
+    terms = F.array_distinct(porter_stems("tokens") if analyzer.stem else "tokens")
+    return tokenized.select("query_id", F.explode(terms).alias("term"))
+
+
 def with_tokens(docs: DataFrame, analyzer: Analyzer, fields: Sequence[str] = DOCUMENT_FIELDS) -> DataFrame:
     """The ``tokens`` and the length ``dl`` of every document."""
     tokenized = docs.select("doc_id", analyzer.tokens(*fields).alias("tokens"))
@@ -73,13 +83,18 @@ def tokenize_corpus(docs: DataFrame, analyzer: Analyzer, fields: Sequence[str] =
     return materialize(with_tokens(docs, analyzer, fields))
 
 
-def postings_of(tokenized: DataFrame, stem: bool) -> DataFrame:
+def postings_of(tokenized: DataFrame, stem: bool, wanted: DataFrame | None = None) -> DataFrame:
+    """The postings of all terms, or only of the ``wanted`` ones, whose occurrences are picked out before counting."""
+
+    def only_wanted(rows: DataFrame) -> DataFrame:
+        return rows if wanted is None else lookup(rows, wanted.select("term").distinct(), "term", "left_semi")
+
     occurrences = tokenized.select("doc_id", "dl", F.explode("tokens").alias("token"))
     if stem:
         stems = materialize(stem_vocabulary(occurrences).select("token", "term"))
-        occurrences = lookup(occurrences, stems, "token")
+        occurrences = lookup(occurrences, only_wanted(stems), "token", "inner")
     else:
-        occurrences = occurrences.withColumnRenamed("token", "term")
+        occurrences = only_wanted(occurrences.withColumnRenamed("token", "term"))
     counted = occurrences.groupBy("term", "doc_id", "dl").agg(F.count("*").alias("tf"))
     return counted.select("term", "doc_id", "tf", "dl")
 
@@ -89,10 +104,11 @@ def _keep_postings(name: str, rows: DataFrame) -> DataFrame:
 
 
 def index_tokenized(
-    tokenized: DataFrame, analyzer: Analyzer, keep: Callable[[str, DataFrame], DataFrame] = _keep_postings
+    tokenized: DataFrame, analyzer: Analyzer, only_for: DataFrame | None = None, keep: Keeper = _keep_postings
 ) -> TextIndex:
-    """Index the result of ``tokenize_corpus``. ``keep(name, rows)`` may store each table and return it as stored."""
-    postings = keep("postings", postings_of(tokenized, analyzer.stem))
+    """Index the result of ``tokenize_corpus``. See ``build_text_index``."""
+    wanted = None if only_for is None else terms_of_queries(only_for, analyzer)
+    postings = keep("postings", postings_of(tokenized, analyzer.stem, wanted))
     terms = keep("terms", postings.groupBy("term").agg(F.count("*").alias("df")))
     lengths = keep("lengths", tokenized.select("doc_id", "dl"))
     stats = keep("stats", lengths.agg(F.count("*").alias("n_docs"), F.avg("dl").alias("avgdl")))
@@ -100,13 +116,31 @@ def index_tokenized(
 
 
 def build_text_index(
-    docs: DataFrame, analyzer: Analyzer = Analyzer(), id_col: str = "doc_id", fields: Sequence[str] = DOCUMENT_FIELDS
+    docs: DataFrame,
+    analyzer: Analyzer = Analyzer(),
+    id_col: str = "doc_id",
+    fields: Sequence[str] = DOCUMENT_FIELDS,
+    only_for: DataFrame | None = None,
 ) -> TextIndex:
-    """Index the fields of each document as one bag of terms. Documents without terms count, with length 0."""
-    return index_tokenized(tokenize_corpus(docs.withColumn("doc_id", F.col(id_col)), analyzer, fields), analyzer)
+    """Index the fields of each document as one bag of terms. Documents without terms count, with length 0.
+
+    An index ``only_for`` some queries leaves out all other terms. It is far smaller and scores those queries alike.
+    """
+    tokenized = tokenize_corpus(docs.withColumn("doc_id", F.col(id_col)), analyzer, fields)
+    return index_tokenized(tokenized, analyzer, only_for)
 
 
 def flatten_index(index: TextIndex) -> DataFrame:
     """The whole index as one row per posting."""
     corpus = [index.statistic(name).alias(name) for name in ("n_docs", "avgdl")]
-    return lookup(index.postings, index.terms, "term", "inner").select("term", "doc_id", "tf", "df", "dl", *corpus)
+    return lookup(index.postings, index.terms, "term").select("term", "doc_id", "tf", "df", "dl", *corpus)
+
+
+def with_word_overlap(pairs: DataFrame, queries: DataFrame, docs: DataFrame) -> DataFrame:
+    """Add ``overlap``, the share of the query's distinct tokens that the document holds; null if either is missing."""
+    claim_words = queries.select("query_id", F.array_distinct(UNSTEMMED.tokens("text")).alias("claim_words"))
+    doc_words = docs.select("doc_id", F.array_distinct(UNSTEMMED.tokens(*DOCUMENT_FIELDS)).alias("doc_words"))
+    worded = lookup(lookup(pairs, claim_words, "query_id"), doc_words, "doc_id")
+    shared = F.size(F.filter("claim_words", lambda word: F.array_contains("doc_words", word)))
+    overlap = F.when(F.col("doc_words").isNotNull(), F.try_divide(shared, F.array_size("claim_words")))
+    return worded.withColumn("overlap", overlap).drop("claim_words", "doc_words")

@@ -7,10 +7,9 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from searchlens.functions.replies import json_object
 from searchlens.functions.text import or_empty
 from searchlens.operators.skew import number_all, stack
-from searchlens.sources.formats import JSON_OPTIONS
+from searchlens.sources.formats import JSON_READ_OPTIONS
 from searchlens.sources.schemas import SCHEMAS
 
 SPLITS = ("test", "train", "dev")
@@ -26,10 +25,10 @@ def number_records(log: DataFrame, order_col: str = "seq", limit: int | None = N
 
     ``order_col`` must be unique. The result is stored, so searches and clicks taken from it agree on their ids.
     """
-    numbered = number_all(log, [order_col], "event_id")
     if limit is not None:
-        numbered = numbered.where(F.col("event_id") <= limit)
-    return numbered.withColumn("event_id", F.col("event_id") + after_id)
+        places = number_all(log.select(order_col), [order_col], "place")
+        log = log.where(F.col(order_col) <= places.where(F.col("place") <= limit).agg(F.max(order_col)).scalar())
+    return number_all(log, [order_col], "event_id").withColumn("event_id", F.col("event_id") + after_id)
 
 
 def search_rows(records: DataFrame, *extra: Column | str) -> DataFrame:
@@ -44,25 +43,34 @@ def click_rows(records: DataFrame) -> DataFrame:
     return items.where("clicked").drop("clicked")
 
 
-def validate_lines(lines: DataFrame) -> DataFrame:
-    """Parse the JSON text in ``value`` as a log record and add the first ``verdict`` that applies.
+def _with_record(lines: DataFrame) -> DataFrame:
+    """Add the ``record`` that a ``line`` holds, or null unless it is exactly one JSON object that fits the schema.
 
-    A line is ``unreadable`` unless it is exactly one JSON object that fits the schema; its fields are then null.
+    Spark's parser ignores text after the first value. So the line is parsed as the first element of a list, and its
+    own hash must come out as the second.
     """
-    options = {**JSON_OPTIONS, "columnNameOfCorruptRecord": "_misfit"}
-    record = F.from_json("value", f"{SCHEMAS['query_log']}, _misfit STRING", options)
-    parsed = lines.withColumn("record", F.when(json_object("value").isNotNull(), record))
-    parsed = parsed.withColumn("record", F.when(F.col("record._misfit").isNull(), F.col("record")))
-    fields = parsed.select(F.col("value").alias("line"), F.col("record").isNull().alias("unreadable"), "record.*")
-    bad_click = F.exists(clicked_items(), lambda item: (or_empty(item.doc_id) == "") | item.rank.isNull() | (item.rank < 0))
+    schema = f"pair ARRAY<STRUCT<{SCHEMAS['query_log']}, _seal BIGINT>>, misfit STRING"
+    seal = F.xxhash64("line")
+    text = F.concat(F.lit('{"pair":['), "line", F.lit(',{"_seal":'), seal.cast("string"), F.lit("}]}"))
+    parsed = lines.withColumn("parsed", F.from_json(text, schema, {**JSON_READ_OPTIONS, "columnNameOfCorruptRecord": "misfit"}))
+    intact = F.col("parsed.misfit").isNull() & (F.get("parsed.pair", 1)["_seal"] == seal)
+    return parsed.select("line", F.when(intact, F.get("parsed.pair", 0).dropFields("_seal")).alias("record"))
+
+
+def validate_lines(lines: DataFrame) -> DataFrame:
+    """Add to each ``line`` of JSON the fields of its log record and the first ``verdict`` that applies."""
+
+    def is_malformed(item: Column) -> Column:
+        return (or_empty(item.doc_id) == "") | item.rank.isNull() | (item.rank < 0)
+
     verdict = (
-        F.when(F.col("unreadable"), "unreadable")
+        F.when(F.col("record").isNull(), "unreadable")
         .when(or_empty("user_id") == "", "no_user")
         .when(F.col("time").isNull(), "no_time")
-        .when(bad_click, "bad_click")
+        .when(F.exists(clicked_items(), is_malformed), "bad_click")
         .otherwise("ok")
     )
-    return fields.withColumn("verdict", verdict).drop("unreadable", "_misfit")
+    return _with_record(lines).select("*", "record.*").withColumn("verdict", verdict).drop("record")
 
 
 def verdict_counts(validated: DataFrame) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from searchlens.functions.stats import array_total, ordered_pairs, share, total
-from searchlens.operators.indexing import DOCUMENT_FIELDS, UNSTEMMED
+from searchlens.operators.indexing import with_word_overlap
 from searchlens.operators.judging import RUN
 from searchlens.operators.labels import PAIR, with_positive_flag
 from searchlens.operators.review import offers, outcomes_of, pooled_documents
@@ -25,16 +25,6 @@ def slot_position_bias(picks: DataFrame, pools: DataFrame, qrels: DataFrame) ->
     )
 
 
-def with_word_overlap(pairs: DataFrame, queries: DataFrame, docs: DataFrame) -> DataFrame:
-    """Add ``overlap``, the share of the query's distinct tokens that the document holds; null if either is missing."""
-    claim_words = queries.select("query_id", F.array_distinct(UNSTEMMED.tokens("text")).alias("claim_words"))
-    doc_words = docs.select("doc_id", F.array_distinct(UNSTEMMED.tokens(*DOCUMENT_FIELDS)).alias("doc_words"))
-    worded = lookup(lookup(pairs, claim_words, "query_id"), doc_words, "doc_id")
-    shared = F.size(F.filter("claim_words", lambda word: F.array_contains("doc_words", word)))
-    overlap = F.when(F.col("doc_words").isNotNull(), F.try_divide(shared, F.array_size("claim_words")))
-    return worded.withColumn("overlap", overlap).drop("claim_words", "doc_words")
-
-
 def judge_keyword_bias(
     picks: DataFrame, pools: DataFrame, qrels: DataFrame, queries: DataFrame, docs: DataFrame
 ) -> DataFrame:

@@ -28,6 +28,11 @@ def non_blank_queries(searches: DataFrame) -> DataFrame:
     return searches.where(has_text("query_norm"))
 
 
+def distinct_texts(searches: DataFrame) -> DataFrame:
+    """The ``query_norm`` of each distinct non-blank search, by ``event_id``."""
+    return non_blank_queries(searches).select("event_id", "query_norm").distinct()
+
+
 def by_day(searches: DataFrame) -> DataFrame:
     """The non-blank searches that have a time, with their ``day``."""
     return non_blank_queries(searches).where(F.col("ts").isNotNull()).withColumn("day", F.to_date("ts"))
@@ -105,7 +110,7 @@ def per_query_metrics(scored: DataFrame, min_count: int = MIN_QUERY_COUNT) -> Da
 def top_bad_queries(per_query: DataFrame, n: int = 50) -> DataFrame:
     """The ``n`` queries with the lowest CTR, the busier one first on a tie, with their ``position``."""
     worst_first = [F.asc("ctr"), F.desc("q_count"), F.asc("query_norm")]
-    position = F.row_number().over(Window.partitionBy(F.lit(0)).orderBy(*worst_first))
+    position = F.row_number().over(Window.orderBy(*worst_first))
     return per_query.orderBy(*worst_first).limit(n).select(position.alias("position"), "*")
 
 

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from searchlens.operators.labels import PAIR, positive_counts, positive_pairs, positives_per_query, relevant_pairs
+from searchlens.operators.ranking import top_ranked
 from searchlens.operators.skew import lookup, number_per_group, top_per_group
 from searchlens.sources.scratch import materialize
 
@@ -13,6 +14,13 @@ POOL_SIZE = 10
 DEEP_POOL_SIZE = 20
 
 
+def fuse_runs(candidates: DataFrame, topk: int = POOL_SIZE, damping: int = 60) -> DataFrame:
+    """Merge all sources into one list per query by reciprocal rank fusion (Cormack, Clarke and Buettcher, 2009)."""
+    votes = F.sum(1 / (F.col("rank").cast("long") + damping))
+    fused = top_ranked(candidates.where(F.col("rank") >= 1).groupBy(*PAIR).agg(votes.alias("score")), topk)
+    return fused.select(*PAIR, "rank", F.lit("fused").alias("source"))
+
+
 def positive_slots(qrels: DataFrame) -> DataFrame:
     """A slot for every positive label row, from 1 in order of the document id as text. Positives are never cut."""
     numbered = number_per_group(relevant_pairs(qrels), ["query_id"], ["doc_id"], "slot")

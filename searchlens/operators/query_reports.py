@@ -8,9 +8,9 @@ from pyspark.sql import functions as F
 from searchlens.functions.clock import minutes, week_start
 from searchlens.functions.text import has_text
 from searchlens.operators.clicks import with_clicks
-from searchlens.operators.kpis import MIN_QUERY_COUNT, by_day, non_blank_queries
+from searchlens.operators.kpis import MIN_QUERY_COUNT, by_day, distinct_texts, non_blank_queries
 from searchlens.operators.sessions import GAP_MINUTES, attributable
-from searchlens.operators.skew import by_group_size, previous_in_hot_groups
+from searchlens.operators.skew import by_group_size, previous_in_hot_groups, top_per_group
 from searchlens.sources.scratch import materialize
 
 
@@ -50,6 +50,24 @@ def query_ctr_drops(
     return compared.where(enough & (F.col("ctr") < F.col("base_ctr") * drop_below))
 
 
+def buried_results(
+    searches: DataFrame, clicks: DataFrame, min_searches: int = 10, below_rank: float = 2.0
+) -> DataFrame:
+    """Queries whose most visited page is on average found below ``below_rank``: the easy wins for ranking.
+
+    ``rr_gain`` is the reciprocal rank that those visits would gain in total if the page came first.
+    """
+    sound = clicks.where((F.col("doc_id") != "") & (F.col("rank") >= 1))
+    visits = sound.groupBy("event_id", "doc_id").agg(F.min("rank").alias("rank"))
+    pages = lookup(visits, distinct_texts(searches), "event_id", "inner").groupBy("query_norm", "doc_id")
+    pages = pages.agg(
+        F.count("*").alias("n_searches"), F.avg("rank").alias("avg_rank"), F.sum(1 - 1 / F.col("rank")).alias("rr_gain")
+    )
+    popular = pages.where(F.col("n_searches") >= min_searches)
+    favourites = top_per_group(popular, ["query_norm"], [F.desc("n_searches"), "doc_id"], 1).drop("rank")
+    return favourites.where(F.col("avg_rank") > below_rank)
+
+
 def _with_previous_search(searches: DataFrame, clicks: DataFrame) -> DataFrame:
     """Attributable searches with their click flag and the same user's ``previous`` search."""
     order = ["ts", "event_id"]

@@ -13,12 +13,11 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from searchlens.functions.stats import array_total, total
+from searchlens.functions.stats import array_total, bytes_in_memory, total
 from searchlens.operators.labels import PAIR
-from searchlens.operators.skew import lookup, running_sums, spread, stack, top_per_group
+from searchlens.operators.skew import MAX_BROADCAST_BYTES, lookup, running_sums, spread, stack, top_per_group
 from searchlens.sources.scratch import materialize
 
-_ROW_OVERHEAD_BYTES = 64
 # Scores are compared to nine decimals, so that the order in which a sum is taken cannot break a tie.
 _SCORE_SCALE = 1e9
 _TIE_MARGIN = 2 / _SCORE_SCALE
@@ -33,7 +32,7 @@ class Tuning:
     # All pairs are scored as long as common terms cause at most this many times the pairs that rare terms cause.
     max_common_ratio: float = 2.0
     # The queries' terms are broadcast up to this size, and joined through a shuffle beyond it.
-    max_broadcast_bytes: int = 64 * 2**20
+    max_broadcast_bytes: int = MAX_BROADCAST_BYTES
 
 
 def best_first() -> list[Column]:
@@ -218,8 +217,8 @@ def _leaders(common_asked: DataFrame) -> DataFrame:
 def ranker_for(asked: DataFrame, weights: DataFrame, tuning: Tuning = Tuning()) -> Ranker:
     """Measure the stored table ``asked`` and choose the simplest ranker that keeps the number of pairs in check."""
     common = F.col("df") > tuning.common_above_docs
-    row_bytes = F.octet_length("query_id") + F.octet_length("term") + _ROW_OVERHEAD_BYTES
-    size, common_pairs, rare_pairs = asked.agg(total(row_bytes), total("df", common), total("df", ~common)).first()
+    measures = [bytes_in_memory("query_id", "term"), total("df", where=common), total("df", where=~common)]
+    size, common_pairs, rare_pairs = asked.agg(*measures).first()
     affordable = tuning.max_common_ratio * rare_pairs
     if common_pairs <= affordable:
         return Ranker(asked, weights, tuning, size)

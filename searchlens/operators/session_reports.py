@@ -25,6 +25,7 @@ from searchlens.operators.sessions import (
     sessions_so_far,
 )
 from searchlens.operators.skew import by_group_size, whole_report
+from searchlens.sources.formats import one_row
 from searchlens.sources.scratch import materialize
 
 GAP_CHOICES = (5, 15, 30, 60, 120)
@@ -67,7 +68,7 @@ def session_gap_sensitivity(scored: DataFrame, gaps: Sequence[int] = GAP_CHOICES
     measured = sessions.groupBy("gap_minutes").agg(
         F.count("*").alias("n_sessions"), share(F.col("n_queries") == 1).alias("single_search_rate"), *session_rates()
     )
-    asked = scored.sparkSession.range(1).select(F.explode(F.lit(gaps)).alias("gap_minutes"))
+    asked = one_row(scored.sparkSession).select(F.explode(F.lit(gaps)).alias("gap_minutes"))
     return asked.join(measured, "gap_minutes", "left").fillna(0, ["n_sessions"])
 
 

@@ -100,7 +100,8 @@ def _number_ordinary_users(searches: DataFrame, gap_minutes: int) -> DataFrame:
 
 def _number_busy_users(searches: DataFrame, gap_minutes: int) -> DataFrame:
     dated, undated = searches.where(F.col("ts").isNotNull()), searches.where(F.col("ts").isNull())
-    cells = number_spans(activity_cells(dated, gap_minutes), gap_minutes).select("user_id", "cell", "session_no")
+    cells = number_spans(activity_cells(dated, gap_minutes), gap_minutes)
+    cells = materialize(cells.select("user_id", "cell", "session_no"))
     dated = salted_lookup(dated.withColumn("cell", time_cell("ts", gap_minutes)), cells, ["user_id", "cell"])
 
     # The first undated search stays in the user's last session and each further one opens its own.

@@ -13,15 +13,19 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from searchlens.functions.stats import bytes_in_memory
 from searchlens.sources.scratch import materialize
 
 HOT_GROUP_SETTING = "spark.searchlens.hotGroupRows"
 DEFAULT_HOT_GROUP_ROWS = 20_000
+MAX_BROADCAST_BYTES = 64 * 2**20
 
 # A group at the limit shows about this many rows in the sample, so one of twice the size is never overlooked.
 _SAMPLED_ROWS_AT_LIMIT = 400
 # Any key beyond the heaviest thousand holds less than a thousandth of the rows, and is left to adaptive execution.
 _MAX_SALTED_KEYS = 1_000
+# A roster travels with every task, and a report with a row for each of more names than this is a mistake.
+_MAX_ROSTER = 100_000
 
 Step = Callable[[DataFrame], DataFrame]
 Order = Sequence[Column | str]
@@ -99,13 +103,15 @@ def top_per_group(rows: DataFrame, group: Sequence[str], order: Order, k: int, r
 
 def for_each(rows: DataFrame, names: DataFrame) -> DataFrame:
     """Repeat every row for each distinct row of ``names``, a roster such as the judge runs or the query classes."""
-    roster = names.agg(F.collect_set(F.struct(*names.columns))).scalar()
+    entries = F.collect_set(F.struct(*names.columns))
+    too_long = F.raise_error(f"more than {_MAX_ROSTER} different values of {', '.join(names.columns)}")
+    roster = names.agg(F.when(F.size(entries) <= _MAX_ROSTER, entries).otherwise(too_long)).scalar()
     return rows.withColumn("_roster", roster).select(*rows.columns, F.inline("_roster"))
 
 
 def whole_report() -> WindowSpec:
     """A window over all rows, only for aggregates whose size is set by the calendar and not by the data volume."""
-    return Window.partitionBy(F.lit(0))
+    return Window.partitionBy()
 
 
 def by_group_size(
@@ -139,15 +145,26 @@ def _ranges_of_hot_groups(rows: DataFrame, group: Sequence[str], order: Order) -
 
 
 def _earlier_ranges(group: Sequence[str]) -> WindowSpec:
-    return Window.partitionBy(*(group or [F.lit(0)])).orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    return Window.partitionBy(*group).orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+
+
+def _with_offsets(ranged: DataFrame, offsets: DataFrame, group: Sequence[str]) -> DataFrame:
+    """Add each row's ``_offset`` without a second shuffle, unless there are too many hot groups to broadcast.
+
+    Without groups, the offsets are just one number per range.
+    """
+    if group:
+        offsets = materialize(offsets)
+    if not group or offsets.agg(bytes_in_memory(*offsets.columns)).first()[0] <= MAX_BROADCAST_BYTES:
+        offsets = F.broadcast(offsets)
+    return lookup(ranged, offsets, [*group, "_range"])
 
 
 def _number_ranges(ranged: DataFrame, group: Sequence[str], name: str) -> DataFrame:
-    sizes = ranged.groupBy(*group, "_range").agg(F.count("*").alias("size"), F.min("_place").alias("first"))
-    before = F.coalesce(F.sum("size").over(_earlier_ranges(group)), F.lit(0))
-    offsets = sizes.select(*group, "_range", (before - F.col("first") + 1).alias("_offset"))
-    numbered = lookup(ranged, offsets, [*group, "_range"], "inner").withColumn(name, F.col("_offset") + F.col("_place"))
-    return numbered.drop("_range", "_place", "_offset")
+    sizes = ranged.groupBy(*group, "_range").agg(F.count("*").alias("_size"), F.min("_place").alias("_first"))
+    offset = F.zeroifnull(F.sum("_size").over(_earlier_ranges(group))) - F.col("_first") + 1
+    placed = _with_offsets(ranged, sizes.select(*group, "_range", offset.alias("_offset")), group)
+    return placed.withColumn(name, F.col("_offset") + F.col("_place")).drop("_range", "_place", "_offset")
 
 
 def number_all(rows: DataFrame, unique_order: Order, name: str) -> DataFrame:
@@ -179,7 +196,7 @@ def running_sums(rows: DataFrame, group: Sequence[str], order: Order, **amounts:
         earlier = [F.zeroifnull(F.sum(name).over(_earlier_ranges(group))).alias(name) for name in amounts]
         offsets = totals.select(*pieces, F.struct(*earlier).alias("_offset"))
         sums = {name: F.col("_offset")[name] + within for name, within in so_far(pieces, ["_place"]).items()}
-        return lookup(ranged, offsets, pieces, "inner").withColumns(sums).drop("_range", "_place", "_offset")
+        return _with_offsets(ranged, offsets, group).withColumns(sums).drop("_range", "_place", "_offset")
 
     return by_group_size(rows, group, lambda part: part.withColumns(so_far(group, order)), across_ranges)
 

@@ -14,7 +14,7 @@ from searchlens.sources.tables import Folder
 
 def _read_raw(spark: SparkSession, source_dir: str, name: str, file_format: str) -> DataFrame:
     path = Folder(spark, source_dir).location / f"{name}.{file_format}"
-    return read_source(spark, str(path), SCHEMAS[name], file_format)
+    return read_source(spark, str(path), SCHEMAS[name], file_format, optional=["title", "iteration"])
 
 
 def ingest_docs(spark: SparkSession, source_dir: str, file_format: str = "parquet") -> DataFrame:

@@ -61,6 +61,17 @@ def retrieval_summary_at_cutoffs(spark: SparkSession, source_dir: str, cutoffs:
     return evaluation.summarize_systems(*_runs_and_labels(spark, source_dir), cutoffs)
 
 
+def graded_retrieval_metrics(spark: SparkSession, source_dir: str, k: int = CUTOFF) -> DataFrame:
+    """Report every retriever's nDCG, MAP and precision, which reward grades and all hits instead of only the first."""
+    return evaluation.graded_metrics(*_runs_and_labels(spark, source_dir), k)
+
+
+def retrievers_under_judges(spark: SparkSession, source_dir: str, k: int = CUTOFF) -> DataFrame:
+    """Show whether a judge run could stand in for the humans when the aim is only to choose between retrievers."""
+    picks = Folder(spark, source_dir).read("judge_picks")
+    return evaluation.retrievers_under_judges(*_runs_and_labels(spark, source_dir), picks, k)
+
+
 def compare_retrieval_runs(spark: SparkSession, source_dir: str, k: int = CUTOFF) -> DataFrame:
     """Compare the retrievers claim by claim, and test whether their reciprocal ranks really differ."""
     return evaluation.compare_retrieval_runs(*_runs_and_labels(spark, source_dir), k)

@@ -66,3 +66,32 @@ REEVALUATE_WITH_EXPANDED_LABELS = f"""
     SELECT source, b.n_queries, b.avg_recall AS recall_before, a.avg_recall AS recall_after,
            b.avg_mrr AS mrr_before, a.avg_mrr AS mrr_after
     FROM ({_source_means()}) b JOIN ({_source_means(_EXPANDED)}) a USING (source)"""
+
+GRADED_RETRIEVAL_METRICS = """
+    WITH grades AS (SELECT query_id, doc_id, max(relevance) AS grade FROM qrels WHERE relevance > 0 GROUP BY ALL),
+    best AS (SELECT query_id, list(grade ORDER BY grade DESC) AS ideal FROM grades GROUP BY ALL),
+    lists AS (
+        SELECT source, query_id, list(coalesce(grade, 0) ORDER BY rank, doc_id) FILTER (rank >= 1)[:10] AS found
+        FROM candidate_runs LEFT JOIN grades USING (query_id, doc_id) GROUP BY ALL
+    ), scores AS (
+        SELECT source,
+               list_sum([g / log2(i + 1) FOR g, i IN found]) / list_sum([g / log2(i + 1) FOR g, i IN ideal[:10]]) AS ndcg,
+               list_sum([len([h FOR h IN found[:i] IF h > 0]) * sign(g) / i FOR g, i IN found]) / len(ideal) AS ap,
+               len([g FOR g IN found IF g > 0]) / 10 AS precision
+        FROM lists LEFT JOIN best USING (query_id)
+    )
+    SELECT source, (SELECT count(*) FROM best) AS n_queries, sum(coalesce(ndcg, 0)) / n_queries AS ndcg_at_10,
+           sum(coalesce(ap, 0)) / n_queries AS map_at_10, sum(coalesce(precision, 0)) / n_queries AS precision_at_10
+    FROM scores GROUP BY source"""
+
+RETRIEVERS_UNDER_JUDGES = f"""
+    WITH claims AS (
+        SELECT model, prompt_v, h.source, query_id, h.recall, h.rr,
+               count(c.rank) / count(*) AS judge_recall, coalesce(1 / min(c.rank), 0) AS judge_rr
+        FROM (SELECT DISTINCT model, prompt_v, query_id, doc_id FROM judge_picks)
+        JOIN {_query_scores()} h USING (query_id)
+        LEFT JOIN (FROM candidate_runs WHERE rank BETWEEN 1 AND 10) c USING (source, query_id, doc_id) GROUP BY ALL
+    )
+    SELECT model, prompt_v, source, count(*) AS n_queries, avg(recall) AS recall_human,
+           avg(judge_recall) AS recall_judge, avg(rr) AS mrr_human, avg(judge_rr) AS mrr_judge
+    FROM claims GROUP BY ALL"""

@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import hashlib
 from collections.abc import Callable, Iterator
+from contextlib import contextmanager
+from datetime import datetime, timezone
 from urllib.request import urlopen
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,6 +17,7 @@ from searchlens.operators.judging import ANSWERED, PROMPT_TEMPLATE, TEXT_CHARS
 from searchlens.operators.skew import number_all
 from searchlens.sources.endpoint import generate_endpoint
 from searchlens.sources.formats import no_rows
+from searchlens.sources.journal import Journal
 from searchlens.sources.schemas import FLAGGED_PICKS
 from searchlens.sources.scratch import materialize
 from searchlens.sources.tables import Folder, Table, report_count
@@ -77,11 +80,17 @@ def replace_judge_run(table: Table, picks: DataFrame, model: str, prompt_v: str
     return stored
 
 
-def _open_trial(out: Folder, model: str, prompt_v: str) -> Folder:
-    """The folder for the calls of a run's unfinished trial, or for a new trial if the last one was finished."""
-    trials = out.location / "judge_trials" / hashlib.sha256(repr((model, prompt_v)).encode()).hexdigest()[:16]
-    n_finished = sum((trial / "finished.json").exists() for trial in trials.children())
-    return Folder(out.spark, str(trials / f"{n_finished + 1:04d}"))
+@contextmanager
+def _trial(out: Folder, model: str, prompt_v: str) -> Iterator[Folder]:
+    """The folder for the calls of one attempt at a run: the attempt that was interrupted, or else a new one."""
+    trials = out.subfolder(f"judge_trials/{hashlib.sha256(repr((model, prompt_v)).encode()).hexdigest()[:16]}")
+    journal = Journal(trials.location)
+    key = journal.unfinished()
+    if key is None:
+        key = f"{datetime.now(timezone.utc):%Y%m%dT%H%M%S.%f}"
+        journal.begin(key, model=model, prompt_v=prompt_v)
+    yield trials.subfolder(key)
+    journal.finish(key)
 
 
 def _in_waves(prompts: DataFrame, size: int) -> Iterator[DataFrame]:
@@ -97,8 +106,7 @@ def _collect_answers(prompts: DataFrame, judge: Judge, trial: Folder, calls_per_
     Calls are side effects that Spark would repeat for every action, so all later steps work from the saved copy.
     """
     identity = ["query_id", "prompt_digest"]
-    prompts = trial.write("prompts", prompts.drop("item_list").withColumn("prompt_digest", F.sha2("prompt", 256)))
-    calls = trial.table("calls", f"{CALL_SCHEMA}, prompt_digest STRING, received_at TIMESTAMP_NTZ")
+    calls = trial.table("calls", f"{CALL_SCHEMA}, prompt_digest STRING, asked_at TIMESTAMP_NTZ")
     is_answer = F.col("status").eqNullSafe(ANSWERED)
 
     pending, n_failed = prompts, 0
@@ -108,10 +116,10 @@ def _collect_answers(prompts: DataFrame, judge: Judge, trial: Folder, calls_per_
 
     for wave in _in_waves(pending, calls_per_save) if calls_per_save else [pending]:
         made = judge(wave).join(wave.select(*identity), "query_id")
-        calls.write(made.withColumn("received_at", F.localtimestamp()), mode="append")
+        calls.write(made.withColumn("asked_at", F.localtimestamp()), mode="append")
         failures = calls.read().where(~is_answer)
         if failures.count() > n_failed:
-            failure = failures.orderBy(F.desc("received_at")).first()
+            failure = failures.orderBy(F.desc("asked_at")).first()
             raise JudgeCallFailed(f"claim {failure.query_id}: {failure.response}")
     return calls.read().where(is_answer).join(prompts, identity, "left_semi")
 
@@ -128,12 +136,12 @@ def judge_and_store(
     calls_per_save: int | None = None,
 ) -> DataFrame:
     """Prompt the judge for every pool, repair its answers, replace the run's picks and return them as stored."""
-    trial = _open_trial(out, model, prompt_v)
-    answers = _collect_answers(judging.build_prompts(items, template, text_chars), judge, trial, calls_per_save)
-    repaired = judging.repaired_answers(_tagged(answers, model, prompt_v), trial.read("prompts"))
-    stored = replace_judge_run(picks_table, judging.judge_picks(repaired, items), model, prompt_v)
-    (trial.location / "finished.json").create_json({"model": model, "prompt_v": prompt_v})
-    return stored
+    with _trial(out, model, prompt_v) as trial:
+        prompts = judging.build_prompts(items, template, text_chars).drop("item_list")
+        prompts = trial.write("prompts", prompts.withColumn("prompt_digest", F.sha2("prompt", 256)))
+        answers = _tagged(_collect_answers(prompts, judge, trial, calls_per_save), model, prompt_v)
+        picks = judging.judge_picks(judging.repaired_answers(answers, prompts), items)
+        return replace_judge_run(picks_table, picks, model, prompt_v)
 
 
 def run_model_judge(

@@ -5,25 +5,27 @@ from __future__ import annotations
 from datetime import date
 
 from pyspark.ml import PipelineModel
-from pyspark.ml.util import MLWritable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from searchlens.models import click_model, query_classifier, reranker, topics
+from searchlens.models.logistic import LogisticModel
 from searchlens.operators import clicks, coclicks, evaluation, kpis, query_classes
 from searchlens.operators.skew import lookup
 from searchlens.plans.log_reports import read_log
-from searchlens.sources.files import Location
+from searchlens.sources.formats import one_row
 from searchlens.sources.scratch import materialize
 from searchlens.sources.tables import Folder
 
 DEFAULT_TRAINING_END = date(2024, 5, 13)
 
 
-def _save(model: MLWritable, out: Folder, name: str) -> str:
-    path = str(out.location / "models" / name)
-    model.write().overwrite().save(path)
-    return path
+def _classifier_path(folder: Folder) -> str:
+    return str(folder.location / "models" / "query_classifier")
+
+
+def _fit_classifier(source: Folder) -> PipelineModel:
+    return query_classifier.fit_classifier(source.read("query_labels").where(F.col("split") == "train"))
 
 
 def train_query_classifier(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -31,10 +33,10 @@ def train_query_classifier(spark: SparkSession, source_dir: str, output_dir: str
 
     Stores ``query_classes`` and the report ``classifier_accuracy``, whose test row is the held-out accuracy.
     """
-    labels, searches = Folder(spark, source_dir).read_all("query_labels", "search_events")
-    out = Folder(spark, output_dir)
-    fitted = query_classifier.fit_classifier(labels.where(F.col("split") == "train"))
-    model = PipelineModel.load(_save(fitted, out, "query_classifier"))
+    source, out = Folder(spark, source_dir), Folder(spark, output_dir)
+    _fit_classifier(source).write().overwrite().save(_classifier_path(out))
+    model = PipelineModel.load(_classifier_path(out))
+    labels, searches = source.read_all("query_labels", "search_events")
     texts = kpis.non_blank_queries(searches.select("query_norm").union(labels.select("query_norm"))).distinct()
     predictions = out.write("query_classes", query_classifier.classify(model, texts))
     out.export("classifier_accuracy", query_classifier.accuracy(predictions, labels), ["split"], single_file=True)
@@ -47,15 +49,26 @@ def learned_class_mix(spark: SparkSession, source_dir: str, model_dir: str | Non
     Uses the classifier saved in the output folder ``model_dir`` of ``train_query_classifier``, or trains it anew.
     """
     source = Folder(spark, source_dir)
-    if model_dir:
-        model = PipelineModel.load(str(Folder(spark, model_dir).location / "models" / "query_classifier"))
-    else:
-        model = query_classifier.fit_classifier(source.read("query_labels").where(F.col("split") == "train"))
+    model = PipelineModel.load(_classifier_path(Folder(spark, model_dir))) if model_dir else _fit_classifier(source)
     classified = query_classifier.classify(model, kpis.by_day(source.read("search_events")).select("day", "query_norm"))
-    classes = spark.range(1).select(F.explode(F.lit(query_classifier.classes_of(model))).alias("query_class"))
+    classes = one_row(spark).select(F.explode(F.lit(query_classifier.classes_of(model))).alias("query_class"))
     return query_classes.class_mix(classified.withColumnRenamed("predicted_class", "query_class"), classes)
 
 
+def _distinct_scored_searches(spark: SparkSession, source_dir: str) -> DataFrame:
+    searches, clicked = read_log(spark, source_dir)
+    distinct = kpis.by_day(searches).select("event_id", "user_id", "query_norm", "day").distinct()
+    flagged = distinct.join(clicks.click_summary(clicked).drop("best_click_rank"), "event_id", "left")
+    return materialize(flagged.fillna(0, ["has_click"]))
+
+
+def _publish_click_predictions(model: LogisticModel, featured: DataFrame, out: Folder) -> DataFrame:
+    predicted = featured.select("event_id", "day", "has_click", model.probability().alias("click_probability"))
+    predicted = out.write("click_probabilities", predicted)
+    out.export("expected_ctr", click_model.expected_against_observed(predicted), ["day"], single_file=True)
+    return predicted.drop("day")
+
+
 def expected_click_model(
     spark: SparkSession, source_dir: str, output_dir: str | None = None, train_before: date = DEFAULT_TRAINING_END
 ) -> DataFrame:
@@ -63,21 +76,25 @@ def expected_click_model(
 
     The report ``expected_ctr`` sets each later day's CTR against what its mix of queries and users would suggest.
     """
-    searches, clicked = read_log(spark, source_dir)
     out = Folder(spark, output_dir)
-    distinct = kpis.by_day(searches).select("event_id", "user_id", "query_norm", "day").distinct()
-    scored = materialize(clicks.with_clicks(distinct, clicked).drop("best_click_rank", "rr"))
-    in_history = F.col("day") < train_before
-
-    counts = out.write("click_trait_counts", click_model.trait_counts(scored.where(in_history)))
+    models = out.subfolder("models")
+    scored, in_history = _distinct_scored_searches(spark, source_dir), F.col("day") < train_before
+    if scored.where(in_history).isEmpty():
+        raise ValueError(f"there are no searches before {train_before} to learn from")
+    counts = models.write("click_trait_counts", click_model.trait_counts(scored.where(in_history)))
     featured = materialize(click_model.with_features(scored, counts, in_history).drop("user_id", "query_norm"))
-    model = click_model.fit_click_model(featured.where(in_history))
-    _save(model, out, "click_model")
+    model = LogisticModel.fit(featured.where(in_history), "has_click", click_model.TRAITS)
+    models.write("click_weights", model.as_table(spark))
+    return _publish_click_predictions(model, featured.where(~in_history), out)
 
-    predicted = click_model.with_click_probability(model, featured.where(~in_history))
-    predicted = out.write("click_probabilities", predicted)
-    out.export("expected_ctr", click_model.expected_against_observed(predicted), ["day"], single_file=True)
-    return predicted.drop("day")
+
+def apply_click_model(
+    spark: SparkSession, source_dir: str, output_dir: str | None = None, *, model_dir: str
+) -> DataFrame:
+    """Predict a newer log with the model that ``expected_click_model`` saved in its output folder ``model_dir``."""
+    counts, weights = Folder(spark, model_dir).subfolder("models").read_all("click_trait_counts", "click_weights")
+    featured = click_model.with_features(_distinct_scored_searches(spark, source_dir), counts, F.lit(False))
+    return _publish_click_predictions(LogisticModel.from_table(weights), featured, Folder(spark, output_dir))
 
 
 def learned_reranker(spark: SparkSession, source_dir: str, output_dir: str | None = None, topk: int = 10) -> DataFrame:
@@ -93,8 +110,8 @@ def learned_reranker(spark: SparkSession, source_dir: str, output_dir: str | Non
 
     sources = reranker.source_names(candidates)
     featured = materialize(reranker.candidate_features(candidates, queries, source.read_spread("corpus_docs"), sources))
-    model = reranker.fit_reranker(of_split(featured, "train"), qrels)
-    (Location(spark, _save(model, out, "reranker")) / "sources.json").create_json(sources)
+    model = reranker.fit_reranker(of_split(featured, "train"), qrels, sources)
+    out.subfolder("models").write("reranker_weights", model.as_table(spark))
 
     lists = out.write("reranked", reranker.rerank(model, of_split(featured, "test"), topk))
     contestants = candidates.unionByName(lists.drop("score").withColumn("source", F.lit("(reranked)")))

@@ -18,6 +18,11 @@ def anomalous_days(spark: SparkSession, source_dir: str, threshold: float = 3.5)
     return anomalies.anomalous_days(read_scored(spark, source_dir), threshold)
 
 
+def click_rank_profile(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Explain a day's mean reciprocal rank: did users click further down, or were the ranks logged wrongly?"""
+    return anomalies.click_rank_profile(read_scored(spark, source_dir))
+
+
 def hourly_click_volume(spark: SparkSession, source_dir: str) -> DataFrame:
     """Compare click volume with search volume hour by hour, to locate logging faults."""
     return anomalies.hourly_click_volume(*read_log(spark, source_dir))
@@ -60,6 +65,11 @@ def query_ctr_drops(spark: SparkSession, source_dir: str, base_weeks: int = 4) -
     return query_reports.query_ctr_drops(read_scored(spark, source_dir), base_weeks)
 
 
+def buried_results(spark: SparkSession, source_dir: str, min_searches: int = 10, below_rank: float = 2.0) -> DataFrame:
+    """List the queries whose favourite page users have to look for, with what moving it to the top would gain."""
+    return query_reports.buried_results(*read_log(spark, source_dir), min_searches, below_rank)
+
+
 def reformulation_pairs(spark: SparkSession, source_dir: str, gap_minutes: int = GAP_MINUTES) -> DataFrame:
     """Find what users type after a search without a click, and how often that rewrite succeeds."""
     return query_reports.reformulation_pairs(*read_log(spark, source_dir), gap_minutes)

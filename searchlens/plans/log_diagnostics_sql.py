@@ -12,6 +12,14 @@ ANOMALOUS_DAYS = f"""
     )
     SELECT *, coalesce(ctr_z < -3.5 OR mrr_z < -3.5, false) AS is_anomaly FROM scores"""
 
+CLICK_RANK_PROFILE = f"""
+    SELECT day, count(*) AS n_clicked, count(*) FILTER (best = 1) / count(*) AS share_rank_1,
+           count(*) FILTER (best IN (2, 3)) / count(*) AS share_rank_2_to_3,
+           count(*) FILTER (best BETWEEN 4 AND 10) / count(*) AS share_rank_4_to_10,
+           count(*) FILTER (best > 10) / count(*) AS share_deeper,
+           count(*) FILTER (best < 1 OR best IS NULL) / count(*) AS share_invalid
+    FROM {DATED} WHERE clicked GROUP BY day"""
+
 HOURLY_CLICK_VOLUME = """
     WITH hours AS (
         SELECT date_trunc('hour', ts) AS hour_start, count(DISTINCT s.event_id) AS n_searches, count(c.event_id) AS n_clicks
@@ -98,6 +106,17 @@ QUERY_CTR_DROPS = f"""
     GROUP BY w.query_norm, w.week, w.n, w.hits
     HAVING w.n >= 5 AND sum(b.n) >= 20 AND 2 * w.hits * sum(b.n) < sum(b.hits) * w.n"""
 
+BURIED_RESULTS = """
+    WITH visits AS (
+        SELECT event_id, query_norm, doc_id, min(rank) AS best
+        FROM search_events JOIN click_events USING (event_id)
+        WHERE trim(query_norm, ' ') <> '' AND doc_id <> '' AND rank >= 1 GROUP BY ALL
+    )
+    SELECT query_norm, doc_id, count(*) AS n_searches, avg(best) AS avg_rank, sum(1 - 1 / best) AS rr_gain
+    FROM visits GROUP BY query_norm, doc_id
+    QUALIFY row_number() OVER (PARTITION BY query_norm ORDER BY count(*) DESC, doc_id) = 1
+        AND n_searches >= 10 AND avg_rank > 2"""
+
 REFORMULATION_PAIRS = f"""
     WITH steps AS (
         SELECT *, lead({{'ts': ts, 'text': query_norm, 'counted': counted, 'clicked': clicked}})

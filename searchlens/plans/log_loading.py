@@ -2,15 +2,18 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from searchlens.functions.clock import minutes, week_start
 from searchlens.operators import clicks, ingest, kpis, sessions
-from searchlens.sources.deliveries import DeliveryLedger, delivery_key
+from searchlens.operators.skew import stack
+from searchlens.sources.journal import Journal, delivery_key
 from searchlens.sources.schemas import CORRECTED_CLICKS
 from searchlens.sources.scratch import materialize
-from searchlens.sources.tables import Folder, report_count
+from searchlens.sources.tables import Folder, Table, report_count
 
 
 def ingest_search_events(spark: SparkSession, source_dir: str, limit: int | None = None) -> DataFrame:
@@ -45,13 +48,25 @@ def validate_log_files(spark: SparkSession, source_dir: str, output_dir: str | N
     No line can stop the job. The quarantine keeps each rejected line as it came, with the reason.
     """
     out = Folder(spark, output_dir)
-    validated = materialize(ingest.validate_lines(spark.read.text(str(Folder(spark, source_dir).location / "query_log.jsonl"))))
+    lines = spark.read.text(str(Folder(spark, source_dir).location / "query_log.jsonl")).toDF("line")
+    validated = materialize(ingest.validate_lines(lines))
     sound = F.col("verdict") == "ok"
     out.write("query_log", validated.where(sound).drop("line", "verdict"))
     out.write("quarantine", validated.where(~sound).select("verdict", "line"))
     return ingest.verdict_counts(validated)
 
 
+def _reserve_ids(deliveries: Journal, key: str, tables: Sequence[Table]) -> int:
+    """The id after which a delivery is numbered. It stays the same if loading is interrupted."""
+    unfinished = deliveries.unfinished()
+    if unfinished is None:
+        ids = stack(table.read().select("event_id") for table in tables)
+        deliveries.begin(key, after_id=ids.agg(F.zeroifnull(F.max("event_id"))).first()[0])
+    elif unfinished != key:
+        raise RuntimeError(f"delivery {unfinished} is only partly loaded; submit it again first")
+    return deliveries.details(key)["after_id"]
+
+
 def append_log_delivery(
     spark: SparkSession, source_dir: str, output_dir: str | None = None, delivery_id: str | None = None
 ) -> DataFrame:
@@ -64,19 +79,14 @@ def append_log_delivery(
     searches, clicked = out.working_copy("search_events", source), out.working_copy("click_events", source)
     delivery = source.read("query_log")
     key = delivery_key(delivery, delivery_id)
-    ledger = DeliveryLedger(out.location / "deliveries")
-
-    def highest_id() -> int:
-        ids = searches.read().select("event_id").union(clicked.read().select("event_id"))
-        return ids.agg(F.zeroifnull(F.max("event_id"))).first()[0]
-
-    if not ledger.is_loaded(key):
-        after_id = ledger.reserve(key, highest_id)
+    deliveries = Journal(searches.location / "_deliveries")
+    if not deliveries.is_finished(key):
+        after_id = _reserve_ids(deliveries, key, [searches, clicked])
         records = ingest.number_records(delivery, after_id=after_id)
         for table, rows in ((searches, ingest.search_rows(records)), (clicked, ingest.click_rows(records))):
             present = table.read().where(F.col("event_id") > after_id)
             table.write(rows if present.isEmpty() else rows.exceptAll(present), mode="append")
-        ledger.mark_loaded(key)
+        deliveries.finish(key)
     return clicks.with_click_counts(searches.read(), clicked.read())
 
 
@@ -96,9 +106,9 @@ def extend_sessions(
     table = out.maintained("sessions", lambda: sessions.session_spans(source.read("search_events"), gap_minutes))
     delivery = source.read("query_log")
     key = delivery_key(delivery, delivery_id)
-    change_log = Folder(spark, str(out.location / "session_changes"))
+    change_log = out.subfolder("session_changes")
 
-    if not table.has_change(key):
+    if not table.changes.is_finished(key):
         arrivals = sessions.attributable(delivery.select("user_id", F.col("time").alias("ts")))
         first_week = arrivals.agg(week_start(F.min("ts") - minutes(gap_minutes)).cast("string")).first()[0]
         within_reach = table.read(F.col("end_week") >= first_week)

@@ -17,6 +17,11 @@ def _pool_inputs(spark: SparkSession, source_dir: str, retriever: str) -> list[D
     return [*source.read_all("eval_queries", "qrels"), read_run(source, retriever)]
 
 
+def fuse_candidate_runs(spark: SparkSession, source_dir: str, topk: int = POOL_SIZE) -> DataFrame:
+    """Merge all retrievers into one candidate list per claim, without labels, so that pools favour none of them."""
+    return pooling.fuse_runs(Folder(spark, source_dir).read("candidate_runs"), topk)
+
+
 def positive_slots(spark: SparkSession, source_dir: str) -> DataFrame:
     """The first slots of every pool, which go to its human positives."""
     return pooling.positive_slots(Folder(spark, source_dir).read("qrels"))

@@ -2,6 +2,15 @@
 
 from searchlens.plans.collection_sql import POSITIVES, POSITIVES_PER_QUERY
 
+FUSE_CANDIDATE_RUNS = """
+    WITH votes AS (
+        SELECT query_id, doc_id, round(sum(1 / (60 + rank)), 9) AS score
+        FROM candidate_runs WHERE rank >= 1 GROUP BY ALL
+    )
+    SELECT query_id, doc_id, row_number() OVER (PARTITION BY query_id ORDER BY score DESC, doc_id)::INT AS rank,
+           'fused' AS source
+    FROM votes QUALIFY rank <= 10"""
+
 JUDGE_SET = f"""
     WITH members AS (
         SELECT query_id, doc_id, NULL::INT AS rank, 'qrels_pos' AS source FROM {POSITIVES}

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from searchlens.operators import bm25, evaluation, indexing
 from searchlens.operators.bm25 import K1, B
 from searchlens.operators.indexing import DOCUMENT_FIELDS, UNSTEMMED, Analyzer, TextIndex
+from searchlens.sources.formats import one_row
 from searchlens.sources.tables import Folder
 
 
@@ -19,6 +20,12 @@ def _read_texts(spark: SparkSession, source_dir: str) -> tuple[DataFrame, DataFr
     return source.read_spread("corpus_docs"), source.read("eval_queries")
 
 
+def _index_for_claims(spark: SparkSession, source_dir: str, stem: bool) -> tuple[TextIndex, DataFrame]:
+    """A throwaway index of just the claims' terms, and the claims."""
+    docs, queries = _read_texts(spark, source_dir)
+    return indexing.build_text_index(docs, Analyzer(stem), only_for=queries), queries
+
+
 def save_index(docs: DataFrame, out: Folder, analyzer: Analyzer = Analyzer()) -> TextIndex:
     """Replace the four ``index_*`` tables. The statistics are written last and record the analyzer."""
 
@@ -28,7 +35,7 @@ def save_index(docs: DataFrame, out: Folder, analyzer: Analyzer = Analyzer()) ->
             rows = rows.withColumns({"stem": F.lit(analyzer.stem), "stop_words": stop_words, "pattern": F.lit(analyzer.pattern)})
         return out.write(f"index_{name}", rows)
 
-    return indexing.index_tokenized(indexing.tokenize_corpus(docs, analyzer), analyzer, keep)
+    return indexing.index_tokenized(indexing.tokenize_corpus(docs, analyzer), analyzer, keep=keep)
 
 
 def load_index(folder: Folder) -> TextIndex:
@@ -67,20 +74,17 @@ def search_index(spark: SparkSession, source_dir: str, index_dir: str, topk: int
 
 def bm25_scores(spark: SparkSession, source_dir: str, stem: bool = False, k1: float = K1, b: float = B) -> DataFrame:
     """Score every claim against every document that shares a word with it."""
-    docs, queries = _read_texts(spark, source_dir)
-    return bm25.bm25_scores(indexing.build_text_index(docs, Analyzer(stem)), queries, k1, b)
+    return bm25.bm25_scores(*_index_for_claims(spark, source_dir, stem), k1, b)
 
 
 def bm25_candidates(spark: SparkSession, source_dir: str, stem: bool = False, topk: int = 10) -> DataFrame:
     """Every claim's best documents as a candidate list, without storing an index."""
-    docs, queries = _read_texts(spark, source_dir)
-    return bm25.retrieve(indexing.build_text_index(docs, Analyzer(stem)), queries, topk)
+    return bm25.retrieve(*_index_for_claims(spark, source_dir, stem), topk)
 
 
 def bm25_top_scores(spark: SparkSession, source_dir: str, stem: bool = False, topk: int = 10) -> DataFrame:
     """Every claim's best documents with their scores, without scoring all those that share only common words."""
-    docs, queries = _read_texts(spark, source_dir)
-    ranker = bm25.bm25_ranker(indexing.build_text_index(docs, Analyzer(stem)), queries)
+    ranker = bm25.bm25_ranker(*_index_for_claims(spark, source_dir, stem))
     return ranker.top(topk).select("query_id", "doc_id", "rank", "score")
 
 
@@ -106,17 +110,16 @@ def bm25_parameter_sweep(
     settings = sorted(set(product(k1_values, b_values)))
 
     def lists_for(stem: bool) -> DataFrame:
-        index = indexing.index_tokenized(tokenized, Analyzer(stem))
+        index = indexing.index_tokenized(tokenized, Analyzer(stem), only_for=queries)
         return bm25.retrieve_with_settings(index, queries, settings, k).withColumn("stemmed", F.lit(stem))
 
     lists = lists_for(stem=True).union(lists_for(stem=False))
-    systems = spark.range(1).select(F.explode(F.lit([True, False])).alias("stemmed"), F.inline(bm25.setting_list(settings)))
+    systems = one_row(spark).select(F.explode(F.lit([True, False])).alias("stemmed"), F.inline(bm25.setting_list(settings)))
     summary = evaluation.summarize_systems(lists, Folder(spark, source_dir).read("qrels"), [k], systems, per=["split"])
     return summary.drop("k", "hit_rate").withColumnsRenamed({name: f"{name}_at_{k}" for name in ("avg_recall", "avg_mrr")})
 
 
 def positive_rank_diagnosis(spark: SparkSession, source_dir: str, topk: int = 10) -> DataFrame:
     """Explain BM25's misses: where each human positive stands in its claim's full ranking, or why it is absent."""
-    docs, queries = _read_texts(spark, source_dir)
     qrels = Folder(spark, source_dir).read("qrels")
-    return bm25.positive_rank_diagnosis(indexing.build_text_index(docs), queries, qrels, topk)
+    return bm25.positive_rank_diagnosis(*_index_for_claims(spark, source_dir, stem=True), qrels, topk)

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import json
 import uuid
+from collections.abc import Iterator
 from typing import Any
 
 from pyspark.sql import SparkSession
@@ -27,7 +28,7 @@ class Location:
         return self.uri.rpartition("/")[2]
 
     def _open(self):
-        path = self.spark._jvm.org.apache.hadoop.fs.Path(self.uri)
+        path = getattr(self.spark._jvm, "org.apache.hadoop.fs.Path")(self.uri)
         return path.getFileSystem(self.spark._jsc.hadoopConfiguration()), path
 
     def exists(self) -> bool:
@@ -47,11 +48,10 @@ class Location:
         system, path = self._open()
         return system.getContentSummary(path).getLength()
 
-    def children(self) -> list[Location]:
-        """The folder's entries in name order; none if it does not exist."""
+    def child_names(self) -> Iterator[str]:
+        """The names in this folder: none if it does not exist, and its own name if it is a file."""
         system, path = self._open()
-        entries = system.listStatus(path) if system.exists(path) else []
-        return [self / name for name in sorted(entry.getPath().getName() for entry in entries)]
+        return (entry.getPath().getName() for entry in (system.listStatus(path) if system.exists(path) else []))
 
     def complete_children(self, pattern: str) -> list[Location]:
         """The subfolders that match a glob pattern and to which a Spark write has finished."""

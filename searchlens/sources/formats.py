@@ -3,34 +3,51 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from itertools import islice
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from searchlens.sources.files import Location
+
 FILE_FORMATS = ("parquet", "jsonl", "tsv")
-JSON_OPTIONS = {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss[.SSSSSS]", "ignoreNullFields": "false"}
+
+# Spark's default format would cut times to milliseconds.
+_MICROSECONDS = {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
+JSON_WRITE_OPTIONS = {**_MICROSECONDS, "ignoreNullFields": "false"}
+JSON_READ_OPTIONS = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 # RFC 4180 quoting. Spark's defaults escape with a backslash and trim values, which changes the data.
-CSV_OPTIONS = {
-    "header": "true",
-    "escape": '"',
-    "multiLine": "true",
-    "ignoreLeadingWhiteSpace": "false",
-    "ignoreTrailingWhiteSpace": "false",
-    "timestampNTZFormat": JSON_OPTIONS["timestampNTZFormat"],
-}
+_CSV_DIALECT = {"header": "true", "escape": '"', "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
 # An empty field is null and a quoted one is ''. Spark reads both as null unless null gets a name that no text has.
-_CSV_READ_OPTIONS = {**CSV_OPTIONS, "nullValue": "\uffff\0", "mode": "FAILFAST"}
+_CSV_READ_OPTIONS = {**_CSV_DIALECT, "multiLine": "true", "nullValue": "￿\0", "mode": "FAILFAST"}
+
+_ENTRIES_CHECKED = 200
+
+
+def one_row(spark: SparkSession) -> DataFrame:
+    """A single row without columns, from which to select literals."""
+    return spark.range(0, 1, numPartitions=1).drop("id")
 
 
 def no_rows(spark: SparkSession, schema: str) -> DataFrame:
     """An empty table. Unlike ``createDataFrame``, it needs no Python worker and the optimizer knows it is empty."""
-    return spark.range(0).select(*[F.lit(None).cast(f.dataType).alias(f.name) for f in StructType.fromDDL(schema)]).limit(0)
+    columns = [F.lit(None).cast(field.dataType).alias(field.name) for field in StructType.fromDDL(schema)]
+    return one_row(spark).select(*columns).limit(0)
+
+
+def check_layout(target: Location, partition_by: Sequence[str] = ()) -> None:
+    """Refuse to write over or into anything that does not look like an earlier write of the same kind."""
+    own_prefixes = ("_", ".", f"{partition_by[0]}=" if partition_by else "part-")
+    for name in islice(target.child_names(), _ENTRIES_CHECKED):
+        if not name.startswith(own_prefixes):
+            raise FileExistsError(f"{target} holds {name}, which this job did not write; use another output folder")
 
 
 def write_table(rows: DataFrame, path: str, mode: str = "overwrite", partition_by: Sequence[str] = ()) -> None:
     """Replace a Parquet table or append to it. A finished write leaves a marker, whatever the cluster's default."""
+    check_layout(Location(rows.sparkSession, path), partition_by)
     options = {"partitionOverwriteMode": "static", "mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
     rows.write.mode(mode).options(**options).partitionBy(*partition_by).parquet(path)
 
@@ -40,11 +57,12 @@ def export_csv(rows: DataFrame, path: str, order_by: Sequence[Column | str] = ()
 
     The part files, taken in name order, follow ``order_by``. Ask for ``single_file`` only if the report is short.
     """
+    check_layout(Location(rows.sparkSession, path))
     if single_file:
         rows = rows.repartition(1)
     if order_by:
         rows = rows.orderBy(*order_by)
-    rows.write.mode("overwrite").options(**CSV_OPTIONS).csv(path)
+    rows.write.mode("overwrite").options(**_CSV_DIALECT, **_MICROSECONDS).csv(path)
 
 
 def read_csv(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
@@ -52,24 +70,21 @@ def read_csv(spark: SparkSession, path: str, schema: StructType | str) -> DataFr
     return spark.read.schema(schema).options(**_CSV_READ_OPTIONS, lineSep="\n").csv(path)
 
 
-def read_source(spark: SparkSession, path: str, schema: str, file_format: str = "parquet") -> DataFrame:
-    """Read those declared columns that a source has, so that a missing column can be told from one holding nulls."""
+def read_source(
+    spark: SparkSession, path: str, schema: str, file_format: str = "parquet", optional: Sequence[str] = ()
+) -> DataFrame:
+    """Read the declared columns by name. An ``optional`` one that the whole source lacks is left out, not null."""
     declared = StructType.fromDDL(schema)
     if file_format == "parquet":
         rows = spark.read.parquet(path)
-        present = rows.columns
     elif file_format == "tsv":
         rows = spark.read.options(**_CSV_READ_OPTIONS, sep="\t", enforceSchema=False).csv(path)
-        present = rows.columns
     elif file_format == "jsonl":
-        rows = spark.read.schema(declared).options(**JSON_OPTIONS, mode="FAILFAST").json(path)
-        present = _json_keys_in_use(spark.read.text(path), declared.names)
+        rows = spark.read.schema(declared).options(**JSON_READ_OPTIONS, mode="FAILFAST").json(path)
+        keys = spark.read.text(path).select(F.json_object_keys("value").alias("keys"))
+        probed = [name for name in optional if name in declared.names]
+        rows = rows.drop(*[name for name in probed if keys.where(F.array_contains("keys", name)).isEmpty()])
     else:
         raise ValueError(f"file format must be one of {', '.join(FILE_FORMATS)}, not {file_format!r}")
-    return rows.select(*[F.col(field.name).cast(field.dataType) for field in declared if field.name in present])
-
-
-def _json_keys_in_use(lines: DataFrame, names: list[str]) -> list[str]:
-    """Each search stops at the first line that has the key. An empty source is taken to have them all."""
-    keys = F.json_object_keys("value")
-    return [name for name in names if not lines.where(F.array_contains(keys, name)).isEmpty()] or names
+    wanted = [field for field in declared if field.name in rows.columns or field.name not in optional]
+    return rows.select(*[F.col(field.name).cast(field.dataType) for field in wanted])

@@ -13,7 +13,8 @@ from pyspark.sql.types import StructType
 
 from searchlens.functions.clock import week_start
 from searchlens.sources.files import Location
-from searchlens.sources.formats import export_csv, write_table
+from searchlens.sources.formats import check_layout, export_csv, write_table
+from searchlens.sources.journal import Journal
 from searchlens.sources.schemas import SCHEMAS
 from searchlens.sources.scratch import scratch_folder
 
@@ -50,74 +51,75 @@ PARTITIONINGS = {
 
 
 class Table:
-    """A Parquet table that one job at a time may change."""
+    """A plain Parquet table that one job at a time may change.
+
+    Its journal lies inside it, so replacing the whole table also forgets which changes it has had.
+    """
 
     def __init__(self, location: Location, schema: StructType | str | None, partitioning: Partitioning | None = None):
         self.location = location
         self.schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
-        self.partitioning = partitioning
+        self.changes = Journal(location / "_changes")
+        self._partitioning = partitioning
+        self._partition_columns = [partitioning.column] if partitioning else []
         self._spark = location.spark
-        self._changes = Location(self._spark, f"{location}.changes")
-        self._staged = self._changes / "staged"
+        self._staging_path = f"{location}.staged"
 
     def read(self, partitions: Column | None = None) -> DataFrame:
         """All rows, or those of the folders that meet a condition on the partition column."""
         if self.schema is None:
             return self._spark.read.parquet(str(self.location))
         stored = StructType(list(self.schema))
-        if self.partitioning:
-            stored.add(self.partitioning.column, "string")
+        for column in self._partition_columns:
+            stored.add(column, "string")
         rows = self._spark.read.schema(stored).parquet(str(self.location))
         return (rows if partitions is None else rows.where(partitions)).select(*self.schema.names)
 
     def write(self, rows: DataFrame, mode: str = "overwrite") -> None:
         """Replace the table or append to it."""
-        columns = [self.partitioning.column] if self.partitioning else []
-        write_table(self._arranged(rows), str(self.location), mode, columns)
+        write_table(self._arranged(rows), str(self.location), mode, self._partition_columns)
         report_count(f"rows in {self.location.name}", self.read)
 
     def partitions_of(self, rows: DataFrame) -> list[str]:
         """The folders that ``rows`` belong in."""
-        return sorted(row[0] for row in rows.select(self.partitioning.value()).distinct().collect())
+        return sorted(row[0] for row in rows.select(self._partitioning.value()).distinct().collect())
 
     def read_partitions(self, partitions: Sequence[str]) -> DataFrame:
-        return self.read(F.col(self.partitioning.column).isin(list(partitions)))
+        return self.read(F.col(self._partitioning.column).isin(list(partitions)))
 
-    def rewrite(self, partitions: Sequence[str], rows: DataFrame, change_id: str | None = None) -> None:
+    def rewrite(self, partitions: Sequence[str], rows: DataFrame, key: str | None = None) -> None:
         """Make ``rows``, which may derive from the table itself, the whole content of the given folders."""
-        self._change(rows, {"id": change_id or uuid.uuid4().hex, "partitions": partitions})
+        self._change(rows, key or uuid.uuid4().hex, partitions)
 
     def append_whole(self, rows: DataFrame) -> None:
         """Append rows that the table does not hold yet and that are only valid together."""
-        self._change(rows, {"id": uuid.uuid4().hex})
-
-    def has_change(self, change_id: str) -> bool:
-        return (self._changes / f"{change_id}.json").exists()
+        self._change(rows, uuid.uuid4().hex, partitions=None)
 
     def recover(self) -> None:
         """Finish a change that was staged but interrupted."""
-        note = self._staged / "_change.json"
-        change = note.read_json() if note.exists() else None
-        if change and not self.has_change(change["id"]):
-            self._publish(change, resumed=True)
+        if key := self.changes.unfinished():
+            self._publish(key, self.changes.details(key)["partitions"], resumed=True)
 
-    def _change(self, rows: DataFrame, change: dict) -> None:
+    def _change(self, rows: DataFrame, key: str, partitions: Sequence[str] | None) -> None:
         """Stage all rows before touching the table, so that a stop at any point loses nothing."""
-        write_table(rows.select(*self.schema.names), str(self._staged))
-        (self._staged / "_change.json").create_json(change)
-        self._publish(change, resumed=False)
-
-    def _publish(self, change: dict, resumed: bool) -> None:
-        rows = self._spark.read.schema(self.schema).parquet(str(self._staged))
-        if "partitions" in change:
-            self._swap(change["partitions"], rows)
-        else:
+        check_layout(self.location, self._partition_columns)
+        if self.changes.unfinished():
+            raise RuntimeError(f"{self.location} has an interrupted change; recover it first")
+        write_table(rows.select(*self.schema.names), self._staging_path)
+        self.changes.begin(key, partitions=partitions)
+        self._publish(key, partitions, resumed=False)
+
+    def _publish(self, key: str, partitions: Sequence[str] | None, resumed: bool) -> None:
+        rows = self._spark.read.schema(self.schema).parquet(self._staging_path)
+        if partitions is None:
             report_count(f"rows added to {self.location.name}", lambda: rows)
             self.write(rows.exceptAll(self.read()) if resumed else rows, mode="append")
-        (self._changes / f"{change['id']}.json").create_json(change)
+        else:
+            self._swap(partitions, rows)
+        self.changes.finish(key)
 
     def _swap(self, partitions: Sequence[str], rows: DataFrame) -> None:
-        column = self.partitioning.column
+        column = self._partitioning.column
         filled = self.partitions_of(rows)
         if filled:
             writer = self._arranged(rows).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
@@ -128,9 +130,9 @@ class Table:
 
     def _arranged(self, rows: DataFrame) -> DataFrame:
         """Gather each folder's rows into well-sized files; a large folder is spread over many tasks."""
-        if not self.partitioning:
+        if not self._partitioning:
             return rows
-        return rows.select("*", self.partitioning.value()).hint("rebalance", self.partitioning.column)
+        return rows.select("*", self._partitioning.value()).hint("rebalance", self._partitioning.column)
 
 
 class Folder:
@@ -147,6 +149,9 @@ class Folder:
     def path(self) -> str:
         return str(self.location)
 
+    def subfolder(self, name: str) -> Folder:
+        return Folder(self.spark, str(self.location / name))
+
     def table(self, name: str, schema: StructType | str | None = None) -> Table:
         return Table(self.location / f"{name}.parquet", schema or SCHEMAS.get(name), PARTITIONINGS.get(name))
 

@@ -22,10 +22,9 @@ def index_feed(docs: DataFrame, out: Folder) -> Feed:
     added_up = dict.fromkeys(["df", "total_tf", "n_docs", "total_dl"], F.sum)
     terms = UpsertTable(out, "terms", "term STRING, df BIGINT, total_tf BIGINT", keys=["term"], merge=added_up)
     corpus = UpsertTable(out, "corpus_stats", "n_docs BIGINT, total_dl BIGINT", keys=[], merge=added_up)
-    work = Folder(out.spark, str(out.location / "work"))
 
     def store(batch: DataFrame, batch_id: int) -> None:
-        tokenized = work.write("tokenized", batch)
+        tokenized = out.subfolder("work").write("tokenized", batch)
         added = postings.append(indexing.postings_of(tokenized, stem=False), batch_id)
         lengths.append(tokenized.select("doc_id", "dl"), batch_id)
         terms.upsert(added.groupBy("term").agg(F.count("*").alias("df"), F.sum("tf").alias("total_tf")), batch_id)

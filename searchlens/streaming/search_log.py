@@ -11,6 +11,7 @@ from searchlens.operators.kpis import CLICK_TOTALS, MIN_QUERY_COUNT
 from searchlens.operators.sessions import GAP_MINUTES
 from searchlens.operators.skew import lookup
 from searchlens.plans.log_reports import read_scored
+from searchlens.sources.formats import JSON_WRITE_OPTIONS
 from searchlens.sources.schemas import SCHEMAS
 from searchlens.sources.tables import Folder
 from searchlens.streaming.batch_tables import AppendTable, UpsertTable
@@ -18,35 +19,34 @@ from searchlens.streaming.feeds import Feed, arriving, each_batch
 
 
 def _record_digest() -> Column:
-    """Equal exactly for records that agree in everything but ``seq``. JSON alone would cut times to milliseconds."""
-    content = F.struct("user_id", "query_id", "query", "query_orig", F.col("time").cast("string"), "items")
-    return F.unhex(F.sha2(F.to_json(content, {"ignoreNullFields": "false"}), 256))
+    """Equal exactly for records that agree in everything but ``seq``."""
+    content = F.struct("user_id", "query_id", "query", "query_orig", "time", "items")
+    return F.unhex(F.sha2(F.to_json(content, JSON_WRITE_OPTIONS), 256))
+
+
+def _earliest(rows: DataFrame, column: str) -> Column:
+    """The first time in a column as a literal, by which whole files of earlier batches can be skipped."""
+    return F.lit(rows.agg(F.min(column).cast("string")).first()[0]).cast("timestamp_ntz")
 
 
 def log_ingest_feed(records: DataFrame, out: Folder) -> Feed:
     """Append raw records to ``search_events`` and ``click_events``, dropping those that are delivered again."""
     searches = AppendTable(out, "search_events", f"{SCHEMAS['search_events']}, digest BINARY")
     clicked = AppendTable(out, "click_events", SCHEMAS["click_events"])
-    work = Folder(out.spark, str(out.location / "work"))
 
     def store(batch: DataFrame, batch_id: int) -> None:
         distinct = batch.groupBy(*batch.drop("seq").columns).agg(F.min("seq").alias("event_id"))
-        # A copy has the time of its original, so files that end before this batch begins are skipped.
-        recent = F.col("ts").isNull() | (F.col("ts") >= _earliest(batch, "time"))
-        seen = searches.read(before=batch_id).where(recent).select("digest")
-        fresh = work.write("fresh_records", distinct.withColumn("digest", _record_digest()).join(seen, "digest", "left_anti"))
-        clicked.append(ingest.click_rows(fresh), batch_id)
-        searches.append(ingest.search_rows(fresh, "digest"), batch_id)
+        distinct = out.subfolder("work").write("distinct_records", distinct.withColumn("digest", _record_digest()))
+        # A copy has the time of its original. Narrowing the history to the batch's digests keeps it out of a shuffle.
+        recent = F.col("ts").isNull() | (F.col("ts") >= _earliest(distinct, "time"))
+        seen = searches.read(before=batch_id).where(recent).join(distinct, "digest", "left_semi")
+        stored = searches.append(ingest.search_rows(distinct.join(seen, "digest", "left_anti"), "digest"), batch_id)
+        clicked.append(ingest.click_rows(distinct.join(stored, "event_id", "left_semi")), batch_id)
 
     writer = each_batch(records, out, "log_ingest", store)
     return Feed(writer, lambda: clicks.with_click_counts(searches.read().drop("digest"), clicked.read()))
 
 
-def _earliest(rows: DataFrame, column: str) -> Column:
-    """A batch's first time as a literal, which Parquet statistics can be checked against."""
-    return F.lit(rows.agg(F.min(column).cast("string")).first()[0]).cast("timestamp_ntz")
-
-
 def stream_log_ingest(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
     """Load arriving ``query_log`` files without their redelivered records; return the searches with click counts."""
     out = Folder(spark, output_dir)
@@ -80,7 +80,6 @@ def sessions_feed(records: DataFrame, out: Folder, gap_minutes: int = GAP_MINUTE
         keys=bounds,
     )
     texts = AppendTable(out, "session_texts", "user_id STRING, cell BIGINT, query_norm STRING")
-    work = Folder(out.spark, str(out.location / "work"))
 
     def current(before: int | None = None) -> DataFrame:
         return table.read(before).where(~F.col("superseded")).drop("superseded")
@@ -91,7 +90,7 @@ def sessions_feed(records: DataFrame, out: Folder, gap_minutes: int = GAP_MINUTE
         any_click = F.max("has_click").alias("has_click")
         cells = sessions.activity_cells(batch, gap_minutes, F.count("*").alias("n_queries"), any_click)
         changed = sessions.absorb_cells(within_reach, cells, gap_minutes, F.sum("n_queries").alias("n_queries"), any_click)
-        changed = work.write("changed_sessions", changed)
+        changed = out.subfolder("work").write("changed_sessions", changed)
 
         covered = F.sequence(time_cell("session_start", gap_minutes), time_cell("session_end", gap_minutes))
         known = texts.read(before=batch_id + 1).where(F.col("cell") >= time_cell(_earliest(changed, "session_start"), gap_minutes))

@@ -8,7 +8,7 @@ import pytest
 
 from searchlens.operators import sessions
 from searchlens.plans import log_loading, log_loading_sql, log_reports, log_reports_sql
-from searchlens.sources.deliveries import delivery_fingerprint
+from searchlens.sources.journal import delivery_key
 from searchlens.sources.tables import Folder, Table
 from tests.support import Stop, assert_matches_sql, assert_same_rows, at, frame, sql_rows, stopping, table_rows, write_tables
 
@@ -70,7 +70,7 @@ def test_each_delivery_continues_after_the_highest_id_of_either_table(spark, tmp
 def test_a_fingerprint_follows_content_and_not_order(spark, awkward):
     records = awkward["query_log"]
     variants = [records, random.Random(0).sample(records, len(records)), records[1:]]
-    same, shuffled, shorter = (delivery_fingerprint(frame(spark, "query_log", rows)) for rows in variants)
+    same, shuffled, shorter = (delivery_key(frame(spark, "query_log", rows)) for rows in variants)
     assert same == shuffled != shorter
 
 

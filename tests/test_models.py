@@ -7,6 +7,7 @@ from statistics import fmean
 
 import pytest
 
+from searchlens.models.logistic import LogisticModel
 from searchlens.plans import learning, log_reports_sql, review
 from tests import brute_force
 from tests.support import assert_same_rows, at, report_rows, rows_of, sql_rows, table_rows, write_tables
@@ -65,6 +66,19 @@ def test_the_click_model_does_not_see_later_clicks(spark, awkward, awkward_dir,
     assert seeing and seeing == pytest.approx(blind) and all(0 < chance < 1 for chance in seeing.values())
 
 
+def test_a_saved_click_model_predicts_what_the_fresh_one_did(spark, awkward_dir, out):
+    fresh = set(rows_of(learning.expected_click_model(spark, awkward_dir, out, train_before=date(2024, 3, 25))))
+    assert fresh and fresh < set(rows_of(learning.apply_click_model(spark, awkward_dir, model_dir=out)))
+
+
+@pytest.mark.parametrize("label", [0, 1])
+def test_a_regression_on_a_single_label_still_gives_proper_probabilities(spark, label):
+    examples = spark.range(5).selectExpr("array(double(id)) AS features", f"{label} AS label")
+    model = LogisticModel.from_table(LogisticModel.fit(examples, "label", ["x"]).as_table(spark))
+    [(chance,)] = rows_of(examples.select(model.probability()).distinct())
+    assert 0 < chance < 1 and round(chance) == label
+
+
 def rankings_of(rows):
     lists = defaultdict(list)
     for query_id, _, doc_id in sorted(rows):

@@ -8,7 +8,7 @@ from searchlens.plans import housekeeping
 from searchlens.sources import formats, scratch
 from searchlens.sources.files import Location
 from searchlens.sources.tables import Folder, Table
-from tests.support import Stop, assert_same_rows, at, frame, report_rows, stopping
+from tests.support import Stop, assert_same_rows, at, frame, report_rows, stopping, write_tables
 
 # Made-up texts that a careless CSV writer would change.
 TRICKY_TEXTS = [None, "", " padded ", "a,b", 'say "hi"', "two\nlines", "old\r\nlines", "cr\ronly", "back\\", '\\"', "#1", "é😀"]
@@ -56,9 +56,9 @@ def test_a_rewrite_that_stops_with_a_folder_half_replaced_is_finished_on_reopeni
     with stopping(monkeypatch, Table, "_swap"), pytest.raises(Stop):
         table.rewrite(["2024-03-04"], doubled, "doubling")
     formats.write_table(frame(spark, "sessions", []), f"{out}/sessions.parquet/end_week=2024-03-04")
-    assert not table.has_change("doubling")
+    assert not table.changes.is_finished("doubling")
     assert_same_rows(reopen(spark, out).read(), [(*WEEK_1[:3], 4), WEEK_2, WEEK_3])
-    assert table.has_change("doubling")
+    assert table.changes.is_finished("doubling")
 
 
 @pytest.mark.parametrize("after", [False, True])
@@ -69,6 +69,29 @@ def test_an_append_that_stops_is_finished_exactly_once(spark, table, out, monkey
     assert_same_rows(reopen(spark, out).read(), [WEEK_1, WEEK_2, WEEK_3, added])
 
 
+def test_a_file_or_a_foreign_folder_is_never_replaced(spark, awkward, tmp_path):
+    folder, rows = Folder(spark, write_tables(tmp_path, qrels=awkward["qrels"])), frame(spark, "qrels", [])
+    (tmp_path / "report.csv").mkdir()
+    (tmp_path / "report.csv" / "thesis.txt").touch()
+    for replace in (lambda: folder.write("qrels", rows), lambda: folder.export("report", rows)):
+        with pytest.raises(FileExistsError, match="did not write"):
+            replace()
+    assert_same_rows(folder.read("qrels"), awkward["qrels"])
+
+
+def test_a_table_that_is_laid_out_differently_is_not_corrected_in_place(spark, out):
+    rows = frame(spark, "sessions", [WEEK_1, WEEK_2])
+    rows.write.parquet(f"{out}/sessions.parquet")
+    with pytest.raises(FileExistsError, match="did not write"):
+        reopen(spark, out).rewrite(["2024-03-04"], rows.limit(1))
+
+
+def test_replacing_a_table_forgets_its_changes(spark, table):
+    table.rewrite(["2024-03-04"], frame(spark, "sessions", [WEEK_1]), "first")
+    table.write(frame(spark, "sessions", [WEEK_2]))
+    assert not table.changes.is_finished("first")
+
+
 def test_a_note_is_never_overwritten(spark, out):
     note = Location(spark, out) / "note.json"
     note.create_json({"text": "é"})

@@ -14,7 +14,7 @@ from tests.support import assert_matches_sql, assert_same_rows, at, frame, stopp
 
 # Job, the tables that arrive, its SQL, and the table that a batch writes last.
 STREAMS = [
-    (search_log.stream_log_ingest, ["query_log"], search_log_sql.DISTINCT_SEARCHES, "search_events"),
+    (search_log.stream_log_ingest, ["query_log"], search_log_sql.DISTINCT_SEARCHES, "click_events"),
     (search_log.stream_daily_query_kpis, ["query_log"], search_log_sql.STREAM_DAILY_QUERY_KPIS, "daily_query_kpis"),
     (search_log.stream_sessions, ["query_log"], search_log_sql.STREAM_SESSIONS, "sessions"),
     (search_log.stream_click_features, ["search_events", "click_events"], search_log_sql.STREAM_CLICK_FEATURES, "click_features"),
