@@ -83,9 +83,10 @@ def build_parser() -> argparse.ArgumentParser:
     commands = parser.add_subparsers(dest="job", required=True, metavar="JOB")
     for name, job in all_jobs().items():
         description = inspect.getdoc(job)
-        command = commands.add_parser(name, help=description.splitlines()[0].replace("%", "%%"), description=description)
+        summary = description.splitlines()[0].replace("%", "%%")
+        command = commands.add_parser(name, help=summary, description=description)
         command.add_argument("source_dir", metavar="SOURCE", help="folder of the input tables")
-        command.add_argument("output_dir", metavar="OUTPUT", help="folder for the tables and reports that the job writes")
+        command.add_argument("output_dir", metavar="OUTPUT", help="folder for the tables and reports")
         parameters, hints = inspect.signature(job).parameters, typing.get_type_hints(job)
         if "output_dir" not in parameters:
             command.add_argument("--csv", action="store_true", help="also export the result as CSV")

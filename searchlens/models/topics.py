@@ -74,5 +74,6 @@ def topic_summary(topics: DataFrame, days: DataFrame) -> DataFrame:
     sizes = topics.groupBy("topic").agg(F.count("*").alias("n_texts"), total("q_count").alias("n_searches"))
     rates = days.groupBy("topic").agg((F.sum("n_clicked") / F.sum("queries")).alias("ctr"))
     worst = top_per_group(days.where(F.col("excess_clicks") < 0), ["topic"], ["excess_clicks", "day"], 1)
-    worst = worst.select("topic", F.col("day").alias("worst_day"), (-F.col("excess_clicks")).alias("clicks_lost_that_day"))
+    lost = -F.col("excess_clicks")
+    worst = worst.select("topic", F.col("day").alias("worst_day"), lost.alias("clicks_lost_that_day"))
     return sizes.join(rates, "topic", "left").join(worst, "topic", "left")

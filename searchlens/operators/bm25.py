@@ -38,10 +38,13 @@ def _postings_for(index: TextIndex, asked: DataFrame) -> DataFrame:
     return postings.withColumn("relative_length", F.col("dl") / index.statistic("avgdl"))
 
 
-def bm25_ranker(index: TextIndex, queries: DataFrame, k1: float = K1, b: float = B, tuning: Tuning = Tuning()) -> Ranker:
+def bm25_ranker(
+    index: TextIndex, queries: DataFrame, k1: float = K1, b: float = B, tuning: Tuning = Tuning()
+) -> Ranker:
     """Prepare to rank the index for queries given as (query_id, text)."""
     asked = query_terms(index, queries)
-    return ranker_for(asked, _postings_for(index, asked).select("term", "doc_id", "df", _weight(k1, b).alias("weight")), tuning)
+    weights = _postings_for(index, asked).select("term", "doc_id", "df", _weight(k1, b).alias("weight"))
+    return ranker_for(asked, weights, tuning)
 
 
 def bm25_scores(index: TextIndex, queries: DataFrame, k1: float = K1, b: float = B) -> DataFrame:
@@ -69,7 +72,11 @@ def setting_list(settings: Sequence[tuple[float, float]]) -> Column:
 
 
 def retrieve_with_settings(
-    index: TextIndex, queries: DataFrame, settings: Sequence[tuple[float, float]], topk: int = 10, tuning: Tuning = Tuning()
+    index: TextIndex,
+    queries: DataFrame,
+    settings: Sequence[tuple[float, float]],
+    topk: int = 10,
+    tuning: Tuning = Tuning(),
 ) -> DataFrame:
     """Top lists under each (k1, b) of ``settings``, from one pass over the postings."""
     asked = query_terms(index, queries)

@@ -49,7 +49,8 @@ def reach_by_period(sketches: DataFrame) -> DataFrame:
     def level(name: str, start: Column) -> DataFrame:
         return sketches.groupBy(F.lit(name).alias("level"), start.alias("period_start")).agg(*_merged_reach())
 
-    overall = sketches.agg(F.lit("all").alias("level"), F.lit(None).cast("date").alias("period_start"), *_merged_reach())
+    no_start = F.lit(None).cast("date")
+    overall = sketches.agg(F.lit("all").alias("level"), no_start.alias("period_start"), *_merged_reach())
     return level("day", F.col("day")).unionByName(level("week", week_start("day"))).unionByName(overall)
 
 
@@ -70,7 +71,7 @@ def frequent_failures(scored: DataFrame, min_share: float = 0.002) -> DataFrame:
 
 
 def session_duration_quantiles(scored: DataFrame, gap_minutes: int = GAP_MINUTES) -> DataFrame:
-    """Weekly percentiles of the seconds that sessions of two or more distinct searches last, with and without a click."""
+    """Weekly percentiles of the seconds that sessions of several distinct searches last, with or without a click."""
     first_id, last_id, has_click = F.min("first_id"), F.max("last_id"), F.max("has_click")
     searches = attributable(scored).withColumns({"first_id": F.col("event_id"), "last_id": F.col("event_id")})
     measures = [first_id.alias("first_id"), last_id.alias("last_id"), has_click.alias("has_click")]

@@ -166,7 +166,8 @@ def compare_retrieval_runs(candidates: DataFrame, qrels: DataFrame, k: int = CUT
     diffs = for_each(outcomes, pairs).groupBy(*pairs.columns, diff.alias("diff")).agg(F.sum("count").alias("n"))
 
     diff, n, pair = F.col("diff"), F.col("n"), Window.partitionBy(*pairs.columns)
-    diffs = pairs.join(diffs, pairs.columns, "left").withColumn("mean", F.sum(diff * n).over(pair) / F.sum(n).over(pair))
+    mean = F.sum(diff * n).over(pair) / F.sum(n).over(pair)
+    diffs = pairs.join(diffs, pairs.columns, "left").withColumn("mean", mean)
     variance = F.try_divide(F.sum(n * (diff - F.col("mean")) ** 2), F.sum(n) - 1)
     return diffs.groupBy(*pairs.columns).agg(
         total(n).alias("n_queries"),

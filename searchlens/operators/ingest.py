@@ -52,7 +52,8 @@ def _with_record(lines: DataFrame) -> DataFrame:
     schema = f"pair ARRAY<STRUCT<{SCHEMAS['query_log']}, _seal BIGINT>>, misfit STRING"
     seal = F.xxhash64("line")
     text = F.concat(F.lit('{"pair":['), "line", F.lit(',{"_seal":'), seal.cast("string"), F.lit("}]}"))
-    parsed = lines.withColumn("parsed", F.from_json(text, schema, {**JSON_READ_OPTIONS, "columnNameOfCorruptRecord": "misfit"}))
+    options = {**JSON_READ_OPTIONS, "columnNameOfCorruptRecord": "misfit"}
+    parsed = lines.withColumn("parsed", F.from_json(text, schema, options))
     intact = F.col("parsed.misfit").isNull() & (F.get("parsed.pair", 1)["_seal"] == seal)
     return parsed.select("line", F.when(intact, F.get("parsed.pair", 0).dropFields("_seal")).alias("record"))
 

@@ -10,7 +10,6 @@ from searchlens.operators.indexing import with_word_overlap
 from searchlens.operators.judging import RUN
 from searchlens.operators.labels import PAIR, with_positive_flag
 from searchlens.operators.review import offers, outcomes_of, pooled_documents
-from searchlens.operators.skew import lookup
 
 
 def slot_position_bias(picks: DataFrame, pools: DataFrame, qrels: DataFrame) -> DataFrame:

@@ -76,7 +76,8 @@ def parse_responses(responses: DataFrame) -> DataFrame:
     """Add ``raw_slots``, the integers under the key "slots", and ``parse_ok``. One bad element voids the whole list."""
     parsed = responses.withColumn("raw_slots", integer_list(json_object("response"), "slots"))
     readable = F.coalesce(F.forall("raw_slots", lambda number: number.isNotNull()), F.lit(False))
-    return parsed.withColumns({"parse_ok": readable, "raw_slots": F.when(readable, F.col("raw_slots")).otherwise(F.array())})
+    all_or_nothing = F.when(readable, F.col("raw_slots")).otherwise(F.array())
+    return parsed.withColumns({"parse_ok": readable, "raw_slots": all_or_nothing})
 
 
 def repair_slots(parsed: DataFrame) -> DataFrame:

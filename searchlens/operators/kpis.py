@@ -74,9 +74,9 @@ def _cells_with_totals(scored: DataFrame, gap_minutes: int) -> DataFrame:
     """Cells of all searches. Of a user's undated searches, only the first still belongs to a dated session."""
     first_undated = F.min(F.when(F.col("ts").isNull(), F.struct("event_id", "has_click", "query_norm")))
     cells = activity_cells(scored, gap_minutes, *click_totals(), *behaviour_of_searches(), first_undated.alias("tail"))
-    overrides = {"has_click": "tail.has_click", "least_query": "tail.query_norm", "greatest_query": "tail.query_norm"}
-    undated = F.col("cell").isNull()
-    return cells.withColumns({own: F.when(undated, F.col(tail)).otherwise(F.col(own)) for own, tail in overrides.items()})
+    undated, tail = F.col("cell").isNull(), F.col("tail")
+    of_tail = {"has_click": tail.has_click, "least_query": tail.query_norm, "greatest_query": tail.query_norm}
+    return cells.withColumns({name: F.when(undated, value).otherwise(F.col(name)) for name, value in of_tail.items()})
 
 
 def daily_kpis(scored: DataFrame, gap_minutes: int = GAP_MINUTES) -> DataFrame:

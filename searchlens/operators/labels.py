@@ -43,7 +43,8 @@ def with_positive_flag(rows: DataFrame, qrels: DataFrame) -> DataFrame:
 
 
 def label_counts(qrels: DataFrame, *keys: str) -> DataFrame:
-    return qrels.groupBy(*keys).agg(F.count("*").alias("n_labels"), F.count_if(F.col("relevance") > 0).alias("n_positive"))
+    n_positive = F.count_if(F.col("relevance") > 0)
+    return qrels.groupBy(*keys).agg(F.count("*").alias("n_labels"), n_positive.alias("n_positive"))
 
 
 def _list_problems(subjects: DataFrame, problems: dict[str, Column]) -> DataFrame:
@@ -76,6 +77,7 @@ def collection_integrity_audit(docs: DataFrame, queries: DataFrame, qrels: DataF
 
 def likely_missing_labels(qrels: DataFrame, picks: DataFrame, min_models: int = 2) -> DataFrame:
     """Positive labels for the pairs that several models picked and no human judged, with their ``n_models``."""
-    agreed = picks.groupBy(*PAIR).agg(F.count_distinct("model").alias("n_models")).where(F.col("n_models") >= min_models)
+    picked = picks.groupBy(*PAIR).agg(F.count_distinct("model").alias("n_models"))
+    agreed = picked.where(F.col("n_models") >= min_models)
     unjudged = agreed.join(qrels.select(*PAIR).distinct(), PAIR, "left_anti")
     return unjudged.select(*PAIR, F.lit(1).alias("relevance"), F.lit("judge").alias("iteration"), "n_models")

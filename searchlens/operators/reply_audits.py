@@ -54,7 +54,8 @@ def _citations(answers: DataFrame) -> DataFrame:
     objects = answers.withColumn("object", json_object("response")).where(F.col("object").isNotNull())
     said = F.lower(string_field("object", "verdict"))
     quote = F.nullif(squeeze(string_field("object", "quote")), F.lit(""))
-    return objects.select("reply_id", "query_id", F.when(said.isin(*VERDICTS), said).alias("verdict"), quote.alias("quote"))
+    verdict = F.when(said.isin(*VERDICTS), said)
+    return objects.select("reply_id", "query_id", verdict.alias("verdict"), quote.alias("quote"))
 
 
 def _places_by_word(pooled: DataFrame, quotes: DataFrame, texts: DataFrame) -> DataFrame:
@@ -67,7 +68,8 @@ def _places_by_word(pooled: DataFrame, quotes: DataFrame, texts: DataFrame) -> D
     longest = F.array_max(F.transform(inner_words, lambda word: F.struct(F.length(word), word.alias("word")))).word
     distinct_texts = lookup(pooled, texts, "doc_id", "inner").groupBy("query_id", "text")
     distinct_texts = distinct_texts.agg(F.min_by("doc_id", "slot").alias("doc_id"), F.min("slot").alias("slot"))
-    words = distinct_texts.select(*PAIR, "slot", F.explode(F.array_union(F.split("text", " "), F.lit([""]))).alias("word"))
+    keys = F.array_union(F.split("text", " "), F.lit([""]))
+    words = distinct_texts.select(*PAIR, "slot", F.explode(keys).alias("word"))
     return lookup(words, quotes.withColumn("word", or_empty(longest)), ["query_id", "word"], "inner").drop("word")
 
 

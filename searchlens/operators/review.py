@@ -29,7 +29,9 @@ def pooled_documents(pools: DataFrame) -> DataFrame:
 
 def _outcome() -> Column:
     positive, picked = F.col("positive"), F.col("picked")
-    return F.when(positive & picked, "both").when(positive, "human_only").when(picked, "judge_only").otherwise("neither")
+    return (
+        F.when(positive & picked, "both").when(positive, "human_only").when(picked, "judge_only").otherwise("neither")
+    )
 
 
 def outcomes_of(documents: DataFrame, picks: DataFrame, qrels: DataFrame) -> DataFrame:
@@ -40,7 +42,7 @@ def outcomes_of(documents: DataFrame, picks: DataFrame, qrels: DataFrame) -> Dat
 def slot_outcomes(items: DataFrame, run_picks: DataFrame, qrels: DataFrame) -> DataFrame:
     """The outcome of every slot that one run was shown, so a document in two slots can have two outcomes."""
     chosen = run_picks.select("query_id", "slot", F.lit(True).alias("picked"))
-    slots = with_positive_flag(items.select("query_id", "slot", "doc_id"), qrels).join(chosen, ["query_id", "slot"], "left")
+    slots = with_positive_flag(items, qrels).join(chosen, ["query_id", "slot"], "left")
     return slots.fillna(False, ["picked"]).select("query_id", "slot", "doc_id", _outcome().alias("outcome"))
 
 
@@ -65,7 +67,11 @@ def judge_recall_per_query(picks: DataFrame, qrels: DataFrame) -> DataFrame:
 
 
 def _agreement() -> list[Column]:
-    return [F.count("*").alias("n_picks"), F.count_if("positive").alias("n_agreed"), share(F.col("positive")).alias("agreement")]
+    return [
+        F.count("*").alias("n_picks"),
+        F.count_if("positive").alias("n_agreed"),
+        share(F.col("positive")).alias("agreement"),
+    ]
 
 
 def judge_agreement(picks: DataFrame, qrels: DataFrame, pools: DataFrame) -> DataFrame:
@@ -86,7 +92,8 @@ def padding_effect(picks: DataFrame, qrels: DataFrame) -> DataFrame:
 
 def single_positive_queries(qrels: DataFrame) -> DataFrame:
     """The queries with exactly one positive label row, and its document."""
-    counted = relevant_pairs(qrels).groupBy("query_id").agg(F.count("*").alias("n"), F.min("doc_id").alias("qrels_doc_id"))
+    queries = relevant_pairs(qrels).groupBy("query_id")
+    counted = queries.agg(F.count("*").alias("n"), F.min("doc_id").alias("qrels_doc_id"))
     return counted.where(F.col("n") == 1).drop("n")
 
 

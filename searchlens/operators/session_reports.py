@@ -62,7 +62,9 @@ def session_gap_sensitivity(scored: DataFrame, gaps: Sequence[int] = GAP_CHOICES
     gaps = sorted(set(gaps))
     cells = activity_cells(attributable(scored), gaps[0], *behaviour_of_searches())
     cells = cells.withColumns({f"opens_{gap}": opens_session(gap) for gap in gaps})
-    numbers = [F.struct(F.lit(gap).alias("gap_minutes"), sessions_so_far(f"opens_{gap}").alias("session_no")) for gap in gaps]
+    numbers = [
+        F.struct(F.lit(gap).alias("gap_minutes"), sessions_so_far(f"opens_{gap}").alias("session_no")) for gap in gaps
+    ]
     per_gap = cells.withColumn("numbers", F.array(*numbers)).select("*", F.inline("numbers"))
     sessions = per_gap.groupBy("user_id", "gap_minutes", "session_no").agg(*behaviour_of_cells())
     measured = sessions.groupBy("gap_minutes").agg(

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from searchlens.functions.clock import minutes, time_cell
 from searchlens.operators.clicks import with_clicks
 from searchlens.operators.skew import by_group_size, lookup, number_per_group, salted_lookup
+from searchlens.sources.scratch import materialize
 
 GAP_MINUTES = 30
 
@@ -146,7 +147,7 @@ def describe_sessions(scored_sessions: DataFrame) -> DataFrame:
 
 
 def session_metrics(searches: DataFrame, clicks: DataFrame, gap_minutes: int = GAP_MINUTES) -> DataFrame:
-    """``describe_sessions`` straight from the stored log. For ordinary users one shuffle serves window and aggregate."""
+    """``describe_sessions`` straight from the stored log. For ordinary users, window and aggregate share a shuffle."""
 
     def ordinary(part: DataFrame) -> DataFrame:
         return describe_sessions(_name_sessions(_number_ordinary_users(with_clicks(part, clicks), gap_minutes)))

@@ -135,7 +135,8 @@ def _sorted_ranges(rows: DataFrame, keys: Order) -> DataFrame:
     Range bounds are sampled, so they are only stable once the result is stored.
     """
     ordered = rows.repartitionByRange(*keys).sortWithinPartitions(*keys)
-    return materialize(ordered.withColumns({"_range": F.spark_partition_id(), "_place": F.monotonically_increasing_id()}))
+    position = {"_range": F.spark_partition_id(), "_place": F.monotonically_increasing_id()}
+    return materialize(ordered.withColumns(position))
 
 
 def _ranges_of_hot_groups(rows: DataFrame, group: Sequence[str], order: Order) -> DataFrame:

@@ -22,7 +22,9 @@ def ingest_docs(spark: SparkSession, source_dir: str, file_format: str = "parque
     return ingest.ingest_docs(_read_raw(spark, source_dir, "corpus_docs", file_format))
 
 
-def ingest_queries(spark: SparkSession, source_dir: str, split: str = "test", file_format: str = "parquet") -> DataFrame:
+def ingest_queries(
+    spark: SparkSession, source_dir: str, split: str = "test", file_format: str = "parquet"
+) -> DataFrame:
     """The claims of one split."""
     return ingest.ingest_queries(_read_raw(spark, source_dir, "eval_queries", file_format), split)
 
@@ -33,9 +35,13 @@ def ingest_qrels(spark: SparkSession, source_dir: str, split: str = "test", file
 
 
 def load_eval_collection(
-    spark: SparkSession, source_dir: str, output_dir: str | None = None, split: str = "test", file_format: str = "parquet"
+    spark: SparkSession,
+    source_dir: str,
+    output_dir: str | None = None,
+    split: str = "test",
+    file_format: str = "parquet",
 ) -> DataFrame:
-    """Replace the working tables ``docs``, ``queries`` and ``qrels`` with the corpus and one split; return them stacked.
+    """Replace the tables ``docs``, ``queries`` and ``qrels`` with the corpus and one split; return them stacked.
 
     The sources are named for their format: ``NAME.parquet``, ``NAME.jsonl`` or ``NAME.tsv``.
     """
@@ -61,7 +67,8 @@ def positive_counts(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def collection_integrity_audit(spark: SparkSession, source_dir: str) -> DataFrame:
     """List the defects of the collection that silently distort pools and metrics."""
-    return labels.collection_integrity_audit(*Folder(spark, source_dir).read_all("corpus_docs", "eval_queries", "qrels"))
+    tables = Folder(spark, source_dir).read_all("corpus_docs", "eval_queries", "qrels")
+    return labels.collection_integrity_audit(*tables)
 
 
 def expand_qrels(spark: SparkSession, source_dir: str, output_dir: str | None = None, min_models: int = 2) -> DataFrame:

@@ -24,7 +24,8 @@ POSITIVE_COUNTS = f"""
 
 COLLECTION_INTEGRITY_AUDIT = """
     WITH pairs AS (
-        SELECT query_id, doc_id, count(*) AS n_labels, count(*) FILTER (relevance > 0) AS n_positive FROM qrels GROUP BY ALL
+        SELECT query_id, doc_id, count(*) AS n_labels, count(*) FILTER (relevance > 0) AS n_positive
+        FROM qrels GROUP BY ALL
     ), claims AS (
         SELECT query_id, text, count(relevance) AS n_labels, count(*) FILTER (relevance > 0) AS n_positive
         FROM eval_queries LEFT JOIN qrels USING (query_id) GROUP BY ALL
@@ -44,4 +45,5 @@ MISSING_LABELS = """(
 
 EXPAND_QRELS = f"""
     SELECT *, NULL::BIGINT AS n_models FROM qrels
-    UNION ALL SELECT query_id, doc_id, 1, 'judge', split, n_models FROM {MISSING_LABELS} JOIN eval_queries USING (query_id)"""
+    UNION ALL SELECT query_id, doc_id, 1, 'judge', split, n_models
+    FROM {MISSING_LABELS} JOIN eval_queries USING (query_id)"""

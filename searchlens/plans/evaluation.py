@@ -24,19 +24,25 @@ def _runs_and_labels(spark: SparkSession, source_dir: str) -> list[DataFrame]:
     return Folder(spark, source_dir).read_all("candidate_runs", "qrels")
 
 
-def retrieval_hits(spark: SparkSession, source_dir: str, retriever: str = DEFAULT_RETRIEVER, k: int = CUTOFF) -> DataFrame:
+def retrieval_hits(
+    spark: SparkSession, source_dir: str, retriever: str = DEFAULT_RETRIEVER, k: int = CUTOFF
+) -> DataFrame:
     """Per claim with a positive: how many it has, how many one retriever finds in its top ``k``, and how high."""
     source = Folder(spark, source_dir)
     return evaluation.retrieval_hits(read_run(source, retriever), source.read("qrels"), k)
 
 
-def eval_per_query(spark: SparkSession, source_dir: str, retriever: str = DEFAULT_RETRIEVER, k: int = CUTOFF) -> DataFrame:
+def eval_per_query(
+    spark: SparkSession, source_dir: str, retriever: str = DEFAULT_RETRIEVER, k: int = CUTOFF
+) -> DataFrame:
     """One retriever's recall and reciprocal rank per claim, in numeric id order."""
     per_query = evaluation.eval_per_query(retrieval_hits(spark, source_dir, retriever, k), k)
     return per_query.drop("best_rank").orderBy(*numeric_id_order("query_id"))
 
 
-def eval_summary(spark: SparkSession, source_dir: str, retriever: str = DEFAULT_RETRIEVER, k: int = CUTOFF) -> DataFrame:
+def eval_summary(
+    spark: SparkSession, source_dir: str, retriever: str = DEFAULT_RETRIEVER, k: int = CUTOFF
+) -> DataFrame:
     """One retriever's mean recall and mean reciprocal rank."""
     return evaluation.eval_summary(evaluation.eval_per_query(retrieval_hits(spark, source_dir, retriever, k), k), k)
 
@@ -49,7 +55,11 @@ def store_evaluation(candidates: DataFrame, qrels: DataFrame, out: Folder, k: in
 
 
 def evaluate_retrieval(
-    spark: SparkSession, source_dir: str, output_dir: str | None = None, retriever: str = DEFAULT_RETRIEVER, k: int = CUTOFF
+    spark: SparkSession,
+    source_dir: str,
+    output_dir: str | None = None,
+    retriever: str = DEFAULT_RETRIEVER,
+    k: int = CUTOFF,
 ) -> DataFrame:
     """Score one retriever's top ``k``, write the per-query and summary reports, and return the per-query one."""
     source = Folder(spark, source_dir)

@@ -60,7 +60,8 @@ LABEL_COVERAGE = """
     GROUP BY source, rank WINDOW so_far AS (PARTITION BY source ORDER BY rank)"""
 
 _EXPANDED = f"""(
-    SELECT * FROM {POSITIVES} UNION ALL SELECT query_id, doc_id FROM {MISSING_LABELS} SEMI JOIN {POSITIVES} USING (query_id))"""
+    SELECT * FROM {POSITIVES}
+    UNION ALL SELECT query_id, doc_id FROM {MISSING_LABELS} SEMI JOIN {POSITIVES} USING (query_id))"""
 
 REEVALUATE_WITH_EXPANDED_LABELS = f"""
     SELECT source, b.n_queries, b.avg_recall AS recall_before, a.avg_recall AS recall_after,
@@ -74,15 +75,15 @@ GRADED_RETRIEVAL_METRICS = """
         SELECT source, query_id, list(coalesce(grade, 0) ORDER BY rank, doc_id) FILTER (rank >= 1)[:10] AS found
         FROM candidate_runs LEFT JOIN grades USING (query_id, doc_id) GROUP BY ALL
     ), scores AS (
-        SELECT source,
-               list_sum([g / log2(i + 1) FOR g, i IN found]) / list_sum([g / log2(i + 1) FOR g, i IN ideal[:10]]) AS ndcg,
+        SELECT source, (SELECT count(*) FROM best) AS n_queries, list_sum([g / log2(i + 1) FOR g, i IN found]) AS dcg,
+               dcg / list_sum([g / log2(i + 1) FOR g, i IN ideal[:10]]) AS ndcg,
                list_sum([len([h FOR h IN found[:i] IF h > 0]) * sign(g) / i FOR g, i IN found]) / len(ideal) AS ap,
                len([g FOR g IN found IF g > 0]) / 10 AS precision
         FROM lists LEFT JOIN best USING (query_id)
     )
-    SELECT source, (SELECT count(*) FROM best) AS n_queries, sum(coalesce(ndcg, 0)) / n_queries AS ndcg_at_10,
+    SELECT source, n_queries, sum(coalesce(ndcg, 0)) / n_queries AS ndcg_at_10,
            sum(coalesce(ap, 0)) / n_queries AS map_at_10, sum(coalesce(precision, 0)) / n_queries AS precision_at_10
-    FROM scores GROUP BY source"""
+    FROM scores GROUP BY source, n_queries"""
 
 RETRIEVERS_UNDER_JUDGES = f"""
     WITH claims AS (

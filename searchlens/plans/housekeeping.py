@@ -29,7 +29,11 @@ def table_counts(spark: SparkSession, source_dir: str, tables: Sequence[str] = A
 
 
 def copy_table(
-    spark: SparkSession, source_dir: str, output_dir: str | None = None, table: str = "search_events", append: bool = False
+    spark: SparkSession,
+    source_dir: str,
+    output_dir: str | None = None,
+    table: str = "search_events",
+    append: bool = False,
 ) -> DataFrame:
     """Refresh the output folder's copy of a table, or append to it, and return the copy."""
     copy = Folder(spark, output_dir).table(table)

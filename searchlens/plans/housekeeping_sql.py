@@ -1,6 +1,8 @@
 """What the jobs of ``housekeeping`` return, in DuckDB SQL."""
 
-_WITH_QUERIES = ("search_events", "click_events", "eval_queries", "qrels", "candidate_runs", "judge_pools", "judge_picks")
+_WITH_QUERIES = (
+    "search_events", "click_events", "eval_queries", "qrels", "candidate_runs", "judge_pools", "judge_picks"
+)
 
 TABLE_COUNTS = " UNION ALL ".join(
     [

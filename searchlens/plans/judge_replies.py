@@ -38,7 +38,8 @@ def picks_from_replies(spark: SparkSession, source_dir: str) -> DataFrame:
     """The documents that each run's last answer per claim amounts to after repair."""
     source = Folder(spark, source_dir)
     shown, demands = read_pool_shapes(source)
-    return judging.judge_picks(judging.repaired_answers(judging.latest_answers(source.read("judge_replies")), demands), shown)
+    answers = judging.latest_answers(source.read("judge_replies"))
+    return judging.judge_picks(judging.repaired_answers(answers, demands), shown)
 
 
 def padding_effect(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -62,4 +63,5 @@ def pending_judge_work(spark: SparkSession, source_dir: str) -> DataFrame:
 def verify_cited_evidence(spark: SparkSession, source_dir: str, prompt_v: str = "v3") -> DataFrame:
     """Check whether the sentence that a judge cites for its verdict really stands in one of the pooled abstracts."""
     replies, pools, docs = Folder(spark, source_dir).read_all("judge_replies", "judge_pools", "corpus_docs")
-    return reply_audits.verify_cited_evidence(judging.answered(replies.where(F.col("prompt_v") == prompt_v)), pools, docs)
+    answers = judging.answered(replies.where(F.col("prompt_v") == prompt_v))
+    return reply_audits.verify_cited_evidence(answers, pools, docs)

@@ -5,9 +5,11 @@ from searchlens.plans.pooling_sql import stripped
 
 SHOWN = "(SELECT query_id, slot, doc_id FROM judge_pools SEMI JOIN corpus_docs USING (doc_id))"
 DEMANDS = f"""(
-    SELECT query_id, n_rel, count(*)::INT AS pool_size FROM {SHOWN} JOIN {POSITIVES_PER_QUERY} USING (query_id) GROUP BY ALL)"""
+    SELECT query_id, n_rel, count(*)::INT AS pool_size
+    FROM {SHOWN} JOIN {POSITIVES_PER_QUERY} USING (query_id) GROUP BY ALL)"""
 ANSWERS = "(SELECT DISTINCT * FROM judge_replies WHERE status = 200)"
-LATEST_ANSWERS = f"(SELECT * FROM {ANSWERS} QUALIFY reply_id = max(reply_id) OVER (PARTITION BY model, prompt_v, query_id))"
+LATEST_ANSWERS = f"""(
+    SELECT * FROM {ANSWERS} QUALIFY reply_id = max(reply_id) OVER (PARTITION BY model, prompt_v, query_id))"""
 
 
 def _objects(answers: str) -> str:
@@ -21,7 +23,8 @@ def _objects(answers: str) -> str:
 
 def _parsed(answers: str) -> str:
     return f"""(
-        SELECT *, coalesce(json_type(object, '$.slots') = 'ARRAY' AND list_count(elements) = len(elements), false) AS parse_ok,
+        SELECT *, coalesce(json_type(object, '$.slots') = 'ARRAY' AND list_count(elements) = len(elements), false)
+                   AS parse_ok,
                if(parse_ok, elements, []) AS numbers
         FROM (
             SELECT *, list_transform(json_extract(object, '$.slots[*]'), lambda e: CASE
@@ -38,7 +41,8 @@ def _repaired(answers: str) -> str:
                row_number() OVER (PARTITION BY reply_id, query_id ORDER BY mention NULLS LAST, slot) AS turn
         FROM (
             SELECT *, least(list_position(numbers, slot), list_position(numbers, -slot)) AS mention
-            FROM (SELECT *, unnest(generate_series(1, pool_size))::INT AS slot FROM {_parsed(answers)} JOIN {DEMANDS} USING (query_id))
+            FROM (SELECT *, unnest(generate_series(1, pool_size))::INT AS slot
+                  FROM {_parsed(answers)} JOIN {DEMANDS} USING (query_id))
         ) QUALIFY turn <= n_rel)"""
 
 
@@ -60,13 +64,15 @@ REPAIR_JUDGE_SLOTS = f"""
 PICKS_FROM_REPLIES = f"SELECT * EXCLUDE (reply_id) FROM ({picks(LATEST_ANSWERS)})"
 
 PADDING_EFFECT = f"""
-    SELECT model, prompt_v, padded, count(*) AS n_picks, count(positive) AS n_agreed, count(positive) / count(*) AS agreement
+    SELECT model, prompt_v, padded, count(*) AS n_picks, count(positive) AS n_agreed,
+           count(positive) / count(*) AS agreement
     FROM ({PICKS_FROM_REPLIES}) LEFT JOIN {POSITIVE_FLAGS} USING (query_id, doc_id) GROUP BY ALL"""
 
 JUDGE_REPLY_HEALTH = f"""
     SELECT model, prompt_v, count(*) AS n_calls, count(*) FILTER (status IS DISTINCT FROM 200) AS n_failed,
            count(*) FILTER (status = 200 AND NOT parse_ok) AS n_unreadable, count(DISTINCT query_id) AS n_claims,
-           count(DISTINCT query_id) FILTER (attempts > 1) AS n_retried, avg(parse_ok::INT) FILTER (status = 200) AS readable_rate
+           count(DISTINCT query_id) FILTER (attempts > 1) AS n_retried,
+           avg(parse_ok::INT) FILTER (status = 200) AS readable_rate
     FROM (
         SELECT *, count(*) OVER (PARTITION BY model, prompt_v, query_id) AS attempts
         FROM {_parsed("(SELECT DISTINCT * FROM judge_replies)")}
@@ -74,7 +80,8 @@ JUDGE_REPLY_HEALTH = f"""
 
 PENDING_JUDGE_WORK = f"""
     WITH wanted AS (
-        SELECT unnest((SELECT list(DISTINCT {{'model': model, 'prompt_v': prompt_v}}) FROM judge_replies), recursive := true),
+        SELECT unnest((SELECT list(DISTINCT {{'model': model, 'prompt_v': prompt_v}}) FROM judge_replies),
+                      recursive := true),
                query_id
         FROM {DEMANDS} SEMI JOIN eval_queries USING (query_id)
     )
@@ -91,7 +98,8 @@ def _squeezed(text: str) -> str:
 VERIFY_CITED_EVIDENCE = f"""
     WITH cited AS (
         SELECT reply_id, query_id, lower(object ->> '$.verdict') AS said,
-               if(json_type(object, '$.quote') = 'VARCHAR', nullif({_squeezed("object ->> '$.quote'")}, ''), NULL) AS quote
+               if(json_type(object, '$.quote') = 'VARCHAR',
+                  nullif({_squeezed("object ->> '$.quote'")}, ''), NULL) AS quote
         FROM {_objects(ANSWERS)} WHERE prompt_v = 'v3' AND object IS NOT NULL
     ), searched AS (
         SELECT *, (SELECT min(slot) FROM judge_pools p JOIN corpus_docs USING (doc_id)
@@ -99,6 +107,7 @@ VERIFY_CITED_EVIDENCE = f"""
         FROM cited c
     )
     SELECT reply_id, query_id, if(said IN ('support', 'refute', 'insufficient'), said, NULL) AS verdict,
-           CASE WHEN quote IS NULL THEN 'no_quote' WHEN found_slot IS NULL THEN 'not_found' ELSE 'found' END AS evidence,
+           CASE WHEN quote IS NULL THEN 'no_quote' WHEN found_slot IS NULL THEN 'not_found'
+                ELSE 'found' END AS evidence,
            found_slot
     FROM searched"""

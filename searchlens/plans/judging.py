@@ -32,7 +32,8 @@ class JudgeCallFailed(RuntimeError):
 
 
 def _read_items(spark: SparkSession, source_dir: str) -> DataFrame:
-    return pooling.judge_items(*Folder(spark, source_dir).read_all("judge_pools", "eval_queries", "corpus_docs", "qrels"))
+    tables = Folder(spark, source_dir).read_all("judge_pools", "eval_queries", "corpus_docs", "qrels")
+    return pooling.judge_items(*tables)
 
 
 def _tagged(rows: DataFrame, model: str, prompt_v: str) -> DataFrame:

@@ -22,7 +22,8 @@ CLICK_RANK_PROFILE = f"""
 
 HOURLY_CLICK_VOLUME = """
     WITH hours AS (
-        SELECT date_trunc('hour', ts) AS hour_start, count(DISTINCT s.event_id) AS n_searches, count(c.event_id) AS n_clicks
+        SELECT date_trunc('hour', ts) AS hour_start, count(DISTINCT s.event_id) AS n_searches,
+               count(c.event_id) AS n_clicks
         FROM (SELECT DISTINCT * FROM search_events WHERE ts IS NOT NULL) s
         LEFT JOIN click_events c ON c.event_id = s.event_id GROUP BY ALL
     )
@@ -46,13 +47,15 @@ QUERY_MIX_SHIFT = f"""
     ), yesterday AS (SELECT day + 1 AS day, query_norm, n AS n_before, share AS share_before FROM texts)
     SELECT day, sum(n)::BIGINT AS queries, sum(if(is_new, n, 0)) / sum(n) AS new_query_share,
            if(count(n_before) > 0, sum(abs(coalesce(share, 0) - coalesce(share_before, 0))) / 2, NULL) AS distance,
-           if(count(n_before) > 0, first(query_norm ORDER BY n - coalesce(n_before, 0) DESC NULLS LAST, query_norm), NULL)
+           if(count(n_before) > 0,
+              first(query_norm ORDER BY n - coalesce(n_before, 0) DESC NULLS LAST, query_norm), NULL)
                AS top_riser
     FROM texts FULL JOIN yesterday USING (day, query_norm) GROUP BY day HAVING count(n) > 0"""
 
 HEAVY_USER_IMPACT = f"""
     WITH marked AS (
-        SELECT *, user_id IS NOT NULL AND 100 * count(*) OVER (PARTITION BY user_id) > count(*) OVER () AS heavy FROM {DATED}
+        SELECT *, user_id IS NOT NULL AND 100 * count(*) OVER (PARTITION BY user_id) > count(*) OVER () AS heavy
+        FROM {DATED}
     ), users AS (SELECT day, user_id, avg(clicked::INT) AS ctr FROM marked WHERE user_id IS NOT NULL GROUP BY ALL)
     SELECT day, count(*) AS queries, avg(heavy::INT) AS heavy_share, avg(clicked::INT) AS ctr,
            avg(clicked::INT) FILTER (NOT heavy) AS ctr_without_heavy,
@@ -86,7 +89,8 @@ CTR_CHANGE_ATTRIBUTION = f"""
 
 LOST_CLICK_IMPACT = f"""
     WITH searches AS (
-        SELECT *, avg(clicked::INT) OVER () AS overall, bool_or(clicked) OVER (PARTITION BY query_norm, user_id) AS served
+        SELECT *, avg(clicked::INT) OVER () AS overall,
+               bool_or(clicked) OVER (PARTITION BY query_norm, user_id) AS served
         FROM {SCORED} WHERE counted
     ), weak AS (
         SELECT query_norm, count(*) AS q_count, count(*) FILTER (clicked) AS n_clicked,
@@ -147,6 +151,7 @@ CTR_NO_CLICK_CORRELATION = f"""
     WITH all_sessions AS ({sessions(ATTRIBUTABLE)}), days AS (
         SELECT session_start::DATE AS day, avg(no_click_session) AS rate FROM all_sessions GROUP BY ALL
     )
-    SELECT count(*) AS n_days, if(count(DISTINCT ctr) > 1 AND count(DISTINCT rate) > 1, corr(ctr, rate), NULL) AS correlation,
+    SELECT count(*) AS n_days,
+           if(count(DISTINCT ctr) > 1 AND count(DISTINCT rate) > 1, corr(ctr, rate), NULL) AS correlation,
            (SELECT avg((n_queries = 1)::INT) FROM all_sessions) AS single_search_share
     FROM days JOIN ({query_days(DATED)}) USING (day)"""

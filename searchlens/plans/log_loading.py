@@ -18,7 +18,8 @@ from searchlens.sources.tables import Folder, Table, report_count
 
 def ingest_search_events(spark: SparkSession, source_dir: str, limit: int | None = None) -> DataFrame:
     """The raw log as searches, numbered from 1 in source order."""
-    return ingest.search_rows(ingest.number_records(Folder(spark, source_dir).read("query_log").drop("items"), limit=limit))
+    records = Folder(spark, source_dir).read("query_log").drop("items")
+    return ingest.search_rows(ingest.number_records(records, limit=limit))
 
 
 def ingest_click_events(spark: SparkSession, source_dir: str, limit: int | None = None) -> DataFrame:

@@ -4,7 +4,8 @@ from searchlens.plans.log_reports_sql import SCORED, numbered, query_days, score
 
 _RECORDS = "(SELECT row_number() OVER (ORDER BY seq) AS event_id, * FROM query_log)"
 
-INGEST_SEARCH_EVENTS = f"SELECT event_id, user_id, query_id, query AS query_norm, query_orig, time AS ts FROM {_RECORDS}"
+INGEST_SEARCH_EVENTS = f"""
+    SELECT event_id, user_id, query_id, query AS query_norm, query_orig, time AS ts FROM {_RECORDS}"""
 
 INGEST_CLICK_EVENTS = f"""
     SELECT event_id, user_id, query_id, item.doc_id AS doc_id, item.rank AS rank
@@ -47,5 +48,6 @@ RESTATE_DAILY_KPIS = f"""
         SELECT ts::DATE AS day, count(*) AS n_backfilled
         FROM corrected SEMI JOIN click_backfill USING (event_id) WHERE counted GROUP BY ALL
     )
-    SELECT day, b.queries, n_backfilled, b.ctr AS ctr_before, a.ctr AS ctr_after, b.mrr AS mrr_before, a.mrr AS mrr_after
+    SELECT day, b.queries, n_backfilled, b.ctr AS ctr_before, a.ctr AS ctr_after,
+           b.mrr AS mrr_before, a.mrr AS mrr_after
     FROM touched JOIN ({query_days(SCORED)}) b USING (day) JOIN ({query_days("corrected")}) a USING (day)"""

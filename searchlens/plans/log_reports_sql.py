@@ -4,10 +4,12 @@
 def scored(searches: str = "search_events", clicks: str = "click_events") -> str:
     """The search rows with ``best``, ``clicked``, ``rr`` and ``counted`` (not blank)."""
     return f"""
-        SELECT s.*, c.best, coalesce(c.named, false) AS clicked, coalesce(trim(s.query_norm, ' ') <> '', false) AS counted,
+        SELECT s.*, c.best, coalesce(c.named, false) AS clicked,
+               coalesce(trim(s.query_norm, ' ') <> '', false) AS counted,
                if(c.named, 1 / if(c.best = 0, 1, c.best), NULL)::DOUBLE AS rr
         FROM {searches} s
-        LEFT JOIN (SELECT event_id, min(rank) AS best, bool_or(doc_id IS NOT NULL) AS named FROM {clicks} GROUP BY ALL) c
+        LEFT JOIN (SELECT event_id, min(rank) AS best, bool_or(doc_id IS NOT NULL) AS named
+                   FROM {clicks} GROUP BY ALL) c
         USING (event_id)"""
 
 
@@ -17,7 +19,8 @@ def numbered(searches: str, gap_minutes: int = 30) -> str:
         SELECT * EXCLUDE (turn, pause), count_if(pause) OVER (PARTITION BY user_id ORDER BY turn)::BIGINT AS session_no
         FROM (
             SELECT *, row_number() OVER w AS turn,
-                   coalesce(epoch_us(ts) - epoch_us(lag(ts) OVER w) > {gap_minutes * 60_000_000}, lag(ts) OVER w IS NULL) AS pause
+                   coalesce(epoch_us(ts) - epoch_us(lag(ts) OVER w) > {gap_minutes * 60_000_000},
+                            lag(ts) OVER w IS NULL) AS pause
             FROM {searches} WINDOW w AS (PARTITION BY user_id ORDER BY ts NULLS LAST, event_id)
         )"""
 

@@ -19,7 +19,8 @@ JUDGE_SET = f"""
         FROM candidate_runs SEMI JOIN eval_queries USING (query_id) ANTI JOIN {POSITIVES} USING (query_id, doc_id)
         WHERE source = 'lexical'
     )
-    SELECT query_id, doc_id, row_number() OVER (PARTITION BY query_id ORDER BY rank NULLS FIRST, doc_id)::INT AS slot, source
+    SELECT query_id, doc_id,
+           row_number() OVER (PARTITION BY query_id ORDER BY rank NULLS FIRST, doc_id)::INT AS slot, source
     FROM members QUALIFY slot <= 10 OR rank IS NULL"""
 
 POSITIVE_SLOTS = f"SELECT * EXCLUDE (source) FROM ({JUDGE_SET}) WHERE source = 'qrels_pos'"
@@ -48,7 +49,8 @@ DEEPEN_JUDGE_POOLS = f"""
     )
     SELECT *, false AS added FROM judge_pools
     UNION ALL (
-        SELECT query_id, doc_id, (taken + row_number() OVER (PARTITION BY query_id ORDER BY best NULLS FIRST, doc_id))::INT AS slot,
+        SELECT query_id, doc_id,
+               (taken + row_number() OVER (PARTITION BY query_id ORDER BY best NULLS FIRST, doc_id))::INT AS slot,
                if(best IS NULL, 'qrels_pos', 'run_fill'), true
         FROM offered JOIN (SELECT query_id, max(slot) AS taken FROM judge_pools GROUP BY ALL) USING (query_id)
         QUALIFY slot <= 20 OR best IS NULL

@@ -32,7 +32,8 @@ def save_index(docs: DataFrame, out: Folder, analyzer: Analyzer = Analyzer()) ->
     def keep(name: str, rows: DataFrame) -> DataFrame:
         if name == "stats":
             stop_words = F.lit(list(analyzer.stop_words)).cast("array<string>")
-            rows = rows.withColumns({"stem": F.lit(analyzer.stem), "stop_words": stop_words, "pattern": F.lit(analyzer.pattern)})
+            settings = {"stem": F.lit(analyzer.stem), "stop_words": stop_words, "pattern": F.lit(analyzer.pattern)}
+            rows = rows.withColumns(settings)
         return out.write(f"index_{name}", rows)
 
     return indexing.index_tokenized(indexing.tokenize_corpus(docs, analyzer), analyzer, keep=keep)
@@ -41,7 +42,8 @@ def save_index(docs: DataFrame, out: Folder, analyzer: Analyzer = Analyzer()) ->
 def load_index(folder: Folder) -> TextIndex:
     postings, terms, lengths, stats = folder.read_all("index_postings", "index_terms", "index_lengths", "index_stats")
     settings = stats.first()
-    return TextIndex(Analyzer(settings.stem, tuple(settings.stop_words), settings.pattern), postings, terms, lengths, stats)
+    analyzer = Analyzer(settings.stem, tuple(settings.stop_words), settings.pattern)
+    return TextIndex(analyzer, postings, terms, lengths, stats)
 
 
 def analyze_text(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -55,12 +57,15 @@ def analyze_text(spark: SparkSession, source_dir: str) -> DataFrame:
 def stem_vocabulary(spark: SparkSession, source_dir: str) -> DataFrame:
     """Every token of the corpus and the claims with its stem, its frequency and the number of forms of that stem."""
     docs, queries = _read_texts(spark, source_dir)
-    tokens = docs.select(F.explode(UNSTEMMED.tokens(*DOCUMENT_FIELDS))).union(queries.select(F.explode(UNSTEMMED.tokens("text"))))
+    of_docs = docs.select(F.explode(UNSTEMMED.tokens(*DOCUMENT_FIELDS)))
+    tokens = of_docs.union(queries.select(F.explode(UNSTEMMED.tokens("text"))))
     vocabulary = indexing.stem_vocabulary(tokens.toDF("token"))
     return vocabulary.withColumn("n_forms", F.count("*").over(Window.partitionBy("term")))
 
 
-def build_text_index(spark: SparkSession, source_dir: str, output_dir: str | None = None, stem: bool = True) -> DataFrame:
+def build_text_index(
+    spark: SparkSession, source_dir: str, output_dir: str | None = None, stem: bool = True
+) -> DataFrame:
     """Build and store a reusable inverted index over titles and texts, and return it as one row per posting."""
     docs = Folder(spark, source_dir).read_spread("corpus_docs")
     return indexing.flatten_index(save_index(docs, Folder(spark, output_dir), Analyzer(stem)))
@@ -92,7 +97,9 @@ def store_candidates(docs: DataFrame, queries: DataFrame, out: Folder, topk: int
     return out.write("candidates", bm25.retrieve(save_index(docs, out), queries, topk))
 
 
-def build_bm25_candidates(spark: SparkSession, source_dir: str, output_dir: str | None = None, topk: int = 10) -> DataFrame:
+def build_bm25_candidates(
+    spark: SparkSession, source_dir: str, output_dir: str | None = None, topk: int = 10
+) -> DataFrame:
     """Rebuild the stemmed index and replace ``candidates`` with the ``topk`` best BM25 matches of every claim."""
     return store_candidates(*_read_texts(spark, source_dir), Folder(spark, output_dir), topk)
 
@@ -114,9 +121,11 @@ def bm25_parameter_sweep(
         return bm25.retrieve_with_settings(index, queries, settings, k).withColumn("stemmed", F.lit(stem))
 
     lists = lists_for(stem=True).union(lists_for(stem=False))
-    systems = one_row(spark).select(F.explode(F.lit([True, False])).alias("stemmed"), F.inline(bm25.setting_list(settings)))
+    stemmed = F.explode(F.lit([True, False])).alias("stemmed")
+    systems = one_row(spark).select(stemmed, F.inline(bm25.setting_list(settings)))
     summary = evaluation.summarize_systems(lists, Folder(spark, source_dir).read("qrels"), [k], systems, per=["split"])
-    return summary.drop("k", "hit_rate").withColumnsRenamed({name: f"{name}_at_{k}" for name in ("avg_recall", "avg_mrr")})
+    names = {name: f"{name}_at_{k}" for name in ("avg_recall", "avg_mrr")}
+    return summary.drop("k", "hit_rate").withColumnsRenamed(names)
 
 
 def positive_rank_diagnosis(spark: SparkSession, source_dir: str, topk: int = 10) -> DataFrame:

@@ -39,7 +39,9 @@ def single_positive_queries(spark: SparkSession, source_dir: str) -> DataFrame:
     return review.single_positive_queries(Folder(spark, source_dir).read("qrels"))
 
 
-def first_pick(spark: SparkSession, source_dir: str, model: str = DEFAULT_MODEL, prompt_v: str | None = None) -> DataFrame:
+def first_pick(
+    spark: SparkSession, source_dir: str, model: str = DEFAULT_MODEL, prompt_v: str | None = None
+) -> DataFrame:
     """One model's first pick for each claim."""
     return review.first_pick(Folder(spark, source_dir).read("judge_picks"), model, prompt_v)
 
@@ -86,4 +88,5 @@ def prompt_version_comparison(spark: SparkSession, source_dir: str) -> DataFrame
 
 def judge_consensus_em(spark: SparkSession, source_dir: str, passes: int = 20) -> DataFrame:
     """Combine all runs into one relevance probability per pooled document, trusting reliable runs more."""
-    return judge_consensus(judge_bias.ballots(*Folder(spark, source_dir).read_all("judge_picks", "judge_pools")), passes)
+    ballots = judge_bias.ballots(*Folder(spark, source_dir).read_all("judge_picks", "judge_pools"))
+    return judge_consensus(ballots, passes)

@@ -24,7 +24,8 @@ JUDGE_AGREEMENT = f"""
     )
     SELECT model, prompt_v, count(DISTINCT query_id) AS n_claims, count(*) AS n_picks, count(positive) AS n_agreed,
            count(positive) / count(*) AS agreement, avg(coalesce(chance, 0)) AS chance_agreement
-    FROM judge_picks LEFT JOIN {POSITIVE_FLAGS} USING (query_id, doc_id) LEFT JOIN chances USING (query_id) GROUP BY ALL"""
+    FROM judge_picks LEFT JOIN {POSITIVE_FLAGS} USING (query_id, doc_id) LEFT JOIN chances USING (query_id)
+    GROUP BY ALL"""
 
 DISAGREEMENT_QUEUE = f"""
     SELECT o.*, q.text AS query_text, d.title, d.text
@@ -69,7 +70,8 @@ INTER_JUDGE_AGREEMENT = f"""
                count(*) FILTER (a.yes AND NOT b.yes) AS n_only_a, count(*) FILTER (b.yes AND NOT a.yes) AS n_only_b,
                avg((a.yes = b.yes)::INT) AS alike,
                avg(a.yes::INT) * avg(b.yes::INT) + (1 - avg(a.yes::INT)) * (1 - avg(b.yes::INT)) AS chance
-        FROM votes a JOIN votes b USING (query_id, doc_id) WHERE (a.model, a.prompt_v) < (b.model, b.prompt_v) GROUP BY ALL
+        FROM votes a JOIN votes b USING (query_id, doc_id)
+        WHERE (a.model, a.prompt_v) < (b.model, b.prompt_v) GROUP BY ALL
     )
     SELECT * EXCLUDE (alike, chance), (alike - chance) / nullif(1 - chance, 0) AS kappa FROM counts"""
 

@@ -113,7 +113,8 @@ def collection_to_judge_outcomes(
     def judge() -> DataFrame:
         who = judges.model_judge(generate_endpoint(url, model)) if url else judges.stand_in_judge
         waves = CALLS_PER_SAVE if url else None
-        return judge_and_store(out.read("judge_items"), who, open_picks(out), out, model, prompt_v, calls_per_save=waves)
+        items = out.read("judge_items")
+        return judge_and_store(items, who, open_picks(out), out, model, prompt_v, calls_per_save=waves)
 
     def compare() -> DataFrame:
         picks, qrels, queries, docs = out.read_all("judge_picks", "qrels", "queries", "docs")

@@ -16,7 +16,13 @@ def generate_endpoint(
     library, it needs nothing installed there. HTTP errors and timeouts are raised.
     """
     # The endpoint's request fields for one deterministic, unstreamed JSON answer.
-    fields = {"model": model, "format": "json", "stream": False, "keep_alive": keep_alive, "options": {"temperature": 0}}
+    fields = {
+        "model": model,
+        "format": "json",
+        "stream": False,
+        "keep_alive": keep_alive,
+        "options": {"temperature": 0},
+    }
 
     def ask(prompt: str) -> str:
         body = json.dumps({**fields, "prompt": prompt}).encode()

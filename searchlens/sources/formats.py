@@ -19,7 +19,12 @@ JSON_WRITE_OPTIONS = {**_MICROSECONDS, "ignoreNullFields": "false"}
 JSON_READ_OPTIONS = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 # RFC 4180 quoting. Spark's defaults escape with a backslash and trim values, which changes the data.
-_CSV_DIALECT = {"header": "true", "escape": '"', "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
+_CSV_DIALECT = {
+    "header": "true",
+    "escape": '"',
+    "ignoreLeadingWhiteSpace": "false",
+    "ignoreTrailingWhiteSpace": "false",
+}
 # An empty field is null and a quoted one is ''. Spark reads both as null unless null gets a name that no text has.
 _CSV_READ_OPTIONS = {**_CSV_DIALECT, "multiLine": "true", "nullValue": "￿\0", "mode": "FAILFAST"}
 

@@ -18,6 +18,7 @@ SCHEMAS = {
     "click_backfill": f"{_CLICK}, sent_at TIMESTAMP_NTZ",
     "sessions": "user_id STRING, session_start TIMESTAMP_NTZ, session_end TIMESTAMP_NTZ, n_searches BIGINT",
     "daily_query_kpis": "day DATE, queries BIGINT, ctr DOUBLE, mrr DOUBLE",
+    "usual_hourly_ctr": "hour INT, usual_ctr DOUBLE",
     "query_labels": "query_norm STRING, query_class STRING, split STRING",
     "corpus_docs": _DOCUMENT,
     "eval_queries": "query_id STRING, text STRING, split STRING",

@@ -1,7 +1,7 @@
 """Jobs that keep tables current as files arrive.
 
 A ``*_feed`` function wires any streaming DataFrame to its tables and can be started with any trigger. The matching
-``stream_*`` job points it at a source folder, takes in all that has arrived since the last call, and returns the result.
+``stream_*`` job points it at a source folder, takes in what has arrived since the last call, and returns the result.
 
 Records can be weeks late and none may be dropped, so there are no watermarks. Spark's state store therefore holds only
 aggregates that the calendar bounds; keys that grow with the data are merged in tables instead.

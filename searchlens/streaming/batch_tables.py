@@ -16,6 +16,11 @@ from searchlens.sources.tables import Folder
 COMPACT_EVERY = 32
 
 
+def earliest(rows: DataFrame, column: str) -> Column:
+    """The first time in a column as a literal, by which whole files of earlier batches can be skipped."""
+    return F.lit(rows.agg(F.min(column).cast("string")).first()[0]).cast("timestamp_ntz")
+
+
 class AppendTable:
     """A table that every batch adds rows to. Batch jobs can read it like any other table of the folder."""
 
@@ -46,7 +51,7 @@ class AppendTable:
         return spark.read.schema(self._schema).parquet(*map(str, folders)) if folders else no_rows(spark, self._schema)
 
 
-def latest(column: str) -> Column:
+def _of_latest_batch(column: str) -> Column:
     return F.max_by(column, "batch_id")
 
 
@@ -69,7 +74,8 @@ class UpsertTable(AppendTable):
     ):
         super().__init__(out, name, f"{schema}, batch_id BIGINT", suffix="upserts")
         self._keys = keys
-        self._merge = {name: (merge or {}).get(name, latest) for name in StructType.fromDDL(schema).names if name not in keys}
+        values = [column for column in StructType.fromDDL(schema).names if column not in keys]
+        self._merged_values = [(merge or {}).get(column, _of_latest_batch)(column).alias(column) for column in values]
         self._compact_every = compact_every
 
     def start_from(self, rows: DataFrame) -> None:
@@ -92,4 +98,4 @@ class UpsertTable(AppendTable):
         compacted = self._finished("through", compacted_before)
         start = max(compacted, default=None)
         folders = [*([compacted[start]] if compacted else []), *self._finished("batch", before, after=start).values()]
-        return self._read(folders).groupBy(*self._keys).agg(*[how(name).alias(name) for name, how in self._merge.items()])
+        return self._read(folders).groupBy(*self._keys).agg(*self._merged_values)

@@ -38,7 +38,7 @@ def index_feed(docs: DataFrame, out: Folder) -> Feed:
 
 
 def stream_index_terms(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Keep the term statistics that BM25 needs current as ``corpus_docs`` files arrive, without rebuilding the index."""
+    """Keep the term statistics that BM25 needs current as ``corpus_docs`` files arrive, without a rebuild."""
     out = Folder(spark, output_dir)
     return index_feed(arriving(Folder(spark, source_dir), "corpus_docs", out), out).catch_up()
 

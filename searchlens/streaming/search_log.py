@@ -5,17 +5,16 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from searchlens.functions.clock import minutes, time_cell
 from searchlens.operators import anomalies, clicks, ingest, kpis, sessions
 from searchlens.operators.kpis import CLICK_TOTALS, MIN_QUERY_COUNT
 from searchlens.operators.sessions import GAP_MINUTES
-from searchlens.operators.skew import lookup
 from searchlens.plans.log_reports import read_scored
 from searchlens.sources.formats import JSON_WRITE_OPTIONS
 from searchlens.sources.schemas import SCHEMAS
 from searchlens.sources.tables import Folder
-from searchlens.streaming.batch_tables import AppendTable, UpsertTable
+from searchlens.streaming.batch_tables import AppendTable, UpsertTable, earliest
 from searchlens.streaming.feeds import Feed, arriving, each_batch
+from searchlens.streaming.session_store import SessionStore
 
 
 def _record_digest() -> Column:
@@ -24,11 +23,6 @@ def _record_digest() -> Column:
     return F.unhex(F.sha2(F.to_json(content, JSON_WRITE_OPTIONS), 256))
 
 
-def _earliest(rows: DataFrame, column: str) -> Column:
-    """The first time in a column as a literal, by which whole files of earlier batches can be skipped."""
-    return F.lit(rows.agg(F.min(column).cast("string")).first()[0]).cast("timestamp_ntz")
-
-
 def log_ingest_feed(records: DataFrame, out: Folder) -> Feed:
     """Append raw records to ``search_events`` and ``click_events``, dropping those that are delivered again."""
     searches = AppendTable(out, "search_events", f"{SCHEMAS['search_events']}, digest BINARY")
@@ -38,7 +32,7 @@ def log_ingest_feed(records: DataFrame, out: Folder) -> Feed:
         distinct = batch.groupBy(*batch.drop("seq").columns).agg(F.min("seq").alias("event_id"))
         distinct = out.subfolder("work").write("distinct_records", distinct.withColumn("digest", _record_digest()))
         # A copy has the time of its original. Narrowing the history to the batch's digests keeps it out of a shuffle.
-        recent = F.col("ts").isNull() | (F.col("ts") >= _earliest(distinct, "time"))
+        recent = F.col("ts").isNull() | (F.col("ts") >= earliest(distinct, "time"))
         seen = searches.read(before=batch_id).where(recent).join(distinct, "digest", "left_semi")
         stored = searches.append(ingest.search_rows(distinct.join(seen, "digest", "left_anti"), "digest"), batch_id)
         clicked.append(ingest.click_rows(distinct.join(stored, "event_id", "left_semi")), batch_id)
@@ -67,48 +61,10 @@ def stream_daily_query_kpis(spark: SparkSession, source_dir: str, output_dir: st
 
 
 def sessions_feed(records: DataFrame, out: Folder, gap_minutes: int = GAP_MINUTES) -> Feed:
-    """Keep a table of sessions in which late records extend or join earlier ones.
-
-    Distinct queries cannot be added up, so each cell's texts are kept and recounted for the sessions that changed.
-    """
-    bounds = ["user_id", "session_start", "session_end"]
-    table = UpsertTable(
-        out,
-        "sessions",
-        "user_id STRING, session_start TIMESTAMP_NTZ, session_end TIMESTAMP_NTZ, n_queries BIGINT, "
-        "n_distinct_queries BIGINT, has_click INT, superseded BOOLEAN",
-        keys=bounds,
-    )
-    texts = AppendTable(out, "session_texts", "user_id STRING, cell BIGINT, query_norm STRING")
-
-    def current(before: int | None = None) -> DataFrame:
-        return table.read(before).where(~F.col("superseded")).drop("superseded")
-
-    def store(batch: DataFrame, batch_id: int) -> None:
-        texts.append(batch.select("user_id", time_cell("ts", gap_minutes).alias("cell"), "query_norm").distinct(), batch_id)
-        within_reach = current(batch_id).where(F.col("session_end") >= _earliest(batch, "ts") - minutes(gap_minutes))
-        any_click = F.max("has_click").alias("has_click")
-        cells = sessions.activity_cells(batch, gap_minutes, F.count("*").alias("n_queries"), any_click)
-        changed = sessions.absorb_cells(within_reach, cells, gap_minutes, F.sum("n_queries").alias("n_queries"), any_click)
-        changed = out.subfolder("work").write("changed_sessions", changed)
-
-        covered = F.sequence(time_cell("session_start", gap_minutes), time_cell("session_end", gap_minutes))
-        known = texts.read(before=batch_id + 1).where(F.col("cell") >= time_cell(_earliest(changed, "session_start"), gap_minutes))
-        recounted = lookup(known, changed.drop("absorbed").withColumn("cell", F.explode(covered)), ["user_id", "cell"], "inner")
-        recounted = recounted.groupBy(*bounds, "n_queries", "has_click")
-        recounted = recounted.agg(F.count_distinct("query_norm").alias("n_distinct_queries"), F.lit(False).alias("superseded"))
-        gone = sessions.superseded_sessions(changed).join(changed, bounds, "left_anti").withColumn("superseded", F.lit(True))
-        table.upsert(recounted.unionByName(gone, allowMissingColumns=True), batch_id)
-
-    def result() -> DataFrame:
-        flags = {
-            "no_click_session": 1 - F.col("has_click"),
-            "possible_reformulation": (F.col("n_distinct_queries") > 1).cast("int"),
-        }
-        return current().withColumns(flags).drop("has_click")
-
+    """Keep a table of sessions in which late records extend or join earlier ones."""
+    store = SessionStore(out, gap_minutes)
     searches = sessions.attributable(clicks.scored_records(records)).select("user_id", "ts", "query_norm", "has_click")
-    return Feed(each_batch(searches, out, "sessions", store), result)
+    return Feed(each_batch(searches, out, "sessions", store.add), store.read)
 
 
 def stream_sessions(
@@ -144,12 +100,13 @@ def click_features_feed(searches: DataFrame, clicked: DataFrame, out: Folder) ->
 def stream_click_features(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
     """Match separately arriving ``search_events`` and ``click_events``, and keep each search's features current."""
     source, out = Folder(spark, source_dir), Folder(spark, output_dir)
-    return click_features_feed(arriving(source, "search_events", out), arriving(source, "click_events", out), out).catch_up()
+    searches, clicked = arriving(source, "search_events", out), arriving(source, "click_events", out)
+    return click_features_feed(searches, clicked, out).catch_up()
 
 
 def outage_alerts_feed(records: DataFrame, history: DataFrame, out: Folder) -> Feed:
     """Keep each hour's CTR beside the usual one of the scored ``history``. Late clicks withdraw an alert."""
-    usual = out.maintained("usual_hourly_ctr", lambda: anomalies.usual_hourly_ctr(history), "hour INT, usual_ctr DOUBLE")
+    usual = out.maintained("usual_hourly_ctr", lambda: anomalies.usual_hourly_ctr(history))
     schema = "hour_start TIMESTAMP_NTZ, n_searches BIGINT, ctr DOUBLE, usual_ctr DOUBLE, alert BOOLEAN"
     hours = UpsertTable(out, "hourly_alerts", schema, keys=["hour_start"])
     changed = anomalies.outage_alerts(anomalies.hourly_ctr(clicks.scored_records(records)), usual.read())

@@ -7,18 +7,54 @@ import json
 import random
 from datetime import datetime, timedelta
 
-QUERIES = [None, "", "  ", "\t", "-", "cats", "cats", "cats", "cats", "Cats", " cats", "cat food", "dog food", "dogs", "dogs"]
+QUERIES = [
+    None,
+    "",
+    "  ",
+    "\t",
+    "-",
+    "cats",
+    "cats",
+    "cats",
+    "cats",
+    "Cats",
+    " cats",
+    "cat food",
+    "dog food",
+    "dogs",
+    "dogs",
+]
 QUERIES += ["shop.example", " shop.example ", "see shop.example", "v1.2", 'say "hi",\nthen', "café", " ", "😀", "￮"]
 STEPS = [timedelta(minutes=n) for n in (0, 0, 1, 4, 5, 14, 29, 30, 30, 45, 100, 1_500, 4_000, 9_000)]
 STEPS += [timedelta(minutes=30, microseconds=1), timedelta(microseconds=999)]
 WORDS = "the of cell cells growing grows gene genes relational Café café straße İz x2y don't αβ mice T-cell".split()
 REPLIES = [
-    *[json.dumps({"slots": slots}) for slots in ([1], [2, 1], [3, 3, 99], [], [-2, 0], ["2", 3.9, True], [" +4 "], [12])],
+    *[
+        json.dumps({"slots": slots})
+        for slots in ([1], [2, 1], [3, 3, 99], [], [-2, 0], ["2", 3.9, True], [" +4 "], [12])
+    ],
     *[json.dumps({"slots": slots}) for slots in ([1, None], [[1]], ["3.5"], ["two"], "12", 2, None, [{"a": 1}])],
-    *[None, "", "busy", "{}", "[2]", '{"slots":[2,]}', "{'slots':[2]}", '{"Slots":[2]}', '{"slots":[2]} ok', '{"slots":[2'],
+    *[
+        None,
+        "",
+        "busy",
+        "{}",
+        "[2]",
+        '{"slots":[2,]}',
+        "{'slots':[2]}",
+        '{"Slots":[2]}',
+        '{"slots":[2]} ok',
+        '{"slots":[2',
+    ],
     *['```json\n{"slots":[2]}\n```', ' \n{"slots":[2]}\t', '{"slots":[2]}]', '{"slots":[2]},1', '{"slots":[NaN]}'],
 ]
-RUNS = [("judge-s:8b", "v1"), ("judge-s:8b", "v2"), ("judge-s:8b", "v10"), ("judge-l:70b", "v1"), ("lab/judge-t:3b", "01")]
+RUNS = [
+    ("judge-s:8b", "v1"),
+    ("judge-s:8b", "v2"),
+    ("judge-s:8b", "v10"),
+    ("judge-l:70b", "v1"),
+    ("lab/judge-t:3b", "01"),
+]
 
 
 def _visits(draw: random.Random, count: int, start: datetime):
@@ -53,7 +89,9 @@ def _search_log(draw: random.Random) -> dict[str, list[tuple]]:
     ]
 
     def items():
-        listed = [draw.choice([None, *[(*_result(draw), flag) for flag in (True, True, False, None)]]) for _ in range(3)]
+        listed = [
+            draw.choice([None, *[(*_result(draw), flag) for flag in (True, True, False, None)]]) for _ in range(3)
+        ]
         return draw.choice([None, [], listed[:1], listed])
 
     records = [(user, None, text, text, ts, items()) for user, text, ts in _visits(draw, 240, start)]
@@ -80,7 +118,9 @@ def _reply(draw: random.Random, prompt_v: str, texts: list[str]) -> str | None:
         return draw.choice(REPLIES)
     quoted = " \n".join(draw.choice(texts).upper().split(" ")[:2])
     verdict = draw.choice(["support", "Refute", "maybe", None, 3])
-    return json.dumps({"slots": [2], "verdict": verdict, "quote": draw.choice([quoted, quoted, "absent", " \t", 7, None])})
+    return json.dumps(
+        {"slots": [2], "verdict": verdict, "quote": draw.choice([quoted, quoted, "absent", " \t", 7, None])}
+    )
 
 
 def _collection(draw: random.Random) -> dict[str, list[tuple]]:
@@ -89,10 +129,16 @@ def _collection(draw: random.Random) -> dict[str, list[tuple]]:
 
     docs = [(str(n), draw.choice([None, "", f" {prose(2)}　"]), prose(draw.choice([3, 8, 20]))) for n in range(1, 25)]
     docs += [("30", None, None), ("31", " ", ""), ("32", "a\r\nb", '  "quoted", \\ text\n'), ("33", "long", prose(400))]
-    docs += [("34", None, "😀" * 598 + "  tail"), ("35", None, "x" * 600), *[(f"4{n}", "twin", "cell gene") for n in range(12)]]
+    docs += [
+        ("34", None, "😀" * 598 + "  tail"),
+        ("35", None, "x" * 600),
+        *[(f"4{n}", "twin", "cell gene") for n in range(12)],
+    ]
     doc_ids = [row[0] for row in docs] + ["missing"]
 
-    claims = [(str(n), prose(draw.choice([1, 3, 6])), draw.choice(["test", "test", "train", "dev"])) for n in range(1, 25)]
+    claims = [
+        (str(n), prose(draw.choice([1, 3, 6])), draw.choice(["test", "test", "train", "dev"])) for n in range(1, 25)
+    ]
     claims += [("c-1", None, "test"), ("c-2", " ", "test"), ("c-3", "the of", "test"), ("100", "unheard words", "test")]
     claim_ids = [row[0] for row in claims] + ["ghost"]
     splits = {query_id: split for query_id, _, split in claims}
@@ -112,7 +158,8 @@ def _collection(draw: random.Random) -> dict[str, list[tuple]]:
             for slot, doc_id in draw.sample([*pool, (40, near[0]), (41, near[20])], 2):
                 picks.append((query_id, slot, doc_id, model, prompt_v, datetime(2024, 6, draw.choice([1, 2]))))
         for model, prompt_v in draw.choices([RUNS[0], RUNS[0], ("judge-m:14b", "v1"), ("judge-l:70b", "v3")], k=6):
-            status, response = draw.choice([200, 200, 200, 500, None]), _reply(draw, prompt_v, [row[2] for row in docs[:24]])
+            status = draw.choice([200, 200, 200, 500, None])
+            response = _reply(draw, prompt_v, [row[2] for row in docs[:24]])
             when = datetime(2024, 6, 8) + timedelta(seconds=len(replies))
             replies.append((len(replies), query_id, model, prompt_v, status, response, when))
     return {

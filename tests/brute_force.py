@@ -49,7 +49,9 @@ def stem(word: str) -> str:
     if len(word) <= 2:
         return word
     word = _apply_longest(word, "sses>ss ies>i ss>ss s>", lambda *_: True)
-    shorter = _apply_longest(word, "eed>ee ed> ing>", lambda base, end: _measure(base) if end == "eed" else "v" in _form(base))
+    shorter = _apply_longest(
+        word, "eed>ee ed> ing>", lambda base, end: _measure(base) if end == "eed" else "v" in _form(base)
+    )
     if shorter != word and not word.endswith("eed"):
         if shorter.endswith(("at", "bl", "iz")) or (_measure(shorter) == 1 and _ends_short(shorter)):
             shorter += "e"
@@ -59,7 +61,9 @@ def stem(word: str) -> str:
     for rules in (_STEP_2, _STEP_3):
         word = _apply_longest(word, rules, lambda base, _: _measure(base) > 0)
     word = _apply_longest(word, _STEP_4, lambda base, end: _measure(base) > 1 and (end != "ion" or base[-1] in "st"))
-    word = _apply_longest(word, "e>", lambda base, _: _measure(base) > 1 or (_measure(base) == 1 and not _ends_short(base)))
+    word = _apply_longest(
+        word, "e>", lambda base, _: _measure(base) > 1 or (_measure(base) == 1 and not _ends_short(base))
+    )
     return word[:-1] if word.endswith("ll") and _measure(word) > 1 else word
 
 
@@ -89,7 +93,9 @@ def bm25_rankings(docs, queries, stemmed=True, k1=1.2, b=0.75) -> dict[str, list
 
 def top_lists(rankings, k=10) -> list[tuple]:
     """(query_id, doc_id, rank, score)."""
-    return [(query, doc, rank, score) for query, hits in rankings.items() for rank, (doc, score) in enumerate(hits[:k], 1)]
+    return [
+        (query, doc, rank, score) for query, hits in rankings.items() for rank, (doc, score) in enumerate(hits[:k], 1)
+    ]
 
 
 def mean_recall_and_rr(rankings, qrels, k=10) -> tuple[float, float, int]:
@@ -119,7 +125,9 @@ def groups_by_overlap(things: dict) -> list[set]:
 
 def dated_sessions(searches) -> list[list[tuple]]:
     """The search rows of each 30-minute session, for searches with a user and a time."""
-    usable = sorted((row for row in searches if row[1] is not None and row[5]), key=lambda row: (row[1], row[5], row[0]))
+    usable = sorted(
+        (row for row in searches if row[1] is not None and row[5]), key=lambda row: (row[1], row[5], row[0])
+    )
     sessions = []
     for _, rows in groupby(usable, key=lambda row: row[1]):
         previous = None

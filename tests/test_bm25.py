@@ -43,7 +43,9 @@ def test_scores_worked_out_by_hand(spark):
     index = indexing.build_text_index(frame(spark, "docs", docs), Analyzer(stem=False, stop_words=("the",)))
     ranked = bm25.bm25_ranker(index, frame(spark, "queries", queries)).top(10)
     expected = [("a", "1", 1, 0.615151), ("b", "2", 1, 0.49656), ("b", "3", 2, 0.49656), ("b", "1", 3, 0.124374)]
-    assert_same_rows(ranked.selectExpr("query_id", "doc_id", "rank", "round(score, 6)"), [*expected, ("c", "4", 1, 0.569472)])
+    assert_same_rows(
+        ranked.selectExpr("query_id", "doc_id", "rank", "round(score, 6)"), [*expected, ("c", "4", 1, 0.569472)]
+    )
 
 
 @pytest.mark.parametrize("way", WAYS)
@@ -67,21 +69,29 @@ def test_settings_that_are_ranked_together_stay_apart(zipf, way):
     docs, queries, index, query_rows = zipf
     settings = [(0.5, 0.0), (2.0, 1.0)]
     expected = [
-        (k1, b, *row[:3]) for k1, b in settings for row in brute_force.top_lists(brute_force.bm25_rankings(docs, queries, False, k1, b), 3)
+        (k1, b, *row[:3]) for k1, b in settings for row in brute_force.top_lists(
+            brute_force.bm25_rankings(docs, queries, False, k1, b), 3
+        )
     ]
     assert_same_rows(bm25.retrieve_with_settings(index, query_rows, settings, 3, WAYS[way][0]), expected)
 
 
-def test_the_stored_index_counts_empty_documents_and_replaces_an_earlier_one(spark, awkward, awkward_dir, tmp_path, out):
+def test_the_stored_index_counts_empty_documents_and_replaces_an_earlier_one(
+    spark, awkward, awkward_dir, tmp_path, out
+):
     retrieval.build_text_index(spark, write_tables(tmp_path, corpus_docs=[("old", "stale", "words")]), out)
     bags = {doc_id: Counter(brute_force.tokens(*fields, stemmed=True)) for doc_id, *fields in awkward["corpus_docs"]}
     df = Counter(term for bag in bags.values() for term in bag)
     corpus = len(bags), sum(bag.total() for bag in bags.values()) / len(bags)
-    expected = [(term, doc_id, tf, df[term], bag.total(), *corpus) for doc_id, bag in bags.items() for term, tf in bag.items()]
+    expected = [
+        (term, doc_id, tf, df[term], bag.total(), *corpus) for doc_id, bag in bags.items() for term, tf in bag.items()
+    ]
     assert_same_rows(retrieval.build_text_index(spark, awkward_dir, out), expected)
 
     found = retrieval.search_index(spark, awkward_dir, index_dir=out).select("query_id", "doc_id", "rank", "score")
-    assert_same_rows(found, brute_force.top_lists(brute_force.bm25_rankings(awkward["corpus_docs"], awkward["eval_queries"])))
+    assert_same_rows(
+        found, brute_force.top_lists(brute_force.bm25_rankings(awkward["corpus_docs"], awkward["eval_queries"]))
+    )
 
 
 def test_candidates_of_the_sample_tables(spark, sample_dir, out):
@@ -96,7 +106,9 @@ def test_the_sweep_scores_every_setting_on_every_split(spark, awkward, awkward_d
     for setting in product((True, False), (0.9, 1.2), (0.4, 0.75)):
         rankings = brute_force.bm25_rankings(awkward["corpus_docs"], awkward["eval_queries"], *setting)
         for split in {row[4] for row in awkward["qrels"] if row[2] > 0}:
-            recall, rr, n = brute_force.mean_recall_and_rr(rankings, [row for row in awkward["qrels"] if row[4] == split])
+            recall, rr, n = brute_force.mean_recall_and_rr(
+                rankings, [row for row in awkward["qrels"] if row[4] == split]
+            )
             expected.append((*setting, split, n, recall, rr))
     assert_same_rows(retrieval.bm25_parameter_sweep(spark, awkward_dir), expected)
 

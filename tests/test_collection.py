@@ -23,7 +23,9 @@ def as_tsv(rows):
 
 
 @pytest.mark.parametrize(("file_format", "render"), [("jsonl", as_jsonl), ("tsv", as_tsv)])
-def test_text_sources_are_read_by_column_name_with_defaults_for_missing_columns(spark, tmp_path, out, file_format, render):
+def test_text_sources_are_read_by_column_name_with_defaults_for_missing_columns(
+    spark, tmp_path, out, file_format, render
+):
     for name, rows in {"corpus_docs": DOCS, "eval_queries": QUERIES, "qrels": QRELS}.items():
         (tmp_path / f"{name}.{file_format}").write_text(render(rows))
     collection.load_eval_collection(spark, str(tmp_path), out, file_format=file_format)
@@ -41,7 +43,9 @@ def test_a_null_title_is_not_a_missing_column(spark, tmp_path, file_format, rend
 
 def test_loading_another_split_leaves_no_trace(spark, awkward_dir, out):
     collection.load_eval_collection(spark, awkward_dir, out, split="train")
-    assert_matches_sql(collection.load_eval_collection(spark, awkward_dir, out), awkward_dir, collection_sql.LOAD_EVAL_COLLECTION)
+    assert_matches_sql(
+        collection.load_eval_collection(spark, awkward_dir, out), awkward_dir, collection_sql.LOAD_EVAL_COLLECTION
+    )
 
 
 @pytest.mark.parametrize("options", [{"split": "Test"}, {"file_format": "xml"}])

@@ -57,7 +57,9 @@ def assert_frequent(reported, exact: Counter):
 def test_frequent_failures(spark, folder):
     clicked = clicked_ids(folder)
     failed = [row[3] for row in table_rows(folder, "search_events") if row[0] not in clicked]
-    assert_frequent(rows_of(log_estimates.approx_frequent_failures(spark, folder)), Counter(t for t in failed if t and t.strip(" ")))
+    assert_frequent(
+        rows_of(log_estimates.approx_frequent_failures(spark, folder)), Counter(t for t in failed if t and t.strip(" "))
+    )
 
 
 def test_frequent_failures_among_far_more_texts_than_the_sketch_holds(spark):
@@ -84,7 +86,8 @@ def test_session_quantiles_are_durations_of_nearly_the_right_rank(spark, folder)
         values = durations[week, has_click]
         for part, quantile in zip((0.5, 0.9, 0.99), quantiles, strict=True):
             assert quantile in values
-            assert sum(v < quantile for v in values) / n - 0.005 <= part <= sum(v <= quantile for v in values) / n + 0.005
+            below, up_to = sum(value < quantile for value in values), sum(value <= quantile for value in values)
+            assert below / n - 0.005 <= part <= up_to / n + 0.005
 
 
 def test_a_sample_holds_all_rows_of_its_users_and_nothing_else(spark, folder, out):

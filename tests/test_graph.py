@@ -15,9 +15,13 @@ def test_groups_of_a_long_chain_a_hub_a_tangle_and_loners(spark):
     shared |= {n: {"hub"} for n in range(200, 300)}
     shared |= {n: {f"tangle{draw.randrange(150)}" for _ in range(2)} for n in range(300, 380)}
     shared |= {-1: set(), 2**63 - 1: {"own"}}
-    links = frame(spark, "node BIGINT, thing STRING", [(node, thing) for node, things in shared.items() for thing in things])
+    links = frame(
+        spark, "node BIGINT, thing STRING", [(node, thing) for node, things in shared.items() for thing in things]
+    )
     found = defaultdict(set)
-    for node, group_id in rows_of(graph.connected_groups(frame(spark, "node BIGINT", [(n,) for n in shared]), links, ["thing"])):
+    for node, group_id in rows_of(
+        graph.connected_groups(frame(spark, "node BIGINT", [(n,) for n in shared]), links, ["thing"])
+    ):
         found[group_id].add(node)
     assert sorted(map(sorted, found.values())) == sorted(map(sorted, brute_force.groups_by_overlap(shared)))
 
@@ -62,7 +66,11 @@ def test_classes_spread_from_the_nearest_labelled_text(spark, click_graph):
     frontier = dict(nearest)
     while frontier:
         offers = {text: [found for other, found in frontier.items() if pages[text] & pages[other]] for text in pages}
-        frontier = {text: (min(found)[0] + 1, min(found)[1]) for text, found in offers.items() if found and text not in nearest}
+        frontier = {
+            text: (min(found)[0] + 1, min(found)[1]) for text, found in offers.items() if found and text not in nearest
+        }
         nearest |= frontier
-    expected = [(text, max(sorted(votes[seed]), key=votes[seed].get), seed, hops) for text, (hops, seed) in nearest.items()]
+    expected = [
+        (text, max(sorted(votes[seed]), key=votes[seed].get), seed, hops) for text, (hops, seed) in nearest.items()
+    ]
     assert_same_rows(log_diagnostics.spread_query_classes(spark, folder), expected)

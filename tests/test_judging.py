@@ -19,7 +19,16 @@ from searchlens.sources.endpoint import generate_endpoint
 from searchlens.sources.tables import Folder
 from tests import brute_force
 from tests.awkward_tables import REPLIES
-from tests.support import assert_matches_sql, assert_same_rows, at, frame, report_rows, rows_of, table_rows, write_tables
+from tests.support import (
+    assert_matches_sql,
+    assert_same_rows,
+    at,
+    frame,
+    report_rows,
+    rows_of,
+    table_rows,
+    write_tables,
+)
 
 ITEM = "query_id STRING, query_text STRING, n_rel BIGINT, doc_id STRING, title STRING, text STRING, slot INT"
 OLD_PICKS = [("gone", 1, "a", "m", "v1", at("06-01 00:00")), ("0", 1, "a", "m", "v2", at("06-01 00:00"))]
@@ -32,7 +41,12 @@ def parsed(spark, responses):
 
 
 def test_elements_are_converted_or_void_the_reply(spark):
-    responses = ['{"slots":["2",3.9,-1,true," +07 ",-0.5,1e1]}', '{"slots":[]}', '{"slots":[1,"1.0"]}', '{"slots":["1\\n"]}']
+    responses = [
+        '{"slots":["2",3.9,-1,true," +07 ",-0.5,1e1]}',
+        '{"slots":[]}',
+        '{"slots":[1,"1.0"]}',
+        '{"slots":["1\\n"]}',
+    ]
     assert parsed(spark, responses) == [[2, 3, -1, 1, 7, 0, 10], [], None, None]
 
 
@@ -41,7 +55,8 @@ def test_damaged_replies_are_read_as_a_strict_parser_reads_them(spark):
 
     def damaged(reply):
         place = draw.randint(0, len(reply))
-        return reply[:place] + draw.choice(['"', ",", "]", "}", "{", " ", "0", "-", ".", "\\", "\n", ""]) + reply[place + draw.randint(0, 1) :]
+        inserted = draw.choice(['"', ",", "]", "}", "{", " ", "0", "-", ".", "\\", "\n", ""])
+        return reply[:place] + inserted + reply[place + draw.randint(0, 1) :]
 
     responses = REPLIES + [damaged(reply) for reply in REPLIES if reply for _ in range(150)]
     assert parsed(spark, responses) == [brute_force.reply_numbers(response) for response in responses]
@@ -66,8 +81,13 @@ def test_repair_keeps_the_valid_numbers_in_order_and_pads_with_the_lowest_unused
 
 
 def test_a_prompt_lists_items_in_slot_order_and_takes_texts_literally(spark):
-    items = [("q", "100% {n_rel}", 2, "secret-id", " T ", "abcdef", 10), ("q", "100% {n_rel}", 2, "secret-id", None, None, 9)]
-    prompts = judging.build_prompts(frame(spark, ITEM, items), "{query_text}|{n_rel}/{pool_size} {{}}|{item_list}", text_chars=3)
+    items = [
+        ("q", "100% {n_rel}", 2, "secret-id", " T ", "abcdef", 10),
+        ("q", "100% {n_rel}", 2, "secret-id", None, None, 9),
+    ]
+    prompts = judging.build_prompts(
+        frame(spark, ITEM, items), "{query_text}|{n_rel}/{pool_size} {{}}|{item_list}", text_chars=3
+    )
     assert prompts.first().prompt == "100% {n_rel}|2/2 {}|9. \n   \n\n10. T\n   abc…"
 
 
@@ -76,7 +96,13 @@ def test_the_default_prompt_holds_the_claim_the_items_and_the_demand(spark, awkw
     assert_matches_sql(prompts.drop("prompt"), awkward_dir, judging_sql.PROMPT_CONTENTS)
     claims = {query_id: text or "" for query_id, text, _ in awkward["eval_queries"]}
     for query_id, n_rel, pool_size, item_list, prompt in rows_of(prompts):
-        wanted = [f"Claim: {claims[query_id]}\n", item_list, f"exactly {n_rel} distinct", f"from 1 to {pool_size}.", '"slots"']
+        wanted = [
+            f"Claim: {claims[query_id]}\n",
+            item_list,
+            f"exactly {n_rel} distinct",
+            f"from 1 to {pool_size}.",
+            '"slots"',
+        ]
         assert all(piece in prompt for piece in wanted)
 
 
@@ -94,7 +120,14 @@ def test_the_endpoint_gets_one_deterministic_json_request():
         return io.BytesIO(b'{"done": true}')
 
     assert generate_endpoint("http://judge.invalid/api/generate", "m", send=send)("hello") == ""
-    body = {"model": "m", "prompt": "hello", "format": "json", "stream": False, "keep_alive": "5m", "options": {"temperature": 0}}
+    body = {
+        "model": "m",
+        "prompt": "hello",
+        "format": "json",
+        "stream": False,
+        "keep_alive": "5m",
+        "options": {"temperature": 0},
+    }
     assert seen == [("POST", "http://judge.invalid/api/generate", body, 180)]
 
 
@@ -105,7 +138,9 @@ def test_no_more_calls_are_under_way_than_allowed(spark):
         return json.dumps([began, time.time()])
 
     prompts = spark.range(0, 24, 1, 4).selectExpr("string(id) AS query_id", "'' AS prompt")
-    spans = [json.loads(row.response) for row in judges.model_judge(ask, concurrency=2, pause_seconds=0)(prompts).collect()]
+    spans = [
+        json.loads(row.response) for row in judges.model_judge(ask, concurrency=2, pause_seconds=0)(prompts).collect()
+    ]
     assert len(spans) == 24
     assert max(sum(began <= moment < ended for began, ended in spans) for moment, _ in spans) <= 2
 
@@ -134,7 +169,9 @@ def test_a_failed_call_stops_the_run_and_a_restart_asks_only_for_the_rest(spark,
         return io.BytesIO(json.dumps({"response": '{"slots":[2]}'}).encode())
 
     def run():
-        return jobs.live_model_judge(spark, six_pools, out, url="http://judge.invalid", model="m", calls_per_save=4, send=send)
+        return jobs.live_model_judge(
+            spark, six_pools, out, url="http://judge.invalid", model="m", calls_per_save=4, send=send
+        )
 
     outage.write_text("on")
     with pytest.raises(jobs.JudgeCallFailed, match="claim 3.*503"):
@@ -179,5 +216,7 @@ def test_the_exports_for_people_are_ordered_and_keep_their_texts(spark, awkward_
     queue.sort(key=lambda row: (row.model, row.prompt_v, claim_order(row.query_id), row.slot))
     assert queue and report_rows(out, "disagreement_queue") == as_exported(queue)
 
-    missed = sorted(review.export_missed_positives(spark, awkward_dir, out).collect(), key=lambda row: claim_order(row.query_id))
+    missed = sorted(
+        review.export_missed_positives(spark, awkward_dir, out).collect(), key=lambda row: claim_order(row.query_id)
+    )
     assert missed and report_rows(out, "missed_positives") == as_exported(missed)

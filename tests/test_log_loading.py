@@ -10,7 +10,17 @@ from searchlens.operators import sessions
 from searchlens.plans import log_loading, log_loading_sql, log_reports, log_reports_sql
 from searchlens.sources.journal import delivery_key
 from searchlens.sources.tables import Folder, Table
-from tests.support import Stop, assert_matches_sql, assert_same_rows, at, frame, sql_rows, stopping, table_rows, write_tables
+from tests.support import (
+    Stop,
+    assert_matches_sql,
+    assert_same_rows,
+    at,
+    frame,
+    sql_rows,
+    stopping,
+    table_rows,
+    write_tables,
+)
 
 
 def record(seq, user, time):
@@ -26,7 +36,10 @@ def test_a_reload_replaces_both_tables_and_a_limit_takes_the_first_records(spark
 
 def test_bad_lines_are_quarantined_as_they_came_and_sound_ones_kept_exactly(spark, tmp_path, out):
     # Made-up log lines, most of them deliberately corrupted.
-    sound = r'{"seq":1,"user_id":"u","query":" a\nb ","time":"2024-03-10T02:30:00.000001","items":[{"clicked":false},null]}'
+    sound = (
+        r'{"seq":1,"user_id":"u","query":" a\nb ","time":"2024-03-10T02:30:00.000001",'
+        '"items":[{"clicked":false},null]}'
+    )
     rejected = {
         sound[:-1]: "unreadable",
         sound + " and more": "unreadable",
@@ -41,13 +54,25 @@ def test_bad_lines_are_quarantined_as_they_came_and_sound_ones_kept_exactly(spar
     }
     (tmp_path / "query_log.jsonl").write_text("\n".join([sound, *rejected]) + "\n")
     counts = log_loading.validate_log_files(spark, str(tmp_path), out)
-    assert_same_rows(counts.where("verdict IN ('ok', 'unreadable')"), [("ok", 1, 0, 1, 1), ("unreadable", 6, None, None, None)])
+    assert_same_rows(
+        counts.where("verdict IN ('ok', 'unreadable')"), [("ok", 1, 0, 1, 1), ("unreadable", 6, None, None, None)]
+    )
     assert_same_rows(table_rows(out, "quarantine"), [(verdict, line) for line, verdict in rejected.items()])
-    kept = (1, "u", None, " a\nb ", None, at("03-10 02:30:00.000001"), [{"doc_id": None, "rank": None, "clicked": False}, None])
+    kept = (
+        1,
+        "u",
+        None,
+        " a\nb ",
+        None,
+        at("03-10 02:30:00.000001"),
+        [{"doc_id": None, "rank": None, "clicked": False}, None],
+    )
     assert table_rows(out, "query_log") == [kept]
 
 
-def test_a_delivery_that_stops_between_its_two_writes_is_completed_and_never_repeated(spark, awkward_dir, out, monkeypatch):
+def test_a_delivery_that_stops_between_its_two_writes_is_completed_and_never_repeated(
+    spark, awkward_dir, out, monkeypatch
+):
     def appends_clicks(table, rows, mode="overwrite"):
         return mode == "append" and table.location.name == "click_events.parquet"
 
@@ -56,7 +81,9 @@ def test_a_delivery_that_stops_between_its_two_writes_is_completed_and_never_rep
     with pytest.raises(RuntimeError, match="partly loaded"):
         log_loading.append_log_delivery(spark, awkward_dir, out, delivery_id="another")
     for _ in range(2):
-        assert_matches_sql(log_loading.append_log_delivery(spark, awkward_dir, out), awkward_dir, log_loading_sql.APPEND_LOG_DELIVERY)
+        assert_matches_sql(
+            log_loading.append_log_delivery(spark, awkward_dir, out), awkward_dir, log_loading_sql.APPEND_LOG_DELIVERY
+        )
 
 
 def test_each_delivery_continues_after_the_highest_id_of_either_table(spark, tmp_path, out):
@@ -86,9 +113,13 @@ def test_a_late_record_joins_two_sessions_across_a_week_boundary(spark, tmp_path
 def test_extending_delivery_by_delivery_equals_starting_from_scratch(spark, awkward, tmp_path, out):
     for part in (0, 1):
         delivery = awkward["query_log"][part::2]
-        log_loading.extend_sessions(spark, write_tables(tmp_path / f"{part}", search_events=awkward["search_events"], query_log=delivery), out)
+        log_loading.extend_sessions(
+            spark, write_tables(tmp_path / f"{part}", search_events=awkward["search_events"], query_log=delivery), out
+        )
     together = [(row[1], row[5]) for row in awkward["search_events"] + awkward["query_log"]]
-    assert_same_rows(table_rows(out, "sessions"), sessions.session_spans(frame(spark, "user_id STRING, ts TIMESTAMP_NTZ", together)))
+    assert_same_rows(
+        table_rows(out, "sessions"), sessions.session_spans(frame(spark, "user_id STRING, ts TIMESTAMP_NTZ", together))
+    )
 
 
 def test_backfills_merge_in_any_order_and_any_number_of_times(spark, awkward, awkward_dir, tmp_path, out):

@@ -30,7 +30,9 @@ def test_every_text_gets_a_training_class_and_the_daily_mix_counts_those(spark,
     assert set(predicted.values()) <= classes and all(0 <= confidence <= 1 for *_, confidence in rows)
     assert predicted["cats"] == predicted["Cats"] == predicted[" cats"] == "entity"
 
-    searches = [(row[5].date(), predicted[row[3]]) for row in awkward["search_events"] if row[5] and row[3] in predicted]
+    searches = [
+        (row[5].date(), predicted[row[3]]) for row in awkward["search_events"] if row[5] and row[3] in predicted
+    ]
     cells, days, usual = Counter(searches), Counter(day for day, _ in searches), Counter(name for _, name in searches)
     expected = [
         (day, name, n, cells[day, name], cells[day, name] / n, cells[day, name] / n - usual[name] / len(searches))
@@ -102,14 +104,18 @@ def test_the_reranker_orders_real_candidates_without_seeing_test_labels(spark, a
     offered = {row[:2] for row in awkward["candidate_runs"] if row[0] in claims}
     rows = sorted(rows_of(learning.learned_reranker(spark, awkward_dir)))
     assert {(query_id, doc_id) for query_id, _, doc_id, _ in rows} <= offered
-    assert Counter(row[0] for row in rows) == {claim: min(n, 10) for claim, n in Counter(pair[0] for pair in offered).items()}
+    assert Counter(row[0] for row in rows) == {
+        claim: min(n, 10) for claim, n in Counter(pair[0] for pair in offered).items()
+    }
     assert rows == sorted(rows, key=lambda row: (row[0], -row[3], row[2]))
 
     blind_dir = write_tables(tmp_path, **awkward | {"qrels": [row for row in awkward["qrels"] if row[0] not in claims]})
-    assert [row[:3] for row in sorted(rows_of(learning.learned_reranker(spark, blind_dir)))] == [row[:3] for row in rows]
+    assert sorted(rows_of(learning.learned_reranker(spark, blind_dir))) == rows
 
 
-@pytest.mark.parametrize("job", [learning.train_query_classifier, learning.expected_click_model, learning.learned_reranker])
+@pytest.mark.parametrize(
+    "job", [learning.train_query_classifier, learning.expected_click_model, learning.learned_reranker]
+)
 def test_training_on_nothing_is_refused(spark, empty_dir, job):
     with pytest.raises(ValueError, match="no (labelled queries|searches|training query)"):
         job(spark, empty_dir)
@@ -131,7 +137,10 @@ def test_consensus_equals_plain_expectation_maximization(spark, awkward, awkward
                 seen[run] += weights[item]
                 yes[run] += weights[item] * vote
         rate = {run: (1 + yes[run]) / (2 + seen[run]) for run in seen}
-        return {item: prior * math.prod(rate[r] if vote else 1 - rate[r] for r, vote in cast.items()) for item, cast in votes.items()}
+        return {
+            item: prior * math.prod(rate[r] if vote else 1 - rate[r] for r, vote in cast.items())
+            for item, cast in votes.items()
+        }
 
     for _ in range(20):
         relevant, irrelevant = likelihoods(p), likelihoods({item: 1 - value for item, value in p.items()})
@@ -150,7 +159,11 @@ def test_planted_topics_are_found_despite_common_words_and_the_bad_one_is_blamed
                 searches.append((len(searches), "u", None, text, text, at(f"{day} 10:00")))
                 if (n, day) != (7, "03-02"):
                     clicks.append((searches[-1][0], "u", None, f"page{n}", 1))
-    searches += [(-1, None, None, "???", None, None), (-2, None, None, " ", None, None), (-3, None, None, None, None, None)]
+    searches += [
+        (-1, None, None, "???", None, None),
+        (-2, None, None, " ", None, None),
+        (-3, None, None, None, None, None),
+    ]
     source = write_tables(tmp_path, search_events=searches, click_events=clicks)
 
     summary = learning.query_topic_discovery(spark, source, out).collect()

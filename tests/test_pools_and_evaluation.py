@@ -12,11 +12,20 @@ from tests.support import assert_matches_sql, assert_same_rows, frame, report_ro
 
 
 def label_rows(spark, labels):
-    return frame(spark, "qrels", [(query, doc, grade, None, "test") for query, docs in labels.items() for doc, grade in docs.items()])
+    return frame(
+        spark,
+        "qrels",
+        [(query, doc, grade, None, "test") for query, docs in labels.items() for doc, grade in docs.items()],
+    )
 
 
 def list_rows(spark, **sources):
-    rows = [(query, doc, rank, name) for name, lists in sources.items() for query, docs in lists.items() for rank, doc in enumerate(docs, 1)]
+    rows = [
+        (query, doc, rank, name)
+        for name, lists in sources.items()
+        for query, docs in lists.items()
+        for rank, doc in enumerate(docs, 1)
+    ]
     return frame(spark, "candidates", rows)
 
 
@@ -50,7 +59,11 @@ def test_padding_flatters_a_judge_when_the_positives_come_first(spark, example):
     pools = frame(spark, "judge_set", rows_of(pooling.judge_set(*example, pool_size=3)))
     # Made-up model replies.
     replies = {"1": '{"slots":[3,3,99]}', "2": '{"slots":[2]}', "4": '{"slots":[3,]}', "10": '{"slots":[-2]}'}
-    answers = frame(spark, "query_id STRING, response STRING, model STRING, prompt_v STRING", [(*reply, "m", "v1") for reply in replies.items()])
+    answers = frame(
+        spark,
+        "query_id STRING, response STRING, model STRING, prompt_v STRING",
+        [(*reply, "m", "v1") for reply in replies.items()],
+    )
     picks = judging.judge_picks(judging.repaired_answers(answers, pooling.pool_demands(pools, qrels)), pools)
 
     assert_same_rows(review.padding_effect(picks, qrels), [("m", "v1", True, 5, 5, 1.0), ("m", "v1", False, 3, 0, 0.0)])
@@ -76,7 +89,9 @@ def test_equal_differences_give_no_t_statistic_even_from_different_ranks(spark):
 
 def test_sources_keep_their_rows_when_no_query_has_a_positive(spark):
     qrels, candidates = label_rows(spark, {"1": {"x": 0}}), list_rows(spark, a={"1": "x"}, b={"1": "y"})
-    assert_same_rows(evaluation.summarize_systems(candidates, qrels), [(name, 10, 0, None, None, None) for name in "ab"])
+    assert_same_rows(
+        evaluation.summarize_systems(candidates, qrels), [(name, 10, 0, None, None, None) for name in "ab"]
+    )
     assert_same_rows(evaluation.compare_retrieval_runs(candidates, qrels), [("a", "b", 0, 0, 0, 0, None, None)])
     assert evaluation.bootstrap_intervals(candidates, qrels).isEmpty()
 
@@ -109,7 +124,8 @@ def test_shuffling_is_even_and_depends_only_on_the_seed(spark):
     pools = [(str(query), f"d{slot}", slot, "any") for query in range(1_000) for slot in range(1, 11)]
 
     def first_slots(rows, seed):
-        return dict(rows_of(pooling.shuffle_slots(frame(spark, "judge_set", rows), seed).where("base_slot = 1").select("query_id", "slot")))
+        shuffled = pooling.shuffle_slots(frame(spark, "judge_set", rows), seed)
+        return dict(rows_of(shuffled.where("base_slot = 1").select("query_id", "slot")))
 
     dealt = first_slots(pools, seed=0)
     assert dealt == first_slots(pools[::-1], seed=0) != first_slots(pools, seed=1)
@@ -118,4 +134,6 @@ def test_shuffling_is_even_and_depends_only_on_the_seed(spark):
 
 def test_deepening_again_adds_nothing(spark, awkward_dir, out):
     pooling_jobs.deepen_judge_pools(spark, awkward_dir, out)
-    assert_matches_sql(pooling_jobs.deepen_judge_pools(spark, awkward_dir, out), awkward_dir, pooling_sql.DEEPEN_JUDGE_POOLS)
+    assert_matches_sql(
+        pooling_jobs.deepen_judge_pools(spark, awkward_dir, out), awkward_dir, pooling_sql.DEEPEN_JUDGE_POOLS
+    )

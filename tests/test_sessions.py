@@ -37,7 +37,17 @@ def log(spark):
 
 def test_a_session_survives_exactly_the_gap_and_midnight_but_not_a_microsecond_more(log):
     assigned = sessions.sessionize(log[0]).orderBy("event_id").select("session_id")
-    assert [row[0] for row in rows_of(assigned)] == ["u1:1", "u1:1", "u1:2", "u2:1", "u2:1", "u3:1", "u3:1", "u3:2", None]
+    assert [row[0] for row in rows_of(assigned)] == [
+        "u1:1",
+        "u1:1",
+        "u1:2",
+        "u2:1",
+        "u2:1",
+        "u3:1",
+        "u3:1",
+        "u3:2",
+        None,
+    ]
 
 
 def test_rank_zero_counts_as_one_and_a_click_needs_a_document(log):
@@ -46,7 +56,13 @@ def test_rank_zero_counts_as_one_and_a_click_needs_a_document(log):
 
 
 def test_an_empty_query_is_a_distinct_query_and_a_null_one_is_not(log):
-    expected = [("u1:1", 2, 2, 0, 1), ("u1:2", 1, 1, 1, 0), ("u2:1", 2, 1, 0, 0), ("u3:1", 2, 2, 1, 1), ("u3:2", 1, 0, 1, 0)]
+    expected = [
+        ("u1:1", 2, 2, 0, 1),
+        ("u1:2", 1, 1, 1, 0),
+        ("u2:1", 2, 1, 0, 0),
+        ("u3:1", 2, 2, 1, 1),
+        ("u3:2", 1, 0, 1, 0),
+    ]
     assert_same_rows(sessions.session_metrics(*log).drop("session_start"), expected)
 
 
@@ -66,7 +82,9 @@ def test_the_one_pass_daily_report_equals_its_parts_for_gaps_that_do_not_divide_
     searches, clicked = (frame(spark, name, awkward[name]) for name in ("search_events", "click_events"))
     scored = clicks.with_clicks(searches, clicked)
     of_sessions = kpis.daily_session_kpis(sessions.session_metrics(searches, clicked, gap_minutes))
-    assert_same_rows(kpis.daily_kpis(scored, gap_minutes), kpis.daily_query_kpis(scored).join(of_sessions, "day", "left"))
+    assert_same_rows(
+        kpis.daily_kpis(scored, gap_minutes), kpis.daily_query_kpis(scored).join(of_sessions, "day", "left")
+    )
 
 
 TIMES = st.none() | st.builds(

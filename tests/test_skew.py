@@ -49,8 +49,12 @@ def test_running_sums_within_groups(spark, grouped, either_path):
 
 
 def test_each_row_of_a_hot_group_sees_the_one_before(spark, grouped, hot_groups):
-    expected = [(*row, before) for group in in_order(grouped) for row, before in zip(group, [None, *(r[1] for r in group)])]
-    assert_same_rows(skew.previous_in_hot_groups(as_frame(spark, grouped), ["key"], ["turn"], F.col("turn"), "n"), expected)
+    expected = [
+        (*row, before) for group in in_order(grouped) for row, before in zip(group, [None, *(r[1] for r in group)])
+    ]
+    assert_same_rows(
+        skew.previous_in_hot_groups(as_frame(spark, grouped), ["key"], ["turn"], F.col("turn"), "n"), expected
+    )
 
 
 def test_a_whole_table_is_numbered_without_gaps_across_ranges(spark, hot_groups):
@@ -71,7 +75,9 @@ def test_lookup_matches_null_keys_and_keeps_them_apart_from_empty_ones(spark):
 
 
 def test_spark_can_split_a_lookup_on_a_hot_key_but_not_the_plain_join(spark):
-    searches = spark.range(0, 60_000, 1, 8).select(F.expr("if(id % 3 = 0, 0, id) AS event_id"), F.xxhash64("id").alias("noise"))
+    searches = spark.range(0, 60_000, 1, 8).select(
+        F.expr("if(id % 3 = 0, 0, id) AS event_id"), F.xxhash64("id").alias("noise")
+    )
     clicked = materialize(spark.range(20_000).selectExpr("id AS event_id", "'d' AS doc_id", "1 AS rank"))
     with setting(spark, SPLIT_SMALL_SKEWS):
         assert "skew=true" in executed_plan(skew.lookup(searches, clicks.click_summary(clicked), "event_id"))

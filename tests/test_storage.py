@@ -11,7 +11,20 @@ from searchlens.sources.tables import Folder, Table
 from tests.support import Stop, assert_same_rows, at, frame, report_rows, stopping, write_tables
 
 # Made-up texts that a careless CSV writer would change.
-TRICKY_TEXTS = [None, "", " padded ", "a,b", 'say "hi"', "two\nlines", "old\r\nlines", "cr\ronly", "back\\", '\\"', "#1", "é😀"]
+TRICKY_TEXTS = [
+    None,
+    "",
+    " padded ",
+    "a,b",
+    'say "hi"',
+    "two\nlines",
+    "old\r\nlines",
+    "cr\ronly",
+    "back\\",
+    '\\"',
+    "#1",
+    "é😀",
+]
 
 WEEK_1 = ("u1", at("03-04 10:00"), at("03-04 10:05"), 2)
 WEEK_2 = ("u1", at("03-11 10:00"), at("03-11 10:05"), 3)
@@ -102,7 +115,9 @@ def test_a_note_is_never_overwritten(spark, out):
 
 def session_like(spark, master: str, shared: str | None):
     context = SimpleNamespace(master=master, getCheckpointDir=lambda: None)
-    return SimpleNamespace(conf={scratch.CHECKPOINT_SETTING: shared}, sparkContext=context, _jvm=spark._jvm, _jsc=spark._jsc)
+    return SimpleNamespace(
+        conf={scratch.CHECKPOINT_SETTING: shared}, sparkContext=context, _jvm=spark._jvm, _jsc=spark._jsc
+    )
 
 
 def test_scratch_space_lies_in_the_folder_that_the_cluster_names(spark, tmp_path):

@@ -17,7 +17,12 @@ STREAMS = [
     (search_log.stream_log_ingest, ["query_log"], search_log_sql.DISTINCT_SEARCHES, "click_events"),
     (search_log.stream_daily_query_kpis, ["query_log"], search_log_sql.STREAM_DAILY_QUERY_KPIS, "daily_query_kpis"),
     (search_log.stream_sessions, ["query_log"], search_log_sql.STREAM_SESSIONS, "sessions"),
-    (search_log.stream_click_features, ["search_events", "click_events"], search_log_sql.STREAM_CLICK_FEATURES, "click_features"),
+    (
+        search_log.stream_click_features,
+        ["search_events", "click_events"],
+        search_log_sql.STREAM_CLICK_FEATURES,
+        "click_features",
+    ),
     (search_log.stream_click_outage_alerts, ["query_log"], search_log_sql.STREAM_CLICK_OUTAGE_ALERTS, "hourly_alerts"),
     (search_log.stream_query_metrics, ["query_log"], search_log_sql.STREAM_QUERY_METRICS, "query_totals"),
     (index_and_picks.stream_judge_picks, ["judge_replies"], index_and_picks_sql.STREAM_JUDGE_PICKS, "judge_picks"),
@@ -53,7 +58,9 @@ def test_a_stream_stopped_before_its_commit_resumes_to_the_batch_answer(
 
 def test_records_that_differ_only_slightly_are_all_kept_and_batch_jobs_can_read_them(spark, tmp_path, out):
     click, other = ("d", 1, True), ("e", 2, True)
-    variants = [(at("03-01 10:00"), items) for items in (None, [], [None], [(None, None, None)], [click, other], [other, click])]
+    variants = [
+        (at("03-01 10:00"), items) for items in (None, [], [None], [(None, None, None)], [click, other], [other, click])
+    ]
     variants += [(at("03-01 10:00:00.000001"), None), (None, None)]
     records = [(seq, "u", None, "q", "q", *variant) for seq, variant in enumerate(variants * 2)]
     stored = search_log.stream_log_ingest(spark, write_tables(tmp_path / "source", query_log=records), out).collect()

@@ -40,14 +40,17 @@ def test_the_examples_of_porters_paper(spark):
 
 
 def test_stems_of_random_piles_of_suffixes(spark):
-    pieces = "a e y y yy b l ll s ss t w x z at bl iz ed eed ing ies ion ent ment ational tional biliti ful ness ic al".split()
+    letters = "a e y y yy b l ll s ss t w x z".split()
+    pieces = letters + "at bl iz ed eed ing ies ion ent ment ational tional biliti ful ness ic al".split()
     draw = random.Random(0)
     words = ["".join(draw.choices(pieces, k=draw.randint(1, 5))) for _ in range(20_000)]
     assert stems(spark, words) == [brute_force.stem(word) for word in words]
 
 
 def test_the_vocabulary_of_the_sample_tables(spark, sample_dir):
-    texts = [row[1:] for row in table_rows(sample_dir, "corpus_docs")] + [row[1:2] for row in table_rows(sample_dir, "eval_queries")]
+    texts = [row[1:] for row in table_rows(sample_dir, "corpus_docs")] + [
+        row[1:2] for row in table_rows(sample_dir, "eval_queries")
+    ]
     counts = Counter(token for fields in texts for token in brute_force.tokens(*fields))
     forms = Counter(map(brute_force.stem, counts))
     expected = [(token, brute_force.stem(token), n, forms[brute_force.stem(token)]) for token, n in counts.items()]

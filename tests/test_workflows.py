@@ -6,7 +6,16 @@ from searchlens import cli
 from searchlens.plans import log_reports, log_reports_sql, pooling_sql, workflows, workflows_sql
 from searchlens.sources.tables import Folder
 from tests import brute_force
-from tests.support import Stop, assert_matches_sql, assert_same_rows, report_rows, sql_rows, stopping, table_rows, write_tables
+from tests.support import (
+    Stop,
+    assert_matches_sql,
+    assert_same_rows,
+    report_rows,
+    sql_rows,
+    stopping,
+    table_rows,
+    write_tables,
+)
 
 
 @pytest.fixture(scope="module")
@@ -20,7 +29,9 @@ def test_the_metrics_job_leaves_its_table_views_and_reports(spark, awkward_dir,
     log_reports.build_search_metrics(spark, awkward_dir, out)
     assert_matches_sql(Folder(spark, out).read("search_events_sess"), awkward_dir, log_reports_sql.SESSIONIZE_SEARCHES)
     assert_matches_sql(spark.table("query_click_features"), awkward_dir, log_reports_sql.CLICK_FEATURES)
-    assert_matches_sql(spark.table("session_metrics").drop("session_start"), awkward_dir, log_reports_sql.SESSION_METRICS)
+    assert_matches_sql(
+        spark.table("session_metrics").drop("session_start"), awkward_dir, log_reports_sql.SESSION_METRICS
+    )
     days = [row["day"] for row in report_rows(out, "daily_kpis")]
     assert len(days) > 1 and days == [*sorted(days[:-1]), ""]
     per_query = [(row["query_norm"], int(row["q_count"])) for row in report_rows(out, "per_query_all")]
@@ -49,20 +60,32 @@ def test_the_retrieval_baseline(spark, awkward_dir, loaded, out):
 def test_the_label_audit(spark, awkward, awkward_dir, loaded, tmp_path, out):
     claims, qrels, rankings = loaded
     lists = [(*row[:3], "lexical") for row in brute_force.top_lists(rankings)]
-    pools = sql_rows(write_tables(tmp_path, eval_queries=claims, qrels=qrels, candidate_runs=lists), pooling_sql.JUDGE_SET)[1]
+    ranked = write_tables(tmp_path, eval_queries=claims, qrels=qrels, candidate_runs=lists)
+    pools = sql_rows(ranked, pooling_sql.JUDGE_SET)[1]
     doc_ids = {row[0] for row in awkward["corpus_docs"]}
-    outcomes = {(True, True): "both", (True, False): "human_only", (False, True): "judge_only", (False, False): "neither"}
+    outcomes = {
+        (True, True): "both",
+        (True, False): "human_only",
+        (False, True): "judge_only",
+        (False, False): "neither",
+    }
     expected = []
     for query_id, text, _ in claims:
         positives = [row[1] for row in qrels if row[0] == query_id and row[2] > 0]
         items = {slot: doc_id for claim, doc_id, slot, _ in pools if claim == query_id and doc_id in doc_ids}
         if positives and items:
-            picked = list(dict.fromkeys([1 + len(text or "") % len(items), *range(1, len(items) + 1)]))[: len(positives)]
-            expected += [(query_id, slot, doc_id, outcomes[doc_id in positives, slot in picked]) for slot, doc_id in items.items()]
+            answer = 1 + len(text or "") % len(items)
+            picked = list(dict.fromkeys([answer, *range(1, len(items) + 1)]))[: len(positives)]
+            expected += [
+                (query_id, slot, doc_id, outcomes[doc_id in positives, slot in picked])
+                for slot, doc_id in items.items()
+            ]
     assert {row[3] for row in expected} == set(outcomes.values())
 
     assert_same_rows(workflows.collection_to_judge_outcomes(spark, awkward_dir, out), expected)
-    assert_same_rows(workflows.collection_to_judge_outcomes(spark, awkward_dir, out, stages=["judge", "review"]), expected)
+    assert_same_rows(
+        workflows.collection_to_judge_outcomes(spark, awkward_dir, out, stages=["judge", "review"]), expected
+    )
     assert Path(out, "missed_positives.csv", "_SUCCESS").exists()
 
 
