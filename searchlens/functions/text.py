@@ -37,13 +37,14 @@ def or_empty(text: Column | str) -> Column:
 
 def strip_space(text: Column | str) -> Column:
     """Remove Unicode white space from both ends, tabs and no-break spaces included."""
-    return F.trim(text, F.lit(WHITE_SPACE))
+    return F.btrim(text, F.lit(WHITE_SPACE))
 
 
 def clip(text: Column, max_chars: int) -> Column:
-    """Cut a longer string to ``max_chars`` code points and mark the cut with an ellipsis."""
-    shortened = F.concat(F.rtrim(F.substring(text, 1, max_chars), F.lit(WHITE_SPACE)), F.lit(ELLIPSIS))
-    return F.when(F.length(text) > max_chars, shortened).otherwise(text)
+    """Strip a string, and if it is still longer than ``max_chars`` code points, cut it and add an ellipsis."""
+    bare = strip_space(text)
+    shortened = F.concat(strip_space(F.substring(bare, 1, max_chars)), F.lit(ELLIPSIS))
+    return F.when(F.length(bare) > max_chars, shortened).otherwise(bare)
 
 
 def squeeze(text: Column | str) -> Column:

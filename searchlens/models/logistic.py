@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -13,6 +14,8 @@ from pyspark.sql import functions as F
 from searchlens.functions.stats import array_total
 from searchlens.sources.formats import one_row
 
+log = logging.getLogger(__name__)
+
 _REGULARIZATION = 1e-3
 # Fitting sums over tasks in no fixed order. Rounding removes that noise, so a rerun predicts the very same values.
 _WEIGHT_DECIMALS = 5
@@ -30,6 +33,10 @@ class LogisticModel:
 
     @classmethod
     def fit(cls, examples: DataFrame, label: str, names: Sequence[str]) -> LogisticModel:
+        """Without examples there is nothing to learn; the model then gives one half, and a warning says so."""
+        if examples.isEmpty():
+            log.warning("no training examples for %s: every probability will be 0.5", label)
+            return cls(names, [0.0] * len(names), 0.0)
         prepared = examples.select(array_to_vector("features").alias("features"), F.col(label).cast("double"))
         fitted = LogisticRegression(labelCol=label, regParam=_REGULARIZATION, family="binomial").fit(prepared)
         weights = [round(float(weight), _WEIGHT_DECIMALS) for weight in fitted.coefficients.toArray()]

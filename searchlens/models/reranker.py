@@ -46,8 +46,6 @@ def candidate_features(candidates: DataFrame, queries: DataFrame, docs: DataFram
 
 def fit_reranker(featured: DataFrame, qrels: DataFrame, sources: Sequence[str]) -> LogisticModel:
     """Learn to tell the positives among the given candidates from the rest."""
-    if featured.isEmpty():
-        raise ValueError("no training query has candidates")
     return LogisticModel.fit(with_positive_flag(featured, qrels), "positive", feature_names(sources))
 
 

@@ -15,11 +15,17 @@ from searchlens.sources.scratch import materialize
 
 
 def _cues(texts: DataFrame, page_links: DataFrame) -> DataFrame:
-    """Each text's words and linked pages. Popular texts have more ``pull``, damped so that none owns a common word."""
+    """The words and linked pages that several texts share, with each text's ``pull`` on them.
+
+    Pull grows slowly with a text's popularity and is divided among its words, so that neither a frequent query nor a
+    long pasted one takes over unrelated words. It is a whole number, so its sums do not depend on their order.
+    """
     words = F.array_distinct(F.regexp_extract_all(F.lower("query_norm"), F.lit(r"[\p{L}\p{M}\p{N}]+"), 0))
-    pull = F.round(1000 * F.log1p("q_count")).cast("long").alias("pull")
-    by_word = texts.select("query_norm", pull, F.explode(words).alias("cue"))
-    cues = by_word.unionByName(page_links.select("query_norm", pull, F.concat(F.lit("page "), "doc_id").alias("cue")))
+    pull = 1000 * F.log1p("q_count")
+    by_word = texts.withColumn("words", words)
+    by_word = by_word.select("query_norm", F.ceil(F.try_divide(pull, F.size("words"))), F.explode("words"))
+    by_page = page_links.select("query_norm", F.ceil(pull), F.concat(F.lit("page "), "doc_id"))
+    cues = by_word.union(by_page).toDF("query_norm", "pull", "cue")
     return lookup(cues, cues.groupBy("cue").count().where(F.col("count") > 1), "cue", "left_semi")
 
 

@@ -30,7 +30,7 @@ key "slots" must hold the list of the numbers you chose.
 
 def clipped_text(text_chars: int = TEXT_CHARS) -> Column:
     """An item's text as a judge sees it."""
-    return clip(strip_space(or_empty("text")), text_chars)
+    return clip(or_empty("text"), text_chars)
 
 
 def clip_items(items: DataFrame, text_chars: int = TEXT_CHARS) -> DataFrame:

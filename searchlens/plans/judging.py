@@ -16,7 +16,7 @@ from searchlens.operators.judges import CALL_SCHEMA, Judge
 from searchlens.operators.judging import ANSWERED, PROMPT_TEMPLATE, TEXT_CHARS
 from searchlens.operators.skew import number_all
 from searchlens.sources.endpoint import generate_endpoint
-from searchlens.sources.formats import no_rows
+from searchlens.sources.formats import no_rows, one_row
 from searchlens.sources.journal import Journal
 from searchlens.sources.schemas import FLAGGED_PICKS
 from searchlens.sources.scratch import materialize
@@ -72,7 +72,7 @@ def replace_judge_run(table: Table, picks: DataFrame, model: str, prompt_v: str
 
     No other run is read or rewritten. Replacing a run by no picks removes it.
     """
-    folder = table.partitions_of(_tagged(picks.sparkSession.range(1), model, prompt_v))
+    folder = table.partitions_of(_tagged(one_row(picks.sparkSession), model, prompt_v))
     padded = F.col("padded") if "padded" in picks.columns else F.lit(None).cast("boolean")
     rows = _tagged(picks, model, prompt_v).withColumns({"created_at": F.localtimestamp(), "padded": padded})
     table.rewrite(folder, rows)
@@ -107,13 +107,11 @@ def _collect_answers(prompts: DataFrame, judge: Judge, trial: Folder, calls_per_
     Calls are side effects that Spark would repeat for every action, so all later steps work from the saved copy.
     """
     identity = ["query_id", "prompt_digest"]
-    calls = trial.table("calls", f"{CALL_SCHEMA}, prompt_digest STRING, asked_at TIMESTAMP_NTZ")
+    schema = f"{CALL_SCHEMA}, prompt_digest STRING, asked_at TIMESTAMP_NTZ"
+    calls = trial.maintained("calls", lambda: no_rows(trial.spark, schema), schema)
     is_answer = F.col("status").eqNullSafe(ANSWERED)
-
-    pending, n_failed = prompts, 0
-    if calls.location.exists():
-        pending = prompts.join(calls.read().where(is_answer), identity, "left_anti")
-        n_failed = calls.read().where(~is_answer).count()
+    pending = prompts.join(calls.read().where(is_answer), identity, "left_anti")
+    n_failed = calls.read().where(~is_answer).count()
 
     for wave in _in_waves(pending, calls_per_save) if calls_per_save else [pending]:
         made = judge(wave).join(wave.select(*identity), "query_id")

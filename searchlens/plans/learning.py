@@ -79,8 +79,6 @@ def expected_click_model(
     out = Folder(spark, output_dir)
     models = out.subfolder("models")
     scored, in_history = _distinct_scored_searches(spark, source_dir), F.col("day") < train_before
-    if scored.where(in_history).isEmpty():
-        raise ValueError(f"there are no searches before {train_before} to learn from")
     counts = models.write("click_trait_counts", click_model.trait_counts(scored.where(in_history)))
     featured = materialize(click_model.with_features(scored, counts, in_history).drop("user_id", "query_norm"))
     model = LogisticModel.fit(featured.where(in_history), "has_click", click_model.TRAITS)

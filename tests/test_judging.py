@@ -185,6 +185,10 @@ def test_a_failed_call_stops_the_run_and_a_restart_asks_only_for_the_rest(spark,
     assert len(table_rows(out, "judge_picks")) == 7
 
 
+def test_a_run_without_pools_calls_nothing(spark, empty_dir):
+    assert jobs.live_model_judge(spark, empty_dir, url="http://judge.invalid", model="m").isEmpty()
+
+
 def test_a_finished_run_is_asked_afresh(spark, six_pools, out):
     def always(slot):
         return lambda prompts: judges.stand_in_judge(prompts).withColumn("response", F.lit(f'{{"slots":[{slot}]}}'))

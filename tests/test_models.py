@@ -113,12 +113,15 @@ def test_the_reranker_orders_real_candidates_without_seeing_test_labels(spark, a
     assert sorted(rows_of(learning.learned_reranker(spark, blind_dir))) == rows
 
 
-@pytest.mark.parametrize(
-    "job", [learning.train_query_classifier, learning.expected_click_model, learning.learned_reranker]
-)
-def test_training_on_nothing_is_refused(spark, empty_dir, job):
-    with pytest.raises(ValueError, match="no (labelled queries|searches|training query)"):
-        job(spark, empty_dir)
+def test_a_classifier_needs_at_least_one_class(spark, empty_dir):
+    with pytest.raises(ValueError, match="no labelled queries"):
+        learning.train_query_classifier(spark, empty_dir)
+
+
+def test_without_history_the_click_model_warns_and_gives_one_half(spark, awkward_dir, caplog):
+    predicted = learning.expected_click_model(spark, awkward_dir, train_before=date(2000, 1, 1))
+    assert {row.click_probability for row in predicted.collect()} == {0.5}
+    assert "no training examples" in caplog.text
 
 
 def test_consensus_equals_plain_expectation_maximization(spark, awkward, awkward_dir):
