@@ -56,7 +56,7 @@ def with_features(searches: DataFrame, counts: DataFrame, in_history: Column) ->
 
     A search that is ``in_history`` is left out of its own counts, or the regression would learn to read the answer.
     """
-    overall = counts.where(F.col("trait") == "user").agg((F.sum("n_clicked") + 1) / (F.sum("n") + 2)).scalar()
+    overall = counts.where(F.col("trait") == "user").agg((total("n_clicked") + 1) / (total("n") + 2)).scalar()
     own_click = F.when(in_history, F.col("has_click")).otherwise(0)
     own_miss = in_history.cast("int") - own_click
     prior_clicks, prior_misses = _PRIOR_SEARCHES * F.col("overall"), _PRIOR_SEARCHES * (1 - F.col("overall"))

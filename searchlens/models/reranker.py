@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from searchlens.models.logistic import LogisticModel
 from searchlens.operators.indexing import with_word_overlap
 from searchlens.operators.labels import PAIR, with_positive_flag
-from searchlens.operators.skew import lookup, top_per_group
+from searchlens.operators.skew import lookup, narrowed, top_per_group
 
 MAX_SOURCES = 500
 
@@ -41,7 +41,8 @@ def candidate_features(candidates: DataFrame, queries: DataFrame, docs: DataFram
         F.transform("ranks", lambda rank: rank.isNotNull().cast("double")),
         F.array(F.zeroifnull("overlap"), F.col("overlap").isNull().cast("double"), F.log("n_lists")),
     )
-    return with_word_overlap(pairs, queries, docs).select(*PAIR, features.alias("features"))
+    compared = with_word_overlap(pairs, queries, narrowed(docs, candidates, "doc_id"))
+    return compared.select(*PAIR, features.alias("features"))
 
 
 def fit_reranker(featured: DataFrame, qrels: DataFrame, sources: Sequence[str]) -> LogisticModel:

@@ -25,13 +25,16 @@ class LinkRule:
 def query_page_links(searches: DataFrame, clicks: DataFrame, rule: LinkRule = LinkRule()) -> DataFrame:
     """One stored row per linked text and page, with the text's ``q_count`` searches and ``n_clicked`` clicked ones."""
     texts = distinct_texts(searches)
-    visits = clicks.where(F.col("doc_id") != "").select("event_id", "doc_id").distinct()
-    clicked = visits.groupBy("event_id").agg(F.count("*").alias("n_pages"))
-    totals = texts.join(clicked, "event_id", "left").groupBy("query_norm")
-    totals = totals.agg(F.count("*").alias("q_count"), F.count("n_pages").alias("n_clicked"))
-    pairs = lookup(visits, texts, "event_id", "inner").groupBy("query_norm", "doc_id").count()
-    pairs = lookup(pairs.where(F.col("count") >= rule.min_searches), totals, "query_norm", "inner")
-    return materialize(pairs.where(F.try_divide("count", "n_clicked") >= rule.min_share).drop("count"))
+    # Each clicked search also gives a row without a page, so that one join counts both its pages and the search itself.
+    named = clicks.where(F.col("doc_id") != "")
+    visits = named.select("event_id", F.explode(F.array("doc_id", F.lit(None))).alias("doc_id")).distinct()
+    counts = lookup(visits, texts, "event_id", "inner").groupBy("query_norm", "doc_id").count()
+    counts = materialize(counts.where(F.col("count") >= rule.min_searches))
+
+    clicked = counts.where(F.col("doc_id").isNull()).select("query_norm", F.col("count").alias("n_clicked"))
+    totals = texts.groupBy("query_norm").agg(F.count("*").alias("q_count")).join(clicked, "query_norm")
+    pairs = lookup(counts.where(F.col("doc_id").isNotNull()), totals, "query_norm", "inner")
+    return materialize(pairs.where(F.col("count") / F.col("n_clicked") >= rule.min_share).drop("count"))
 
 
 def coclick_query_clusters(links: DataFrame) -> DataFrame:

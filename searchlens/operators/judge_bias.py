@@ -10,6 +10,7 @@ from searchlens.operators.indexing import with_word_overlap
 from searchlens.operators.judging import RUN
 from searchlens.operators.labels import PAIR, with_positive_flag
 from searchlens.operators.review import offers, outcomes_of, pooled_documents
+from searchlens.operators.skew import narrowed
 
 
 def slot_position_bias(picks: DataFrame, pools: DataFrame, qrels: DataFrame) -> DataFrame:
@@ -28,7 +29,7 @@ def judge_keyword_bias(
     picks: DataFrame, pools: DataFrame, qrels: DataFrame, queries: DataFrame, docs: DataFrame
 ) -> DataFrame:
     """Mean word overlap per run and outcome. A judge that follows keywords has high overlap under ``judge_only``."""
-    documents = with_word_overlap(pooled_documents(pools), queries, docs)
+    documents = with_word_overlap(pooled_documents(pools), queries, narrowed(docs, pools, "doc_id"))
     buckets = outcomes_of(documents, picks, qrels).groupBy(*RUN, "outcome")
     buckets = buckets.agg(F.count("overlap").alias("n_items"), F.avg("overlap").alias("avg_overlap"))
     return buckets.where(F.col("n_items") > 0)

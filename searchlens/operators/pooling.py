@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from searchlens.operators.labels import PAIR, positive_counts, positive_pairs, positives_per_query, relevant_pairs
 from searchlens.operators.ranking import top_ranked
-from searchlens.operators.skew import lookup, number_per_group, top_per_group
+from searchlens.operators.skew import lookup, narrowed, number_per_group, top_per_group
 from searchlens.sources.scratch import materialize
 
 POOL_SIZE = 10
@@ -78,7 +78,7 @@ def pool_additions(
 
 def shown_slots(pools: DataFrame, docs: DataFrame) -> DataFrame:
     """The pool rows whose document exists. The others leave gaps; slots are never renumbered."""
-    return lookup(pools.select(*PAIR, "slot"), docs.select("doc_id"), "doc_id", "left_semi")
+    return lookup(pools.select(*PAIR, "slot"), narrowed(docs.select("doc_id"), pools, "doc_id"), "doc_id", "left_semi")
 
 
 def pool_demands(shown: DataFrame, qrels: DataFrame) -> DataFrame:
@@ -90,5 +90,5 @@ def pool_demands(shown: DataFrame, qrels: DataFrame) -> DataFrame:
 def judge_items(pools: DataFrame, queries: DataFrame, docs: DataFrame, qrels: DataFrame) -> DataFrame:
     """Pool rows with their query text, positive count, title and text, for known queries with a positive."""
     claims = queries.select("query_id", F.col("text").alias("query_text")).join(positives_per_query(qrels), "query_id")
-    items = lookup(lookup(pools, claims, "query_id", "inner"), docs, "doc_id", "inner")
+    items = lookup(lookup(pools, claims, "query_id", "inner"), narrowed(docs, pools, "doc_id"), "doc_id", "inner")
     return items.select("query_id", "query_text", "n_rel", "doc_id", "title", "text", "slot")

@@ -10,7 +10,7 @@ from searchlens.functions.stats import total
 from searchlens.functions.text import or_empty, squeeze
 from searchlens.operators.judging import ANSWERED, RUN, parse_responses
 from searchlens.operators.labels import PAIR
-from searchlens.operators.skew import by_group_size, for_each, lookup
+from searchlens.operators.skew import by_group_size, for_each, lookup, narrowed
 from searchlens.sources.scratch import materialize
 
 VERDICTS = ("support", "refute", "insufficient")
@@ -77,7 +77,7 @@ def verify_cited_evidence(answers: DataFrame, pools: DataFrame, docs: DataFrame)
     """For each answer that is a JSON object: its verdict, and the first pooled text that really contains its quote."""
     cited = materialize(_citations(answers))
     quotes = cited.where(F.col("quote").isNotNull()).select("query_id", "quote").distinct()
-    texts = docs.select("doc_id", squeeze("text").alias("text"))
+    texts = narrowed(docs, pools, "doc_id").select("doc_id", squeeze("text").alias("text"))
     places = by_group_size(
         pools.select(*PAIR, "slot"),
         ["query_id"],

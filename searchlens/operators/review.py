@@ -9,7 +9,8 @@ from searchlens.functions.stats import share
 from searchlens.functions.text import numeric_id_order
 from searchlens.operators.judging import RUN
 from searchlens.operators.labels import PAIR, positive_pairs, relevant_pairs, with_positive_flag
-from searchlens.operators.skew import lookup, top_per_group
+from searchlens.operators.skew import lookup, narrowed, top_per_group
+from searchlens.sources.scratch import materialize
 
 DISAGREEMENTS = ("human_only", "judge_only")
 
@@ -119,9 +120,12 @@ def missed_positives(
     for side in sides:
         missed = lookup(missed, docs.select(F.col("doc_id").alias(f"{side}_doc_id")), f"{side}_doc_id", "left_semi")
 
-    shown = missed.orderBy(*numeric_id_order("query_id")).limit(limit)
-    shown = shown.join(queries.select("query_id", F.col("text").alias("query_text")), "query_id")
+    chosen = materialize(missed.orderBy(*numeric_id_order("query_id")).limit(limit))
     fields = ("doc_id", "title", "text")
+    texts = {"query_id": queries.select("query_id", F.col("text").alias("query_text"))}
     for side in sides:
-        shown = shown.join(docs.select(*[F.col(name).alias(f"{side}_{name}") for name in fields]), f"{side}_doc_id")
+        texts[f"{side}_doc_id"] = docs.select(*[F.col(name).alias(f"{side}_{name}") for name in fields])
+    shown = chosen
+    for key, table in texts.items():
+        shown = shown.join(narrowed(table, chosen, key), key)
     return shown.select("query_id", "query_text", *[f"{side}_{name}" for side in sides for name in fields])

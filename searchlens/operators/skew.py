@@ -81,6 +81,16 @@ def salted_lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: s
     return lookup(salted, repeated, [*keys, "_salt"], how).drop("_salt")
 
 
+def narrowed(table: DataFrame, referrers: DataFrame, key: str) -> DataFrame:
+    """Drop the rows of a large table that ``referrers`` do not name, if that can be done without a shuffle.
+
+    Pools name a tiny part of a corpus, and this keeps the rest of its text out of the joins that follow.
+    """
+    keys = referrers.select(key)
+    worthwhile = _will_be_broadcast(keys) and not _will_be_broadcast(table)
+    return table.join(keys.distinct(), key, "left_semi") if worthwhile else table
+
+
 def _shuffle_tasks(rows: DataFrame) -> int:
     return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 

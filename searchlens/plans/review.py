@@ -8,6 +8,7 @@ from searchlens.functions.text import numeric_id_order
 from searchlens.models.consensus import judge_consensus
 from searchlens.operators import judge_bias, review
 from searchlens.operators.judging import RUN
+from searchlens.operators.skew import narrowed
 from searchlens.plans.judging import DEFAULT_MODEL
 from searchlens.sources.tables import Folder
 
@@ -29,8 +30,8 @@ def judge_agreement(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def disagreement_queue(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
     """Publish the pooled documents on which a run and the humans disagree, with their texts, for a second look."""
-    texts = Folder(spark, source_dir).read_all("eval_queries", "corpus_docs")
-    queue = review.disagreement_queue(judge_outcomes(spark, source_dir), *texts)
+    pools, queries, docs = Folder(spark, source_dir).read_all("judge_pools", "eval_queries", "corpus_docs")
+    queue = review.disagreement_queue(judge_outcomes(spark, source_dir), queries, narrowed(docs, pools, "doc_id"))
     return Folder(spark, output_dir).publish("disagreement_queue", queue, [*RUN, *numeric_id_order("query_id"), "slot"])
 
 

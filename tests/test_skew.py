@@ -123,6 +123,17 @@ def test_no_cross_join_and_no_python_worker(spark, awkward_dir, job):
     assert not [node for node in ("CartesianProduct", "NestedLoopJoin", "EvalPython", "InPandas") if node in plan]
 
 
+def test_only_pooled_documents_of_a_large_corpus_reach_the_join(spark):
+    docs = materialize(spark.range(5_000).selectExpr("string(id) AS doc_id", "sha2(string(id), 512) AS text"))
+    pools = frame(spark, "doc_id STRING", [("7",), ("7",), ("unknown",)])
+    assert skew.narrowed(docs, pools, "doc_id") is docs
+    with setting(spark, {"spark.sql.autoBroadcastJoinThreshold": "64k"}):
+        pooled = skew.narrowed(docs, pools, "doc_id")
+        assert "BroadcastHashJoin" in executed_plan(pooled)
+        assert [row.doc_id for row in pooled.collect()] == ["7"]
+        assert skew.narrowed(docs, docs, "doc_id") is docs
+
+
 def test_the_daily_report_scans_each_table_once_and_only_the_columns_it_needs(spark, awkward_dir):
     plan = executed_plan(log_reports.daily_kpis(spark, awkward_dir))
     assert plan.count("FileScan") == 2
