@@ -78,40 +78,48 @@ def _option(hint: object) -> dict | None:
     return {"type": _CONVERTERS[kind], "nargs": "+" if typing.get_origin(hint) is Sequence else None}
 
 
+def _writes_by_itself(job: Job) -> bool:
+    return "output_dir" in inspect.signature(job).parameters
+
+
+def _add_arguments(command: argparse.ArgumentParser, job: Job) -> None:
+    command.add_argument("source_dir", metavar="SOURCE", help="folder of the input tables")
+    command.add_argument("output_dir", metavar="OUTPUT", help="folder for the tables and reports")
+    command.add_argument("--show", type=int, metavar="ROWS", help="print this many rows of the result")
+    if not _writes_by_itself(job):
+        command.add_argument("--csv", action="store_true", help="also export the result as CSV")
+    hints = typing.get_type_hints(job)
+    for name, parameter in inspect.signature(job).parameters.items():
+        option = _option(hints[name])
+        if option and name not in _COMMON_PARAMETERS:
+            required = parameter.default is parameter.empty
+            flag, shown = "--" + name.replace("_", "-"), None if required else "default: %(default)s"
+            command.add_argument(flag, required=required, default=parameter.default, help=shown, **option)
+
+
 def build_parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="searchlens", description="Search-quality analytics on Apache Spark.")
     commands = parser.add_subparsers(dest="job", required=True, metavar="JOB")
     for name, job in all_jobs().items():
-        description = inspect.getdoc(job)
+        description = inspect.getdoc(job).replace("``", "")
         summary = description.splitlines()[0].replace("%", "%%")
-        command = commands.add_parser(name, help=summary, description=description)
-        command.add_argument("source_dir", metavar="SOURCE", help="folder of the input tables")
-        command.add_argument("output_dir", metavar="OUTPUT", help="folder for the tables and reports")
-        parameters, hints = inspect.signature(job).parameters, typing.get_type_hints(job)
-        if "output_dir" not in parameters:
-            command.add_argument("--csv", action="store_true", help="also export the result as CSV")
-        for parameter in parameters.values():
-            option = _option(hints[parameter.name])
-            if option and parameter.name not in _COMMON_PARAMETERS:
-                required = parameter.default is parameter.empty
-                flag, shown = "--" + parameter.name.replace("_", "-"), None if required else "default: %(default)s"
-                command.add_argument(flag, required=required, default=parameter.default, help=shown, **option)
+        _add_arguments(commands.add_parser(name, help=summary, description=description), job)
     return parser
 
 
 def run(spark: SparkSession, arguments: argparse.Namespace) -> None:
     """Run a job. One that stores nothing by itself has its result stored under its own name."""
     options = dict(vars(arguments))
-    name = options.pop("job")
+    name, rows_to_show = options.pop("job"), options.pop("show")
     job = all_jobs()[name]
-    if "csv" not in options:
-        job(spark, **options)
-        return
-    out, as_csv = Folder(spark, options.pop("output_dir")), options.pop("csv")
-    result = job(spark, **options)
-    stored = out.write(name, result)
-    if as_csv:
-        out.export(name, stored)
+    if _writes_by_itself(job):
+        result = job(spark, **options)
+    else:
+        out, as_csv = Folder(spark, options.pop("output_dir")), options.pop("csv")
+        store = out.publish if as_csv else out.write
+        result = store(name, job(spark, **options))
+    if rows_to_show:
+        result.show(rows_to_show)
 
 
 def main(argv: Sequence[str] | None = None) -> None:

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from searchlens.functions.stats import total
 from searchlens.functions.text import query_shape, query_words
-from searchlens.operators.skew import lookup, salted_lookup
+from searchlens.operators.joins import lookup, salted_lookup
 
 TEXT_TRAITS = ("text", "first_word", "last_word", "shape")
 TRAITS = (*TEXT_TRAITS, "user")

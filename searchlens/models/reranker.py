@@ -9,8 +9,9 @@ from pyspark.sql import functions as F
 
 from searchlens.models.logistic import LogisticModel
 from searchlens.operators.indexing import with_word_overlap
+from searchlens.operators.joins import lookup, narrowed
 from searchlens.operators.labels import PAIR, with_positive_flag
-from searchlens.operators.skew import lookup, narrowed, top_per_group
+from searchlens.operators.windows import top_per_group
 
 MAX_SOURCES = 500
 

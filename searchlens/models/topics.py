@@ -9,8 +9,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from searchlens.functions.stats import total
+from searchlens.operators.joins import lookup
 from searchlens.operators.kpis import by_day, non_blank_queries
-from searchlens.operators.skew import lookup, top_per_group
+from searchlens.operators.windows import top_per_group
 from searchlens.sources.scratch import materialize
 
 

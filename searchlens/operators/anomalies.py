@@ -9,8 +9,9 @@ from searchlens.functions.clock import hour_start
 from searchlens.functions.stats import share, total
 from searchlens.functions.text import or_empty
 from searchlens.operators.clicks import click_counts
+from searchlens.operators.joins import lookup
 from searchlens.operators.kpis import by_day, click_rates
-from searchlens.operators.skew import lookup, whole_report
+from searchlens.operators.windows import whole_report
 from searchlens.sources.scratch import materialize
 
 # Scales the median absolute deviation of a normal distribution to its standard deviation (Iglewicz and Hoaglin, 1993).

@@ -8,9 +8,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from searchlens.operators.indexing import TextIndex, terms_of_queries
+from searchlens.operators.joins import lookup
 from searchlens.operators.labels import PAIR, positive_pairs
 from searchlens.operators.ranking import Ranker, Tuning, ranker_for, top_ranked
-from searchlens.operators.skew import lookup
 from searchlens.sources.scratch import materialize
 
 K1 = 1.2

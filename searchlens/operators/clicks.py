@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from searchlens.operators.ingest import clicked_items, search_rows
-from searchlens.operators.skew import lookup, salted_lookup
+from searchlens.operators.joins import lookup, salted_lookup
 
 
 def click_summary(clicks: DataFrame, *more: Column) -> DataFrame:

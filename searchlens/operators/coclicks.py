@@ -8,9 +8,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from searchlens.operators.graph import connected_groups, nearest_seeds
+from searchlens.operators.joins import lookup
 from searchlens.operators.kpis import distinct_texts
 from searchlens.operators.query_classes import commonest_classes
-from searchlens.operators.skew import lookup
 from searchlens.sources.scratch import materialize
 
 

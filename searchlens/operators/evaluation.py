@@ -15,9 +15,10 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from searchlens.functions.stats import ordered_pairs, total
+from searchlens.operators.joins import for_each, lookup, stack
 from searchlens.operators.judging import RUN
 from searchlens.operators.labels import PAIR, label_counts, positive_pairs, positives_per_query
-from searchlens.operators.skew import for_each, lookup, running_sums, stack, top_per_group
+from searchlens.operators.windows import running_sums, top_per_group
 from searchlens.sources.scratch import materialize
 
 CUTOFF = 10

@@ -11,7 +11,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from searchlens.operators.skew import lookup, stack
+from searchlens.operators.joins import lookup, stack
 from searchlens.sources.scratch import materialize
 
 

@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 
 from searchlens.functions.porter import porter_stems
 from searchlens.functions.text import STOP_WORDS, TOKEN_PATTERN, tokens
-from searchlens.operators.skew import lookup, spread
+from searchlens.operators.joins import lookup
+from searchlens.operators.skew import spread
 from searchlens.sources.scratch import materialize
 
 DOCUMENT_FIELDS = ("title", "text")

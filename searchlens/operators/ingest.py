@@ -8,7 +8,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from searchlens.functions.text import or_empty
-from searchlens.operators.skew import number_all, stack
+from searchlens.operators.joins import stack
+from searchlens.operators.windows import number_all
 from searchlens.sources.formats import JSON_READ_OPTIONS
 from searchlens.sources.schemas import SCHEMAS
 

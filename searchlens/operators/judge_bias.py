@@ -7,10 +7,10 @@ from pyspark.sql import functions as F
 
 from searchlens.functions.stats import array_total, ordered_pairs, share, total
 from searchlens.operators.indexing import with_word_overlap
+from searchlens.operators.joins import narrowed
 from searchlens.operators.judging import RUN
 from searchlens.operators.labels import PAIR, with_positive_flag
 from searchlens.operators.review import offers, outcomes_of, pooled_documents
-from searchlens.operators.skew import narrowed
 
 
 def slot_position_bias(picks: DataFrame, pools: DataFrame, qrels: DataFrame) -> DataFrame:

@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 
 from searchlens.functions.replies import integer_list, json_object, valid_slots
 from searchlens.functions.text import clip, or_empty, strip_space
-from searchlens.operators.skew import lookup, spread
+from searchlens.operators.joins import lookup
+from searchlens.operators.skew import spread
 
 RUN = ["model", "prompt_v"]
 ANSWERED = 200

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from searchlens.functions.text import has_text
 from searchlens.operators.clicks import click_summary, latest_deliveries, with_reciprocal_rank
+from searchlens.operators.joins import salted_lookup
 from searchlens.operators.sessions import (
     GAP_MINUTES,
     activity_cells,
@@ -18,7 +19,6 @@ from searchlens.operators.sessions import (
     number_spans,
     session_rates,
 )
-from searchlens.operators.skew import salted_lookup
 
 MIN_QUERY_COUNT = 20
 

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from searchlens.functions.text import is_blank
-from searchlens.operators.skew import lookup, stack
+from searchlens.operators.joins import lookup, stack
 
 PAIR = ["query_id", "doc_id"]
 

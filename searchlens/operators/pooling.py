@@ -5,9 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from searchlens.operators.joins import lookup, narrowed
 from searchlens.operators.labels import PAIR, positive_counts, positive_pairs, positives_per_query, relevant_pairs
 from searchlens.operators.ranking import top_ranked
-from searchlens.operators.skew import lookup, narrowed, number_per_group, top_per_group
+from searchlens.operators.windows import number_per_group, top_per_group
 from searchlens.sources.scratch import materialize
 
 POOL_SIZE = 10

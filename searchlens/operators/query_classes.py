@@ -7,8 +7,9 @@ from pyspark.sql import functions as F
 
 from searchlens.functions.text import looks_like_url
 from searchlens.operators.clicks import with_clicks
+from searchlens.operators.joins import for_each, salted_lookup
 from searchlens.operators.kpis import by_day, click_rates
-from searchlens.operators.skew import for_each, salted_lookup, whole_report
+from searchlens.operators.windows import whole_report
 from searchlens.sources.scratch import materialize
 
 _DAY_AND_CLASS = ["day", "query_class"]

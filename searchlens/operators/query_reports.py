@@ -8,9 +8,11 @@ from pyspark.sql import functions as F
 from searchlens.functions.clock import minutes, week_start
 from searchlens.functions.text import has_text
 from searchlens.operators.clicks import with_clicks
+from searchlens.operators.joins import lookup
 from searchlens.operators.kpis import MIN_QUERY_COUNT, by_day, distinct_texts, non_blank_queries
 from searchlens.operators.sessions import GAP_MINUTES, attributable
-from searchlens.operators.skew import by_group_size, lookup, previous_in_hot_groups, top_per_group
+from searchlens.operators.skew import by_group_size
+from searchlens.operators.windows import previous_in_hot_groups, top_per_group
 from searchlens.sources.scratch import materialize
 
 

@@ -14,8 +14,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from searchlens.functions.stats import array_total, bytes_in_memory, total
+from searchlens.operators.joins import MAX_BROADCAST_BYTES, lookup, stack
 from searchlens.operators.labels import PAIR
-from searchlens.operators.skew import MAX_BROADCAST_BYTES, lookup, running_sums, spread, stack, top_per_group
+from searchlens.operators.skew import spread
+from searchlens.operators.windows import running_sums, top_per_group
 from searchlens.sources.scratch import materialize
 
 # Scores are compared to nine decimals, so that the order in which a sum is taken cannot break a tie.

@@ -8,9 +8,10 @@ from pyspark.sql import functions as F
 from searchlens.functions.replies import json_object, string_field
 from searchlens.functions.stats import total
 from searchlens.functions.text import or_empty, squeeze
+from searchlens.operators.joins import for_each, lookup, narrowed
 from searchlens.operators.judging import ANSWERED, RUN, parse_responses
 from searchlens.operators.labels import PAIR
-from searchlens.operators.skew import by_group_size, for_each, lookup, narrowed
+from searchlens.operators.skew import by_group_size
 from searchlens.sources.scratch import materialize
 
 VERDICTS = ("support", "refute", "insufficient")

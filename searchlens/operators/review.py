@@ -7,9 +7,10 @@ from pyspark.sql import functions as F
 
 from searchlens.functions.stats import share
 from searchlens.functions.text import numeric_id_order
+from searchlens.operators.joins import lookup, narrowed
 from searchlens.operators.judging import RUN
 from searchlens.operators.labels import PAIR, positive_pairs, relevant_pairs, with_positive_flag
-from searchlens.operators.skew import lookup, narrowed, top_per_group
+from searchlens.operators.windows import top_per_group
 from searchlens.sources.scratch import materialize
 
 DISAGREEMENTS = ("human_only", "judge_only")

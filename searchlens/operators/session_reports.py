@@ -24,7 +24,8 @@ from searchlens.operators.sessions import (
     sessionize,
     sessions_so_far,
 )
-from searchlens.operators.skew import by_group_size, whole_report
+from searchlens.operators.skew import by_group_size
+from searchlens.operators.windows import whole_report
 from searchlens.sources.formats import one_row
 from searchlens.sources.scratch import materialize
 

@@ -12,7 +12,9 @@ from pyspark.sql import functions as F
 
 from searchlens.functions.clock import minutes, time_cell
 from searchlens.operators.clicks import with_clicks
-from searchlens.operators.skew import by_group_size, lookup, number_per_group, salted_lookup
+from searchlens.operators.joins import lookup, salted_lookup
+from searchlens.operators.skew import by_group_size
+from searchlens.operators.windows import number_per_group
 from searchlens.sources.scratch import materialize
 
 GAP_MINUTES = 30

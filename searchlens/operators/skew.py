@@ -1,127 +1,45 @@
-"""Joins and ordered operations that stay parallel when one key holds a large part of the rows.
+"""Finding the keys that hold too many rows for one task.
 
-Adaptive execution can split a skewed join but never a window. So joins are shaped to be splittable, or salted where
-Spark cannot see the skew, and ordered operations measure their groups first: ordinary groups take a plain window, hot
-groups are cut into ranges. Measurements only choose the route that a row takes; they never change a result.
+What is measured here only chooses the route that a row takes. It never changes a result.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable, Sequence
-from functools import reduce
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from searchlens.functions.stats import bytes_in_memory
 from searchlens.sources.scratch import materialize
 
 HOT_GROUP_SETTING = "spark.searchlens.hotGroupRows"
 DEFAULT_HOT_GROUP_ROWS = 20_000
-MAX_BROADCAST_BYTES = 64 * 2**20
 
-# A group at the limit shows about this many rows in the sample, so one of twice the size is never overlooked.
+# A group at the limit shows about this many rows in the sample, so one of twice the size is not overlooked.
 _SAMPLED_ROWS_AT_LIMIT = 400
-# Any key beyond the heaviest thousand holds less than a thousandth of the rows, and is left to adaptive execution.
-_MAX_SALTED_KEYS = 1_000
-# A roster travels with every task, and a report with a row for each of more names than this is a mistake.
-_MAX_ROSTER = 100_000
 
 Step = Callable[[DataFrame], DataFrame]
-Order = Sequence[Column | str]
 
 
-def hot_group_rows(spark: SparkSession, at_most: int | None = None) -> int:
-    """The number of rows above which a group is hot: ``spark.searchlens.hotGroupRows``, or ``at_most`` if lower."""
-    limit = int(spark.conf.get(HOT_GROUP_SETTING, str(DEFAULT_HOT_GROUP_ROWS)))
-    return limit if at_most is None else min(limit, at_most)
-
-
-def lookup(rows: DataFrame, table: DataFrame, keys: str | Sequence[str], how: str = "left") -> DataFrame:
-    """Join ``rows``, whose keys may be skewed, to a table with one or a few rows per key. Null keys match each other.
-
-    Spark splits a hot key only if both sides come straight from a shuffle, which an aggregated side does not when the
-    join can reuse its partitioning. Null-safe keys give both sides their own shuffle. Spark still broadcasts the
-    table instead when it measures it to be small.
-    """
-    twins = {key: f"_matched_{key}" for key in ([keys] if isinstance(keys, str) else keys)}
-    same_key = [F.col(key).eqNullSafe(F.col(twin)) for key, twin in twins.items()]
-    return rows.join(table.withColumnsRenamed(twins), same_key, how).drop(*twins.values())
-
-
-def _hot_groups(rows: DataFrame, group: Sequence[str], limit: int) -> DataFrame:
-    """The keys of the groups above about ``limit`` rows, with their ``_size`` in a sample of the key columns."""
-    fraction = min(1.0, _SAMPLED_ROWS_AT_LIMIT / limit)
-    sizes = rows.select(*group).sample(fraction, seed=0).groupBy(*group).agg(F.count("*").alias("_size"))
-    return sizes.where(F.col("_size") > fraction * limit)
-
-
-def _will_be_broadcast(table: DataFrame) -> bool:
-    threshold = table.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= threshold
-
-
-def salted_lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
-    """``lookup`` for log rows, whose hot key may be a mass of identical copies.
-
-    Spark measures skew in compressed bytes, where copies all but vanish. So unless the table is small enough to be
-    broadcast, hot keys are looked for first. Their rows are salted with the task that they come from, which a retried
-    task repeats exactly, and their rows of the table are repeated for every salt.
-    """
-    if _will_be_broadcast(table):
-        return lookup(rows, table, keys, how)
-    key_hash = F.xxhash64(*[F.col(key).cast(rows.schema[key].dataType) for key in keys])
-    heaviest = _hot_groups(rows, keys, hot_group_rows(rows.sparkSession)).orderBy(F.desc("_size"))
-    hot_hashes = [row[0] for row in heaviest.select(key_hash).take(_MAX_SALTED_KEYS)]
-    if not hot_hashes:
-        return lookup(rows, table, keys, how)
-    n_salts = F.when(key_hash.isin(hot_hashes), _shuffle_tasks(rows)).otherwise(1)
-    salted = rows.withColumn("_salt", F.spark_partition_id() % n_salts)
-    repeated = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), n_salts - 1)))
-    return lookup(salted, repeated, [*keys, "_salt"], how).drop("_salt")
-
-
-def narrowed(table: DataFrame, referrers: DataFrame, key: str) -> DataFrame:
-    """Drop the rows of a large table that ``referrers`` do not name, if that can be done without a shuffle.
-
-    Pools name a tiny part of a corpus, and this keeps the rest of its text out of the joins that follow.
-    """
-    keys = referrers.select(key)
-    worthwhile = _will_be_broadcast(keys) and not _will_be_broadcast(table)
-    return table.join(keys.distinct(), key, "left_semi") if worthwhile else table
-
-
-def _shuffle_tasks(rows: DataFrame) -> int:
+def shuffle_tasks(rows: DataFrame) -> int:
     return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
 def spread(rows: DataFrame, *keys: str) -> DataFrame:
     """Deal out rows that are few bytes but much work. Spark sizes tasks by bytes and would use too few."""
-    return rows.repartition(_shuffle_tasks(rows), *keys)
-
-
-def stack(tables: Iterable[DataFrame]) -> DataFrame:
-    """All rows of several tables, matched by column name, with null where a table lacks a column."""
-    return reduce(lambda upper, lower: upper.unionByName(lower, allowMissingColumns=True), tables)
+    return rows.repartition(shuffle_tasks(rows), *keys)
 
 
-def top_per_group(rows: DataFrame, group: Sequence[str], order: Order, k: int, rank: str = "rank") -> DataFrame:
-    """The first ``k`` rows of each group, ranked from 1. Spark keeps only ``k`` per group and task before shuffling."""
-    ranked = rows.withColumn(rank, F.row_number().over(Window.partitionBy(*group).orderBy(*order)))
-    return ranked.where(F.col(rank) <= k)
+def hot_groups(rows: DataFrame, group: Sequence[str], max_rows: int | None = None) -> DataFrame:
+    """The keys of the hot groups, with their ``_size`` in a sample of the key columns.
 
-
-def for_each(rows: DataFrame, names: DataFrame) -> DataFrame:
-    """Repeat every row for each distinct row of ``names``, a roster such as the judge runs or the query classes."""
-    entries = F.collect_set(F.struct(*names.columns))
-    too_long = F.raise_error(f"more than {_MAX_ROSTER} different values of {', '.join(names.columns)}")
-    roster = names.agg(F.when(F.size(entries) <= _MAX_ROSTER, entries).otherwise(too_long)).scalar()
-    return rows.withColumn("_roster", roster).select(*rows.columns, F.inline("_roster"))
-
-
-def whole_report() -> WindowSpec:
-    """A window over all rows, only for aggregates whose size is set by the calendar and not by the data volume."""
-    return Window.partitionBy()
+    A group is hot above about ``spark.searchlens.hotGroupRows`` rows, or above ``max_rows`` if that is lower.
+    """
+    configured = int(rows.sparkSession.conf.get(HOT_GROUP_SETTING, str(DEFAULT_HOT_GROUP_ROWS)))
+    limit = max(min(configured, max_rows or configured), 1)
+    fraction = min(1.0, _SAMPLED_ROWS_AT_LIMIT / limit)
+    sizes = rows.select(*group).sample(fraction, seed=0).groupBy(*group).agg(F.count("*").alias("_size"))
+    return sizes.where(F.col("_size") > fraction * limit)
 
 
 def by_group_size(
@@ -131,89 +49,10 @@ def by_group_size(
 
     The groups are measured at once, which reads only the key columns; materialize ``rows`` if they are costly.
     """
-    hot_keys = _hot_groups(rows, group, hot_group_rows(rows.sparkSession, max_rows)).drop("_size")
+    hot_keys = hot_groups(rows, group, max_rows).drop("_size")
     if hot_keys.isEmpty():
         return ordinary(rows)
-    hot_keys = materialize(hot_keys)
-    small, large = lookup(rows, hot_keys, group, "left_anti"), lookup(rows, hot_keys, group, "left_semi")
+    hot_keys = materialize(hot_keys).toDF(*[f"_hot_{key}" for key in group])
+    is_hot = [F.col(key).eqNullSafe(F.col(f"_hot_{key}")) for key in group]
+    small, large = rows.join(hot_keys, is_hot, "left_anti"), rows.join(hot_keys, is_hot, "left_semi")
     return ordinary(small).unionByName(hot(large))
-
-
-def _sorted_ranges(rows: DataFrame, keys: Order) -> DataFrame:
-    """Sort into balanced ranges and store each row's ``_range`` and ``_place``, which is consecutive within a range.
-
-    Range bounds are sampled, so they are only stable once the result is stored.
-    """
-    ordered = rows.repartitionByRange(*keys).sortWithinPartitions(*keys)
-    position = {"_range": F.spark_partition_id(), "_place": F.monotonically_increasing_id()}
-    return materialize(ordered.withColumns(position))
-
-
-def _ranges_of_hot_groups(rows: DataFrame, group: Sequence[str], order: Order) -> DataFrame:
-    """As ``_sorted_ranges``, with a stored tie-breaker so that even identical copies spread over several ranges."""
-    told_apart = materialize(rows.withColumn("_copy", F.monotonically_increasing_id()))
-    return _sorted_ranges(told_apart, [*group, *order, "_copy"]).drop("_copy")
-
-
-def _earlier_ranges(group: Sequence[str]) -> WindowSpec:
-    return Window.partitionBy(*group).orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
-
-
-def _with_offsets(ranged: DataFrame, offsets: DataFrame, group: Sequence[str]) -> DataFrame:
-    """Add each row's ``_offset`` without a second shuffle, unless there are too many hot groups to broadcast.
-
-    Without groups, the offsets are just one number per range.
-    """
-    if group:
-        offsets = materialize(offsets)
-    if not group or offsets.agg(bytes_in_memory(*offsets.columns)).first()[0] <= MAX_BROADCAST_BYTES:
-        offsets = F.broadcast(offsets)
-    return lookup(ranged, offsets, [*group, "_range"])
-
-
-def _number_ranges(ranged: DataFrame, group: Sequence[str], name: str) -> DataFrame:
-    sizes = ranged.groupBy(*group, "_range").agg(F.count("*").alias("_size"), F.min("_place").alias("_first"))
-    offset = F.zeroifnull(F.sum("_size").over(_earlier_ranges(group))) - F.col("_first") + 1
-    placed = _with_offsets(ranged, sizes.select(*group, "_range", offset.alias("_offset")), group)
-    return placed.withColumn(name, F.col("_offset") + F.col("_place")).drop("_range", "_place", "_offset")
-
-
-def number_all(rows: DataFrame, unique_order: Order, name: str) -> DataFrame:
-    """Number a whole table 1, 2, 3... with one range shuffle. Only one count per range passes through a single task."""
-    return _number_ranges(_sorted_ranges(rows, unique_order), [], name)
-
-
-def number_per_group(rows: DataFrame, group: Sequence[str], order: Order, name: str) -> DataFrame:
-    """Number each group's rows 1, 2, 3..., however large the group."""
-    number = F.row_number().over(Window.partitionBy(*group).orderBy(*order)).cast("long")
-    return by_group_size(
-        rows,
-        group,
-        ordinary=lambda part: part.withColumn(name, number),
-        hot=lambda part: _number_ranges(_ranges_of_hot_groups(part, group, order), group, name),
-    )
-
-
-def running_sums(rows: DataFrame, group: Sequence[str], order: Order, **amounts: str) -> DataFrame:
-    """For each ``name=amount``, add up the amount through the current row of each group, however large the group."""
-
-    def so_far(partition: Sequence[str], by: Order) -> dict[str, Column]:
-        frame = Window.partitionBy(*partition).orderBy(*by).rowsBetween(Window.unboundedPreceding, 0)
-        return {name: F.sum(amount).over(frame) for name, amount in amounts.items()}
-
-    def across_ranges(part: DataFrame) -> DataFrame:
-        ranged, pieces = _ranges_of_hot_groups(part, group, order), [*group, "_range"]
-        totals = ranged.groupBy(*pieces).agg(*[F.sum(amount).alias(name) for name, amount in amounts.items()])
-        earlier = [F.zeroifnull(F.sum(name).over(_earlier_ranges(group))).alias(name) for name in amounts]
-        offsets = totals.select(*pieces, F.struct(*earlier).alias("_offset"))
-        sums = {name: F.col("_offset")[name] + within for name, within in so_far(pieces, ["_place"]).items()}
-        return _with_offsets(ranged, offsets, group).withColumns(sums).drop("_range", "_place", "_offset")
-
-    return by_group_size(rows, group, lambda part: part.withColumns(so_far(group, order)), across_ranges)
-
-
-def previous_in_hot_groups(rows: DataFrame, group: Sequence[str], order: Order, value: Column, name: str) -> DataFrame:
-    """What ``lag(value)`` gives, without a window over the group: each row hands its value to the next number."""
-    numbered = _number_ranges(_ranges_of_hot_groups(rows, group, order), group, "_number")
-    handed_on = numbered.select(*group, (F.col("_number") + 1).alias("_number"), value.alias(name))
-    return lookup(numbered, handed_on, [*group, "_number"]).drop("_number")

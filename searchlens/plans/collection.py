@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from searchlens.operators import ingest, labels
-from searchlens.operators.skew import lookup, stack
+from searchlens.operators.joins import lookup, stack
 from searchlens.sources.formats import read_source
 from searchlens.sources.schemas import EXPANDED_QRELS, SCHEMAS
 from searchlens.sources.tables import Folder

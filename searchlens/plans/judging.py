@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from searchlens.operators import judges, judging, pooling
 from searchlens.operators.judges import CALL_SCHEMA, Judge
 from searchlens.operators.judging import ANSWERED, PROMPT_TEMPLATE, TEXT_CHARS
-from searchlens.operators.skew import number_all
+from searchlens.operators.windows import number_all
 from searchlens.sources.endpoint import generate_endpoint
 from searchlens.sources.formats import no_rows, one_row
 from searchlens.sources.journal import Journal
@@ -110,16 +110,17 @@ def _collect_answers(prompts: DataFrame, judge: Judge, trial: Folder, calls_per_
     schema = f"{CALL_SCHEMA}, prompt_digest STRING, asked_at TIMESTAMP_NTZ"
     calls = trial.maintained("calls", lambda: no_rows(trial.spark, schema), schema)
     is_answer = F.col("status").eqNullSafe(ANSWERED)
-    pending = prompts.join(calls.read().where(is_answer), identity, "left_anti")
-    n_failed = calls.read().where(~is_answer).count()
 
-    for wave in _in_waves(pending, calls_per_save) if calls_per_save else [pending]:
-        made = judge(wave).join(wave.select(*identity), "query_id")
+    def unanswered(asked: DataFrame) -> DataFrame:
+        return asked.join(calls.read().where(is_answer), identity, "left_anti")
+
+    # No plan may hold two readings of the calls: Spark would take them for the same data and reuse the older one.
+    for wave in _in_waves(unanswered(prompts), calls_per_save) if calls_per_save else [prompts]:
+        made = judge(unanswered(wave)).join(wave.select(*identity), "query_id")
         calls.write(made.withColumn("asked_at", F.localtimestamp()), mode="append")
-        failures = calls.read().where(~is_answer)
-        if failures.count() > n_failed:
-            failure = failures.orderBy(F.desc("asked_at")).first()
-            raise JudgeCallFailed(f"claim {failure.query_id}: {failure.response}")
+        if not unanswered(wave).isEmpty():
+            last = calls.read().where(~is_answer).orderBy(F.desc("asked_at")).first()
+            raise JudgeCallFailed(f"claim {last.query_id}: {last.response}" if last else "the judge skipped prompts")
     return calls.read().where(is_answer).join(prompts, identity, "left_semi")
 
 

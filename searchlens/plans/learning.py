@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from searchlens.models import click_model, query_classifier, reranker, topics
 from searchlens.models.logistic import LogisticModel
 from searchlens.operators import clicks, coclicks, evaluation, kpis, query_classes
-from searchlens.operators.skew import lookup
+from searchlens.operators.joins import lookup
 from searchlens.plans.log_reports import read_log
 from searchlens.sources.formats import one_row
 from searchlens.sources.scratch import materialize

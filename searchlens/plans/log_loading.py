@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from searchlens.functions.clock import minutes, week_start
 from searchlens.operators import clicks, ingest, kpis, sessions
-from searchlens.operators.skew import stack
+from searchlens.operators.joins import stack
 from searchlens.sources.journal import Journal, delivery_key
 from searchlens.sources.schemas import CORRECTED_CLICKS
 from searchlens.sources.scratch import materialize
@@ -77,7 +77,8 @@ def append_log_delivery(
     anything is written, so a restart adds just the rows that are missing. Returns all searches with their click counts.
     """
     source, out = Folder(spark, source_dir), Folder(spark, output_dir)
-    searches, clicked = out.working_copy("search_events", source), out.working_copy("click_events", source)
+    searches = out.working_copy("search_events", source)
+    clicked = out.working_copy("click_events", source, CORRECTED_CLICKS)
     delivery = source.read("query_log")
     key = delivery_key(delivery, delivery_id)
     deliveries = Journal(searches.location / "_deliveries")
@@ -85,7 +86,7 @@ def append_log_delivery(
         after_id = _reserve_ids(deliveries, key, [searches, clicked])
         records = ingest.number_records(delivery, after_id=after_id)
         for table, rows in ((searches, ingest.search_rows(records)), (clicked, ingest.click_rows(records))):
-            present = table.read().where(F.col("event_id") > after_id)
+            present = table.read().where(F.col("event_id") > after_id).select(*rows.columns)
             table.write(rows if present.isEmpty() else rows.exceptAll(present), mode="append")
         deliveries.finish(key)
     return clicks.with_click_counts(searches.read(), clicked.read())

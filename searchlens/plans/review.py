@@ -7,8 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 from searchlens.functions.text import numeric_id_order
 from searchlens.models.consensus import judge_consensus
 from searchlens.operators import judge_bias, review
+from searchlens.operators.joins import narrowed
 from searchlens.operators.judging import RUN
-from searchlens.operators.skew import narrowed
 from searchlens.plans.judging import DEFAULT_MODEL
 from searchlens.sources.tables import Folder
 

@@ -36,6 +36,14 @@ SCHEMAS = {
     ),
 }
 
+# A folder that lacks one of these inputs may hold a table that a job has built to serve as it.
+BUILT_IN_PLACE_OF = {
+    "corpus_docs": "docs",
+    "eval_queries": "queries",
+    "candidate_runs": "candidates",
+    "judge_pools": "judge_set",
+}
+
 # Maintained copies of some tables carry one more column, which reads as null in files written without it.
 CORRECTED_CLICKS = SCHEMAS["click_backfill"]
 FLAGGED_PICKS = f"{_PICK}, padded BOOLEAN"

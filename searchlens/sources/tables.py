@@ -15,7 +15,7 @@ from searchlens.functions.clock import week_start
 from searchlens.sources.files import Location
 from searchlens.sources.formats import check_layout, export_csv, write_table
 from searchlens.sources.journal import Journal
-from searchlens.sources.schemas import SCHEMAS
+from searchlens.sources.schemas import BUILT_IN_PLACE_OF, SCHEMAS
 from searchlens.sources.scratch import scratch_folder
 
 log = logging.getLogger(__name__)
@@ -155,15 +155,23 @@ class Folder:
     def table(self, name: str, schema: StructType | str | None = None) -> Table:
         return Table(self.location / f"{name}.parquet", schema or SCHEMAS.get(name), PARTITIONINGS.get(name))
 
+    def _input(self, name: str) -> Table:
+        """The table of that name, or else the one that a job has built here in its place."""
+        table = self.table(name)
+        if name in BUILT_IN_PLACE_OF and not table.location.exists():
+            built = self.table(BUILT_IN_PLACE_OF[name], table.schema)
+            return built if built.location.exists() else table
+        return table
+
     def read(self, name: str) -> DataFrame:
-        return self.table(name).read()
+        return self._input(name).read()
 
     def read_all(self, *names: str) -> list[DataFrame]:
         return [self.read(name) for name in names]
 
     def read_spread(self, name: str) -> DataFrame:
         """Read a table whose rows are costly to process. A small one in few files is first dealt out to all cores."""
-        table, cores = self.table(name), self.spark.sparkContext.defaultParallelism
+        table, cores = self._input(name), self.spark.sparkContext.defaultParallelism
         rows = table.read()
         if len(rows.inputFiles()) < cores and table.location.size() < cores * _CHEAP_SHUFFLE_BYTES_PER_CORE:
             return rows.repartition(cores)

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from searchlens.operators import bm25, indexing, judging
-from searchlens.operators.indexing import UNSTEMMED
+from searchlens.operators.indexing import UNSTEMMED, TextIndex
 from searchlens.operators.judging import RUN
 from searchlens.plans.judge_replies import read_pool_shapes
 from searchlens.sources.scratch import materialize
@@ -15,26 +15,41 @@ from searchlens.streaming.batch_tables import AppendTable, UpsertTable
 from searchlens.streaming.feeds import Feed, arriving, each_batch
 
 
-def index_feed(docs: DataFrame, out: Folder) -> Feed:
-    """Grow an unstemmed index. IDF is worked out on reading, because every new document changes it for all terms."""
-    postings = AppendTable(out, "postings", "term STRING, doc_id STRING, tf BIGINT, dl BIGINT")
-    lengths = AppendTable(out, "lengths", "doc_id STRING, dl BIGINT")
-    added_up = dict.fromkeys(["df", "total_tf", "n_docs", "total_dl"], F.sum)
-    terms = UpsertTable(out, "terms", "term STRING, df BIGINT, total_tf BIGINT", keys=["term"], merge=added_up)
-    corpus = UpsertTable(out, "corpus_stats", "n_docs BIGINT, total_dl BIGINT", keys=[], merge=added_up)
+class GrowingIndex:
+    """An unstemmed index that batches of documents are added to."""
 
-    def store(batch: DataFrame, batch_id: int) -> None:
-        tokenized = out.subfolder("work").write("tokenized", batch)
-        added = postings.append(indexing.postings_of(tokenized, stem=False), batch_id)
-        lengths.append(tokenized.select("doc_id", "dl"), batch_id)
-        terms.upsert(added.groupBy("term").agg(F.count("*").alias("df"), F.sum("tf").alias("total_tf")), batch_id)
-        corpus.upsert(tokenized.agg(F.count("*").alias("n_docs"), F.sum("dl").alias("total_dl")), batch_id)
+    def __init__(self, out: Folder):
+        sums = dict.fromkeys(["df", "total_tf", "n_docs", "total_dl"], F.sum)
+        self._postings = AppendTable(out, "postings", "term STRING, doc_id STRING, tf BIGINT, dl BIGINT")
+        self._lengths = AppendTable(out, "lengths", "doc_id STRING, dl BIGINT")
+        self._terms = UpsertTable(out, "terms", "term STRING, df BIGINT, total_tf BIGINT", keys=["term"], merge=sums)
+        self._corpus = UpsertTable(out, "corpus_stats", "n_docs BIGINT, total_dl BIGINT", keys=[], merge=sums)
+        self._work = out.subfolder("work")
+
+    def add(self, docs: DataFrame, batch_id: int) -> None:
+        tokenized = self._work.write("tokenized", indexing.with_tokens(docs, UNSTEMMED))
+        postings = self._postings.append(indexing.postings_of(tokenized, stem=False), batch_id)
+        lengths = self._lengths.append(tokenized.select("doc_id", "dl"), batch_id)
+        terms = postings.groupBy("term").agg(F.count("*").alias("df"), F.sum("tf").alias("total_tf"))
+        self._terms.upsert(terms, batch_id)
+        self._corpus.upsert(lengths.agg(F.count("*").alias("n_docs"), F.sum("dl").alias("total_dl")), batch_id)
 
-    def result() -> DataFrame:
-        idf = bm25.idf(F.col("df"), corpus.read().select("n_docs").scalar())
-        return terms.read().select(F.col("term").alias("token"), "df", "total_tf", idf.alias("idf"))
+    def read(self) -> TextIndex:
+        """The index so far, ready to be searched with BM25."""
+        stats = self._corpus.read().select("n_docs", F.try_divide("total_dl", "n_docs").alias("avgdl"))
+        terms = self._terms.read().drop("total_tf")
+        return TextIndex(UNSTEMMED, self._postings.read(), terms, self._lengths.read(), stats)
 
-    return Feed(each_batch(indexing.with_tokens(docs, UNSTEMMED), out, "index", store), result)
+    def term_statistics(self) -> DataFrame:
+        """IDF is worked out on reading, because every new document changes it for all terms."""
+        idf = bm25.idf(F.col("df"), self._corpus.read().select("n_docs").scalar())
+        return self._terms.read().select(F.col("term").alias("token"), "df", "total_tf", idf.alias("idf"))
+
+
+def index_feed(docs: DataFrame, out: Folder) -> Feed:
+    """Add arriving documents to the ``GrowingIndex`` in the output folder."""
+    index = GrowingIndex(out)
+    return Feed(each_batch(docs, out, "index", index.add), index.term_statistics)
 
 
 def stream_index_terms(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from searchlens.functions.clock import minutes, time_cell
 from searchlens.operators import sessions
-from searchlens.operators.skew import lookup, stack
+from searchlens.operators.joins import lookup, stack
 from searchlens.sources.tables import Folder
 from searchlens.streaming.batch_tables import AppendTable, UpsertTable, earliest
 

@@ -82,8 +82,8 @@ def test_repair_keeps_the_valid_numbers_in_order_and_pads_with_the_lowest_unused
 
 def test_a_prompt_lists_items_in_slot_order_and_takes_texts_literally(spark):
     items = [
-        ("q", "100% {n_rel}", 2, "secret-id", " T ", "abcdef", 10),
-        ("q", "100% {n_rel}", 2, "secret-id", None, None, 9),
+        ("q", "100% {n_rel}", 2, "unshown-id", " T ", "abcdef", 10),
+        ("q", "100% {n_rel}", 2, "unshown-id", None, None, 9),
     ]
     prompts = judging.build_prompts(
         frame(spark, ITEM, items), "{query_text}|{n_rel}/{pool_size} {{}}|{item_list}", text_chars=3
@@ -185,6 +185,12 @@ def test_a_failed_call_stops_the_run_and_a_restart_asks_only_for_the_rest(spark,
     assert len(table_rows(out, "judge_picks")) == 7
 
 
+def test_a_judge_that_skips_prompts_does_not_replace_the_run(spark, six_pools, out):
+    with pytest.raises(jobs.JudgeCallFailed, match="skipped"):
+        jobs.run_model_judge(spark, six_pools, out, "m", judge=lambda prompts: judges.stand_in_judge(prompts.limit(2)))
+    assert_same_rows([row[:6] for row in table_rows(out, "judge_picks")], OLD_PICKS)
+
+
 def test_a_run_without_pools_calls_nothing(spark, empty_dir):
     assert jobs.live_model_judge(spark, empty_dir, url="http://judge.invalid", model="m").isEmpty()
 

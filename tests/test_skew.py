@@ -6,7 +6,7 @@ from itertools import accumulate, groupby
 import pytest
 from pyspark.sql import functions as F
 
-from searchlens.operators import clicks, skew
+from searchlens.operators import clicks, joins, windows
 from searchlens.plans import evaluation, judge_replies, log_reports, pooling, retrieval, review
 from searchlens.sources.scratch import materialize
 from tests.support import assert_same_rows, executed_plan, frame, rows_of, setting
@@ -40,12 +40,12 @@ def as_frame(spark, rows):
 
 def test_numbering_within_groups(spark, grouped, either_path):
     expected = [(*row, n) for group in in_order(grouped) for n, row in enumerate(group, 1)]
-    assert_same_rows(skew.number_per_group(as_frame(spark, grouped), ["key"], ["turn"], "n"), expected)
+    assert_same_rows(windows.number_per_group(as_frame(spark, grouped), ["key"], ["turn"], "n"), expected)
 
 
 def test_running_sums_within_groups(spark, grouped, either_path):
     expected = [(*row, n) for group in in_order(grouped) for row, n in zip(group, accumulate(row[2] for row in group))]
-    assert_same_rows(skew.running_sums(as_frame(spark, grouped), ["key"], ["turn"], n="amount"), expected)
+    assert_same_rows(windows.running_sums(as_frame(spark, grouped), ["key"], ["turn"], n="amount"), expected)
 
 
 def test_each_row_of_a_hot_group_sees_the_one_before(spark, grouped, hot_groups):
@@ -53,25 +53,25 @@ def test_each_row_of_a_hot_group_sees_the_one_before(spark, grouped, hot_groups)
         (*row, before) for group in in_order(grouped) for row, before in zip(group, [None, *(r[1] for r in group)])
     ]
     assert_same_rows(
-        skew.previous_in_hot_groups(as_frame(spark, grouped), ["key"], ["turn"], F.col("turn"), "n"), expected
+        windows.previous_in_hot_groups(as_frame(spark, grouped), ["key"], ["turn"], F.col("turn"), "n"), expected
     )
 
 
 def test_a_whole_table_is_numbered_without_gaps_across_ranges(spark, hot_groups):
     keys = [-(2**63), *range(-500, 500, 7), 2**63 - 1]
     shuffled = frame(spark, "key BIGINT", [(key,) for key in random.Random(0).sample(keys, len(keys))])
-    assert_same_rows(skew.number_all(shuffled, ["key"], "n"), [(key, n) for n, key in enumerate(keys, 1)])
+    assert_same_rows(windows.number_all(shuffled, ["key"], "n"), [(key, n) for n, key in enumerate(keys, 1)])
 
 
 def test_even_identical_copies_are_numbered_by_several_tasks(spark, hot_groups):
-    numbered = skew.number_per_group(spark.range(4_000).select(F.lit(1).alias("key")), ["key"], ["key"], "n")
+    numbered = windows.number_per_group(spark.range(4_000).select(F.lit(1).alias("key")), ["key"], ["key"], "n")
     assert max(size for _, size in rows_of(numbered.groupBy(F.spark_partition_id()).count())) < 2_000
 
 
 def test_lookup_matches_null_keys_and_keeps_them_apart_from_empty_ones(spark):
     rows = frame(spark, "key STRING", [(None,), ("",), ("other",)])
     table = frame(spark, "key STRING, value INT", [(None, 1), ("", 2)])
-    assert_same_rows(skew.lookup(rows, table, "key"), [(None, 1), ("", 2), ("other", None)])
+    assert_same_rows(joins.lookup(rows, table, "key"), [(None, 1), ("", 2), ("other", None)])
 
 
 def test_spark_can_split_a_lookup_on_a_hot_key_but_not_the_plain_join(spark):
@@ -80,7 +80,7 @@ def test_spark_can_split_a_lookup_on_a_hot_key_but_not_the_plain_join(spark):
     )
     clicked = materialize(spark.range(20_000).selectExpr("id AS event_id", "'d' AS doc_id", "1 AS rank"))
     with setting(spark, SPLIT_SMALL_SKEWS):
-        assert "skew=true" in executed_plan(skew.lookup(searches, clicks.click_summary(clicked), "event_id"))
+        assert "skew=true" in executed_plan(joins.lookup(searches, clicks.click_summary(clicked), "event_id"))
         assert "skew=true" not in executed_plan(searches.join(clicks.click_summary(clicked), "event_id", "left"))
 
 
@@ -95,7 +95,7 @@ def test_a_mass_of_copies_meets_its_clicks_in_many_tasks(spark):
         return max(sizes)
 
     with setting(spark, SPLIT_SMALL_SKEWS):
-        assert largest_task(skew.lookup(searches, clicks.click_summary(clicked), "event_id")) > 80_000
+        assert largest_task(joins.lookup(searches, clicks.click_summary(clicked), "event_id")) > 80_000
         assert largest_task(clicks.with_clicks(searches, clicked)) < 30_000
 
 
@@ -103,7 +103,7 @@ def test_a_mass_of_copies_meets_its_clicks_in_many_tasks(spark):
 def test_salting_changes_no_result(spark, grouped, hot_groups, how):
     rows = as_frame(spark, grouped).repartition(3)
     table = frame(spark, "key STRING, value INT", [("hot", 1), ("hot", 2), (None, 3), ("k1", 4), ("unused", 5)])
-    assert_same_rows(skew.salted_lookup(rows, table, ["key"], how), skew.lookup(rows, table, "key", how))
+    assert_same_rows(joins.salted_lookup(rows, table, ["key"], how), joins.lookup(rows, table, "key", how))
 
 
 @pytest.mark.parametrize(
@@ -126,12 +126,12 @@ def test_no_cross_join_and_no_python_worker(spark, awkward_dir, job):
 def test_only_pooled_documents_of_a_large_corpus_reach_the_join(spark):
     docs = materialize(spark.range(5_000).selectExpr("string(id) AS doc_id", "sha2(string(id), 512) AS text"))
     pools = frame(spark, "doc_id STRING", [("7",), ("7",), ("unknown",)])
-    assert skew.narrowed(docs, pools, "doc_id") is docs
+    assert joins.narrowed(docs, pools, "doc_id") is docs
     with setting(spark, {"spark.sql.autoBroadcastJoinThreshold": "64k"}):
-        pooled = skew.narrowed(docs, pools, "doc_id")
+        pooled = joins.narrowed(docs, pools, "doc_id")
         assert "BroadcastHashJoin" in executed_plan(pooled)
         assert [row.doc_id for row in pooled.collect()] == ["7"]
-        assert skew.narrowed(docs, docs, "doc_id") is docs
+        assert joins.narrowed(docs, docs, "doc_id") is docs
 
 
 def test_the_daily_report_scans_each_table_once_and_only_the_columns_it_needs(spark, awkward_dir):

@@ -6,7 +6,8 @@ import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
-from searchlens.plans import log_reports
+from searchlens.operators import bm25
+from searchlens.plans import log_reports, retrieval_sql
 from searchlens.sources.tables import Folder
 from searchlens.streaming import index_and_picks, index_and_picks_sql, search_log, search_log_sql
 from searchlens.streaming.batch_tables import AppendTable, UpsertTable
@@ -77,6 +78,13 @@ def test_late_clicks_withdraw_an_alert(spark, tmp_path, out):
         assert [row.alert for row in search_log.stream_click_outage_alerts(spark, source, out).collect()] == [alert]
 
 
+def test_a_streamed_index_scores_like_one_built_at_once(spark, awkward_dir, out):
+    index_and_picks.stream_index_terms(spark, awkward_dir, out)
+    index = index_and_picks.GrowingIndex(Folder(spark, out)).read()
+    scores = bm25.bm25_scores(index, Folder(spark, awkward_dir).read("eval_queries"))
+    assert_matches_sql(scores, awkward_dir, retrieval_sql.BM25_SCORES)
+
+
 def test_compaction_bounds_what_is_read_and_survives_a_replay(spark, out):
     schema = "key STRING, amount BIGINT, note STRING"
     table = UpsertTable(Folder(spark, out), "totals", schema, ["key"], {"amount": F.sum}, compact_every=2)

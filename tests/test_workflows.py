@@ -3,7 +3,8 @@ from pathlib import Path
 import pytest
 
 from searchlens import cli
-from searchlens.plans import log_reports, log_reports_sql, pooling_sql, workflows, workflows_sql
+from searchlens.operators import judges
+from searchlens.plans import judging, log_reports, log_reports_sql, pooling_sql, workflows, workflows_sql
 from searchlens.sources.tables import Folder
 from tests import brute_force
 from tests.support import (
@@ -93,6 +94,20 @@ def run_command(spark, *words):
     cli.run(spark, cli.build_parser().parse_args(words))
 
 
+def test_single_jobs_can_be_chained_through_one_folder(spark, awkward_dir, loaded, out, capsys):
+    _, qrels, rankings = loaded
+    run_command(spark, "load_eval_collection", awkward_dir, out)
+    run_command(spark, "build_bm25_candidates", out, out)
+    run_command(spark, "evaluate_retrieval", out, out, "--retriever", "bm25")
+    assert_same_rows(table_rows(out, "eval_summary"), [brute_force.mean_recall_and_rr(rankings, qrels)])
+
+    run_command(spark, "build_judge_set", out, out, "--retriever", "bm25")
+    picks = judging.run_model_judge(spark, out, out, "dry-run", judge=judges.stand_in_judge).count()
+    run_command(spark, "judge_agreement", out, out, "--show", "1")
+    assert [row[3] for row in table_rows(out, "judge_agreement")] == [picks]
+    assert "dry-run" in capsys.readouterr().out
+
+
 def test_the_command_line_stores_the_result_of_a_job_that_only_computes(spark, awkward_dir, out):
     run_command(spark, "session_gap_sensitivity", awkward_dir, out, "--gaps", "10", "20", "--csv")
     assert sorted(row[0] for row in table_rows(out, "session_gap_sensitivity")) == [10, 20]
