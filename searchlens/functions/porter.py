@@ -6,13 +6,12 @@ of the paper's conditions is a regular expression on the stem.
 
 from __future__ import annotations
 
-from functools import cache, reduce
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 _VOWEL = "[aeiouy]"
 _CONSONANT = "[^aeiouy]"
+_HAS_VOWEL = f"{_CONSONANT}*+{_VOWEL}.*"
 _MEASURE_ABOVE_0 = f"{_VOWEL}{_CONSONANT}"
 _MEASURE_ABOVE_1 = f"{_VOWEL}{_CONSONANT}.*{_VOWEL}{_CONSONANT}"
 _ONE_SHORT_SYLLABLE = f"^{_CONSONANT}+{_VOWEL}[^aeiouywxY]$"
@@ -44,55 +43,59 @@ _STEP_3 = {"icate": "ic", "ative": "", "alize": "al", "iciti": "ic", "ical": "ic
 _STEP_4 = "al|ance|ence|er|ic|able|ible|ant|ement|ment|ent|(?<=[st])ion|ou|ism|ate|iti|ous|ive|ize"
 
 
-def _mark_consonant_y(word: Column) -> Column:
+def _replace(word: str, pattern: str, replacement: str = "") -> str:
+    return f"regexp_replace({word}, r'{pattern}', '{replacement}')"
+
+
+def _mark_consonant_y(word: str) -> str:
     """Also upper-cases words of one or two letters, which hides them from every later step."""
-    return F.when(F.length(word) > 2, F.regexp_replace(word, f"(^|{_VOWEL})y", "$1Y")).otherwise(F.upper(word))
+    marked = _replace(word, f"(^|{_VOWEL})y", "$1Y")
+    return f"if(length({word}) > 2, {marked}, upper({word}))"
 
 
-def _drop_plural(word: Column) -> Column:
-    return F.regexp_replace(word, "(ss|i)es$|(ss)$|s$", "$1$2")
+def _drop_plural(word: str) -> str:
+    return _replace(word, "(ss|i)es$|(ss)$|s$", "$1$2")
 
 
-def _drop_participle(word: Column) -> Column:
-    stem = F.regexp_replace(word, "(ed|ing)$", "")
-    mended = F.when(stem.rlike(f"(at|bl|iz)$|{_ONE_SHORT_SYLLABLE}"), F.concat(stem, F.lit("e"))).otherwise(
-        F.regexp_replace(stem, r"([^aeiouylsz])\1$", "$1")
-    )
-    return (
-        F.when(word.endswith("eed"), F.regexp_replace(word, f"^(.*{_MEASURE_ABOVE_0}.*ee)d$", "$1"))
-        .when(word.rlike(f"^{_CONSONANT}*+{_VOWEL}.*(ed|ing)$"), mended)
-        .otherwise(word)
-    )
+def _drop_participle(word: str) -> str:
+    stem = _replace(word, "(ed|ing)$")
+    undoubled = _replace(stem, r"([^aeiouylsz])\1$", "$1")
+    mended = f"if({stem} RLIKE '(at|bl|iz)$|{_ONE_SHORT_SYLLABLE}', {stem} || 'e', {undoubled})"
+    eed_to_ee = _replace(word, f"^(.*{_MEASURE_ABOVE_0}.*ee)d$", "$1")
+    return f"""CASE WHEN endswith({word}, 'eed') THEN {eed_to_ee}
+                    WHEN {word} RLIKE '^{_HAS_VOWEL}(ed|ing)$' THEN {mended}
+                    ELSE {word} END"""
 
 
-def _final_y_to_i(word: Column) -> Column:
-    return F.regexp_replace(word, f"^({_CONSONANT}*+{_VOWEL}.*)[yY]$", "$1i")
+def _final_y_to_i(word: str) -> str:
+    return _replace(word, f"^({_HAS_VOWEL})[yY]$", "$1i")
 
 
-def _swap_longest_suffix(word: Column, rules: dict[str, str]) -> Column:
-    any_suffix = f"({'|'.join(rules)})$"
-    suffix = F.regexp_extract(word, any_suffix, 1)
-    stem = F.regexp_replace(word, any_suffix, "")
-    replacement = F.str_to_map(F.lit(",".join(f"{old}:{new}" for old, new in rules.items())))[suffix]
-    return F.when((suffix != "") & stem.rlike(_MEASURE_ABOVE_0), F.concat(stem, replacement)).otherwise(word)
+def _swap_longest_suffix(word: str, rules: dict[str, str]) -> str:
+    cases = []
+    for suffix in sorted(rules, key=len, reverse=True):
+        stem = f"left({word}, length({word}) - {len(suffix)})"
+        swapped = f"if({stem} RLIKE '{_MEASURE_ABOVE_0}', {stem} || '{rules[suffix]}', {word})"
+        cases.append(f"WHEN endswith({word}, '{suffix}') THEN {swapped}")
+    return f"CASE {' '.join(cases)} ELSE {word} END"
 
 
-def _drop_derivation(word: Column) -> Column:
-    stem = F.regexp_replace(word, f"({_STEP_4})$", "")
-    return F.when(stem.rlike(_MEASURE_ABOVE_1), stem).otherwise(word)
+def _drop_derivation(word: str) -> str:
+    stem = _replace(word, f"({_STEP_4})$")
+    return f"if({stem} RLIKE '{_MEASURE_ABOVE_1}', {stem}, {word})"
 
 
-def _drop_final_e(word: Column) -> Column:
-    stem = F.regexp_replace(word, "e$", "")
-    droppable = word.endswith("e") & stem.rlike(_MEASURE_ABOVE_0) & ~stem.rlike(_ONE_SHORT_SYLLABLE)
-    return F.when(droppable, stem).otherwise(word)
+def _drop_final_e(word: str) -> str:
+    stem = _replace(word, "e$")
+    long_enough = f"{stem} RLIKE '{_MEASURE_ABOVE_0}' AND {stem} NOT RLIKE '{_ONE_SHORT_SYLLABLE}'"
+    return f"if(endswith({word}, 'e') AND {long_enough}, {stem}, {word})"
 
 
-def _undouble_final_l(word: Column) -> Column:
-    doubled = word.endswith("ll") & word.rlike(_MEASURE_ABOVE_1)
-    return F.when(doubled, F.regexp_replace(word, "l$", "")).otherwise(word)
+def _undouble_final_l(word: str) -> str:
+    return f"if(endswith({word}, 'll') AND {word} RLIKE '{_MEASURE_ABOVE_1}', {_replace(word, 'l$')}, {word})"
 
 
+# Each step takes the SQL for a word and returns the SQL for what it becomes.
 _STEPS = (
     _mark_consonant_y,
     _drop_plural,
@@ -103,14 +106,16 @@ _STEPS = (
     _drop_derivation,
     _drop_final_e,
     _undouble_final_l,
-    F.lower,
+    lambda word: f"lower({word})",
 )
 
 
-@cache
 def porter_stems(column: str) -> Column:
     """Stem each word in a column of arrays of lower-case words. Words of one or two letters stay as they are.
 
     One ``transform`` per step lets a step use its input several times without repeating the steps before it.
     """
-    return reduce(F.transform, _STEPS, F.col(column))
+    words = f"`{column}`"
+    for step in _STEPS:
+        words = f"transform({words}, word -> {step('word')})"
+    return F.expr(words)
