@@ -78,16 +78,11 @@ def _option(hint: object) -> dict | None:
     return {"type": _CONVERTERS[kind], "nargs": "+" if typing.get_origin(hint) is Sequence else None}
 
 
-def _writes_by_itself(job: Job) -> bool:
-    return "output_dir" in inspect.signature(job).parameters
-
-
 def _add_arguments(command: argparse.ArgumentParser, job: Job) -> None:
     command.add_argument("source_dir", metavar="SOURCE", help="folder of the input tables")
     command.add_argument("output_dir", metavar="OUTPUT", help="folder for the tables and reports")
     command.add_argument("--show", type=int, metavar="ROWS", help="print this many rows of the result")
-    if not _writes_by_itself(job):
-        command.add_argument("--csv", action="store_true", help="also export the result as CSV")
+    command.add_argument("--csv", action="store_true", help="also export the result as JOB_result.csv")
     hints = typing.get_type_hints(job)
     for name, parameter in inspect.signature(job).parameters.items():
         option = _option(hints[name])
@@ -110,14 +105,14 @@ def build_parser() -> argparse.ArgumentParser:
 def run(spark: SparkSession, arguments: argparse.Namespace) -> None:
     """Run a job. One that stores nothing by itself has its result stored under its own name."""
     options = dict(vars(arguments))
-    name, rows_to_show = options.pop("job"), options.pop("show")
-    job = all_jobs()[name]
-    if _writes_by_itself(job):
-        result = job(spark, **options)
+    name, rows_to_show, as_csv = options.pop("job"), options.pop("show"), options.pop("csv")
+    job, out = all_jobs()[name], Folder(spark, options.pop("output_dir"))
+    if "output_dir" in inspect.signature(job).parameters:
+        result = job(spark, output_dir=out.path, **options)
     else:
-        out, as_csv = Folder(spark, options.pop("output_dir")), options.pop("csv")
-        store = out.publish if as_csv else out.write
-        result = store(name, job(spark, **options))
+        result = out.write(name, job(spark, **options))
+    if as_csv:
+        out.export(f"{name}_result", result)
     if rows_to_show:
         result.show(rows_to_show)
 

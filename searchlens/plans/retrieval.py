@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from searchlens.operators import bm25, evaluation, indexing
 from searchlens.operators.bm25 import K1, B
 from searchlens.operators.indexing import DOCUMENT_FIELDS, UNSTEMMED, Analyzer, TextIndex
-from searchlens.sources.formats import one_row
+from searchlens.sources.formats import no_rows, one_row
 from searchlens.sources.tables import Folder
 
 
@@ -26,24 +26,34 @@ def _index_for_claims(spark: SparkSession, source_dir: str, stem: bool) -> tuple
     return indexing.build_text_index(docs, Analyzer(stem), only_for=queries), queries
 
 
+def _with_settings(stats: DataFrame, analyzer: Analyzer) -> DataFrame:
+    stop_words = F.lit(list(analyzer.stop_words)).cast("array<string>")
+    settings = {"stem": F.lit(analyzer.stem), "stop_words": stop_words, "pattern": F.lit(analyzer.pattern)}
+    return stats.withColumns(settings)
+
+
 def save_index(docs: DataFrame, out: Folder, analyzer: Analyzer = Analyzer()) -> TextIndex:
-    """Replace the four ``index_*`` tables. The statistics are written last and record the analyzer."""
+    """Replace the four ``index_*`` tables.
+
+    The statistics record the analyzer. They are emptied first and written last, so a half-built index is never used.
+    """
+    if out.table("index_stats").location.is_complete():
+        out.write("index_stats", no_rows(out.spark, "n_docs BIGINT"))
 
     def keep(name: str, rows: DataFrame) -> DataFrame:
-        if name == "stats":
-            stop_words = F.lit(list(analyzer.stop_words)).cast("array<string>")
-            settings = {"stem": F.lit(analyzer.stem), "stop_words": stop_words, "pattern": F.lit(analyzer.pattern)}
-            rows = rows.withColumns(settings)
-        return out.write(f"index_{name}", rows)
+        return out.write(f"index_{name}", _with_settings(rows, analyzer) if name == "stats" else rows)
 
     return indexing.index_tokenized(indexing.tokenize_corpus(docs, analyzer), analyzer, keep=keep)
 
 
 def load_index(folder: Folder) -> TextIndex:
-    postings, terms, lengths, stats = folder.read_all("index_postings", "index_terms", "index_lengths", "index_stats")
+    """The index that ``save_index`` stored in a folder."""
+    stats = folder.read("index_stats")
     settings = stats.first()
+    if settings is None:
+        raise ValueError(f"the index in {folder.path} is only partly built; build it again")
     analyzer = Analyzer(settings.stem, tuple(settings.stop_words), settings.pattern)
-    return TextIndex(analyzer, postings, terms, lengths, stats)
+    return TextIndex(analyzer, *folder.read_all("index_postings", "index_terms", "index_lengths"), stats)
 
 
 def analyze_text(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -8,8 +8,9 @@ from searchlens.operators import bm25, indexing
 from searchlens.operators.indexing import UNSTEMMED, Analyzer
 from searchlens.operators.ranking import PruningRanker, Ranker, SharingRanker, Tuning
 from searchlens.plans import retrieval
+from searchlens.sources.tables import Folder
 from tests import brute_force
-from tests.support import assert_same_rows, frame, rows_of, table_rows, write_tables
+from tests.support import Stop, assert_same_rows, frame, rows_of, stopping, table_rows, write_tables
 
 # Settings, with the ranker that they lead to and the one that it uses for leaders.
 WAYS = {
@@ -94,6 +95,14 @@ def test_the_stored_index_counts_empty_documents_and_replaces_an_earlier_one(
     )
 
 
+def test_an_index_whose_rebuild_stopped_is_refused(spark, awkward_dir, out, monkeypatch):
+    retrieval.build_text_index(spark, awkward_dir, out, stem=False)
+    with stopping(monkeypatch, Folder, "write", lambda folder, name, rows: name == "index_terms"), pytest.raises(Stop):
+        retrieval.build_text_index(spark, awkward_dir, out, stem=True)
+    with pytest.raises(ValueError, match="partly built"):
+        retrieval.search_index(spark, awkward_dir, index_dir=out)
+
+
 def test_candidates_of_the_sample_tables(spark, sample_dir, out):
     rankings = brute_force.bm25_rankings(table_rows(sample_dir, "corpus_docs"), table_rows(sample_dir, "eval_queries"))
     expected = [(*row[:3], "bm25") for row in brute_force.top_lists(rankings)]

@@ -4,6 +4,7 @@ import random
 from itertools import accumulate, groupby
 
 import pytest
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import functions as F
 
 from searchlens.operators import clicks, joins, windows
@@ -74,6 +75,11 @@ def test_lookup_matches_null_keys_and_keeps_them_apart_from_empty_ones(spark):
     assert_same_rows(joins.lookup(rows, table, "key"), [(None, 1), ("", 2), ("other", None)])
 
 
+def test_a_roster_that_is_far_too_long_is_refused(spark):
+    with pytest.raises(Py4JJavaError, match="different values of name"):
+        joins.for_each(spark.range(1), spark.range(100_001).toDF("name")).collect()
+
+
 def test_spark_can_split_a_lookup_on_a_hot_key_but_not_the_plain_join(spark):
     searches = spark.range(0, 60_000, 1, 8).select(
         F.expr("if(id % 3 = 0, 0, id) AS event_id"), F.xxhash64("id").alias("noise")

@@ -11,6 +11,7 @@ from searchlens.plans import log_reports, retrieval_sql
 from searchlens.sources.tables import Folder
 from searchlens.streaming import index_and_picks, index_and_picks_sql, search_log, search_log_sql
 from searchlens.streaming.batch_tables import AppendTable, UpsertTable
+from searchlens.streaming.feeds import arriving
 from tests.support import assert_matches_sql, assert_same_rows, at, frame, stopping, write_file, write_tables
 
 # Job, the tables that arrive, its SQL, and the table that a batch writes last.
@@ -32,8 +33,10 @@ STREAMS = [
 
 
 def deliver(source, table: str, rows) -> None:
+    """Let one more file arrive. It is written under a hidden name first, so that no stream sees half of it."""
     landing = Path(source) / f"{table}.parquet"
-    write_file(landing / f"delivery-{len(list(landing.glob('*')))}.parquet", table, rows)
+    write_file(landing / ".arriving", table, rows)
+    (landing / ".arriving").rename(landing / f"delivery-{len(list(landing.iterdir()))}.parquet")
 
 
 @pytest.mark.parametrize(("job", "arrivals", "sql", "last_table"), STREAMS, ids=[case[0].__name__ for case in STREAMS])
@@ -78,6 +81,24 @@ def test_late_clicks_withdraw_an_alert(spark, tmp_path, out):
         assert [row.alert for row in search_log.stream_click_outage_alerts(spark, source, out).collect()] == [alert]
 
 
+def test_a_feed_that_keeps_running_takes_in_a_record_that_joins_two_sessions(spark, tmp_path, out):
+    def records(*times):
+        return [(n, "u", None, time, time, at(f"03-01 {time}"), None) for n, time in enumerate(times)]
+
+    deliver(tmp_path, "query_log", records("10:00", "11:00"))
+    tables = Folder(spark, out)
+    feed = search_log.sessions_feed(arriving(Folder(spark, str(tmp_path)), "query_log", tables), tables)
+    query = feed.writer.trigger(processingTime="100 milliseconds").start()
+    try:
+        query.processAllAvailable()
+        assert feed.result().count() == 2
+        deliver(tmp_path, "query_log", records("10:30"))
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    assert_same_rows(feed.result(), [("u", at("03-01 10:00"), at("03-01 11:00"), 3, 3, 1, 1)])
+
+
 def test_a_streamed_index_scores_like_one_built_at_once(spark, awkward_dir, out):
     index_and_picks.stream_index_terms(spark, awkward_dir, out)
     index = index_and_picks.GrowingIndex(Folder(spark, out)).read()

@@ -89,6 +89,10 @@ def test_the_label_audit(spark, awkward, awkward_dir, loaded, tmp_path, out):
     )
     assert Path(out, "missed_positives.csv", "_SUCCESS").exists()
 
+    shuffled = workflows.collection_to_judge_outcomes(spark, awkward_dir, out, shuffle_seed=1, stages=["pool"])
+    assert_same_rows(shuffled.drop("slot"), [(query_id, doc_id, source) for query_id, doc_id, _, source in pools])
+    assert set(map(tuple, shuffled.collect())) != set(pools)
+
 
 def run_command(spark, *words):
     cli.run(spark, cli.build_parser().parse_args(words))
@@ -111,7 +115,7 @@ def test_single_jobs_can_be_chained_through_one_folder(spark, awkward_dir, loade
 def test_the_command_line_stores_the_result_of_a_job_that_only_computes(spark, awkward_dir, out):
     run_command(spark, "session_gap_sensitivity", awkward_dir, out, "--gaps", "10", "20", "--csv")
     assert sorted(row[0] for row in table_rows(out, "session_gap_sensitivity")) == [10, 20]
-    assert len(report_rows(out, "session_gap_sensitivity")) == 2
+    assert len(report_rows(out, "session_gap_sensitivity_result")) == 2
 
 
 def test_the_command_line_passes_options_to_a_job_that_writes(spark, awkward_dir, out):
