@@ -13,8 +13,8 @@ from pyspark.sql import functions as F
 from searchlens.sources.scratch import materialize
 
 HOT_GROUP_SETTING = "spark.searchlens.hotGroupRows"
-DEFAULT_HOT_GROUP_ROWS = 20_000
 
+_MIN_HOT_GROUP_ROWS = 20_000
 # A group at the limit shows about this many rows in the sample, so one of twice the size is not overlooked.
 _SAMPLED_ROWS_AT_LIMIT = 400
 
@@ -33,13 +33,18 @@ def spread(rows: DataFrame, *keys: str) -> DataFrame:
 def hot_groups(rows: DataFrame, group: Sequence[str], max_rows: int | None = None) -> DataFrame:
     """The keys of the hot groups, with their ``_size`` in a sample of the key columns.
 
-    A group is hot above about ``spark.searchlens.hotGroupRows`` rows, or above ``max_rows`` if that is lower.
+    By default a group is hot if it is large and would by itself outweigh an average task, so there are fewer hot groups
+    than tasks. ``max_rows`` and the setting ``spark.searchlens.hotGroupRows`` set a fixed limit instead.
     """
-    configured = int(rows.sparkSession.conf.get(HOT_GROUP_SETTING, str(DEFAULT_HOT_GROUP_ROWS)))
-    limit = max(min(configured, max_rows or configured), 1)
+    configured = rows.sparkSession.conf.get(HOT_GROUP_SETTING, None)
+    fixed_limits = [max(int(limit), 1) for limit in (configured, max_rows) if limit is not None]
+    limit = min(fixed_limits, default=_MIN_HOT_GROUP_ROWS)
     fraction = min(1.0, _SAMPLED_ROWS_AT_LIMIT / limit)
     sizes = rows.select(*group).sample(fraction, seed=0).groupBy(*group).agg(F.count("*").alias("_size"))
-    return sizes.where(F.col("_size") > fraction * limit)
+    large = sizes.where(F.col("_size") > fraction * limit)
+    if fixed_limits:
+        return large
+    return large.where(F.col("_size") > sizes.agg(F.sum("_size") / shuffle_tasks(rows)).scalar())
 
 
 def by_group_size(

@@ -3,7 +3,7 @@ from collections import Counter, defaultdict
 
 import pytest
 
-from searchlens.operators import graph
+from searchlens.operators import coclicks, graph
 from searchlens.plans import log_diagnostics
 from tests import brute_force
 from tests.support import assert_same_rows, frame, rows_of, table_rows
@@ -33,6 +33,15 @@ def test_the_nearer_seed_wins_and_the_lesser_one_on_a_tie(spark):
     assert_same_rows(reached, [("z", "z", 0), ("b", "z", 1), ("c", "a", 2), ("d", "a", 1), ("a", "a", 0)])
 
 
+def test_a_link_needs_two_searches_and_exactly_a_tenth_of_the_clicked_ones_is_enough(spark):
+    visits = [("tenth", "usual")] * 18 + [("less", "usual")] * 19 + [("tenth", "rare"), ("less", "rare")] * 2
+    visits += [("once", "usual"), ("tenth", None), ("tenth", "")]
+    searches = frame(spark, "event_id BIGINT, query_norm STRING", [(n, row[0]) for n, row in enumerate(visits)] * 2)
+    clicks = frame(spark, "event_id BIGINT, doc_id STRING", [(n, row[1]) for n, row in enumerate(visits)] * 2)
+    links = coclicks.query_page_links(searches, clicks).select("query_norm", "doc_id")
+    assert_same_rows(links, [("tenth", "usual"), ("tenth", "rare"), ("less", "usual")])
+
+
 @pytest.fixture(params=["awkward_dir", "sample_dir"])
 def click_graph(request):
     """A folder, its texts' linked pages, and their numbers of searches and of clicked searches."""

@@ -12,7 +12,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from searchlens.operators import judges, judging
+from searchlens.operators import judges, judging, reply_audits
 from searchlens.plans import judging as jobs
 from searchlens.plans import judging_sql, review
 from searchlens.sources.endpoint import generate_endpoint
@@ -112,6 +112,17 @@ def test_a_replayed_run_answers_with_its_last_logged_answer(spark, awkward_dir):
     assert_matches_sql(calls, awkward_dir, f"SELECT * EXCLUDE (reply_id) FROM {asked}")
 
 
+def test_a_quote_is_found_wherever_in_a_word_it_begins_or_ends(spark, either_path):
+    texts = [None, "mice grow", "Young  MICE\ngrow fast", "young mice grow fast", "old mice grow slowly"]
+    quotes = {"ng mice grow fa": 3, "ice gro": 2, "owl": 5, "fast young": None, "mice grow quickly": None}
+    docs = frame(spark, "docs", [(str(n), "a title", text) for n, text in enumerate(texts, 1)])
+    pools = frame(spark, "judge_pools", [("q", str(n), n, "any") for n in range(1, len(texts) + 2)])
+    replies = [(n, "q", json.dumps({"quote": quote})) for n, quote in enumerate(quotes)]
+    answers = frame(spark, "reply_id BIGINT, query_id STRING, response STRING", replies)
+    checked = reply_audits.verify_cited_evidence(answers, pools, docs)
+    assert_same_rows(checked.select("reply_id", "found_slot"), enumerate(quotes.values()))
+
+
 def test_the_endpoint_gets_one_deterministic_json_request():
     seen = []
 

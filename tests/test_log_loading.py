@@ -123,7 +123,7 @@ def test_extending_delivery_by_delivery_equals_starting_from_scratch(spark, awkw
 
 
 def test_backfills_merge_in_any_order_and_any_number_of_times(spark, awkward, awkward_dir, tmp_path, out):
-    for turn, day in enumerate((2, 1, 2)):
+    for turn, day in enumerate((1, 2, 2, 1)):
         delivery = [row for row in awkward["click_backfill"] if row[5].day == day]
         source = write_tables(tmp_path / f"{turn}", click_events=awkward["click_events"], click_backfill=delivery)
         merged = log_loading.merge_click_backfill(spark, source, out)

@@ -71,6 +71,15 @@ def test_days_without_a_session_start_have_null_rates_and_days_of_blank_queries_
     assert_same_rows(kpis.daily_kpis(clicks.with_clicks(*log)), expected)
 
 
+def test_only_the_first_undated_search_stays_in_the_last_dated_session(spark):
+    rows = [search(1, "kept", "cats", "03-01 10:00"), search(2, "kept", "dogs", None)]
+    rows += [search(3, "cut", "cats", "03-02 10:00"), search(4, "cut", "cats", None), search(5, "cut", "dogs", None)]
+    clicked = frame(spark, "click_events", [(event_id, None, None, "d", 1) for event_id in (2, 5)])
+    report = kpis.daily_kpis(clicks.with_clicks(frame(spark, "search_events", rows), clicked))
+    expected = [(date(2024, 3, 1), 0.0, 1.0), (date(2024, 3, 2), 1.0, 0.0), (None, None, None)]
+    assert_same_rows(report.select("day", "no_click_rate", "possible_reformulation_rate"), expected)
+
+
 def test_unclicked_searches_lower_ctr_but_not_mrr(log):
     per_query = kpis.per_query_metrics(clicks.with_clicks(*log), min_count=2)
     assert_same_rows(per_query, [("cats", 4, 0.25, 0.25), ("dogs", 2, 0.5, 1.0)])

@@ -7,7 +7,7 @@ import pytest
 from py4j.protocol import Py4JJavaError
 from pyspark.sql import functions as F
 
-from searchlens.operators import clicks, joins, windows
+from searchlens.operators import clicks, joins, skew, windows
 from searchlens.plans import evaluation, judge_replies, log_reports, pooling, retrieval, review
 from searchlens.sources.scratch import materialize
 from tests.support import assert_same_rows, executed_plan, frame, rows_of, setting
@@ -39,6 +39,17 @@ def as_frame(spark, rows):
     return frame(spark, "key STRING, turn INT, amount INT", rows)
 
 
+def test_by_default_a_group_is_hot_if_it_is_large_and_outweighs_an_average_task(spark):
+    def hot_keys(n_rows):
+        rows = spark.range(n_rows).selectExpr("CASE WHEN id % 3 = 0 THEN -3 WHEN id % 5 = 0 THEN -5 ELSE id END AS key")
+        return {row.key for row in skew.hot_groups(rows, ["key"]).collect()}
+
+    assert hot_keys(30_000) == set()
+    assert hot_keys(600_000) == {-3}
+    with setting(spark, {"spark.sql.shuffle.partitions": "32"}):
+        assert hot_keys(600_000) == {-3, -5}
+
+
 def test_numbering_within_groups(spark, grouped, either_path):
     expected = [(*row, n) for group in in_order(grouped) for n, row in enumerate(group, 1)]
     assert_same_rows(windows.number_per_group(as_frame(spark, grouped), ["key"], ["turn"], "n"), expected)
