@@ -18,6 +18,8 @@ _HLL_BITS = 15
 # A quantile is off by at most one part in this many ranks.
 _QUANTILE_ACCURACY = 10_000
 _QUANTILES = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
+# Sketches are merged in two steps, so that no task has to merge one from every task of a large job.
+_MERGE_TASKS = 256
 
 
 def daily_reach_sketches(searches: DataFrame) -> DataFrame:
@@ -60,12 +62,14 @@ def frequent_failures(scored: DataFrame, min_share: float = 0.002) -> DataFrame:
     Each task keeps a frequent-items sketch of fixed size, whose counts are off by less than a quarter of
     ``min_share``. So every text that reaches ``min_share`` is reported and none below half of it.
     """
-    tracked, listed = round(20 / min_share), round(2 / min_share)
+    tracked, listed = F.lit(round(20 / min_share)), F.lit(round(2 / min_share))
     failures = non_blank_queries(scored).where(F.col("has_click") == 0)
-    summary = failures.agg(
-        F.count("*").alias("n_failures"),
-        F.call_function("approx_top_k", F.col("query_norm"), F.lit(listed), F.lit(tracked)).alias("top"),
-    )
+    sketch = F.call_function("approx_top_k_accumulate", F.col("query_norm"), tracked)
+    parts = failures.groupBy(F.spark_partition_id() % _MERGE_TASKS).agg(F.count("*").alias("n"), sketch.alias("sketch"))
+    merged = F.call_function("approx_top_k_combine", F.col("sketch"), tracked)
+    estimates = F.call_function("approx_top_k_estimate", merged, listed)
+    # Merging fails in a task that has no sketch. With a constant key, such a task has no group to merge.
+    summary = parts.groupBy(F.lit(True)).agg(total("n").alias("n_failures"), estimates.alias("top"))
     top = summary.select(F.inline("top").alias("query_norm", "approx_count"), "n_failures")
     return top.where(F.col("approx_count") >= 0.75 * min_share * F.col("n_failures"))
 

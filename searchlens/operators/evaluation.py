@@ -147,24 +147,30 @@ def graded_metrics(candidates: DataFrame, qrels: DataFrame, k: int = CUTOFF) ->
     return sources.select("source", "n_queries", *map(_per_query, metrics))
 
 
-def compare_retrieval_runs(candidates: DataFrame, qrels: DataFrame, k: int = CUTOFF) -> DataFrame:
-    """A paired t-test on reciprocal rank for each two sources.
-
-    Queries are first reduced to their distinct outcomes (the best rank under each source) and how often each occurs.
-    Sources are paired on that short table, not once per query.
-    """
+def _rank_outcomes(candidates: DataFrame, qrels: DataFrame, k: int) -> DataFrame:
+    """The distinct maps ``ranks`` from source to best rank of a positive, and the ``count`` of queries with each."""
     hits = candidates.where(F.col("rank").between(1, k)).join(positive_pairs(qrels), PAIR, "right")
     best = hits.groupBy("query_id", "source").agg(F.min("rank").alias("rank"))
     ranks = F.sort_array(F.collect_list(F.when(F.col("source").isNotNull(), F.struct("source", "rank"))))
     outcomes = best.groupBy("query_id").agg(ranks.alias("ranks")).groupBy("ranks").count()
-    outcomes = outcomes.withColumn("ranks", F.map_from_entries("ranks"))
+    return outcomes.withColumn("ranks", F.map_from_entries("ranks"))
+
+
+def _reciprocal_rank_difference() -> Column:
+    """One division gives equal differences the very same double, which 1/a - 1/b does not."""
+    a, b = F.col("ranks")[F.col("source_a")], F.col("ranks")[F.col("source_b")]
+    return F.coalesce((b - a) / (a * b), 1 / a, -1 / b, F.lit(0.0))
 
+
+def compare_retrieval_runs(candidates: DataFrame, qrels: DataFrame, k: int = CUTOFF) -> DataFrame:
+    """A paired t-test on reciprocal rank for each two sources.
+
+    Queries are first reduced to their distinct outcomes. Sources are paired on that short table, not once per query.
+    """
     sources = candidates.agg(F.collect_set("source").alias("names"))
     pairs = sources.select(F.inline(ordered_pairs("names")).alias("source_a", "source_b"))
-    a, b = (F.col("ranks")[F.col(side)] for side in pairs.columns)
-    # One division gives equal differences the very same double, which 1/a - 1/b does not.
-    diff = F.coalesce((b - a) / (a * b), 1 / a, -1 / b, F.lit(0.0))
-    diffs = for_each(outcomes, pairs).groupBy(*pairs.columns, diff.alias("diff")).agg(F.sum("count").alias("n"))
+    diffs = for_each(_rank_outcomes(candidates, qrels, k), pairs).withColumn("diff", _reciprocal_rank_difference())
+    diffs = diffs.groupBy(*pairs.columns, "diff").agg(F.sum("count").alias("n"))
 
     diff, n, pair = F.col("diff"), F.col("n"), Window.partitionBy(*pairs.columns)
     mean = F.sum(diff * n).over(pair) / F.sum(n).over(pair)

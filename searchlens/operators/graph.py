@@ -14,8 +14,10 @@ from pyspark.sql import functions as F
 from searchlens.operators.joins import lookup, stack
 from searchlens.sources.scratch import materialize
 
+_JOINS_PER_PLAN = 4
 
-def _contract(links: DataFrame, via: Sequence[str]) -> DataFrame:
+
+def _merge_neighbours(links: DataFrame, via: Sequence[str]) -> DataFrame:
     """The links that still join different nodes, with the ``parent`` that their node is merged into."""
     scrambled = F.xxhash64("node")
     shared = links.groupBy(*via).agg(F.min(scrambled).alias("least"), F.max(scrambled).alias("greatest"))
@@ -25,6 +27,15 @@ def _contract(links: DataFrame, via: Sequence[str]) -> DataFrame:
     return lookup(live, parents, "node", "inner").drop("least")
 
 
+def _with_group(rows: DataFrame, node: str, depth: int, later_groups: DataFrame | None) -> DataFrame:
+    """Add the group that each node, as of ``depth`` passes, ends up in. One that is never merged again names it."""
+    own_group = F.struct(F.lit(depth).alias("depth"), F.col(node).alias("id"))
+    if later_groups is None:
+        return rows.withColumn("group_id", own_group)
+    matched = lookup(rows, later_groups.withColumnRenamed("node", node), node)
+    return matched.withColumn("group_id", F.coalesce("group_id", own_group))
+
+
 def connected_groups(nodes: DataFrame, links: DataFrame, via: Sequence[str]) -> DataFrame:
     """Add to ``nodes`` a ``group_id`` that is equal exactly for nodes joined by a chain of shared ``via`` values.
 
@@ -32,25 +43,18 @@ def connected_groups(nodes: DataFrame, links: DataFrame, via: Sequence[str]) ->
     and Todor, 2020): each pass scrambles the ids and merges every node into the least id around it, which shrinks the
     graph by a constant factor whatever its shape. XXH64 is a bijection on one 64-bit value, so ids never collide.
     """
-    merges = []
-    while not (contracted := materialize(_contract(links, via))).isEmpty():
-        merges.append(contracted.select(F.col("node").alias("group_id"), "parent").distinct())
-        links = contracted.select(F.col("parent").alias("node"), *via).distinct()
-
-    # Resolve from the last and smallest pass backwards. A group is named by its last id and the pass that made it.
-    def named(rows: DataFrame, depth: int, later: DataFrame | None) -> DataFrame:
-        own_name = F.struct(F.lit(depth).alias("depth"), F.col("group_id").alias("id"))
-        if later is None:
-            return rows.withColumn("group_id", own_name)
-        return lookup(rows, later, "group_id").withColumn("group_id", F.coalesce("name", own_name)).drop("name")
-
-    names = None
-    for depth, merge in reversed(list(enumerate(merges, start=1))):
-        moved = named(merge.select(F.col("group_id").alias("child"), F.col("parent").alias("group_id")), depth, names)
-        names = moved.select(F.col("child").alias("group_id"), F.col("group_id").alias("name"))
-        if depth % 4 == 0:
-            names = materialize(names)
-    return named(nodes.withColumn("group_id", F.col("node")), 0, names)
+    passes = []
+    while not (merged := materialize(_merge_neighbours(links, via))).isEmpty():
+        passes.append(merged.select("node", "parent").distinct())
+        links = merged.select(F.col("parent").alias("node"), *via).distinct()
+
+    # Going backwards from the last and smallest pass, each node takes the group of its parent.
+    groups = None
+    for depth in range(len(passes), 0, -1):
+        groups = _with_group(passes[depth - 1], "parent", depth, groups).drop("parent")
+        if depth % _JOINS_PER_PLAN == 0:
+            groups = materialize(groups)
+    return _with_group(nodes, "node", 0, groups)
 
 
 def nearest_seeds(seeds: DataFrame, links: DataFrame, node: str, via: str) -> DataFrame:

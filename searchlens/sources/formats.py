@@ -26,7 +26,7 @@ _CSV_DIALECT = {
     "ignoreTrailingWhiteSpace": "false",
 }
 # An empty field is null and a quoted one is ''. Spark reads both as null unless null gets a name that no text has.
-_CSV_READ_OPTIONS = {**_CSV_DIALECT, "multiLine": "true", "nullValue": "￿\0", "mode": "FAILFAST"}
+_CSV_READ_OPTIONS = {**_CSV_DIALECT, "multiLine": "true", "nullValue": "\uffff\0", "mode": "FAILFAST"}
 
 _ENTRIES_CHECKED = 200
 

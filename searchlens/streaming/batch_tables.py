@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import math
 from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -10,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from searchlens.sources.files import Location
-from searchlens.sources.formats import no_rows, write_table
+from searchlens.sources.formats import check_layout, no_rows, write_table
 from searchlens.sources.tables import Folder
 
 COMPACT_EVERY = 32
@@ -21,46 +20,61 @@ def earliest(rows: DataFrame, column: str) -> Column:
     return F.lit(rows.agg(F.min(column).cast("string")).first()[0]).cast("timestamp_ntz")
 
 
+class _NumberedFolders:
+    """The folders ``KIND=N`` of one table. Only those whose write has finished count."""
+
+    def __init__(self, location: Location, kind: str, schema: str):
+        self.location = location
+        self._kind = kind
+        self._schema = schema
+
+    def numbers(self, before: int | None = None) -> list[int]:
+        names = [folder.name for folder in self.location.complete_children(f"{self._kind}=*")]
+        numbers = sorted(int(name.partition("=")[2]) for name in names)
+        return [number for number in numbers if before is None or number < before]
+
+    def read(self, numbers: Sequence[int]) -> DataFrame:
+        if not numbers:
+            return no_rows(self.location.spark, self._schema)
+        return self.location.spark.read.schema(self._schema).parquet(*map(self._path, numbers))
+
+    def write(self, rows: DataFrame, number: int) -> DataFrame:
+        if any(stored > number for stored in self.numbers()):
+            raise RuntimeError(f"{self.location} is ahead of the stream's checkpoint; start again in a new folder")
+        write_table(rows, self._path(number))
+        return self.read([number])
+
+    def _path(self, number: int) -> str:
+        return str(self.location / f"{self._kind}={number}")
+
+
 class AppendTable:
     """A table that every batch adds rows to. Batch jobs can read it like any other table of the folder."""
 
-    def __init__(self, out: Folder, name: str, schema: str, suffix: str = "parquet"):
-        self._location = out.location / f"{name}.{suffix}"
-        self._schema = schema
+    def __init__(self, out: Folder, name: str, schema: str):
+        self.name = name
+        self._batches = _NumberedFolders(out.table(name).location, "batch", schema)
+        check_layout(self._batches.location, ["batch"])
 
     def append(self, rows: DataFrame, batch_id: int) -> DataFrame:
         """Store one batch and return it as stored."""
-        return self._write(rows, f"batch={batch_id}")
+        return self._batches.write(rows, batch_id)
 
     def read(self, before: int | None = None) -> DataFrame:
         """The rows of all finished batches, or of those before a given one."""
-        return self._read(list(self._finished("batch", before).values()))
-
-    def _write(self, rows: DataFrame, folder: str) -> DataFrame:
-        write_table(rows, str(self._location / folder))
-        return self._read([self._location / folder])
-
-    def _finished(self, kind: str, before: int | None, after: int | None = None) -> dict[int, Location]:
-        folders = self._location.complete_children(f"{kind}=*")
-        numbered = {int(folder.name.partition("=")[2]): folder for folder in folders}
-        low, high = -math.inf if after is None else after, math.inf if before is None else before
-        return {number: folder for number, folder in numbered.items() if low < number < high}
-
-    def _read(self, folders: Sequence[Location]) -> DataFrame:
-        spark = self._location.spark
-        return spark.read.schema(self._schema).parquet(*map(str, folders)) if folders else no_rows(spark, self._schema)
+        return self._batches.read(self._batches.numbers(before))
 
 
 def _of_latest_batch(column: str) -> Column:
     return F.max_by(column, "batch_id")
 
 
-class UpsertTable(AppendTable):
+class UpsertTable:
     """A table with one row per key, in which a batch costs as much as its own rows and not as much as the table.
 
     A batch stores only its own rows, and reading merges the rows of each key: by the aggregate that ``merge`` names
     for a column, or else by taking the latest value. Every ``compact_every`` batches the merged table is stored, and
-    reading starts from there. Older folders are then no longer needed.
+    reading starts from there.
     """
 
     def __init__(
@@ -72,30 +86,39 @@ class UpsertTable(AppendTable):
         merge: Mapping[str, Callable[[str], Column]] | None = None,
         compact_every: int = COMPACT_EVERY,
     ):
-        super().__init__(out, name, f"{schema}, batch_id BIGINT", suffix="upserts")
+        self.name = name
+        location, stored_schema = out.location / f"{name}.upserts", f"{schema}, batch_id BIGINT"
+        self._batches = _NumberedFolders(location, "batch", stored_schema)
+        self._compactions = _NumberedFolders(location, "through", stored_schema)
+        self._compact_every = compact_every
         self._keys = keys
         values = [column for column in StructType.fromDDL(schema).names if column not in keys]
         self._merged_values = [(merge or {}).get(column, _of_latest_batch)(column).alias(column) for column in values]
-        self._compact_every = compact_every
 
     def start_from(self, rows: DataFrame) -> None:
         """Store what the table holds before the first batch, unless an earlier start has done so."""
-        if not self._finished("through", None):
-            self._write(rows.withColumn("batch_id", F.lit(-1).cast("long")), "through=-1")
+        if not self._compactions.numbers():
+            self._store(self._compactions, rows, -1)
 
     def upsert(self, rows: DataFrame, batch_id: int) -> None:
         """Store one batch, which holds at most one row per key."""
-        stamp = F.lit(batch_id).cast("long")
-        self.append(rows.withColumn("batch_id", stamp), batch_id)
+        stored = self._store(self._batches, rows, batch_id)
         if (batch_id + 1) % self._compact_every == 0:
-            self._write(self._merged(batch_id, batch_id + 1).withColumn("batch_id", stamp), f"through={batch_id}")
+            self._store(self._compactions, self._merged(self._history(batch_id).union(stored)), batch_id)
 
     def read(self, before: int | None = None) -> DataFrame:
         """The table after all finished batches, or as it was before a given one."""
-        return self._merged(before, before)
+        return self._merged(self._history(before))
+
+    def _history(self, before: int | None) -> DataFrame:
+        """The last compaction before a batch, and the batches in between."""
+        last = self._compactions.numbers(before)[-1:]
+        since = [number for number in self._batches.numbers(before) if not last or number > last[0]]
+        return self._compactions.read(last).union(self._batches.read(since))
+
+    def _merged(self, history: DataFrame) -> DataFrame:
+        return history.groupBy(*self._keys).agg(*self._merged_values)
 
-    def _merged(self, compacted_before: int | None, before: int | None) -> DataFrame:
-        compacted = self._finished("through", compacted_before)
-        start = max(compacted, default=None)
-        folders = [*([compacted[start]] if compacted else []), *self._finished("batch", before, after=start).values()]
-        return self._read(folders).groupBy(*self._keys).agg(*self._merged_values)
+    @staticmethod
+    def _store(folders: _NumberedFolders, rows: DataFrame, batch_id: int) -> DataFrame:
+        return folders.write(rows.withColumn("batch_id", F.lit(batch_id).cast("long")), batch_id)

@@ -24,10 +24,21 @@ QUERIES = [
     "dogs",
     "dogs",
 ]
-QUERIES += ["shop.example", " shop.example ", "see shop.example", "v1.2", 'say "hi",\nthen', "café", " ", "😀", "￮"]
+QUERIES += [
+    "shop.example",
+    " shop.example ",
+    "see shop.example",
+    "v1.2",
+    'say "hi",\nthen',
+    "café",
+    "\u00a0",
+    "😀",
+    "\uffee",
+]
 STEPS = [timedelta(minutes=n) for n in (0, 0, 1, 4, 5, 14, 29, 30, 30, 45, 100, 1_500, 4_000, 9_000)]
 STEPS += [timedelta(minutes=30, microseconds=1), timedelta(microseconds=999)]
-WORDS = "the of cell cells growing grows gene genes relational Café café straße İz x2y don't αβ mice T-cell".split()
+WORDS = "the of cell cells growing grows gene genes relational".split()
+WORDS += "Café cafe\u0301 straße İz x2y don't αβ mice T-cell".split()
 REPLIES = [
     *[
         json.dumps({"slots": slots})
@@ -127,8 +138,15 @@ def _collection(draw: random.Random) -> dict[str, list[tuple]]:
     def prose(n_words: int) -> str:
         return " ".join(draw.choices(WORDS + [f"rare{letter}" for letter in draw.sample("bcdfghjklm", 2)], k=n_words))
 
-    docs = [(str(n), draw.choice([None, "", f" {prose(2)}　"]), prose(draw.choice([3, 8, 20]))) for n in range(1, 25)]
-    docs += [("30", None, None), ("31", " ", ""), ("32", "a\r\nb", '  "quoted", \\ text\n'), ("33", "long", prose(400))]
+    docs = [
+        (str(n), draw.choice([None, "", f" {prose(2)}\u3000"]), prose(draw.choice([3, 8, 20]))) for n in range(1, 25)
+    ]
+    docs += [
+        ("30", None, None),
+        ("31", " ", ""),
+        ("32", "a\r\nb", '\u00a0 "quoted", \\ text\n'),
+        ("33", "long", prose(400)),
+    ]
     docs += [
         ("34", None, "😀" * 598 + "  tail"),
         ("35", None, "x" * 600),

@@ -54,7 +54,7 @@ def assert_frequent(reported, exact: Counter):
         assert n_failures == n and exact[text] >= 0.001 * n and abs(estimate - exact[text]) <= 0.001 * n
 
 
-def test_frequent_failures(spark, folder):
+def test_frequent_failures(spark, folder, either_path):
     clicked = clicked_ids(folder)
     failed = [row[3] for row in table_rows(folder, "search_events") if row[0] not in clicked]
     assert_frequent(

@@ -49,11 +49,14 @@ def test_a_stream_stopped_before_its_commit_resumes_to_the_batch_answer(
         deliver(source, name, awkward[name][1::3])
 
     def ends_second_batch(table, rows, batch_id):
-        return batch_id == 1 and table._location.name.startswith(f"{last_table}.")
-
-    with stopping(monkeypatch, AppendTable, "append", ends_second_batch, after=True):
-        with pytest.raises(StreamingQueryException, match="stopped on purpose"):
-            job(spark, source, out)
+        return batch_id == 1 and table.name == last_table
+
+    with (
+        stopping(monkeypatch, AppendTable, "append", ends_second_batch, after=True),
+        stopping(monkeypatch, UpsertTable, "upsert", ends_second_batch, after=True),
+        pytest.raises(StreamingQueryException, match="stopped on purpose"),
+    ):
+        job(spark, source, out)
     for name in arrivals:
         deliver(source, name, awkward[name][2::3])
     result = job(spark, source, out)
@@ -116,3 +119,17 @@ def test_compaction_bounds_what_is_read_and_survives_a_replay(spark, out):
     assert_same_rows(table.read(), [("a", 103, None), ("b", 5, "start")])
     assert_same_rows(table.read(before=1), [("a", 101, "batch 0"), ("b", 5, "start")])
     assert {Path(name).parent.name for name in table.read().inputFiles()} == {"through=1", "batch=2"}
+
+
+def test_a_stream_that_lost_its_checkpoint_cannot_mix_with_its_old_batches(spark, out):
+    table = AppendTable(Folder(spark, out), "numbers", "id BIGINT")
+    for batch_id in (0, 1):
+        table.append(spark.range(1), batch_id)
+    with pytest.raises(RuntimeError, match="ahead of the stream's checkpoint"):
+        table.append(spark.range(1), 0)
+
+
+def test_a_stream_does_not_write_into_the_table_of_a_batch_job(spark, out):
+    Folder(spark, out).write("numbers", spark.range(1))
+    with pytest.raises(FileExistsError, match="did not write"):
+        AppendTable(Folder(spark, out), "numbers", "id BIGINT")

@@ -58,7 +58,7 @@ def test_the_vocabulary_of_the_sample_tables(spark, sample_dir):
 
 
 def test_tokens_fold_accents_and_break_at_everything_else(spark):
-    values = ["The Café, café!", "Straße x2y don't", "İz αβ 漢字", None, "of the"]
+    values = ["The Café, cafe\u0301!", "Straße x2y don't", "İz αβ 漢字", None, "of the"]
     expected = [["cafe", "cafe"], ["stra", "e", "x", "y", "don", "t"], ["iz"], [], []]
     assert evaluate(spark, text.tokens("text"), values) == expected
 
@@ -71,7 +71,14 @@ def test_every_european_letter_and_symbol_is_tokenized_as_its_decomposition_says
 
 @pytest.mark.parametrize(
     ("value", "expected"),
-    [(None, ""), (" abcd\t\n", "abcd"), ("abcde", "abcd…"), ("abc def", "abc…"), ("😀😀😀😀😀", "😀😀😀😀…"), ("a \n", "a")],
+    [
+        (None, ""),
+        ("\u00a0abcd\t\n", "abcd"),
+        ("abcde", "abcd…"),
+        ("abc def", "abc…"),
+        ("😀😀😀😀😀", "😀😀😀😀…"),
+        ("a \n", "a"),
+    ],
 )
 def test_clipping_counts_code_points_and_strips_unicode_space(spark, value, expected):
     assert evaluate(spark, clipped_text(4), [value]) == [expected]
@@ -83,7 +90,7 @@ def test_stripping_is_not_slowed_down_by_a_long_inner_run_of_space(spark):
 
 
 def test_only_plain_spaces_make_a_query_blank(spark):
-    assert evaluate(spark, text.is_blank("text"), [None, "", "  ", "\t", " ", "-"]) == [True] * 3 + [False] * 3
+    assert evaluate(spark, text.is_blank("text"), [None, "", "  ", "\t", "\u00a0", "-"]) == [True] * 3 + [False] * 3
 
 
 def test_numeric_ids_sort_by_value_and_before_all_others(spark):
