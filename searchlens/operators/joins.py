@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from searchlens.operators.skew import hot_groups, shuffle_tasks
 
 MAX_BROADCAST_BYTES = 64 * 2**20
+_HASHED_ROW_OVERHEAD = 48
 
 # Any key beyond the heaviest thousand holds less than a thousandth of the rows, and is left to adaptive execution.
 _MAX_SALTED_KEYS = 1_000
@@ -30,6 +31,13 @@ def lookup(rows: DataFrame, table: DataFrame, keys: str | Sequence[str], how: st
     return rows.join(table.withColumnsRenamed(twins), same_key, how).drop(*twins.values())
 
 
+def broadcast_if_small(table: DataFrame, max_bytes: int = MAX_BROADCAST_BYTES) -> DataFrame:
+    """Measure a stored table of flat columns, and mark it for broadcast if it is small. Else it is joined by shuffle."""
+    texts = [F.coalesce(F.octet_length(name), F.lit(0)) for name, kind in table.dtypes if kind in ("string", "binary")]
+    row_bytes = sum(texts, F.lit(_HASHED_ROW_OVERHEAD + 8 * len(table.columns)).cast("long"))
+    return F.broadcast(table) if (table.agg(F.sum(row_bytes)).first()[0] or 0) <= max_bytes else table
+
+
 def _will_be_broadcast(table: DataFrame) -> bool:
     threshold = table.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
     return table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= threshold

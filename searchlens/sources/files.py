@@ -5,6 +5,7 @@ from __future__ import annotations
 import json
 import uuid
 from collections.abc import Iterator
+from pathlib import Path
 from typing import Any
 
 from pyspark.sql import SparkSession
@@ -31,6 +32,12 @@ class Location:
         path = getattr(self.spark._jvm, "org.apache.hadoop.fs.Path")(self.uri)
         return path.getFileSystem(self.spark._jsc.hadoopConfiguration()), path
 
+    def qualified(self) -> str:
+        """The absolute URI, with scheme and authority, and with local symbolic links resolved."""
+        system, path = self._open()
+        uri = system.makeQualified(path).toUri()
+        return Path(uri.getPath()).resolve().as_uri() if uri.getScheme() == "file" else uri.toASCIIString()
+
     def exists(self) -> bool:
         system, path = self._open()
         return system.exists(path)
@@ -58,14 +65,6 @@ class Location:
         system, markers = (self / pattern / "_SUCCESS")._open()
         return [self / marker.getPath().getParent().getName() for marker in system.globStatus(markers) or []]
 
-    def new_temporary_folder(self, prefix: str) -> Location:
-        """Create a uniquely named subfolder, which is removed again when the application ends."""
-        folder = self / f"{prefix}-{uuid.uuid4().hex}"
-        system, path = folder._open()
-        system.mkdirs(path)
-        system.deleteOnExit(path)
-        return folder
-
     def read_json(self) -> Any:
         system, path = self._open()
         stream = system.open(path)
@@ -85,3 +84,18 @@ class Location:
             stream.close()
         if system.exists(path) or not system.rename(draft, path):
             raise FileExistsError(self.uri)
+
+
+class TemporaryFolder(Location):
+    """A new, uniquely named subfolder, which lasts until it is discarded or the application ends."""
+
+    def __init__(self, parent: Location, prefix: str):
+        super().__init__(parent.spark, f"{parent}/{prefix}-{uuid.uuid4().hex}")
+        system, path = self._open()
+        system.mkdirs(path)
+        system.deleteOnExit(path)
+
+    def discard(self) -> None:
+        system, path = self._open()
+        system.delete(path, True)
+        system.cancelDeleteOnExit(path)

@@ -3,23 +3,30 @@
 from __future__ import annotations
 
 import tempfile
+from itertools import count
 
 from pyspark.sql import DataFrame, SparkSession
 
-from searchlens.sources.files import Location
-from searchlens.sources.formats import write_table
+from searchlens.sources.files import Location, TemporaryFolder
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+_SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
-def scratch_folder(spark: SparkSession) -> Location:
+
+def scratch_folder(spark: SparkSession) -> TemporaryFolder:
     """A new folder that every executor can reach and that lasts until the application ends."""
     shared = spark.conf.get(CHECKPOINT_SETTING, None) or spark.sparkContext.getCheckpointDir()
     if not shared:
         if spark.sparkContext.master.partition("[")[0] != "local":
             raise ValueError(f"set {CHECKPOINT_SETTING} to a folder that all executors can reach")
         shared = tempfile.gettempdir()
-    return Location(spark, shared).new_temporary_folder("searchlens")
+    return TemporaryFolder(Location(spark, shared), "searchlens")
+
+
+def _stored(rows: DataFrame, target: Location) -> DataFrame:
+    rows.write.parquet(str(target))
+    return rows.sparkSession.read.schema(rows.schema).parquet(str(target))
 
 
 def materialize(rows: DataFrame) -> DataFrame:
@@ -27,6 +34,29 @@ def materialize(rows: DataFrame) -> DataFrame:
 
     Unlike ``DataFrame.checkpoint``, a Parquet table lets later steps prune columns and tells the planner its size.
     """
-    path = str(scratch_folder(rows.sparkSession) / "rows")
-    write_table(rows, path, mode="errorifexists")
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+    return _stored(rows, scratch_folder(rows.sparkSession) / "rows")
+
+
+class Workspace:
+    """Intermediate tables that are needed only inside a ``with`` block and are removed at its end.
+
+    Inside the block, Spark also frees each step's shuffle files once the step is stored. Whatever is to outlive the
+    block must go through the plain ``materialize`` or be written elsewhere.
+    """
+
+    def __init__(self, spark: SparkSession):
+        self._spark = spark
+        self._table_numbers = count()
+
+    def __enter__(self) -> Workspace:
+        self._folder = scratch_folder(self._spark)
+        self._usual_cleanup = self._spark.conf.get(_SHUFFLE_CLEANUP_SETTING)
+        self._spark.conf.set(_SHUFFLE_CLEANUP_SETTING, "true")
+        return self
+
+    def __exit__(self, *_) -> None:
+        self._spark.conf.set(_SHUFFLE_CLEANUP_SETTING, self._usual_cleanup)
+        self._folder.discard()
+
+    def materialize(self, rows: DataFrame) -> DataFrame:
+        return _stored(rows, self._folder / f"rows-{next(self._table_numbers)}")
