@@ -249,11 +249,11 @@ def read_chunks(
                 raise ValueError(f"{uri} is damaged: {error}") from error
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        uris = (uri for batch in batches for uri in batch["path"].to_pylist())
+        uris = (uri for batch in batches for uri in batch["file_path"].to_pylist())
         return _in_batches(chain.from_iterable(map(rows_of, uris)), schema)
 
     archives = spark.read.format("binaryFile").option("pathGlobFilter", "*.{warc,warc.gz}").load(folder)
-    return archives.select("path").mapInArrow(read, _CHUNK_COLUMNS)
+    return archives.select("_metadata.file_path").mapInArrow(read, _CHUNK_COLUMNS)
 
 
 def resolve_records(chunks: DataFrame) -> DataFrame:
