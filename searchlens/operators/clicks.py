@@ -9,7 +9,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from searchlens.operators.ingest import clicked_items, search_rows
-from searchlens.operators.joins import lookup, salted_lookup
+from searchlens.operators.joins import lookup, salted_joiner, salted_lookup
+from searchlens.operators.skew import Step
 
 
 def click_summary(clicks: DataFrame, *more: Column) -> DataFrame:
@@ -37,9 +38,15 @@ def with_reciprocal_rank(summarized: DataFrame) -> DataFrame:
     return summarized.withColumns({"has_click": F.coalesce("has_click", F.lit(0)), "rr": rr})
 
 
-def with_clicks(searches: DataFrame, clicks: DataFrame) -> DataFrame:
-    """Score every search row. Clicks are reduced to one row per search before the join."""
-    return with_reciprocal_rank(salted_lookup(searches, click_summary(clicks), ["event_id"]))
+def click_scorer(searches: DataFrame, clicks: DataFrame, *more: Column) -> Step:
+    """A function that scores ``searches`` or any part of them, so that their hot ids are looked for only once."""
+    join = salted_joiner(searches, click_summary(clicks, *more), ["event_id"])
+    return lambda part: with_reciprocal_rank(join(part))
+
+
+def with_clicks(searches: DataFrame, clicks: DataFrame, *more: Column) -> DataFrame:
+    """Score every search row. Clicks are first reduced to one row per search, with any ``more`` aggregates."""
+    return click_scorer(searches, clicks, *more)(searches)
 
 
 def with_click_counts(searches: DataFrame, clicks: DataFrame) -> DataFrame:

@@ -12,7 +12,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from searchlens.operators.joins import lookup, stack
-from searchlens.sources.scratch import materialize
+from searchlens.operators.skew import Step
+from searchlens.sources.scratch import Workspace, materialize
 
 _JOINS_PER_PLAN = 4
 
@@ -36,7 +37,7 @@ def _with_group(rows: DataFrame, node: str, depth: int, later_groups: DataFrame
     return matched.withColumn("group_id", F.coalesce("group_id", own_group))
 
 
-def connected_groups(nodes: DataFrame, links: DataFrame, via: Sequence[str]) -> DataFrame:
+def connected_groups(nodes: DataFrame, links: DataFrame, via: Sequence[str], store: Step = materialize) -> DataFrame:
     """Add to ``nodes`` a ``group_id`` that is equal exactly for nodes joined by a chain of shared ``via`` values.
 
     Both tables identify a node by the 64-bit integer ``node``. The method is randomised contraction (Boegeholz, Brand
@@ -44,7 +45,7 @@ def connected_groups(nodes: DataFrame, links: DataFrame, via: Sequence[str]) ->
     graph by a constant factor whatever its shape. XXH64 is a bijection on one 64-bit value, so ids never collide.
     """
     passes = []
-    while not (merged := materialize(_merge_neighbours(links, via))).isEmpty():
+    while not (merged := store(_merge_neighbours(links, via))).isEmpty():
         passes.append(merged.select("node", "parent").distinct())
         links = merged.select(F.col("parent").alias("node"), *via).distinct()
 
@@ -53,21 +54,23 @@ def connected_groups(nodes: DataFrame, links: DataFrame, via: Sequence[str]) ->
     for depth in range(len(passes), 0, -1):
         groups = _with_group(passes[depth - 1], "parent", depth, groups).drop("parent")
         if depth % _JOINS_PER_PLAN == 0:
-            groups = materialize(groups)
+            groups = store(groups)
     return _with_group(nodes, "node", 0, groups)
 
 
 def nearest_seeds(seeds: DataFrame, links: DataFrame, node: str, via: str) -> DataFrame:
     """For each node that a seed reaches: its ``hops`` to the ``nearest_seed``, the least one on a tie.
 
-    A breadth-first search from all seeds at once, one pass per hop. Links have no direction, so a step can only lead
-    back into the last two levels, and no table of all visited nodes is needed.
+    A breadth-first search from all seeds at once, one pass per hop. All nodes around a ``via`` value are reached right
+    after the first of them, so its links are then dropped and each pass works on fewer.
     """
-    frontier = materialize(seeds.select(node, F.col(node).alias("nearest_seed")))
-    levels = [frontier]
-    while not frontier.isEmpty():
-        touched = lookup(links, frontier, node, "inner").groupBy(via).agg(F.min("nearest_seed").alias("nearest_seed"))
-        reached = lookup(links, touched, via, "inner").groupBy(node).agg(F.min("nearest_seed").alias("nearest_seed"))
-        frontier = materialize(reached.join(stack(levels[-2:]), node, "left_anti"))
-        levels.append(frontier)
-    return stack(level.withColumn("hops", F.lit(hops)) for hops, level in enumerate(levels))
+    with Workspace(seeds.sparkSession) as work:
+        levels = [frontier := work.materialize(seeds.select(node, F.col(node).alias("nearest_seed")))]
+        least_seed = F.min("nearest_seed").alias("nearest_seed")
+        while not frontier.isEmpty():
+            touched = lookup(links, frontier, node, "inner").groupBy(via).agg(least_seed)
+            marked = work.materialize(lookup(links, touched, via))
+            links = marked.where(F.col("nearest_seed").isNull()).drop("nearest_seed")
+            reached = marked.where(F.col("nearest_seed").isNotNull()).groupBy(node).agg(least_seed)
+            levels.append(frontier := work.materialize(reached.join(frontier, node, "left_anti")))
+        return materialize(stack(level.withColumn("hops", F.lit(hops)) for hops, level in enumerate(levels)))

@@ -9,9 +9,11 @@ from pyspark.sql import functions as F
 
 from searchlens.functions.text import or_empty
 from searchlens.operators.joins import stack
+from searchlens.operators.skew import Step
 from searchlens.operators.windows import number_all
 from searchlens.sources.formats import JSON_READ_OPTIONS
 from searchlens.sources.schemas import SCHEMAS
+from searchlens.sources.scratch import materialize
 
 SPLITS = ("test", "train", "dev")
 
@@ -21,15 +23,17 @@ def clicked_items() -> Column:
     return F.coalesce(F.filter("items", lambda item: item.clicked), F.array())
 
 
-def number_records(log: DataFrame, order_col: str = "seq", limit: int | None = None, after_id: int = 0) -> DataFrame:
+def number_records(
+    log: DataFrame, order_col: str = "seq", limit: int | None = None, after_id: int = 0, store: Step = materialize
+) -> DataFrame:
     """Give records consecutive ``event_id`` values in source order, optionally keeping only the first ``limit``.
 
     ``order_col`` must be unique. The result is stored, so searches and clicks taken from it agree on their ids.
     """
     if limit is not None:
-        places = number_all(log.select(order_col), [order_col], "place")
+        places = number_all(log.select(order_col), [order_col], "place", store)
         log = log.where(F.col(order_col) <= places.where(F.col("place") <= limit).agg(F.max(order_col)).scalar())
-    return number_all(log, [order_col], "event_id").withColumn("event_id", F.col("event_id") + after_id)
+    return number_all(log, [order_col], "event_id", store).withColumn("event_id", F.col("event_id") + after_id)
 
 
 def search_rows(records: DataFrame, *extra: Column | str) -> DataFrame:

@@ -2,21 +2,21 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterable, Sequence
 from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from searchlens.operators.skew import hot_groups, shuffle_tasks
+from searchlens.functions.stats import bytes_in_memory
+from searchlens.operators.skew import Step, hot_groups, shuffle_tasks
+from searchlens.sources.scratch import materialize
 
 MAX_BROADCAST_BYTES = 64 * 2**20
 _HASHED_ROW_OVERHEAD = 48
-
-# Any key beyond the heaviest thousand holds less than a thousandth of the rows, and is left to adaptive execution.
-_MAX_SALTED_KEYS = 1_000
-# A roster travels with every task, and a report with a row for each of more names than this is a mistake.
-_MAX_ROSTER = 100_000
+# A roster of up to this size travels with every task. A longer one is cut into pieces of about this size.
+_ROSTER_BYTES = 2**20
 
 
 def lookup(rows: DataFrame, table: DataFrame, keys: str | Sequence[str], how: str = "left") -> DataFrame:
@@ -31,11 +31,16 @@ def lookup(rows: DataFrame, table: DataFrame, keys: str | Sequence[str], how: st
     return rows.join(table.withColumnsRenamed(twins), same_key, how).drop(*twins.values())
 
 
-def broadcast_if_small(table: DataFrame, max_bytes: int = MAX_BROADCAST_BYTES) -> DataFrame:
-    """Measure a stored table of flat columns, and mark it for broadcast if it is small. Else it is joined by shuffle."""
+def is_small(table: DataFrame) -> bool:
+    """Measure whether a stored table of flat columns can safely be broadcast."""
     texts = [F.coalesce(F.octet_length(name), F.lit(0)) for name, kind in table.dtypes if kind in ("string", "binary")]
     row_bytes = sum(texts, F.lit(_HASHED_ROW_OVERHEAD + 8 * len(table.columns)).cast("long"))
-    return F.broadcast(table) if (table.agg(F.sum(row_bytes)).first()[0] or 0) <= max_bytes else table
+    return (table.agg(F.sum(row_bytes)).first()[0] or 0) <= MAX_BROADCAST_BYTES
+
+
+def broadcast_if_small(table: DataFrame) -> DataFrame:
+    """Mark a stored table for broadcast if it ``is_small``. Otherwise it is joined through a shuffle."""
+    return F.broadcast(table) if is_small(table) else table
 
 
 def _will_be_broadcast(table: DataFrame) -> bool:
@@ -43,24 +48,30 @@ def _will_be_broadcast(table: DataFrame) -> bool:
     return table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= threshold
 
 
+def salted_joiner(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left") -> Step:
+    """Measure ``rows`` once, and return a function that does a ``salted_lookup`` for them or for any part of them."""
+    hot_keys = None if _will_be_broadcast(table) else hot_groups(rows, keys)
+    if hot_keys is None:
+        return lambda part: lookup(part, table, keys, how)
+    hot_keys = broadcast_if_small(hot_keys).withColumn("_salts", F.lit(shuffle_tasks(rows)))
+    n_salts = F.coalesce("_salts", F.lit(1))
+    repeated = lookup(table, hot_keys, keys).withColumn("_salt", F.explode(F.sequence(F.lit(0), n_salts - 1)))
+
+    def join(part: DataFrame) -> DataFrame:
+        salted = lookup(part, hot_keys, keys).withColumn("_salt", F.spark_partition_id() % n_salts)
+        return lookup(salted.drop("_salts"), repeated.drop("_salts"), [*keys, "_salt"], how).drop("_salt")
+
+    return join
+
+
 def salted_lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
     """``lookup`` for log rows, whose hot key may be a mass of identical copies.
 
     Spark measures skew in compressed bytes, where copies all but vanish. So unless the table is small enough to be
-    broadcast, hot keys are looked for first. Their rows are salted with the task that they come from, which a retried
-    task repeats exactly, and their rows of the table are repeated for every salt.
+    broadcast, hot keys are looked for first, however many there are. Their rows are salted with the task that they come
+    from, which a retried task repeats exactly, and their rows of the table are repeated for every salt.
     """
-    if _will_be_broadcast(table):
-        return lookup(rows, table, keys, how)
-    key_hash = F.xxhash64(*[F.col(key).cast(rows.schema[key].dataType) for key in keys])
-    heaviest = hot_groups(rows, keys).orderBy(F.desc("_size"))
-    hot_hashes = [row[0] for row in heaviest.select(key_hash).take(_MAX_SALTED_KEYS)]
-    if not hot_hashes:
-        return lookup(rows, table, keys, how)
-    n_salts = F.when(key_hash.isin(hot_hashes), shuffle_tasks(rows)).otherwise(1)
-    salted = rows.withColumn("_salt", F.spark_partition_id() % n_salts)
-    repeated = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), n_salts - 1)))
-    return lookup(salted, repeated, [*keys, "_salt"], how).drop("_salt")
+    return salted_joiner(rows, table, keys, how)(rows)
 
 
 def narrowed(table: DataFrame, referrers: DataFrame, key: str) -> DataFrame:
@@ -74,11 +85,20 @@ def narrowed(table: DataFrame, referrers: DataFrame, key: str) -> DataFrame:
 
 
 def for_each(rows: DataFrame, names: DataFrame) -> DataFrame:
-    """Repeat every row for each distinct row of ``names``, a roster such as the judge runs or the query classes."""
-    entries = F.collect_set(F.struct(*names.columns))
-    too_long = F.raise_error(f"more than {_MAX_ROSTER} different values of {', '.join(names.columns)}")
-    roster = names.agg(F.when(F.size(entries) <= _MAX_ROSTER, entries).otherwise(too_long)).scalar()
-    return rows.withColumn("_roster", roster).select(*rows.columns, F.inline("_roster"))
+    """Repeat every row for each distinct row of ``names``, a roster such as the judge runs or the query classes.
+
+    It is meant for reports that have a row for every combination.
+    """
+    names = materialize(names.distinct())
+    entries = F.collect_list(F.struct(*names.columns)).alias("_roster")
+    n_pieces = math.ceil(names.agg(bytes_in_memory(*names.columns)).first()[0] / _ROSTER_BYTES)
+    if n_pieces <= 1:
+        listed = rows.withColumn("_roster", names.agg(entries).scalar())
+    else:
+        pieces = names.groupBy(F.pmod(F.hash(*names.columns), F.lit(n_pieces)).alias("_piece")).agg(entries)
+        visits = rows.withColumn("_piece", F.explode(F.sequence(F.lit(0), F.lit(n_pieces - 1))))
+        listed = lookup(visits, pieces, "_piece", "inner")
+    return listed.select(*rows.columns, F.inline("_roster"))
 
 
 def stack(tables: Iterable[DataFrame]) -> DataFrame:

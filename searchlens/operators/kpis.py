@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from searchlens.functions.text import has_text
-from searchlens.operators.clicks import click_summary, latest_deliveries, with_reciprocal_rank
+from searchlens.operators.clicks import click_summary, clicks_of, latest_deliveries, with_reciprocal_rank
 from searchlens.operators.joins import salted_lookup
 from searchlens.operators.sessions import (
     GAP_MINUTES,
@@ -19,6 +19,7 @@ from searchlens.operators.sessions import (
     number_spans,
     session_rates,
 )
+from searchlens.sources.scratch import materialize
 
 MIN_QUERY_COUNT = 20
 
@@ -70,6 +71,11 @@ def daily_session_kpis(sessions: DataFrame) -> DataFrame:
     return dated.groupBy(F.to_date("session_start").alias("day")).agg(*session_rates())
 
 
+def daily_report(scored: DataFrame, sessions: DataFrame) -> DataFrame:
+    """The result of ``daily_kpis`` from searches and described sessions that are already stored."""
+    return daily_query_kpis(scored).join(daily_session_kpis(sessions), "day", "left")
+
+
 def _cells_with_totals(scored: DataFrame, gap_minutes: int) -> DataFrame:
     """Cells of all searches. Of a user's undated searches, only the first still belongs to a dated session."""
     first_undated = F.min(F.when(F.col("ts").isNull(), F.struct("event_id", "has_click", "query_norm")))
@@ -115,16 +121,21 @@ def top_bad_queries(per_query: DataFrame, n: int = 50) -> DataFrame:
 
 
 def restated_days(searches: DataFrame, clicks: DataFrame, backfill: DataFrame) -> DataFrame:
-    """Daily CTR and MRR before and after a click backfill, for the days that it touches."""
+    """Daily CTR and MRR before and after a click backfill, for the days that it touches.
+
+    Only the clicks of those days' searches are aggregated, and the range of their ids lets the scan skip other files.
+    """
     dated = by_day(searches).select("event_id", "day")
     backfilled = salted_lookup(dated, backfill.select("event_id").distinct(), ["event_id"], "left_semi")
-    touched_days = backfilled.agg(F.collect_set("day")).scalar()
+    touched = materialize(dated.where(F.array_contains(backfilled.agg(F.collect_set("day")).scalar(), F.col("day"))))
+    id_range = touched.agg(F.min("event_id"), F.max("event_id")).first()
+    clicks = clicks_of(touched, clicks.where(F.col("event_id").between(*id_range)))
 
     def features(rows: DataFrame, name: str) -> DataFrame:
         return with_reciprocal_rank(click_summary(rows)).select("event_id", F.struct("has_click", "rr").alias(name))
 
     versions = features(clicks, "stored").join(features(latest_deliveries(backfill), "resent"), "event_id", "full")
-    scored = salted_lookup(dated.where(F.array_contains(touched_days, F.col("day"))), versions, ["event_id"])
+    scored = salted_lookup(touched, versions, ["event_id"])
     before, after = F.col("stored"), F.coalesce("resent", "stored")
     return scored.groupBy("day").agg(
         F.count("*").alias("queries"),

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from searchlens.functions.clock import minutes, week_start
 from searchlens.functions.text import has_text
-from searchlens.operators.clicks import with_clicks
+from searchlens.operators.clicks import click_scorer
 from searchlens.operators.joins import lookup
 from searchlens.operators.kpis import MIN_QUERY_COUNT, by_day, distinct_texts, non_blank_queries
 from searchlens.operators.sessions import GAP_MINUTES, attributable
@@ -73,10 +73,10 @@ def buried_results(
 def _with_previous_search(searches: DataFrame, clicks: DataFrame) -> DataFrame:
     """Attributable searches with their click flag and the same user's ``previous`` search."""
     order = ["ts", "event_id"]
-    search = F.struct("ts", "query_norm", "has_click")
+    search, scored = F.struct("ts", "query_norm", "has_click"), click_scorer(searches, clicks)
 
     def flagged(part: DataFrame) -> DataFrame:
-        return with_clicks(part, clicks).select("user_id", "query_norm", "has_click", *order)
+        return scored(part).select("user_id", "query_norm", "has_click", *order)
 
     preceding = F.lag(search).over(Window.partitionBy("user_id").orderBy(*order))
     return by_group_size(

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from searchlens.functions.clock import minutes, time_cell
-from searchlens.operators.clicks import with_clicks
+from searchlens.operators.clicks import click_scorer
 from searchlens.operators.joins import lookup, salted_lookup
 from searchlens.operators.skew import by_group_size
 from searchlens.operators.windows import number_per_group
@@ -120,6 +120,11 @@ def _name_sessions(numbered: DataFrame) -> DataFrame:
     return numbered.withColumns(names).drop("session_no")
 
 
+def user_of_session() -> Column:
+    """The user in a ``session_id``, who may have colons in their own id."""
+    return F.regexp_replace("session_id", r":[0-9]+\z", "")
+
+
 def sessionize(searches: DataFrame, gap_minutes: int = GAP_MINUTES) -> DataFrame:
     """Add ``sess_num`` and ``session_id`` (``user:number``) to every search row.
 
@@ -150,14 +155,15 @@ def describe_sessions(scored_sessions: DataFrame) -> DataFrame:
 
 def session_metrics(searches: DataFrame, clicks: DataFrame, gap_minutes: int = GAP_MINUTES) -> DataFrame:
     """``describe_sessions`` straight from the stored log. For ordinary users, window and aggregate share a shuffle."""
+    with_user = searches.where(F.col("user_id").isNotNull()).select("event_id", "user_id", "query_norm", "ts")
+    scored = click_scorer(with_user, clicks)
 
     def ordinary(part: DataFrame) -> DataFrame:
-        return describe_sessions(_name_sessions(_number_ordinary_users(with_clicks(part, clicks), gap_minutes)))
+        return describe_sessions(_name_sessions(_number_ordinary_users(scored(part), gap_minutes)))
 
     def busy(part: DataFrame) -> DataFrame:
-        return describe_sessions(with_clicks(_name_sessions(_number_busy_users(part, gap_minutes)), clicks))
+        return describe_sessions(scored(_name_sessions(_number_busy_users(part, gap_minutes))))
 
-    with_user = searches.where(F.col("user_id").isNotNull()).select("event_id", "user_id", "query_norm", "ts")
     return by_group_size(with_user, ["user_id"], ordinary, busy)
 
 

@@ -30,21 +30,25 @@ def spread(rows: DataFrame, *keys: str) -> DataFrame:
     return rows.repartition(shuffle_tasks(rows), *keys)
 
 
-def hot_groups(rows: DataFrame, group: Sequence[str], max_rows: int | None = None) -> DataFrame:
-    """The keys of the hot groups, with their ``_size`` in a sample of the key columns.
+def hot_groups(rows: DataFrame, group: Sequence[str], max_rows: int | None = None) -> DataFrame | None:
+    """A stored table of the keys of the hot groups, found in a sample of the key columns, or None if there are none.
 
-    By default a group is hot if it is large and would by itself outweigh an average task, so there are fewer hot groups
-    than tasks. ``max_rows`` and the setting ``spark.searchlens.hotGroupRows`` set a fixed limit instead.
+    By default a group is hot if it is large and would by itself outweigh an average task. So there are fewer hot groups
+    than tasks, and the sample grows with the number of tasks and not with the table. ``max_rows`` and the setting
+    ``spark.searchlens.hotGroupRows`` set a fixed limit instead.
     """
     configured = rows.sparkSession.conf.get(HOT_GROUP_SETTING, None)
     fixed_limits = [max(int(limit), 1) for limit in (configured, max_rows) if limit is not None]
-    limit = min(fixed_limits, default=_MIN_HOT_GROUP_ROWS)
+    if fixed_limits:
+        limit = min(fixed_limits)
+    elif (n_rows := rows.count()) > _MIN_HOT_GROUP_ROWS:
+        limit = max(_MIN_HOT_GROUP_ROWS, n_rows / shuffle_tasks(rows))
+    else:
+        return None
     fraction = min(1.0, _SAMPLED_ROWS_AT_LIMIT / limit)
     sizes = rows.select(*group).sample(fraction, seed=0).groupBy(*group).agg(F.count("*").alias("_size"))
-    large = sizes.where(F.col("_size") > fraction * limit)
-    if fixed_limits:
-        return large
-    return large.where(F.col("_size") > sizes.agg(F.sum("_size") / shuffle_tasks(rows)).scalar())
+    hot_keys = sizes.where(F.col("_size") > fraction * limit).drop("_size")
+    return None if hot_keys.isEmpty() else materialize(hot_keys)
 
 
 def by_group_size(
@@ -54,10 +58,10 @@ def by_group_size(
 
     The groups are measured at once, which reads only the key columns; materialize ``rows`` if they are costly.
     """
-    hot_keys = hot_groups(rows, group, max_rows).drop("_size")
-    if hot_keys.isEmpty():
+    hot_keys = hot_groups(rows, group, max_rows)
+    if hot_keys is None:
         return ordinary(rows)
-    hot_keys = materialize(hot_keys).toDF(*[f"_hot_{key}" for key in group])
+    hot_keys = hot_keys.toDF(*[f"_hot_{key}" for key in group])
     is_hot = [F.col(key).eqNullSafe(F.col(f"_hot_{key}")) for key in group]
     small, large = rows.join(hot_keys, is_hot, "left_anti"), rows.join(hot_keys, is_hot, "left_semi")
     return ordinary(small).unionByName(hot(large))

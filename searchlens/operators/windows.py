@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from searchlens.functions.stats import bytes_in_memory
 from searchlens.operators.joins import MAX_BROADCAST_BYTES, lookup
-from searchlens.operators.skew import by_group_size
+from searchlens.operators.skew import Step, by_group_size
 from searchlens.sources.scratch import materialize
 
 Order = Sequence[Column | str]
@@ -33,14 +33,14 @@ def top_per_group(rows: DataFrame, group: Sequence[str], order: Order, k: int, r
     return ranked.where(F.col(rank) <= k)
 
 
-def _sorted_ranges(rows: DataFrame, keys: Order) -> DataFrame:
+def _sorted_ranges(rows: DataFrame, keys: Order, store: Step = materialize) -> DataFrame:
     """Sort into balanced ranges and store each row's ``_range`` and ``_place``, which is consecutive within a range.
 
     Range bounds are sampled, so they are only stable once the result is stored.
     """
     ordered = rows.repartitionByRange(*keys).sortWithinPartitions(*keys)
     position = {"_range": F.spark_partition_id(), "_place": F.monotonically_increasing_id()}
-    return materialize(ordered.withColumns(position))
+    return store(ordered.withColumns(position))
 
 
 def _ranges_of_hot_groups(rows: DataFrame, group: Sequence[str], order: Order) -> DataFrame:
@@ -72,9 +72,9 @@ def _number_ranges(ranged: DataFrame, group: Sequence[str], name: str) -> DataFr
     return placed.withColumn(name, F.col("_offset") + F.col("_place")).drop("_range", "_place", "_offset")
 
 
-def number_all(rows: DataFrame, unique_order: Order, name: str) -> DataFrame:
+def number_all(rows: DataFrame, unique_order: Order, name: str, store: Step = materialize) -> DataFrame:
     """Number a whole table 1, 2, 3... with one range shuffle. Only one count per range passes through a single task."""
-    return _number_ranges(_sorted_ranges(rows, unique_order), [], name)
+    return _number_ranges(_sorted_ranges(rows, unique_order, store), [], name)
 
 
 def number_per_group(rows: DataFrame, group: Sequence[str], order: Order, name: str) -> DataFrame:

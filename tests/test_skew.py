@@ -4,7 +4,6 @@ import random
 from itertools import accumulate, groupby
 
 import pytest
-from py4j.protocol import Py4JJavaError
 from pyspark.sql import functions as F
 
 from searchlens.operators import clicks, joins, skew, windows
@@ -42,7 +41,8 @@ def as_frame(spark, rows):
 def test_by_default_a_group_is_hot_if_it_is_large_and_outweighs_an_average_task(spark):
     def hot_keys(n_rows):
         rows = spark.range(n_rows).selectExpr("CASE WHEN id % 3 = 0 THEN -3 WHEN id % 5 = 0 THEN -5 ELSE id END AS key")
-        return {row.key for row in skew.hot_groups(rows, ["key"]).collect()}
+        found = skew.hot_groups(rows, ["key"])
+        return set() if found is None else {row.key for row in found.collect()}
 
     assert hot_keys(30_000) == set()
     assert hot_keys(600_000) == {-3}
@@ -86,9 +86,16 @@ def test_lookup_matches_null_keys_and_keeps_them_apart_from_empty_ones(spark):
     assert_same_rows(joins.lookup(rows, table, "key"), [(None, 1), ("", 2), ("other", None)])
 
 
-def test_a_roster_that_is_far_too_long_is_refused(spark):
-    with pytest.raises(Py4JJavaError, match="different values of name"):
-        joins.for_each(spark.range(1), spark.range(100_001).toDF("name")).collect()
+def test_a_roster_may_have_any_length(spark):
+    grid = joins.for_each(spark.range(2), spark.range(150_000).toDF("name"))
+    assert_same_rows(grid.groupBy("id").agg(F.count("*"), F.count_distinct("name")), [(n, 150_000, 150_000) for n in (0, 1)])
+
+
+def test_every_hot_key_is_salted_however_many_there_are(spark, hot_groups):
+    rows = spark.range(0, 24_000, 1, 4).select((F.col("id") % 3_000).alias("key"))
+    joined = joins.salted_lookup(rows, spark.range(3_000).toDF("key"), ["key"], "inner")
+    tasks = joined.withColumn("task", F.spark_partition_id()).groupBy("key").agg(F.count_distinct("task").alias("n"))
+    assert tasks.where("n > 1").count() > 2_900
 
 
 def test_spark_can_split_a_lookup_on_a_hot_key_but_not_the_plain_join(spark):
