@@ -11,7 +11,7 @@ from collections.abc import Sequence
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from searchlens.functions.stats import ordered_pairs, total
@@ -123,16 +123,20 @@ def retrievers_under_judges(candidates: DataFrame, qrels: DataFrame, picks: Data
 
 
 def graded_metrics(candidates: DataFrame, qrels: DataFrame, k: int = CUTOFF) -> DataFrame:
-    """Each source's mean nDCG, average precision and precision over its first ``k`` results.
+    """Each source's mean nDCG, average precision and precision over its results of rank 1 to ``k``.
 
     Unlike recall and reciprocal rank, these count each positive document once, at the highest grade that it was given.
+    A result's place is its stored rank, so gaps stay empty. Tied ranks take the next free places, in order of id.
     """
     grades = qrels.where(F.col("relevance") > 0).groupBy(*PAIR).agg(F.max("relevance").alias("grade"))
     dcg = F.sum(F.col("grade") / F.log2(F.col("place") + 1))
     ideal = top_per_group(grades, ["query_id"], [F.desc("grade")], k, "place").groupBy("query_id")
     ideal = ideal.agg(dcg.alias("ideal_dcg")).join(grades.groupBy("query_id").count(), "query_id")
 
-    listed = top_per_group(candidates.where(F.col("rank") >= 1), ["source", "query_id"], ["rank", "doc_id"], k, "place")
+    ranked = candidates.where(F.col("rank").between(1, k))
+    listed = top_per_group(ranked, ["source", "query_id"], ["rank", "doc_id"], k, "turn")
+    gaps = F.max(F.col("rank") - F.col("turn")).over(Window.partitionBy("source", "query_id").orderBy("rank", "doc_id"))
+    listed = listed.withColumn("place", F.col("turn") + gaps).where(F.col("place") <= k)
     hits = top_per_group(listed.join(grades, PAIR), ["source", "query_id"], ["place"], k, "hit_no")
     hits = hits.groupBy("source", "query_id").agg(
         dcg.alias("dcg"), F.sum(F.col("hit_no") / F.col("place")).alias("precisions"), F.count("*").alias("n_hits")

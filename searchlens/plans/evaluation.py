@@ -47,10 +47,12 @@ def eval_summary(
     return evaluation.eval_summary(evaluation.eval_per_query(retrieval_hits(spark, source_dir, retriever, k), k), k)
 
 
-def store_evaluation(candidates: DataFrame, qrels: DataFrame, out: Folder, k: int) -> tuple[DataFrame, DataFrame]:
+def store_evaluation(
+    candidates: DataFrame, qrels: DataFrame, out: Folder, k: int, single_file: bool = False
+) -> tuple[DataFrame, DataFrame]:
     """Publish ``eval_per_query`` and ``eval_summary``, and return both."""
     per_query = evaluation.eval_per_query(evaluation.retrieval_hits(candidates, qrels, k), k)
-    per_query = out.publish("eval_per_query", per_query, numeric_id_order("query_id"))
+    per_query = out.publish("eval_per_query", per_query, numeric_id_order("query_id"), single_file)
     return per_query, out.publish("eval_summary", evaluation.eval_summary(per_query, k))
 
 
@@ -60,10 +62,11 @@ def evaluate_retrieval(
     output_dir: str | None = None,
     retriever: str = DEFAULT_RETRIEVER,
     k: int = CUTOFF,
+    single_file: bool = False,
 ) -> DataFrame:
     """Score one retriever's top ``k``, write the per-query and summary reports, and return the per-query one."""
-    source = Folder(spark, source_dir)
-    return store_evaluation(read_run(source, retriever), source.read("qrels"), Folder(spark, output_dir), k)[0]
+    source, out = Folder(spark, source_dir), Folder(spark, output_dir)
+    return store_evaluation(read_run(source, retriever), source.read("qrels"), out, k, single_file)[0]
 
 
 def retrieval_summary_at_cutoffs(spark: SparkSession, source_dir: str, cutoffs: Sequence[int] = CUTOFFS) -> DataFrame:

@@ -71,9 +71,17 @@ REEVALUATE_WITH_EXPANDED_LABELS = f"""
 GRADED_RETRIEVAL_METRICS = """
     WITH grades AS (SELECT query_id, doc_id, max(relevance) AS grade FROM qrels WHERE relevance > 0 GROUP BY ALL),
     best AS (SELECT query_id, list(grade ORDER BY grade DESC) AS ideal FROM grades GROUP BY ALL),
-    lists AS (
-        SELECT source, query_id, list(coalesce(grade, 0) ORDER BY rank, doc_id) FILTER (rank >= 1)[:10] AS found
-        FROM candidate_runs LEFT JOIN grades USING (query_id, doc_id) GROUP BY ALL
+    turns AS (
+        SELECT *, row_number() OVER (PARTITION BY source, query_id ORDER BY rank, doc_id) AS turn
+        FROM candidate_runs WHERE rank >= 1
+    ), places AS (
+        SELECT source, query_id, doc_id, max(a.rank + b.turn - a.turn) AS place
+        FROM turns b JOIN (SELECT * EXCLUDE (doc_id) FROM turns) a USING (source, query_id)
+        WHERE a.turn <= b.turn GROUP BY ALL
+    ), lists AS (
+        SELECT source, query_id, [coalesce(graded[i], 0) FOR i IN range(1, 11)] AS found
+        FROM (SELECT source, query_id, map(list(place), list(grade)) AS graded
+              FROM places LEFT JOIN grades USING (query_id, doc_id) GROUP BY ALL)
     ), scores AS (
         SELECT source, (SELECT count(*) FROM best) AS n_queries, list_sum([g / log2(i + 1) FOR g, i IN found]) AS dcg,
                dcg / list_sum([g / log2(i + 1) FOR g, i IN ideal[:10]]) AS ndcg,
