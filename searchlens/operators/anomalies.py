@@ -20,8 +20,12 @@ _MAD_SCALE = 0.6745
 
 def anomalous_days(scored: DataFrame, threshold: float = 3.5) -> DataFrame:
     """Flag days whose CTR or MRR lies far below the median day. Medians keep a bad day from hiding itself."""
+    return flag_anomalies(by_day(scored).groupBy("day").agg(*click_rates()), threshold)
+
+
+def flag_anomalies(days: DataFrame, threshold: float) -> DataFrame:
+    """Add robust z-scores and ``is_anomaly`` to rows of (day, ctr, mrr)."""
     measures = ("ctr", "mrr")
-    days = by_day(scored).groupBy("day").agg(*click_rates())
     days = days.withColumns({f"{name}_gap": F.col(name) - F.median(name).over(whole_report()) for name in measures})
     scores = [
         F.try_divide(_MAD_SCALE * F.col(f"{name}_gap"), F.median(F.abs(f"{name}_gap")).over(whole_report()))

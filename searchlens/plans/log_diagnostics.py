@@ -6,7 +6,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from searchlens.operators import anomalies, coclicks, query_classes, query_reports, session_reports
+from searchlens.operators import anomalies, bad_days, coclicks, query_classes, query_reports, session_reports, spelling
 from searchlens.operators.kpis import MIN_QUERY_COUNT
 from searchlens.operators.sessions import GAP_MINUTES
 from searchlens.plans.log_reports import read_log, read_scored
@@ -18,6 +18,19 @@ def anomalous_days(spark: SparkSession, source_dir: str, threshold: float = 3.5)
     return anomalies.anomalous_days(read_scored(spark, source_dir), threshold)
 
 
+def diagnose_bad_days(
+    spark: SparkSession, source_dir: str, output_dir: str | None = None, threshold: float = 3.5
+) -> DataFrame:
+    """Tell for each day of ``anomalous_days`` whether a logging fault, the query mix or users' behaviour caused it.
+
+    Publishes the diagnosis as ``bad_days``, and those days' search, click and malformed click volumes as ``bad_hours``.
+    """
+    out, counts = Folder(spark, output_dir), bad_days.text_hours(*read_log(spark, source_dir))
+    is_bad = bad_days.on_bad_day(counts, threshold)
+    out.publish("bad_hours", bad_days.hourly_volumes(counts.where(is_bad)), ["hour_start"], single_file=True)
+    return out.publish("bad_days", bad_days.diagnose(counts, is_bad), ["day"], single_file=True)
+
+
 def click_rank_profile(spark: SparkSession, source_dir: str) -> DataFrame:
     """Explain a day's mean reciprocal rank: did users click further down, or were the ranks logged wrongly?"""
     return anomalies.click_rank_profile(read_scored(spark, source_dir))
@@ -70,6 +83,11 @@ def buried_results(spark: SparkSession, source_dir: str, min_searches: int = 10,
     return query_reports.buried_results(*read_log(spark, source_dir), min_searches, below_rank)
 
 
+def suggest_spelling_fixes(spark: SparkSession, source_dir: str, min_count: int = MIN_QUERY_COUNT) -> DataFrame:
+    """Propose for each query the popular, more successful one that is one typing error away, and the clicks to gain."""
+    return spelling.suggest_fixes(read_scored(spark, source_dir), min_count)
+
+
 def reformulation_pairs(spark: SparkSession, source_dir: str, gap_minutes: int = GAP_MINUTES) -> DataFrame:
     """Find what users type after a search without a click, and how often that rewrite succeeds."""
     return query_reports.reformulation_pairs(*read_log(spark, source_dir), gap_minutes)

@@ -12,6 +12,38 @@ ANOMALOUS_DAYS = f"""
     )
     SELECT *, coalesce(ctr_z < -3.5 OR mrr_z < -3.5, false) AS is_anomaly FROM scores"""
 
+DIAGNOSE_BAD_DAYS = f"""
+    WITH searches AS (
+        SELECT day, query_norm, clicked::INT AS clicked, is_anomaly, (
+            SELECT bool_or(coalesce(doc_id, '') = '' OR coalesce(rank, -1) < 0)::INT
+            FROM click_events c WHERE c.event_id = s.event_id) AS malformed
+        FROM {DATED} s JOIN ({ANOMALOUS_DAYS}) USING (day)
+    ), normal AS (FROM searches WHERE NOT is_anomaly),
+    overall AS (SELECT avg(clicked) AS usual_ctr, avg(malformed) AS usual_malformed FROM normal)
+    SELECT day, count(*) AS queries, avg(clicked) - min(usual_ctr) AS ctr_change,
+           avg(coalesce(clicked - usual, 0)) AS rate_effect, ctr_change - rate_effect AS mix_effect,
+           avg(malformed) AS malformed_share, min(usual_malformed) AS usual_malformed_share,
+           CASE WHEN malformed_share IS NULL OR malformed_share > 3 * usual_malformed_share THEN 'logging'
+                WHEN mix_effect < rate_effect THEN 'query_mix' ELSE 'behaviour' END AS cause
+    FROM overall, searches
+    LEFT JOIN (SELECT query_norm, avg(clicked) AS usual FROM normal GROUP BY ALL) USING (query_norm)
+    WHERE is_anomaly GROUP BY day"""
+
+SUGGEST_SPELLING_FIXES = f"""
+    WITH texts AS (
+        SELECT query_norm, count(*) AS q_count, avg(clicked::INT) AS ctr FROM {SCORED} WHERE counted GROUP BY ALL
+    ), pairs AS (
+        SELECT t.*, f.query_norm AS fix, f.q_count AS fix_count, f.ctr AS fix_ctr,
+               unnest(range(length(f.query_norm) + 1)) AS i
+        FROM texts t JOIN texts f ON f.q_count > greatest(t.q_count, 19) AND f.ctr > t.ctr
+        WHERE abs(length(t.query_norm) - length(f.query_norm)) <= 1
+    )
+    SELECT DISTINCT ON (query_norm) * EXCLUDE (i), q_count * (fix_ctr - ctr) AS gained_clicks FROM pairs
+    WHERE left(query_norm, i) = left(fix, i) AND (
+        query_norm[i + 1:] IN (fix[i + 2:], fix[i + 2] || fix[i + 1] || fix[i + 3:])
+        OR query_norm[i + 2:] IN (fix[i + 1:], fix[i + 2:]))
+    ORDER BY fix_count DESC, fix"""
+
 CLICK_RANK_PROFILE = f"""
     SELECT day, count(*) AS n_clicked, count(*) FILTER (best = 1) / count(*) AS share_rank_1,
            count(*) FILTER (best IN (2, 3)) / count(*) AS share_rank_2_to_3,
