@@ -7,13 +7,13 @@ from pyspark.sql import functions as F
 
 from searchlens.operators import ingest, labels
 from searchlens.operators.joins import lookup, stack
-from searchlens.sources.formats import read_source
+from searchlens.sources.formats import FILE_FORMATS, check_not_input, read_source
 from searchlens.sources.schemas import EXPANDED_QRELS, SCHEMAS
 from searchlens.sources.tables import Folder
 
 
 def _read_raw(spark: SparkSession, source_dir: str, name: str, file_format: str) -> DataFrame:
-    path = Folder(spark, source_dir).location / f"{name}.{file_format}"
+    path = Folder(spark, source_dir).location / f"{name}.{FILE_FORMATS.get(file_format)}"
     return read_source(spark, str(path), SCHEMAS[name], file_format, optional=["title", "iteration"])
 
 
@@ -43,7 +43,9 @@ def load_eval_collection(
 ) -> DataFrame:
     """Replace the tables ``docs``, ``queries`` and ``qrels`` with the corpus and one split; return them stacked.
 
-    The sources are named for their format: ``NAME.parquet``, ``NAME.jsonl`` or ``NAME.tsv``.
+    The sources are named for their format: ``NAME.parquet``, ``NAME.jsonl`` or ``NAME.tsv``. Format "tsv" takes quotes
+    literally, and "quoted_tsv" as in RFC 4180. The output cannot be the folder of a Parquet source, whose ``qrels``
+    would lose the other splits.
     """
     tables = {
         "docs": ingest_docs(spark, source_dir, file_format),
@@ -51,6 +53,9 @@ def load_eval_collection(
         "qrels": ingest_qrels(spark, source_dir, split, file_format),
     }
     out = Folder(spark, output_dir)
+    for name, rows in tables.items():
+        out.table(name).check_layout()
+        check_not_input(out.table(name).location, rows)
     stacked = stack(out.write(name, rows).withColumn("table_name", F.lit(name)) for name, rows in tables.items())
     return stacked.select("table_name", "query_id", "doc_id", "title", "text", "relevance", "iteration")
 

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from itertools import islice
+from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,7 +11,8 @@ from pyspark.sql.types import StructType
 
 from searchlens.sources.files import Location
 
-FILE_FORMATS = ("parquet", "jsonl", "tsv")
+# The formats of source tables, and the endings of their names.
+FILE_FORMATS = {"parquet": "parquet", "jsonl": "jsonl", "tsv": "tsv", "quoted_tsv": "tsv"}
 
 # Spark's default format would cut times to milliseconds.
 _MICROSECONDS = {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
@@ -27,8 +28,8 @@ _CSV_DIALECT = {
 }
 # An empty field is null and a quoted one is ''. Spark reads both as null unless null gets a name that no text has.
 _CSV_READ_OPTIONS = {**_CSV_DIALECT, "multiLine": "true", "nullValue": "\uffff\0", "mode": "FAILFAST"}
-
-_ENTRIES_CHECKED = 200
+# In plain TSV a quote is a character like any other and a row is one line, so a file can be split between tasks.
+_TSV_READ_OPTIONS = {"tsv": {**_CSV_DIALECT, "quote": "", "mode": "FAILFAST"}, "quoted_tsv": _CSV_READ_OPTIONS}
 
 
 def one_row(spark: SparkSession) -> DataFrame:
@@ -45,14 +46,27 @@ def no_rows(spark: SparkSession, schema: str) -> DataFrame:
 def check_layout(target: Location, partition_by: Sequence[str] = ()) -> None:
     """Refuse to write over or into anything that does not look like an earlier write of the same kind."""
     own_prefixes = ("_", ".", f"{partition_by[0]}=" if partition_by else "part-")
-    for name in islice(target.child_names(), _ENTRIES_CHECKED):
+    for name in target.child_names():
         if not name.startswith(own_prefixes):
             raise FileExistsError(f"{target} holds {name}, which this job did not write; use another output folder")
 
 
+def check_not_input(target: Location, rows: DataFrame) -> None:
+    """Refuse to replace a folder from which ``rows`` are read, since Spark would empty it before reading."""
+    if not target.exists():
+        return
+    replaced = f"{target.qualified()}/"
+    for folder in {unquote(file).rpartition("/")[0] for file in rows.inputFiles()}:
+        if f"{Location(target.spark, folder).qualified()}/".startswith(replaced):
+            raise FileExistsError(f"{target} is an input of this job and cannot be replaced; use another output folder")
+
+
 def write_table(rows: DataFrame, path: str, mode: str = "overwrite", partition_by: Sequence[str] = ()) -> None:
     """Replace a Parquet table or append to it. A finished write leaves a marker, whatever the cluster's default."""
-    check_layout(Location(rows.sparkSession, path), partition_by)
+    target = Location(rows.sparkSession, path)
+    check_layout(target, partition_by)
+    if mode == "overwrite":
+        check_not_input(target, rows)
     options = {"partitionOverwriteMode": "static", "mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
     rows.write.mode(mode).options(**options).partitionBy(*partition_by).parquet(path)
 
@@ -62,7 +76,9 @@ def export_csv(rows: DataFrame, path: str, order_by: Sequence[Column | str] = ()
 
     The part files, taken in name order, follow ``order_by``. Ask for ``single_file`` only if the report is short.
     """
-    check_layout(Location(rows.sparkSession, path))
+    target = Location(rows.sparkSession, path)
+    check_layout(target)
+    check_not_input(target, rows)
     if single_file:
         rows = rows.repartition(1)
     if order_by:
@@ -78,12 +94,19 @@ def read_csv(spark: SparkSession, path: str, schema: StructType | str) -> DataFr
 def read_source(
     spark: SparkSession, path: str, schema: str, file_format: str = "parquet", optional: Sequence[str] = ()
 ) -> DataFrame:
-    """Read the declared columns by name. An ``optional`` one that the whole source lacks is left out, not null."""
+    """Read the declared columns by name. An ``optional`` one that the whole source lacks is left out, not null.
+
+    Both kinds of TSV start with a header and read an empty field as null. In ``tsv`` nothing is quoted or escaped, so
+    values hold no tabs or line breaks. In ``quoted_tsv`` they may, inside quotes as in RFC 4180; each file is then read
+    by a single task.
+    """
     declared = StructType.fromDDL(schema)
     if file_format == "parquet":
         rows = spark.read.parquet(path)
-    elif file_format == "tsv":
-        rows = spark.read.options(**_CSV_READ_OPTIONS, sep="\t", enforceSchema=False).csv(path)
+    elif file_format in _TSV_READ_OPTIONS:
+        reader = spark.read.options(**_TSV_READ_OPTIONS[file_format], sep="\t", enforceSchema=False)
+        header = [declared[field.name] if field.name in declared.names else field for field in reader.csv(path).schema]
+        rows = reader.schema(StructType(header)).csv(path)
     elif file_format == "jsonl":
         rows = spark.read.schema(declared).options(**JSON_READ_OPTIONS, mode="FAILFAST").json(path)
         keys = spark.read.text(path).select(F.json_object_keys("value").alias("keys"))

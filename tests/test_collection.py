@@ -2,9 +2,11 @@ import json
 import logging
 
 import pytest
+from pyspark.sql import functions as F
 
 from searchlens.plans import collection, collection_sql
-from tests.support import assert_matches_sql, assert_same_rows, table_rows
+from searchlens.sources.formats import FILE_FORMATS
+from tests.support import assert_matches_sql, assert_same_rows, setting, table_rows
 
 DOCS = [{"doc_id": "007", "text": 'a "b"\tc\nd'}, {"doc_id": "8", "text": None}]
 QUERIES = [{"split": "test", "query_id": "1", "text": " claim "}, {"split": "dev", "query_id": "2", "text": "other"}]
@@ -15,32 +17,43 @@ def as_jsonl(rows):
     return "".join(json.dumps(row) + "\n" for row in rows)
 
 
-def as_tsv(rows):
+def as_quoted_tsv(rows):
     def field(value):
         return "" if value is None else '"' + str(value).replace('"', '""') + '"'
 
     return "\t".join(rows[0]) + "\n" + "".join("\t".join(map(field, row.values())) + "\n" for row in rows)
 
 
-@pytest.mark.parametrize(("file_format", "render"), [("jsonl", as_jsonl), ("tsv", as_tsv)])
+@pytest.mark.parametrize(("file_format", "render"), [("jsonl", as_jsonl), ("quoted_tsv", as_quoted_tsv)])
 def test_text_sources_are_read_by_column_name_with_defaults_for_missing_columns(
     spark, tmp_path, out, file_format, render
 ):
     for name, rows in {"corpus_docs": DOCS, "eval_queries": QUERIES, "qrels": QRELS}.items():
-        (tmp_path / f"{name}.{file_format}").write_text(render(rows))
+        (tmp_path / f"{name}.{FILE_FORMATS[file_format]}").write_text(render(rows))
     collection.load_eval_collection(spark, str(tmp_path), out, file_format=file_format)
     assert_same_rows(table_rows(out, "docs"), [("007", "", 'a "b"\tc\nd'), ("8", "", None)])
     assert table_rows(out, "queries") == [("1", " claim ")]
     assert table_rows(out, "qrels") == [("1", "007", 2, "0")]
 
 
-@pytest.mark.parametrize(("file_format", "render"), [("jsonl", as_jsonl), ("tsv", as_tsv)])
+@pytest.mark.parametrize(("file_format", "render"), [("jsonl", as_jsonl), ("quoted_tsv", as_quoted_tsv)])
 def test_a_null_title_is_not_a_missing_column(spark, tmp_path, file_format, render):
     docs = [{"doc_id": "1", "title": None, "text": ""}]
-    (tmp_path / f"corpus_docs.{file_format}").write_text(render(docs))
+    (tmp_path / f"corpus_docs.{FILE_FORMATS[file_format]}").write_text(render(docs))
     assert_same_rows(collection.ingest_docs(spark, str(tmp_path), file_format), [("1", None, "")])
 
 
+def test_plain_tsv_keeps_stray_quotes_and_is_read_by_several_tasks(spark, tmp_path):
+    texts = ['"opens', "plain", 'closes"', '"both"', '""', " back\\slash\\ ", "#1", "é😀", None]
+    docs = [(str(n), '"A title"', texts[n % len(texts)]) for n in range(3_000)]
+    lines = ["text\tdoc_id\ttitle", *(f"{text or ''}\t{doc_id}\t{title}" for doc_id, title, text in docs)]
+    (tmp_path / "corpus_docs.tsv").write_text("\n".join(lines))
+    with setting(spark, {"spark.sql.files.maxPartitionBytes": "8k"}):
+        loaded = collection.ingest_docs(spark, str(tmp_path), "tsv")
+        assert_same_rows(loaded, docs)
+        assert loaded.select(F.spark_partition_id()).distinct().count() > 4
+
+
 def test_loading_another_split_leaves_no_trace(spark, awkward_dir, out):
     collection.load_eval_collection(spark, awkward_dir, out, split="train")
     assert_matches_sql(
