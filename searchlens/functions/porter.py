@@ -110,12 +110,18 @@ _STEPS = (
 )
 
 
-def porter_stems(column: str) -> Column:
-    """Stem each word in a column of arrays of lower-case words. Words of one or two letters stay as they are.
-
-    One ``transform`` per step lets a step use its input several times without repeating the steps before it.
-    """
-    words = f"`{column}`"
+def _stems(words: str) -> Column:
+    """One ``transform`` per step lets a step use its input several times without repeating the steps before it."""
     for step in _STEPS:
         words = f"transform({words}, word -> {step('word')})"
     return F.expr(words)
+
+
+def porter_stems(column: str) -> Column:
+    """Stem each word in a column of arrays of lower-case words. Words of one or two letters stay as they are."""
+    return _stems(f"`{column}`")
+
+
+def porter_stem(column: str) -> Column:
+    """Stem a column of single words."""
+    return _stems(f"array(`{column}`)")[0]

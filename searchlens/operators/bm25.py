@@ -4,18 +4,22 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from searchlens.operators.indexing import TextIndex, terms_of_queries
-from searchlens.operators.joins import lookup
+from searchlens.operators.joins import lookup, narrowed
 from searchlens.operators.labels import PAIR, positive_pairs
 from searchlens.operators.ranking import Ranker, Tuning, ranker_for, top_ranked
+from searchlens.operators.windows import top_per_group
 from searchlens.sources.scratch import materialize
 
 K1 = 1.2
 B = 0.75
 
+# Up to this many terms are named in a filter, which lets the scan of a stored index skip the postings of all others.
+_MAX_PUSHED_TERMS = 500
+
 
 def idf(df: Column, n_docs: Column) -> Column:
     return F.log10(1 + (n_docs - df + 0.5) / (df + 0.5))
@@ -26,25 +30,34 @@ def _weight(k1: float, b: float) -> Column:
     return F.col("idf") * (k1 + 1) * tf / (tf + k1 * (1 - b + b * F.col("relative_length")))
 
 
+def _in_corpus(index: TextIndex, boosted_terms: DataFrame) -> DataFrame:
+    return materialize(lookup(boosted_terms, index.terms, "term", "inner"))
+
+
 def query_terms(index: TextIndex, queries: DataFrame) -> DataFrame:
-    """A stored table of each query's distinct terms that occur in the corpus, with their ``df``."""
-    return materialize(lookup(terms_of_queries(queries, index.analyzer), index.terms, "term", "inner"))
+    """A stored table of each query's distinct terms that occur in the corpus, with their ``df`` and ``boost`` 1."""
+    return _in_corpus(index, terms_of_queries(queries, index.analyzer).withColumn("boost", F.lit(1.0)))
 
 
 def _postings_for(index: TextIndex, asked: DataFrame) -> DataFrame:
     """Only the postings that some query needs, with what ``_weight`` uses."""
-    terms = asked.select("term", "df").distinct().withColumn("idf", idf(F.col("df"), index.statistic("n_docs")))
-    postings = lookup(index.postings, terms, "term", "inner")
+    terms, postings = asked.select("term", "df").distinct(), index.postings
+    if len(few := asked.take(_MAX_PUSHED_TERMS + 1)) <= _MAX_PUSHED_TERMS:
+        postings = postings.where(F.col("term").isin({row.term for row in few}))
+    postings = lookup(postings, terms.withColumn("idf", idf(F.col("df"), index.statistic("n_docs"))), "term", "inner")
     return postings.withColumn("relative_length", F.col("dl") / index.statistic("avgdl"))
 
 
+def _ranker(index: TextIndex, asked: DataFrame, k1: float, b: float, tuning: Tuning) -> Ranker:
+    weights = _postings_for(index, asked).select("term", "doc_id", "df", _weight(k1, b).alias("weight"))
+    return ranker_for(asked, weights, tuning)
+
+
 def bm25_ranker(
     index: TextIndex, queries: DataFrame, k1: float = K1, b: float = B, tuning: Tuning = Tuning()
 ) -> Ranker:
     """Prepare to rank the index for queries given as (query_id, text)."""
-    asked = query_terms(index, queries)
-    weights = _postings_for(index, asked).select("term", "doc_id", "df", _weight(k1, b).alias("weight"))
-    return ranker_for(asked, weights, tuning)
+    return _ranker(index, query_terms(index, queries), k1, b, tuning)
 
 
 def bm25_scores(index: TextIndex, queries: DataFrame, k1: float = K1, b: float = B) -> DataFrame:
@@ -66,6 +79,36 @@ def retrieve(index: TextIndex, queries: DataFrame, topk: int = 10, k1: float = K
     return _as_candidates(bm25_ranker(index, queries, k1, b).top(topk))
 
 
+def retrieve_with_feedback(
+    index: TextIndex,
+    queries: DataFrame,
+    topk: int = 10,
+    n_terms: int = 10,
+    feedback_weight: float = 0.5,
+    tuning: Tuning = Tuning(),
+) -> DataFrame:
+    """Search, expand each query with the main terms of its ``topk`` matches, and search again (relevance model 3).
+
+    A term's mass sums each match's score times the term's share of that document. The ``n_terms`` heaviest divide
+    ``feedback_weight`` by mass, and the query's own distinct terms divide the rest evenly. The result has the new
+    ``rank`` and ``score``, and the ``first_rank`` of the documents that were matches before.
+    """
+    if not 0 < feedback_weight < 1:
+        raise ValueError(f"feedback_weight must lie strictly between 0 and 1, not {feedback_weight}")
+    matches = materialize(bm25_ranker(index, queries, tuning=tuning).top(topk))
+    held = lookup(narrowed(index.postings, matches, "doc_id"), matches, "doc_id", "inner")
+    masses = held.groupBy("query_id", "term").agg(F.sum(F.col("score") * F.col("tf") / F.col("dl")).alias("mass"))
+    main = top_per_group(masses, ["query_id"], [F.rint(F.col("mass") * 1e9).desc(), "term"], n_terms)
+
+    query = Window.partitionBy("query_id")
+    added = main.select("query_id", "term", feedback_weight * F.col("mass") / F.sum("mass").over(query))
+    own = terms_of_queries(queries, index.analyzer).select("*", (1 - feedback_weight) / F.count("*").over(query))
+    boosts = added.union(own).toDF("query_id", "term", "boost").groupBy("query_id", "term")
+    ranked = _ranker(index, _in_corpus(index, boosts.agg(F.sum("boost").alias("boost"))), K1, B, tuning).top(topk)
+    compared = ranked.join(matches.select(*PAIR, F.col("rank").alias("first_rank")), PAIR, "left")
+    return compared.select("query_id", "rank", "doc_id", "score", "first_rank")
+
+
 def setting_list(settings: Sequence[tuple[float, float]]) -> Column:
     """The settings as an array of (k1, b)."""
     return F.array(*[F.struct(F.lit(k1), F.lit(b)) for k1, b in settings]).cast("array<struct<k1: double, b: double>>")

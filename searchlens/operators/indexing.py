@@ -8,14 +8,18 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from searchlens.functions.porter import porter_stems
+from searchlens.functions.porter import porter_stem, porter_stems
 from searchlens.functions.text import STOP_WORDS, TOKEN_PATTERN, tokens
-from searchlens.operators.joins import lookup
+from searchlens.operators.joins import is_small, lookup
 from searchlens.operators.skew import spread
 from searchlens.sources.scratch import materialize
 
 DOCUMENT_FIELDS = ("title", "text")
 
+# Together these bound the table of stems that is broadcast when the whole vocabulary is too large for that.
+_MAX_SHARED_STEMS = 400_000
+_MAX_SHARED_TOKEN_BYTES = 32
+
 # Takes the name and the rows of one table of an index, may store them, and returns the rows to go on with.
 Keeper = Callable[[str, DataFrame], DataFrame]
 
@@ -62,8 +66,7 @@ def analyze_text(rows: DataFrame, id_col: str, fields: Sequence[str], analyzer:
 def stem_vocabulary(occurrences: DataFrame) -> DataFrame:
     """Each distinct ``token`` with its stem and its number of rows, so that a word is stemmed only once."""
     vocabulary = spread(occurrences.groupBy("token").agg(F.count("*").alias("n_occurrences")))
-    stem = porter_stems("tokens")[0]
-    return vocabulary.withColumn("tokens", F.array("token")).select("token", stem.alias("term"), "n_occurrences")
+    return vocabulary.select("token", porter_stem("token").alias("term"), "n_occurrences")
 
 
 def terms_of_queries(queries: DataFrame, analyzer: Analyzer) -> DataFrame:
@@ -84,20 +87,40 @@ def tokenize_corpus(docs: DataFrame, analyzer: Analyzer, fields: Sequence[str] =
     return materialize(with_tokens(docs, analyzer, fields))
 
 
-def postings_of(tokenized: DataFrame, stem: bool, wanted: DataFrame | None = None) -> DataFrame:
-    """The postings of all terms, or only of the ``wanted`` ones, whose occurrences are picked out before counting."""
+def _with_stems(occurrences: DataFrame) -> DataFrame:
+    """Add each ``token``'s stem as ``term`` without shuffling the occurrences.
 
-    def only_wanted(rows: DataFrame) -> DataFrame:
-        return rows if wanted is None else lookup(rows, wanted.select("term").distinct(), "term", "left_semi")
+    Stems are looked up in a broadcast table. If the vocabulary is too large, that holds only the frequent tokens, since
+    only so many can each make up a given share of the corpus, and the others are stemmed wherever they occur.
+    """
+    vocabulary, term = materialize(stem_vocabulary(occurrences)), F.col("term")
+    if not is_small(vocabulary):
+        least = vocabulary.agg(F.sum("n_occurrences") / _MAX_SHARED_STEMS).scalar()
+        short = F.octet_length("token") <= _MAX_SHARED_TOKEN_BYTES
+        vocabulary = vocabulary.where(short & (F.col("n_occurrences") > least))
+        term = F.coalesce(term, porter_stem("token"))
+    return occurrences.join(F.broadcast(vocabulary.select("token", "term")), "token", "left").withColumn("term", term)
 
+
+def postings_of(tokenized: DataFrame, stem: bool, wanted: DataFrame | None = None) -> DataFrame:
+    """The postings of all terms, or only of the ``wanted`` ones. A document's terms are counted before any shuffle."""
     occurrences = tokenized.select("doc_id", "dl", F.explode("tokens").alias("token"))
-    if stem:
-        stems = materialize(stem_vocabulary(occurrences).select("token", "term"))
-        occurrences = lookup(occurrences, only_wanted(stems), "token", "inner")
-    else:
-        occurrences = only_wanted(occurrences.withColumnRenamed("token", "term"))
-    counted = occurrences.groupBy("term", "doc_id", "dl").agg(F.count("*").alias("tf"))
-    return counted.select("term", "doc_id", "tf", "dl")
+    occurrences = _with_stems(occurrences) if stem else occurrences.withColumnRenamed("token", "term")
+
+    def counted(rows: DataFrame) -> DataFrame:
+        return rows.groupBy("term", "doc_id", "dl").agg(F.count("*").alias("tf")).select("term", "doc_id", "tf", "dl")
+
+    if wanted is None:
+        return counted(occurrences)
+    terms = materialize(wanted.select("term").distinct())
+    if is_small(terms):
+        return counted(occurrences.join(F.broadcast(terms), "term", "left_semi"))
+    return lookup(counted(occurrences), terms, "term", "inner")
+
+
+def in_term_order(postings: DataFrame) -> DataFrame:
+    """Sort postings into ranges, so that a search for few terms skips nearly all of them. Common terms are split."""
+    return postings.repartitionByRange("term", "doc_id").sortWithinPartitions("term", "doc_id")
 
 
 def _keep_postings(name: str, rows: DataFrame) -> DataFrame:

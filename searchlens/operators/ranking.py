@@ -23,6 +23,8 @@ from searchlens.sources.scratch import materialize
 # Scores are compared to nine decimals, so that the order in which a sum is taken cannot break a tie.
 _SCORE_SCALE = 1e9
 _TIE_MARGIN = 2 / _SCORE_SCALE
+# Up to this many pairs of one ranking are placed by comparing each entry with all of them, and more by sorting.
+_MAX_RUNGS = 64
 
 
 @dataclass(frozen=True)
@@ -50,35 +52,58 @@ def _top_of_each(scored: DataFrame, k: int) -> DataFrame:
     return top_ranked(scored.select(*PAIR, F.posexplode("scores").alias("weighting", "score")), k, "weighting")
 
 
+def _boosted(weight: str) -> Column:
+    return F.sum(F.col(weight) * F.col("boost"))
+
+
 def _add_terms(scored: DataFrame, asked: DataFrame, weights: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Complete partial ``scores`` by looking the ``asked`` terms up in just those documents. No row is multiplied.
 
     The two lists gathered here hold the terms of one query and of one document.
     """
-    wanted = asked.groupBy("query_id").agg(F.collect_list("term").alias("wanted"))
+    wanted = asked.groupBy("query_id").agg(F.collect_list(F.struct("term", "boost")).alias("wanted"))
     held = F.map_from_entries(F.collect_list(F.struct("term", F.struct(*columns))))
     pairs = lookup(scored, wanted, "query_id")
     pairs = lookup(pairs, weights.groupBy("doc_id").agg(held.alias("held")), "doc_id")
-    pairs = pairs.withColumn("found", F.array_compact(F.transform("wanted", lambda term: F.col("held")[term])))
-    sums = [F.col("scores")[i] + F.zeroifnull(array_total(f"found.{name}")) for i, name in enumerate(columns)]
+
+    def added(name: str) -> Column:
+        parts = F.transform("wanted", lambda asking: asking.boost * F.zeroifnull(F.col("held")[asking.term][name]))
+        return F.zeroifnull(array_total(parts))
+
+    sums = [F.col("scores")[i] + added(name) for i, name in enumerate(columns)]
     return pairs.select(*PAIR, F.array(*sums).alias("scores"))
 
 
+def _merge_between(entries: DataFrame, probes: DataFrame, key: str) -> DataFrame:
+    """Reduce rankings to what tells the places of their ``probes``: one entry, with the summed ``amount``, per gap.
+
+    In a ranking with very many probes, only the entries behind all of them are merged.
+    """
+    place = F.struct((-F.rint(F.col("score") * _SCORE_SCALE)).alias("loss"), "doc_id")
+    last_ones = top_per_group(probes.select(key, place.alias("place")), [key], [F.desc("place")], _MAX_RUNGS + 1)
+    ladders = last_ones.groupBy(key).agg(F.collect_list("place").alias("rungs"), F.max("place").alias("last"))
+    n_passed = F.size(F.filter("rungs", lambda rung: rung <= F.col("place")))
+    too_many = F.size("rungs") > _MAX_RUNGS
+    gap = [F.when(~too_many, n_passed), F.when(too_many & (F.col("place") < F.col("last")), F.col("place"))]
+    gaps = lookup(entries.withColumn("place", place), ladders, key).groupBy(key, *gap)
+    merged = gaps.agg(F.min(F.struct("score", "doc_id")).alias("one"), F.sum("amount").alias("amount"))
+    return merged.select(key, "one.*", "amount")
+
+
 def _count_ahead(pairs: DataFrame, rankings: dict[str, DataFrame]) -> DataFrame:
     """Rank scored pairs in rankings whose entries each count ``amount`` times, keyed by a column of the pairs.
 
-    A pair is slipped into each of its rankings as an entry that counts for nothing, and the running sum there says
-    how many documents are ahead of it. Entries behind all of a ranking's pairs are only counted, never sorted.
+    Entries are merged in the pass that produces them. A pair is then slipped into each of its rankings as an entry
+    that counts for nothing, and the running sum there says how many documents are ahead of it.
     """
     counts = [pairs.select(*PAIR, "score", F.lit(0).alias("ahead"), F.lit(0).alias("size"))]
     for key, entries in rankings.items():
         probes = pairs.where(F.col("score").isNotNull() & F.col(key).isNotNull())
         probes = probes.select(key, "doc_id", "score", F.lit(0).alias("amount"), F.col("query_id").alias("asker"))
-        floors = probes.groupBy(key).agg((F.min("score") - _TIE_MARGIN).alias("floor"))
-        rivals = lookup(entries, floors, key, "inner").where(F.col("score") >= F.col("floor")).drop("floor")
+        rivals = materialize(_merge_between(entries, probes, key))
         order = [*best_first(), F.col("asker").asc_nulls_last()]
         line = running_sums(stack([rivals, probes]), [key], order, ahead="amount").where(F.col("asker").isNotNull())
-        sizes = lookup(pairs, entries.groupBy(key).agg(F.sum("amount").alias("size")), key, "inner")
+        sizes = lookup(pairs, rivals.groupBy(key).agg(F.sum("amount").alias("size")), key, "inner")
         counts += [line.select(F.col("asker").alias("query_id"), "doc_id", "ahead"), sizes.select(*PAIR, "size")]
     full_rank = F.when(F.count("score") > 0, F.sum("ahead") + 1)
     return stack(counts).groupBy(*PAIR).agg(full_rank.alias("full_rank"), F.sum("size").alias("n_matching"))
@@ -88,8 +113,9 @@ def _count_ahead(pairs: DataFrame, rankings: dict[str, DataFrame]) -> DataFrame:
 class Ranker:
     """Scores every query against every document with which it shares a term.
 
-    ``asked`` holds distinct (query_id, term, df) in at most ``asked_bytes``. ``weights`` holds (term, doc_id, df) and
-    one or more columns of positive weights, by default ``weight``.
+    ``asked`` holds distinct (query_id, term, df) in at most ``asked_bytes``, each with a positive ``boost`` by which
+    the query multiplies that term's weights. ``weights`` holds (term, doc_id, df) and one or more columns of positive
+    weights, by default ``weight``.
     """
 
     asked: DataFrame
@@ -99,7 +125,7 @@ class Ranker:
 
     def scores(self) -> DataFrame:
         """``n_terms`` and ``score`` of every query and document that share a term."""
-        return self._match(self.asked, self.weights, F.count("*").alias("n_terms"), F.sum("weight").alias("score"))
+        return self._match(self.asked, self.weights, F.count("*").alias("n_terms"), _boosted("weight").alias("score"))
 
     def top(self, k: int) -> DataFrame:
         """``score`` and ``rank`` of each query's ``k`` best documents."""
@@ -111,22 +137,27 @@ class Ranker:
 
     def standings(self, pairs: DataFrame) -> DataFrame:
         """For distinct (query_id, doc_id): the document's ``full_rank``, if any, and the query's ``n_matching``."""
-        scores = materialize(self.scores().drop("n_terms"))
-        scored_pairs = materialize(pairs.join(scores.join(pairs, PAIR, "left_semi"), PAIR, "left"))
-        return _count_ahead(scored_pairs, {"query_id": scores.withColumn("amount", F.lit(1))})
+        rankings = {"query_id": self.scores().withColumn("amount", F.lit(1))}
+        return _count_ahead(materialize(self._scored(pairs)), rankings)
+
+    def _scored(self, pairs: DataFrame) -> DataFrame:
+        """The ``score`` of each of the given pairs, or null if they share no term."""
+        weights = lookup(self.weights, pairs.select("doc_id").distinct(), "doc_id", "left_semi")
+        scored = _add_terms(pairs.withColumn("scores", F.lit([0.0])), self.asked, weights, ["weight"])
+        return scored.select(*PAIR, F.nullifzero(F.col("scores")[0]).alias("score"))
 
     def _sums(self, asked: DataFrame, weights: DataFrame, columns: Sequence[str]) -> DataFrame:
-        return self._match(asked, weights, F.array(*map(F.sum, columns)).alias("scores"))
+        return self._match(asked, weights, F.array(*map(_boosted, columns)).alias("scores"))
 
     def _match(self, asked: DataFrame, weights: DataFrame, *measures: Column) -> DataFrame:
         """Aggregate over the terms that each query and document share. ``asked`` must be a part of ``self.asked``."""
         if self.asked_bytes <= self.tuning.max_broadcast_bytes:
             # All weights of a document are then in one task, so its pairs are summed without being shuffled.
-            pairs = spread(weights, "doc_id").join(F.broadcast(asked.select("query_id", "term")), "term")
+            pairs = spread(weights, "doc_id").join(F.broadcast(asked.select("query_id", "term", "boost")), "term")
         else:
             # A common term's postings are dealt into shards of bounded size, and its queries visit every shard.
             shards = F.ceil(F.col("df") / self.tuning.common_above_docs)
-            visits = asked.select("query_id", "term", F.explode(F.sequence(F.lit(0), shards - 1)).alias("shard"))
+            visits = asked.withColumn("shard", F.explode(F.sequence(F.lit(0), shards - 1))).drop("df")
             sharded = weights.withColumn("shard", F.pmod(F.xxhash64("doc_id"), shards))
             pairs = sharded.join(visits.hint("merge"), ["term", "shard"])
         return pairs.groupBy(*PAIR).agg(*measures)
@@ -159,6 +190,7 @@ class PruningRanker(Ranker):
         floors = floors.select("query_id", (F.col("score") - _TIE_MARGIN).alias("floor"))
 
         terms = lookup(self.asked, champions.where(F.col("rank") == 1).select("term", "ceiling"), "term", "inner")
+        terms = terms.withColumn("ceiling", F.col("ceiling") * F.col("boost"))
         terms = lookup(terms, floors, "query_id").fillna(0.0, ["floor"])
         query = Window.partitionBy("query_id")
         terms = terms.withColumn("weak", F.sum("ceiling").over(query.orderBy("ceiling", "term")) < F.col("floor"))
@@ -181,8 +213,7 @@ class SharingRanker(Ranker):
     def top_by_each(self, columns: Sequence[str], k: int) -> DataFrame:
         """A leader's score is too low for a document that also holds a rare term, but then its own score prevails."""
         partial = self._sums(self._rare(self.asked), self._rare(self.weights), columns)
-        common_asked = self.asked.where(F.col("df") > self.tuning.common_above_docs)
-        own = _top_of_each(_add_terms(partial, common_asked, self.of_leaders.weights, columns), k)
+        own = _top_of_each(_add_terms(partial, self._common_asked(), self.of_leaders.weights, columns), k)
         shared = self.of_leaders.top_by_each(columns, k).withColumnRenamed("query_id", "leader")
         both = stack([own, lookup(self.leaders, shared, "leader", "inner")]).groupBy(*PAIR, "weighting")
         return top_ranked(both.agg(F.max("score").alias("score")), k, "weighting")
@@ -192,26 +223,28 @@ class SharingRanker(Ranker):
 
         Each of these is taken out (-1) at its shared score and put back (+1) at its own.
         """
-        shared = materialize(self.of_leaders.scores().select(F.col("query_id").alias("leader"), "doc_id", "score"))
-
-        def with_shared_score(rows: DataFrame) -> DataFrame:
-            led = lookup(rows, self.leaders, "query_id")
-            return lookup(led, shared.withColumnRenamed("score", "shared_score"), ["leader", "doc_id"])
-
-        own = self._match(self._rare(self.asked), self._rare(self.weights), F.sum("weight").alias("score"))
-        own = materialize(with_shared_score(own).withColumn("score", F.col("score") + F.zeroifnull("shared_score")))
-        taken_out = own.where(F.col("shared_score").isNotNull()).select(*PAIR, "shared_score", F.lit(-1))
-        corrections = own.select(*PAIR, "score", F.lit(1).alias("amount")).union(taken_out)
-        scored_pairs = with_shared_score(pairs.join(own.select(*PAIR, "score"), PAIR, "left"))
-        scored_pairs = materialize(scored_pairs.withColumn("score", F.coalesce("score", "shared_score")))
-        return _count_ahead(scored_pairs, {"query_id": corrections, "leader": shared.withColumn("amount", F.lit(1))})
+        # The rare terms go into the first sum only, and the common ones into both.
+        columns = ["weight", "shared"]
+        rare = self._sums(self._rare(self.asked), self._rare(self.weights).withColumn("shared", F.lit(0.0)), columns)
+        common = self.of_leaders.weights.withColumn("shared", F.col("weight"))
+        own = _add_terms(rare, self._common_asked(), common, columns)
+        own = own.select(*PAIR, F.posexplode("scores").alias("is_shared", "score")).where(F.col("score") > 0)
+        rankings = {
+            "query_id": own.withColumn("amount", 1 - 2 * F.col("is_shared")),
+            "leader": self.of_leaders.scores().withColumnRenamed("query_id", "leader").withColumn("amount", F.lit(1)),
+        }
+        return _count_ahead(materialize(lookup(self._scored(pairs), self.leaders, "query_id")), rankings)
+
+    def _common_asked(self) -> DataFrame:
+        return self.asked.where(F.col("df") > self.tuning.common_above_docs)
 
     def _rare(self, rows: DataFrame) -> DataFrame:
         return rows.where(F.col("df") <= self.tuning.common_above_docs)
 
 
 def _leaders(common_asked: DataFrame) -> DataFrame:
-    term_sets = common_asked.groupBy("query_id").agg(F.sort_array(F.collect_list("term")).alias("terms"))
+    terms = F.sort_array(F.collect_list(F.struct("term", "boost")))
+    term_sets = common_asked.groupBy("query_id").agg(terms.alias("terms"))
     leaders = term_sets.groupBy("terms").agg(F.min("query_id").alias("leader"))
     return lookup(term_sets, leaders, "terms", "inner").drop("terms")
 

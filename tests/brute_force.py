@@ -73,22 +73,56 @@ def tokens(*texts: str | None, stemmed: bool = False) -> list[str]:
     return [stem(word) if stemmed else word for word in re.findall("[a-z]+", bare) if word not in STOP_WORDS]
 
 
+class Bm25:
+    def __init__(self, docs, stemmed, k1=1.2, b=0.75):
+        self.bags = {doc_id: Counter(tokens(title, text, stemmed=stemmed)) for doc_id, title, text in docs}
+        self.df = Counter(term for bag in self.bags.values() for term in bag)
+        self.mean_length = sum(bag.total() for bag in self.bags.values()) / len(self.bags)
+        self.k1, self.b = k1, b
+
+    def weight(self, term, bag):
+        idf = math.log10(1 + (len(self.bags) - self.df[term] + 0.5) / (self.df[term] + 0.5))
+        damping = self.k1 * (1 - self.b + self.b * bag.total() / self.mean_length)
+        return idf * (self.k1 + 1) * bag[term] / (bag[term] + damping)
+
+    def ranking(self, boosts: dict[str, float]) -> list[tuple[str, float]]:
+        """All matching (doc_id, score), best first."""
+        scores = [
+            (doc_id, sum(boost * self.weight(term, bag) for term, boost in boosts.items() if term in bag))
+            for doc_id, bag in self.bags.items()
+        ]
+        return sorted((hit for hit in scores if hit[1]), key=lambda hit: (-round(hit[1], 9), hit[0]))
+
+
 def bm25_rankings(docs, queries, stemmed=True, k1=1.2, b=0.75) -> dict[str, list[tuple[str, float]]]:
-    """Per query, all matching (doc_id, score), best first."""
-    bags = {doc_id: Counter(tokens(title, text, stemmed=stemmed)) for doc_id, title, text in docs}
-    df = Counter(term for bag in bags.values() for term in bag)
-    mean_length = sum(bag.total() for bag in bags.values()) / len(bags)
+    index = Bm25(docs, stemmed, k1, b)
+    return {query_id: index.ranking(dict.fromkeys(tokens(text, stemmed=stemmed), 1)) for query_id, text, *_ in queries}
 
-    def weight(term, bag):
-        idf = math.log10(1 + (len(bags) - df[term] + 0.5) / (df[term] + 0.5))
-        return idf * (k1 + 1) * bag[term] / (bag[term] + k1 * (1 - b + b * bag.total() / mean_length))
 
-    rankings = {}
+def feedback_lists(docs, queries, stemmed=True) -> list[tuple]:
+    """(query_id, rank, doc_id, score, first_rank)."""
+    index, rows = Bm25(docs, stemmed), []
     for query_id, text, *_ in queries:
-        terms = set(tokens(text, stemmed=stemmed))
-        scores = [(doc_id, sum(weight(term, bag) for term in terms if term in bag)) for doc_id, bag in bags.items()]
-        rankings[query_id] = sorted((hit for hit in scores if hit[1]), key=lambda hit: (-round(hit[1], 9), hit[0]))
-    return rankings
+        own = set(tokens(text, stemmed=stemmed))
+        matches, mass = index.ranking(dict.fromkeys(own, 1))[:10], Counter()
+        for doc_id, score in matches:
+            mass.update({term: score * tf / index.bags[doc_id].total() for term, tf in index.bags[doc_id].items()})
+        main = sorted(mass, key=lambda term: (-round(mass[term], 9), term))[:10]
+        boosts = Counter({term: 0.5 * mass[term] / sum(map(mass.get, main)) for term in main})
+        boosts.update({term: 0.5 / len(own) for term in own})
+        first_ranks = {doc_id: rank for rank, (doc_id, _) in enumerate(matches, 1)}
+        for rank, (doc_id, score) in enumerate(index.ranking(boosts)[:10], 1):
+            rows.append((query_id, rank, doc_id, score, first_ranks.get(doc_id)))
+    return rows
+
+
+def best_sentence(claim: str | None, text: str | None) -> tuple:
+    """(n_shared, sentence_no, sentence, visible)."""
+    wanted, best = set(tokens(claim, stemmed=True)), (0, None, None, None)
+    for number, found in enumerate(re.finditer(r"(?s)\S.*?(?:(?<=[.!?])(?=\s)|\Z)", (text or "").strip()), 1):
+        if (n_shared := len(wanted & set(tokens(found[0], stemmed=True)))) > best[0]:
+            best = (n_shared, number, found[0], found.end() <= 600)
+    return best
 
 
 def top_lists(rankings, k=10) -> list[tuple]:
