@@ -23,8 +23,10 @@ from searchlens.plans import (
     log_loading,
     log_reports,
     pooling,
+    report_store,
     retrieval,
     review,
+    verification,
     workflows,
 )
 from searchlens.session import build_session
@@ -37,6 +39,7 @@ _JOB_MODULES = (
     workflows,
     log_loading,
     log_reports,
+    report_store,
     log_diagnostics,
     log_estimates,
     collection,
@@ -44,6 +47,7 @@ _JOB_MODULES = (
     evaluation,
     pooling,
     judging,
+    verification,
     judge_replies,
     review,
     learning,

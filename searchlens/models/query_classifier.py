@@ -1,56 +1,71 @@
-"""Naive Bayes classes for web queries, from their text alone.
+"""Multinomial naive Bayes classes for web queries, from their text alone, with add-one smoothing.
 
-Training only counts, so it takes one pass and gives the same model however the rows are partitioned.
+Training only counts, so it gives the same model however the rows are partitioned. The counts stay in a table and texts
+are scored by joining to it, so every training word counts, however many there are.
 """
 
 from __future__ import annotations
 
-from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import CountVectorizer, StringIndexer
-from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame
+import math
+from typing import NamedTuple
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from searchlens.functions.stats import share
+from searchlens.functions.stats import array_total, share
 from searchlens.functions.text import query_shape, query_words
+from searchlens.operators.joins import broadcast_if_small, lookup
+from searchlens.sources.scratch import materialize
+
 
-# The model travels with every task, so its vocabulary has a fixed ceiling.
-MAX_VOCABULARY = 1 << 18
+class QueryClassifier(NamedTuple):
+    """``classes`` (query_class, n_labels, n_cues, n_known_cues) and ``cues`` (cue, query_class, n_labels)."""
 
+    classes: DataFrame
+    cues: DataFrame
 
-def _with_cues(texts: DataFrame) -> DataFrame:
-    """A query's words and its shape. Words hold no space, so the leading space keeps the shape apart from them."""
+
+def _cues() -> Column:
+    """A query's distinct words and its shape. Words hold no space, so the leading space keeps the shape apart."""
     shape = F.concat(F.lit(" "), query_shape("query_norm"))
-    return texts.withColumn("cues", F.array_append(query_words("query_norm"), shape))
+    return F.array_distinct(F.array_append(query_words("query_norm"), shape))
 
 
-def fit_classifier(labels: DataFrame) -> PipelineModel:
+def fit_classifier(labels: DataFrame) -> QueryClassifier:
     """Learn from (query_norm, query_class) rows. Repeated and conflicting labels simply count as more evidence."""
     if labels.isEmpty():
         raise ValueError("there are no labelled queries to learn from")
-    stages = [
-        StringIndexer(inputCol="query_class", outputCol="label", stringOrderType="alphabetAsc"),
-        CountVectorizer(inputCol="cues", outputCol="features", binary=True, vocabSize=MAX_VOCABULARY),
-        NaiveBayes(),
-    ]
-    return Pipeline(stages=stages).fit(_with_cues(labels.select("query_norm", "query_class")))
+    n_labels = F.count("*").alias("n_labels")
+    cues = labels.select(F.explode(_cues()).alias("cue"), "query_class").groupBy("cue", "query_class").agg(n_labels)
+    classes = labels.groupBy("query_class").agg(n_labels, F.sum(F.size(_cues())).alias("n_cues"))
+    return QueryClassifier(classes.withColumn("n_known_cues", cues.agg(F.count_distinct("cue")).scalar()), cues)
 
 
-def classes_of(model: PipelineModel) -> list[str]:
-    return list(model.stages[0].labels)
-
-
-def classify(model: PipelineModel, rows: DataFrame) -> DataFrame:
-    """Add the ``predicted_class`` of each ``query_norm`` and the probability that the model gives it.
+def classify(model: QueryClassifier, texts: DataFrame) -> DataFrame:
+    """For distinct ``query_norm`` values and a stored model: the ``predicted_class`` and its probability.
 
     Probabilities are rounded, so that a tie goes to the alphabetically first class and not to rounding noise.
     """
-    chances = F.transform(vector_to_array("probability"), lambda chance: F.rint(chance * 1e9) / 1e9)
-    predicted = model.transform(_with_cues(rows)).select(*rows.columns, chances.alias("chances"))
+    classes = sorted(model.classes.collect())
+    evidence = [f"evidence_{number}" for number in range(len(classes))]
+    counts = [F.sum(F.when(F.col("query_class") == row.query_class, F.col("n_labels")).otherwise(0)) for row in classes]
+    # Decimal sums do not depend on the order of the rows.
+    logs = [F.log1p(count).cast("decimal(18, 14)").alias(name) for count, name in zip(counts, evidence)]
+    weights = broadcast_if_small(materialize(model.cues.groupBy("cue").agg(*logs)))
+
+    texts = materialize(texts.withColumn("text_id", F.monotonically_increasing_id()))
+    known = lookup(texts.select("text_id", F.explode(_cues()).alias("cue")), weights, "cue", "inner").groupBy("text_id")
+    known = known.agg(F.count("*").alias("n_known"), *[F.sum(name).cast("double").alias(name) for name in evidence])
+    log_chances = [
+        math.log(row.n_labels) + F.zeroifnull(F.col(name) - F.col("n_known") * math.log(row.n_cues + row.n_known_cues))
+        for row, name in zip(classes, evidence)
+    ]
+    scored = texts.join(known, "text_id", "left").select("query_norm", F.array(*log_chances).alias("logs"))
+    scored = scored.withColumn("odds", F.transform("logs", lambda value: F.exp(value - F.array_max("logs"))))
+    scored = scored.withColumn("chances", F.transform("odds", lambda x: F.rint(x / array_total("odds") * 1e9) / 1e9))
     best = F.array_position("chances", F.array_max("chances")).cast("int")
-    choice = {"predicted_class": F.element_at(F.lit(classes_of(model)), best), "confidence": F.array_max("chances")}
-    return predicted.withColumns(choice).drop("chances")
+    predicted = F.element_at(F.lit([row.query_class for row in classes]), best)
+    return scored.select("query_norm", predicted.alias("predicted_class"), F.array_max("chances").alias("confidence"))
 
 
 def accuracy(predictions: DataFrame, labels: DataFrame) -> DataFrame:

@@ -13,19 +13,21 @@ from searchlens.operators.joins import lookup, narrowed
 from searchlens.operators.labels import PAIR, with_positive_flag
 from searchlens.operators.windows import top_per_group
 
-MAX_SOURCES = 500
+_LISTED = "listed by"
 
 
 def source_names(candidates: DataFrame) -> list[str]:
     """The retrievers, in the order of their features."""
-    names = [row.source for row in candidates.select("source").distinct().take(MAX_SOURCES + 1)]
-    if len(names) > MAX_SOURCES:
-        raise ValueError(f"each retriever adds features, so at most {MAX_SOURCES} can be combined")
-    return sorted(names)
+    return sorted(row.source for row in candidates.select("source").distinct().collect())
+
+
+def sources_of(model: LogisticModel) -> list[str]:
+    """The retrievers that a model was trained on. Lists of other sources add candidates but no features."""
+    return [name.removeprefix(f"{_LISTED} ") for name in model.names if name.startswith(_LISTED)]
 
 
 def feature_names(sources: Sequence[str]) -> list[str]:
-    of_sources = [f"{kind} {source}" for kind in ("reciprocal rank in", "listed by") for source in sources]
+    of_sources = [f"{kind} {source}" for kind in ("reciprocal rank in", _LISTED) for source in sources]
     return [*of_sources, "word overlap", "no text to compare", "log of queries listing it"]
 
 

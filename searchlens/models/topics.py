@@ -1,66 +1,77 @@
-"""Topics among query texts, found without labels by propagating topic names through shared words and clicked pages.
+"""Topics among query texts, found without labels from shared words and clicked pages, on two levels.
 
-The number of topics is not fixed in advance; it grows with the log. A topic is named after a popular text.
+The wordings of one *need* share something specific, such as a rare word or a page. A need that is searched often enough
+to move a day's figures is a *topic* by itself. The long tail of other needs is grouped by the general words in which it
+is asked for, such as "price" or "login". Neither number is fixed in advance, and no step lists pairs of texts.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from searchlens.functions.stats import total
 from searchlens.operators.joins import lookup
 from searchlens.operators.kpis import by_day, non_blank_queries
 from searchlens.operators.windows import top_per_group
-from searchlens.sources.scratch import materialize
+from searchlens.sources.scratch import Workspace, materialize
+
+OTHER = "(other)"
 
 
 def _cues(texts: DataFrame, page_links: DataFrame) -> DataFrame:
-    """The words and linked pages that several texts share, with each text's ``pull`` on them.
+    """Each text's words and linked pages, with their ``n_texts`` and their ``leader``, the text of greatest weight.
 
-    Pull grows slowly with a text's popularity and is divided among its words, so that neither a frequent query nor a
-    long pasted one takes over unrelated words. It is a whole number, so its sums do not depend on their order.
+    Weight is popularity divided among a text's words, so that a long pasted text leads nothing; the text breaks ties.
     """
     words = F.array_distinct(F.regexp_extract_all(F.lower("query_norm"), F.lit(r"[\p{L}\p{M}\p{N}]+"), 0))
-    pull = 1000 * F.log1p("q_count")
-    by_word = texts.withColumn("words", words)
-    by_word = by_word.select("query_norm", F.ceil(F.try_divide(pull, F.size("words"))), F.explode("words"))
-    by_page = page_links.select("query_norm", F.ceil(pull), F.concat(F.lit("page "), "doc_id"))
-    cues = by_word.union(by_page).toDF("query_norm", "pull", "cue")
-    return lookup(cues, cues.groupBy("cue").count().where(F.col("count") > 1), "cue", "left_semi")
-
-
-def _strongest(strength: str) -> Column:
-    return F.min(F.struct(-F.col(strength), "topic")).getField("topic").alias("topic")
+    standing = F.struct((-F.col("q_count") / F.greatest(F.size(words), F.lit(1))).alias("lightness"), "query_norm")
+    by_word = texts.select("query_norm", standing.alias("standing"), F.lit(True), F.explode(words))
+    by_page = page_links.select("query_norm", standing, F.lit(False), "doc_id")
+    cues = by_word.union(by_page).toDF("query_norm", "standing", "is_word", "cue")
+    shared = cues.groupBy("is_word", "cue").agg(F.count("*").alias("n_texts"), F.min("standing").alias("leader"))
+    return lookup(cues.drop("standing"), shared.where(F.col("n_texts") > 1), ["is_word", "cue"], "inner")
 
 
-def _propagate(cues: DataFrame, min_purity: float) -> DataFrame:
-    """Each cue backs its leading topic, by the part of its pull that topic has. Each text follows its cues."""
-    support = cues.groupBy("cue", "topic").agg(F.sum("pull").alias("pull"))
-    backing = support.groupBy("cue").agg(_strongest("pull"), (F.max("pull") / F.sum("pull")).alias("purity"))
-    votes = lookup(cues.select("query_norm", "cue"), backing.where(F.col("purity") >= min_purity), "cue", "inner")
-    # Decimal sums do not depend on the order of the rows, so ties always fall the same way.
-    tallies = votes.groupBy("query_norm", "topic").agg(F.sum(F.col("purity").cast("decimal(7, 6)")).alias("votes"))
-    return tallies.groupBy("query_norm").agg(_strongest("votes"))
+def _needs(texts: DataFrame, specific: DataFrame, work: Workspace) -> DataFrame:
+    """Add each text's ``need``: where following the leader of its best page, or else of its rarest word, ends.
 
-
-def discover_topics(searches: DataFrame, page_links: DataFrame, passes: int = 3, min_purity: float = 0.05) -> DataFrame:
-    """The ``topic`` of every non-blank text. A text that shares nothing specific is its own topic.
-
-    A word or page whose leading topic has less than ``min_purity`` of its pull, such as "how", backs no topic.
+    A leader weighs more than its followers, so there are no cycles, and each pass halves every remaining chain.
+    """
+    choice = F.min(F.struct("is_word", F.when(F.col("is_word"), F.col("n_texts")), "leader"))["leader"]["query_norm"]
+    followed = texts.join(specific.groupBy("query_norm").agg(choice.alias("need")), "query_norm", "left")
+    needs = work.materialize(followed.withColumn("need", F.coalesce("need", "query_norm")))
+    while True:
+        onward = needs.select(F.col("query_norm").alias("need"), F.col("need").alias("next"))
+        jumped = work.materialize(lookup(needs, onward, "need", "inner"))
+        if jumped.where(F.col("need") != F.col("next")).isEmpty():
+            return needs
+        needs = jumped.drop("need").withColumnRenamed("next", "need")
+
+
+def discover_topics(
+    searches: DataFrame, page_links: DataFrame, min_share: float = 0.002, min_size: int = 20
+) -> DataFrame:
+    """The ``topic`` and the ``need`` of every non-blank text. A need is named after its leading text.
+
+    A word is general if ``min_share`` of all texts and at least ``min_size`` have it. A need is a topic, under its own
+    name, if it has that share and number of all searches. Any other need joins the topic "word…" of the general word
+    that most of its wordings have, the more common word on a tie, or "(other)" if they have none.
     """
-    texts = materialize(non_blank_queries(searches).groupBy("query_norm").agg(F.count("*").alias("q_count")))
-    cues = materialize(_cues(texts, page_links))
-
-    def assign(rows: DataFrame, topics: DataFrame | None) -> DataFrame:
-        if topics is None:
-            return rows.withColumn("topic", F.col("query_norm"))
-        return lookup(rows, topics, "query_norm").withColumn("topic", F.coalesce("topic", "query_norm"))
-
-    topics = None
-    for _ in range(passes):
-        topics = materialize(_propagate(assign(cues, topics), min_purity))
-    return assign(texts, topics)
+    with Workspace(searches.sparkSession) as work:
+        texts = work.materialize(non_blank_queries(searches).groupBy("query_norm").agg(F.count("*").alias("q_count")))
+        totals = texts.agg(F.count("*"), total("q_count")).first()
+        many_texts, many_searches = (max(min_size, min_share * n) for n in totals)
+        cues = work.materialize(_cues(texts, page_links))
+        needs = _needs(texts, cues.where(F.col("n_texts") < many_texts), work)
+
+        general = cues.where(F.col("is_word") & (F.col("n_texts") >= many_texts)).join(needs, "query_norm")
+        votes = general.groupBy("need", "cue", "n_texts").count()
+        words = votes.groupBy("need").agg(F.max(F.struct("count", "n_texts", "cue"))["cue"].alias("word"))
+        sizes = needs.groupBy("need").agg(F.sum("q_count").alias("n_searches")).join(words, "need", "left")
+        own_name = F.when(F.col("n_searches") >= many_searches, F.col("need"))
+        topics = sizes.select("need", F.coalesce(own_name, F.concat("word", F.lit("…")), F.lit(OTHER)).alias("topic"))
+        return materialize(lookup(needs, topics, "need", "inner").select("query_norm", "q_count", "topic", "need"))
 
 
 def topic_days(scored: DataFrame, topics: DataFrame) -> DataFrame:

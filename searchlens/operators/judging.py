@@ -28,6 +28,22 @@ Choose exactly {n_rel} distinct slot numbers from 1 to {pool_size}. Reply with o
 key "slots" must hold the list of the numbers you chose.
 """
 
+VERIFICATION_TEMPLATE = """\
+Below are a scientific claim and {pool_size} numbered paper abstracts. An abstract counts only if one of its sentences \
+supports or refutes the claim; sharing its topic or its words is not enough.
+
+Claim: {query_text}
+
+{item_list}
+
+Choose exactly {n_rel} distinct slot numbers from 1 to {pool_size}. Reply with one JSON object and nothing else. Its \
+key "slots" must hold the list of the numbers you chose, its key "verdict" one of "support", "refute" and \
+"insufficient", and its key "quote" the deciding sentence, copied word for word from one of the abstracts you chose.
+"""
+
+# The wording of each prompt version. Any other version needs a template of its own.
+TEMPLATES = {"v1": PROMPT_TEMPLATE, "v3": VERIFICATION_TEMPLATE}
+
 
 def clipped_text(text_chars: int = TEXT_CHARS) -> Column:
     """An item's text as a judge sees it."""
@@ -51,13 +67,15 @@ def _fill_in(template: str) -> Column:
 def build_prompts(items: DataFrame, template: str = PROMPT_TEMPLATE, text_chars: int = TEXT_CHARS) -> DataFrame:
     """One ``prompt`` per query. The template may use {query_text}, {n_rel}, {pool_size} and {item_list}.
 
-    Texts are clipped before a pool is gathered, so a group is no larger than the prompt that it becomes.
+    Texts are clipped before a pool is gathered, so a group is no larger than the prompt that it becomes. ``shown``
+    lists the slots with their documents, which the prompt does not name.
     """
     entry = F.struct("slot", F.format_string("%d. %s\n   %s", "slot", "title", "text").alias("entry"))
     pools = clip_items(items, text_chars).groupBy("query_id", "query_text", "n_rel")
     pools = pools.agg(
         F.count("*").cast("int").alias("pool_size"),
         F.array_join(F.sort_array(F.collect_list(entry)).getField("entry"), "\n\n").alias("item_list"),
+        F.collect_list(F.struct("slot", "doc_id")).alias("shown"),
     )
     return pools.withColumn("prompt", _fill_in(template))
 

@@ -14,12 +14,15 @@ from searchlens.sources.scratch import materialize
 POOL_SIZE = 10
 DEEP_POOL_SIZE = 20
 
+# The sources of lists that combine other lists. They are not combined again.
+COMBINED_SOURCES = FUSED, RERANKED = "fused", "reranked"
+
 
 def fuse_runs(candidates: DataFrame, topk: int = POOL_SIZE, damping: int = 60) -> DataFrame:
     """Merge all sources into one list per query by reciprocal rank fusion (Cormack, Clarke and Buettcher, 2009)."""
     votes = F.sum(1 / (F.col("rank").cast("long") + damping))
     fused = top_ranked(candidates.where(F.col("rank") >= 1).groupBy(*PAIR).agg(votes.alias("score")), topk)
-    return fused.select(*PAIR, "rank", F.lit("fused").alias("source"))
+    return fused.select(*PAIR, "rank", F.lit(FUSED).alias("source"))
 
 
 def positive_slots(qrels: DataFrame) -> DataFrame:

@@ -73,8 +73,8 @@ def ctr_change_attribution(searches: DataFrame, clicks: DataFrame, labels: DataF
 
 
 def class_mix(classified: DataFrame, classes: DataFrame) -> DataFrame:
-    """Per day of the classified searches and each of ``classes``: its share and its ``shift`` from its usual share."""
-    class_days = materialize(classified.groupBy(*_DAY_AND_CLASS).agg(F.count("*").alias("queries")))
+    """Per day of classified counts of ``queries`` and each of ``classes``: its share, and its ``shift`` from usual."""
+    class_days = materialize(classified.groupBy(*_DAY_AND_CLASS).agg(F.sum("queries").alias("queries")))
     return _with_shares(_with_absent_classes(class_days, classes)).select(
         *_DAY_AND_CLASS,
         "day_queries",

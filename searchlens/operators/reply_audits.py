@@ -7,11 +7,11 @@ from pyspark.sql import functions as F
 
 from searchlens.functions.replies import json_object, string_field
 from searchlens.functions.stats import total
-from searchlens.functions.text import or_empty, squeeze
+from searchlens.functions.text import squeeze
 from searchlens.operators.joins import for_each, lookup, narrowed
 from searchlens.operators.judging import ANSWERED, RUN, parse_responses
 from searchlens.operators.labels import PAIR
-from searchlens.operators.skew import by_group_size
+from searchlens.operators.skew import by_group_size, shuffle_tasks
 from searchlens.sources.scratch import materialize
 
 VERDICTS = ("support", "refute", "insufficient")
@@ -51,32 +51,39 @@ def pending_judge_work(replies: DataFrame, claims: DataFrame) -> DataFrame:
     return work.fillna(0, ["n_attempts", "n_answers"]).where(F.col("n_answers") == 0).drop("n_answers")
 
 
-def _citations(answers: DataFrame) -> DataFrame:
+def citations(answers: DataFrame) -> DataFrame:
+    """For each answer that is a JSON object: its ``verdict``, and its ``quote`` both normalized and as ``given``."""
     objects = answers.withColumn("object", json_object("response")).where(F.col("object").isNotNull())
     said = F.lower(string_field("object", "verdict"))
     quote = F.nullif(squeeze(string_field("object", "quote")), F.lit(""))
     verdict = F.when(said.isin(*VERDICTS), said)
-    return objects.select("reply_id", "query_id", verdict.alias("verdict"), quote.alias("quote"))
+    fields = {"verdict": verdict, "quote": quote, "given": string_field("object", "quote")}
+    return objects.withColumns(fields).select("reply_id", "query_id", *fields)
 
 
 def _places_by_word(pooled: DataFrame, quotes: DataFrame, texts: DataFrame) -> DataFrame:
     """Pair the quotes of a large pool only with the texts that could hold them.
 
     A quote can begin and end inside a word, but any text that contains it has its inner words whole. The longest one
-    is the join key. Quotes without an inner word use the empty key, which every text has.
+    is the join key. A quote without an inner word visits all texts, which are dealt into shards for that purpose.
     """
     inner_words = F.regexp_extract_all("quote", F.lit("(?<= )[^ ]+(?= )"), 0)
     longest = F.array_max(F.transform(inner_words, lambda word: F.struct(F.length(word), word.alias("word")))).word
     distinct_texts = lookup(pooled, texts, "doc_id", "inner").groupBy("query_id", "text")
     distinct_texts = distinct_texts.agg(F.min_by("doc_id", "slot").alias("doc_id"), F.min("slot").alias("slot"))
-    keys = F.array_union(F.split("text", " "), F.lit([""]))
+    # A shard's key starts with a space, which no word does.
+    n_shards = shuffle_tasks(pooled)
+    own_shard = F.format_string(" %d", F.pmod(F.hash("doc_id"), F.lit(n_shards)))
+    all_shards = F.transform(F.sequence(F.lit(0), F.lit(n_shards - 1)), lambda shard: F.format_string(" %d", shard))
+    keys = F.array_union(F.split("text", " "), F.array(own_shard))
     words = distinct_texts.select(*PAIR, "slot", F.explode(keys).alias("word"))
-    return lookup(words, quotes.withColumn("word", or_empty(longest)), ["query_id", "word"], "inner").drop("word")
+    sought = quotes.withColumn("word", F.explode(F.when(longest.isNull(), all_shards).otherwise(F.array(longest))))
+    return lookup(words, sought, ["query_id", "word"], "inner").drop("word")
 
 
 def verify_cited_evidence(answers: DataFrame, pools: DataFrame, docs: DataFrame) -> DataFrame:
     """For each answer that is a JSON object: its verdict, and the first pooled text that really contains its quote."""
-    cited = materialize(_citations(answers))
+    cited = materialize(citations(answers).drop("given"))
     quotes = cited.where(F.col("quote").isNotNull()).select("query_id", "quote").distinct()
     texts = narrowed(docs, pools, "doc_id").select("doc_id", squeeze("text").alias("text"))
     places = by_group_size(

@@ -7,13 +7,16 @@ from pyspark.sql import functions as F
 
 from searchlens.functions.stats import share
 from searchlens.functions.text import numeric_id_order
-from searchlens.operators.joins import lookup, narrowed
+from searchlens.operators.joins import lookup, narrowed, stack
 from searchlens.operators.judging import RUN
 from searchlens.operators.labels import PAIR, positive_pairs, relevant_pairs, with_positive_flag
 from searchlens.operators.windows import top_per_group
 from searchlens.sources.scratch import materialize
 
 DISAGREEMENTS = ("human_only", "judge_only")
+TALLIES = ("n_claims", "n_picks", "n_agreed", "n_missed", "n_rejudged", "n_same")
+
+_SIDES = ("qrels", "judge")
 
 
 def offers(pool_rows: DataFrame, picks: DataFrame, identity: str) -> DataFrame:
@@ -87,9 +90,14 @@ def judge_agreement(picks: DataFrame, qrels: DataFrame, pools: DataFrame) -> Dat
     )
 
 
+def agreement_by(picks: DataFrame, qrels: DataFrame, *keys: str) -> DataFrame:
+    """Per group of picks: their number, and the number and the share of those that are positives."""
+    return with_positive_flag(picks, qrels).groupBy(*keys).agg(*_agreement())
+
+
 def padding_effect(picks: DataFrame, qrels: DataFrame) -> DataFrame:
     """Agreement of each run's own picks and, separately, of the picks that repair filled in."""
-    return with_positive_flag(picks, qrels).groupBy(*RUN, "padded").agg(*_agreement())
+    return agreement_by(picks, qrels, *RUN, "padded")
 
 
 def single_positive_queries(qrels: DataFrame) -> DataFrame:
@@ -99,34 +107,80 @@ def single_positive_queries(qrels: DataFrame) -> DataFrame:
     return counted.where(F.col("n") == 1).drop("n")
 
 
+def _first_picks(picks: DataFrame, *per: str) -> DataFrame:
+    order = [name for name in ("slot", "created_at", "doc_id") if name in picks.columns]
+    first = top_per_group(picks, [*per, "query_id"], order, 1)
+    return first.select(*per, "query_id", F.col("doc_id").alias("judge_doc_id"))
+
+
 def first_pick(picks: DataFrame, model: str, prompt_v: str | None = None) -> DataFrame:
     """A model's first pick per query by slot, time and document, over all prompt versions unless one is named."""
     own = picks.where(F.col("model") == model)
-    if prompt_v is not None:
-        own = own.where(F.col("prompt_v") == prompt_v)
-    order = [name for name in ("slot", "created_at", "doc_id") if name in picks.columns]
-    return top_per_group(own, ["query_id"], order, 1).select("query_id", F.col("doc_id").alias("judge_doc_id"))
+    return _first_picks(own if prompt_v is None else own.where(F.col("prompt_v") == prompt_v))
 
 
-def missed_positives(
-    first_picks: DataFrame, qrels: DataFrame, queries: DataFrame, docs: DataFrame, limit: int = 10
-) -> DataFrame:
-    """The first ``limit`` single-positive queries whose first pick is another document, both documents side by side.
+def first_pick_per_run(picks: DataFrame) -> DataFrame:
+    return _first_picks(picks, *RUN)
 
-    The choice is made on ids alone. Texts are fetched for the chosen rows only, so the corpus is never shuffled.
-    """
-    sides = ("qrels", "judge")
+
+def _misses(first_picks: DataFrame, qrels: DataFrame, queries: DataFrame, docs: DataFrame) -> DataFrame:
     missed = single_positive_queries(qrels).join(first_picks, "query_id").join(queries, "query_id", "left_semi")
     missed = missed.where(F.col("qrels_doc_id") != F.col("judge_doc_id"))
-    for side in sides:
+    for side in _SIDES:
         missed = lookup(missed, docs.select(F.col("doc_id").alias(f"{side}_doc_id")), f"{side}_doc_id", "left_semi")
+    return missed
+
+
+def missed_positives(
+    first_picks: DataFrame, qrels: DataFrame, queries: DataFrame, docs: DataFrame, limit: int | None = 10
+) -> DataFrame:
+    """The first ``limit`` single-positive queries, or all, whose first pick is another document, both side by side.
 
-    chosen = materialize(missed.orderBy(*numeric_id_order("query_id")).limit(limit))
+    The choice is made on ids alone. If few rows are chosen, their texts are fetched without shuffling the corpus.
+    """
+    missed = _misses(first_picks, qrels, queries, docs)
+    chosen = materialize(missed if limit is None else missed.orderBy(*numeric_id_order("query_id")).limit(limit))
     fields = ("doc_id", "title", "text")
     texts = {"query_id": queries.select("query_id", F.col("text").alias("query_text"))}
-    for side in sides:
+    for side in _SIDES:
         texts[f"{side}_doc_id"] = docs.select(*[F.col(name).alias(f"{side}_{name}") for name in fields])
     shown = chosen
     for key, table in texts.items():
         shown = shown.join(narrowed(table, chosen, key), key)
-    return shown.select("query_id", "query_text", *[f"{side}_{name}" for side in sides for name in fields])
+    run = [name for name in RUN if name in first_picks.columns]
+    return shown.select(*run, "query_id", "query_text", *[f"{side}_{name}" for side in _SIDES for name in fields])
+
+
+def claim_tallies(
+    picks: DataFrame, earlier: DataFrame, qrels: DataFrame, queries: DataFrame, docs: DataFrame
+) -> DataFrame:
+    """Per run and claim of stored ``picks``: the ``TALLIES``, which add up to a review of the run.
+
+    A claim is rejudged if the same run has ``earlier`` picks for it, and the same if they name the same documents.
+    """
+    claim = [*RUN, "query_id"]
+    before = earlier.join(picks.select(*claim).distinct(), claim, "left_semi").select(*claim, "doc_id")
+    trials = stack([with_positive_flag(picks.select(*claim, "doc_id"), qrels), before]).groupBy(*claim, "doc_id")
+    documents = trials.agg(
+        F.count("positive").alias("n_picks"),
+        F.count_if("positive").alias("n_agreed"),
+        F.bool_or(F.col("positive").isNull()).alias("picked_before"),
+    )
+    claims = documents.groupBy(*claim).agg(
+        F.lit(1).alias("n_claims"),
+        F.sum("n_picks").alias("n_picks"),
+        F.sum("n_agreed").alias("n_agreed"),
+        F.bool_or("picked_before").alias("n_rejudged"),
+        F.bool_and(F.col("picked_before") & (F.col("n_picks") > 0)).alias("n_same"),
+    )
+    missed = _misses(first_pick_per_run(picks), qrels, queries, docs).select(*claim, F.lit(1).alias("n_missed"))
+    counts = [F.zeroifnull(F.col(name).cast("long")).alias(name) for name in TALLIES]
+    return claims.join(missed, claim, "left").select(*claim, *counts)
+
+
+def run_review(totals: DataFrame) -> DataFrame:
+    """Agreement and repeatability of the runs that have picks, from their summed ``claim_tallies``."""
+    agreement = (F.col("n_agreed") / F.col("n_picks")).alias("agreement")
+    same_picks_rate = F.try_divide("n_same", "n_rejudged").alias("same_picks_rate")
+    runs = totals.where(F.col("n_picks") > 0)
+    return runs.select(*RUN, "n_claims", "n_picks", "n_agreed", agreement, "n_missed", "n_rejudged", same_picks_rate)

@@ -95,14 +95,15 @@ def _squeezed(text: str) -> str:
     return rf"trim(regexp_replace(lower({text}), '[\t-\r ]+', ' ', 'g'), ' ')"
 
 
-VERIFY_CITED_EVIDENCE = f"""
+def cited_evidence(answers: str, pools: str) -> str:
+    return f"""
     WITH cited AS (
         SELECT reply_id, query_id, lower(object ->> '$.verdict') AS said,
                if(json_type(object, '$.quote') = 'VARCHAR',
                   nullif({_squeezed("object ->> '$.quote'")}, ''), NULL) AS quote
-        FROM {_objects(ANSWERS)} WHERE prompt_v = 'v3' AND object IS NOT NULL
+        FROM {_objects(answers)} WHERE prompt_v = 'v3' AND object IS NOT NULL
     ), searched AS (
-        SELECT *, (SELECT min(slot) FROM judge_pools p JOIN corpus_docs USING (doc_id)
+        SELECT *, (SELECT min(slot) FROM {pools} p JOIN corpus_docs USING (doc_id)
                    WHERE p.query_id = c.query_id AND contains({_squeezed("text")}, c.quote)) AS found_slot
         FROM cited c
     )
@@ -111,3 +112,6 @@ VERIFY_CITED_EVIDENCE = f"""
                 ELSE 'found' END AS evidence,
            found_slot
     FROM searched"""
+
+
+VERIFY_CITED_EVIDENCE = cited_evidence(ANSWERS, "judge_pools")

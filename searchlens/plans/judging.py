@@ -6,19 +6,21 @@ import hashlib
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from datetime import datetime, timezone
+from typing import NamedTuple
 from urllib.request import urlopen
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from searchlens.operators import judges, judging, pooling
-from searchlens.operators.judges import CALL_SCHEMA, Judge
-from searchlens.operators.judging import ANSWERED, PROMPT_TEMPLATE, TEXT_CHARS
+from searchlens.operators.judges import Judge
+from searchlens.operators.judging import ANSWERED, PROMPT_TEMPLATE, RUN, TEMPLATES, TEXT_CHARS
 from searchlens.operators.windows import number_all
+from searchlens.sources.batch_tables import AppendTable
 from searchlens.sources.endpoint import generate_endpoint
 from searchlens.sources.formats import no_rows, one_row
 from searchlens.sources.journal import Journal
-from searchlens.sources.schemas import FLAGGED_PICKS
+from searchlens.sources.schemas import FLAGGED_PICKS, SCHEMAS
 from searchlens.sources.scratch import materialize
 from searchlens.sources.tables import Folder, Table, report_count
 
@@ -31,6 +33,14 @@ class JudgeCallFailed(RuntimeError):
     """A call to the model failed. The answers so far are saved, and running the job again asks only for the rest."""
 
 
+class JudgedRun(NamedTuple):
+    """A run's prompts, their answers and the resulting picks, all as stored."""
+
+    prompts: DataFrame
+    answers: DataFrame
+    picks: DataFrame
+
+
 def _read_items(spark: SparkSession, source_dir: str) -> DataFrame:
     tables = Folder(spark, source_dir).read_all("judge_pools", "eval_queries", "corpus_docs", "qrels")
     return pooling.judge_items(*tables)
@@ -47,7 +57,7 @@ def clip_items(spark: SparkSession, source_dir: str, text_chars: int = TEXT_CHAR
 
 def build_judge_prompts(spark: SparkSession, source_dir: str, text_chars: int = TEXT_CHARS) -> DataFrame:
     """One judging prompt per claim, from its pool's numbered titles and clipped abstracts."""
-    return judging.build_prompts(_read_items(spark, source_dir), text_chars=text_chars).drop("query_text")
+    return judging.build_prompts(_read_items(spark, source_dir), text_chars=text_chars).drop("query_text", "shown")
 
 
 def replay_judge_calls(
@@ -62,7 +72,7 @@ def replay_judge_calls(
 
 def open_picks(out: Folder, source: Folder | None = None) -> Table:
     """The output's ``judge_picks``. On first use it starts as a copy of the source's, if there is one, else empty."""
-    if source and source.table("judge_picks").location.exists():
+    if source and source.find("judge_picks") is not None:
         return out.working_copy("judge_picks", source, FLAGGED_PICKS)
     return out.maintained("judge_picks", lambda: no_rows(out.spark, FLAGGED_PICKS), FLAGGED_PICKS)
 
@@ -101,29 +111,66 @@ def _in_waves(prompts: DataFrame, size: int) -> Iterator[DataFrame]:
         yield numbered.where(F.col("turn").between(first, first + size - 1))
 
 
-def _collect_answers(prompts: DataFrame, judge: Judge, trial: Folder, calls_per_save: int | None) -> DataFrame:
-    """Get and save an answer to every prompt that the trial has none for, and return all answers as saved.
+class _Calls:
+    """The calls of one trial, saved a wave at a time, each wave then appended exactly once to the ``log``, if any.
 
     Calls are side effects that Spark would repeat for every action, so all later steps work from the saved copy.
     """
-    identity = ["query_id", "prompt_digest"]
-    schema = f"{CALL_SCHEMA}, prompt_digest STRING, asked_at TIMESTAMP_NTZ"
-    calls = trial.maintained("calls", lambda: no_rows(trial.spark, schema), schema)
-    is_answer = F.col("status").eqNullSafe(ANSWERED)
-
-    def unanswered(asked: DataFrame) -> DataFrame:
-        return asked.join(calls.read().where(is_answer), identity, "left_anti")
-
-    # No plan may hold two readings of the calls: Spark would take them for the same data and reuse the older one.
-    for wave in _in_waves(unanswered(prompts), calls_per_save) if calls_per_save else [prompts]:
-        made = judge(unanswered(wave)).join(wave.select(*identity), "query_id")
-        calls.write(made.withColumn("asked_at", F.localtimestamp()), mode="append")
-        if not unanswered(wave).isEmpty():
-            last = calls.read().where(~is_answer).orderBy(F.desc("asked_at")).first()
+
+    def __init__(self, trial: Folder, log: Table | None):
+        self._waves = AppendTable(trial.location, "calls", f"{SCHEMAS['judge_replies']}, prompt_digest STRING")
+        self._trial_name, self._log = trial.location.name, log
+        saved = self._waves.batches()
+        self._next_wave = max(saved, default=-1) + 1
+        if saved:
+            self._log_wave(max(saved))
+        self._latest = log.read() if log else self.read() if saved else None
+
+    def read(self) -> DataFrame:
+        return self._waves.read()
+
+    def save(self, calls: DataFrame) -> DataFrame:
+        """Make the calls of one wave, under ids above all earlier ones, and return them as saved."""
+        last_id = 0 if self._latest is None else self._latest.agg(F.zeroifnull(F.max("reply_id"))).first()[0]
+        stamps = {"reply_id": last_id + 1 + F.monotonically_increasing_id(), "received_at": F.localtimestamp()}
+        self._latest = self._waves.append(calls.withColumns(stamps), self._next_wave)
+        self._log_wave(self._next_wave)
+        self._next_wave += 1
+        return self._latest
+
+    def _log_wave(self, number: int) -> None:
+        if self._log and not self._log.changes.is_finished(key := f"{self._trial_name}-{number}"):
+            self._log.append_whole(self._waves.read_batch(number), key)
+
+
+def _collect_answers(prompts: DataFrame, judge: Judge, calls: _Calls, calls_per_save: int | None) -> DataFrame:
+    """Get and save an answer to every prompt that has none yet, and return all answers. A wave reads no other wave."""
+    identity, is_answer = ["query_id", "prompt_digest"], F.col("status").eqNullSafe(ANSWERED)
+    unanswered = prompts.join(calls.read().where(is_answer), identity, "left_anti")
+    for wave in _in_waves(unanswered, calls_per_save) if calls_per_save else [unanswered]:
+        made = calls.save(judge(wave).join(wave.select(*identity, *RUN), "query_id"))
+        if not wave.join(made.where(is_answer), identity, "left_anti").isEmpty():
+            last = made.where(~is_answer).first()
             raise JudgeCallFailed(f"claim {last.query_id}: {last.response}" if last else "the judge skipped prompts")
     return calls.read().where(is_answer).join(prompts, identity, "left_semi")
 
 
+def _open_call_log(out: Folder) -> Table:
+    log = out.table("judge_replies")
+    if not log.location.exists():
+        log.write(no_rows(out.spark, SCHEMAS["judge_replies"]))
+    log.check_layout()
+    log.recover()
+    return log
+
+
+def template_for(prompt_v: str, template: str | None = None) -> str:
+    """The given template, or else the built-in one of that version. A new version must not relabel an old wording."""
+    if not (template or prompt_v in TEMPLATES):
+        raise ValueError(f"prompt version {prompt_v!r} needs a template; those built in are {', '.join(TEMPLATES)}")
+    return template or TEMPLATES[prompt_v]
+
+
 def judge_and_store(
     items: DataFrame,
     judge: Judge,
@@ -134,14 +181,37 @@ def judge_and_store(
     text_chars: int = TEXT_CHARS,
     template: str = PROMPT_TEMPLATE,
     calls_per_save: int | None = None,
-) -> DataFrame:
-    """Prompt the judge for every pool, repair its answers, replace the run's picks and return them as stored."""
+    log_calls: bool = True,
+) -> JudgedRun:
+    """Prompt the judge for every pool, log the calls in ``judge_replies``, repair the answers and replace the picks."""
+    log = _open_call_log(out) if log_calls else None
     with _trial(out, model, prompt_v) as trial:
-        prompts = judging.build_prompts(items, template, text_chars).drop("item_list")
+        prompts = _tagged(judging.build_prompts(items, template, text_chars).drop("item_list"), model, prompt_v)
         prompts = trial.write("prompts", prompts.withColumn("prompt_digest", F.sha2("prompt", 256)))
-        answers = _tagged(_collect_answers(prompts, judge, trial, calls_per_save), model, prompt_v)
-        picks = judging.judge_picks(judging.repaired_answers(answers, prompts), items)
-        return replace_judge_run(picks_table, picks, model, prompt_v)
+        answers = _collect_answers(prompts.drop("shown"), judge, _Calls(trial, log), calls_per_save)
+        shown = prompts.select("query_id", F.inline("shown"))
+        picks = judging.judge_picks(judging.repaired_answers(answers, prompts), shown)
+        return JudgedRun(prompts, answers, replace_judge_run(picks_table, picks, model, prompt_v))
+
+
+def judge_pools_of(
+    source: Folder,
+    out: Folder,
+    model: str,
+    prompt_v: str,
+    text_chars: int,
+    template: str | None,
+    judge: Judge | None,
+    calls_per_save: int | None,
+    log_calls: bool,
+) -> JudgedRun:
+    """``judge_and_store`` for the source's pools. Without a judge, the run's logged answers are replayed."""
+    if judge is None:
+        judge = judges.replay_judge(source.read("judge_replies"), model, prompt_v)
+        template = template or TEMPLATES.get(prompt_v, PROMPT_TEMPLATE)
+    wording = (text_chars, template_for(prompt_v, template))
+    items, picks_table = _read_items(source.spark, source.path), open_picks(out.built_on(source), source)
+    return judge_and_store(items, judge, picks_table, out, model, prompt_v, *wording, calls_per_save, log_calls)
 
 
 def run_model_judge(
@@ -151,21 +221,19 @@ def run_model_judge(
     model: str = DEFAULT_MODEL,
     prompt_v: str = DEFAULT_PROMPT_VERSION,
     text_chars: int = TEXT_CHARS,
-    template: str = PROMPT_TEMPLATE,
+    template: str | None = None,
     judge: Judge | None = None,
     calls_per_save: int | None = None,
 ) -> DataFrame:
     """Judge every pool of ``judge_pools`` and replace that run in the stored ``judge_picks``; return the run's picks.
 
-    Without a ``judge``, the run's answers are replayed from ``judge_replies``. A failed call raises
-    ``JudgeCallFailed`` and leaves the stored picks as they were. With ``calls_per_save``, answers are saved in waves
-    of that many, which bounds what a crash can cost.
+    A ``judge``'s calls are appended to ``judge_replies``; without one, the run's answers are replayed from there. A
+    failed call raises ``JudgeCallFailed`` and leaves the stored picks as they were. With ``calls_per_save``, answers
+    are saved in waves of that many, which bounds what a crash can cost.
     """
-    source, out = Folder(spark, source_dir), Folder(spark, output_dir)
-    judge = judge or judges.replay_judge(source.read("judge_replies"), model, prompt_v)
-    items, picks_table = _read_items(spark, source_dir), open_picks(out, source)
-    stored = judge_and_store(items, judge, picks_table, out, model, prompt_v, text_chars, template, calls_per_save)
-    return stored.drop("created_at")
+    folders = Folder(spark, source_dir), Folder(spark, output_dir)
+    run = judge_pools_of(*folders, model, prompt_v, text_chars, template, judge, calls_per_save, judge is not None)
+    return run.picks.drop("created_at")
 
 
 def live_model_judge(
@@ -176,14 +244,16 @@ def live_model_judge(
     url: str,
     model: str,
     prompt_v: str = DEFAULT_PROMPT_VERSION,
+    template: str | None = None,
     text_chars: int = TEXT_CHARS,
     concurrency: int = 4,
     pause_seconds: float = 0.02,
     calls_per_save: int = CALLS_PER_SAVE,
     send: Callable = urlopen,
 ) -> DataFrame:
-    """As ``run_model_judge``, with the answers of a real model behind the text-generation endpoint at ``url``."""
+    """As ``run_model_judge``, with the answers of a real model behind the text-generation endpoint at ``url``.
+
+    Prompt "v1" asks for slots and "v3" also for a verdict and a quote. Any other version needs a ``template``.
+    """
     judge = judges.model_judge(generate_endpoint(url, model, send=send), concurrency, pause_seconds)
-    return run_model_judge(
-        spark, source_dir, output_dir, model, prompt_v, text_chars, judge=judge, calls_per_save=calls_per_save
-    )
+    return run_model_judge(spark, source_dir, output_dir, model, prompt_v, text_chars, template, judge, calls_per_save)

@@ -4,28 +4,28 @@ from __future__ import annotations
 
 from datetime import date
 
-from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from searchlens.models import click_model, query_classifier, reranker, topics
 from searchlens.models.logistic import LogisticModel
+from searchlens.models.query_classifier import QueryClassifier
 from searchlens.operators import clicks, coclicks, evaluation, kpis, query_classes
 from searchlens.operators.joins import lookup
+from searchlens.operators.pooling import COMBINED_SOURCES, RERANKED
 from searchlens.plans.log_reports import read_log
-from searchlens.sources.formats import one_row
 from searchlens.sources.scratch import materialize
 from searchlens.sources.tables import Folder
 
 DEFAULT_TRAINING_END = date(2024, 5, 13)
 
+_CLASSIFIER_TABLES = ("classifier_classes", "classifier_cues")
 
-def _classifier_path(folder: Folder) -> str:
-    return str(folder.location / "models" / "query_classifier")
 
-
-def _fit_classifier(source: Folder) -> PipelineModel:
-    return query_classifier.fit_classifier(source.read("query_labels").where(F.col("split") == "train"))
+def _fit_classifier(source: Folder, out: Folder) -> QueryClassifier:
+    """Train on the train split, save the model and return the saved copy."""
+    fitted = query_classifier.fit_classifier(source.read("query_labels").where(F.col("split") == "train"))
+    return QueryClassifier(*map(out.subfolder("models").write, _CLASSIFIER_TABLES, fitted))
 
 
 def train_query_classifier(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -34,8 +34,7 @@ def train_query_classifier(spark: SparkSession, source_dir: str, output_dir: str
     Stores ``query_classes`` and the report ``classifier_accuracy``, whose test row is the held-out accuracy.
     """
     source, out = Folder(spark, source_dir), Folder(spark, output_dir)
-    _fit_classifier(source).write().overwrite().save(_classifier_path(out))
-    model = PipelineModel.load(_classifier_path(out))
+    model = _fit_classifier(source, out)
     labels, searches = source.read_all("query_labels", "search_events")
     texts = kpis.non_blank_queries(searches.select("query_norm").union(labels.select("query_norm"))).distinct()
     predictions = out.write("query_classes", query_classifier.classify(model, texts))
@@ -49,10 +48,15 @@ def learned_class_mix(spark: SparkSession, source_dir: str, model_dir: str | Non
     Uses the classifier saved in the output folder ``model_dir`` of ``train_query_classifier``, or trains it anew.
     """
     source = Folder(spark, source_dir)
-    model = PipelineModel.load(_classifier_path(Folder(spark, model_dir))) if model_dir else _fit_classifier(source)
-    classified = query_classifier.classify(model, kpis.by_day(source.read("search_events")).select("day", "query_norm"))
-    classes = one_row(spark).select(F.explode(F.lit(query_classifier.classes_of(model))).alias("query_class"))
-    return query_classes.class_mix(classified.withColumnRenamed("predicted_class", "query_class"), classes)
+    if model_dir:
+        model = QueryClassifier(*Folder(spark, model_dir).subfolder("models").read_all(*_CLASSIFIER_TABLES))
+    else:
+        model = _fit_classifier(source, Folder(spark, None))
+    text_days = kpis.by_day(source.read("search_events")).groupBy("day", "query_norm")
+    text_days = materialize(text_days.agg(F.count("*").alias("queries")))
+    predictions = query_classifier.classify(model, text_days.select("query_norm").distinct())
+    classified = text_days.join(predictions.withColumnRenamed("predicted_class", "query_class"), "query_norm")
+    return query_classes.class_mix(classified, model.classes)
 
 
 def _distinct_scored_searches(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -95,25 +99,55 @@ def apply_click_model(
     return _publish_click_predictions(LogisticModel.from_table(weights), featured, Folder(spark, output_dir))
 
 
+def _of_split(rows: DataFrame, source: Folder, split: str) -> DataFrame:
+    claims = source.read("eval_queries").where(F.col("split") == split)
+    return lookup(rows, claims.select("query_id"), "query_id", "left_semi")
+
+
+def _base_candidates(source: Folder) -> DataFrame:
+    return source.read_candidates(without_stored=COMBINED_SOURCES)
+
+
+def _candidate_features(source: Folder, retrievers: Sequence[str]) -> DataFrame:
+    texts = source.read("eval_queries"), source.read_spread("corpus_docs")
+    return reranker.candidate_features(_base_candidates(source), *texts, retrievers)
+
+
+def _train_reranker(source: Folder, out: Folder) -> tuple[DataFrame, DataFrame]:
+    """Save the weights, and return them with the stored features of all candidates."""
+    retrievers = reranker.source_names(_base_candidates(source))
+    featured = materialize(_candidate_features(source, retrievers))
+    model = reranker.fit_reranker(_of_split(featured, source, "train"), source.read("qrels"), retrievers)
+    return out.subfolder("models").write("reranker_weights", model.as_table(source.spark)), featured
+
+
+def train_reranker(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Learn from the train split how to combine the retrievers, and save and return the weights."""
+    return _train_reranker(Folder(spark, source_dir), Folder(spark, output_dir))[0]
+
+
+def apply_reranker(
+    spark: SparkSession, source_dir: str, output_dir: str | None = None, *, model_dir: str, topk: int = 10
+) -> DataFrame:
+    """Store every claim's "reranked" ``candidates``, without labels, by the weights that ``model_dir`` holds."""
+    source = Folder(spark, source_dir)
+    model = LogisticModel.from_table(Folder(spark, model_dir).subfolder("models").read("reranker_weights"))
+    featured = _candidate_features(source, reranker.sources_of(model))
+    lists = reranker.rerank(model, lookup(featured, source.read("eval_queries"), "query_id", "left_semi"), topk)
+    return Folder(spark, output_dir).built_on(source).write_candidates(RERANKED, lists)
+
+
 def learned_reranker(spark: SparkSession, source_dir: str, output_dir: str | None = None, topk: int = 10) -> DataFrame:
-    """Learn from the train split how to combine the retrievers, and rerank the candidates of the test split.
+    """As ``train_reranker``, and rerank the candidates of the test split to see what that gains.
 
     The report ``reranker_quality`` sets the new lists beside each retriever's, on the test claims.
     """
     source, out = Folder(spark, source_dir), Folder(spark, output_dir)
-    candidates, qrels, queries = source.read_all("candidate_runs", "qrels", "eval_queries")
-
-    def of_split(rows: DataFrame, split: str) -> DataFrame:
-        return lookup(rows, queries.where(F.col("split") == split).select("query_id"), "query_id", "left_semi")
-
-    sources = reranker.source_names(candidates)
-    featured = materialize(reranker.candidate_features(candidates, queries, source.read_spread("corpus_docs"), sources))
-    model = reranker.fit_reranker(of_split(featured, "train"), qrels, sources)
-    out.subfolder("models").write("reranker_weights", model.as_table(spark))
-
-    lists = out.write("reranked", reranker.rerank(model, of_split(featured, "test"), topk))
-    contestants = candidates.unionByName(lists.drop("score").withColumn("source", F.lit("(reranked)")))
-    quality = evaluation.summarize_systems(contestants, of_split(qrels, "test"), [topk])
+    weights, featured = _train_reranker(source, out)
+    lists = reranker.rerank(LogisticModel.from_table(weights), _of_split(featured, source, "test"), topk)
+    lists = out.write("reranked", lists)
+    contestants = _base_candidates(source).unionByName(lists.drop("score").withColumn("source", F.lit("(reranked)")))
+    quality = evaluation.summarize_systems(contestants, _of_split(source.read("qrels"), source, "test"), [topk])
     out.export("reranker_quality", quality, [F.desc("avg_mrr")], single_file=True)
     return lists
 
@@ -121,7 +155,7 @@ def learned_reranker(spark: SparkSession, source_dir: str, output_dir: str | Non
 def query_topic_discovery(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
     """Group all queries into topics by their words and clicked pages, and show which topics cost clicks and when.
 
-    Stores each text's topic in ``query_topics`` and each topic's part in each day's CTR in ``topic_days``.
+    Stores each text's topic and need in ``query_topics`` and each topic's part in each day's CTR in ``topic_days``.
     """
     searches, clicked = read_log(spark, source_dir)
     out = Folder(spark, output_dir)

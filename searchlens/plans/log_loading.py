@@ -12,7 +12,7 @@ from searchlens.operators import clicks, ingest, kpis, sessions
 from searchlens.operators.joins import stack
 from searchlens.sources.journal import Journal, delivery_key
 from searchlens.sources.schemas import CORRECTED_CLICKS
-from searchlens.sources.scratch import materialize
+from searchlens.sources.scratch import Workspace, materialize
 from searchlens.sources.tables import Folder, Table, report_count
 
 
@@ -36,9 +36,11 @@ def ingest_query_log(
     Returns the two stored tables joined: one row per click, and one per search without a click.
     """
     out = Folder(spark, output_dir)
-    records = ingest.number_records(Folder(spark, source_dir).read("query_log"), limit=limit)
-    searches = out.write("search_events", ingest.search_rows(records))
-    clicked = out.write("click_events", ingest.click_rows(records))
+    with Workspace(spark) as work:
+        log = Folder(spark, source_dir).read("query_log")
+        records = ingest.number_records(log, limit=limit, store=work.materialize)
+        searches = out.write("search_events", ingest.search_rows(records))
+        clicked = out.write("click_events", ingest.click_rows(records))
     clicked = clicked.select("event_id", F.lit(True).alias("is_click"), "doc_id", "rank")
     return searches.join(clicked, "event_id", "left").fillna(False, ["is_click"])
 
@@ -68,6 +70,21 @@ def _reserve_ids(deliveries: Journal, key: str, tables: Sequence[Table]) -> int:
     return deliveries.details(key)["after_id"]
 
 
+def append_delivery(searches: Table, clicked: Table, delivery: DataFrame, delivery_id: str | None = None) -> int:
+    """Append a delivery's records to both tables unless that has been done, and return the id after which they come."""
+    key = delivery_key(delivery, delivery_id)
+    deliveries = Journal(searches.location / "_deliveries")
+    if not deliveries.is_finished(key):
+        after_id = _reserve_ids(deliveries, key, [searches, clicked])
+        with Workspace(delivery.sparkSession) as work:
+            records = ingest.number_records(delivery, after_id=after_id, store=work.materialize)
+            for table, rows in ((searches, ingest.search_rows(records)), (clicked, ingest.click_rows(records))):
+                present = table.read().where(F.col("event_id") > after_id).select(*rows.columns)
+                table.write(rows if present.isEmpty() else rows.exceptAll(present), mode="append")
+        deliveries.finish(key)
+    return deliveries.details(key)["after_id"]
+
+
 def append_log_delivery(
     spark: SparkSession, source_dir: str, output_dir: str | None = None, delivery_id: str | None = None
 ) -> DataFrame:
@@ -79,16 +96,7 @@ def append_log_delivery(
     source, out = Folder(spark, source_dir), Folder(spark, output_dir)
     searches = out.working_copy("search_events", source)
     clicked = out.working_copy("click_events", source, CORRECTED_CLICKS)
-    delivery = source.read("query_log")
-    key = delivery_key(delivery, delivery_id)
-    deliveries = Journal(searches.location / "_deliveries")
-    if not deliveries.is_finished(key):
-        after_id = _reserve_ids(deliveries, key, [searches, clicked])
-        records = ingest.number_records(delivery, after_id=after_id)
-        for table, rows in ((searches, ingest.search_rows(records)), (clicked, ingest.click_rows(records))):
-            present = table.read().where(F.col("event_id") > after_id).select(*rows.columns)
-            table.write(rows if present.isEmpty() else rows.exceptAll(present), mode="append")
-        deliveries.finish(key)
+    append_delivery(searches, clicked, source.read("query_log"), delivery_id)
     return clicks.with_click_counts(searches.read(), clicked.read())
 
 
@@ -123,6 +131,17 @@ def extend_sessions(
     return change_log.read(key).withColumn("n_stored_sessions", n_stored).drop("absorbed")
 
 
+def merge_backfill(table: Table, backfill: DataFrame) -> None:
+    """Replace the clicks of the searches for which ``backfill`` has a newer delivery than the table."""
+    blocks = table.partitions_of(backfill)
+    stored = table.read_partitions(blocks)
+    deliveries = materialize(clicks.newer_deliveries(stored, backfill))
+    report_count("click rows removed", lambda: clicks.clicks_of(deliveries, stored))
+    report_count("click rows added", lambda: deliveries)
+    if not deliveries.isEmpty():
+        table.rewrite(blocks, clicks.replace_clicks(stored, deliveries))
+
+
 def merge_click_backfill(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
     """Correct the stored ``click_events`` with ``click_backfill``, and return the corrected table.
 
@@ -131,14 +150,7 @@ def merge_click_backfill(spark: SparkSession, source_dir: str, output_dir: str |
     """
     source = Folder(spark, source_dir)
     table = Folder(spark, output_dir).working_copy("click_events", source, CORRECTED_CLICKS)
-    backfill = source.read("click_backfill")
-    blocks = table.partitions_of(backfill)
-    stored = table.read_partitions(blocks)
-    deliveries = materialize(clicks.newer_deliveries(stored, backfill))
-    report_count("click rows removed", lambda: clicks.clicks_of(deliveries, stored))
-    report_count("click rows added", lambda: deliveries)
-    if not deliveries.isEmpty():
-        table.rewrite(blocks, clicks.replace_clicks(stored, deliveries))
+    merge_backfill(table, source.read("click_backfill"))
     return table.read()
 
 

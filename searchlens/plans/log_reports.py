@@ -2,13 +2,40 @@
 
 from __future__ import annotations
 
+from typing import NamedTuple
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from searchlens.operators import clicks, kpis, sessions
 from searchlens.operators.kpis import MIN_QUERY_COUNT
 from searchlens.operators.sessions import GAP_MINUTES
-from searchlens.sources.tables import Folder
+from searchlens.sources.schemas import SCORED_SESSIONS
+from searchlens.sources.tables import BY_ID_BLOCK, Folder, Table, by_week
+
+
+class SessionTables(NamedTuple):
+    """The lasting tables behind the reports: scored and sessionized searches, click features and session metrics."""
+
+    searches: Table
+    features: Table
+    sessions: Table
+
+    @classmethod
+    def of(cls, folder: Folder, partitioned: bool = False) -> SessionTables:
+        """Tables that are going to be corrected are ``partitioned``. Reading is the same either way."""
+        layouts = [
+            ("search_events_sess", SCORED_SESSIONS, by_week("ts")),
+            ("query_click_features", None, BY_ID_BLOCK),
+            ("session_metrics", None, by_week("session_start")),
+        ]
+        return cls(*[folder.table(name, schema, parts if partitioned else None) for name, schema, parts in layouts])
+
+    def rebuild(self, searches: DataFrame, clicked: DataFrame, gap_minutes: int) -> None:
+        """Replace all three from one sessionizing and one join with the clicks."""
+        self.searches.write(clicks.click_scorer(searches, clicked)(sessions.sessionize(searches, gap_minutes)))
+        self.features.write(self.searches.read().select(*self.features.schema.names).distinct())
+        self.sessions.write(sessions.describe_sessions(self.searches.read()))
 
 
 def read_log(spark: SparkSession, source_dir: str) -> list[DataFrame]:
@@ -72,25 +99,29 @@ def top_bad_queries(
 def store_sessions(
     spark: SparkSession, source_dir: str, output_dir: str | None = None, gap_minutes: int = GAP_MINUTES
 ) -> DataFrame:
-    """Replace ``search_events_sess``, and offer the views ``query_click_features`` and ``session_metrics`` to SQL."""
-    searches, clicked = read_log(spark, source_dir)
-    stored = Folder(spark, output_dir).write("search_events_sess", sessions.sessionize(searches, gap_minutes))
-    clicks.click_features(searches, clicked).createOrReplaceTempView("query_click_features")
-    sessions.describe_sessions(clicks.with_clicks(stored, clicked)).createOrReplaceTempView("session_metrics")
-    return stored
+    """Replace ``search_events_sess``, ``query_click_features`` and ``session_metrics``, and return the first."""
+    tables = SessionTables.of(Folder(spark, output_dir))
+    tables.rebuild(*read_log(spark, source_dir), gap_minutes)
+    tables.features.read().createOrReplaceTempView("query_click_features")
+    tables.sessions.read().createOrReplaceTempView("session_metrics")
+    return tables.searches.read()
 
 
 def publish_log_reports(
     spark: SparkSession,
     source_dir: str,
     output_dir: str | None = None,
-    gap_minutes: int = GAP_MINUTES,
     min_count: int = MIN_QUERY_COUNT,
+    single_file: bool = False,
 ) -> DataFrame:
-    """Write the reports ``per_query_all`` and ``daily_kpis``, and return the daily one."""
-    out, scored = Folder(spark, output_dir), read_scored(spark, source_dir)
-    out.export("per_query_all", kpis.per_query_metrics(scored, min_count))
-    return out.publish("daily_kpis", kpis.daily_kpis(scored, gap_minutes), [F.asc_nulls_last("day")], single_file=True)
+    """Write ``per_query_all`` and ``daily_kpis`` from the tables of ``store_sessions``, and return the daily report.
+
+    The daily CSV is always one file, the per-query one only with ``single_file``.
+    """
+    tables, out = SessionTables.of(Folder(spark, source_dir)), Folder(spark, output_dir)
+    out.publish("per_query_all", kpis.per_query_metrics(tables.searches.read(), min_count), single_file=single_file)
+    days = kpis.daily_report(tables.searches.read(), tables.sessions.read())
+    return out.publish("daily_kpis", days, [F.asc_nulls_last("day")], single_file=True)
 
 
 def build_search_metrics(
@@ -99,8 +130,9 @@ def build_search_metrics(
     output_dir: str | None = None,
     gap_minutes: int = GAP_MINUTES,
     min_count: int = MIN_QUERY_COUNT,
+    single_file: bool = False,
 ) -> DataFrame:
     """Turn stored searches and clicks into sessions and the daily and per-query reports; return the daily report."""
     output_dir = Folder(spark, output_dir).path
     store_sessions(spark, source_dir, output_dir, gap_minutes)
-    return publish_log_reports(spark, source_dir, output_dir, gap_minutes, min_count)
+    return publish_log_reports(spark, output_dir, output_dir, min_count, single_file)

@@ -17,9 +17,13 @@ def _pool_inputs(spark: SparkSession, source_dir: str, retriever: str) -> list[D
     return [*source.read_all("eval_queries", "qrels"), read_run(source, retriever)]
 
 
-def fuse_candidate_runs(spark: SparkSession, source_dir: str, topk: int = POOL_SIZE) -> DataFrame:
-    """Merge all retrievers into one candidate list per claim, without labels, so that pools favour none of them."""
-    return pooling.fuse_runs(Folder(spark, source_dir).read("candidate_runs"), topk)
+def fuse_candidate_runs(
+    spark: SparkSession, source_dir: str, output_dir: str | None = None, topk: int = POOL_SIZE
+) -> DataFrame:
+    """Merge all retrievers into the ``candidates`` of source "fused", without labels, so that pools favour none."""
+    source = Folder(spark, source_dir)
+    fused = pooling.fuse_runs(source.read_candidates(without_stored=pooling.COMBINED_SOURCES), topk)
+    return Folder(spark, output_dir).built_on(source).write_candidates(pooling.FUSED, fused)
 
 
 def positive_slots(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -73,8 +77,9 @@ def build_judge_set(
     pool_size: int = POOL_SIZE,
 ) -> DataFrame:
     """Store every claim's pool and the item table that a judge reads, and return the pools."""
-    collection = Folder(spark, source_dir).read_all("eval_queries", "corpus_docs", "qrels")
-    return store_pools(judge_set(spark, source_dir, retriever, pool_size), *collection, Folder(spark, output_dir))
+    source = Folder(spark, source_dir)
+    collection, out = source.read_all("eval_queries", "corpus_docs", "qrels"), Folder(spark, output_dir)
+    return store_pools(judge_set(spark, source_dir, retriever, pool_size), *collection, out.built_on(source))
 
 
 def deepen_judge_pools(

@@ -12,7 +12,9 @@ from searchlens.operators import bm25, evaluation, indexing
 from searchlens.operators.bm25 import K1, B
 from searchlens.operators.indexing import DOCUMENT_FIELDS, UNSTEMMED, Analyzer, TextIndex
 from searchlens.sources.formats import no_rows, one_row
+from searchlens.sources.scratch import Workspace, materialize
 from searchlens.sources.tables import Folder
+from searchlens.streaming.growing_index import GrowingIndex
 
 
 def _read_texts(spark: SparkSession, source_dir: str) -> tuple[DataFrame, DataFrame]:
@@ -41,13 +43,18 @@ def save_index(docs: DataFrame, out: Folder, analyzer: Analyzer = Analyzer()) ->
         out.write("index_stats", no_rows(out.spark, "n_docs BIGINT"))
 
     def keep(name: str, rows: DataFrame) -> DataFrame:
+        if name == "postings":
+            rows = indexing.in_term_order(rows)
         return out.write(f"index_{name}", _with_settings(rows, analyzer) if name == "stats" else rows)
 
-    return indexing.index_tokenized(indexing.tokenize_corpus(docs, analyzer), analyzer, keep=keep)
+    with Workspace(out.spark) as work:
+        return indexing.index_tokenized(work.materialize(indexing.with_tokens(docs, analyzer)), analyzer, keep=keep)
 
 
 def load_index(folder: Folder) -> TextIndex:
-    """The index that ``save_index`` stored in a folder."""
+    """The index that ``save_index`` stored in a folder, or else the one that a stream is growing there."""
+    if not folder.table("index_stats").location.exists() and (growing := GrowingIndex.stored_in(folder)):
+        return growing.read()
     stats = folder.read("index_stats")
     settings = stats.first()
     if settings is None:
@@ -82,7 +89,7 @@ def build_text_index(
 
 
 def search_index(spark: SparkSession, source_dir: str, index_dir: str, topk: int = 10) -> DataFrame:
-    """The best matches of every claim in an index that ``build_text_index`` has stored, with their scores."""
+    """The best matches of every claim in an index that ``build_text_index`` or a stream has stored, with their scores."""
     queries = Folder(spark, source_dir).read("eval_queries")
     return bm25.bm25_ranker(load_index(Folder(spark, index_dir)), queries).top(topk)
 
@@ -104,14 +111,35 @@ def bm25_top_scores(spark: SparkSession, source_dir: str, stem: bool = False, to
 
 
 def store_candidates(docs: DataFrame, queries: DataFrame, out: Folder, topk: int) -> DataFrame:
-    return out.write("candidates", bm25.retrieve(save_index(docs, out), queries, topk))
+    return out.write_candidates("bm25", bm25.retrieve(save_index(docs, out), queries, topk))
 
 
 def build_bm25_candidates(
     spark: SparkSession, source_dir: str, output_dir: str | None = None, topk: int = 10
 ) -> DataFrame:
-    """Rebuild the stemmed index and replace ``candidates`` with the ``topk`` best BM25 matches of every claim."""
-    return store_candidates(*_read_texts(spark, source_dir), Folder(spark, output_dir), topk)
+    """Rebuild the stemmed index and store the ``topk`` best matches of every claim as the "bm25" ``candidates``."""
+    out = Folder(spark, output_dir).built_on(Folder(spark, source_dir))
+    return store_candidates(*_read_texts(spark, source_dir), out, topk)
+
+
+def pseudo_relevance_feedback(
+    spark: SparkSession,
+    source_dir: str,
+    output_dir: str | None = None,
+    topk: int = 10,
+    n_terms: int = 10,
+    feedback_weight: float = 0.5,
+    index_dir: str | None = None,
+) -> DataFrame:
+    """Search again with the main terms of each claim's best matches, to find documents that share few of its words.
+
+    The lists become the "feedback" ``candidates``. The corpus is indexed anew unless ``index_dir`` holds an index.
+    """
+    docs, queries = _read_texts(spark, source_dir)
+    index = load_index(Folder(spark, index_dir)) if index_dir else indexing.build_text_index(docs)
+    lists = materialize(bm25.retrieve_with_feedback(index, queries, topk, n_terms, feedback_weight))
+    Folder(spark, output_dir).built_on(Folder(spark, source_dir)).write_candidates("feedback", lists)
+    return lists
 
 
 def bm25_parameter_sweep(

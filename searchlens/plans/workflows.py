@@ -13,14 +13,18 @@ from pyspark.sql import DataFrame, SparkSession
 
 from searchlens.operators import judges, pooling, review
 from searchlens.operators.evaluation import CUTOFF
+from searchlens.operators.joins import lookup
+from searchlens.operators.judging import TEXT_CHARS
 from searchlens.operators.kpis import MIN_QUERY_COUNT
+from searchlens.operators.labels import PAIR
 from searchlens.operators.sessions import GAP_MINUTES
 from searchlens.plans.collection import load_eval_collection
-from searchlens.plans.evaluation import store_evaluation
-from searchlens.plans.judging import CALLS_PER_SAVE, DEFAULT_PROMPT_VERSION, judge_and_store, open_picks
+from searchlens.plans.evaluation import read_run, store_evaluation
+from searchlens.plans.judging import CALLS_PER_SAVE, DEFAULT_PROMPT_VERSION, judge_and_store, open_picks, template_for
+from searchlens.plans.learning import apply_reranker, train_reranker
 from searchlens.plans.log_loading import ingest_query_log
 from searchlens.plans.log_reports import publish_log_reports, store_sessions
-from searchlens.plans.pooling import store_pools
+from searchlens.plans.pooling import build_judge_set, store_pools
 from searchlens.plans.retrieval import store_candidates
 from searchlens.plans.review import publish_missed_positives
 from searchlens.sources.endpoint import generate_endpoint
@@ -49,6 +53,7 @@ def query_log_to_reports(
     limit: int | None = None,
     gap_minutes: int = GAP_MINUTES,
     min_count: int = MIN_QUERY_COUNT,
+    single_file: bool = False,
     stages: Sequence[str] = (),
 ) -> DataFrame:
     """From the raw log to the daily and per-query reports. Stages: ingest, sessions, reports."""
@@ -56,7 +61,7 @@ def query_log_to_reports(
     all_stages = {
         "ingest": lambda: ingest_query_log(spark, source_dir, out, limit),
         "sessions": lambda: store_sessions(spark, out, out, gap_minutes),
-        "reports": lambda: publish_log_reports(spark, out, out, gap_minutes, min_count),
+        "reports": lambda: publish_log_reports(spark, out, out, min_count, single_file),
     }
     return _run(all_stages, stages)
 
@@ -75,12 +80,16 @@ def collection_to_retrieval_summary(
     split: str = "test",
     file_format: str = "parquet",
     k: int = CUTOFF,
+    single_file: bool = False,
     stages: Sequence[str] = (),
 ) -> DataFrame:
     """From a test collection to BM25's mean recall and reciprocal rank on one split. Stages: load, rank, evaluate."""
     out = Folder(spark, output_dir)
-    evaluate = {"evaluate": lambda: store_evaluation(out.read("candidates"), out.read("qrels"), out, k)[1]}
-    return _run(_load_and_rank(source_dir, out, split, file_format, k) | evaluate, stages)
+
+    def evaluate() -> DataFrame:
+        return store_evaluation(read_run(out, "bm25"), out.read("qrels"), out, k, single_file)[1]
+
+    return _run(_load_and_rank(source_dir, out, split, file_format, k) | {"evaluate": evaluate}, stages)
 
 
 def collection_to_judge_outcomes(
@@ -94,6 +103,7 @@ def collection_to_judge_outcomes(
     url: str | None = None,
     model: str = "stand-in",
     prompt_v: str = DEFAULT_PROMPT_VERSION,
+    template: str | None = None,
     stages: Sequence[str] = (),
 ) -> DataFrame:
     """From a test collection to who chose each pooled document. Stages: load, rank, pool, judge, review.
@@ -101,11 +111,11 @@ def collection_to_judge_outcomes(
     The judge is ``model`` behind the endpoint at ``url``; without one, a stand-in makes this a dry run. A
     ``shuffle_seed`` puts each pool in random order instead of positives first.
     """
-    out = Folder(spark, output_dir)
+    out, template = Folder(spark, output_dir), template_for(prompt_v, template)
 
     def pool() -> DataFrame:
-        queries, docs, qrels, candidates = out.read_all("queries", "docs", "qrels", "candidates")
-        pools = pooling.judge_set(queries, qrels, candidates, pool_size)
+        queries, docs, qrels = out.read_all("queries", "docs", "qrels")
+        pools = pooling.judge_set(queries, qrels, read_run(out, "bm25"), pool_size)
         if shuffle_seed is not None:
             pools = pooling.shuffle_slots(pools, shuffle_seed).select(*pools.columns)
         return store_pools(pools, queries, docs, qrels, out)
@@ -114,7 +124,7 @@ def collection_to_judge_outcomes(
         who = judges.model_judge(generate_endpoint(url, model)) if url else judges.stand_in_judge
         waves = CALLS_PER_SAVE if url else None
         items = out.read("judge_items")
-        return judge_and_store(items, who, open_picks(out), out, model, prompt_v, calls_per_save=waves)
+        return judge_and_store(items, who, open_picks(out), out, model, prompt_v, TEXT_CHARS, template, waves).picks
 
     def compare() -> DataFrame:
         picks, qrels, queries, docs = out.read_all("judge_picks", "qrels", "queries", "docs")
@@ -124,3 +134,31 @@ def collection_to_judge_outcomes(
 
     later = {"pool": pool, "judge": judge, "review": compare}
     return _run(_load_and_rank(source_dir, out, split, file_format, pool_size) | later, stages)
+
+
+def reranker_to_judge_pools(
+    spark: SparkSession,
+    source_dir: str,
+    output_dir: str | None = None,
+    pool_size: int = pooling.POOL_SIZE,
+    retriever: str = pooling.RERANKED,
+    stages: Sequence[str] = (),
+) -> DataFrame:
+    """From several retrievers' lists to judging pools filled by a learned reranker. Stages: train, rank, pool.
+
+    Each slot comes with its document's ``rank`` in the lists that filled the pools. With another ``retriever``, such as
+    "fused", the pool stage takes those lists instead.
+    """
+    out = Folder(spark, output_dir).built_on(Folder(spark, source_dir))
+
+    def pool() -> DataFrame:
+        pools = build_judge_set(spark, out.path, out.path, retriever, pool_size)
+        ranked = lookup(pools, read_run(out, retriever).drop("source"), PAIR)
+        return ranked.select("query_id", "slot", "doc_id", "source", "rank")
+
+    all_stages = {
+        "train": lambda: train_reranker(spark, source_dir, out.path),
+        "rank": lambda: apply_reranker(spark, source_dir, out.path, model_dir=out.path, topk=pool_size),
+        "pool": pool,
+    }
+    return _run(all_stages, stages)

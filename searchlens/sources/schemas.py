@@ -2,6 +2,7 @@
 
 _SEARCH = "event_id BIGINT, user_id STRING, query_id STRING, query_norm STRING, query_orig STRING, ts TIMESTAMP_NTZ"
 _CLICK = "event_id BIGINT, user_id STRING, query_id STRING, doc_id STRING, rank INT"
+_CLICK_FEATURES = "best_click_rank INT, has_click INT, rr DOUBLE"
 _DOCUMENT = "doc_id STRING, title STRING, text STRING"
 _CANDIDATE = "query_id STRING, doc_id STRING, rank INT, source STRING"
 _POOL_SLOT = "query_id STRING, doc_id STRING, slot INT, source STRING"
@@ -15,6 +16,11 @@ SCHEMAS = {
     "search_events": _SEARCH,
     "search_events_sess": f"{_SEARCH}, sess_num STRING, session_id STRING",
     "click_events": _CLICK,
+    "query_click_features": f"event_id BIGINT, {_CLICK_FEATURES}",
+    "session_metrics": (
+        "session_id STRING, n_queries BIGINT, n_distinct_queries BIGINT, no_click_session INT, "
+        "possible_reformulation INT, session_start TIMESTAMP_NTZ"
+    ),
     "click_backfill": f"{_CLICK}, sent_at TIMESTAMP_NTZ",
     "sessions": "user_id STRING, session_start TIMESTAMP_NTZ, session_end TIMESTAMP_NTZ, n_searches BIGINT",
     "daily_query_kpis": "day DATE, queries BIGINT, ctr DOUBLE, mrr DOUBLE",
@@ -40,11 +46,11 @@ SCHEMAS = {
 BUILT_IN_PLACE_OF = {
     "corpus_docs": "docs",
     "eval_queries": "queries",
-    "candidate_runs": "candidates",
     "judge_pools": "judge_set",
 }
 
-# Maintained copies of some tables carry one more column, which reads as null in files written without it.
+# Maintained copies of some tables carry more columns, which read as null in files written without them.
+SCORED_SESSIONS = f"{SCHEMAS['search_events_sess']}, {_CLICK_FEATURES}"
 CORRECTED_CLICKS = SCHEMAS["click_backfill"]
 FLAGGED_PICKS = f"{_PICK}, padded BOOLEAN"
 EXPANDED_QRELS = f"{SCHEMAS['qrels']}, n_models BIGINT"

@@ -4,14 +4,17 @@ from __future__ import annotations
 
 import logging
 import uuid
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
+from functools import reduce
+from urllib.parse import quote, unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from searchlens.functions.clock import week_start
+from searchlens.sources.batch_tables import StreamedPicks
 from searchlens.sources.files import Location
 from searchlens.sources.formats import check_layout, export_csv, write_table
 from searchlens.sources.journal import Journal
@@ -40,9 +43,15 @@ class Partitioning:
         return self.rule().cast("string").alias(self.column)
 
 
+def by_week(time_column: str) -> Partitioning:
+    return Partitioning("week", lambda: F.coalesce(week_start(time_column).cast("string"), F.lit("undated")))
+
+
+# Neighbouring ids share a folder, as corrections come in bursts. Wrapping around bounds the number of folders.
+BY_ID_BLOCK = Partitioning("id_block", lambda: F.pmod(F.shiftright("event_id", 26), 4096))
+
 PARTITIONINGS = {
-    # Neighbouring ids share a folder, as corrections come in bursts. Wrapping around bounds the number of folders.
-    "click_events": Partitioning("id_block", lambda: F.pmod(F.shiftright("event_id", 26), 4096)),
+    "click_events": BY_ID_BLOCK,
     "sessions": Partitioning("end_week", lambda: week_start("session_end")),
     "daily_query_kpis": Partitioning("month", lambda: F.trunc("day", "month")),
     # Run names are free text, so the folder is named by a digest and the names stay in the files.
@@ -91,9 +100,21 @@ class Table:
         """Make ``rows``, which may derive from the table itself, the whole content of the given folders."""
         self._change(rows, key or uuid.uuid4().hex, partitions)
 
-    def append_whole(self, rows: DataFrame) -> None:
+    def replace_rows(self, keys: DataFrame, same_key: Column, rows: DataFrame) -> None:
+        """Put the stored ``rows`` in place of those that match one of ``keys``, rewriting only folders that change."""
+        old, new = self.read().join(keys, same_key, "left_semi"), rows.select(*self.schema.names)
+        balance = old.withColumn("_sign", F.lit(-1)).union(new.withColumn("_sign", F.lit(1)))
+        changed = self.partitions_of(balance.groupBy(*new.columns).agg(F.sum("_sign").alias("n")).where("n != 0"))
+        if changed:
+            others = self.read_partitions(changed).join(keys, same_key, "left_anti")
+            self.rewrite(changed, others.union(new.where(self._partitioning.rule().cast("string").isin(changed))))
+
+    def append_whole(self, rows: DataFrame, key: str | None = None) -> None:
         """Append rows that the table does not hold yet and that are only valid together."""
-        self._change(rows, uuid.uuid4().hex, partitions=None)
+        self._change(rows, key or uuid.uuid4().hex, partitions=None)
+
+    def check_layout(self) -> None:
+        check_layout(self.location, self._partition_columns)
 
     def recover(self) -> None:
         """Finish a change that was staged but interrupted."""
@@ -102,7 +123,7 @@ class Table:
 
     def _change(self, rows: DataFrame, key: str, partitions: Sequence[str] | None) -> None:
         """Stage all rows before touching the table, so that a stop at any point loses nothing."""
-        check_layout(self.location, self._partition_columns)
+        self.check_layout()
         if self.changes.unfinished():
             raise RuntimeError(f"{self.location} has an interrupted change; recover it first")
         write_table(rows.select(*self.schema.names), self._staging_path)
@@ -138,7 +159,8 @@ class Table:
 class Folder:
     """Tables stored as ``NAME.parquet`` and reports stored as ``NAME.csv`` under one path.
 
-    Without a path, a scratch folder is used, which lasts until the application ends.
+    Without a path, a scratch folder is used, which lasts until the application ends. A folder that is ``built_on``
+    another one reads from there the tables that it lacks.
     """
 
     def __init__(self, spark: SparkSession, path: str | None):
@@ -152,28 +174,80 @@ class Folder:
     def subfolder(self, name: str) -> Folder:
         return Folder(self.spark, str(self.location / name))
 
-    def table(self, name: str, schema: StructType | str | None = None) -> Table:
-        return Table(self.location / f"{name}.parquet", schema or SCHEMAS.get(name), PARTITIONINGS.get(name))
-
-    def _input(self, name: str) -> Table:
-        """The table of that name, or else the one that a job has built here in its place."""
-        table = self.table(name)
-        if name in BUILT_IN_PLACE_OF and not table.location.exists():
-            built = self.table(BUILT_IN_PLACE_OF[name], table.schema)
-            return built if built.location.exists() else table
-        return table
-
-    def read(self, name: str) -> DataFrame:
-        return self._input(name).read()
+    def is_same_as(self, other: Folder) -> bool:
+        return self.location.qualified() == other.location.qualified()
+
+    def built_on(self, source: Folder) -> Folder:
+        """Note that this folder's results belong to the tables of ``source``, so that later jobs need only this one."""
+        if not self.is_same_as(source) and not ((base := self._base()) and base.is_same_as(source)):
+            notes = self.location / "_built_on"
+            (notes / f"{len(list(notes.child_names())):06}.json").create_json(unquote(source.location.qualified()))
+        return self
+
+    def _base(self) -> Folder | None:
+        notes = self.location / "_built_on"
+        latest = max((name for name in notes.child_names() if name.endswith(".json")), default=None)
+        return Folder(self.spark, (notes / latest).read_json()) if latest else None
+
+    def _with_bases(self) -> Iterator[Folder]:
+        folder, seen = self, set()
+        while folder and folder.path not in seen:
+            yield folder
+            seen.add(folder.path)
+            folder = folder._base()
+
+    def table(
+        self, name: str, schema: StructType | str | None = None, partitioning: Partitioning | None = None
+    ) -> Table:
+        location = self.location / f"{name}.parquet"
+        return Table(location, schema or SCHEMAS.get(name), partitioning or PARTITIONINGS.get(name))
+
+    def find(self, name: str, schema: str | None = None) -> DataFrame | None:
+        """The nearest table of that name, or the one that a job or a stream has built in its place."""
+        for folder in self._with_bases():
+            for stored_name in filter(None, (name, BUILT_IN_PLACE_OF.get(name))):
+                if (table := folder.table(stored_name, schema or SCHEMAS.get(name))).location.exists():
+                    return table.read()
+            if name == "judge_picks" and (streamed := StreamedPicks(folder.location)).exists():
+                return streamed.read().select(*table.schema.names)
+        return None
+
+    def read(self, name: str, schema: str | None = None) -> DataFrame:
+        if name == "candidate_runs":
+            return self.read_candidates()
+        rows = self.find(name, schema)
+        return self.table(name, schema).read() if rows is None else rows
+
+    def read_candidates(self, without_stored: Sequence[str] = ()) -> DataFrame:
+        """The lists of ``candidate_runs`` and those that jobs have stored, which prevail over others of their name."""
+        stored = {}
+        for folder in self._with_bases():
+            for lists in (folder.location / "candidates.parquet").complete_children("list=*"):
+                stored.setdefault(unquote(lists.name.removeprefix("list=")), Table(lists, SCHEMAS["candidates"]))
+        stored = {source: table.read() for source, table in stored.items() if source not in without_stored}
+        outside = self.find("candidate_runs")
+        if not stored:
+            return self.table("candidate_runs").read() if outside is None else outside
+        others = [] if outside is None else [outside.where(~F.col("source").isin(list(stored)))]
+        return reduce(DataFrame.union, [*others, *stored.values()])
+
+    def write_candidates(self, source: str, lists: DataFrame) -> DataFrame:
+        """Replace the ranked lists of one source in ``candidates``, keeping all others, and return them as stored."""
+        whole = self.location / "candidates.parquet"
+        check_layout(whole, ["list"])
+        table = Table(whole / f"list={quote(source, safe='')}", SCHEMAS["candidates"])
+        table.write(lists.withColumn("source", F.lit(source)).select(*table.schema.names))
+        return table.read()
 
     def read_all(self, *names: str) -> list[DataFrame]:
         return [self.read(name) for name in names]
 
     def read_spread(self, name: str) -> DataFrame:
         """Read a table whose rows are costly to process. A small one in few files is first dealt out to all cores."""
-        table, cores = self._input(name), self.spark.sparkContext.defaultParallelism
-        rows = table.read()
-        if len(rows.inputFiles()) < cores and table.location.size() < cores * _CHEAP_SHUFFLE_BYTES_PER_CORE:
+        rows, cores = self.read(name), self.spark.sparkContext.defaultParallelism
+        files = rows.inputFiles()
+        sizes = (Location(self.spark, unquote(file)).size() for file in files)
+        if len(files) < cores and sum(sizes) < cores * _CHEAP_SHUFFLE_BYTES_PER_CORE:
             return rows.repartition(cores)
         return rows
 
@@ -193,8 +267,13 @@ class Folder:
         return table
 
     def working_copy(self, name: str, source: Folder, schema: str | None = None) -> Table:
-        """Open this folder's copy of a source table for changes, leaving the source as it is."""
-        return self.maintained(name, source.table(name, schema).read, schema)
+        """Open this folder's copy of a source table for changes. If this is the source, its own table is changed."""
+        table = self.table(name, schema)
+        if not (self.is_same_as(source) and table.location.exists()):
+            return self.maintained(name, lambda: source.read(name, schema), schema)
+        table.check_layout()
+        table.recover()
+        return table
 
     def export(
         self, name: str, rows: DataFrame, order_by: Sequence[Column | str] = (), single_file: bool = False

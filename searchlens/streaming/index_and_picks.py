@@ -2,89 +2,123 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from searchlens.operators import bm25, indexing, judging
-from searchlens.operators.indexing import UNSTEMMED, TextIndex
+from searchlens.functions.text import numeric_id_order
+from searchlens.operators import bm25, judging, review
+from searchlens.operators.evaluation import CUTOFF
+from searchlens.operators.indexing import UNSTEMMED, Analyzer
 from searchlens.operators.judging import RUN
+from searchlens.operators.review import TALLIES
+from searchlens.plans.evaluation import store_evaluation
 from searchlens.plans.judge_replies import read_pool_shapes
+from searchlens.sources.batch_tables import StreamedPicks, UpsertTable
 from searchlens.sources.scratch import materialize
 from searchlens.sources.tables import Folder
-from searchlens.streaming.batch_tables import AppendTable, UpsertTable
 from searchlens.streaming.feeds import Feed, arriving, each_batch
+from searchlens.streaming.growing_index import GrowingIndex
+
+# Takes the picks that a batch adds, those that it withdraws, and the batch's number.
+PickWatcher = Callable[[DataFrame, DataFrame, int], None]
 
 
-class GrowingIndex:
-    """An unstemmed index that batches of documents are added to."""
-
-    def __init__(self, out: Folder):
-        sums = dict.fromkeys(["df", "total_tf", "n_docs", "total_dl"], F.sum)
-        self._postings = AppendTable(out, "postings", "term STRING, doc_id STRING, tf BIGINT, dl BIGINT")
-        self._lengths = AppendTable(out, "lengths", "doc_id STRING, dl BIGINT")
-        self._terms = UpsertTable(out, "terms", "term STRING, df BIGINT, total_tf BIGINT", keys=["term"], merge=sums)
-        self._corpus = UpsertTable(out, "corpus_stats", "n_docs BIGINT, total_dl BIGINT", keys=[], merge=sums)
-        self._work = out.subfolder("work")
-
-    def add(self, docs: DataFrame, batch_id: int) -> None:
-        tokenized = self._work.write("tokenized", indexing.with_tokens(docs, UNSTEMMED))
-        postings = self._postings.append(indexing.postings_of(tokenized, stem=False), batch_id)
-        lengths = self._lengths.append(tokenized.select("doc_id", "dl"), batch_id)
-        terms = postings.groupBy("term").agg(F.count("*").alias("df"), F.sum("tf").alias("total_tf"))
-        self._terms.upsert(terms, batch_id)
-        self._corpus.upsert(lengths.agg(F.count("*").alias("n_docs"), F.sum("dl").alias("total_dl")), batch_id)
-
-    def read(self) -> TextIndex:
-        """The index so far, ready to be searched with BM25."""
-        stats = self._corpus.read().select("n_docs", F.try_divide("total_dl", "n_docs").alias("avgdl"))
-        terms = self._terms.read().drop("total_tf")
-        return TextIndex(UNSTEMMED, self._postings.read(), terms, self._lengths.read(), stats)
-
-    def term_statistics(self) -> DataFrame:
-        """IDF is worked out on reading, because every new document changes it for all terms."""
-        idf = bm25.idf(F.col("df"), self._corpus.read().select("n_docs").scalar())
-        return self._terms.read().select(F.col("term").alias("token"), "df", "total_tf", idf.alias("idf"))
-
-
-def index_feed(docs: DataFrame, out: Folder) -> Feed:
-    """Add arriving documents to the ``GrowingIndex`` in the output folder."""
-    index = GrowingIndex(out)
+def index_feed(docs: DataFrame, out: Folder, analyzer: Analyzer = UNSTEMMED) -> Feed:
+    """Add arriving documents to the ``GrowingIndex`` in the output folder, which ``search_index`` can read."""
+    index = GrowingIndex(out, analyzer)
     return Feed(each_batch(docs, out, "index", index.add), index.term_statistics)
 
 
-def stream_index_terms(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
+def stream_index_terms(
+    spark: SparkSession, source_dir: str, output_dir: str | None = None, stem: bool = False
+) -> DataFrame:
     """Keep the term statistics that BM25 needs current as ``corpus_docs`` files arrive, without a rebuild."""
     out = Folder(spark, output_dir)
-    return index_feed(arriving(Folder(spark, source_dir), "corpus_docs", out), out).catch_up()
+    return index_feed(arriving(Folder(spark, source_dir), "corpus_docs", out), out, Analyzer(stem)).catch_up()
 
 
-def judge_picks_feed(replies: DataFrame, shown: DataFrame, demands: DataFrame, out: Folder) -> Feed:
-    """Keep each run's picks per claim. The answer with the highest ``reply_id`` wins, whenever it arrives.
+def stream_corpus_to_evaluation(
+    spark: SparkSession, source_dir: str, output_dir: str | None = None, k: int = CUTOFF, single_file: bool = False
+) -> DataFrame:
+    """Add the ``corpus_docs`` files that have arrived to a stemmed index, search it for every claim and score that.
 
-    A claim's picks are stored as one row, so they are replaced together, even by an answer that yields none.
+    Stores the "bm25" ``candidates`` and the reports of ``evaluate_retrieval``. Returns a row for every claim.
     """
-    claim = [*RUN, "query_id"]
-    table = UpsertTable(
-        out,
-        "judge_picks",
-        "model STRING, prompt_v STRING, query_id STRING, reply_id BIGINT, "
-        "picks ARRAY<STRUCT<slot: INT, doc_id: STRING, padded: BOOLEAN>>",
-        keys=claim,
-        merge={"reply_id": F.max, "picks": lambda picks: F.max_by(picks, "reply_id")},
+    source = Folder(spark, source_dir)
+    out, (queries, qrels) = Folder(spark, output_dir).built_on(source), source.read_all("eval_queries", "qrels")
+    stream_index_terms(spark, source_dir, out.path, stem=True)
+    ranked = materialize(bm25.bm25_ranker(GrowingIndex.stored_in(out).read(), queries).top(k))
+    scores, _ = store_evaluation(out.write_candidates("bm25", ranked), qrels, out, k, single_file)
+    lists = ranked.groupBy("query_id").agg(
+        F.count("*").alias("n_retrieved"),
+        F.min_by("doc_id", "rank").alias("top_doc_id"),
+        F.min_by("score", "rank").alias("top_score"),
     )
+    claims = queries.select("query_id").join(lists, "query_id", "left")
+    claims = claims.join(scores.drop("n_rel_retrieved", "best_rank"), "query_id", "left")
+    return claims.fillna(0, ["n_retrieved", "n_rel"])
+
+
+def judge_picks_feed(
+    replies: DataFrame, shown: DataFrame, demands: DataFrame, out: Folder, watcher: PickWatcher | None = None
+) -> Feed:
+    """Keep each run's picks per claim. The answer with the highest ``reply_id`` wins, whenever it arrives.
+
+    Batch jobs read them as the output folder's ``judge_picks``.
+    """
+    table, work, claim = StreamedPicks(out.location), out.subfolder("work"), list(StreamedPicks.CLAIM)
     shown, demands = materialize(shown), materialize(demands)
 
     def store(batch: DataFrame, batch_id: int) -> None:
-        answers = judging.latest_answers(batch)
-        picks = judging.judge_picks(judging.repaired_answers(answers, demands), shown).groupBy(*claim)
-        picks = picks.agg(F.collect_list(F.struct("slot", "doc_id", "padded")).alias("picks"))
-        table.upsert(answers.drop("response").join(picks, claim, "left"), batch_id)
+        latest = work.write("answers", judging.latest_answers(batch))
+        answers = work.write("newer_answers", table.newer(latest, batch_id))
+        picks = judging.judge_picks(judging.repaired_answers(answers, demands), shown)
+        added = table.replace(answers, picks.join(answers.drop("response"), claim), batch_id)
+        if watcher:
+            watcher(added, work.write("withdrawn_picks", table.read(before=batch_id, among=answers)), batch_id)
 
     writer = each_batch(replies, out, "judge_picks", store)
-    return Feed(writer, lambda: table.read().select(*claim, F.inline("picks"), "reply_id"))
+    return Feed(writer, lambda: table.read().select(*claim, "slot", "doc_id", "padded", "reply_id"))
 
 
 def stream_judge_picks(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
     """Turn arriving ``judge_replies`` into stored picks, a newer answer replacing the picks of an older one."""
-    source, out = Folder(spark, source_dir), Folder(spark, output_dir)
+    source = Folder(spark, source_dir)
+    out = Folder(spark, output_dir).built_on(source)
     return judge_picks_feed(arriving(source, "judge_replies", out), *read_pool_shapes(source), out).catch_up()
+
+
+def review_feed(replies: DataFrame, source: Folder, out: Folder) -> Feed:
+    """A ``judge_picks_feed`` that also keeps the table ``run_review`` current, from the picks that a batch changes."""
+    schema = ", ".join(["model STRING, prompt_v STRING", *[f"{name} BIGINT" for name in TALLIES]])
+    totals = UpsertTable(out.location, "run_totals", schema, RUN, dict.fromkeys(TALLIES, F.sum))
+    earlier, qrels, queries, docs = source.read_all("judge_picks", "qrels", "eval_queries", "corpus_docs")
+
+    def update(added: DataFrame, withdrawn: DataFrame, batch_id: int) -> None:
+        if batch_id > totals.next_batch():
+            raise RuntimeError(f"{out.path} holds picks that were not reviewed; use another output folder")
+        changes = review.claim_tallies(added, earlier, qrels, queries, docs)
+        if not withdrawn.isEmpty():
+            undone = review.claim_tallies(withdrawn, earlier, qrels, queries, docs)
+            changes = changes.union(undone.withColumns({name: -F.col(name) for name in TALLIES}))
+        totals.upsert(changes.groupBy(*RUN).agg(*[F.sum(name).alias(name) for name in TALLIES]), batch_id)
+        out.write("run_review", review.run_review(totals.read()))
+
+    picks = judge_picks_feed(replies, *read_pool_shapes(source), out, update)
+    return Feed(picks.writer, lambda: review.run_review(totals.read()))
+
+
+def stream_replies_to_review(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Follow judge runs as ``judge_replies`` arrive: their agreement, their misses and how far they repeat old trials.
+
+    Also exports all ``missed_positives`` of every run.
+    """
+    source = Folder(spark, source_dir)
+    out = Folder(spark, output_dir).built_on(source)
+    report = review_feed(arriving(source, "judge_replies", out), source, out).catch_up()
+    first_picks = review.first_pick_per_run(StreamedPicks(out.location).read())
+    missed = review.missed_positives(first_picks, *source.read_all("qrels", "eval_queries", "corpus_docs"), limit=None)
+    out.publish("missed_positives", missed, [*RUN, *numeric_id_order("query_id")])
+    return report

@@ -9,10 +9,10 @@ from searchlens.operators import anomalies, clicks, ingest, kpis, sessions
 from searchlens.operators.kpis import CLICK_TOTALS, MIN_QUERY_COUNT
 from searchlens.operators.sessions import GAP_MINUTES
 from searchlens.plans.log_reports import read_scored
+from searchlens.sources.batch_tables import AppendTable, DailyTable, UpsertTable, distinct_days
 from searchlens.sources.formats import JSON_WRITE_OPTIONS
 from searchlens.sources.schemas import SCHEMAS
 from searchlens.sources.tables import Folder
-from searchlens.streaming.batch_tables import AppendTable, UpsertTable, earliest
 from searchlens.streaming.feeds import Feed, arriving, each_batch
 from searchlens.streaming.session_store import SessionStore
 
@@ -25,20 +25,23 @@ def _record_digest() -> Column:
 
 def log_ingest_feed(records: DataFrame, out: Folder) -> Feed:
     """Append raw records to ``search_events`` and ``click_events``, dropping those that are delivered again."""
-    searches = AppendTable(out, "search_events", f"{SCHEMAS['search_events']}, digest BINARY")
-    clicked = AppendTable(out, "click_events", SCHEMAS["click_events"])
+    searches = AppendTable(out.location, "search_events", SCHEMAS["search_events"])
+    clicked = AppendTable(out.location, "click_events", SCHEMAS["click_events"])
+    digests = DailyTable(out.location, "record_digests", "digest BINARY")
 
     def store(batch: DataFrame, batch_id: int) -> None:
         distinct = batch.groupBy(*batch.drop("seq").columns).agg(F.min("seq").alias("event_id"))
         distinct = out.subfolder("work").write("distinct_records", distinct.withColumn("digest", _record_digest()))
         # A copy has the time of its original. Narrowing the history to the batch's digests keeps it out of a shuffle.
-        recent = F.col("ts").isNull() | (F.col("ts") >= earliest(distinct, "time"))
-        seen = searches.read(before=batch_id).where(recent).join(distinct, "digest", "left_semi")
-        stored = searches.append(ingest.search_rows(distinct.join(seen, "digest", "left_anti"), "digest"), batch_id)
-        clicked.append(ingest.click_rows(distinct.join(stored, "event_id", "left_semi")), batch_id)
+        day = F.to_date("time")
+        seen = digests.read(distinct_days(distinct, day), before=batch_id).join(distinct, "digest", "left_semi")
+        stored = searches.append(ingest.search_rows(distinct.join(seen, "digest", "left_anti")), batch_id)
+        new_records = distinct.join(stored, "event_id", "left_semi")
+        digests.append(new_records.select("digest", day.alias("day")), batch_id)
+        clicked.append(ingest.click_rows(new_records), batch_id)
 
     writer = each_batch(records, out, "log_ingest", store)
-    return Feed(writer, lambda: clicks.with_click_counts(searches.read().drop("digest"), clicked.read()))
+    return Feed(writer, lambda: clicks.with_click_counts(searches.read(), clicked.read()))
 
 
 def stream_log_ingest(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -49,7 +52,7 @@ def stream_log_ingest(spark: SparkSession, source_dir: str, output_dir: str | No
 
 def daily_query_kpis_feed(records: DataFrame, out: Folder) -> Feed:
     """Keep each day's volume, CTR and MRR current. A late record corrects its own day."""
-    days = UpsertTable(out, "daily_query_kpis", SCHEMAS["daily_query_kpis"], keys=["day"])
+    days = UpsertTable(out.location, "daily_query_kpis", SCHEMAS["daily_query_kpis"], keys=["day"])
     changed = kpis.daily_query_kpis(clicks.scored_records(records.where(F.col("time").isNotNull())))
     return Feed(each_batch(changed, out, "daily_query_kpis", days.upsert), days.read)
 
@@ -81,7 +84,7 @@ def click_features_feed(searches: DataFrame, clicked: DataFrame, out: Folder) ->
     All three facts merge by minimum or maximum, so both streams update one row per id and nothing waits in a join.
     """
     features = UpsertTable(
-        out,
+        out.location,
         "click_features",
         "event_id BIGINT, searched BOOLEAN, best_click_rank INT, has_click INT",
         keys=["event_id"],
@@ -108,7 +111,7 @@ def outage_alerts_feed(records: DataFrame, history: DataFrame, out: Folder) -> F
     """Keep each hour's CTR beside the usual one of the scored ``history``. Late clicks withdraw an alert."""
     usual = out.maintained("usual_hourly_ctr", lambda: anomalies.usual_hourly_ctr(history))
     schema = "hour_start TIMESTAMP_NTZ, n_searches BIGINT, ctr DOUBLE, usual_ctr DOUBLE, alert BOOLEAN"
-    hours = UpsertTable(out, "hourly_alerts", schema, keys=["hour_start"])
+    hours = UpsertTable(out.location, "hourly_alerts", schema, keys=["hour_start"])
     changed = anomalies.outage_alerts(anomalies.hourly_ctr(clicks.scored_records(records)), usual.read())
     return Feed(each_batch(changed, out, "hourly_alerts", hours.upsert), hours.read)
 
@@ -123,7 +126,7 @@ def stream_click_outage_alerts(spark: SparkSession, source_dir: str, output_dir:
 def query_metrics_feed(records: DataFrame, history: DataFrame, out: Folder, min_count: int = MIN_QUERY_COUNT) -> Feed:
     """Keep totals for every query text, starting from the scored ``history``, since any text may reach the report."""
     schema = "query_norm STRING, n_counted BIGINT, n_clicked BIGINT, n_ranked BIGINT, rr_sum DOUBLE"
-    totals = UpsertTable(out, "query_totals", schema, keys=["query_norm"], merge=dict.fromkeys(CLICK_TOTALS, F.sum))
+    totals = UpsertTable(out.location, "query_totals", schema, ["query_norm"], dict.fromkeys(CLICK_TOTALS, F.sum))
 
     def per_text(scored: DataFrame) -> DataFrame:
         return kpis.non_blank_queries(scored).groupBy("query_norm").agg(*kpis.click_totals())

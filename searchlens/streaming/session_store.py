@@ -8,35 +8,48 @@ from pyspark.sql import functions as F
 from searchlens.functions.clock import minutes, time_cell
 from searchlens.operators import sessions
 from searchlens.operators.joins import lookup, stack
+from searchlens.sources.batch_tables import DailyTable, distinct_days
 from searchlens.sources.tables import Folder
-from searchlens.streaming.batch_tables import AppendTable, UpsertTable, earliest
 
 _BOUNDS = ["user_id", "session_start", "session_end"]
+_VALUES = ["n_queries", "n_distinct_queries", "has_click", "superseded"]
 _SCHEMA = (
     "user_id STRING, session_start TIMESTAMP_NTZ, session_end TIMESTAMP_NTZ, n_queries BIGINT, "
     "n_distinct_queries BIGINT, has_click INT, superseded BOOLEAN"
 )
 
 
+def _each_day(first: Column | str, last: Column | str) -> Column:
+    return F.explode(F.sequence(F.to_date(first), F.to_date(last)))
+
+
+def _current(versions: DataFrame) -> DataFrame:
+    latest = versions.groupBy(*_BOUNDS).agg(*[F.max_by(name, "batch_id").alias(name) for name in _VALUES])
+    return latest.where(~F.col("superseded")).drop("superseded")
+
+
 class SessionStore:
     """Sessions keyed by their bounds. One that grows or is joined to another is marked as superseded.
 
+    A session is filed under every day that it covers, so a batch reads only the days within reach of its searches.
     Distinct queries cannot be added up, so each cell's texts are kept and recounted for the sessions that change.
     """
 
     def __init__(self, out: Folder, gap_minutes: int):
         self._gap_minutes = gap_minutes
-        self._sessions = UpsertTable(out, "sessions", _SCHEMA, keys=_BOUNDS)
-        self._texts = AppendTable(out, "session_texts", "user_id STRING, cell BIGINT, query_norm STRING")
+        self._sessions = DailyTable(out.location, "sessions", _SCHEMA)
+        self._texts = DailyTable(out.location, "session_texts", "user_id STRING, cell BIGINT, query_norm STRING")
         self._work = out.subfolder("work")
 
     def add(self, searches: DataFrame, batch_id: int) -> None:
         """Take in one batch of attributable, scored searches."""
-        self._texts.append(searches.select("user_id", self._cell("ts"), "query_norm").distinct(), batch_id)
+        texts = searches.select("user_id", self._cell("ts"), "query_norm", F.to_date("ts").alias("day"))
+        self._texts.append(texts.distinct(), batch_id)
         changed = self._work.write("changed_sessions", self._changed_by(searches, batch_id))
         grown = self._with_distinct_queries(changed, batch_id).withColumn("superseded", F.lit(False))
         gone = sessions.superseded_sessions(changed).join(changed, _BOUNDS, "left_anti")
-        self._sessions.upsert(stack([grown, gone.withColumn("superseded", F.lit(True))]), batch_id)
+        versions = stack([grown, gone.withColumn("superseded", F.lit(True))])
+        self._sessions.append(versions.withColumn("day", _each_day("session_start", "session_end")), batch_id)
 
     def read(self) -> DataFrame:
         """The current sessions, those still open too, with their click and reformulation flags."""
@@ -44,24 +57,21 @@ class SessionStore:
             "no_click_session": 1 - F.col("has_click"),
             "possible_reformulation": (F.col("n_distinct_queries") > 1).cast("int"),
         }
-        return self._current().withColumns(flags).drop("has_click")
-
-    def _current(self, before: int | None = None) -> DataFrame:
-        return self._sessions.read(before).where(~F.col("superseded")).drop("superseded")
+        return _current(self._sessions.read()).withColumns(flags).drop("has_click")
 
     def _cell(self, ts: Column | str) -> Column:
         return time_cell(ts, self._gap_minutes).alias("cell")
 
     def _changed_by(self, searches: DataFrame, batch_id: int) -> DataFrame:
         gap, any_click = self._gap_minutes, F.max("has_click").alias("has_click")
-        within_reach = self._current(batch_id).where(F.col("session_end") >= earliest(searches, "ts") - minutes(gap))
+        days = distinct_days(searches, _each_day(F.col("ts") - minutes(gap), F.col("ts") + minutes(gap)))
+        within_reach = _current(self._sessions.read(days, before=batch_id))
         cells = sessions.activity_cells(searches, gap, F.count("*").alias("n_queries"), any_click)
         return sessions.absorb_cells(within_reach, cells, gap, F.sum("n_queries").alias("n_queries"), any_click)
 
     def _with_distinct_queries(self, changed: DataFrame, batch_id: int) -> DataFrame:
         covered = F.sequence(self._cell("session_start"), self._cell("session_end"))
         cells = changed.drop("absorbed").withColumn("cell", F.explode(covered))
-        first_cell = self._cell(earliest(changed, "session_start"))
-        texts = self._texts.read(before=batch_id + 1).where(F.col("cell") >= first_cell)
+        texts = self._texts.read(distinct_days(changed, _each_day("session_start", "session_end")), before=batch_id + 1)
         per_session = lookup(texts, cells, ["user_id", "cell"], "inner").groupBy(*_BOUNDS, "n_queries", "has_click")
         return per_session.agg(F.count_distinct("query_norm").alias("n_distinct_queries"))

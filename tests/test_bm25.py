@@ -1,16 +1,18 @@
 import random
 from collections import Counter
 from itertools import product
+from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 
-from searchlens.operators import bm25, indexing
+from searchlens.operators import bm25, indexing, joins, ranking
 from searchlens.operators.indexing import UNSTEMMED, Analyzer
 from searchlens.operators.ranking import PruningRanker, Ranker, SharingRanker, Tuning
-from searchlens.plans import retrieval
+from searchlens.plans import evaluation, retrieval
 from searchlens.sources.tables import Folder
 from tests import brute_force
-from tests.support import Stop, assert_same_rows, frame, rows_of, stopping, table_rows, write_tables
+from tests.support import Stop, assert_same_rows, executed_plan, frame, rows_of, setting, stopping, table_rows, write_tables
 
 # Settings, with the ranker that they lead to and the one that it uses for leaders.
 WAYS = {
@@ -138,3 +140,66 @@ def test_every_positive_gets_its_rank_or_a_reason(spark, awkward, awkward_dir, e
             "retrieved": True,
         }
         assert reason == next(name for name, holds in applies.items() if holds)
+
+
+@pytest.mark.parametrize("vocabulary_fits", [True, False])
+def test_stemming_shuffles_no_occurrences(spark, awkward, hot_groups, monkeypatch, vocabulary_fits):
+    if not vocabulary_fits:
+        monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", 0)
+        monkeypatch.setattr(indexing, "_MAX_SHARED_STEMS", 20)
+    tokenized = indexing.tokenize_corpus(frame(spark, "docs", awkward["corpus_docs"]), Analyzer())
+    postings = indexing.postings_of(tokenized, stem=True)
+    bags = {doc_id: Counter(brute_force.tokens(*fields, stemmed=True)) for doc_id, *fields in awkward["corpus_docs"]}
+    expected = [(term, doc_id, tf, bag.total()) for doc_id, bag in bags.items() for term, tf in bag.items()]
+    assert_same_rows(postings, expected)
+    [before_shuffle] = executed_plan(postings).split("Exchange hashpartitioning(term")[1:]
+    assert "partial_count" in before_shuffle and "hashpartitioning" not in before_shuffle
+    wanted = frame(spark, "term STRING", [("grow",), ("grow",)])
+    assert_same_rows(indexing.postings_of(tokenized, True, wanted), [row for row in expected if row[0] == "grow"])
+
+
+def test_postings_are_stored_in_term_order_and_a_search_names_its_terms_in_the_scan(
+    spark, awkward_dir, tmp_path, out, hot_groups
+):
+    retrieval.build_text_index(spark, awkward_dir, out)
+    files = sorted(Path(out, "index_postings.parquet").glob("part-*"))
+    terms = [term for file in files for term in pq.read_table(file)["term"].to_pylist()]
+    assert len(files) > 1 and terms == sorted(terms)
+    one_claim = write_tables(tmp_path / "claim", eval_queries=[("1", "genes", "test")])
+    with setting(spark, {"spark.sql.maxMetadataStringLength": "1000"}):
+        plan = executed_plan(retrieval.search_index(spark, one_claim, index_dir=out))
+    assert any("index_postings" in line and "EqualTo(term,gene)" in line for line in plan.splitlines())
+
+
+@pytest.mark.parametrize("way", ["all pairs", "shared"])
+@pytest.mark.parametrize("many_positives", [False, True])
+def test_standings_store_no_table_of_all_pairs_and_take_any_number_of_positives(
+    spark, zipf, monkeypatch, way, many_positives
+):
+    docs, queries, index, query_rows = zipf
+    ranker = bm25.bm25_ranker(index, query_rows, tuning=WAYS[way][0])
+    rankings = brute_force.bm25_rankings(docs, queries, stemmed=False)
+    ranks = {(query_id, doc_id): rank for query_id, doc_id, rank, _ in brute_force.top_lists(rankings, len(docs))}
+    pairs = [(query_id, hits[-1][0]) for query_id, hits in rankings.items() if hits]
+    if many_positives:
+        pairs = [(query[0], doc[0]) for query in queries[:8] for doc in docs[::2]]
+    stored, materialize = [], ranking.materialize
+    monkeypatch.setattr(ranking, "materialize", lambda rows: stored.append(materialize(rows)) or stored[-1])
+    standings = ranker.standings(frame(spark, "query_id STRING, doc_id STRING", pairs))
+    assert_same_rows(standings, [(*pair, ranks.get(pair), len(rankings[pair[0]])) for pair in pairs])
+    assert max(table.count() for table in stored) < len(ranks) / 4
+
+
+@pytest.mark.parametrize("way", ["all pairs", "pruned, sharded"])
+def test_feedback_gives_the_exact_lists_also_with_common_terms(zipf, way):
+    docs, queries, index, query_rows = zipf
+    lists = bm25.retrieve_with_feedback(index, query_rows, tuning=WAYS[way][0])
+    assert_same_rows(lists, brute_force.feedback_lists(docs, queries, stemmed=False))
+
+
+def test_feedback_lists_are_stored_for_evaluation(spark, awkward, awkward_dir, out):
+    expected = brute_force.feedback_lists(awkward["corpus_docs"], awkward["eval_queries"])
+    assert any(first_rank is None for *_, first_rank in expected)
+    assert_same_rows(retrieval.pseudo_relevance_feedback(spark, awkward_dir, out), expected)
+    stored = evaluation.read_run(Folder(spark, out), "feedback").select("query_id", "rank", "doc_id")
+    assert_same_rows(stored, [row[:3] for row in expected])

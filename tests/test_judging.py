@@ -13,19 +13,21 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from searchlens.operators import judges, judging, reply_audits
+from searchlens.plans import judge_replies, judging_sql, review, verification, verification_sql
 from searchlens.plans import judging as jobs
-from searchlens.plans import judging_sql, review
 from searchlens.sources.endpoint import generate_endpoint
-from searchlens.sources.tables import Folder
+from searchlens.sources.tables import Folder, Table
 from tests import brute_force
 from tests.awkward_tables import REPLIES
 from tests.support import (
+    Stop,
     assert_matches_sql,
     assert_same_rows,
     at,
     frame,
     report_rows,
     rows_of,
+    stopping,
     table_rows,
     write_tables,
 )
@@ -194,6 +196,79 @@ def test_a_failed_call_stops_the_run_and_a_restart_asks_only_for_the_rest(spark,
     assert_same_rows(run(), [(str(n), 2, "b", "m", "v1", False) for n in range(6)])
     assert len(list(answered.iterdir())) == 6
     assert len(table_rows(out, "judge_picks")) == 7
+    assert_same_rows(judge_replies.judge_reply_health(spark, out), [("m", "v1", 7, 1, 0, 6, 1, 1.0)])
+    assert [row[4] for row in sorted(table_rows(out, "judge_replies")) if row[1] == "3"] == [503, 200]
+
+
+def test_the_reply_audits_run_on_what_a_live_verification_has_logged(spark, six_pools, tmp_path, out, monkeypatch):
+    asked = tmp_path / "asked"
+    asked.mkdir()
+
+    def send(request, timeout):
+        (asked / uuid.uuid4().hex).write_text(json.loads(request.data)["prompt"])
+        answer = {"slots": [2], "verdict": "Refute", "quote": " SECOND"}
+        return io.BytesIO(json.dumps({"response": json.dumps(answer)}).encode())
+
+    def run(prompt_v):
+        options = {"url": "http://judge.invalid", "model": "m", "calls_per_save": 4, "send": send}
+        return jobs.live_model_judge(spark, six_pools, out, prompt_v=prompt_v, **options)
+
+    with pytest.raises(ValueError, match="needs a template"):
+        run("v9")
+    with stopping(monkeypatch, Table, "append_whole"), pytest.raises(Stop):
+        run("v3")
+    run("v3")
+    prompts = [file.read_text() for file in asked.iterdir()]
+    assert len(prompts) == 6 and all('"verdict"' in prompt and '"quote"' in prompt for prompt in prompts)
+    assert_same_rows(judge_replies.judge_reply_health(spark, out), [("m", "v3", 6, 0, 0, 6, 0, 1.0)])
+    assert_same_rows(judge_replies.pending_judge_work(spark, out), [])
+    assert_same_rows(judge_replies.padding_effect(spark, out), [("m", "v3", False, 6, 0, 0.0)])
+    cited = judge_replies.verify_cited_evidence(spark, out).drop("reply_id")
+    assert_same_rows(cited, [(str(n), "refute", "found", 2) for n in range(6)])
+
+
+@pytest.mark.parametrize("tables", ["awkward_dir", "sample_dir"])
+def test_a_replayed_verification_matches_its_sql_and_leaves_its_tables(spark, request, out, tables):
+    folder = request.getfixturevalue(tables)
+    claims = verification.run_verification_judge(spark, folder, out)
+    assert_matches_sql(claims.drop("prompt"), folder, verification_sql.VERIFIED_CLAIMS)
+    n_claims, n_picks = claims.agg(F.count("*"), F.sum("n_picks")).first()
+    assert len(table_rows(out, "judge_replies")) == len(table_rows(out, "verdicts")) == n_claims
+    assert len(table_rows(out, "judge_picks")) == len(table_rows(folder, "judge_picks")) + n_picks
+    assert [row["prompt_v"] for row in report_rows(out, "prompt_agreement")] == ["v1", "v3"]
+    assert report_rows(out, "missed_positives")
+
+
+@pytest.mark.parametrize("tables", ["awkward_dir", "sample_dir"])
+def test_evidence_sentences_equal_brute_force(spark, request, tables):
+    folder = request.getfixturevalue(tables)
+    claims = {query_id: text for query_id, text, _ in table_rows(folder, "eval_queries")}
+    texts = {doc_id: text for doc_id, _, text in table_rows(folder, "corpus_docs")}
+    expected = [
+        (query_id, slot, doc_id, *brute_force.best_sentence(claims[query_id], texts[doc_id]))
+        for query_id, doc_id, slot, _ in table_rows(folder, "judge_pools")
+        if query_id in claims and doc_id in texts
+    ]
+    assert_same_rows(verification.find_evidence_sentences(spark, folder), expected)
+
+
+def test_a_sentence_is_visible_up_to_exactly_the_600th_code_point(spark, tmp_path):
+    cases = {
+        "\xa0 " + "😀" * 587 + "?\xa0\nMice grew! More.": (2, 2, "Mice grew!", True),
+        "😀" * 588 + "?\xa0\nMice grew! More.": (2, 2, "Mice grew!", False),
+        "😀" * 594 + ". Mice": (1, 2, "Mice", True),
+        "😀" * 595 + ". Mice": (1, 2, "Mice", False),
+        "Mice, mice.Mice ran. They grew.": (1, 1, "Mice, mice.Mice ran.", True),
+        "Nothing.": (0, None, None, None),
+    }
+    source = write_tables(
+        tmp_path,
+        corpus_docs=[(str(n), "mice grew", text) for n, text in enumerate(cases)],
+        eval_queries=[("q", "MICE grew, mice", "test")],
+        judge_pools=[("q", str(n), n, "any") for n in range(len(cases))],
+    )
+    expected = [("q", n, str(n), *best) for n, best in enumerate(cases.values())]
+    assert_same_rows(verification.find_evidence_sentences(spark, source), expected)
 
 
 def test_a_judge_that_skips_prompts_does_not_replace_the_run(spark, six_pools, out):

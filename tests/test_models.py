@@ -7,10 +7,12 @@ from statistics import fmean
 
 import pytest
 
+from searchlens.models import query_classifier, reranker, topics
 from searchlens.models.logistic import LogisticModel
 from searchlens.plans import learning, log_reports_sql, review
+from searchlens.sources.scratch import materialize
 from tests import brute_force
-from tests.support import assert_same_rows, at, report_rows, rows_of, sql_rows, table_rows, write_tables
+from tests.support import assert_same_rows, at, frame, report_rows, rows_of, sql_rows, table_rows, write_tables
 
 
 def test_the_classifier_is_far_better_than_the_commonest_class(spark, sample_dir, out):
@@ -43,6 +45,18 @@ def test_every_text_gets_a_training_class_and_the_daily_mix_counts_those(spark,
         assert_same_rows(learning.learned_class_mix(spark, awkward_dir, model_dir), expected)
 
 
+def test_every_word_counts_in_a_very_large_vocabulary(spark):
+    labels = spark.range(270_000).selectExpr("concat('w', id) AS query_norm", "string(id % 3) AS query_class")
+    model = query_classifier.QueryClassifier(*map(materialize, query_classifier.fit_classifier(labels)))
+    predictions = query_classifier.classify(model, labels.select("query_norm"))
+    assert labels.join(predictions, "query_norm").where("query_class = predicted_class").count() == 270_000
+
+
+def test_a_reranker_takes_any_number_of_sources_and_remembers_them(spark):
+    sources = reranker.source_names(spark.range(600).selectExpr("concat('listed by ', id) AS source"))
+    assert len(sources) == 600 and reranker.sources_of(LogisticModel(reranker.feature_names(sources), [], 0)) == sources
+
+
 def test_the_click_model_beats_the_overall_rate_on_later_searches(spark, sample_dir, out):
     def log_loss(outcomes):
         return -fmean(math.log(chance if clicked else 1 - chance) for clicked, chance in outcomes)
@@ -171,8 +185,43 @@ def test_planted_topics_are_found_despite_common_words_and_the_bad_one_is_blamed
 
     summary = learning.query_topic_discovery(spark, source, out).collect()
     found = defaultdict(set)
-    for text, _, topic in table_rows(out, "query_topics"):
+    for text, _, topic, _ in table_rows(out, "query_topics"):
         found[topic].add(text)
-    assert found == planted | {"???": {"???"}}
+    assert found == planted | {topics.OTHER: {"???"}}
     assert sum(topic.n_searches for topic in summary) == len(searches) - 2
     assert [(topic.topic, topic.worst_day) for topic in summary if topic.worst_day] == [("thing7", date(2024, 3, 2))]
+
+
+def test_a_long_chain_of_wordings_settles_in_one_need(spark):
+    chain = [(f"w{n} w{n + 1}",) for n in range(25) for _ in range(n + 1)]
+    no_links = frame(spark, "query_norm STRING, doc_id STRING, q_count BIGINT", [])
+    found = topics.discover_topics(frame(spark, "query_norm STRING", chain), no_links)
+    assert_same_rows(found.groupBy("topic", "need").count(), [("w24 w25", "w24 w25", 25)])
+
+
+def test_few_topics_cover_the_sample_log_and_explain_later_clicks(spark, data_dir, tmp_path, out):
+    folder = str(data_dir / "sf0.1")
+    earlier = "FROM click_events SEMI JOIN (FROM search_events WHERE ts < '2024-04-20') USING (event_id)"
+    source = write_tables(tmp_path / "source", click_events=sql_rows(folder, earlier)[1])
+    (tmp_path / "source" / "search_events.parquet").symlink_to(f"{folder}/search_events.parquet")
+    sizes = dict(rows_of(learning.query_topic_discovery(spark, source, out).select("topic", "n_searches")))
+    assert len(sizes) < 200 and max(sizes.values()) < 0.1 * sum(sizes.values())
+
+    # The topics have seen no later click. Those of a text should still go mostly to its need's pages, and a topic's
+    # earlier CTR should predict them better than the overall CTR does.
+    searches = f"(FROM {log_reports_sql.DATED} JOIN '{out}/query_topics.parquet/*.parquet' USING (query_norm))"
+    [(gain, purity)] = sql_rows(
+        folder,
+        f"""WITH s AS {searches}, old AS (FROM s WHERE ts < '2024-04-20'), new AS (FROM s WHERE ts >= '2024-04-20'),
+            rates AS (SELECT topic, avg(clicked::INT) AS own FROM old GROUP BY ALL),
+            visits AS (
+                SELECT doc_id, need, query_norm FROM new JOIN click_events USING (event_id)
+                WHERE doc_id <> '' GROUP BY 1, 2, 3 HAVING count(DISTINCT event_id) > 1
+                QUALIFY row_number() OVER (PARTITION BY query_norm ORDER BY count(*) DESC, doc_id) = 1
+            )
+            SELECT 1 - sum((clicked::INT - own) ** 2) / sum((clicked::INT - (SELECT avg(clicked::INT) FROM old)) ** 2),
+                   (SELECT avg((a.need = b.need)::INT) FROM visits a JOIN visits b USING (doc_id)
+                    WHERE a.query_norm < b.query_norm)
+            FROM new JOIN rates USING (topic)""",
+    )[1]
+    assert gain > 0.05 and purity > 0.7

@@ -1,14 +1,16 @@
 import logging
+from collections import Counter
+from contextlib import nullcontext
 from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
 
-from searchlens.plans import housekeeping
+from searchlens.plans import collection, housekeeping, log_estimates, log_loading, pooling
 from searchlens.sources import formats, scratch
 from searchlens.sources.files import Location
 from searchlens.sources.tables import Folder, Table
-from tests.support import Stop, assert_same_rows, at, frame, report_rows, stopping, write_tables
+from tests.support import Stop, assert_same_rows, at, frame, report_rows, rows_of, stopping, write_file, write_tables
 
 # Made-up texts that a careless CSV writer would change.
 TRICKY_TEXTS = [
@@ -92,6 +94,58 @@ def test_a_file_or_a_foreign_folder_is_never_replaced(spark, awkward, tmp_path):
     assert_same_rows(folder.read("qrels"), awkward["qrels"])
 
 
+@pytest.mark.parametrize("foreign", ["a.txt", "notes", "zz.csv"])
+def test_one_foreign_file_among_a_thousand_parts_is_noticed(spark, tmp_path, foreign):
+    for name in [*(f"part-{n}" for n in range(500)), foreign, *(f"part-{n}" for n in range(500, 1_000))]:
+        (tmp_path / name).touch()
+    with pytest.raises(FileExistsError, match=foreign):
+        formats.write_table(spark.range(1), str(tmp_path))
+
+
+@pytest.mark.parametrize("marked_complete", [False, True])
+@pytest.mark.parametrize(
+    ("job", "table", "refuses"),
+    [
+        (housekeeping.copy_table, "search_events", True),
+        (log_estimates.sample_whole_users, "search_events", True),
+        (collection.load_eval_collection, "qrels", True),
+        (log_loading.append_log_delivery, "search_events", True),
+        (collection.expand_qrels, "qrels", False),
+        (pooling.deepen_judge_pools, "judge_pools", False),
+    ],
+)
+def test_no_job_destroys_its_input_when_the_output_is_the_source(
+    spark, awkward, tmp_path, job, table, refuses, marked_complete
+):
+    source, alias = tmp_path / "my tables", tmp_path / "alias"
+    for name, rows in awkward.items():
+        write_file(source / f"{name}.parquet" / "part-0.parquet", name, rows)
+        if marked_complete:
+            (source / f"{name}.parquet" / "_SUCCESS").touch()
+    alias.symlink_to(source)
+    with pytest.raises(FileExistsError) if refuses else nullcontext():
+        job(spark, str(source), f"file://{alias}/")
+    before, after = Counter(awkward[table]), Counter(rows_of(Folder(spark, str(source)).read(table)))
+    assert after == before if refuses else after > before
+
+
+def test_a_folder_reads_what_it_lacks_from_the_one_it_was_last_built_on(spark, awkward, awkward_dir, tmp_path):
+    first, second = (Folder(spark, str(tmp_path / name)) for name in ("first one", "second"))
+    second.built_on(first.built_on(second))
+    assert second.find("qrels") is None
+    first.built_on(Folder(spark, awkward_dir)).write("qrels", frame(spark, "qrels", awkward["qrels"][:1]))
+    assert_same_rows(second.read("qrels"), awkward["qrels"][:1])
+    assert_same_rows(second.read("eval_queries"), awkward["eval_queries"])
+
+
+def test_a_workspace_removes_its_own_tables_and_no_others(spark):
+    with scratch.Workspace(spark) as work:
+        inner = work.materialize(spark.range(3))
+        outer = scratch.materialize(inner)
+    assert not any(Location(spark, file).exists() for file in inner.inputFiles())
+    assert outer.count() == 3
+
+
 def test_a_table_that_is_laid_out_differently_is_not_corrected_in_place(spark, out):
     rows = frame(spark, "sessions", [WEEK_1, WEEK_2])
     rows.write.parquet(f"{out}/sessions.parquet")

@@ -6,13 +6,24 @@ import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
-from searchlens.operators import bm25
-from searchlens.plans import log_reports, retrieval_sql
+from searchlens.plans import evaluation, log_reports, retrieval, retrieval_sql, review, review_sql
+from searchlens.sources.batch_tables import AppendTable, DailyTable, UpsertTable
 from searchlens.sources.tables import Folder
 from searchlens.streaming import index_and_picks, index_and_picks_sql, search_log, search_log_sql
-from searchlens.streaming.batch_tables import AppendTable, UpsertTable
 from searchlens.streaming.feeds import arriving
-from tests.support import assert_matches_sql, assert_same_rows, at, frame, stopping, write_file, write_tables
+from tests import brute_force
+from tests.support import (
+    assert_matches_sql,
+    assert_same_rows,
+    at,
+    frame,
+    report_rows,
+    rows_of,
+    stopping,
+    table_rows,
+    write_file,
+    write_tables,
+)
 
 # Job, the tables that arrive, its SQL, and the table that a batch writes last.
 STREAMS = [
@@ -29,6 +40,12 @@ STREAMS = [
     (search_log.stream_query_metrics, ["query_log"], search_log_sql.STREAM_QUERY_METRICS, "query_totals"),
     (index_and_picks.stream_judge_picks, ["judge_replies"], index_and_picks_sql.STREAM_JUDGE_PICKS, "judge_picks"),
     (index_and_picks.stream_index_terms, ["corpus_docs"], index_and_picks_sql.STREAM_INDEX_TERMS, "corpus_stats"),
+    (
+        index_and_picks.stream_replies_to_review,
+        ["judge_replies"],
+        index_and_picks_sql.STREAM_REPLIES_TO_REVIEW,
+        "run_totals",
+    ),
 ]
 
 
@@ -53,6 +70,7 @@ def test_a_stream_stopped_before_its_commit_resumes_to_the_batch_answer(
 
     with (
         stopping(monkeypatch, AppendTable, "append", ends_second_batch, after=True),
+        stopping(monkeypatch, DailyTable, "append", ends_second_batch, after=True),
         stopping(monkeypatch, UpsertTable, "upsert", ends_second_batch, after=True),
         pytest.raises(StreamingQueryException, match="stopped on purpose"),
     ):
@@ -102,27 +120,102 @@ def test_a_feed_that_keeps_running_takes_in_a_record_that_joins_two_sessions(spa
     assert_same_rows(feed.result(), [("u", at("03-01 10:00"), at("03-01 11:00"), 3, 3, 1, 1)])
 
 
-def test_a_streamed_index_scores_like_one_built_at_once(spark, awkward_dir, out):
+@pytest.mark.parametrize("job", [search_log.stream_log_ingest, search_log.stream_sessions])
+def test_a_very_late_or_undated_record_makes_a_batch_read_only_its_own_day(spark, tmp_path, out, monkeypatch, job):
+    def records(times):
+        return [(n, "u", None, "q", "q", time and at(time), None) for n, time in enumerate(times)]
+
+    deliver(tmp_path, "query_log", records([None, *[f"03-{day:02} 12:00" for day in range(1, 31)]]))
+    job(spark, str(tmp_path), out)
+    days_read, read = set(), DailyTable.read
+
+    def recording(*args, **options):
+        rows = read(*args, **options)
+        if options.get("before") is not None:
+            days_read.update(Path(file).parent.parent.name for file in rows.inputFiles())
+        return rows
+
+    monkeypatch.setattr(DailyTable, "read", recording)
+    deliver(tmp_path, "query_log", records([None, "03-02 12:00", "03-30 12:10"]))
+    result, touched = job(spark, str(tmp_path), out), {"day=2024-03-02", "day=2024-03-30"}
+    if job is search_log.stream_sessions:
+        assert days_read == touched
+        assert_matches_sql(result, tmp_path, search_log_sql.STREAM_SESSIONS)
+    else:
+        assert days_read == touched | {"day=undated"}
+        assert result.count() == 32
+
+
+def test_a_streamed_index_is_searched_like_one_built_at_once(spark, awkward_dir, out):
     index_and_picks.stream_index_terms(spark, awkward_dir, out)
-    index = index_and_picks.GrowingIndex(Folder(spark, out)).read()
-    scores = bm25.bm25_scores(index, Folder(spark, awkward_dir).read("eval_queries"))
-    assert_matches_sql(scores, awkward_dir, retrieval_sql.BM25_SCORES)
+    found = retrieval.search_index(spark, awkward_dir, index_dir=out).select("query_id", "doc_id", "rank", "score")
+    assert_matches_sql(found, awkward_dir, retrieval_sql.BM25_TOP_SCORES)
+    with pytest.raises(ValueError, match="was begun with"):
+        index_and_picks.stream_index_terms(spark, awkward_dir, out, stem=True)
+
+
+def test_a_growing_corpus_can_be_searched_in_mid_batch_and_is_evaluated_at_the_end(
+    spark, awkward, tmp_path, out, monkeypatch
+):
+    docs, claims, qrels = (awkward[name] for name in ("corpus_docs", "eval_queries", "qrels"))
+    source = write_tables(tmp_path / "source", eval_queries=claims, qrels=qrels)
+    deliver(source, "corpus_docs", docs[::2])
+    index_and_picks.stream_index_terms(spark, source, out, stem=True)
+    deliver(source, "corpus_docs", docs[1::2])
+    with (
+        stopping(monkeypatch, UpsertTable, "upsert", lambda table, *_: table.name == "corpus_stats"),
+        pytest.raises(StreamingQueryException, match="stopped on purpose"),
+    ):
+        index_and_picks.stream_corpus_to_evaluation(spark, source, out)
+    found = retrieval.search_index(spark, source, index_dir=out).select("query_id", "doc_id", "rank", "score")
+    assert_same_rows(found, brute_force.top_lists(brute_force.bm25_rankings(docs[::2], claims)))
+
+    rankings, expected = brute_force.bm25_rankings(docs, claims), []
+    for query_id, hits in rankings.items():
+        positives = [row for row in qrels if row[0] == query_id and row[2] > 0]
+        scores = brute_force.mean_recall_and_rr(rankings, positives)[:2] if positives else (None, None)
+        expected.append((query_id, len(hits[:10]), *(hits[0] if hits else (None, None)), len(positives), *scores))
+    assert_same_rows(index_and_picks.stream_corpus_to_evaluation(spark, source, out, single_file=True), expected)
+    assert len(list(Path(out, "eval_per_query.csv").glob("part-*"))) == 1
+    assert_same_rows(evaluation.eval_summary(spark, out, "bm25"), [brute_force.mean_recall_and_rr(rankings, qrels)])
+
+
+def test_streamed_picks_are_reviewed_by_the_batch_jobs_as_they_are(spark, awkward, awkward_dir, tmp_path, out):
+    report = index_and_picks.stream_replies_to_review(spark, awkward_dir, out).collect()
+    assert_same_rows(table_rows(out, "run_review"), report)
+    assert 0 < len(report_rows(out, "missed_positives")) == sum(run.n_missed for run in report)
+    picks = rows_of(Folder(spark, out).read("judge_picks"))
+    assert len(picks) == sum(run.n_picks for run in report)
+    as_stored = write_tables(tmp_path / "as_stored", **awkward | {"judge_picks": picks})
+    assert_matches_sql(review.judge_agreement(spark, out), as_stored, review_sql.JUDGE_AGREEMENT)
+    assert_matches_sql(review.export_missed_positives(spark, out), as_stored, review_sql.EXPORT_MISSED_POSITIVES)
 
 
 def test_compaction_bounds_what_is_read_and_survives_a_replay(spark, out):
     schema = "key STRING, amount BIGINT, note STRING"
-    table = UpsertTable(Folder(spark, out), "totals", schema, ["key"], {"amount": F.sum}, compact_every=2)
+    table = UpsertTable(Folder(spark, out).location, "totals", schema, ["key"], {"amount": F.sum}, merge_at_least=3)
     table.start_from(frame(spark, schema, [("a", 100, "start"), ("b", 5, "start")]))
     table.start_from(frame(spark, schema, [("a", 0, "a later start changes nothing")]))
     for batch_id in (0, 1, 1, 2):
         table.upsert(frame(spark, schema, [("a", 1, None if batch_id == 2 else f"batch {batch_id}")]), batch_id)
     assert_same_rows(table.read(), [("a", 103, None), ("b", 5, "start")])
     assert_same_rows(table.read(before=1), [("a", 101, "batch 0"), ("b", 5, "start")])
-    assert {Path(name).parent.name for name in table.read().inputFiles()} == {"through=1", "batch=2"}
+    assert {Path(name).parent.name for name in table.read().inputFiles()} == {"batches=-1_1", "batches=2_2"}
+
+
+def test_small_batches_are_merged_with_each_other_and_not_with_a_large_table(spark, out):
+    schema = "key BIGINT, amount BIGINT"
+    table = UpsertTable(Folder(spark, out).location, "totals", schema, ["key"], {"amount": F.sum}, merge_at_least=3)
+    table.start_from(spark.range(50_000).selectExpr("id AS key", "1L AS amount"))
+    for batch_id in range(9):
+        table.upsert(frame(spark, schema, [(0, 1)]), batch_id)
+    folders = {Path(name).parent.name for name in table.read().inputFiles()}
+    assert "batches=-1_-1" in folders and len(folders) <= 3
+    assert_same_rows(table.read().where("key < 2"), [(0, 10), (1, 1)])
 
 
 def test_a_stream_that_lost_its_checkpoint_cannot_mix_with_its_old_batches(spark, out):
-    table = AppendTable(Folder(spark, out), "numbers", "id BIGINT")
+    table = AppendTable(Folder(spark, out).location, "numbers", "id BIGINT")
     for batch_id in (0, 1):
         table.append(spark.range(1), batch_id)
     with pytest.raises(RuntimeError, match="ahead of the stream's checkpoint"):
@@ -132,4 +225,4 @@ def test_a_stream_that_lost_its_checkpoint_cannot_mix_with_its_old_batches(spark
 def test_a_stream_does_not_write_into_the_table_of_a_batch_job(spark, out):
     Folder(spark, out).write("numbers", spark.range(1))
     with pytest.raises(FileExistsError, match="did not write"):
-        AppendTable(Folder(spark, out), "numbers", "id BIGINT")
+        AppendTable(Folder(spark, out).location, "numbers", "id BIGINT")

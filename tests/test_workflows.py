@@ -4,7 +4,7 @@ import pytest
 
 from searchlens import cli
 from searchlens.operators import judges
-from searchlens.plans import judging, log_reports, log_reports_sql, pooling_sql, workflows, workflows_sql
+from searchlens.plans import judging, learning, log_reports, log_reports_sql, pooling, pooling_sql, workflows, workflows_sql
 from searchlens.sources.tables import Folder
 from tests import brute_force
 from tests.support import (
@@ -12,6 +12,7 @@ from tests.support import (
     assert_matches_sql,
     assert_same_rows,
     report_rows,
+    rows_of,
     sql_rows,
     stopping,
     table_rows,
@@ -33,6 +34,8 @@ def test_the_metrics_job_leaves_its_table_views_and_reports(spark, awkward_dir,
     assert_matches_sql(
         spark.table("session_metrics").drop("session_start"), awkward_dir, log_reports_sql.SESSION_METRICS
     )
+    for name in ("query_click_features", "session_metrics"):
+        assert_same_rows(table_rows(out, name), spark.table(name))
     days = [row["day"] for row in report_rows(out, "daily_kpis")]
     assert len(days) > 1 and days == [*sorted(days[:-1]), ""]
     per_query = [(row["query_norm"], int(row["q_count"])) for row in report_rows(out, "per_query_all")]
@@ -46,6 +49,46 @@ def test_a_stopped_log_workflow_is_finished_by_its_last_stage_alone(spark, awkwa
     assert_matches_sql(report, awkward_dir, workflows_sql.QUERY_LOG_TO_REPORTS)
 
 
+def test_the_reports_stage_follows_the_gap_of_the_stored_sessions(spark, awkward_dir, out):
+    workflows.query_log_to_reports(spark, awkward_dir, out, gap_minutes=1, stages=["ingest", "sessions"])
+    report = workflows.query_log_to_reports(spark, awkward_dir, out, single_file=True, stages=["reports"])
+    assert_same_rows(report, log_reports.daily_kpis(spark, out, gap_minutes=1))
+    assert len(list(Path(out, "per_query_all.csv").glob("part-*"))) == 1
+
+
+def pools_from(lists, folder, tmp_path):
+    """The pools that the SQL definition builds from these lists."""
+    tables = {name: table_rows(folder, name) for name in ("eval_queries", "qrels")}
+    renamed = write_tables(tmp_path / "expected", **tables, candidate_runs=[(*row[:3], "lexical") for row in lists])
+    return sql_rows(renamed, pooling_sql.JUDGE_SET)[1]
+
+
+def test_reranked_and_fused_lists_are_stored_side_by_side_and_feed_the_pools(spark, sample_dir, tmp_path, out):
+    slots = rows_of(workflows.reranker_to_judge_pools(spark, sample_dir, out))
+    reranked = table_rows(out, "candidates")
+    ranks = {row[:2]: row[2] for row in reranked}
+    pools = pools_from(reranked, sample_dir, tmp_path)
+    assert_same_rows(slots, [(claim, slot, doc, source, ranks.get((claim, doc))) for claim, doc, slot, source in pools])
+
+    split_of = {query_id: split for query_id, _, split in table_rows(sample_dir, "eval_queries")}
+    tested = learning.learned_reranker(spark, sample_dir).select("query_id", "doc_id", "rank")
+    assert_same_rows(tested, [row[:3] for row in reranked if split_of[row[0]] == "test"])
+    unseen = [row for row in table_rows(sample_dir, "qrels") if split_of.get(row[0]) in ("test", "dev")]
+    rankings = {}
+    for query_id, doc_id, _, source in sorted(reranked + table_rows(sample_dir, "candidate_runs"), key=lambda x: x[2]):
+        rankings.setdefault(source, {}).setdefault(query_id, []).append((doc_id, None))
+    mrr = {source: brute_force.mean_recall_and_rr(lists, unseen)[1] for source, lists in rankings.items()}
+    assert mrr.pop("reranked") > max(mrr.values())
+
+    fused = rows_of(pooling.fuse_candidate_runs(spark, out, out))
+    assert_same_rows(fused, sql_rows(sample_dir, pooling_sql.FUSE_CANDIDATE_RUNS)[1])
+    assert_same_rows(pooling.build_judge_set(spark, out, out, "fused"), pools_from(fused, sample_dir, tmp_path))
+
+    unlabelled = {name: table_rows(sample_dir, name) for name in ("candidate_runs", "eval_queries", "corpus_docs")}
+    workflows.reranker_to_judge_pools(spark, write_tables(tmp_path / "unlabelled", **unlabelled), out, stages=["rank"])
+    assert_same_rows(table_rows(out, "candidates"), reranked + fused)
+
+
 def test_an_unknown_stage_is_refused(spark, awkward_dir):
     with pytest.raises(ValueError, match="unknown stage 'report'"):
         workflows.query_log_to_reports(spark, awkward_dir, stages=["report"])
