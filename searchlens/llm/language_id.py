@@ -96,10 +96,10 @@ def spherical_kmeans(vectors: np.ndarray, n_clusters: int) -> np.ndarray:
 
 
 def _sample(labelled: DataFrame, per_language: int, work: Workspace) -> DataFrame:
-    """The rows of each language with the least hashes. Most others are dropped before any text is shuffled."""
-    totals = work.materialize(labelled.groupBy("lang").agg(F.count("*").alias("n_rows")))
+    """Each language's distinct texts with the least hashes. Most others are dropped before any is shuffled."""
+    totals = work.materialize(labelled.groupBy("lang").agg(F.approx_count_distinct("text").alias("n_texts")))
     drawn = labelled.withColumn("draw", F.pmod(F.xxhash64("text"), F.lit(2**53)) / 2**53)
-    likely = drawn.join(broadcast_if_small(totals), "lang").where(F.col("draw") * F.col("n_rows") < 4 * per_language)
+    likely = drawn.join(broadcast_if_small(totals), "lang").where(F.col("draw") * F.col("n_texts") < 4 * per_language)
     place = F.row_number().over(Window.partitionBy("lang").orderBy("draw"))
     return likely.dropDuplicates(["lang", "draw"]).withColumn("place", place).where(F.col("place") <= per_language)
 

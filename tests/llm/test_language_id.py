@@ -54,6 +54,11 @@ def test_the_model_does_not_depend_on_the_partitioning(training, model):
     assert all(np.array_equal(a.centroids, b.centroids) for a, b in zip(model.profiles, again.profiles, strict=True))
 
 
+def test_a_language_that_consists_of_copies_is_still_learned(spark):
+    copies = spark.range(50_000).selectExpr(f"'{text_of(0, 20)}' AS text", "'ka' AS lang")
+    assert len(train_language_identifier(copies, max_texts_per_language=2).profiles) == 1
+
+
 def test_a_tie_goes_to_the_first_name_and_no_labels_give_no_language(spark):
     docs = documents(spark, [text_of(0, 30)])
     twins = train_language_identifier(frame(spark, LABELLED, [(text_of(0, 30), "b"), (text_of(0, 30), "a")]))

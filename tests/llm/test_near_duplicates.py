@@ -77,9 +77,13 @@ def test_the_pairs_compared_grow_with_a_group_and_not_with_its_square(spark, mon
     for n in range(600):
         texts.append(" ".join([*base[: 5 + n % 70], f"typo{n}", *base[6 + n % 70 :]]))
     texts += [" ".join(base)] * 300 + [f"{text_of('passage', 80)} {text_of(n, 16)}" for n in range(600)]
+    # These are too far from all others, although each of their shingles occurs in some close variant.
+    for n in range(200):
+        typos = {5 + k % 70: f"typo{k}" for k in (n % 20 + 70 * (n // 25), 25 + n // 10, 50 + n * 7 % 19)}
+        texts.append(" ".join(typos.get(place, word) for place, word in enumerate(base)))
     rows = by_id(near_duplicate_groups(documents(spark, texts), 0.85))
     assert {rows[n].component_id for n in range(900)} == {0}
-    assert all(rows[n].kept for n in range(900, 1500))
+    assert all(rows[n].kept for n in range(900, len(texts)))
     assert sum(compared) < 5 * len(texts)
 
 
