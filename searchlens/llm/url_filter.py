@@ -85,7 +85,8 @@ def _rulings(addresses: DataFrame, rules: DataFrame) -> DataFrame:
 
 def _inherited_blocks(links: DataFrame, rulings: DataFrame, work: Workspace) -> DataFrame:
     """For each address whose class has a blocked address and no allowed one: the least blocking rule, ``alias_rule``."""
-    classes = work.materialize(connected_groups(links, links, ["address"]).select("address", "group_id").distinct())
+    classes = connected_groups(links, links, ["address"], work.materialize)
+    classes = work.materialize(classes.select("address", "group_id").distinct())
     verdicts = classes.join(rulings, "address").groupBy("group_id")
     verdicts = verdicts.agg(F.bool_and(F.col("action") == BLOCK).alias("blocked"), F.min("rule").alias("alias_rule"))
     return lookup(classes, verdicts.where("blocked"), "group_id", "inner").select("address", "alias_rule")
