@@ -5,8 +5,9 @@ large part of the corpus, so its pairs are never listed. Only pairs that could s
 in three steps of which each leaves far less to the next:
 
 1. Each node is compared with one leader among its buckets' members. That settles most groups of copies.
-2. A node can only overlap another component in shingles that occur outside its own. This bound rules out documents that
-   merely share a passage, and it points to each bucket's most central member, with which the others are compared.
+2. The nodes of unsettled buckets are dealt out again, by their rarest shingles. Two nodes can only share their rarest
+   common shingle and more frequent ones (the positional filter of Xiao, Wang, Lin and Yu, 2008). This bound rules out
+   documents that merely share a passage, and each new bucket is compared with the member that it favours most.
 3. What remains is compared with every member of another component that the bound allows, so that no link is lost.
 """
 
@@ -17,7 +18,7 @@ from fractions import Fraction
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from searchlens.llm.arrays import lists, mix, sums
@@ -26,7 +27,7 @@ from searchlens.llm.corpus import ROW_KEY, join_by_row_key, keyed_texts
 from searchlens.llm.minmax_hash import band_keys, bands_needed
 from searchlens.llm.words import shingle_sets, split_words
 from searchlens.operators.graph import connected_groups
-from searchlens.operators.joins import broadcast_if_small, lookup
+from searchlens.operators.joins import broadcast_if_small, is_small, lookup
 from searchlens.sources.scratch import Workspace, materialize
 
 _MEMBERS_PER_BLOCK = 2_000
@@ -58,10 +59,10 @@ def _full_sets(texts: DataFrame, shingle_words: int) -> DataFrame:
     return annotate(texts, "text", kernel, "shingles ARRAY<BIGINT>").drop("text")
 
 
-def _spanning(rows: DataFrame, key: str) -> DataFrame:
-    """The rows whose ``key`` occurs in more than one component, with the least of those as ``leader``."""
-    spans = rows.groupBy(key).agg(F.min("component").alias("leader"), F.max("component").alias("last"))
-    return lookup(rows, spans.where(F.col("leader") < F.col("last")).drop("last"), key, "inner")
+def _spanning(rows: DataFrame, key: str, *measures: Column) -> DataFrame:
+    """The rows whose ``key`` occurs in more than one component, with aggregates over all rows of that key."""
+    keys = rows.groupBy(key).agg((F.min("component") < F.max("component")).alias("spans"), *measures)
+    return lookup(rows, keys.where("spans").drop("spans"), key, "inner")
 
 
 def _as_other(rows: DataFrame, *shared: str) -> DataFrame:
@@ -84,10 +85,10 @@ class _Linker:
         leaders = members.groupBy("node").agg(F.min("leader").alias("other_node"))
         self._compare(leaders.where(F.col("node") != F.col("other_node")))
 
-        members = self._store(_spanning(self._relabelled(members.select("bucket", "node")), "bucket").drop("leader"))
-        if members.isEmpty():
+        unsettled = _spanning(self._relabelled(members), "bucket").select("node", "component").distinct()
+        if (unsettled := self._store(unsettled)).isEmpty():
             return
-        members = self._store(self._around_centres(members))
+        members = self._store(self._around_centres(self._store(self._by_rare_shingles(unsettled))))
         if members.isEmpty():
             return
         strangers = members.where(F.col("component") != F.col("centre.component"))
@@ -107,9 +108,10 @@ class _Linker:
         pairs = self._store(pairs if skipping is None else pairs.join(skipping, list(ends), "left_anti"))
         if pairs.isEmpty():
             return pairs
-        wanted = broadcast_if_small(pairs)
-        others = _as_other(self._sets).join(wanted, "other_node", "left_semi")
-        both = lookup(self._sets.join(wanted, "node"), others, "other_node", "inner")
+        wanted = [pairs, pairs.select("other_node").distinct()]
+        by_node, other_nodes = map(F.broadcast, wanted) if is_small(pairs) else wanted
+        others = _as_other(self._sets).join(other_nodes, "other_node", "left_semi")
+        both = lookup(self._sets.join(by_node, "node"), others, "other_node", "inner")
         overlap = F.size(F.array_intersect("shingles", "other_shingles"))
         similar = self._enough(overlap, F.size("shingles") + F.size("other_shingles"))
         links = self._store(both.where(similar).select(*ends))
@@ -120,30 +122,33 @@ class _Linker:
     def _merge(self, links: DataFrame) -> None:
         ends = links.select(F.explode(F.array("node", "other_node")).alias("node"), F.col("other_node").alias("star"))
         stars = self._store(self._relabelled(ends).select(F.col("component").alias("node"), "star").distinct())
-        groups = connected_groups(stars.select("node").distinct(), stars, ["star"])
+        groups = connected_groups(stars.select("node").distinct(), stars, ["star"], self._store)
         groups = self._store(groups.withColumnRenamed("node", "component"))
         names = groups.groupBy("group_id").agg(F.min("component").alias("merged"))
         renamed = lookup(self.labels, lookup(groups, names, "group_id", "inner"), "component")
         self.labels = self._store(renamed.select("node", F.coalesce("merged", "component").alias("component")))
 
+    def _by_rare_shingles(self, nodes: DataFrame) -> DataFrame:
+        """A ``bucket`` for each shingle that could be the rarest which a node shares with a similar one elsewhere.
+
+        ``bound`` is the most that they could then share: this shingle and the more frequent ones that span components.
+        """
+        sets = self._sets.join(broadcast_if_small(nodes), "node").withColumn("n_shingles", F.size("shingles"))
+        shingles = sets.select("node", "component", "n_shingles", F.explode("shingles").alias("bucket"))
+        shingles = _spanning(shingles, "bucket", F.count("*").alias("frequency"))
+        commonest_first = Window.partitionBy("node").orderBy(F.desc("frequency"), "bucket")
+        members = shingles.withColumn("bound", F.row_number().over(commonest_first)).drop("frequency")
+        return members.where(self._enough(F.col("bound"), F.col("n_shingles") + F.col("bound")))
+
     def _around_centres(self, members: DataFrame) -> DataFrame:
-        """The members that may still reach another component, with their bounds and their bucket's ``centre``.
+        """The members whose bound suffices for some partner in their bucket, with the bucket's ``centre``.
 
-        Two nodes overlap in at most the mean of their ``n_foreign`` shingles, so their slacks must add up to 0 or more.
+        The smaller node of a similar pair has a bound that would also suffice for a partner of its own size.
         """
-        nodes = self._store(members.select("node", "component").distinct())
-        shingles = self._sets.join(broadcast_if_small(nodes), "node").withColumn("n_shingles", F.size("shingles"))
-        shingles = shingles.select("node", "component", "n_shingles", F.explode("shingles").alias("shingle"))
-        bounds = _spanning(shingles, "shingle").groupBy("node", "n_shingles").agg(F.count("*").alias("n_foreign"))
-        size, foreign = F.col("n_shingles").cast("long"), F.col("n_foreign")
-        bounds = bounds.withColumn("slack", foreign * self._share.denominator - 2 * size * self._share.numerator)
-        members = lookup(members, self._store(bounds.where(self._enough(foreign, size + foreign))), "node", "inner")
-        centres = members.groupBy("bucket").agg(
-            F.max(F.struct("slack", "node", "component")).alias("centre"),
-            (F.min("component") < F.max("component")).alias("mixed"),
-        )
-        members = lookup(members, centres.where("mixed").drop("mixed"), "bucket", "inner")
-        return members.where(F.col("slack") + F.col("centre.slack") >= 0).drop("slack")
+        bound, size = F.col("bound"), F.col("n_shingles")
+        centre = F.max(F.struct(bound / size, "node", "component")).alias("centre")
+        smallest = F.min(F.when(self._enough(bound, size + size), size)).alias("smallest")
+        return _spanning(members, "bucket", centre, smallest).where(self._enough(bound, size + F.col("smallest")))
 
     def _remaining_pairs(self, members: DataFrame) -> DataFrame:
         """Pair the members outside a bucket's largest component with the others, a block of them at a time."""
@@ -157,9 +162,7 @@ class _Linker:
         outsiders = members.where(F.col("component") != F.col("largest"))
         outsiders = outsiders.withColumn("block", F.explode(F.sequence(F.lit(0), F.col("n_blocks") - 1)))
         blocks = _as_other(members.withColumn("block", F.pmod(F.xxhash64("node"), "n_blocks")), "bucket", "block")
-        possible = self._enough(
-            F.least("n_foreign", "other_n_foreign"), F.col("n_shingles") + F.col("other_n_shingles")
-        )
+        possible = self._enough(F.least("bound", "other_bound"), F.col("n_shingles") + F.col("other_n_shingles"))
         apart = F.col("component") != F.col("other_component")
         return outsiders.join(blocks, ["bucket", "block"]).where(apart & possible)
 
@@ -188,7 +191,7 @@ def near_duplicate_groups(
         nodes = work.materialize(firsts.select(*digest, "first.*", F.monotonically_increasing_id().alias("node")))
 
         members = nodes.select("node", F.col("node").alias("component"), F.explode("buckets").alias("bucket"))
-        members = work.materialize(_spanning(members, "bucket").drop("component"))
+        members = work.materialize(_spanning(members, "bucket", F.min("node").alias("leader")).drop("component"))
         candidates = work.materialize(nodes.join(members, "node", "left_semi").select("node", *ROW_KEY))
         texts = join_by_row_key(docs.select("doc_id", "text"), candidates, "inner").drop("doc_id")
         linker = _Linker(work.materialize(_full_sets(texts.dropDuplicates(["node"]), shingle_words)), threshold, work)
