@@ -8,6 +8,7 @@ import logging
 import typing
 from collections.abc import Callable, Sequence
 from datetime import date
+from types import ModuleType
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -59,11 +60,11 @@ _COMMON_PARAMETERS = ("spark", "source_dir", "output_dir")
 _CONVERTERS = {int: int, float: float, str: str, date: date.fromisoformat}
 
 
-def all_jobs() -> dict[str, Job]:
+def all_jobs(modules: Sequence[ModuleType] = _JOB_MODULES) -> dict[str, Job]:
     """The public functions whose first parameters are a session and a source folder, and that are no mere readers."""
     return {
         name: function
-        for module in _JOB_MODULES
+        for module in modules
         for name, function in vars(module).items()
         if inspect.isfunction(function)
         and function.__module__ == module.__name__
@@ -87,6 +88,7 @@ def _add_arguments(command: argparse.ArgumentParser, job: Job) -> None:
     command.add_argument("output_dir", metavar="OUTPUT", help="folder for the tables and reports")
     command.add_argument("--show", type=int, metavar="ROWS", help="print this many rows of the result")
     command.add_argument("--csv", action="store_true", help="also export the result as JOB_result.csv")
+    command.set_defaults(function=job)
     hints = typing.get_type_hints(job)
     for name, parameter in inspect.signature(job).parameters.items():
         option = _option(hints[name])
@@ -96,10 +98,10 @@ def _add_arguments(command: argparse.ArgumentParser, job: Job) -> None:
             command.add_argument(flag, required=required, default=parameter.default, help=shown, **option)
 
 
-def build_parser() -> argparse.ArgumentParser:
+def build_parser(modules: Sequence[ModuleType] = _JOB_MODULES) -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="searchlens", description="Search-quality analytics on Apache Spark.")
     commands = parser.add_subparsers(dest="job", required=True, metavar="JOB")
-    for name, job in all_jobs().items():
+    for name, job in all_jobs(modules).items():
         description = inspect.getdoc(job).replace("``", "")
         summary = description.splitlines()[0].replace("%", "%%")
         _add_arguments(commands.add_parser(name, help=summary, description=description), job)
@@ -110,7 +112,7 @@ def run(spark: SparkSession, arguments: argparse.Namespace) -> None:
     """Run a job. One that stores nothing by itself has its result stored under its own name."""
     options = dict(vars(arguments))
     name, rows_to_show, as_csv = options.pop("job"), options.pop("show"), options.pop("csv")
-    job, out = all_jobs()[name], Folder(spark, options.pop("output_dir"))
+    job, out = options.pop("function"), Folder(spark, options.pop("output_dir"))
     if "output_dir" in inspect.signature(job).parameters:
         result = job(spark, output_dir=out.path, **options)
     else:
@@ -121,8 +123,8 @@ def run(spark: SparkSession, arguments: argparse.Namespace) -> None:
         result.show(rows_to_show)
 
 
-def main(argv: Sequence[str] | None = None) -> None:
-    arguments = build_parser().parse_args(argv)
+def main(argv: Sequence[str] | None = None, modules: Sequence[ModuleType] = _JOB_MODULES) -> None:
+    arguments = build_parser(modules).parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(message)s")
     logging.getLogger("searchlens").setLevel(logging.INFO)
     run(build_session(f"searchlens {arguments.job}"), arguments)

@@ -89,7 +89,7 @@ def build_text_index(
 
 
 def search_index(spark: SparkSession, source_dir: str, index_dir: str, topk: int = 10) -> DataFrame:
-    """The best matches of every claim in an index that ``build_text_index`` or a stream has stored, with their scores."""
+    """Every claim's best matches, with their scores, in an index that ``build_text_index`` or a stream has stored."""
     queries = Folder(spark, source_dir).read("eval_queries")
     return bm25.bm25_ranker(load_index(Folder(spark, index_dir)), queries).top(topk)
 

@@ -12,7 +12,17 @@ from searchlens.operators.ranking import PruningRanker, Ranker, SharingRanker, T
 from searchlens.plans import evaluation, retrieval
 from searchlens.sources.tables import Folder
 from tests import brute_force
-from tests.support import Stop, assert_same_rows, executed_plan, frame, rows_of, setting, stopping, table_rows, write_tables
+from tests.support import (
+    Stop,
+    assert_same_rows,
+    executed_plan,
+    frame,
+    rows_of,
+    setting,
+    stopping,
+    table_rows,
+    write_tables,
+)
 
 # Settings, with the ranker that they lead to and the one that it uses for leaders.
 WAYS = {

@@ -8,6 +8,7 @@ from searchlens.plans import collection, evaluation, judge_replies, pooling, rev
 from tests.support import assert_same_rows, at, write_tables
 
 WHEN = at("06-01 00:00")
+POSITIVES_OF_1 = [("1", "a", 1), ("1", "a", 2), ("1", "b", 1)]
 
 
 def labels(*rows):
@@ -23,7 +24,7 @@ def folder(tmp_path_factory):
         tmp_path_factory.mktemp("by_hand"),
         corpus_docs=[("a", "red", "fox"), ("b", None, "red hen"), ("c", "fox", None), ("d", " ", None)],
         eval_queries=[("1", "the red fox", "test"), ("2", "hen", "test"), ("3", " ", "test")],
-        qrels=labels(("1", "a", 1), ("1", "a", 2), ("1", "b", 1), ("1", "d", 0), ("2", "c", 1), ("2", "c", 0), ("9", "x", 0)),
+        qrels=labels(*POSITIVES_OF_1, ("1", "d", 0), ("2", "c", 1), ("2", "c", 0), ("9", "x", 0)),
         candidate_runs=[("1", "c", 1, "r"), ("1", "a", 2, "r"), ("1", "d", 3, "r"), ("2", "c", 1, "r")],
         judge_pools=[(claim, doc, slot, "any") for claim in "12" for slot, doc in enumerate("abcd", 1)],
         judge_picks=[(claim, "abcd".index(doc) + 1, doc, *run, WHEN) for claim, doc, *run in picks],
@@ -38,7 +39,7 @@ def test_graded_metrics_use_the_stored_ranks(spark, tmp_path):
         "from zero": [("a", 0), ("b", 1)],
     }
     runs = [("1", doc_id, rank, source) for source, listed in lists.items() for doc_id, rank in listed]
-    source = write_tables(tmp_path, qrels=labels(("1", "a", 1), ("1", "a", 2), ("1", "b", 1)), candidate_runs=runs)
+    source = write_tables(tmp_path, qrels=labels(*POSITIVES_OF_1), candidate_runs=runs)
     ideal = 2 + 1 / log2(3)
     expected = [
         ("beyond", 1, 0.0, 0.0, 0.0),
@@ -53,7 +54,7 @@ def test_fusion_prefers_agreement_and_breaks_ties_by_id(spark, tmp_path):
     runs = [("1", "9", 1, "x"), ("1", "10", 1, "y"), ("1", "ignored", 0, "x")]
     runs += [("1", doc_id, rank, source) for doc_id, rank in [("both", 61), ("late", 63)] for source in "xy"]
     fused = pooling.fuse_candidate_runs(spark, write_tables(tmp_path, candidate_runs=runs))
-    assert_same_rows(fused, [("1", doc_id, rank, "fused") for rank, doc_id in enumerate(["both", "10", "9", "late"], 1)])
+    assert_same_rows(fused, [("1", doc, rank, "fused") for rank, doc in enumerate(["both", "10", "9", "late"], 1)])
 
 
 def test_reply_health_counts_a_logged_copy_once(spark, tmp_path):
@@ -87,7 +88,10 @@ EXPECTED = {
         ("m", "v2", "2", 1, 0, 0.0),
         ("n", "v1", "1", 2, 0, 0.0),
     ],
-    review.prompt_version_comparison: [("m", "v1", "v2", "1", 1, 2, 1, "better"), ("m", "v1", "v2", "2", 0, 0, 1, "same")],
+    review.prompt_version_comparison: [
+        ("m", "v1", "v2", "1", 1, 2, 1, "better"),
+        ("m", "v1", "v2", "2", 0, 0, 1, "same"),
+    ],
 }
 
 EXPECTED_FOR_FIRST_RUN = {
@@ -97,7 +101,12 @@ EXPECTED_FOR_FIRST_RUN = {
         (3, 2, 1, 1, 0.5, 1.0),
         (4, 2, 0, 0, 0.0, 0.0),
     ],
-    review.judge_keyword_bias: [("both", 1, 1.0), ("human_only", 2, 0.25), ("judge_only", 2, 0.25), ("neither", 3, 1 / 3)],
+    review.judge_keyword_bias: [
+        ("both", 1, 1.0),
+        ("human_only", 2, 0.25),
+        ("judge_only", 2, 0.25),
+        ("neither", 3, 1 / 3),
+    ],
 }
 
 

@@ -35,7 +35,8 @@ def log(tmp_path):
 
 
 def test_anomalous_days_with_a_zero_median_deviation_in_one_measure(spark, log):
-    folder = log([row for n, clicked in enumerate([8, 9, 7, 8, 1], 1) for row in searches("q", f"03-0{n} 10:00", clicked, 10)])
+    clicked_by_day = enumerate([8, 9, 7, 8, 1], 1)
+    folder = log([row for n, clicked in clicked_by_day for row in searches("q", f"03-0{n} 10:00", clicked, 10)])
     z_scores = [(0.8, 0.0), (0.9, 0.6745), (0.7, -0.6745), (0.8, 0.0), (0.1, -4.7215)]
     expected = [(day(n), ctr, 1.0, z, None, n == 5) for n, (ctr, z) in enumerate(z_scores, 1)]
     assert_same_rows(log_diagnostics.anomalous_days(spark, folder), expected)
@@ -47,7 +48,8 @@ def test_each_cause_of_a_bad_day(spark, log, out):
         rows += searches("good", f"03-0{n} 10:00", clicked, 18) + searches("poor", f"03-0{n} 10:00", 0, 2)
     rows += searches("good", "03-11 10:00", 0, 10)
     rows += searches("good", "03-12 10:00", 1, 9) + [search("good", "03-12 11:59", [(None, 1), (None, 0)])]
-    rows += searches("good", "03-13 10:00", 1, 1) + searches("poor", "03-13 10:00", 0, 8) + [search("new", "03-13 10:00")]
+    rows += searches("good", "03-13 10:00", 1, 1) + searches("poor", "03-13 10:00", 0, 8)
+    rows += searches("new", "03-13 10:00", 0, 1)
     rows += searches("good", "03-14 10:00", 1, 10)
     usual = 17 / 18
     expected = [
@@ -77,7 +79,8 @@ def test_spelling_fixes_for_every_kind_and_place_of_one_edit(spark, log):
 
 def test_click_rank_profile_at_the_edges_of_its_bands(spark, log):
     rows = [search(clicks=[("page", rank)]) for rank in (1, 2, 3, 4, 10, 11, 0, None)] + [search(clicks=[(None, 1)])]
-    assert_same_rows(log_diagnostics.click_rank_profile(spark, log(rows)), [(day(1), 8, 0.125, 0.25, 0.25, 0.125, 0.25)])
+    expected = [(day(1), 8, 0.125, 0.25, 0.25, 0.125, 0.25)]
+    assert_same_rows(log_diagnostics.click_rank_profile(spark, log(rows)), expected)
 
 
 def test_hourly_click_volume_compares_with_other_dates_only(spark, log):
@@ -97,7 +100,8 @@ def test_malformed_click_audit_counts_each_fault(spark, log):
 
 
 def test_query_mix_shift_needs_the_calendar_day_before(spark, log):
-    folder = log([search(text, f"03-0{n} 10:00") for n, texts in [(1, "aaab"), (2, "abbc"), (4, "a")] for text in texts])
+    texts_by_day = {1: "aaab", 2: "abbc", 4: "a"}
+    folder = log([search(text, f"03-0{n} 10:00") for n, texts in texts_by_day.items() for text in texts])
     expected = [(day(1), 4, 1.0, None, None), (day(2), 4, 0.25, 0.5, "b"), (day(4), 1, 0.0, None, None)]
     assert_same_rows(log_diagnostics.query_mix_shift(spark, folder), expected)
 

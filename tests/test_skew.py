@@ -88,7 +88,8 @@ def test_lookup_matches_null_keys_and_keeps_them_apart_from_empty_ones(spark):
 
 def test_a_roster_may_have_any_length(spark):
     grid = joins.for_each(spark.range(2), spark.range(150_000).toDF("name"))
-    assert_same_rows(grid.groupBy("id").agg(F.count("*"), F.count_distinct("name")), [(n, 150_000, 150_000) for n in (0, 1)])
+    sizes = grid.groupBy("id").agg(F.count("*"), F.count_distinct("name"))
+    assert_same_rows(sizes, [(n, 150_000, 150_000) for n in (0, 1)])
 
 
 def test_every_hot_key_is_salted_however_many_there_are(spark, hot_groups):

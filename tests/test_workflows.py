@@ -4,7 +4,16 @@ import pytest
 
 from searchlens import cli
 from searchlens.operators import judges
-from searchlens.plans import judging, learning, log_reports, log_reports_sql, pooling, pooling_sql, workflows, workflows_sql
+from searchlens.plans import (
+    judging,
+    learning,
+    log_reports,
+    log_reports_sql,
+    pooling,
+    pooling_sql,
+    workflows,
+    workflows_sql,
+)
 from searchlens.sources.tables import Folder
 from tests import brute_force
 from tests.support import (
