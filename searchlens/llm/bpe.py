@@ -1,7 +1,7 @@
 """Encoding texts as byte-pair tokens and decoding them, with the results of the ``tokenizers`` library.
 
-That library's normalizer and pre-tokenizer cut a text into words, so that all Unicode tables agree; ``merges`` turns the
-words into tokens. A task does both only once for each distinct *chunk*, which is a word with the space before it.
+That library's normalizer and pre-tokenizer cut a text into words, so that all Unicode tables agree; ``merges`` turns
+the words into tokens. A task does both only once for each distinct *chunk*, which is a word with the space before it.
 """
 
 from __future__ import annotations
@@ -9,7 +9,7 @@ from __future__ import annotations
 import json
 import os
 import re
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from itertools import chain
 from pathlib import Path
 
@@ -37,6 +37,15 @@ _PRINTABLE_BYTES = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
 _BYTE_OF_STAND_IN = dict(enumerate(sorted(set(range(0x100)) - set(_PRINTABLE_BYTES)), start=0x100))
 
 
+def _word_cutter(spec: dict) -> Callable[[str], list[str]]:
+    """A tokenizer's normalizer and pre-tokenizer, as one function."""
+    bare = {"added_tokens": [], "post_processor": None, "model": spec["model"] | {"vocab": {}, "merges": []}}
+    tokenizer = Tokenizer.from_str(json.dumps(spec | bare))
+    normalize = str if tokenizer.normalizer is None else tokenizer.normalizer.normalize_str
+    pre_tokenize = tokenizer.pre_tokenizer.pre_tokenize_str
+    return lambda text: [word for word, _ in pre_tokenize(normalize(text))]
+
+
 class _Codec:
     """The tables for encoding and decoding, built from the JSON of a tokenizer."""
 
@@ -55,9 +64,7 @@ class _Codec:
         self._inner_symbol[alphabet] = [vocabulary[chr(point)] for point in alphabet]
         self._last_symbol[alphabet] = [vocabulary[chr(point) + suffix] for point in alphabet]
 
-        cutter = Tokenizer.from_str(json.dumps(spec | {"added_tokens": [], "model": model | {"vocab": {}, "merges": []}}))
-        self._normalize = cutter.normalizer.normalize_str if cutter.normalizer is not None else str
-        self._pre_tokenize = cutter.pre_tokenizer.pre_tokenize_str
+        self._words_of = _word_cutter(spec)
         longest_first = sorted(self._special_ids, key=len, reverse=True)
         self._specials = re.compile(f"({'|'.join(map(re.escape, longest_first)) or '(?!)'})")
         special_starts = [spelling.encode()[0] for spelling in self._special_ids]
@@ -87,7 +94,7 @@ class _Codec:
         """Cache the ids of new chunks, as the bytes of 32-bit integers."""
         mixed = {chunk: self._specials.split(chunk) for chunk in filter(self._specials.search, chunks)}
         plain = [chunk for chunk in chunks if chunk not in mixed] + [x for parts in mixed.values() for x in parts[::2]]
-        words_of = [[word for word, _ in self._pre_tokenize(self._normalize(chunk))] for chunk in plain]
+        words_of = list(map(self._words_of, plain))
         words = list(chain.from_iterable(words_of))
         points = np.frombuffer("".join(words).encode("utf-32-le"), np.uint32)
         symbols, word_offsets = self._inner_symbol[points], offsets_of(np.fromiter(map(len, words), np.int64))
@@ -116,28 +123,29 @@ class _Codec:
         return pa.array(texts, pa.string())
 
 
-def _splits_at_spaces(step: dict) -> bool:
-    """Whether a pre-tokenizer cuts by a pattern and then spells out bytes, without adding a space."""
-    *splits, last = step.get("pretokenizers", [step])
-    return last.get("type") == "ByteLevel" and not last["add_prefix_space"] and bool(splits or last["use_regex"])
+def _is_supported(spec: dict) -> bool:
+    """Whether a tokenizer merges bytes without further options, and cuts sample chunks alike alone and together."""
+    options = [spec["model"].get(name) for name in ("dropout", "continuing_subword_prefix", "ignore_merges")]
+    options += [x[name] for x in spec["added_tokens"] for name in ("single_word", "lstrip", "rstrip", "normalized")]
+    cutting = spec["pre_tokenizer"] or {}
+    steps = [cutting.get("pretokenizers", [cutting])[-1], *filter(None, [spec["decoder"]])]
+    if any(options) or spec["model"]["type"] != "BPE" or any(step.get("type") != "ByteLevel" for step in steps):
+        return False
+    words_of, chunks = _word_cutter(spec), ["It's", " 12", " a.\n", "\nb, ", " (c)", "\td"]
+    return words_of("".join(chunks)) == [word for chunk in chunks for word in words_of(chunk)]
 
 
 class BytePairTokenizer:
     """A byte-level BPE tokenizer, read from a ``tokenizer.json`` file, whose words have a space only at their start.
 
-    The default is ``DEFAULT_TOKENIZER`` in the folder that the environment variable TOKENIZER_DIR names. The file is read
-    where the application starts and travels with the tasks, each of which builds its own tables.
+    The default is ``DEFAULT_TOKENIZER`` in the folder that the environment variable TOKENIZER_DIR names. The file is
+    read where the application starts and travels with the tasks, each of which builds its own tables.
     """
 
     def __init__(self, path: str | None = None):
         file = Path(path or Path(os.environ["TOKENIZER_DIR"], DEFAULT_TOKENIZER))
         self._definition, self._codec = file.read_text(encoding="utf-8"), None
-        spec = json.loads(self._definition)
-        options = [spec["model"].get(name) for name in ("dropout", "continuing_subword_prefix", "ignore_merges")]
-        options += [x[name] for x in spec["added_tokens"] for name in ("single_word", "lstrip", "rstrip", "normalized")]
-        plain_decoder = spec["decoder"] is None or spec["decoder"]["type"] == "ByteLevel"
-        byte_level = spec["model"]["type"] == "BPE" and _splits_at_spaces(spec["pre_tokenizer"] or {})
-        if any(options) or not (byte_level and plain_decoder):
+        if not _is_supported(json.loads(self._definition)):
             raise ValueError(f"{file} is not a plain byte-level BPE tokenizer")
 
     def __getstate__(self) -> dict:

@@ -90,9 +90,10 @@ def test_exactly_the_wrong_proposals_fail_and_are_mended(seed):
     assert [part.tolist() for part in np.split(tokens, bounds[1:-1])] == expected
 
 
-def test_other_kinds_of_tokenizer_are_refused(tmp_path):
-    spec = json.loads(Path(os.environ["TOKENIZER_DIR"], FILES[0]).read_text())
-    (tmp_path / "other.json").write_text(json.dumps(spec | {"pre_tokenizer": {"type": "Whitespace"}}))
+@pytest.mark.parametrize("change", [{"type": "Whitespace"}, {"use_regex": False}, {"add_prefix_space": True}])
+def test_other_kinds_of_tokenizer_are_refused(tmp_path, change):
+    spec = json.loads(Path(os.environ["TOKENIZER_DIR"], FILES[1]).read_text())
+    (tmp_path / "other.json").write_text(json.dumps(spec | {"pre_tokenizer": spec["pre_tokenizer"] | change}))
     with pytest.raises(ValueError, match="byte-level"):
         bpe.BytePairTokenizer(str(tmp_path / "other.json"))
 
