@@ -73,6 +73,6 @@ def padded_code_points(strings: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
 
 def string_hashes(strings: pa.Array) -> np.ndarray:
-    """A 64-bit hash of each non-null string, the same in every process: the sum of its scrambled (place, byte) pairs."""
+    """A stable 64-bit hash of each non-null string: the sum of its scrambled (place, byte) pairs."""
     content, offsets = utf8_bytes(strings)
     return mix(sums(mix(ranges(0, np.diff(offsets)) << 8 | content), offsets))

@@ -1,9 +1,9 @@
 """Finding benchmark items inside documents, also when they are reformatted or lightly edited.
 
 A window of about an item's size slides over each text, and its SimHash is looked up among the items'. The sizes come
-from a ladder with two rungs per doubling: an item is indexed by all of its own windows of the largest size that fits it.
-Every hit is then aligned with the whole item and verified by the weighted Jaccard similarity of their shingles, in which
-wording that many items share, such as a question's frame, counts for little.
+from a ladder with two rungs per doubling: an item is indexed by all of its own windows of the largest size that fits
+it. Every hit is then aligned with the whole item and verified by the weighted Jaccard similarity of their shingles, in
+which wording that many items share, such as a question's frame, counts for little.
 
 The corpus is never shuffled for the search. The items go to it in blocks of bounded size, with one pass per block.
 """
@@ -112,7 +112,7 @@ class _Matcher:
 
 
 def _weighted_items(items: DataFrame, rule: MatchRule, work: Workspace) -> DataFrame:
-    """The distinct items with their shingles, each weighted by one over the root of the number of wordings that have it."""
+    """The distinct items with their shingles. One that n wordings have weighs one over the root of n."""
 
     def kernel(texts: pa.Array) -> Columns:
         hashes, _, offsets = _features(texts)
@@ -159,7 +159,8 @@ def flag_contaminated(docs: DataFrame, items: DataFrame, rule: MatchRule = Match
     best = F.min(F.struct((-F.col("similarity")).alias("loss"), "item_id"))["item_id"]
     found = find_benchmark_passages(docs, items, rule).distinct().groupBy(*ROW_KEY)
     found = found.agg(F.count("*").alias("n_items"), F.max("similarity").alias("similarity"), best.alias("item_id"))
-    rows = join_by_row_key(docs.select("doc_id", "text"), materialize(found), "left").fillna(0, ["n_items", "similarity"])
+    rows = join_by_row_key(docs.select("doc_id", "text"), materialize(found), "left")
+    rows = rows.fillna(0, ["n_items", "similarity"])
     return rows.select("doc_id", (F.col("n_items") > 0).alias("contaminated"), "n_items", "similarity", "item_id")
 
 

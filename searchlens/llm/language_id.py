@@ -26,7 +26,7 @@ UNDETERMINED = "und"
 _FEATURE_BITS = 13
 _FEATURES = 2**_FEATURE_BITS
 _HASH_FACTOR = np.uint32(0x9E3779B1)
-# Each n-gram counts as seen in this share of the texts more than it was, so that a stray code cannot outweigh the prose.
+# Each n-gram counts as seen in this share of the texts more than it was, so that a stray code cannot outweigh prose.
 _IDF_SMOOTHING = 0.05
 _MIN_TEXTS_PER_CENTROID = 25
 _MAX_KMEANS_PASSES = 50

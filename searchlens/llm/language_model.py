@@ -82,8 +82,9 @@ def _learn_weights(ngrams: NgramCounts, order: int, work: Workspace) -> np.ndarr
 def score_documents(docs: DataFrame, is_training: Column, order: int = 3, tuning_one_in: int = 10) -> ScoredCorpus:
     """Count all rows of (doc_id, text) that meet ``is_training``, and score every row.
 
-    Tokens are the words of the whole text, split at ASCII white space and with A-Z in lower case, and one end mark. They
-    and their n-grams are told apart by 64-bit hashes. One in ``tuning_one_in`` training texts also tunes the weights.
+    Tokens are the words of the whole text, split at ASCII white space and with A-Z in lower case, and one end mark.
+    They and their n-grams are told apart by 64-bit hashes. One in ``tuning_one_in`` training texts also tunes the
+    weights.
 
     The scores have ``doc_id``, ``held_out``, ``n_tokens``, ``n_known`` (tokens seen in training), ``train_tokens``,
     ``base_score`` (log10 probability under add-half unigrams), ``score`` (log10 probability under the model) and

@@ -77,7 +77,7 @@ def read_main_text(page: Part, wrapper: Part) -> str:
     """The blocks of a page's main region, in page order and one to a line, without the template's texts."""
     slots = list(_Match(page, wrapper).region().slots())
     # If most of the region is the same on all pages, they are copies of one article and tell nothing of a template.
-    pages_differ = 2 * sum(slot.fixed_chars for slot in slots) < sum(slot.model.chars / slot.model.pages for slot in slots)
+    pages_differ = sum(slot.model.chars / slot.model.pages - 2 * slot.fixed_chars for slot in slots) > 0
     blocks = []
     for slot in slots:
         is_usual = slot.model.pages >= max(_MIN_PAGES_FOR_TEMPLATE, wrapper.pages / 2)
@@ -131,9 +131,9 @@ def extract_main_text(pages: DataFrame, wrappers: DataFrame | None = None) -> Da
     """For each row of (page_id, url, html): ``page_id, url, text, n_chars``, from the whole page.
 
     Character references are decoded, white space within a block becomes one space, and blocks are joined by line feeds.
-    ``wrappers`` is a stored result of ``infer_wrappers``, by default for these pages. A page whose host has none, or whose
-    URL is null or has no host, is its own wrapper. Null or empty markup gives an empty text. Repeated pages each get a
-    row, ids may be null, and other columns are ignored.
+    ``wrappers`` is a stored result of ``infer_wrappers``, by default for these pages. A page whose host has none, or
+    whose URL is null or has no host, is its own wrapper. Null or empty markup gives an empty text. Repeated pages each
+    get a row, ids may be null, and other columns are ignored.
     """
     wrappers = materialize(infer_wrappers(pages)) if wrappers is None else wrappers
 
@@ -144,7 +144,8 @@ def extract_main_text(pages: DataFrame, wrappers: DataFrame | None = None) -> Da
                 models = [from_json(wrapper) for wrapper in distinct.dictionary.to_pylist()]
                 own = (page_wrapper(html, descriptions) for html in htmls[part].to_pylist())
                 pairs = zip(own, distinct.indices.to_pylist())
-                yield pa.array([read_main_text(page, page if n is None else models[n]) for page, n in pairs], pa.string())
+                texts = [read_main_text(page, page if n is None else models[n]) for page, n in pairs]
+                yield pa.array(texts, pa.string())
 
     hosted = pages.select("page_id", "url", "html", host_of(clean_text("url")).alias("host"))
     joined = hosted.join(broadcast_if_small(wrappers.select("host", "wrapper")), "host", "left")

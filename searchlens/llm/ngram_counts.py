@@ -143,7 +143,7 @@ class NgramCounts:
     def map_blocks(
         self, function: Callable[[Block, list[np.ndarray]], Columns], columns: str, role: int | None = None
     ) -> DataFrame:
-        """The rows that ``function`` makes of each block, or of those of one role, and its counts by order and place."""
+        """The rows that ``function`` makes of each block, or each of one role, and its counts by order and place."""
         schema, orders = arrow_schema(columns), range(1, self._order + 1)
 
         def apply(rows: pa.Table, answers: pa.Table) -> pa.Table:

@@ -104,9 +104,10 @@ def train_subword_classifier(
 ) -> SubwordClassifier:
     """Learn a 0/1 label from at most ``max_examples`` whole texts, chosen by the hashes of their ids.
 
-    ``docs`` and ``labels`` meet on ``doc_id``. Features are made where the texts lie; the descent, of at least ``steps``
-    steps and whole epochs, runs in one task on that bounded sample. Null ids and other labels than 0 and 1 teach nothing,
-    repeated rows count once, and a text with both labels counts for both. Without examples, every score is 0.5.
+    ``docs`` and ``labels`` meet on ``doc_id``. Features are made where the texts lie; the descent, of at least
+    ``steps`` steps and whole epochs, runs in one task on that bounded sample. Null ids and other labels than 0 and 1
+    teach nothing, repeated rows count once, and a text with both labels counts for both. Without examples, every score
+    is 0.5.
     """
     known = labels.where(F.col(label_col).isin(0, 1)).select("doc_id", F.col(label_col).cast("int").alias("label"))
     known = known.distinct().join(docs.select("doc_id").distinct(), "doc_id")
@@ -131,8 +132,8 @@ def train_subword_classifier(
 def classify(docs: DataFrame, model: SubwordClassifier, cutoff: float = 0.5, text_col: str = "text") -> DataFrame:
     """Add ``score``, the probability of label 1 from the whole text alone, and ``predicted``: 1 from ``cutoff`` on.
 
-    A null or empty text has no features and scores 0.5. Every row stays, repeated or not, and columns of these names are
-    replaced.
+    A null or empty text has no features and scores 0.5. Every row stays, repeated or not, and columns of these names
+    are replaced.
     """
     # Averaging and the output layer are both linear, so each vector can be reduced to its log-odds beforehand.
     log_odds = model.embeddings @ (model.output[:, 1] - model.output[:, 0])

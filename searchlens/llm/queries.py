@@ -30,7 +30,7 @@ def near_duplicates(spark: SparkSession, source_dir: str, threshold: float = 0.8
 
 
 def with_token_digests(docs: DataFrame, tokenizer_path: str | None = None) -> DataFrame:
-    """Each document's tokens, with SHA-256 digests of its ids and of their decoding by which two runs can be compared."""
+    """Each document's tokens, with SHA-256 digests of its ids and of their decoding, to compare runs by."""
     return bpe.encode_and_decode(docs.select("doc_id", "text"), bpe.BytePairTokenizer(tokenizer_path)).select(
         "doc_id",
         F.size("token_ids").cast("long").alias("n_tokens"),
@@ -81,7 +81,8 @@ def repetition_verdicts(spark: SparkSession, source_dir: str) -> DataFrame:
     counts = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
     base_failed = (F.col("n_words") < 10) | (100 * F.col("n_repeat_words") > 20 * F.col("n_words"))
     judged = apply_repetition_rule(read_table(spark, source_dir, "documents").select("doc_id", "text"))
-    return judged.select("doc_id", *counts, base_failed.alias("base_failed"), "kept", "covered_fraction", "longest_repeat")
+    judged = judged.withColumn("base_failed", base_failed)
+    return judged.select("doc_id", *counts, "base_failed", "kept", "covered_fraction", "longest_repeat")
 
 
 def quality_scores(spark: SparkSession, source_dir: str, cutoff: float = 0.7) -> DataFrame:

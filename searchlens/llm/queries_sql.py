@@ -6,7 +6,8 @@ _LOWER_WORDS = _WORDS.format(_LOWER_A_TO_Z.format("text"))
 
 NEAR_DUPLICATES = f"""
     WITH RECURSIVE shingles AS (
-        SELECT DISTINCT doc_id, unnest([array_to_string(w[i:i + 4], ' ') FOR i IN range(1, greatest(len(w) - 3, 2))]) AS s
+        SELECT DISTINCT doc_id,
+               unnest([array_to_string(w[i:i + 4], ' ') FOR i IN range(1, greatest(len(w) - 3, 2))]) AS s
         FROM (SELECT doc_id, {_LOWER_WORDS} AS w FROM documents) WHERE len(w) > 0
     ), sizes AS (
         SELECT doc_id, count(s) AS n FROM documents LEFT JOIN shingles USING (doc_id) GROUP BY ALL
@@ -23,10 +24,11 @@ NEAR_DUPLICATES = f"""
     SELECT doc_id, n AS n_shingles, min(reached) AS component_id, doc_id = min(reached) AS kept
     FROM sizes JOIN reach USING (doc_id) GROUP BY doc_id, n"""
 
-# The columns of ``language_model_scores`` that do not depend on the learned weights.
+# The columns of ``language_model_scores`` that need no learned weight, given ``folds`` (doc_id, held_out).
 UNIGRAM_BASE_SCORES = f"""
     WITH tokens AS (
-        SELECT doc_id, held_out, unnest(list_append({_LOWER_WORDS}, ' ')) AS token FROM documents JOIN folds USING (doc_id)
+        SELECT doc_id, held_out, unnest(list_append({_LOWER_WORDS}, ' ')) AS token
+        FROM documents JOIN folds USING (doc_id)
     ), counts AS (SELECT token, count(*) AS c FROM tokens WHERE NOT held_out GROUP BY ALL),
     totals AS (SELECT sum(c)::BIGINT AS n, count(*) AS v FROM counts)
     SELECT doc_id, held_out, count(*) AS n_tokens, count(c) AS n_known, n AS train_tokens,
@@ -54,7 +56,8 @@ REPETITION_COUNTS = f"""
 ARCHIVE_ROUND_TRIP = """
     WITH payloads AS (
         SELECT page_id, strlen(coalesce(html, '')) AS payload_bytes, sha256(coalesce(html, '')) AS payload_digest,
-               CASE WHEN payload_bytes >= 100 THEN nullif(min(page_id) OVER (PARTITION BY html), page_id) END AS refers_to
+               CASE WHEN payload_bytes >= 100 THEN nullif(min(page_id) OVER (PARTITION BY html), page_id) END
+                   AS refers_to
         FROM pages
     )
     SELECT page_id, payload_bytes, payload_digest, if(refers_to IS NULL, 'response', 'revisit') AS record_type,

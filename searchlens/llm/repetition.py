@@ -59,7 +59,7 @@ def _repeats(words: Words, min_words: int) -> Columns:
     lengths = np.diff(words.offsets)
     bounds = offsets_of(lengths + 1)
     text_of = owners(bounds)
-    # Each text gets an alphabet and an end mark of its own, so one array serves the batch and no repeat spans two texts.
+    # Each text gets its own alphabet and end mark, so one array serves the batch and no repeat spans two texts.
     symbols = text_of * (len(words.vocabulary) + 1)
     symbols[ranges(bounds[:-1], lengths)] += words.ids + 1
     suffixes, common = suffix_array(symbols)

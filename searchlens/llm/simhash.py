@@ -16,7 +16,7 @@ def window_fingerprints(hashes: np.ndarray, weights: np.ndarray, sizes: Sequence
     """For each size, the fingerprints of all windows of that many features: each bit is their weighted majority's."""
     counter = np.min_scalar_type(int(weights.max(initial=0)) * max(sizes))
     bits = np.unpackbits(hashes.view(np.uint8)).reshape(-1, 64)
-    # Running totals are kept for several counters per machine word. Carries between them cancel in a window's difference.
+    # Several running totals share a machine word. Carries between them cancel in a window's difference.
     packed = (bits * weights.astype(counter)[:, None]).view(np.uint64)
     votes = np.zeros((len(packed) + 1, packed.shape[1]), np.uint64)
     np.cumsum(packed, axis=0, out=votes[1:])
@@ -44,7 +44,7 @@ class HammingIndex:
             self._tables.append((counts > 0, offsets_of(counts), entries))
 
     def neighbours(self, probes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The places of all probes and indexed fingerprints that are within the radius of each other, each pair once."""
+        """The places of all probes and indexed fingerprints within the radius of each other, each pair once."""
         pairs = []
         for block, (is_used, offsets, entries) in zip(probes.view(np.uint16).reshape(-1, _BLOCKS).T, self._tables):
             hits = np.flatnonzero(is_used.take(block))

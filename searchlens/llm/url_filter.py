@@ -49,7 +49,7 @@ def _named_aliases(url: str, html: str) -> Iterator[str]:
 
 
 def alias_edges(pages: DataFrame) -> DataFrame:
-    """Rows of (source_url, target_url) for each page's canonical links, its refresh redirects and its URL's normal form.
+    """Rows of (source_url, target_url) for each page's canonical links, refresh redirects and URL's normal form.
 
     Relative targets are resolved. Malformed ones, and those in comments and scripts, are ignored.
     """
@@ -84,7 +84,7 @@ def _rulings(addresses: DataFrame, rules: DataFrame) -> DataFrame:
 
 
 def _inherited_blocks(links: DataFrame, rulings: DataFrame, work: Workspace) -> DataFrame:
-    """For each address whose class has a blocked address and no allowed one: the least blocking rule, ``alias_rule``."""
+    """For each address whose class has a blocked address and no allowed one: the least blocking ``alias_rule``."""
     classes = connected_groups(links, links, ["address"], work.materialize)
     classes = work.materialize(classes.select("address", "group_id").distinct())
     verdicts = classes.join(rulings, "address").groupBy("group_id")
@@ -107,7 +107,7 @@ def filter_urls(pages: DataFrame, rules: DataFrame, edges: DataFrame) -> DataFra
     ends = edges.select(address_of(F.col("source_url")).alias("one"), address_of(F.col("target_url")).alias("other"))
     with Workspace(pages.sparkSession) as work:
         # Edges serve as the nodes and addresses as what they share, so that addresses need no numbers.
-        links = ends.where(F.col("one") != F.col("other")).distinct().withColumn("node", F.monotonically_increasing_id())
+        links = ends.where("one != other").distinct().withColumn("node", F.monotonically_increasing_id())
         links = work.materialize(links.select("node", F.explode(F.array("one", "other")).alias("address")))
         urls = pages.select("page_id", "url", address_of(url).alias("address"))
         addresses = urls.select("address").union(links.select("address")).dropna().distinct()

@@ -156,8 +156,8 @@ def write_archives(chunks: DataFrame, folder: str, compression_level: int = 1) -
     """Write each partition of a chunk table as one ``.warc.gz`` file in a new or empty folder.
 
     A record's chunks must follow each other in order, as ``page_chunks`` and ``read_chunks`` give them. Returns each
-    record's ``archive, record_id, offset, length``, which are also stored as ``index.parquet`` once all files are there.
-    An archive appears whole, under a name that a retried task reuses, so a lost executor leaves no record twice.
+    record's ``archive, record_id, offset, length``, which are also stored as ``index.parquet`` once all files are
+    there. An archive appears whole, under a name that a retried task reuses, so a lost executor leaves no record twice.
     """
     target = Location(chunks.sparkSession, folder)
     if any(target.child_names()):
@@ -232,7 +232,7 @@ def _read_records(stream: io.BufferedIOBase, chunk_bytes: int, with_payload: boo
 def read_chunks(
     spark: SparkSession, folder: str, chunk_bytes: int = CHUNK_BYTES, with_payload: bool = True
 ) -> DataFrame:
-    """The chunk table of the ``.warc`` and ``.warc.gz`` files in a folder, with each row's ``archive`` and ``record_no``.
+    """The chunk table of the ``.warc`` and ``.warc.gz`` files in a folder, with ``archive`` and ``record_no``.
 
     Each file is streamed by one task. An empty payload is one empty chunk. Without ``with_payload`` the chunks are
     digested and then left null. A damaged archive fails the job with its name, since records would otherwise be lost.
@@ -259,8 +259,8 @@ def read_chunks(
 def resolve_records(chunks: DataFrame) -> DataFrame:
     """One row per response or revisit of a chunk table that was read, described by its full payload.
 
-    The columns are ``record_id, record_type, url, page_id, payload_bytes, payload_digest, refers_to_page, digest_ok``. A
-    revisit takes the length, digest and page id of its response, or nulls if that is in none of the archives.
+    The columns are ``record_id, record_type, url, page_id, payload_bytes, payload_digest, refers_to_page, digest_ok``.
+    A revisit takes the length, digest and page id of its response, or nulls if that is in none of the archives.
     ``digest_ok`` says whether the payload has the SHA-256 that the record states, and is null if it states none.
     """
     header = F.col("headers").getItem
@@ -276,7 +276,7 @@ def resolve_records(chunks: DataFrame) -> DataFrame:
     )
     records, payload = materialize(records), ["payload_bytes", "payload_digest"]
     responses = records.where(F.col("record_type") == "response")
-    sources = responses.select(F.col("record_id").alias("response_id"), F.col("page_id").alias("refers_to_page"), *payload)
+    sources = responses.select("record_id", "page_id", *payload).toDF("response_id", "refers_to_page", *payload)
     sources = sources.dropna(subset="response_id").dropDuplicates(["response_id"])
     revisits = lookup(records.where(F.col("record_type") == "revisit").drop(*payload), sources, "response_id")
     resolved = responses.unionByName(revisits, allowMissingColumns=True)

@@ -33,8 +33,9 @@ def text_key(text: str) -> int:
 class Part:
     """A slot, an element, or a group whose label is its members' in brackets.
 
-    ``pages`` counts the pages that have the part. A slot also counts its ``chars`` and those inside links, and knows the
-    ``fixed`` texts that all those pages have in it. The slots of a single page hold its ``blocks`` of (position, text).
+    ``pages`` counts the pages that have the part. A slot also counts its ``chars`` and those inside links, and knows
+    the ``fixed`` texts that all those pages have in it. The slots of a single page hold its ``blocks`` of (position,
+    text).
     """
 
     def __init__(self, label: str, role: str = "", children: list[Part] | None = None):

@@ -74,7 +74,8 @@ def test_the_model_is_a_distribution_and_trusts_frequent_contexts(corpus):
     counts, contexts = counted(text for _, text, trains in rows if trains)
     tokens = [gram[0] for gram in counts if len(gram) == 1] + ["unknown"]
     for a, b in [("<", "<"), (b"w1", b"w2"), (b"never", b"w2"), (b"never", b"seen")]:
-        chances = [interpolated([(x,), (b, x), (a, b, x)], counts, contexts, scored.weights, 1 / len(tokens)) for x in tokens]
+        continuations = [[(x,), (b, x), (a, b, x)] for x in tokens]
+        chances = [interpolated(grams, counts, contexts, scored.weights, 1 / len(tokens)) for grams in continuations]
         assert sum(chances) == pytest.approx(1)
     assert 0 == scored.weights[2, 0] < scored.weights[2, 1] < 0.95 < scored.weights[2, 6]
 

@@ -54,7 +54,8 @@ def test_the_job_is_accurate_on_held_out_labels_without_reading_them(spark, samp
     read_table(spark, sample_dir, "documents").write.parquet(str(tmp_path / "documents.parquet"))
     # The held-out labels are inverted on purpose: a model that saw them would be wrong about them.
     inverted = F.when(in_fold(2, 4), 1 - F.col("quality")).otherwise(F.col("quality"))
-    read_table(spark, sample_dir, "labels").withColumn("quality", inverted).write.parquet(str(tmp_path / "labels.parquet"))
+    labels = read_table(spark, sample_dir, "labels").withColumn("quality", inverted)
+    labels.write.parquet(str(tmp_path / "labels.parquet"))
     rows = by_id(queries.quality_scores(spark, str(tmp_path)))
     assert all(row.held_out == (zlib.crc32(str(n).encode()) % 4 == 2) for n, row in rows.items())
     assert all(0 <= row.score <= 1 and row.predicted == (row.score >= 0.7) for row in rows.values())

@@ -18,7 +18,8 @@ def test_the_job_applies_the_rules_of_its_sql(spark, sample_dir, tmp_path):
     for folder in (sample_dir, str(tmp_path)):
         action = F.when(F.col("rule").isNotNull(), F.col("verdict")).alias("action")
         result = queries.url_verdicts(spark, folder)
-        assert_matches_sql(result.select("page_id", "host", "path", "rule", action), folder, queries_sql.FITTING_URL_RULES)
+        ruled = result.select("page_id", "host", "path", "rule", action)
+        assert_matches_sql(ruled, folder, queries_sql.FITTING_URL_RULES)
     inherited = result.where("rule IS NULL AND verdict = 'block'").select("page_id", "alias_rule")
     assert_same_rows(inherited, [(urls.index(url), "net/") for url in ("x://net", "x://a.net?/", "x://a.net:80/")])
 
@@ -30,8 +31,8 @@ def test_aliases_come_from_canonical_links_refreshes_and_normal_forms(spark):
         <base href="http://d.example/e/"><link rel=canonical href=f>"""
     url = "https://me@A.example.:443/a/b?utm_source=x&k=1&gclid=2#top"
     edges = alias_edges(frame(spark, PAGES, [(1, url, html), (2, None, None)])).dropna()
-    targets = ["https://me@A.example.:443/c?x=1&y=2", "https://b.example/r", "http://d.example/e/f", "://a.example/a/b?k=1"]
-    assert_same_rows(edges, [(url, target) for target in targets])
+    targets = ["https://me@A.example.:443/c?x=1&y=2", "https://b.example/r", "http://d.example/e/f"]
+    assert_same_rows(edges, [(url, target) for target in [*targets, "://a.example/a/b?k=1"]])
 
 
 def test_blocks_spread_through_classes_of_aliases_as_in_brute_force(spark, hot_groups):

@@ -67,14 +67,16 @@ def test_a_huge_record_is_read_in_the_memory_of_a_chunk():
 
 
 def test_archives_of_other_writers_are_read_and_damaged_ones_named(spark, tmp_path):
-    # An uncompressed archive, made up for the test, with folded and repeated headers and a revisit without its response.
+    # A plain archive, made up for the test, with folded and repeated headers and a revisit without its response.
     archive = (
         b"WARC/1.0\nWARC-Type: warcinfo\nWARC-Record-ID: <a>\nNote: one\n two\nNOTE: three\nContent-Length: 2\n\nhi\n\n"
-        b"WARC/1.0\r\nWARC-Type: revisit\r\nWARC-Record-ID: <b>\r\nWARC-Refers-To: <c>\r\nContent-Length: 0\r\n\r\n\r\n\r\n"
+        b"WARC/1.0\r\nWARC-Type: revisit\r\nWARC-Record-ID: <b>\r\nWARC-Refers-To: <c>\r\n"
+        b"Content-Length: 0\r\n\r\n\r\n\r\n"
     )
     (tmp_path / "a.warc").write_bytes(archive)
     chunks = warc.read_chunks(spark, str(tmp_path))
-    assert_same_rows(chunks.select("record_id", "headers.note", "chunk"), [("<a>", "one two, three", b"hi"), ("<b>", None, b"")])
+    expected = [("<a>", "one two, three", b"hi"), ("<b>", None, b"")]
+    assert_same_rows(chunks.select("record_id", "headers.note", "chunk"), expected)
     assert_same_rows(warc.resolve_records(chunks), [("<b>", "revisit", *[None] * 6)])
     (tmp_path / "cut.warc").write_bytes(archive[: archive.index(b"hi") + 1])
     with pytest.raises(PythonException, match="cut.warc is damaged"):
