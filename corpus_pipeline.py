@@ -66,7 +66,7 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Apply the stages to ``documents``. Each is stored as ``NAME.parquet``, by default in scratch space, and read back."""
+    """Apply the stages to ``documents``, storing each as ``NAME.parquet``, by default in scratch space."""
     out, docs = Folder(spark, output_dir), read_table(spark, sf_dir, "documents")
     for name, stage in STAGES:
         docs = out.write(name, stage(spark, docs, sf_dir))
