@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from searchlens.functions.stats import total
+from searchlens.operators.graph import follow_pointers
 from searchlens.operators.joins import lookup
 from searchlens.operators.kpis import by_day, non_blank_queries
 from searchlens.operators.windows import top_per_group
@@ -36,17 +37,12 @@ def _cues(texts: DataFrame, page_links: DataFrame) -> DataFrame:
 def _needs(texts: DataFrame, specific: DataFrame, work: Workspace) -> DataFrame:
     """Add each text's ``need``: where following the leader of its best page, or else of its rarest word, ends.
 
-    A leader weighs more than its followers, so there are no cycles, and each pass halves every remaining chain.
+    A leader weighs more than its followers, so there are no cycles and every chain settles, however long it is.
     """
     choice = F.min(F.struct("is_word", F.when(F.col("is_word"), F.col("n_texts")), "leader"))["leader"]["query_norm"]
     followed = texts.join(specific.groupBy("query_norm").agg(choice.alias("need")), "query_norm", "left")
-    needs = work.materialize(followed.withColumn("need", F.coalesce("need", "query_norm")))
-    while True:
-        onward = needs.select(F.col("query_norm").alias("need"), F.col("need").alias("next"))
-        jumped = work.materialize(lookup(needs, onward, "need", "inner"))
-        if jumped.where(F.col("need") != F.col("next")).isEmpty():
-            return needs
-        needs = jumped.drop("need").withColumnRenamed("next", "need")
+    pointers = followed.withColumn("need", F.coalesce("need", "query_norm"))
+    return follow_pointers(pointers, "query_norm", "need", work.materialize)
 
 
 def discover_topics(

@@ -1,6 +1,6 @@
 """Graph algorithms over nodes that are linked by sharing something, such as a clicked page or a word.
 
-Both work on the (node, shared thing) rows directly. Pairs of nodes are never listed, so a hub costs no more than its
+They work on the (node, shared thing) rows directly. Pairs of nodes are never listed, so a hub costs no more than its
 own rows, and every pass is an aggregation followed by a many-to-one join.
 """
 
@@ -58,6 +58,20 @@ def connected_groups(nodes: DataFrame, links: DataFrame, via: Sequence[str], sto
     return _with_group(nodes, "node", 0, groups)
 
 
+def follow_pointers(rows: DataFrame, node: str, pointer: str, store: Step = materialize) -> DataFrame:
+    """Move each node's ``pointer`` to the end of its chain: a node that points to itself or has no row.
+
+    There must be no other cycles. Each pass halves every chain, and the result is stored.
+    """
+    rows = store(rows)
+    while True:
+        onward = rows.where(F.col(node) != F.col(pointer)).select(node, pointer).toDF(pointer, "_next")
+        jumped = store(lookup(rows, onward, pointer))
+        if jumped.where(F.col("_next").isNotNull()).isEmpty():
+            return rows
+        rows = jumped.withColumn(pointer, F.coalesce("_next", pointer)).drop("_next")
+
+
 def nearest_seeds(seeds: DataFrame, links: DataFrame, node: str, via: str) -> DataFrame:
     """For each node that a seed reaches: its ``hops`` to the ``nearest_seed``, the least one on a tie.
 
