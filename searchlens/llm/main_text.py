@@ -51,17 +51,20 @@ class _Match:
         self.fixed_chars = sum(key >> 32 for key in model.fixed) if model.pages > 1 else 0
         if part.label == SLOT and (self.tag in HEADINGS or model.link_chars <= _MAX_LINK_SHARE * model.chars):
             self.weight = model.chars / model.pages - (1 - _TEMPLATE_WEIGHT) * self.fixed_chars
-        self.has_title = self.tag == "h1" or any(child.has_title for child in self.children)
+        self.is_title = part.label == SLOT and self.tag == "h1" and not self.fixed_chars
+        self.has_title = self.is_title or any(child.has_title for child in self.children)
         self.has_main = not part.repeated and (part.role == MAIN or any(child.has_main for child in self.children))
 
     def region(self) -> _Match:
         """Descend to the marked article, or else as long as one container has the title or most of the prose."""
         if marked := [child for child in self.children if child.has_main]:
             return max(marked, key=lambda child: (child.has_title, child.weight)).region()
-        if self.part.role == MAIN or any(child.tag == "h1" for child in self.children):
+        if self.part.role == MAIN:
             return self
         for child in sorted(self.children, key=lambda child: not child.has_title):
             needed = self.weight * (1 / 3 if child.has_title else 2 / 3)
+            if child.tag == "h1" and any(sibling.tag == "p" for sibling in self.children):
+                break
             if child.tag in CONTAINERS and child.weight >= needed:
                 return child.region()
         return self
@@ -74,8 +77,12 @@ class _Match:
 
 
 def read_main_text(page: Part, wrapper: Part) -> str:
-    """The blocks of a page's main region, in page order and one to a line, without the template's texts."""
-    slots = list(_Match(page, wrapper).region().slots())
+    """The blocks of a page's title and main region, in page order and one to a line, without the template's texts."""
+    whole = _Match(page, wrapper)
+    region = whole.region()
+    slots = list(region.slots())
+    if not region.has_title:
+        slots += [slot for slot in whole.slots() if slot.is_title][-1:]
     # If most of the region is the same on all pages, they are copies of one article and tell nothing of a template.
     pages_differ = sum(slot.model.chars / slot.model.pages - 2 * slot.fixed_chars for slot in slots) > 0
     blocks = []

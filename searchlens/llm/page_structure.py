@@ -33,10 +33,10 @@ _ENDED_BY = {
 _FURNITURE_TAGS = frozenset("aside audio button canvas dialog footer label menu nav select svg template video".split())
 # Words in a class, id or ARIA role that name menus, footers, sidebars, notices, adverts, forms and reader comments.
 _FURNITURE_WORDS = frozenset(
-    "ad ads advert advertisement adverts banner breadcrumb breadcrumbs comment comments complementary consent "
-    "contentinfo cookie cookies copyright footer login masthead menu modal nav navbar navigation newsletter notice "
-    "pager pagination popup promo related replies reply share sharing sidebar signup social sponsor sponsored "
-    "subscribe toolbar widget".split()
+    "ad ads advert advertisement advertising adverts banner breadcrumb breadcrumbs comment comments complementary "
+    "consent contentinfo cookie cookies copyright disclaimer foot footer login masthead menu modal nav navbar "
+    "navigation newsletter notice pager pagination popup promo related replies reply share sharing sidebar signup "
+    "social sponsor sponsored subscribe toolbar topbar widget".split()
 )
 # Classes such as "has-sidebar" and "tag-social" describe the content and name no part.
 _DESCRIPTIVE_CLASS = re.compile(r"(?<!\S)(?:has|no|with|tag|category)[-_]\S*")
@@ -44,6 +44,7 @@ _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 _INVISIBLE_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 # Deeper elements still separate blocks, but their text counts as their ancestor's.
 _MAX_DEPTH = 48
+_MIN_ARTICLE_CHARS = 200
 
 
 def _describe(tag: str, source: str, in_main: bool) -> tuple[str, str, bool]:
@@ -91,6 +92,8 @@ class _Builder:
                 part.children = fold_repeats(part.children)
             if guessed and _holds_the_content(part):
                 part.role = ""
+            if part.label in CONTAINERS and part.children:
+                part.label += f".{_opening(part.children[0])}"
 
     def start(self, tag: str, source: str) -> None:
         # Most inline tags are links, each with another address, and only names and styles can give them a role.
@@ -131,10 +134,19 @@ class _Builder:
             self.in_link = False
 
 
+def _opening(first: Part) -> str:
+    """How a container without a name begins. That tells a page's menu, article and footer from repeats of one thing."""
+    if first.label == SLOT:
+        return "a" if 2 * first.link_chars > first.chars else "text"
+    return _opening(first.children[0]) if first.is_group() else first.label.rpartition(".")[2]
+
+
 def _holds_the_content(part: Part) -> bool:
-    """Whether a part has a ``main`` element, or an article with the page's title, and so is more than its name says."""
-    marked = [inner for inner in part.walk() if inner.role == MAIN]
-    return any(tag_of(inner) in ("main", "h1") for content in marked for inner in content.walk())
+    """Whether a part is more than its name says: it has a ``main`` element, or the title with an article or prose."""
+    inside = list(part.walk())
+    tags = set(map(tag_of, inside))
+    prose = sum(slot.chars - slot.link_chars for inner in inside if tag_of(inner) == "p" for slot in inner.children)
+    return "main" in tags or ("h1" in tags and ("article" in tags or prose >= _MIN_ARTICLE_CHARS))
 
 
 def tag_of(part: Part) -> str:
