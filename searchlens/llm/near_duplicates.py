@@ -26,10 +26,11 @@ from searchlens.llm.batches import Columns, annotate
 from searchlens.llm.corpus import ROW_KEY, join_by_row_key, keyed_texts
 from searchlens.llm.minmax_hash import band_keys, bands_needed
 from searchlens.llm.words import shingle_sets, split_words
-from searchlens.operators.graph import connected_groups
+from searchlens.operators.graph import follow_pointers
 from searchlens.operators.joins import broadcast_if_small, is_small, lookup
 from searchlens.sources.scratch import Workspace, materialize
 
+_ENDS = ["node", "other_node"]
 _MEMBERS_PER_BLOCK = 2_000
 
 
@@ -69,8 +70,13 @@ def _as_other(rows: DataFrame, *shared: str) -> DataFrame:
     return rows.toDF(*[name if name in shared else f"other_{name}" for name in rows.columns])
 
 
+def _greater_first(pairs: DataFrame, one: str, other: str) -> DataFrame:
+    """The pairs of different nodes in two columns, as (node, other_node)."""
+    return pairs.where(F.col(one) != F.col(other)).select(F.greatest(one, other), F.least(one, other)).toDF(*_ENDS)
+
+
 class _Linker:
-    """Merges the nodes that share buckets into components. ``labels`` holds each node's component so far."""
+    """Merges the nodes that share buckets into components. ``labels`` names each node's by its least node."""
 
     def __init__(self, sets: DataFrame, threshold: float, work: Workspace):
         self.labels = sets.select("node", F.col("node").alias("component"))
@@ -82,8 +88,7 @@ class _Linker:
 
     def link(self, members: DataFrame) -> None:
         """Run the three steps on rows of (bucket, node, leader)."""
-        leaders = members.groupBy("node").agg(F.min("leader").alias("other_node"))
-        self._compare(leaders.where(F.col("node") != F.col("other_node")))
+        self._compare(members.groupBy("node").agg(F.min("leader").alias("other_node")))
 
         unsettled = _spanning(self._relabelled(members), "bucket").select("node", "component").distinct()
         if (unsettled := self._store(unsettled)).isEmpty():
@@ -103,9 +108,8 @@ class _Linker:
 
     def _compare(self, pairs: DataFrame, skipping: DataFrame | None = None) -> DataFrame:
         """Compare the full sets of pairs of nodes, merge the components of similar ones, and return the pairs."""
-        ends = ("node", "other_node")
-        pairs = pairs.select(F.greatest(*ends).alias("node"), F.least(*ends).alias("other_node")).distinct()
-        pairs = self._store(pairs if skipping is None else pairs.join(skipping, list(ends), "left_anti"))
+        pairs = _greater_first(pairs, *_ENDS).distinct()
+        pairs = self._store(pairs if skipping is None else pairs.join(skipping, _ENDS, "left_anti"))
         if pairs.isEmpty():
             return pairs
         wanted = [pairs, pairs.select("other_node").distinct()]
@@ -114,19 +118,22 @@ class _Linker:
         both = lookup(self._sets.join(by_node, "node"), others, "other_node", "inner")
         overlap = F.size(F.array_intersect("shingles", "other_shingles"))
         similar = self._enough(overlap, F.size("shingles") + F.size("other_shingles"))
-        links = self._store(both.where(similar).select(*ends))
-        if not links.isEmpty():
-            self._merge(links)
+        self._merge(self._store(both.where(similar).select(*_ENDS)))
         return pairs
 
     def _merge(self, links: DataFrame) -> None:
-        ends = links.select(F.explode(F.array("node", "other_node")).alias("node"), F.col("other_node").alias("star"))
-        stars = self._store(self._relabelled(ends).select(F.col("component").alias("node"), "star").distinct())
-        groups = connected_groups(stars.select("node").distinct(), stars, ["star"], self._store)
-        groups = self._store(groups.withColumnRenamed("node", "component"))
-        names = groups.groupBy("group_id").agg(F.min("component").alias("merged"))
-        renamed = lookup(self.labels, lookup(groups, names, "group_id", "inner"), "component")
-        self.labels = self._store(renamed.select("node", F.coalesce("merged", "component").alias("component")))
+        """Hook each component to the least one that it is linked with, until no link joins two components.
+
+        A component that neither hooks nor is hooked in one pass hooks in the next, so their number falls geometrically.
+        """
+        while True:
+            ends = lookup(self._relabelled(links), _as_other(self.labels), "other_node", "inner")
+            links = self._store(_greater_first(ends, "component", "other_component"))
+            if links.isEmpty():
+                return
+            hooks = links.groupBy(F.col("node").alias("component")).agg(F.min("other_node").alias("merged"))
+            merged = lookup(self.labels, follow_pointers(hooks, "component", "merged", self._store), "component")
+            self.labels = self._store(merged.select("node", F.coalesce("merged", "component").alias("component")))
 
     def _by_rare_shingles(self, nodes: DataFrame) -> DataFrame:
         """A ``bucket`` for each shingle that could be the rarest which a node shares with a similar one elsewhere.
@@ -208,7 +215,7 @@ def near_duplicate_groups(
 
 
 def drop_near_duplicates(docs: DataFrame, threshold: float = 0.8, shingle_words: int = 5) -> DataFrame:
-    """The rows that ``near_duplicate_groups`` keeps, with all their columns. Of rows equal in id and text, one stays."""
+    """The rows that ``near_duplicate_groups`` keeps, with all columns. Of rows equal in id and text, one stays."""
     verdicts = near_duplicate_groups(docs, threshold, shingle_words).groupBy(*ROW_KEY, "kept").count()
     exceptions = materialize(verdicts.where(~F.col("kept") | (F.col("count") > 1)))
     unique = join_by_row_key(docs, exceptions.select(*ROW_KEY), "left_anti")

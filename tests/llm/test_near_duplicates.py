@@ -57,7 +57,8 @@ def test_groups_equal_brute_force_on_chains_crowds_shared_passages_and_odd_rows(
     exactly_85, just_below = [f"w{n}" for n in range(24)], [f"v{n}" for n in range(23)]
     texts += [" ".join(words) for words in (exactly_85, exactly_85[:21], just_below, just_below[:20])]
     long = text_of("long", 60_000)
-    texts += [long, f"{long} more", None, None, "", " \n", "One two", "one\tTWO\n", "two one", "É a", "é a", "a\xa0b", "a b"]
+    texts += [long, f"{long} more", None, None, "", " \n"]
+    texts += ["One two", "one\tTWO\n", "two one", "É a", "é a", "a\xa0b", "a b"]
     rng.shuffle(texts)
     expected = brute_force_groups(texts, 85)
     assert 20 < sum(kept for *_, kept in expected) < len(texts) - 60
@@ -94,7 +95,8 @@ def test_dropping_keeps_all_columns_and_one_of_repeated_rows(spark):
     extra = ("a", "b", "c", "d")
     kept = drop_near_duplicates(frame(spark, schema, [(*row, *extra) for row in rows]))
     assert kept.columns == ["doc_id", "text", "kept", "text_hash", "node", "count"]
-    assert_same_rows(kept, [(*row, *extra) for row in [(1, one), (2, other), (None, one), (4, None), (5, None), (6, "")]])
+    expected = [(1, one), (2, other), (None, one), (4, None), (5, None), (6, "")]
+    assert_same_rows(kept, [(*row, *extra) for row in expected])
 
 
 def test_no_documents_give_no_groups(spark):
