@@ -55,8 +55,8 @@ def lists(values: np.ndarray | pa.Array, offsets: np.ndarray) -> pa.ListArray:
     return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), values)
 
 
-def utf8_bytes(strings: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """The bytes of non-null strings, and their offsets."""
+def bytes_of(strings: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The bytes of non-null strings or binary values, and their offsets."""
     strings = strings.cast(pa.large_binary())
     if len(strings) == 0:
         return np.zeros(0, np.uint8), np.zeros(1, np.int64)
@@ -68,11 +68,11 @@ def utf8_bytes(strings: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 def padded_code_points(strings: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The code points of non-null strings, each with a space before and after it, and their offsets."""
     padded = pc.binary_join_element_wise(" ", strings, " ", "")
-    points = np.frombuffer(str(utf8_bytes(padded)[0], "utf-8").encode("utf-32-le"), np.uint32)
+    points = np.frombuffer(str(bytes_of(padded)[0], "utf-8").encode("utf-32-le"), np.uint32)
     return points, offsets_of(pc.utf8_length(padded).to_numpy())
 
 
 def string_hashes(strings: pa.Array) -> np.ndarray:
     """A stable 64-bit hash of each non-null string: the sum of its scrambled (place, byte) pairs."""
-    content, offsets = utf8_bytes(strings)
+    content, offsets = bytes_of(strings)
     return mix(sums(mix(ranges(0, np.diff(offsets)) << 8 | content), offsets))

@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from searchlens.llm.arrays import lists, offsets_of, sums, utf8_bytes
+from searchlens.llm.arrays import bytes_of, lists, offsets_of, sums
 from searchlens.llm.batches import Columns, annotate
 from searchlens.llm.merges import Merges
 
@@ -73,7 +73,7 @@ class _Codec:
         self._cache: dict[str, bytes] = {}
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
-        content, offsets = utf8_bytes(texts)
+        content, offsets = bytes_of(texts)
         # No word or special token reaches across the start of the last space before a word.
         is_cut = np.zeros(len(content) + 1, bool)
         is_cut[:-2] = self._is_space[content[:-1]] & self._starts_word[content[1:]]
@@ -87,7 +87,7 @@ class _Codec:
         distinct = chunks.dictionary.to_numpy(zero_copy_only=False).tolist()
         self._learn([chunk for chunk in distinct if chunk not in self._cache])
         packed = pa.array([self._cache[chunk] for chunk in distinct], pa.large_binary())
-        ids, id_offsets = utf8_bytes(packed.take(chunks.indices))
+        ids, id_offsets = bytes_of(packed.take(chunks.indices))
         return lists(ids.view(np.int32), id_offsets[np.searchsorted(cuts, offsets)] // 4)
 
     def _learn(self, chunks: list[str]) -> None:

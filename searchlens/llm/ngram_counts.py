@@ -4,6 +4,9 @@ The counts grow with the corpus, so they are never gathered in one place, and a
 corpus. Instead, documents are packed into *blocks* of a few megabytes. A block sends each of its distinct n-grams once,
 as a 64-bit hash with its own count, to the *shard* that owns this range of hashes. The shard adds up the counts and
 answers with the totals alone, in the order asked. So even the most frequent n-gram costs one entry per block.
+
+What a block sends to one shard is a single row. With very many shards that tends to a row per distinct n-gram, as in a
+plain join, so rows are built and read as whole arrays and never one by one.
 """
 
 from __future__ import annotations
@@ -16,7 +19,18 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from searchlens.llm.arrays import GOLDEN_RATIO, lists, mix, offsets_of, owners, ranges, string_hashes
+from searchlens.llm.arrays import (
+    GOLDEN_RATIO,
+    bytes_of,
+    lists,
+    mix,
+    offsets_of,
+    owners,
+    ranges,
+    run_starts,
+    string_hashes,
+    sums,
+)
 from searchlens.llm.batches import Columns, arrow_schema, clean_text, record_batch, slices
 from searchlens.llm.words import split_words
 from searchlens.operators.joins import stack
@@ -32,26 +46,42 @@ _TOKENS_PER_SHARD = 2**20
 _START_AND_END = (" start", " end")
 
 
-def _pack(values: np.ndarray) -> bytes:
-    """Compress 64-bit integers. Bytes of equal significance are put together, so that leading zeros cost nothing."""
-    planes = values.astype("<u8").view(np.uint8).reshape(-1, 8).T.tobytes()
-    return len(planes).to_bytes(8, "little") + pa.compress(planes, "zstd", asbytes=True)
+def _binaries(content: np.ndarray, offsets: np.ndarray) -> pa.Array:
+    buffers = [None, pa.py_buffer(np.asarray(offsets, np.int32)), pa.py_buffer(content)]
+    return pa.Array.from_buffers(pa.binary(), len(offsets) - 1, buffers)
+
+
+def _pack_hashes(hashes: np.ndarray, offsets: np.ndarray) -> pa.Array:
+    return _binaries(hashes, hashes.itemsize * np.asarray(offsets))
+
+
+def _pack_counts(counts: np.ndarray, offsets: np.ndarray) -> pa.Array:
+    """Lists of mostly small numbers at seven bits to a byte. The eighth bit says that another byte follows."""
+    sizes = 1 + np.searchsorted(128 ** np.arange(1, 9), counts, "right")
+    content, ends = (np.repeat(counts, sizes) >> 7 * ranges(0, sizes)).astype(np.uint8) | 128, offsets_of(sizes)
+    content[ends[1:] - 1] &= 127
+    return _binaries(content, ends[offsets])
+
+
+def _unpack_hashes(packed: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    content, offsets = bytes_of(packed)
+    return content.view(np.uint64), offsets // 8
 
 
-def _unpack(packed: pa.BinaryScalar) -> np.ndarray:
-    content = packed.as_buffer()
-    planes = pa.decompress(content[8:], int.from_bytes(content[:8], "little"), "zstd")
-    return np.frombuffer(planes, np.uint8).reshape(8, -1).T.copy().view("<u8").ravel()
+def _unpack_counts(packed: pa.Array) -> np.ndarray:
+    """The numbers of all lists, one after the other."""
+    content, _ = bytes_of(packed)
+    ends = np.append(0, np.flatnonzero(content < 128) + 1)
+    return sums((content & 127) << 7 * ranges(0, np.diff(ends)), ends)
 
 
 class Block:
     """Documents as one sequence of token hashes, each with a start mark before it and an end mark after it."""
 
-    def __init__(self, rows: pa.Table | pa.RecordBatch, row: int):
-        self.role = rows["role"][row].as_py()
-        self.doc_ids = rows["doc_ids"][row].values
-        vocabulary, word_ids, lengths = (_unpack(rows[name][row]) for name in ("vocabulary", "word_ids", "lengths"))
-        lengths = lengths.view(np.int64)
+    def __init__(self, row: pa.RecordBatch):
+        self.role, self.doc_ids = row["role"][0].as_py(), row["doc_ids"].flatten()
+        vocabulary, _ = _unpack_hashes(row["vocabulary"])
+        word_ids, lengths = _unpack_counts(row["word_ids"]), _unpack_counts(row["lengths"])
         self.offsets = offsets_of(lengths + 2)
         self._tokens = np.empty(self.offsets[-1], np.uint64)
         self._tokens[self.offsets[:-1]], self._tokens[self.offsets[1:] - 1] = string_hashes(pa.array(_START_AND_END))
@@ -75,7 +105,7 @@ class Block:
 
 def _blocks(docs: DataFrame, role: Column) -> DataFrame:
     id_type = docs.select("doc_id").dtypes[0][1]
-    columns = f"role INT, doc_ids ARRAY<{id_type}>, n_tokens BIGINT, vocabulary BINARY, word_ids BINARY, lengths BINARY"
+    columns = f"role INT, n_tokens BIGINT, doc_ids ARRAY<{id_type}>, vocabulary BINARY, word_ids BINARY, lengths BINARY"
     schema = arrow_schema(columns)
 
     def pack_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -84,9 +114,14 @@ def _blocks(docs: DataFrame, role: Column) -> DataFrame:
                 rows = batch.filter(pc.equal(batch["role"], wanted))
                 for part in slices(rows["text"], _BLOCK_BYTES):
                     words, ids = split_words(pc.ascii_lower(rows["text"][part])), rows["doc_id"][part]
-                    arrays = (string_hashes(words.vocabulary), words.ids, np.diff(words.offsets))
-                    head = [[wanted], lists(ids, np.array([0, len(ids)])), [len(words.ids) + len(ids)]]
-                    yield record_batch([*head, *([_pack(array)] for array in arrays)], schema)
+                    parts = [
+                        (lists, ids),
+                        (_pack_hashes, string_hashes(words.vocabulary)),
+                        (_pack_counts, words.ids),
+                        (_pack_counts, np.diff(words.offsets)),
+                    ]
+                    packed = [pack(values, np.array([0, len(values)])) for pack, values in parts]
+                    yield record_batch([[wanted], [len(words.ids) + len(ids)], *packed], schema)
 
     texts = docs.select("doc_id", clean_text("text").alias("text"), role.alias("role"))
     return texts.mapInArrow(pack_blocks, columns).withColumn("block", F.monotonically_increasing_id())
@@ -94,28 +129,27 @@ def _blocks(docs: DataFrame, role: Column) -> DataFrame:
 
 def _answers(blocks: DataFrame, order: int, n_shards: int) -> DataFrame:
     """Per block and shard, the totals of the block's n-grams in hash order. ``n_seen`` adds up to the distinct ones."""
-    question_columns = "block BIGINT, shard INT, gaps BINARY, counts BINARY"
+    question_columns = "block BIGINT, shard INT, hashes BINARY, counts BINARY"
     answer_columns = "block BIGINT, shard INT, totals BINARY, n_seen BIGINT"
     question_schema, answer_schema = arrow_schema(question_columns), arrow_schema(answer_columns)
 
     def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for row, name in enumerate(batch["block"].to_pylist()):
-                block = Block(batch, row)
+                block = Block(batch.slice(row, 1))
                 hashes, counts = np.unique(block.ngrams(order), return_counts=True)
                 shard_of = (hashes >> np.uint64(32)) * np.uint64(n_shards) >> np.uint64(32)
-                shards, firsts = np.unique(shard_of, return_index=True)
-                gaps = [_pack(np.diff(part, prepend=np.uint64(0))) for part in np.split(hashes, firsts[1:])]
-                added = [_pack(part) for part in np.split(counts * (block.role != SCORED), firsts[1:])]
-                yield record_batch([[name] * len(shards), shards, gaps, added], question_schema)
+                firsts = np.flatnonzero(run_starts(shard_of))
+                offsets = np.append(firsts, len(hashes))
+                packed = [_pack_hashes(hashes, offsets), _pack_counts(counts * (block.role != SCORED), offsets)]
+                yield record_batch([np.full(len(firsts), name), shard_of[firsts], *packed], question_schema)
 
     def answer(questions: pa.Table) -> pa.Table:
-        asked = [np.cumsum(_unpack(gaps)) for gaps in questions["gaps"]]
-        distinct, ngram_of = np.unique(np.concatenate(asked), return_inverse=True)
-        totals = np.zeros(len(distinct), np.uint64)
-        np.add.at(totals, ngram_of, np.concatenate([_unpack(counts) for counts in questions["counts"]]))
-        replies = [_pack(totals[part]) for part in np.split(ngram_of, np.cumsum([len(part) for part in asked])[:-1])]
-        n_seen = [np.count_nonzero(totals)] + [0] * (len(asked) - 1)
+        asked, offsets = _unpack_hashes(questions["hashes"].combine_chunks())
+        distinct, ngram_of = np.unique(asked, return_inverse=True)
+        totals, n_seen = np.zeros(len(distinct), np.int64), np.zeros(len(questions), np.int64)
+        np.add.at(totals, ngram_of, _unpack_counts(questions["counts"].combine_chunks()))
+        replies, n_seen[0] = _pack_counts(totals[ngram_of], offsets), np.count_nonzero(totals)
         askers = [questions[name].combine_chunks() for name in ("block", "shard")]
         return pa.table(record_batch([*askers, replies, n_seen], answer_schema))
 
@@ -147,10 +181,10 @@ class NgramCounts:
         schema, orders = arrow_schema(columns), range(1, self._order + 1)
 
         def apply(rows: pa.Table, answers: pa.Table) -> pa.Table:
-            block, counts = Block(rows, 0), []
+            block, counts = Block(rows.to_batches()[0]), []
             for order in orders:
                 packed = answers.filter(pc.equal(answers["ngram_order"], order)).sort_by("shard")["totals"]
-                totals = np.concatenate([_unpack(part) for part in packed]).view(np.int64)
+                totals = _unpack_counts(packed.combine_chunks())
                 counts.append(totals[np.unique(block.ngrams(order), return_inverse=True)[1]])
             return pa.table(record_batch(function(block, counts), schema))
 

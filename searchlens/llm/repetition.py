@@ -13,7 +13,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from searchlens.llm.arrays import lists, offsets_of, owners, ranges, run_starts, sums, utf8_bytes
+from searchlens.llm.arrays import bytes_of, lists, offsets_of, owners, ranges, run_starts, sums
 from searchlens.llm.batches import Columns, annotate
 from searchlens.llm.words import Words, split_words
 
@@ -102,7 +102,7 @@ def measure_repetition(docs: DataFrame, min_repeat_words: int = 5, text_col: str
 
     def kernel(texts: pa.Array) -> Columns:
         words = split_words(texts)
-        spelling, spelling_offsets = utf8_bytes(words.vocabulary)
+        spelling, spelling_offsets = bytes_of(words.vocabulary)
         per_word = (pc.utf8_length(words.vocabulary).to_numpy(), sums(is_symbol[spelling], spelling_offsets))
         totals = [sums(counts[words.ids], words.offsets) for counts in per_word]
         return [np.diff(words.offsets), *totals, _duplicate_lines(texts), *_repeats(words, min_repeat_words)]

@@ -53,6 +53,7 @@ def corpus(spark):
     docs = frame(spark, f"{DOCS}, role BOOLEAN", rows).withColumn("score", F.lit("x")).repartition(3)
     with pytest.MonkeyPatch.context() as patch:
         patch.setattr(ngram_counts, "_BLOCK_BYTES", 3_000)
+        patch.setattr(ngram_counts, "_TOKENS_PER_SHARD", 100)
         return rows, score_documents(docs, F.col("role"), tuning_one_in=1)
 
 
@@ -100,6 +101,13 @@ def test_the_weights_maximise_the_likelihood_of_deleted_documents(corpus):
         assert scored.weights[2, bucket] == pytest.approx(grid[posterior.argmax(), 0], abs=0.01)
 
 
+def test_counts_of_any_size_survive_packing():
+    counts = np.array([0, 127, 128, 2**14 - 1, 2**14, 1, 2**56, 2**63 - 1])
+    packed = ngram_counts._pack_counts(counts, np.array([0, 2, 2, 8]))
+    assert [len(part) for part in packed.to_pylist()] == [2, 0, 26]
+    assert ngram_counts._unpack_counts(packed[1:]).tolist() == counts[2:].tolist()
+
+
 def test_expectation_maximisation_finds_a_known_weight():
     weights = fit_mixture_weights(np.array([3, 3]), np.array([2.0, 0.0]), np.array([8e6, 2e6]))
     assert weights[:5] == pytest.approx([0, 0.5, 0.5, 0.6, 0.5], abs=1e-4)
