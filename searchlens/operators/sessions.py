@@ -120,16 +120,17 @@ def _name_sessions(numbered: DataFrame) -> DataFrame:
     return numbered.withColumns(names).drop("session_no")
 
 
-def user_of_session() -> Column:
-    """The user in a ``session_id``, who may have colons in their own id."""
-    return F.regexp_replace("session_id", r":[0-9]+\z", "")
+def session_id_parts() -> tuple[Column, Column]:
+    """The user and the number in a ``session_id``. A user's own id may hold colons."""
+    return F.regexp_replace("session_id", r":[0-9]+\z", ""), F.substring_index("session_id", ":", -1).cast("long")
 
 
-def sessionize(searches: DataFrame, gap_minutes: int = GAP_MINUTES) -> DataFrame:
+def sessionize(searches: DataFrame, gap_minutes: int = GAP_MINUTES, n_earlier: Column | int = 0) -> DataFrame:
     """Add ``sess_num`` and ``session_id`` (``user:number``) to every search row.
 
     In order of time (nulls last) and id, a search opens a session if it is its user's first, follows an undated one,
     or comes more than the gap after the one before. Searches without a user are numbered together but get no id.
+    A user's numbers continue after their ``n_earlier`` sessions, whose searches are not among these.
     """
     numbered = by_group_size(
         searches,
@@ -137,7 +138,7 @@ def sessionize(searches: DataFrame, gap_minutes: int = GAP_MINUTES) -> DataFrame
         ordinary=lambda part: _number_ordinary_users(part, gap_minutes),
         hot=lambda part: _number_busy_users(part, gap_minutes),
     )
-    return _name_sessions(numbered)
+    return _name_sessions(numbered.withColumn("session_no", F.col("session_no") + n_earlier))
 
 
 def describe_sessions(scored_sessions: DataFrame) -> DataFrame:

@@ -48,11 +48,21 @@ def create_report_store(
     return store.read("first_daily_kpis")
 
 
+def _settled_sessions(stored: DataFrame, touched: DataFrame, work: Workspace) -> DataFrame:
+    """Per ``touched_user``: ``n_settled``, the sessions before the one that precedes their first touched search."""
+    firsts = work.materialize(touched.groupBy("user_id").agg(F.min("ts").alias("first_ts")))
+    before = F.col("ts").isNotNull() & F.coalesce(F.col("ts") < F.col("first_ts"), F.lit(True))
+    earlier = lookup(stored, broadcast_if_small(firsts), "user_id", "inner").where(before).groupBy("user_id")
+    counts = earlier.agg((F.max(F.col("sess_num").cast("long")) - 1).alias("n_settled"))
+    settled = lookup(firsts, counts, "user_id").select("user_id", F.zeroifnull("n_settled"))
+    return broadcast_if_small(work.materialize(settled.toDF("touched_user", "n_settled")))
+
+
 def _absorb(tables: SessionTables, touched: DataFrame, clicked: DataFrame, gap_minutes: int) -> None:
     """Bring the tables in line with searches that are new or whose clicks changed. Doing so again changes nothing.
 
-    Only those searches meet the clicks, only their users are sessionized again, and only folders in which a row
-    differs are rewritten.
+    Only those searches meet the clicks, only their users' sessions from then on are made again, and only folders in
+    which a row differs are rewritten.
     """
     with Workspace(touched.sparkSession) as work:
         touched = work.materialize(touched)
@@ -62,14 +72,17 @@ def _absorb(tables: SessionTables, touched: DataFrame, clicked: DataFrame, gap_m
         features = work.materialize(scored.select(*tables.features.schema.names).distinct())
         tables.features.replace_rows(ids, same_search, features)
 
-        users = broadcast_if_small(work.materialize(touched.select(F.col("user_id").alias("touched_user")).distinct()))
+        users, n_settled = _settled_sessions(tables.searches.read(), touched, work), F.col("n_settled")
         same_user = F.col("user_id").eqNullSafe(F.col("touched_user"))
-        others = tables.searches.read().join(users, same_user, "left_semi").join(ids, same_search, "left_anti")
-        history = work.materialize(others.select(*scored.columns).union(scored))
-        numbered = work.materialize(sessions.sessionize(history, gap_minutes))
-        tables.searches.replace_rows(users, same_user, numbered)
+        unsettled = same_user & (F.col("sess_num").cast("long") > n_settled)
+        others = tables.searches.read().join(users, unsettled, "left_semi").join(ids, same_search, "left_anti")
+        recent = work.materialize(others.select(*scored.columns).union(scored).join(users, same_user))
+        numbered = work.materialize(sessions.sessionize(recent, gap_minutes, n_settled))
+        tables.searches.replace_rows(users, unsettled, numbered)
+
+        user, number = sessions.session_id_parts()
         described = work.materialize(sessions.describe_sessions(numbered))
-        tables.sessions.replace_rows(users, sessions.user_of_session() == F.col("touched_user"), described)
+        tables.sessions.replace_rows(users, (user == F.col("touched_user")) & (number > n_settled), described)
 
 
 def update_report_store(
