@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from searchlens.functions.porter import porter_stem, porter_stems
 from searchlens.functions.text import STOP_WORDS, TOKEN_PATTERN, tokens
 from searchlens.operators.joins import is_small, lookup
-from searchlens.operators.skew import spread
+from searchlens.operators.skew import Step, spread
 from searchlens.sources.scratch import materialize
 
 DOCUMENT_FIELDS = ("title", "text")
@@ -87,13 +87,13 @@ def tokenize_corpus(docs: DataFrame, analyzer: Analyzer, fields: Sequence[str] =
     return materialize(with_tokens(docs, analyzer, fields))
 
 
-def _with_stems(occurrences: DataFrame) -> DataFrame:
+def _with_stems(occurrences: DataFrame, store: Step) -> DataFrame:
     """Add each ``token``'s stem as ``term`` without shuffling the occurrences.
 
     Stems are looked up in a broadcast table. If the vocabulary is too large, that holds only the frequent tokens, since
     only so many can each make up a given share of the corpus, and the others are stemmed wherever they occur.
     """
-    vocabulary, term = materialize(stem_vocabulary(occurrences)), F.col("term")
+    vocabulary, term = store(stem_vocabulary(occurrences)), F.col("term")
     if not is_small(vocabulary):
         least = vocabulary.agg(F.sum("n_occurrences") / _MAX_SHARED_STEMS).scalar()
         short = F.octet_length("token") <= _MAX_SHARED_TOKEN_BYTES
@@ -102,17 +102,19 @@ def _with_stems(occurrences: DataFrame) -> DataFrame:
     return occurrences.join(F.broadcast(vocabulary.select("token", "term")), "token", "left").withColumn("term", term)
 
 
-def postings_of(tokenized: DataFrame, stem: bool, wanted: DataFrame | None = None) -> DataFrame:
+def postings_of(
+    tokenized: DataFrame, stem: bool, wanted: DataFrame | None = None, store: Step = materialize
+) -> DataFrame:
     """The postings of all terms, or only of the ``wanted`` ones. A document's terms are counted before any shuffle."""
     occurrences = tokenized.select("doc_id", "dl", F.explode("tokens").alias("token"))
-    occurrences = _with_stems(occurrences) if stem else occurrences.withColumnRenamed("token", "term")
+    occurrences = _with_stems(occurrences, store) if stem else occurrences.withColumnRenamed("token", "term")
 
     def counted(rows: DataFrame) -> DataFrame:
         return rows.groupBy("term", "doc_id", "dl").agg(F.count("*").alias("tf")).select("term", "doc_id", "tf", "dl")
 
     if wanted is None:
         return counted(occurrences)
-    terms = materialize(wanted.select("term").distinct())
+    terms = store(wanted.select("term").distinct())
     if is_small(terms):
         return counted(occurrences.join(F.broadcast(terms), "term", "left_semi"))
     return lookup(counted(occurrences), terms, "term", "inner")

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from searchlens.operators import bm25, indexing
 from searchlens.operators.indexing import Analyzer, TextIndex
 from searchlens.sources.batch_tables import AppendTable, UpsertTable
+from searchlens.sources.scratch import Workspace
 from searchlens.sources.tables import Folder
 
 _ANALYZER_NOTE = "_index_analyzer.json"
@@ -34,7 +35,7 @@ class GrowingIndex:
         self._lengths = AppendTable(place, "lengths", "doc_id STRING, dl BIGINT")
         self._terms = UpsertTable(place, "terms", "term STRING, df BIGINT, total_tf BIGINT", keys=["term"], merge=sums)
         self._corpus = UpsertTable(place, "corpus_stats", "n_docs BIGINT, total_dl BIGINT", keys=[], merge=sums)
-        self._analyzer, self._work = analyzer, folder.subfolder("work")
+        self._analyzer = analyzer
 
     @classmethod
     def stored_in(cls, folder: Folder) -> GrowingIndex | None:
@@ -42,10 +43,11 @@ class GrowingIndex:
         return analyzer and cls(folder, analyzer)
 
     def add(self, docs: DataFrame, batch_id: int) -> None:
-        tokenized = self._work.write("tokenized", indexing.with_tokens(docs, self._analyzer))
-        postings = indexing.postings_of(tokenized, self._analyzer.stem).sortWithinPartitions("term")
-        postings = self._postings.append(postings, batch_id)
-        lengths = self._lengths.append(tokenized.select("doc_id", "dl"), batch_id)
+        with Workspace(docs.sparkSession) as work:
+            tokenized = work.materialize(indexing.with_tokens(docs, self._analyzer))
+            postings = indexing.postings_of(tokenized, self._analyzer.stem, store=work.materialize)
+            postings = self._postings.append(postings.sortWithinPartitions("term"), batch_id)
+            lengths = self._lengths.append(tokenized.select("doc_id", "dl"), batch_id)
         terms = postings.groupBy("term").agg(F.count("*").alias("df"), F.sum("tf").alias("total_tf"))
         self._terms.upsert(terms, batch_id)
         self._corpus.upsert(lengths.agg(F.count("*").alias("n_docs"), F.sum("dl").alias("total_dl")), batch_id)

@@ -65,7 +65,8 @@ class SessionStore:
     def _changed_by(self, searches: DataFrame, batch_id: int) -> DataFrame:
         gap, any_click = self._gap_minutes, F.max("has_click").alias("has_click")
         days = distinct_days(searches, _each_day(F.col("ts") - minutes(gap), F.col("ts") + minutes(gap)))
-        within_reach = _current(self._sessions.read(days, before=batch_id))
+        users = searches.select("user_id").distinct()
+        within_reach = _current(lookup(self._sessions.read(days, before=batch_id), users, "user_id", "left_semi"))
         cells = sessions.activity_cells(searches, gap, F.count("*").alias("n_queries"), any_click)
         return sessions.absorb_cells(within_reach, cells, gap, F.sum("n_queries").alias("n_queries"), any_click)
 

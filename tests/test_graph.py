@@ -5,6 +5,7 @@ import pytest
 
 from searchlens.operators import coclicks, graph
 from searchlens.plans import log_diagnostics
+from searchlens.sources.scratch import Workspace
 from tests import brute_force
 from tests.support import assert_same_rows, frame, rows_of, table_rows
 
@@ -33,6 +34,27 @@ def test_the_nearer_seed_wins_and_the_lesser_one_on_a_tie(spark):
     assert_same_rows(reached, [("z", "z", 0), ("b", "z", 1), ("c", "a", 2), ("d", "a", 1), ("a", "a", 0)])
 
 
+def test_each_hop_works_on_fewer_links(spark, monkeypatch):
+    sizes, materialize = [], Workspace.materialize
+
+    def measuring(work, rows):
+        stored = materialize(work, rows)
+        if "page" in stored.columns:
+            sizes.append(stored.count())
+        return stored
+
+    monkeypatch.setattr(Workspace, "materialize", measuring)
+    links = frame(spark, "text INT, page INT", [(n, page) for n in range(4) for page in (n, n + 1)])
+    assert graph.nearest_seeds(frame(spark, "text INT", [(0,)]), links, "text", "page").count() == 4
+    assert sizes == [8, 5, 3, 1]
+
+
+def test_pointers_end_at_a_node_that_points_to_itself_or_has_no_row(spark):
+    chains = frame(spark, "node INT, parent INT", [(n, max(n - 1, 0)) for n in range(40)] + [(50, 51), (51, 52)])
+    expected = [(n, 0) for n in range(40)] + [(50, 52), (51, 52)]
+    assert_same_rows(graph.follow_pointers(chains, "node", "parent"), expected)
+
+
 def test_a_link_needs_two_searches_and_exactly_a_tenth_of_the_clicked_ones_is_enough(spark):
     visits = [("tenth", "usual")] * 18 + [("less", "usual")] * 19 + [("tenth", "rare"), ("less", "rare")] * 2
     visits += [("once", "usual"), ("tenth", None), ("tenth", "")]

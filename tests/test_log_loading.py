@@ -6,7 +6,7 @@ from datetime import date
 
 import pytest
 
-from searchlens.operators import sessions
+from searchlens.operators import kpis, sessions
 from searchlens.plans import log_loading, log_loading_sql, log_reports, log_reports_sql
 from searchlens.sources.journal import delivery_key
 from searchlens.sources.tables import Folder, Table
@@ -15,7 +15,9 @@ from tests.support import (
     assert_matches_sql,
     assert_same_rows,
     at,
+    executed_plan,
     frame,
+    setting,
     sql_rows,
     stopping,
     table_rows,
@@ -146,3 +148,17 @@ def test_the_restated_table_equals_one_built_from_corrected_clicks(spark, awkwar
     for _ in range(2):
         log_loading.restate_daily_kpis(spark, awkward_dir, out)
         assert_same_rows(Folder(spark, out).read("daily_query_kpis"), expected)
+
+
+def test_restating_scans_only_the_clicks_in_the_id_range_of_the_touched_days(spark, tmp_path):
+    source = write_tables(
+        tmp_path,
+        search_events=[(n, "u", None, "q", "q", at(f"03-0{n // 10} 10:00")) for n in range(10, 40)],
+        click_events=[(n, "u", None, "d", 1) for n in range(10, 40, 2)],
+        click_backfill=[(25, "u", None, "d", 4, at("04-01 00:00"))],
+    )
+    restated = kpis.restated_days(*Folder(spark, source).read_all("search_events", "click_events", "click_backfill"))
+    with setting(spark, {"spark.sql.maxMetadataStringLength": "1000"}):
+        [scan] = [line for line in executed_plan(restated).splitlines() if "click_events.parquet" in line]
+    assert "GreaterThanOrEqual(event_id,20), LessThanOrEqual(event_id,29)" in scan
+    assert_same_rows(restated, [(date(2024, 3, 2), 10, 1, 0.5, 0.6, 1.0, 0.875)])
