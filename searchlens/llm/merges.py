@@ -18,6 +18,8 @@ from searchlens.llm.arrays import offsets_of, owners, ranges, run_starts
 _NEVER = 2**31 - 1
 # Merging in lockstep takes a pass over a word for each of its merges, so longer words are merged from a heap.
 _MAX_LOCKSTEP_SYMBOLS = 64
+# Matching takes a pass for each symbol, so the pieces of a longer word are matched side by side.
+_MAX_MATCHED_SYMBOLS = 256
 
 
 class _PairMap:
@@ -81,7 +83,8 @@ class Merges:
     def speculate(self, symbols: np.ndarray, offsets: np.ndarray) -> np.ndarray:
         """Greedy longest matches: at each symbol the token that starts there, or -1."""
         tokens = np.full(len(symbols), -1)
-        starts, ends = offsets[:-1], offsets[1:]
+        starts = np.flatnonzero(ranges(0, np.diff(offsets)) % _MAX_MATCHED_SYMBOLS == 0)
+        ends = np.append(starts, len(symbols))[1:]
         while (unfinished := starts < ends).any():
             starts, ends = starts[unfinished], ends[unfinished]
             reached = starts + 1

@@ -28,6 +28,7 @@ AWKWARD = [
     "日本語のテキスト 👩‍👩‍👧 ∑ ٣٤ Ⅷ",
     "a" * 301 + " " + "!" * 130 + " " + "ab" * 40,
     text_of(0, 4_000, "sch").replace(" ", ""),
+    "x" * 300_001,
 ]
 
 
