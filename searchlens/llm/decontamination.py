@@ -20,7 +20,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from searchlens.llm.arrays import lists, offsets_of, ranges
+from searchlens.llm.arrays import lists, offsets_of, ranges, sums
 from searchlens.llm.batches import Columns, annotate, clean_text
 from searchlens.llm.corpus import ROW_KEY, join_by_row_key, keyed_texts
 from searchlens.llm.simhash import HammingIndex, window_fingerprints
@@ -103,8 +103,12 @@ class _Matcher:
         for candidates in self._candidates(hashes, weights, offsets):
             starts, lengths = candidates[:, 2], candidates[:, 3] - candidates[:, 2]
             sets, bounds = shingle_sets(hashes[ranges(starts, lengths)], offsets_of(lengths), self._rule.shingle_words)
-            for (text, item, start, end), shingles in zip(candidates.tolist(), np.split(sets, bounds[1:-1])):
-                if (similarity := self._similarity(item, shingles)) >= self._rule.min_similarity:
+            # A text may repeat a passage many times, and only its first occurrence needs verifying.
+            passages = np.column_stack([candidates[:, :2], sums(sets, bounds).view(np.int64)])
+            for first in np.unique(passages, axis=0, return_index=True)[1]:
+                text, item, start, end = candidates[first].tolist()
+                similarity = self._similarity(item, sets[bounds[first] : bounds[first + 1]])
+                if similarity >= self._rule.min_similarity:
                     match = (-similarity, start - offsets[text], end - offsets[text])
                     best[text][item] = min(match, best[text].get(item, match))
         ids = self._items["item_id"]
