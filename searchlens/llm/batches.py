@@ -63,6 +63,8 @@ def annotate(
         for texts in batches:
             for part in slices(texts, **slicing):
                 yield record_batch(kernel(texts[part].cast(pa.string())), schema).to_struct_array()
+        # Workers outlive their tasks, and would keep what the pool has gathered.
+        pa.default_memory_pool().release_unused()
 
     # Spark would copy a deterministic function into each filter on its result, and so run it twice.
     function = F.arrow_udf(apply, StructType.fromDDL(columns)).asNondeterministic()

@@ -1,7 +1,7 @@
 """Encoding texts as byte-pair tokens and decoding them, with the results of the ``tokenizers`` library.
 
 That library's normalizer and pre-tokenizer cut a text into words, so that all Unicode tables agree; ``merges`` turns
-the words into tokens. A task does both only once for each distinct *chunk*, which is a word with the space before it.
+the words into tokens. Both are done per distinct *chunk*, which is a word with the space before it.
 """
 
 from __future__ import annotations
@@ -27,7 +27,8 @@ from searchlens.llm.merges import Merges
 DEFAULT_TOKENIZER = "word_bpe_49k.json"
 
 _SLICE_BYTES = 2**21
-_MAX_CACHED_CHUNKS = 500_000
+# Frequent chunks turn up early, so a task remembers the first ones that it sees.
+_MAX_KNOWN_CHUNKS = 150_000
 _DECODED_ROWS_AT_ONCE = 256
 _ASCII_SPACES = [*range(0x09, 0x0E), 0x20]
 # The first bytes, in UTF-8, of the white-space characters beyond ASCII.
@@ -70,7 +71,7 @@ class _Codec:
         special_starts = [spelling.encode()[0] for spelling in self._special_ids]
         self._is_space = np.isin(np.arange(256), _ASCII_SPACES)
         self._starts_word = ~np.isin(np.arange(256), [*range(0x21), *_WIDE_SPACE_STARTS, *special_starts])
-        self._cache: dict[str, bytes] = {}
+        self._known_chunks, self._known_ids = pa.array([], pa.large_string()), pa.array([], pa.list_(pa.int32()))
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
         content, offsets = bytes_of(texts)
@@ -80,35 +81,32 @@ class _Codec:
         is_cut[offsets] = True
         cuts = np.flatnonzero(is_cut)
         chunks = pa.LargeStringArray.from_buffers(len(cuts) - 1, pa.py_buffer(cuts), pa.py_buffer(content))
-        chunks = pc.dictionary_encode(chunks)
-
-        if len(self._cache) > _MAX_CACHED_CHUNKS:
-            self._cache.clear()
-        distinct = chunks.dictionary.to_numpy(zero_copy_only=False).tolist()
-        self._learn([chunk for chunk in distinct if chunk not in self._cache])
-        packed = pa.array([self._cache[chunk] for chunk in distinct], pa.large_binary())
-        ids, id_offsets = bytes_of(packed.take(chunks.indices))
-        return lists(ids.view(np.int32), id_offsets[np.searchsorted(cuts, offsets)] // 4)
-
-    def _learn(self, chunks: list[str]) -> None:
-        """Cache the ids of new chunks, as the bytes of 32-bit integers."""
-        mixed = {chunk: self._specials.split(chunk) for chunk in filter(self._specials.search, chunks)}
-        plain = [chunk for chunk in chunks if chunk not in mixed] + [x for parts in mixed.values() for x in parts[::2]]
-        words_of = list(map(self._words_of, plain))
+        n_known = len(self._known_chunks)
+        chunks = pc.dictionary_encode(pa.concat_arrays([self._known_chunks, chunks]))
+        new_ids = self._encode_chunks(chunks.dictionary[n_known:].to_numpy(zero_copy_only=False).tolist())
+        ids_by_chunk = pa.concat_arrays([self._known_ids, new_ids])
+        self._known_chunks, self._known_ids = chunks.dictionary[:_MAX_KNOWN_CHUNKS], ids_by_chunk[:_MAX_KNOWN_CHUNKS]
+        ids = ids_by_chunk.take(chunks.indices[n_known:])
+        return lists(ids.values, ids.offsets.to_numpy()[np.searchsorted(cuts, offsets)])
+
+    def _encode_chunks(self, chunks: list[str]) -> pa.ListArray:
+        if not any(map(self._specials.search, chunks)):
+            return self._encode_plain(chunks)
+        # Splitting puts the special tokens at the odd places.
+        parts_of = list(map(self._specials.split, chunks))
+        plain = iter(self._encode_plain([part for parts in parts_of for part in parts[::2]]).to_pylist())
+        ids_of = ([[self._special_ids[x]] if n % 2 else next(plain) for n, x in enumerate(parts)] for parts in parts_of)
+        return pa.array([list(chain.from_iterable(ids)) for ids in ids_of], self._known_ids.type)
+
+    def _encode_plain(self, chunks: list[str]) -> pa.ListArray:
+        words_of = list(map(self._words_of, chunks))
         words = list(chain.from_iterable(words_of))
         points = np.frombuffer("".join(words).encode("utf-32-le"), np.uint32)
         symbols, word_offsets = self._inner_symbol[points], offsets_of(np.fromiter(map(len, words), np.int64))
         symbols[word_offsets[1:] - 1] = self._last_symbol[points[word_offsets[1:] - 1]]
 
         ids, id_offsets = self._merges.encode(symbols, word_offsets)
-        packed = ids.astype(np.int32).tobytes()
-        bounds = (4 * id_offsets[offsets_of(np.fromiter(map(len, words_of), np.int64))]).tolist()
-        self._cache.update((chunk, packed[start:end]) for chunk, start, end in zip(plain, bounds, bounds[1:]))
-        for chunk, parts in mixed.items():
-            self._cache[chunk] = b"".join(
-                np.int32(self._special_ids[part]).tobytes() if place % 2 else self._cache[part]
-                for place, part in enumerate(parts)
-            )
+        return lists(ids.astype(np.int32), id_offsets[offsets_of(np.fromiter(map(len, words_of), np.int64))])
 
     def decode(self, id_lists: pa.ListArray) -> pa.Array:
         ids = id_lists.flatten().fill_null(-1).to_numpy()

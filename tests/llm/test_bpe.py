@@ -59,6 +59,12 @@ def test_any_texts_encode_and_decode_as_in_the_library(name, pieces):
     assert_as_the_library(name, ["".join(parts) for parts in pieces])
 
 
+def test_chunks_beyond_those_remembered_are_encoded_alike(monkeypatch):
+    monkeypatch.setattr(bpe, "_MAX_KNOWN_CHUNKS", 20)
+    for seed in range(3):
+        assert_as_the_library(FILES[0], [text_of(seed, 300)])
+
+
 def merged_naively(word, merges):
     word = list(word)
     for left, right, token in merges:
