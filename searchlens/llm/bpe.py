@@ -9,7 +9,7 @@ from __future__ import annotations
 import json
 import os
 import re
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 from itertools import chain
 from pathlib import Path
 
@@ -21,12 +21,12 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from searchlens.llm.arrays import bytes_of, lists, offsets_of, sums
-from searchlens.llm.batches import Columns, annotate
+from searchlens.llm.batches import Columns, annotate, slices
 from searchlens.llm.merges import Merges
 
 DEFAULT_TOKENIZER = "word_bpe_49k.json"
 
-_SLICE_BYTES = 2**21
+_NEW_CHUNK_BYTES = 2**18
 # Frequent chunks turn up early, so a task remembers the first ones that it sees.
 _MAX_KNOWN_CHUNKS = 150_000
 _DECODED_ROWS_AT_ONCE = 256
@@ -38,20 +38,42 @@ _PRINTABLE_BYTES = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
 _BYTE_OF_STAND_IN = dict(enumerate(sorted(set(range(0x100)) - set(_PRINTABLE_BYTES)), start=0x100))
 
 
-def _word_cutter(spec: dict) -> Callable[[str], list[str]]:
-    """A tokenizer's normalizer and pre-tokenizer, as one function."""
+def _without_vocabulary(spec: dict) -> Tokenizer:
     bare = {"added_tokens": [], "post_processor": None, "model": spec["model"] | {"vocab": {}, "merges": []}}
-    tokenizer = Tokenizer.from_str(json.dumps(spec | bare))
-    normalize = str if tokenizer.normalizer is None else tokenizer.normalizer.normalize_str
-    pre_tokenize = tokenizer.pre_tokenizer.pre_tokenize_str
-    return lambda text: [word for word, _ in pre_tokenize(normalize(text))]
+    return Tokenizer.from_str(json.dumps(spec | bare))
 
 
-class _Codec:
-    """The tables for encoding and decoding, built from the JSON of a tokenizer."""
+def _words_of(cutter: Tokenizer, texts: list[str]) -> list[list[str]]:
+    """What a tokenizer's normalizer and pre-tokenizer make of each text."""
+    normalize = str if cutter.normalizer is None else cutter.normalizer.normalize_str
+    pre_tokenize = cutter.pre_tokenizer.pre_tokenize_str
+    return [[word for word, _ in pre_tokenize(normalize(text))] for text in texts]
 
-    def __init__(self, definition: str):
-        spec = json.loads(definition)
+
+def _is_supported(spec: dict) -> bool:
+    """Whether a tokenizer merges bytes without further options, and cuts sample chunks alike alone and together."""
+    options = [spec["model"].get(name) for name in ("dropout", "continuing_subword_prefix", "ignore_merges")]
+    options += [x[name] for x in spec["added_tokens"] for name in ("single_word", "lstrip", "rstrip", "normalized")]
+    cutting = spec["pre_tokenizer"] or {}
+    steps = [cutting.get("pretokenizers", [cutting])[-1], *filter(None, [spec["decoder"]])]
+    if any(options) or spec["model"]["type"] != "BPE" or any(step.get("type") != "ByteLevel" for step in steps):
+        return False
+    chunks = ["It's", " 12", " a.\n", "\nb, ", " (c)", "\td"]
+    together, *alone = _words_of(_without_vocabulary(spec), ["".join(chunks), *chunks])
+    return together == list(chain.from_iterable(alone))
+
+
+class BytePairTokenizer:
+    """A byte-level BPE tokenizer, read from a ``tokenizer.json`` file, whose words have a space only at their start.
+
+    The default is ``DEFAULT_TOKENIZER`` in the folder that the environment variable TOKENIZER_DIR names. The file is
+    read once, where the application starts, and tasks receive the tables as a few megabytes of arrays.
+    """
+
+    def __init__(self, path: str | None = None):
+        file = Path(path or Path(os.environ["TOKENIZER_DIR"], DEFAULT_TOKENIZER))
+        if not _is_supported(spec := json.loads(file.read_text(encoding="utf-8"))):
+            raise ValueError(f"{file} is not a plain byte-level BPE tokenizer")
         model, vocabulary = spec["model"], spec["model"]["vocab"]
         self._special_ids = {token["content"]: token["id"] for token in spec["added_tokens"]}
         self._joins_bytes = spec["decoder"] is not None
@@ -65,7 +87,7 @@ class _Codec:
         self._inner_symbol[alphabet] = [vocabulary[chr(point)] for point in alphabet]
         self._last_symbol[alphabet] = [vocabulary[chr(point) + suffix] for point in alphabet]
 
-        self._words_of = _word_cutter(spec)
+        self._cutter = _without_vocabulary(spec)
         longest_first = sorted(self._special_ids, key=len, reverse=True)
         self._specials = re.compile(f"({'|'.join(map(re.escape, longest_first)) or '(?!)'})")
         special_starts = [spelling.encode()[0] for spelling in self._special_ids]
@@ -83,8 +105,9 @@ class _Codec:
         chunks = pa.LargeStringArray.from_buffers(len(cuts) - 1, pa.py_buffer(cuts), pa.py_buffer(content))
         n_known = len(self._known_chunks)
         chunks = pc.dictionary_encode(pa.concat_arrays([self._known_chunks, chunks]))
-        new_ids = self._encode_chunks(chunks.dictionary[n_known:].to_numpy(zero_copy_only=False).tolist())
-        ids_by_chunk = pa.concat_arrays([self._known_ids, new_ids])
+        new = chunks.dictionary[n_known:]
+        parts = (new[part].to_numpy(zero_copy_only=False).tolist() for part in slices(new, _NEW_CHUNK_BYTES))
+        ids_by_chunk = pa.concat_arrays([self._known_ids, *map(self._encode_chunks, parts)])
         self._known_chunks, self._known_ids = chunks.dictionary[:_MAX_KNOWN_CHUNKS], ids_by_chunk[:_MAX_KNOWN_CHUNKS]
         ids = ids_by_chunk.take(chunks.indices[n_known:])
         return lists(ids.values, ids.offsets.to_numpy()[np.searchsorted(cuts, offsets)])
@@ -99,7 +122,7 @@ class _Codec:
         return pa.array([list(chain.from_iterable(ids)) for ids in ids_of], self._known_ids.type)
 
     def _encode_plain(self, chunks: list[str]) -> pa.ListArray:
-        words_of = list(map(self._words_of, chunks))
+        words_of = _words_of(self._cutter, chunks)
         words = list(chain.from_iterable(words_of))
         points = np.frombuffer("".join(words).encode("utf-32-le"), np.uint32)
         symbols, word_offsets = self._inner_symbol[points], offsets_of(np.fromiter(map(len, words), np.int64))
@@ -121,52 +144,12 @@ class _Codec:
         return pa.array(texts, pa.string())
 
 
-def _is_supported(spec: dict) -> bool:
-    """Whether a tokenizer merges bytes without further options, and cuts sample chunks alike alone and together."""
-    options = [spec["model"].get(name) for name in ("dropout", "continuing_subword_prefix", "ignore_merges")]
-    options += [x[name] for x in spec["added_tokens"] for name in ("single_word", "lstrip", "rstrip", "normalized")]
-    cutting = spec["pre_tokenizer"] or {}
-    steps = [cutting.get("pretokenizers", [cutting])[-1], *filter(None, [spec["decoder"]])]
-    if any(options) or spec["model"]["type"] != "BPE" or any(step.get("type") != "ByteLevel" for step in steps):
-        return False
-    words_of, chunks = _word_cutter(spec), ["It's", " 12", " a.\n", "\nb, ", " (c)", "\td"]
-    return words_of("".join(chunks)) == [word for chunk in chunks for word in words_of(chunk)]
-
-
-class BytePairTokenizer:
-    """A byte-level BPE tokenizer, read from a ``tokenizer.json`` file, whose words have a space only at their start.
-
-    The default is ``DEFAULT_TOKENIZER`` in the folder that the environment variable TOKENIZER_DIR names. The file is
-    read where the application starts and travels with the tasks, each of which builds its own tables.
-    """
-
-    def __init__(self, path: str | None = None):
-        file = Path(path or Path(os.environ["TOKENIZER_DIR"], DEFAULT_TOKENIZER))
-        self._definition, self._codec = file.read_text(encoding="utf-8"), None
-        if not _is_supported(json.loads(self._definition)):
-            raise ValueError(f"{file} is not a plain byte-level BPE tokenizer")
-
-    def __getstate__(self) -> dict:
-        return {"_definition": self._definition, "_codec": None}
-
-    def _tables(self) -> _Codec:
-        self._codec = self._codec or _Codec(self._definition)
-        return self._codec
-
-    def encode(self, texts: pa.Array) -> pa.ListArray:
-        return self._tables().encode(texts)
-
-    def decode(self, id_lists: pa.ListArray) -> pa.Array:
-        return self._tables().decode(id_lists)
-
-
 def encode(docs: DataFrame, tokenizer: BytePairTokenizer, text_col: str = "text") -> DataFrame:
     """Add ``token_ids`` for each whole text. No special token is added, but one that a text spells out is recognised.
 
     A null or empty text has no ids. Every row stays, repeated or not, and a column of that name is replaced.
     """
-    columns = "token_ids ARRAY<INT>"
-    return annotate(docs, text_col, lambda texts: [tokenizer.encode(texts)], columns, max_bytes=_SLICE_BYTES)
+    return annotate(docs, text_col, lambda texts: [tokenizer.encode(texts)], "token_ids ARRAY<INT>")
 
 
 def decode(rows: DataFrame, tokenizer: BytePairTokenizer, ids_col: str = "token_ids") -> DataFrame:
@@ -190,4 +173,4 @@ def encode_and_decode(docs: DataFrame, tokenizer: BytePairTokenizer, text_col: s
         id_lists = tokenizer.encode(texts)
         return [id_lists, tokenizer.decode(id_lists)]
 
-    return annotate(docs, text_col, kernel, "token_ids ARRAY<INT>, decoded STRING", max_bytes=_SLICE_BYTES)
+    return annotate(docs, text_col, kernel, "token_ids ARRAY<INT>, decoded STRING")

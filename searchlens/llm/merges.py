@@ -28,10 +28,16 @@ class _PairMap:
     def __init__(self, entries: dict[tuple[int, int], int], missing: int):
         self._keys = pd.Index(np.array([left << 32 | right for left, right in entries], np.int64))
         self._values = np.array([*entries.values(), missing], np.int64)
+        self._as_dict: dict[int, int] | None = None
 
     def get(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
         return self._values[self._keys.get_indexer(left << 32 | right)]
 
+    def get_one(self, left: int, right: int) -> int | None:
+        if self._as_dict is None:
+            self._as_dict = dict(zip(self._keys.tolist(), self._values.tolist()))
+        return self._as_dict.get(left << 32 | right)
+
 
 class Merges:
     """The merges of a vocabulary, given in rank order as the ids of (left part, right part, result).
@@ -40,8 +46,7 @@ class Merges:
     """
 
     def __init__(self, merges: Sequence[Sequence[int]], n_tokens: int):
-        self._ranks = {(left, right): rank for rank, (left, right, _) in enumerate(merges)}
-        self._rank_of_pair = _PairMap(self._ranks, _NEVER)
+        self._rank_of_pair = _PairMap({(left, right): rank for rank, (left, right, _) in enumerate(merges)}, _NEVER)
         left, right, self._made = np.array(merges, np.int64).reshape(-1, 3).T
         ranks = np.arange(len(merges))
         self._born, self._left, self._right = np.full((3, n_tokens), -1)
@@ -141,7 +146,7 @@ class Merges:
         following, preceding = list(range(1, len(tokens) + 1)), list(range(-1, len(symbols)))
 
         def rank_at(place: int) -> int | None:
-            return self._ranks.get((tokens[place], tokens[following[place]]))
+            return self._rank_of_pair.get_one(tokens[place], tokens[following[place]])
 
         def offer(place: int) -> None:
             if place >= 0 and (rank := rank_at(place)) is not None:
