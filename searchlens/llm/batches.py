@@ -17,6 +17,9 @@ from searchlens.llm.arrays import offsets_of
 
 SLICE_BYTES = 2**20
 
+# Every task holds several copies of a batch outside the JVM's heap, which Spark's default of 64 MB makes costly.
+_BATCH_SETTING, _BATCH_SIZE = "spark.sql.execution.arrow.maxBytesPerBatch", "8m"
+
 Columns = Sequence[np.ndarray | pa.Array | list]
 
 
@@ -56,7 +59,12 @@ def with_fields(rows: DataFrame, struct: Column, names: Sequence[str]) -> DataFr
 def annotate(
     rows: DataFrame, text: Column | str, kernel: Callable[[pa.Array], Columns], columns: str, **slicing: int
 ) -> DataFrame:
-    """Add the ``columns`` that ``kernel`` computes for an array of texts. Only the text goes to Python."""
+    """Add the ``columns`` that ``kernel`` computes for an array of texts. Only the text goes to Python.
+
+    Unless the session has its own limit on the bytes of an Arrow batch, a lower one than Spark's is set.
+    """
+    if rows.sparkSession.conf.get(_BATCH_SETTING, None) is None:
+        rows.sparkSession.conf.set(_BATCH_SETTING, _BATCH_SIZE)
     schema = arrow_schema(columns)
 
     def apply(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
