@@ -51,6 +51,17 @@ def _record_id(*identity: Column) -> Column:
     return F.regexp_replace(digest, r"(.{8})(.{4}).(.{3}).(.{3})(.{12})", "<urn:uuid:$1-$2-3$3-8$4-$5>")
 
 
+def _cut(payload: Column, chunk_bytes: int) -> Column:
+    """A binary value as an array of one or more chunks."""
+
+    def chunks_of(whole: Column) -> Column:
+        starts = F.sequence(F.lit(1), F.greatest(F.length(whole), F.lit(1)), F.lit(chunk_bytes))
+        return F.transform(starts, lambda start: F.substring(whole, start, chunk_bytes))
+
+    # A column would be copied out of its row for every chunk, while a lambda's argument is read only once.
+    return F.transform(F.array(payload), chunks_of)[0]
+
+
 def page_chunks(
     pages: DataFrame, min_revisit_bytes: int = 100, chunk_bytes: int = CHUNK_BYTES, fetched_at: datetime | None = None
 ) -> DataFrame:
@@ -92,15 +103,22 @@ def page_chunks(
         "content-length": (F.length(http_head).cast("long") + F.length(body)).cast("string"),
     }
     headers = F.create_map(*chain.from_iterable((F.lit(name), value) for name, value in fields.items()))
-    records = rows.select("record_id", headers.alias("headers"), http_head.alias("http_head"), body.alias("body"))
-    last, number = F.greatest(F.ceil(F.length("body") / chunk_bytes) - 1, F.lit(0)), F.col("chunk_no")
-    return records.withColumn("chunk_no", F.explode(F.sequence(F.lit(0), last))).select(
+    records = rows.select(
+        "record_id",
+        F.map_filter(headers, lambda _, value: value.isNotNull()).alias("headers"),
+        http_head.alias("http_head"),
+        _cut(body, chunk_bytes).alias("chunks"),
+    )
+    # Whatever is still needed after the explosion is copied into each of its rows, so the payload must not be.
+    records = records.withColumn("n_chunks", F.size("chunks"))
+    number = F.col("chunk_no").cast("long")
+    return records.select("*", F.posexplode_outer("chunks").alias("chunk_no", "chunk")).select(
         "record_id",
-        "chunk_no",
-        (number == last).alias("is_last"),
-        F.map_filter("headers", lambda _, value: value.isNotNull()).alias("headers"),
+        number.alias("chunk_no"),
+        (number == F.col("n_chunks") - 1).alias("is_last"),
+        "headers",
         F.when(number == 0, F.col("http_head")).alias("http_head"),
-        F.substring("body", (number * chunk_bytes + 1).cast("int"), chunk_bytes).alias("chunk"),
+        "chunk",
     )
 
 

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from searchlens.llm import queries, queries_sql, warc
 from tests.llm.texts import PAGES, text_of
-from tests.support import assert_matches_sql, assert_same_rows, frame
+from tests.support import assert_matches_sql, assert_same_rows, frame, setting
 
 
 def sha256(payload: bytes) -> str:
@@ -30,6 +30,16 @@ def test_the_job_matches_its_sql_on_copies_and_odd_pages(spark, tmp_path, sample
     assert_matches_sql(queries.archive_round_trip(spark, sample_dir), sample_dir, queries_sql.ARCHIVE_ROUND_TRIP)
 
 
+@pytest.mark.parametrize("generated_code", ["true", "false"])
+def test_a_payload_is_not_copied_for_each_of_its_chunks(spark, generated_code):
+    # A copy per chunk would come to 128 GB.
+    pages = frame(spark, PAGES, [(1, "http://a.example/", "x" * 2**24)])
+    with setting(spark, {"spark.sql.codegen.wholeStage": generated_code}):
+        chunks = warc.page_chunks(pages, chunk_bytes=2**11)
+        measures = [F.count("*"), F.sum(F.length("chunk")), F.count_if("is_last"), F.min(F.size("headers"))]
+        assert_same_rows(chunks.agg(*measures), [(2**13, 2**24, 1, 8)])
+
+
 def test_chunks_carry_running_digests_and_can_be_written_again(spark, tmp_path):
     payload = text_of(1, 300, "ру").encode()
     pages = frame(spark, PAGES, [(7, "http://a.example/", payload.decode())])
