@@ -1,9 +1,11 @@
 """Finding benchmark items inside documents, also when they are reformatted or lightly edited.
 
 A window of about an item's size slides over each text, and its SimHash is looked up among the items'. The sizes come
-from a ladder with two rungs per doubling: an item is indexed by all of its own windows of the largest size that fits
-it. Every hit is then aligned with the whole item and verified by the weighted Jaccard similarity of their shingles, in
-which wording that many items share, such as a question's frame, counts for little.
+from a ladder with two rungs per doubling: an item is indexed by its first and last window of the largest size that fits
+it. An edit may move those fingerprints out of the radius, so the index also holds a window from each third of the item,
+of which two edits must leave one as it is. Every hit is then aligned with the whole item and verified by the weighted
+Jaccard similarity of their shingles, in which wording that many items share, such as a question's frame, counts for
+little.
 
 The corpus is never shuffled for the search. The items go to it in blocks of bounded size, with one pass per block.
 """
@@ -20,24 +22,32 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from searchlens.llm.arrays import lists, offsets_of, ranges, sums
+from searchlens.llm.arrays import lists, mix, offsets_of, owners, ranges, sums
 from searchlens.llm.batches import Columns, annotate, clean_text
 from searchlens.llm.corpus import ROW_KEY, join_by_row_key, keyed_texts
 from searchlens.llm.simhash import HammingIndex, window_fingerprints
 from searchlens.llm.words import shingle_sets, split_words
-from searchlens.operators.joins import lookup, stack
+from searchlens.operators.joins import broadcast_if_small, lookup, stack
 from searchlens.sources.scratch import Workspace, materialize
 
 _WINDOWS_AT_ONCE = 2**14
+_VERIFIED_WORDS_AT_ONCE = 2**19
+# Weights are added up as integers, so that a similarity does not depend on the order of the shingles.
+_FULL_WEIGHT = 2**30
 
 
 class MatchRule(NamedTuple):
-    """When a passage counts as an item. Items below ``min_item_words`` would match by chance and are not looked for."""
+    """When a passage counts as an item. Items below ``min_item_words`` would match by chance and are not looked for.
+
+    A passage with up to ``sure_edits`` words replaced, added or left out is always verified, if the item has
+    ``min_item_words`` for each edit and once more. With more edits, a window must stay within ``hamming_radius``.
+    """
 
     min_similarity: float = 0.6
     shingle_words: int = 3
     hamming_radius: int = 7
     min_item_words: int = 5
+    sure_edits: int = 2
 
 
 def _features(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -54,25 +64,61 @@ def _window_sizes(n_words: np.ndarray) -> np.ndarray:
     return rungs[np.searchsorted(rungs, n_words, "right") - 1]
 
 
+def _indexed_windows(n_words: np.ndarray, rule: MatchRule) -> np.ndarray:
+    """Rows of (size, item, first word): each item's two outer windows, and shorter ones that do not overlap."""
+    items, sizes = np.arange(len(n_words)), _window_sizes(n_words)
+    outer = [np.column_stack([sizes, items, shifts]) for shifts in (np.zeros_like(sizes), n_words - sizes)]
+    n_parts = (n_words // max(rule.min_item_words, 1)).clip(1, rule.sure_edits + 1)
+    items = np.repeat(items, n_parts)
+    sizes = _window_sizes(n_words // n_parts)[items]
+    shifts = ranges(0, n_parts) * (n_words[items] - sizes) // (n_parts[items] - 1).clip(1)
+    return np.unique(np.vstack([*outer, np.column_stack([sizes, items, shifts])]), axis=0)
+
+
+class _WindowIndex:
+    """The items' windows of one size. Those with equal fingerprints, such as a common frame's, share an entry."""
+
+    def __init__(self, fingerprints: np.ndarray, items: np.ndarray, shifts: np.ndarray, radius: int):
+        distinct, counts = np.unique(fingerprints, return_counts=True)
+        self._index, self._offsets = HammingIndex(distinct, radius), offsets_of(counts)
+        order = np.argsort(fingerprints)
+        self._items, self._shifts = items[order], shifts[order]
+
+    def hits(self, probes: np.ndarray, at_once: int) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+        """Every (probe, item, first word in the item) whose fingerprints are near, in pieces of bounded size."""
+        places, entries = self._index.neighbours(probes)
+        bounds = offsets_of(self._offsets[entries + 1] - self._offsets[entries])
+        for first in range(0, bounds[-1], at_once):
+            numbers = np.arange(first, min(first + at_once, bounds[-1]))
+            pairs = np.searchsorted(bounds, numbers, "right") - 1
+            windows = self._offsets[entries[pairs]] + numbers - bounds[pairs]
+            yield places[pairs], self._items[windows], self._shifts[windows]
+
+
 class _Matcher:
     """Finds a block of items in batches of texts. It travels as the items alone and builds its indexes in the task."""
 
     def __init__(self, items: pa.Table, rule: MatchRule):
         self._items, self._rule = items, rule
-        self._indexes: dict[int, tuple[HammingIndex, np.ndarray, np.ndarray]] | None = None
+        self._indexes: dict[int, _WindowIndex] | None = None
 
     def _index_items(self) -> None:
-        """Per window size: the fingerprints, and for each its item and the word of the item at which it starts."""
         hashes, weights, offsets = _features(self._items["text"].combine_chunks())
         self._indexes, self._lengths = {}, np.diff(offsets)
-        sizes = _window_sizes(self._lengths)
-        for size in np.unique(sizes).tolist():
-            items = np.flatnonzero(sizes == size)
-            lengths, n_windows = self._lengths[items], self._lengths[items] - size + 1
-            words = ranges(offsets[items], lengths)
+        windows = _indexed_windows(self._lengths, self._rule)
+        for size in np.unique(windows[:, 0]).tolist():
+            _, items, shifts = windows[windows[:, 0] == size].T
+            words = ranges(offsets[items] + shifts, np.full(len(items), size))
             [fingerprints] = window_fingerprints(hashes[words], weights[words], [size])
-            index = HammingIndex(fingerprints[ranges(offsets_of(lengths)[:-1], n_windows)], self._rule.hamming_radius)
-            self._indexes[size] = (index, np.repeat(items, n_windows), ranges(0, n_windows))
+            self._indexes[size] = _WindowIndex(fingerprints[::size], items, shifts, self._rule.hamming_radius)
+
+        weighted = self._items["shingles"].combine_chunks()
+        bounds = offsets_of(pc.list_value_length(weighted).to_numpy())
+        shingles, shares = (field.to_numpy() for field in weighted.flatten().flatten())
+        keys, weights = shingles.view(np.uint64) + mix(owners(bounds)), np.ceil(shares * _FULL_WEIGHT).astype(np.int64)
+        order = np.argsort(keys)
+        self._shingle_keys, self._shingle_weights = keys[order], weights[order]
+        self._item_weights = sums(weights, bounds)
 
     def _candidates(self, hashes: np.ndarray, weights: np.ndarray, offsets: np.ndarray) -> Iterator[np.ndarray]:
         """Rows of (text, item, start, end): the words of the batch with which a near fingerprint aligns an item."""
@@ -80,20 +126,24 @@ class _Matcher:
         for first in range(0, len(hashes) if sizes else 0, _WINDOWS_AT_ONCE):
             part = slice(first, first + _WINDOWS_AT_ONCE + max(sizes))
             for size, fingerprints in zip(sizes, window_fingerprints(hashes[part], weights[part], sizes)):
-                index, item_of, shift_of = self._indexes[size]
-                windows, entries = index.neighbours(fingerprints[:_WINDOWS_AT_ONCE])
-                if len(windows):
-                    texts = np.searchsorted(offsets, first + windows + size // 2, "right") - 1
-                    items, starts = item_of[entries], first + windows - shift_of[entries]
+                at_once = 1 + _VERIFIED_WORDS_AT_ONCE // (size * (self._rule.sure_edits + 1))
+                for windows, items, shifts in self._indexes[size].hits(fingerprints[:_WINDOWS_AT_ONCE], at_once):
+                    texts, starts = np.searchsorted(offsets, first + windows, "right") - 1, first + windows - shifts
                     ends = np.minimum(starts + self._lengths[items], offsets[texts + 1])
-                    yield np.unique(np.column_stack([texts, items, np.maximum(starts, offsets[texts]), ends]), axis=0)
-
-    def _similarity(self, item: int, shingles: np.ndarray) -> float:
-        """Weighted Jaccard similarity. A shingle that the item lacks has the full weight of 1."""
-        weighted = self._items["shingles"][item].values
-        weights = weighted.field("weight").to_numpy()
-        shared = np.isin(weighted.field("shingle").to_numpy(), shingles.view(np.int64), assume_unique=True)
-        return float(weights[shared].sum() / (weights.sum() + (len(shingles) - shared.sum())))
+                    # A window that runs on into the next text would make a verdict depend on the order of the rows.
+                    inside = first + windows + size <= offsets[texts + 1]
+                    yield np.column_stack([texts, items, np.maximum(starts, offsets[texts]), ends])[inside]
+
+    def _similarities(self, hashes: np.ndarray, candidates: np.ndarray) -> np.ndarray:
+        """The weighted Jaccard similarity of each candidate. A shingle that the item lacks has the full weight."""
+        _, items, starts, ends = candidates.T
+        words, lengths = hashes[ranges(starts, ends - starts)], ends - starts
+        shingles, bounds = shingle_sets(words, offsets_of(lengths), self._rule.shingle_words)
+        keys = shingles + mix(items)[owners(bounds)]
+        places = np.searchsorted(self._shingle_keys, keys) % len(self._shingle_keys)
+        shared = self._shingle_keys[places] == keys
+        union = self._item_weights[items] + _FULL_WEIGHT * sums(~shared, bounds)
+        return sums(self._shingle_weights[places] * shared, bounds) / union
 
     def __call__(self, texts: pa.Array) -> Columns:
         if self._indexes is None:
@@ -101,16 +151,11 @@ class _Matcher:
         hashes, weights, offsets = _features(texts)
         best: list[dict[int, tuple]] = [{} for _ in range(len(texts))]
         for candidates in self._candidates(hashes, weights, offsets):
-            starts, lengths = candidates[:, 2], candidates[:, 3] - candidates[:, 2]
-            sets, bounds = shingle_sets(hashes[ranges(starts, lengths)], offsets_of(lengths), self._rule.shingle_words)
-            # A text may repeat a passage many times, and only its first occurrence needs verifying.
-            passages = np.column_stack([candidates[:, :2], sums(sets, bounds).view(np.int64)])
-            for first in np.unique(passages, axis=0, return_index=True)[1]:
-                text, item, start, end = candidates[first].tolist()
-                similarity = self._similarity(item, sets[bounds[first] : bounds[first + 1]])
-                if similarity >= self._rule.min_similarity:
-                    match = (-similarity, start - offsets[text], end - offsets[text])
-                    best[text][item] = min(match, best[text].get(item, match))
+            similarities = self._similarities(hashes, candidates)
+            similar = similarities >= self._rule.min_similarity
+            for (text, item, start, end), similarity in zip(candidates[similar].tolist(), similarities[similar]):
+                match = (-similarity, start - offsets[text], end - offsets[text])
+                best[text][item] = min(match, best[text].get(item, match))
         ids = self._items["item_id"]
         return [[[(ids[item].as_py(), -loss, *span) for item, (loss, *span) in found.items()] for found in best]]
 
@@ -163,7 +208,7 @@ def flag_contaminated(docs: DataFrame, items: DataFrame, rule: MatchRule = Match
     best = F.min(F.struct((-F.col("similarity")).alias("loss"), "item_id"))["item_id"]
     found = find_benchmark_passages(docs, items, rule).distinct().groupBy(*ROW_KEY)
     found = found.agg(F.count("*").alias("n_items"), F.max("similarity").alias("similarity"), best.alias("item_id"))
-    rows = join_by_row_key(docs.select("doc_id", "text"), materialize(found), "left")
+    rows = lookup(keyed_texts(docs).drop("text"), broadcast_if_small(materialize(found)), ROW_KEY)
     rows = rows.fillna(0, ["n_items", "similarity"])
     return rows.select("doc_id", (F.col("n_items") > 0).alias("contaminated"), "n_items", "similarity", "item_id")
 

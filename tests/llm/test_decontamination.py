@@ -1,7 +1,9 @@
+from itertools import combinations
+
 import numpy as np
 import pytest
 
-from searchlens.llm import queries
+from searchlens.llm import decontamination, queries
 from searchlens.llm.arrays import mix
 from searchlens.llm.decontamination import drop_contaminated, find_benchmark_passages, flag_contaminated
 from searchlens.llm.simhash import HammingIndex, window_fingerprints
@@ -50,11 +52,46 @@ def test_reformatted_and_edited_items_are_caught_but_not_their_mere_words_or_fra
     innocent = [" ".join(reversed(items[1].split())), f"{frame_words} {text_of('new question', 6)}", text_of("x", 900)]
     texts = [f"{text_of('before', 50)} {text} {text_of('after', 50)}" for text in (*edited, reformatted, *innocent)]
     rows = by_id(flag_contaminated(documents(spark, texts), frame(spark, ITEMS, list(enumerate(items)))))
-    assert sum(rows[n].item_id == n and 0.8 < rows[n].similarity < 1 for n in range(40)) >= 38
+    assert sum(rows[n].item_id == n and 0.8 < rows[n].similarity < 1 for n in range(40)) == 40
     assert tuple(rows[40]) == (40, True, 1, 1.0, 0)
     assert [tuple(rows[n]) for n in (41, 42, 43)] == [(n, False, 0, 0.0, None) for n in (41, 42, 43)]
 
 
+def test_an_item_is_found_wherever_two_words_are_replaced_added_or_left_out(spark):
+    words, edits = prose("item", 33, "sch"), ["other", "other {}", ""]
+    texts = [
+        " ".join(edit.format(word) if place in places else word for place, word in enumerate(words))
+        for places in combinations(range(len(words)), 2)
+        for edit in edits
+    ]
+    docs = documents(spark, [f"{text_of('before', 9)} {text} {text_of('after', 9)}" for text in texts])
+    assert drop_contaminated(docs, frame(spark, ITEMS, [(1, " ".join(words))])).count() == 0
+
+
+def test_pieces_of_an_item_get_the_brute_force_similarity_whatever_rows_lie_beside_them(spark):
+    def shingles(words):
+        return set(zip(words, words[1:], words[2:]))
+
+    words = prose("item", 48, "sch")
+    pieces = [piece for cut in range(3, 46) for piece in (words[:cut], words[cut:])]
+    shares = [len(shingles(piece)) / len(shingles(words)) for piece in pieces]
+    expected = [(n, share) for n, share in enumerate(shares) if share >= 0.6]
+    adjoining = list(enumerate(map(" ".join, pieces)))
+    apart = [row for piece in adjoining for row in (piece, (None, text_of(piece[0], 60)))]
+    for rows in (adjoining, apart):
+        docs, items = frame(spark, DOCS, rows).coalesce(1), frame(spark, ITEMS, [(1, " ".join(words))])
+        assert_same_rows(find_benchmark_passages(docs, items).select("doc_id", "similarity"), expected)
+
+
+def test_all_items_with_a_common_frame_are_verified_in_pieces(spark, monkeypatch):
+    monkeypatch.setattr(decontamination, "_VERIFIED_WORDS_AT_ONCE", 500)
+    opening = text_of("which of the following", 12)
+    items = [f"{opening} {text_of(n, 21, 'sch')}" for n in range(200)]
+    docs = documents(spark, [f"{opening} " * 50, f"{opening} " * 50 + items[77], " ".join(items)])
+    flags = flag_contaminated(docs, frame(spark, ITEMS, list(enumerate(items))))
+    assert_same_rows(flags, [(0, False, 0, 0.0, None), (1, True, 1, 1.0, 77), (2, True, 200, 1.0, 0)])
+
+
 def test_nulls_ties_repeats_clashing_columns_and_empty_tables(spark):
     leak, clean = text_of(1, 20), text_of(2, 20)
     items = frame(spark, ITEMS, [(8, leak), (7, leak), (7, leak), (1, None), (2, ""), (None, clean.split()[0])])
