@@ -10,7 +10,7 @@ START, END, TEXT = range(3)
 
 _MARKUP = re.compile(
     r"""<(?:!--.*?(?:-->|\Z)
-         |(?P<opaque>script|style|title|textarea|noscript|iframe)(?=[\s>]).*?(?:</(?P=opaque)[^>]*>?|\Z)
+         |(?P<opaque>script|style|title|textarea|noscript|iframe)(?=[\s>])(?![^>]*/>).*?(?:</(?P=opaque)[^>]*>?|\Z)
          |(?P<slash>/?)(?P<tag>[a-z][^\s/>]*)(?P<rest>(?:[^>=]+|=\s*"[^"]*"|=\s*'[^']*'|=)*)>?
          |[!?][^>]*>?)""",
     re.ASCII | re.DOTALL | re.IGNORECASE | re.VERBOSE,

@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 import re
+from collections import Counter
 
-from searchlens.llm.html_tokens import END, TEXT, attributes, decode_references, tokens
+from searchlens.llm.html_tokens import END, START, TEXT, attributes, decode_references, tokens
 from searchlens.llm.wrappers import SLOT, Part, fold_repeats, text_key
 
 # The roles of a part: marked as the content, or as something around it.
@@ -38,6 +39,9 @@ _FURNITURE_WORDS = frozenset(
     "navigation newsletter notice pager pagination popup promo related replies reply share sharing sidebar signup "
     "social sponsor sponsored subscribe toolbar topbar widget".split()
 )
+# ARIA roles of notices, menus and forms, whose words are too common in class names to count there.
+_FURNITURE_ROLES = frozenset("alert alertdialog dialog menubar search".split())
+_NAMING_ATTRIBUTE = re.compile(r"(?<![\w?&;-])(?:class|hidden|id|role|style)\b", re.IGNORECASE)
 # Classes such as "has-sidebar" and "tag-social" describe the content and name no part.
 _DESCRIPTIVE_CLASS = re.compile(r"(?<!\S)(?:has|no|with|tag|category)[-_]\S*")
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
@@ -47,13 +51,16 @@ _MAX_DEPTH = 48
 _MIN_ARTICLE_CHARS = 200
 
 
-def _describe(tag: str, source: str, in_main: bool) -> tuple[str, str, bool]:
+def _describe(tag: str, source: str, in_main: bool, in_heading: bool) -> tuple[str, str, bool]:
     """An element's label and role, and whether the role is only a guess from its names."""
     values = attributes(source) if source else {}
-    names = _DESCRIPTIVE_CLASS.sub("", " ".join(values.get(name, "") for name in ("class", "id", "role")))
-    words = {word.lower() for word in _NAME_WORD.findall(names)} | {tag}
+    # An id in a heading is usually an anchor made from its text, such as "related-work".
+    naming = ("class", "role") if in_heading else ("class", "id", "role")
+    names = _DESCRIPTIVE_CLASS.sub("", " ".join(values.get(name, "") for name in naming))
+    words = {word.lower() for word in _NAME_WORD.findall(names)} | set(tag.split("-"))
     label = f"{tag}.{''.join(_NAME_WORD.findall(names.split()[0]))}" if names.strip() else tag
-    if tag in _FURNITURE_TAGS or "hidden" in values or _INVISIBLE_STYLE.search(values.get("style", "")):
+    invisible = "hidden" in values or _INVISIBLE_STYLE.search(values.get("style", ""))
+    if tag in _FURNITURE_TAGS or values.get("role", "").lower() in _FURNITURE_ROLES or invisible:
         return label, FURNITURE, False
     if tag == "form" or words & _FURNITURE_WORDS or ("header" in words and not in_main):
         return label, FURNITURE, True
@@ -63,16 +70,25 @@ def _describe(tag: str, source: str, in_main: bool) -> tuple[str, str, bool]:
 class _Builder:
     """Balances tags as they come, the way a browser would for the usual omissions."""
 
-    def __init__(self, descriptions: dict):
+    def __init__(self, html: str, descriptions: dict):
         self.root = Part("")
         self.pieces: list[str] = []
         self.link_pieces: list[str] = []
         self.in_link = False
+        # The open inline furniture: its tag, once per nesting, and how many blocks were open around it.
         self.muted_by: list[str] = []
-        self._descriptions = descriptions
+        self._muted_depth = 0
+        self._html, self._descriptions = html, descriptions
+        self._tag_counts: Counter | None = None
         self._open, self._tags, self._guessed = [self.root], [""], [False]
         self._n_blocks = self._main_depth = self._excess_depth = 0
 
+    def _is_balanced(self, tag: str) -> bool:
+        """Whether the page closes this tag as often as it opens it. Only then is it trusted to enclose blocks."""
+        if self._tag_counts is None:
+            self._tag_counts = Counter(token[:2] for token in tokens(self._html) if not token[2].endswith("/"))
+        return self._tag_counts[START, tag] <= self._tag_counts[END, tag]
+
     def end_block(self) -> None:
         if self.pieces and (text := " ".join("".join(self.pieces).split())):
             slot = Part(SLOT)
@@ -80,10 +96,12 @@ class _Builder:
             slot.fixed, slot.blocks = {text_key(text)}, [(self._n_blocks, text)]
             self._open[-1].children.append(slot)
             self._n_blocks += 1
-        self.pieces, self.link_pieces, self.muted_by = [], [], []
+        self.pieces, self.link_pieces = [], []
 
     def close_to(self, depth: int) -> None:
         self.end_block()
+        if depth < self._muted_depth or (self.muted_by and not self._is_balanced(self.muted_by[0])):
+            self.muted_by = []
         while len(self._open) > depth:
             part, guessed = self._open.pop(), self._guessed.pop()
             self._tags.pop()
@@ -97,17 +115,21 @@ class _Builder:
 
     def start(self, tag: str, source: str) -> None:
         # Most inline tags are links, each with another address, and only names and styles can give them a role.
-        telling = tag in _BLOCK_TAGS or "class" in source or "hidden" in source or "style" in source
-        key = (tag, source if telling else "", self._main_depth > 0)
+        telling = tag in _BLOCK_TAGS or (source and _NAMING_ATTRIBUTE.search(source))
+        key = (tag, source if telling else "", self._main_depth > 0, tag in HEADINGS or self._tags[-1] in HEADINGS)
         label, role, guessed = self._descriptions.get(key) or self._descriptions.setdefault(key, _describe(*key))
         is_empty = tag in _VOID_TAGS or (tag not in _BLOCK_TAGS and source.endswith("/") and tag != "a")
         if tag not in _BLOCK_TAGS:
             if tag == "br":
                 self.pieces.append(" ")
             elif not is_empty and (self.muted_by[-1] == tag if self.muted_by else role == FURNITURE):
+                self._muted_depth = self._muted_depth if self.muted_by else len(self._open)
                 self.muted_by.append(tag)
             self.in_link |= tag == "a" and "href" in source.lower()
             return
+        # Whatever its name, an inline element around the article is no furniture.
+        if role == MAIN or tag == "h1":
+            self.muted_by = []
         depth = len(self._open)
         while self._tags[depth - 1] == "p" or self._tags[depth - 1] in _ENDED_BY.get(tag, ()):
             depth -= 1
@@ -155,7 +177,7 @@ def tag_of(part: Part) -> str:
 
 def page_wrapper(html: str, descriptions: dict | None = None) -> Part:
     """The wrapper of one page. Pages that are given the same ``descriptions`` share the work on equal tags."""
-    builder = _Builder({} if descriptions is None else descriptions)
+    builder = _Builder(html, {} if descriptions is None else descriptions)
     for kind, tag, source in tokens(html):
         if kind == TEXT:
             if not builder.muted_by:
