@@ -54,13 +54,18 @@ def _events(block: Block, counts: list[np.ndarray], total: np.ndarray) -> list[t
     return [(of_order[block.predicted], context) for of_order, context in zip(counts, contexts)]
 
 
+def _deleted_events(block: Block, counts: list[np.ndarray], n_tokens: int) -> list[tuple[np.ndarray, np.ndarray]]:
+    """The ``_events`` of a block of training documents, each as if it alone had not been counted."""
+    lengths = np.diff(block.offsets) - 1
+    retained = [totals - block.own_counts(n) for n, totals in enumerate(counts, start=1)]
+    return _events(block, retained, np.repeat(n_tokens - lengths, lengths))
+
+
 def _learn_weights(ngrams: NgramCounts, order: int, work: Workspace) -> np.ndarray:
     n_tokens, orders = ngrams.n_tokens, range(1, order + 1)
 
     def delete_own_counts(block: Block, counts: list[np.ndarray]) -> Columns:
-        lengths = np.diff(block.offsets) - 1
-        retained = [totals - block.own_counts(n) for n, totals in zip(orders, counts)]
-        return [column for pair in _events(block, retained, np.repeat(n_tokens - lengths, lengths)) for column in pair]
+        return [column for pair in _deleted_events(block, counts, n_tokens) for column in pair]
 
     columns = ", ".join(f"count_{n} BIGINT, context_{n} BIGINT" for n in orders)
     events = work.materialize(ngrams.map_blocks(delete_own_counts, columns, TUNING))
@@ -79,7 +84,9 @@ def _learn_weights(ngrams: NgramCounts, order: int, work: Workspace) -> np.ndarr
     return np.array(weights)
 
 
-def score_documents(docs: DataFrame, is_training: Column, order: int = 3, tuning_one_in: int = 10) -> ScoredCorpus:
+def score_documents(
+    docs: DataFrame, is_training: Column, order: int = 3, tuning_one_in: int = 10, leave_one_out: bool = False
+) -> ScoredCorpus:
     """Count all rows of (doc_id, text) that meet ``is_training``, and score every row.
 
     Tokens are the words of the whole text, split at ASCII white space and with A-Z in lower case, and one end mark.
@@ -91,6 +98,9 @@ def score_documents(docs: DataFrame, is_training: Column, order: int = 3, tuning
     ``perplexity``. A null or empty text is just the end mark. A row whose condition is null is held out. Repeated rows
     are counted and scored each time, ids may be null, and other columns are ignored. Without training rows, every token
     is the unknown one and both scores are 0.
+
+    A training row predicts itself far better than other rows are predicted. With ``leave_one_out``, its ``score`` and
+    ``perplexity`` come from the counts of all other rows, so that one threshold can filter the whole corpus.
     """
     if order < 1:
         raise ValueError("order must be at least 1")
@@ -102,7 +112,8 @@ def score_documents(docs: DataFrame, is_training: Column, order: int = 3, tuning
 
         def score(block: Block, counts: list[np.ndarray]) -> Columns:
             events, probability = _events(block, counts, np.array([n_tokens])), 1 / (n_types + 1)
-            for (count, context), by_bucket in zip(events, weights):
+            evidence = _deleted_events(block, counts, n_tokens) if leave_one_out and block.role != SCORED else events
+            for (count, context), by_bucket in zip(evidence, weights):
                 weight = by_bucket[np.frexp(context)[1]]
                 probability = weight * count / context.clip(1) + (1 - weight) * probability
             lengths, seen = np.diff(block.offsets) - 1, events[0][0]

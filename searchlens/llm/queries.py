@@ -71,9 +71,10 @@ def archive_round_trip(spark: SparkSession, source_dir: str, archive_dir: str |
     )
 
 
-def language_model_scores(spark: SparkSession, source_dir: str) -> DataFrame:
+def language_model_scores(spark: SparkSession, source_dir: str, leave_one_out: bool = False) -> DataFrame:
     """Each document's probability under a trigram model of the corpus without the fifth marked ``held_out``."""
-    return score_documents(read_table(spark, source_dir, "documents"), ~in_fold(1, 5)).scores
+    docs = read_table(spark, source_dir, "documents")
+    return score_documents(docs, ~in_fold(1, 5), leave_one_out=leave_one_out).scores
 
 
 def repetition_verdicts(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -70,6 +70,18 @@ def test_scores_equal_brute_force(corpus):
     assert_same_rows(scored.scores.drop("perplexity"), expected)
 
 
+def test_leaving_one_out_scores_each_training_row_by_the_counts_of_the_others(spark, corpus):
+    rows, _ = corpus
+    scored = score_documents(frame(spark, f"{DOCS}, trains BOOLEAN", rows), F.col("trains"), leave_one_out=True)
+    totals = counted(text for _, text, trains in rows if trains)
+    uniform, expected = 1 / (1 + sum(len(gram) == 1 for gram in totals[0])), []
+    for doc_id, text, trains in rows:
+        counts, contexts = (whole - own for whole, own in zip(totals, counted([text] if trains else [])))
+        chances = [interpolated(grams, counts, contexts, scored.weights, uniform) for grams in ngrams_of(text)]
+        expected.append((doc_id, sum(map(math.log10, chances))))
+    assert_same_rows(scored.scores.select("doc_id", "score"), expected)
+
+
 def test_the_model_is_a_distribution_and_trusts_frequent_contexts(corpus):
     rows, scored = corpus
     counts, contexts = counted(text for _, text, trains in rows if trains)
