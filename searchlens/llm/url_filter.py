@@ -70,14 +70,21 @@ def _parsed_rules(rules: DataFrame) -> DataFrame:
     return rules.dropna(subset=["action", "rule"]).select(*parts).where(F.col("domain") != "").distinct()
 
 
-def _rulings(addresses: DataFrame, rules: DataFrame) -> DataFrame:
-    """The ``rule`` and ``action`` for each of the distinct addresses that a rule fits."""
+def _rulings(addresses: DataFrame, rules: DataFrame, work: Workspace) -> DataFrame:
+    """The ``rule`` and ``action`` for each of the distinct addresses that a rule fits.
+
+    A large host has many pages and many rules, so the two are never paired. Each path is cut to the lengths that its
+    domain's rules have, and those prefixes are looked up.
+    """
     labels = F.split(host_of(F.col("address")), r"\.")
     deepest = rules.agg(F.max(F.size(F.split("domain", r"\.")))).first()[0] or 1
     parts = addresses.select("address", labels.alias("labels"), path_of(F.col("address")).alias("path"))
     depths = parts.withColumn("depth", F.explode(F.sequence(F.lit(1), F.least(F.size("labels"), F.lit(deepest)))))
     domains = depths.withColumn("domain", F.array_join(F.slice("labels", -F.col("depth"), F.col("depth")), "."))
-    fitting = domains.join(broadcast_if_small(rules), "domain").where(F.col("path").startswith(F.col("prefix")))
+    lengths = work.materialize(rules.select("domain", F.length("prefix").alias("length")).distinct())
+    cuts = lookup(domains.select("address", "domain", "path"), broadcast_if_small(lengths), "domain", "inner")
+    prefixes = cuts.where(F.col("length") <= F.length("path")).withColumn("prefix", F.left("path", "length"))
+    fitting = lookup(prefixes, broadcast_if_small(rules), ["domain", "prefix"], "inner")
     rule = F.concat("domain", "prefix")
     strength = F.struct(F.length(rule), F.col("action") == ALLOW, rule.alias("rule"), "action")
     return fitting.groupBy("address").agg(F.max(strength).alias("best")).select("address", "best.rule", "best.action")
@@ -111,7 +118,7 @@ def filter_urls(pages: DataFrame, rules: DataFrame, edges: DataFrame) -> DataFra
         links = work.materialize(links.select("node", F.explode(F.array("one", "other")).alias("address")))
         urls = pages.select("page_id", "url", address_of(url).alias("address"))
         addresses = urls.select("address").union(links.select("address")).dropna().distinct()
-        rulings = work.materialize(_rulings(addresses, work.materialize(_parsed_rules(rules))))
+        rulings = work.materialize(_rulings(addresses, work.materialize(_parsed_rules(rules)), work))
         decided = materialize(rulings.join(_inherited_blocks(links, rulings, work), "address", "full"))
     inherited = F.when(F.col("rule").isNull(), F.col("alias_rule"))
     verdict = F.coalesce("action", F.when(inherited.isNull(), ALLOW).otherwise(BLOCK))
