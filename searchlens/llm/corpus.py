@@ -7,7 +7,7 @@ import uuid
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from searchlens.operators.joins import broadcast_if_small
+from searchlens.operators.joins import broadcast_if_small, is_small, lookup, salted_lookup
 from searchlens.sources.tables import Folder
 
 SCHEMAS = {
@@ -40,3 +40,8 @@ def join_by_row_key(docs: DataFrame, verdicts: DataFrame, how: str) -> DataFrame
     other = broadcast_if_small(verdicts).withColumnsRenamed({"doc_id": doc_id, "text_hash": text_hash})
     same_row = [F.col("doc_id").eqNullSafe(F.col(doc_id)), F.xxhash64("text") == F.col(text_hash)]
     return docs.join(other, same_row, how).drop(doc_id, text_hash)
+
+
+def join_to_pages(pages: DataFrame, table: DataFrame, key: str) -> DataFrame:
+    """Left-join a stored table with one row per key. If it is too large to broadcast, hot keys' pages are salted."""
+    return lookup(pages, F.broadcast(table), key) if is_small(table) else salted_lookup(pages, table, [key])

@@ -17,10 +17,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from searchlens.llm.batches import arrow_schema, clean_text, record_batch, slices
+from searchlens.llm.corpus import join_to_pages
 from searchlens.llm.page_structure import CONTAINERS, FURNITURE, HEADINGS, MAIN, page_wrapper, tag_of
 from searchlens.llm.urls import host_of
 from searchlens.llm.wrappers import SLOT, Part, align, from_json, text_key, to_json
-from searchlens.operators.joins import broadcast_if_small
 from searchlens.sources.scratch import materialize
 
 _WRAPPER_COLUMNS = "host STRING, n_pages BIGINT, wrapper STRING"
@@ -155,6 +155,6 @@ def extract_main_text(pages: DataFrame, wrappers: DataFrame | None = None) -> Da
                 yield pa.array(texts, pa.string())
 
     hosted = pages.select("page_id", "url", "html", host_of(clean_text("url")).alias("host"))
-    joined = hosted.join(broadcast_if_small(wrappers.select("host", "wrapper")), "host", "left")
+    joined = join_to_pages(hosted, wrappers.select("host", "wrapper"), "host")
     text = F.arrow_udf(extract, "string").asNondeterministic()(clean_text("html"), "wrapper")
     return joined.select("page_id", "url", text.alias("text")).withColumn("n_chars", F.length("text").cast("long"))

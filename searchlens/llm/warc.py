@@ -26,7 +26,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from searchlens.llm.batches import arrow_schema, clean_text, record_batch
-from searchlens.operators.joins import broadcast_if_small, lookup
+from searchlens.llm.corpus import join_to_pages
+from searchlens.operators.joins import lookup
 from searchlens.sources.files import Location
 from searchlens.sources.scratch import materialize
 
@@ -82,7 +83,7 @@ def page_chunks(
     shared = rows.where(F.length("payload") >= min_revisit_bytes).groupBy("digest").agg(first, F.count("*").alias("n"))
     originals = shared.where(F.col("n") > 1).select("digest", "first.page_id", "first.record_id", "first.uri")
     originals = materialize(originals.toDF("digest", "first_page", "first_record", "first_uri"))
-    rows = rows.join(broadcast_if_small(originals), "digest", "left")
+    rows = join_to_pages(rows, originals, "digest")
 
     is_revisit = F.col("first_record").isNotNull() & ~F.col("page_id").eqNullSafe(F.col("first_page"))
     status = "HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: "
