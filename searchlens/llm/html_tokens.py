@@ -9,10 +9,11 @@ from html import unescape
 START, END, TEXT = range(3)
 
 _MARKUP = re.compile(
-    r"""<(?:!--.*?(?:-->|\Z)
-         |(?P<opaque>script|style|title|textarea|noscript|iframe)(?=[\s>])(?![^>]*/>).*?(?:</(?P=opaque)[^>]*>?|\Z)
+    r"""<(?:!--(?:-?>|.*?(?:--!?>|\Z))
+         |(?P<opaque>script|style|title|textarea|noscript|noframes|noembed|iframe)(?=[\s>])(?![^>]*[\s"'][\w-]*/>)
+          .*?(?:</(?P=opaque)(?![^\s/>])[^>]*>?|\Z)
          |(?P<slash>/?)(?P<tag>[a-z][^\s/>]*)(?P<rest>(?:[^>=]+|=\s*"[^"]*"|=\s*'[^']*'|=)*)>?
-         |[!?][^>]*>?)""",
+         |[!?/][^>]*>?)""",
     re.ASCII | re.DOTALL | re.IGNORECASE | re.VERBOSE,
 )
 _ATTRIBUTE = re.compile(r"""([^\s=/]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?""")

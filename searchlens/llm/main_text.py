@@ -30,6 +30,8 @@ _ROWS_AT_ONCE = 256
 
 _MIN_PAGES_FOR_TEMPLATE = 4
 _MAX_LINK_SHARE = 0.7
+# Blocks of an article that are no menu, even if all their text is a link.
+_PROSE_TAGS = frozenset("blockquote caption dd dt figcaption p pre td th".split())
 # How much template text, and text in repeated containers such as teasers and comments, count beside varying prose.
 _TEMPLATE_WEIGHT = 0.01
 _LIST_WEIGHT = 0.25
@@ -38,10 +40,10 @@ _LIST_WEIGHT = 0.25
 class _Match:
     """A part of a page, seen through the wrapper's part that it aligns with. ``weight`` is its usual varying prose."""
 
-    def __init__(self, part: Part, model: Part, parent_tag: str = ""):
+    def __init__(self, part: Part, model: Part, parent_tag: str = "", in_article: bool = False):
         self.part, self.model, self.tag = part, model, parent_tag if part.label == SLOT else tag_of(part)
         self.children = [
-            _Match(own, usual or own, self.tag if not part.is_group() else parent_tag)
+            _Match(own, usual or own, parent_tag if part.is_group() else self.tag, in_article or self.tag == "article")
             for own, usual in align(part.children, model.children)
             if own and own.role != FURNITURE
         ]
@@ -49,7 +51,8 @@ class _Match:
         self.is_list = model.repeated and self.tag in CONTAINERS - {"td", "tr"}
         self.weight = sum(child.weight for child in self.children) * (_LIST_WEIGHT if self.is_list else 1)
         self.fixed_chars = sum(key >> 32 for key in model.fixed) if model.pages > 1 else 0
-        if part.label == SLOT and (self.tag in HEADINGS or model.link_chars <= _MAX_LINK_SHARE * model.chars):
+        may_be_linked = self.tag in HEADINGS or (in_article and self.tag in _PROSE_TAGS)
+        if part.label == SLOT and (may_be_linked or model.link_chars <= _MAX_LINK_SHARE * model.chars):
             self.weight = model.chars / model.pages - (1 - _TEMPLATE_WEIGHT) * self.fixed_chars
         self.is_title = part.label == SLOT and self.tag == "h1" and not self.fixed_chars
         self.has_title = self.is_title or any(child.has_title for child in self.children)

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import re
 from collections import Counter
+from collections.abc import Iterator
 
 from searchlens.llm.html_tokens import END, START, TEXT, attributes, decode_references, tokens
 from searchlens.llm.wrappers import SLOT, Part, fold_repeats, text_key
@@ -31,7 +32,11 @@ _ENDED_BY = {
     "th": ("td", "th"),
     "tr": ("td", "th", "tr"),
 }
-_FURNITURE_TAGS = frozenset("aside audio button canvas dialog footer label menu nav select svg template video".split())
+_FURNITURE_TAGS = frozenset(
+    "aside audio button canvas datalist dialog footer label menu nav object select svg template video".split()
+)
+# Furniture that comes before the article, and so would swallow it if its end tag is missing.
+_LEADING_TAGS = frozenset("aside header nav".split())
 # Words in a class, id or ARIA role that name menus, footers, sidebars, notices, adverts, forms and reader comments.
 _FURNITURE_WORDS = frozenset(
     "ad ads advert advertisement advertising adverts banner breadcrumb breadcrumbs comment comments complementary "
@@ -39,11 +44,15 @@ _FURNITURE_WORDS = frozenset(
     "navigation newsletter notice pager pagination popup promo related replies reply share sharing sidebar signup "
     "social sponsor sponsored subscribe toolbar topbar widget".split()
 )
+# Those that also name a layout around the whole page, as in "layout-sidebar-left".
+_LAYOUT_WORDS = frozenset("menu nav navbar navigation sidebar".split())
 # ARIA roles of notices, menus and forms, whose words are too common in class names to count there.
 _FURNITURE_ROLES = frozenset("alert alertdialog dialog menubar search".split())
 _NAMING_ATTRIBUTE = re.compile(r"(?<![\w?&;-])(?:class|hidden|id|role|style)\b", re.IGNORECASE)
-# Classes such as "has-sidebar" and "tag-social" describe the content and name no part.
-_DESCRIPTIVE_CLASS = re.compile(r"(?<!\S)(?:has|no|with|tag|category)[-_]\S*")
+# Classes such as "has-sidebar", "tag-social" and "comments-open" describe the content and name no part.
+_DESCRIPTIVE_CLASS = re.compile(
+    r"(?<!\S)(?:(?:has|no|with|tag|category)[-_]\S*|[a-z]+[-_](?:open|closed|enabled|disabled)(?!\S))"
+)
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 _INVISIBLE_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 # Deeper elements still separate blocks, but their text counts as their ancestor's.
@@ -51,8 +60,8 @@ _MAX_DEPTH = 48
 _MIN_ARTICLE_CHARS = 200
 
 
-def _describe(tag: str, source: str, in_main: bool, in_heading: bool) -> tuple[str, str, bool]:
-    """An element's label and role, and whether the role is only a guess from its names."""
+def _describe(tag: str, source: str, in_main: bool, in_heading: bool) -> tuple[str, str, frozenset[str]]:
+    """An element's label and role, and, if the role is only a guess, the words that it is guessed from."""
     values = attributes(source) if source else {}
     # An id in a heading is usually an anchor made from its text, such as "related-work".
     naming = ("class", "role") if in_heading else ("class", "id", "role")
@@ -61,10 +70,11 @@ def _describe(tag: str, source: str, in_main: bool, in_heading: bool) -> tuple[s
     label = f"{tag}.{''.join(_NAME_WORD.findall(names.split()[0]))}" if names.strip() else tag
     invisible = "hidden" in values or _INVISIBLE_STYLE.search(values.get("style", ""))
     if tag in _FURNITURE_TAGS or values.get("role", "").lower() in _FURNITURE_ROLES or invisible:
-        return label, FURNITURE, False
-    if tag == "form" or words & _FURNITURE_WORDS or ("header" in words and not in_main):
-        return label, FURNITURE, True
-    return label, MAIN if tag in ("article", "main") or values.get("role") == "main" else "", False
+        return label, FURNITURE, frozenset()
+    clues = (_FURNITURE_WORDS & words) | ({tag} & {"form"}) | (set() if in_main else words & {"header"})
+    if clues:
+        return label, FURNITURE, clues
+    return label, MAIN if tag in ("article", "main") or values.get("role") == "main" else "", clues
 
 
 class _Builder:
@@ -80,7 +90,8 @@ class _Builder:
         self._muted_depth = 0
         self._html, self._descriptions = html, descriptions
         self._tag_counts: Counter | None = None
-        self._open, self._tags, self._guessed = [self.root], [""], [False]
+        self._open, self._tags, self._clues = [self.root], [""], [frozenset()]
+        self._possible_frames: list[Part] = []
         self._n_blocks = self._main_depth = self._excess_depth = 0
 
     def _is_balanced(self, tag: str) -> bool:
@@ -103,21 +114,36 @@ class _Builder:
         if depth < self._muted_depth or (self.muted_by and not self._is_balanced(self.muted_by[0])):
             self.muted_by = []
         while len(self._open) > depth:
-            part, guessed = self._open.pop(), self._guessed.pop()
-            self._tags.pop()
+            part, tag, clues = self._open.pop(), self._tags.pop(), self._clues.pop()
             self._main_depth -= part.role == MAIN
             if len(part.children) > 1:
                 part.children = fold_repeats(part.children)
-            if guessed and _holds_the_content(part):
+            if clues and _holds_the_content(part):
                 part.role = ""
+            elif clues and clues - {"form"} <= _LAYOUT_WORDS:
+                self._possible_frames.append(part)
+            elif tag == "header" and "article" not in self._tags and HEADINGS.isdisjoint(map(tag_of, part.walk())):
+                part.role = FURNITURE
             if part.label in CONTAINERS and part.children:
                 part.label += f".{_opening(part.children[0])}"
+            # Neighbours with equal labels are folded into one part, which has only one role.
+            if part.role:
+                part.label += f"-{part.role}" if "." in part.label else f".{part.role}"
+
+    def release_frames(self) -> None:
+        """If a page has no content otherwise, take a form or layout around both furniture and prose for its frame."""
+        if not self._possible_frames or any(part.role == MAIN or _prose(part) for part in _content(self.root)):
+            return
+        for frame in self._possible_frames:
+            has_furniture = any(part.role == FURNITURE for child in frame.children for part in child.walk())
+            if has_furniture and sum(map(_prose, _content(frame))) >= _MIN_ARTICLE_CHARS:
+                frame.role = ""
 
     def start(self, tag: str, source: str) -> None:
         # Most inline tags are links, each with another address, and only names and styles can give them a role.
         telling = tag in _BLOCK_TAGS or (source and _NAMING_ATTRIBUTE.search(source))
         key = (tag, source if telling else "", self._main_depth > 0, tag in HEADINGS or self._tags[-1] in HEADINGS)
-        label, role, guessed = self._descriptions.get(key) or self._descriptions.setdefault(key, _describe(*key))
+        label, role, clues = self._descriptions.get(key) or self._descriptions.setdefault(key, _describe(*key))
         is_empty = tag in _VOID_TAGS or (tag not in _BLOCK_TAGS and source.endswith("/") and tag != "a")
         if tag not in _BLOCK_TAGS:
             if tag == "br":
@@ -131,6 +157,9 @@ class _Builder:
         if role == MAIN or tag == "h1":
             self.muted_by = []
         depth = len(self._open)
+        if role == MAIN:
+            leading = (level for level, name in enumerate(self._tags) if name in _LEADING_TAGS)
+            depth = next((level for level in leading if not self._is_balanced(self._tags[level])), depth)
         while self._tags[depth - 1] == "p" or self._tags[depth - 1] in _ENDED_BY.get(tag, ()):
             depth -= 1
         self.close_to(depth)
@@ -140,7 +169,7 @@ class _Builder:
             self._open[-1].children.append(part := Part(label, role))
             self._open.append(part)
             self._tags.append(tag)
-            self._guessed.append(guessed)
+            self._clues.append(clues)
             self._main_depth += role == MAIN
 
     def end(self, tag: str) -> None:
@@ -163,11 +192,23 @@ def _opening(first: Part) -> str:
     return _opening(first.children[0]) if first.is_group() else first.label.rpartition(".")[2]
 
 
+def _content(part: Part) -> Iterator[Part]:
+    """A part and all inside it, without the furniture inside it."""
+    yield part
+    for child in part.children:
+        if child.role != FURNITURE:
+            yield from _content(child)
+
+
+def _prose(part: Part) -> int:
+    """The characters outside links, if the part is a paragraph."""
+    return sum(slot.chars - slot.link_chars for slot in part.children) if tag_of(part) == "p" else 0
+
+
 def _holds_the_content(part: Part) -> bool:
     """Whether a part is more than its name says: it has a ``main`` element, or the title with an article or prose."""
     inside = list(part.walk())
-    tags = set(map(tag_of, inside))
-    prose = sum(slot.chars - slot.link_chars for inner in inside if tag_of(inner) == "p" for slot in inner.children)
+    tags, prose = set(map(tag_of, inside)), sum(map(_prose, inside))
     return "main" in tags or ("h1" in tags and ("article" in tags or prose >= _MIN_ARTICLE_CHARS))
 
 
@@ -189,4 +230,5 @@ def page_wrapper(html: str, descriptions: dict | None = None) -> Part:
         elif tag not in _DOCUMENT_TAGS:
             builder.start(tag, source)
     builder.close_to(0)
+    builder.release_frames()
     return builder.root
