@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 
 from searchlens.llm.batches import arrow_schema, clean_text, record_batch
 from searchlens.llm.corpus import join_to_pages
-from searchlens.operators.joins import lookup
+from searchlens.operators.joins import broadcast_if_small, lookup
 from searchlens.sources.files import Location
 from searchlens.sources.scratch import materialize
 
@@ -301,3 +301,32 @@ def resolve_records(chunks: DataFrame) -> DataFrame:
     resolved = responses.unionByName(revisits, allowMissingColumns=True)
     resolved = resolved.withColumn("digest_ok", F.col("stated_digest") == F.col("payload_digest"))
     return resolved.drop("response_id", "stated_digest")
+
+
+def archived_pages(chunks: DataFrame) -> DataFrame:
+    """A row of (page_id, url, html) per response or revisit of a chunk table that was read with its payloads.
+
+    This undoes ``page_chunks`` for the operators that need a page as one value. The payload is taken as stored and read
+    as UTF-8, with U+FFFD for other bytes. Only records of several chunks are shuffled to be put together. A revisit has
+    the markup of its response, or null if that is in none of the archives, and a record without ``page-id`` a null id.
+    """
+    header, page = F.col("headers").getItem, ["record_id", "page_id", "url"]
+    rows = chunks.where(header("warc-type").isin("response", "revisit")).withColumns(
+        {
+            "is_revisit": header("warc-type") == "revisit",
+            "is_whole": (F.col("chunk_no") == 0) & F.col("is_last"),
+            "page_id": header("page-id").try_cast("long"),
+            "url": header("warc-target-uri"),
+            "response_id": header("warc-refers-to"),
+        }
+    )
+    rows = materialize(rows.drop("headers", "http_head", "payload_digest"))
+    pieces = rows.where("NOT is_revisit AND NOT is_whole").groupBy("archive", "record_no", *page)
+    joined = materialize(pieces.agg(F.expr("listagg(chunk) WITHIN GROUP (ORDER BY chunk_no)").alias("chunk")))
+    html = clean_text(F.col("chunk").cast("string")).alias("html")
+    responses = rows.where("NOT is_revisit AND is_whole").select(*page, html).union(joined.select(*page, html))
+
+    revisits = rows.where("is_revisit AND is_last").select(F.col("response_id").alias("record_id"), "page_id", "url")
+    wanted = broadcast_if_small(materialize(revisits.select("record_id").distinct()))
+    originals = responses.join(wanted, "record_id", "left_semi").groupBy("record_id").agg(F.min("html").alias("html"))
+    return responses.unionByName(join_to_pages(revisits, materialize(originals), "record_id")).drop("record_id")

@@ -65,6 +65,18 @@ def test_chunks_carry_running_digests_and_can_be_written_again(spark, tmp_path):
         warc.write_archives(chunks, str(tmp_path / "first"))
 
 
+def test_pages_come_back_whole_from_chunks_that_cut_through_characters(spark, out):
+    long = text_of(1, 3_000, "ру")
+    htmls = [long, long, long, "<p>😀" * 40, "short", "short", "", None]
+    rows = [(n, f"http://a.example/{n}", html) for n, html in enumerate(htmls)]
+    rows += [rows[0], rows[1], (None, "http://b.example/", long)]
+    warc.write_archives(warc.page_chunks(frame(spark, PAGES, rows).repartition(3)), out)
+    chunks = warc.read_chunks(spark, out, chunk_bytes=101)
+    assert_same_rows(warc.archived_pages(chunks), [(n, url, html or "") for n, url, html in rows])
+    assert_same_rows(warc.archived_pages(chunks.where("headers['page-id'] = '2'")), [(2, "http://a.example/2", None)])
+    assert warc.archived_pages(chunks.limit(0)).collect() == []
+
+
 def test_a_huge_record_is_read_in_the_memory_of_a_chunk():
     size = 64 * 2**20
     archive = gzip.compress(b"WARC/1.0\r\nContent-Length: %d\r\n\r\n" % size + bytes(size) + b"\r\n\r\n", 1)
