@@ -13,6 +13,7 @@ The corpus is never shuffled for the search. The items go to it in blocks of bou
 from __future__ import annotations
 
 import math
+import uuid
 from collections.abc import Iterator
 from typing import NamedTuple
 
@@ -30,6 +31,8 @@ from searchlens.llm.words import shingle_sets, split_words
 from searchlens.operators.joins import broadcast_if_small, lookup, stack
 from searchlens.sources.scratch import Workspace, materialize
 
+BLOCK_WORDS = 200_000
+
 _WINDOWS_AT_ONCE = 2**14
 _VERIFIED_WORDS_AT_ONCE = 2**19
 # Weights are added up as integers, so that a similarity does not depend on the order of the shingles.
@@ -178,8 +181,28 @@ def _weighted_items(items: DataFrame, rule: MatchRule, work: Workspace) -> DataF
     return work.materialize(lookup(items.drop("shingles"), weighted, "wording", "inner"))
 
 
+def _item_blocks(items: DataFrame, rule: MatchRule, block_words: int, work: Workspace) -> list[DataFrame]:
+    """The weighted items, dealt into one or more blocks of about ``block_words`` words."""
+    weighted = _weighted_items(items, rule, work)
+    n_blocks = math.ceil((weighted.agg(F.sum("n_words")).first()[0] or 1) / block_words)
+    block = F.pmod(F.xxhash64("item_id", "wording"), F.lit(n_blocks))
+    return [weighted.where(block == number) for number in range(n_blocks)]
+
+
+def _with_matches(docs: DataFrame, block: DataFrame, rule: MatchRule, name: str) -> DataFrame:
+    """Add the column ``name``, which lists the best passage for each of the block's items that a text holds."""
+    id_type = block.select("item_id").dtypes[0][1]
+    fields = f"item_id: {id_type}, similarity: DOUBLE, start_word: BIGINT, end_word: BIGINT"
+    return annotate(docs, "text", _Matcher(block.toArrow(), rule), f"{name} ARRAY<STRUCT<{fields}>>", max_bytes=2**21)
+
+
+def _passages(docs: DataFrame, blocks: list[DataFrame], rule: MatchRule) -> DataFrame:
+    passes = (_with_matches(keyed_texts(docs), block, rule, "found") for block in blocks)
+    return stack(materialize(searched.select(*ROW_KEY, F.inline("found"))) for searched in passes)
+
+
 def find_benchmark_passages(
-    docs: DataFrame, items: DataFrame, rule: MatchRule = MatchRule(), block_words: int = 200_000
+    docs: DataFrame, items: DataFrame, rule: MatchRule = MatchRule(), block_words: int = BLOCK_WORDS
 ) -> DataFrame:
     """The best passage for each row of (doc_id, text) and each row of (item_id, text) that occurs in it.
 
@@ -187,17 +210,8 @@ def find_benchmark_passages(
     excluded, and the first passage wins a tie. Whole texts are searched; a null or empty one holds no item and is none.
     Repeated items count once and repeated documents each time, ids may be null, and other columns are ignored.
     """
-    item_type = items.select("item_id").dtypes[0][1]
-    columns = f"found ARRAY<STRUCT<item_id: {item_type}, similarity: DOUBLE, start_word: BIGINT, end_word: BIGINT>>"
     with Workspace(docs.sparkSession) as work:
-        weighted = _weighted_items(items, rule, work)
-        n_blocks = math.ceil((weighted.agg(F.sum("n_words")).first()[0] or 1) / block_words)
-        passes = []
-        for number in range(n_blocks):
-            block = weighted.where(F.pmod(F.xxhash64("item_id", "wording"), F.lit(n_blocks)) == number)
-            searched = annotate(keyed_texts(docs), "text", _Matcher(block.toArrow(), rule), columns, max_bytes=2**21)
-            passes.append(materialize(searched.select(*ROW_KEY, F.inline("found"))))
-    return stack(passes)
+        return _passages(docs, _item_blocks(items, rule, block_words, work), rule)
 
 
 def flag_contaminated(docs: DataFrame, items: DataFrame, rule: MatchRule = MatchRule()) -> DataFrame:
@@ -213,7 +227,18 @@ def flag_contaminated(docs: DataFrame, items: DataFrame, rule: MatchRule = Match
     return rows.select("doc_id", (F.col("n_items") > 0).alias("contaminated"), "n_items", "similarity", "item_id")
 
 
-def drop_contaminated(docs: DataFrame, items: DataFrame, rule: MatchRule = MatchRule()) -> DataFrame:
-    """The rows in which ``find_benchmark_passages`` finds nothing, with all their columns."""
-    found = find_benchmark_passages(docs, items, rule).select(*ROW_KEY).distinct()
-    return join_by_row_key(docs, materialize(found), "left_anti")
+def drop_contaminated(
+    docs: DataFrame, items: DataFrame, rule: MatchRule = MatchRule(), block_words: int = BLOCK_WORDS
+) -> DataFrame:
+    """The rows in which ``find_benchmark_passages`` finds nothing, with all their columns.
+
+    The last block of items is a filter on the rows as they pass. So if the items fit one block, the corpus is read once
+    and never shuffled, however many documents go. Store the result if it is used more than once.
+    """
+    found = f"found_{uuid.uuid4().hex}"
+    with Workspace(docs.sparkSession) as work:
+        *earlier, last = _item_blocks(items, rule, block_words, work)
+        if earlier:
+            leaks = materialize(_passages(docs, earlier, rule).select(*ROW_KEY).distinct())
+            docs = join_by_row_key(docs, leaks, "left_anti")
+        return _with_matches(docs, last, rule, found).where(F.size(found) == 0).drop(found)

@@ -8,7 +8,7 @@ from searchlens.llm.arrays import mix
 from searchlens.llm.decontamination import drop_contaminated, find_benchmark_passages, flag_contaminated
 from searchlens.llm.simhash import HammingIndex, window_fingerprints
 from tests.llm.texts import DOCS, by_id, documents, prose, text_of
-from tests.support import assert_same_rows, frame, sql_rows
+from tests.support import assert_same_rows, executed_plan, frame, sql_rows
 
 ITEMS = "item_id BIGINT, text STRING"
 
@@ -104,6 +104,18 @@ def test_nulls_ties_repeats_clashing_columns_and_empty_tables(spark):
     assert flag_contaminated(frame(spark, DOCS, []), items).collect() == []
 
 
+def test_documents_are_dropped_in_one_scan_without_a_join_and_alike_in_blocks(spark, out):
+    items = [text_of(f"item {n}", 20) for n in range(12)]
+    texts = [f"{text_of(n, 30)} {leak}" for n, leak in enumerate([*items, "", "", ""])]
+    documents(spark, texts).write.parquet(out)
+    docs, benchmark = spark.read.parquet(out), frame(spark, ITEMS, list(enumerate(items)))
+    clean = drop_contaminated(docs, benchmark)
+    plan = executed_plan(clean)
+    assert "Exchange" not in plan and plan.count("FileScan") == plan.count("ArrowEvalPython") == 1
+    for kept in (clean, drop_contaminated(docs, benchmark, block_words=100)):
+        assert_same_rows(kept, list(enumerate(texts))[len(items) :])
+
+
 def test_the_job_flags_exactly_the_documents_that_hold_an_item(spark, sample_dir):
     words = r"regexp_replace(lower({}.text), '[^\pL\pN]+', ' ', 'g')"
     holds = f"EXISTS (FROM benchmark b WHERE contains({words.format('d')}, trim({words.format('b')})))"
