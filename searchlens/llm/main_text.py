@@ -21,12 +21,17 @@ from searchlens.llm.corpus import join_to_pages
 from searchlens.llm.page_structure import CONTAINERS, FURNITURE, HEADINGS, MAIN, page_wrapper, tag_of
 from searchlens.llm.urls import host_of
 from searchlens.llm.wrappers import SLOT, Part, align, from_json, text_key, to_json
+from searchlens.operators.joins import stack
+from searchlens.operators.skew import shuffle_tasks, spread
 from searchlens.sources.scratch import materialize
 
 _WRAPPER_COLUMNS = "host STRING, n_pages BIGINT, wrapper STRING"
 _HTML_BYTES_PER_FOLD = 8 * 2**20
 _SALTS_PER_HOST = 256
 _ROWS_AT_ONCE = 256
+# A wrapper of up to this size travels with each page of its host. The pages come to a larger one, in groups.
+_JOINED_WRAPPER_BYTES = 2**15
+_MIN_PAGES_PER_GROUP = 256
 
 _MIN_PAGES_FOR_TEMPLATE = 4
 _MAX_LINK_SHARE = 0.7
@@ -44,7 +49,7 @@ class _Match:
         self.part, self.model, self.tag = part, model, parent_tag if part.label == SLOT else tag_of(part)
         self.children = [
             _Match(own, usual or own, parent_tag if part.is_group() else self.tag, in_article or self.tag == "article")
-            for own, usual in align(part.children, model.children)
+            for own, usual in align(part.children, model.children_like(part.children))
             if own and own.role != FURNITURE
         ]
         self.children = [child for child in self.children if child.weight > 0]
@@ -90,7 +95,7 @@ def read_main_text(page: Part, wrapper: Part) -> str:
     pages_differ = sum(slot.model.chars / slot.model.pages - 2 * slot.fixed_chars for slot in slots) > 0
     blocks = []
     for slot in slots:
-        is_usual = slot.model.pages >= max(_MIN_PAGES_FOR_TEMPLATE, wrapper.pages / 2)
+        is_usual = slot.model.pages >= max(_MIN_PAGES_FOR_TEMPLATE, region.model.pages / 2)
         template = slot.model.fixed if pages_differ and is_usual else ()
         blocks += [block for block in slot.part.blocks if not template or text_key(block[1]) not in template]
     return "\n".join(text for _, text in sorted(blocks))
@@ -137,6 +142,28 @@ def infer_wrappers(pages: DataFrame) -> DataFrame:
     return wrappers
 
 
+def _read_in_groups(pages: DataFrame, wrappers: DataFrame) -> DataFrame:
+    """Deal each host's pages into ``n_groups``, and read every group through one copy of the wrapper."""
+    result = pages.select("page_id", "url", F.lit(None).cast("string").alias("text")).schema
+
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            texts, descriptions = [], {}
+            for html, stored in _rows([batch.select(["html", "wrapper"])]):
+                if stored is not None:
+                    model = from_json(stored)
+                else:
+                    texts.append(read_main_text(page_wrapper(html, descriptions), model))
+            own = batch.select(["page_id", "url"]).filter(batch["wrapper"].is_null())
+            yield own.append_column("text", pa.array(texts, pa.string()))
+
+    group = F.pmod(F.xxhash64("page_id", "url", F.spark_partition_id()), "n_groups").alias("group")
+    members = pages.select("host", group, "page_id", "url", clean_text("html").alias("html"))
+    heads = wrappers.select("host", F.explode(F.sequence(F.lit(0), F.col("n_groups") - 1)).alias("group"), "wrapper")
+    rows = spread(stack([members, heads]), "host", "group")
+    return rows.sortWithinPartitions("host", "group", F.col("wrapper").isNull()).mapInArrow(read, result)
+
+
 def extract_main_text(pages: DataFrame, wrappers: DataFrame | None = None) -> DataFrame:
     """For each row of (page_id, url, html): ``page_id, url, text, n_chars``, from the whole page.
 
@@ -158,6 +185,12 @@ def extract_main_text(pages: DataFrame, wrappers: DataFrame | None = None) -> Da
                 yield pa.array(texts, pa.string())
 
     hosted = pages.select("page_id", "url", "html", host_of(clean_text("url")).alias("host"))
-    joined = join_to_pages(hosted, wrappers.select("host", "wrapper"), "host")
+    is_large = F.octet_length("wrapper") > _JOINED_WRAPPER_BYTES
+    n_groups = F.least(F.ceil(F.col("n_pages") / _MIN_PAGES_PER_GROUP), F.lit(shuffle_tasks(pages)))
+    wrappers = wrappers.select("host", "wrapper", F.when(is_large, n_groups).alias("n_groups"))
+    joined = join_to_pages(hosted, wrappers.withColumn("wrapper", F.when(~is_large, F.col("wrapper"))), "host")
     text = F.arrow_udf(extract, "string").asNondeterministic()(clean_text("html"), "wrapper")
-    return joined.select("page_id", "url", text.alias("text")).withColumn("n_chars", F.length("text").cast("long"))
+    texts = joined.where(F.col("n_groups").isNull()).select("page_id", "url", text.alias("text"))
+    if not (large := wrappers.where(is_large)).isEmpty():
+        texts = stack([texts, _read_in_groups(joined.where(F.col("n_groups").isNotNull()), large)])
+    return texts.withColumn("n_chars", F.length("text").cast("long"))

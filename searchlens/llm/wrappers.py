@@ -16,13 +16,10 @@ import json
 import zlib
 from collections.abc import Iterator
 from difflib import SequenceMatcher
-from itertools import count
 
 SLOT = "#text"
 
 _MAX_GROUP_PARTS = 4
-# A stored wrapper keeps this many of its most frequent parts. What it lacks of a page is judged from that page alone.
-_MAX_STORED_PARTS = 1_000
 
 
 def text_key(text: str) -> int:
@@ -44,6 +41,7 @@ class Part:
         self.pages, self.chars, self.link_chars = 1, 0, 0
         self.fixed: set[int] = set()
         self.blocks: list[tuple[int, str]] = []
+        self._places: dict[str, list[int]] | None = None
 
     def is_group(self) -> bool:
         return self.label.startswith("(")
@@ -61,7 +59,7 @@ class Part:
             self.fixed &= other.fixed
             self.pages += other.pages
         if self.children or other.children:
-            pairs, self.children = align(self.children, other.children), []
+            pairs, self.children, self._places = align(self.children, other.children), [], None
             for mine, theirs in pairs:
                 if mine and theirs:
                     mine.absorb(theirs, same_page)
@@ -70,6 +68,20 @@ class Part:
                 self.children.append(mine or theirs)
         return self
 
+    def children_like(self, parts: list[Part]) -> list[Part]:
+        """The children that decide how ``parts`` align, so that a page does not pay for its host's other layouts."""
+        if len(self.children) <= len(parts):
+            return self.children
+        if self._places is None:
+            self._places = {}
+            for place, child in enumerate(self.children):
+                for label in _member_labels([child]):
+                    self._places.setdefault(label, []).append(place)
+        places = {place for label in _member_labels(parts) for place in self._places.get(label, ())}
+        # The child after each run keeps it apart from the next run.
+        places |= {place + 1 for place in places} - {len(self.children)}
+        return [self.children[place] for place in sorted(places)]
+
     def walk(self) -> Iterator[Part]:
         yield self
         for child in self.children:
@@ -90,6 +102,10 @@ def _labels(parts: list[Part]) -> list[str]:
     return [part.label for part in parts]
 
 
+def _member_labels(parts: list[Part]) -> set[str]:
+    return {label for part in parts for label in (_member_labels(part.children) if part.is_group() else [part.label])}
+
+
 def _group(members: list[Part]) -> Part:
     group = Part(f"({' '.join(_labels(members))})", children=members)
     group.pages = max(member.pages for member in members)
@@ -143,14 +159,9 @@ def align(mine: list[Part], theirs: list[Part]) -> list[tuple[Part | None, Part
 
 
 def to_json(wrapper: Part) -> str:
-    # A part is on no more pages than its parent, which comes first on a tie, so the parts kept form a tree.
-    frequent = sorted(zip(wrapper.walk(), count()), key=lambda entry: (-entry[0].pages, entry[1]))
-    kept = {part for part, _ in frequent[:_MAX_STORED_PARTS]}
-
     def fields(part: Part) -> list:
-        children = [child for child in part.children if child in kept or part.is_group()]
         counts = [part.pages, part.chars, part.link_chars, sorted(part.fixed)]
-        return [part.label, int(part.optional), int(part.repeated), *counts, [fields(child) for child in children]]
+        return [part.label, int(part.optional), int(part.repeated), *counts, [fields(child) for child in part.children]]
 
     return json.dumps(fields(wrapper), separators=(",", ":"))
 
