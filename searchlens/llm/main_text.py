@@ -47,12 +47,28 @@ class _Match:
 
     def __init__(self, part: Part, model: Part, parent_tag: str = "", in_article: bool = False):
         self.part, self.model, self.tag = part, model, parent_tag if part.label == SLOT else tag_of(part)
-        self.children = [
-            _Match(own, usual or own, parent_tag if part.is_group() else self.tag, in_article or self.tag == "article")
-            for own, usual in align(part.children, model.children_like(part.children))
-            if own and own.role != FURNITURE
-        ]
-        self.children = [child for child in self.children if child.weight > 0]
+        self._inner_tag, self._in_article = parent_tag if part.is_group() else self.tag, in_article
+        self.children: list[_Match] = []
+
+    @classmethod
+    def of_page(cls, page: Part, wrapper: Part) -> _Match:
+        matches = [cls(page, wrapper)]
+        for match in matches:
+            if parts := match.part.children:
+                match.children = [
+                    cls(own, usual or own, match._inner_tag, match._in_article or match.tag == "article")
+                    for own, usual in align(parts, match.model.children_like(parts))
+                    if own and own.role != FURNITURE
+                ]
+                matches += match.children
+        for match in reversed(matches):
+            match._weigh()
+        return matches[0]
+
+    def _weigh(self) -> None:
+        part, model, in_article = self.part, self.model, self._in_article
+        # Inside hundreds of nested lists a weight rounds to 0, although there is text.
+        self.children = [child for child in self.children if child.weight > 0 or child.children]
         self.is_list = model.repeated and self.tag in CONTAINERS - {"td", "tr"}
         self.weight = sum(child.weight for child in self.children) * (_LIST_WEIGHT if self.is_list else 1)
         self.fixed_chars = sum(key >> 32 for key in model.fixed) if model.pages > 1 else 0
@@ -65,28 +81,36 @@ class _Match:
 
     def region(self) -> _Match:
         """Descend to the marked article, or else as long as one container has the title or most of the prose."""
+        region = self
+        while (inner := region._inner_region()) is not None:
+            region = inner
+        return region
+
+    def _inner_region(self) -> _Match | None:
         if marked := [child for child in self.children if child.has_main]:
-            return max(marked, key=lambda child: (child.has_title, child.weight)).region()
+            return max(marked, key=lambda child: (child.has_title, child.weight))
         if self.part.role == MAIN:
-            return self
+            return None
         for child in sorted(self.children, key=lambda child: not child.has_title):
             needed = self.weight * (1 / 3 if child.has_title else 2 / 3)
             if child.tag == "h1" and any(sibling.tag == "p" for sibling in self.children):
                 break
             if child.tag in CONTAINERS and child.weight >= needed:
-                return child.region()
-        return self
+                return child
+        return None
 
     def slots(self) -> Iterator[_Match]:
-        if self.part.label == SLOT:
-            yield self
-        for child in self.children:
-            yield from child.slots()
+        pending = [self]
+        while pending:
+            match = pending.pop()
+            if match.part.label == SLOT:
+                yield match
+            pending += match.children[::-1]
 
 
 def read_main_text(page: Part, wrapper: Part) -> str:
     """The blocks of a page's title and main region, in page order and one to a line, without the template's texts."""
-    whole = _Match(page, wrapper)
+    whole = _Match.of_page(page, wrapper)
     region = whole.region()
     slots = list(region.slots())
     if not region.has_title:

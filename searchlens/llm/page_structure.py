@@ -55,8 +55,8 @@ _DESCRIPTIVE_CLASS = re.compile(
 )
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 _INVISIBLE_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
-# Deeper elements still separate blocks, but their text counts as their ancestor's.
-_MAX_DEPTH = 48
+# Openings grow with each nested role. A longer one is replaced by its checksum.
+_SPELLED_OPENING_CHARS = 256
 _MIN_ARTICLE_CHARS = 200
 
 
@@ -91,8 +91,11 @@ class _Builder:
         self._html, self._descriptions = html, descriptions
         self._tag_counts: Counter | None = None
         self._open, self._tags, self._clues = [self.root], [""], [frozenset()]
+        # The tags and the prose within each open element, so that deep nesting needs no walk per level.
+        self._inner_tags, self._inner_prose = [set()], [0]
+        self._n_open = dict.fromkeys(["", *_BLOCK_TAGS], 0)
         self._possible_frames: list[Part] = []
-        self._n_blocks = self._main_depth = self._excess_depth = 0
+        self._n_blocks = self._main_depth = 0
 
     def _is_balanced(self, tag: str) -> bool:
         """Whether the page closes this tag as often as it opens it. Only then is it trusted to enclose blocks."""
@@ -116,13 +119,18 @@ class _Builder:
         while len(self._open) > depth:
             part, tag, clues = self._open.pop(), self._tags.pop(), self._clues.pop()
             self._main_depth -= part.role == MAIN
+            self._n_open[tag] -= 1
             if len(part.children) > 1:
                 part.children = fold_repeats(part.children)
-            if clues and _holds_the_content(part):
+            inner_tags, prose = self._inner_tags.pop(), self._inner_prose.pop() + _prose(part)
+            if self._open:
+                self._inner_tags[-1] |= inner_tags
+                self._inner_prose[-1] += prose
+            if clues and _holds_the_content(inner_tags, prose):
                 part.role = ""
             elif clues and clues - {"form"} <= _LAYOUT_WORDS:
                 self._possible_frames.append(part)
-            elif tag == "header" and "article" not in self._tags and HEADINGS.isdisjoint(map(tag_of, part.walk())):
+            elif tag == "header" and not self._n_open["article"] and HEADINGS.isdisjoint(inner_tags):
                 part.role = FURNITURE
             if part.label in CONTAINERS and part.children:
                 part.label += f".{_opening(part.children[0])}"
@@ -158,18 +166,19 @@ class _Builder:
             self.muted_by = []
         depth = len(self._open)
         if role == MAIN:
-            leading = (level for level, name in enumerate(self._tags) if name in _LEADING_TAGS)
-            depth = next((level for level in leading if not self._is_balanced(self._tags[level])), depth)
+            unclosed = (name for name in _LEADING_TAGS if self._n_open[name] and not self._is_balanced(name))
+            depth = min(map(self._tags.index, unclosed), default=depth)
         while self._tags[depth - 1] == "p" or self._tags[depth - 1] in _ENDED_BY.get(tag, ()):
             depth -= 1
         self.close_to(depth)
-        if depth > _MAX_DEPTH:
-            self._excess_depth += tag in CONTAINERS
-        elif not is_empty:
+        if not is_empty:
             self._open[-1].children.append(part := Part(label, role))
             self._open.append(part)
             self._tags.append(tag)
             self._clues.append(clues)
+            self._inner_tags.append({tag})
+            self._inner_prose.append(0)
+            self._n_open[tag] += 1
             self._main_depth += role == MAIN
 
     def end(self, tag: str) -> None:
@@ -177,11 +186,13 @@ class _Builder:
             self.in_link &= tag != "a"
             if self.muted_by and self.muted_by[-1] == tag:
                 self.muted_by.pop()
-        elif self._excess_depth or tag not in self._tags:
-            self._excess_depth -= self._excess_depth > 0 and tag in CONTAINERS
+        elif not self._n_open[tag]:
             self.end_block()
         else:
-            self.close_to(len(self._tags) - 1 - self._tags[::-1].index(tag))
+            depth = len(self._tags) - 1
+            while self._tags[depth] != tag:
+                depth -= 1
+            self.close_to(depth)
             self.in_link = False
 
 
@@ -189,15 +200,16 @@ def _opening(first: Part) -> str:
     """How a container without a name begins. That tells a page's menu, article and footer from repeats of one thing."""
     if first.label == SLOT:
         return "a" if 2 * first.link_chars > first.chars else "text"
-    return _opening(first.children[0]) if first.is_group() else first.label.rpartition(".")[2]
+    opening = _opening(first.children[0]) if first.is_group() else first.label.rpartition(".")[2]
+    return opening if len(opening) <= _SPELLED_OPENING_CHARS else str(text_key(opening))
 
 
 def _content(part: Part) -> Iterator[Part]:
     """A part and all inside it, without the furniture inside it."""
-    yield part
-    for child in part.children:
-        if child.role != FURNITURE:
-            yield from _content(child)
+    pending = [part]
+    while pending:
+        yield (part := pending.pop())
+        pending += [child for child in part.children if child.role != FURNITURE]
 
 
 def _prose(part: Part) -> int:
@@ -205,10 +217,8 @@ def _prose(part: Part) -> int:
     return sum(slot.chars - slot.link_chars for slot in part.children) if tag_of(part) == "p" else 0
 
 
-def _holds_the_content(part: Part) -> bool:
+def _holds_the_content(tags: set[str], prose: int) -> bool:
     """Whether a part is more than its name says: it has a ``main`` element, or the title with an article or prose."""
-    inside = list(part.walk())
-    tags, prose = set(map(tag_of, inside)), sum(map(_prose, inside))
     return "main" in tags or ("h1" in tags and ("article" in tags or prose >= _MIN_ARTICLE_CHARS))
 
 

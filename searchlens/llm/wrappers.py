@@ -7,7 +7,8 @@ alternatives. One page is a wrapper that matches just itself, and wrappers are g
 - where one side has more of the same, that part is repeated;
 - where one side has something else, that part is optional.
 
-Tags are balanced, so the alignment proceeds level by level and never pairs a start tag without its end tag.
+Tags are balanced, so the alignment proceeds level by level and never pairs a start tag without its end tag. Pages
+may nest deeper than Python can recurse, so the levels are visited with plain stacks.
 """
 
 from __future__ import annotations
@@ -48,24 +49,27 @@ class Part:
 
     def absorb(self, other: Part, same_page: bool = False) -> Part:
         """Generalise this part so that it also matches ``other``, which has the same label and is used up."""
-        self.optional |= other.optional
-        self.repeated |= other.repeated
-        self.chars += other.chars
-        self.link_chars += other.link_chars
-        if same_page:
-            self.fixed |= other.fixed
-            self.blocks += other.blocks
-        else:
-            self.fixed &= other.fixed
-            self.pages += other.pages
-        if self.children or other.children:
-            pairs, self.children, self._places = align(self.children, other.children), [], None
-            for mine, theirs in pairs:
-                if mine and theirs:
-                    mine.absorb(theirs, same_page)
-                else:
-                    (mine or theirs).optional = True
-                self.children.append(mine or theirs)
+        pending = [(self, other)]
+        while pending:
+            part, other = pending.pop()
+            part.optional |= other.optional
+            part.repeated |= other.repeated
+            part.chars += other.chars
+            part.link_chars += other.link_chars
+            if same_page:
+                part.fixed |= other.fixed
+                part.blocks += other.blocks
+            else:
+                part.fixed &= other.fixed
+                part.pages += other.pages
+            if part.children or other.children:
+                pairs, part.children, part._places = align(part.children, other.children), [], None
+                for mine, theirs in pairs:
+                    if mine and theirs:
+                        pending.append((mine, theirs))
+                    else:
+                        (mine or theirs).optional = True
+                    part.children.append(mine or theirs)
         return self
 
     def children_like(self, parts: list[Part]) -> list[Part]:
@@ -83,9 +87,10 @@ class Part:
         return [self.children[place] for place in sorted(places)]
 
     def walk(self) -> Iterator[Part]:
-        yield self
-        for child in self.children:
-            yield from child.walk()
+        pending = [self]
+        while pending:
+            yield (part := pending.pop())
+            pending += part.children[::-1]
 
     def __str__(self) -> str:
         """The expression, such as ``<ul>(<li>#text</li>)+</ul>(<p>#text</p>)?``."""
@@ -159,19 +164,20 @@ def align(mine: list[Part], theirs: list[Part]) -> list[tuple[Part | None, Part
 
 
 def to_json(wrapper: Part) -> str:
+    """All parts in page order, each with its number of children. The list is flat, as JSON parsers limit nesting."""
+
     def fields(part: Part) -> list:
         counts = [part.pages, part.chars, part.link_chars, sorted(part.fixed)]
-        return [part.label, int(part.optional), int(part.repeated), *counts, [fields(child) for child in part.children]]
+        return [part.label, int(part.optional), int(part.repeated), *counts, len(part.children)]
 
-    return json.dumps(fields(wrapper), separators=(",", ":"))
+    return json.dumps([fields(part) for part in wrapper.walk()], separators=(",", ":"))
 
 
 def from_json(stored: str) -> Part:
-    def build(fields: list) -> Part:
-        label, optional, repeated, pages, chars, link_chars, fixed, children = fields
-        part = Part(label, children=[build(child) for child in children])
+    built: list[Part] = []
+    for label, optional, repeated, pages, chars, link_chars, fixed, n_children in reversed(json.loads(stored)):
+        part = Part(label, children=[built.pop() for _ in range(n_children)])
         part.optional, part.repeated = bool(optional), bool(repeated)
         part.pages, part.chars, part.link_chars, part.fixed = pages, chars, link_chars, set(fixed)
-        return part
-
-    return build(json.loads(stored))
+        built.append(part)
+    return built.pop()
