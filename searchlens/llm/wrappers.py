@@ -155,7 +155,9 @@ def align(mine: list[Part], theirs: list[Part]) -> list[tuple[Part | None, Part
         return list(zip(mine, theirs))
     mine, theirs = _with_groups_of(mine, theirs), _with_groups_of(theirs, mine)
     pairs, mine_done, theirs_done = [], 0, 0
-    for my_start, their_start, size in SequenceMatcher(None, _labels(mine), _labels(theirs)).get_matching_blocks():
+    # By default, frequent labels such as paragraphs could start no match among 200 parts or more.
+    matcher = SequenceMatcher(None, _labels(mine), _labels(theirs), autojunk=False)
+    for my_start, their_start, size in matcher.get_matching_blocks():
         pairs += [(part, None) for part in mine[mine_done:my_start]]
         pairs += [(None, part) for part in theirs[theirs_done:their_start]]
         mine_done, theirs_done = my_start + size, their_start + size
