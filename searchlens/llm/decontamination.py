@@ -12,6 +12,7 @@ The corpus is never shuffled for the search. The items go to it in blocks of bou
 
 from __future__ import annotations
 
+import logging
 import math
 import uuid
 from collections.abc import Iterator
@@ -31,12 +32,20 @@ from searchlens.llm.words import shingle_sets, split_words
 from searchlens.operators.joins import broadcast_if_small, lookup, stack
 from searchlens.sources.scratch import Workspace, materialize
 
+log = logging.getLogger(__name__)
+
 BLOCK_WORDS = 200_000
 
 _WINDOWS_AT_ONCE = 2**14
 _VERIFIED_WORDS_AT_ONCE = 2**19
 # Weights are added up as integers, so that a similarity does not depend on the order of the shingles.
 _FULL_WEIGHT = 2**30
+# A character, with its marks, of a script that is written without spaces, or the punctuation of such scripts.
+_UNSPACED = (
+    r"[\p{Han}\p{Hiragana}\p{Katakana}\p{Bopomofo}\p{Yi}\p{Thai}\p{Lao}\p{Khmer}\p{Myanmar}\p{Tibetan}"
+    r"\p{Tai_Le}\p{New_Tai_Lue}\p{Tai_Tham}\p{Tai_Viet}\p{Javanese}\p{Balinese}"
+    r"\x{3000}-\x{303F}\x{30FB}\x{30FC}\x{FF01}-\x{FF0F}\x{FF1A}-\x{FF1F}\x{FF5F}-\x{FF9F}]\pM*"
+)
 
 
 class MatchRule(NamedTuple):
@@ -44,6 +53,7 @@ class MatchRule(NamedTuple):
 
     A passage with up to ``sure_edits`` words replaced, added or left out is always verified, if the item has
     ``min_item_words`` for each edit and once more. With more edits, a window must stay within ``hamming_radius``.
+    In scripts without spaces, such as Chinese, Japanese and Thai, each character counts as a word.
     """
 
     min_similarity: float = 0.6
@@ -55,7 +65,7 @@ class MatchRule(NamedTuple):
 
 def _features(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The hashes, SimHash weights and offsets of words, in lower case and without the punctuation around them."""
-    words = split_words(texts)
+    words = split_words(pc.replace_substring_regex(texts, _UNSPACED, r" \0 "))
     words = words.respelled(pc.utf8_lower(pc.replace_substring_regex(words.vocabulary, r"[^\pL\pN\pM]+", "")))
     # Short words are the frequent ones. With full votes they would make all fingerprints alike.
     weights = (pc.binary_length(words.vocabulary).to_numpy() // 2).clip(1, 3)
@@ -172,8 +182,11 @@ def _weighted_items(items: DataFrame, rule: MatchRule, work: Workspace) -> DataF
         return [np.diff(offsets), lists(shingles.view(np.int64), bounds)]
 
     items = items.select("item_id", clean_text("text").alias("text")).distinct().withColumn("wording", F.md5("text"))
-    items = annotate(items, "text", kernel, "n_words BIGINT, shingles ARRAY<BIGINT>")
-    items = work.materialize(items.where(F.col("n_words") >= max(rule.min_item_words, 1)))
+    items = work.materialize(annotate(items, "text", kernel, "n_words BIGINT, shingles ARRAY<BIGINT>"))
+    min_words = max(rule.min_item_words, 1)
+    if n_skipped := items.where(F.col("n_words") < min_words).count():
+        log.warning("%d benchmark items have fewer than %d words and are not looked for", n_skipped, min_words)
+    items = items.where(F.col("n_words") >= min_words)
     shingles = items.select("wording", F.explode("shingles").alias("shingle")).distinct()
     weights = shingles.groupBy("shingle").agg((1 / F.sqrt(F.count("*"))).alias("weight"))
     weighted = lookup(shingles, weights, "shingle", "inner").groupBy("wording")
@@ -209,6 +222,7 @@ def find_benchmark_passages(
     The columns are ``doc_id, text_hash, item_id, similarity, start_word, end_word``. Words count from 0, the end is
     excluded, and the first passage wins a tie. Whole texts are searched; a null or empty one holds no item and is none.
     Repeated items count once and repeated documents each time, ids may be null, and other columns are ignored.
+    ``MatchRule`` says what a word is. A warning gives the number of items that are too short for it.
     """
     with Workspace(docs.sparkSession) as work:
         return _passages(docs, _item_blocks(items, rule, block_words, work), rule)

@@ -57,6 +57,24 @@ def test_reformatted_and_edited_items_are_caught_but_not_their_mere_words_or_fra
     assert [tuple(rows[n]) for n in (41, 42, 43)] == [(n, False, 0, 0.0, None) for n in (41, 42, 43)]
 
 
+def test_items_in_scripts_without_spaces_are_found_inside_running_text(spark):
+    # The questions and the text around them are made up for the test.
+    items = ["哪一条河流经过这座城市的中心", "このコーヒーはどこの国から来ましたか", "แม่น้ำสายใดไหลผ่านเมืองนี้", "DNA的全称是什么"]
+    texts = [f"请回答{items[0]}并说明", f"では{items[1]}と聞いた", f"ถามว่า{items[2]}ครับ", f"Q1：{items[3]}？", items[0][::-1]]
+    docs, benchmark = documents(spark, texts), frame(spark, ITEMS, list(enumerate(items)))
+    expected = [(n, True, 1, 1.0, n) for n in range(4)] + [(4, False, 0, 0.0, None)]
+    assert_same_rows(flag_contaminated(docs, benchmark), expected)
+    assert_same_rows(drop_contaminated(docs, benchmark), [(4, texts[4])])
+
+
+def test_short_items_are_reported_and_found_under_a_lower_minimum(spark, caplog):
+    docs, items = documents(spark, ["so it is true", "no"]), frame(spark, ITEMS, [(1, "it is true"), (2, "是的")])
+    assert drop_contaminated(docs, items, decontamination.MatchRule(min_item_words=1)).count() == 1
+    assert "not looked for" not in caplog.text
+    assert drop_contaminated(docs, items).count() == 2
+    assert "2 benchmark items have fewer than 5 words" in caplog.text
+
+
 def test_an_item_is_found_wherever_two_words_are_replaced_added_or_left_out(spark):
     words, edits = prose("item", 33, "sch"), ["other", "other {}", ""]
     texts = [
