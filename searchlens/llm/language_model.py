@@ -2,12 +2,13 @@
 
 Starting from the uniform distribution over the known tokens and one unknown, each order mixes its maximum-likelihood
 estimate into the distribution of the order below. Its weight depends on how often the context was seen, in buckets of
-powers of two. The weights are learned by expectation-maximisation, lowest order first, on training documents whose own
-counts are deleted from the totals, so that they stand for unseen text.
+powers of two. The weights are learned by expectation-maximisation, lowest order first, on all training documents. Each
+one's own counts are deleted from the totals, so that it stands for unseen text.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterable
 from typing import NamedTuple
 
 import numpy as np
@@ -16,12 +17,14 @@ from pyspark.sql import functions as F
 
 from searchlens.llm.arrays import offsets_of, sums
 from searchlens.llm.batches import Columns
-from searchlens.llm.ngram_counts import COUNTED, SCORED, TUNING, Block, NgramCounts
+from searchlens.llm.ngram_counts import COUNTED, SCORED, Block, NgramCounts
 from searchlens.sources.scratch import Workspace, materialize
 
 # A context's bucket is the number of binary digits of its count; bucket 0 holds the unseen ones.
 _BUCKETS = 64
 _STEPS_PER_OCTAVE = 16
+# The step of an unseen n-gram, so low that its ratio is 0.
+_UNSEEN_STEP = -(2**15)
 _MAX_EM_PASSES = 1_000
 _EM_TOLERANCE = 1e-7
 
@@ -61,37 +64,54 @@ def _deleted_events(block: Block, counts: list[np.ndarray], n_tokens: int) -> li
     return _events(block, retained, np.repeat(n_tokens - lengths, lengths))
 
 
-def _learn_weights(ngrams: NgramCounts, order: int, work: Workspace) -> np.ndarray:
-    n_tokens, orders = ngrams.n_tokens, range(1, order + 1)
+def _interpolated(
+    events: list[tuple[np.ndarray, np.ndarray]], weights: Iterable[np.ndarray], n_types: int
+) -> np.ndarray:
+    """Each token's probability under the orders that have weights."""
+    probability = np.full(len(events[0][0]), 1 / (n_types + 1))
+    for (count, context), by_bucket in zip(events, weights):
+        weight = by_bucket[np.frexp(context)[1]]
+        probability = weight * count / context.clip(1) + (1 - weight) * probability
+    return probability
+
 
-    def delete_own_counts(block: Block, counts: list[np.ndarray]) -> Columns:
-        return [column for pair in _deleted_events(block, counts, n_tokens) for column in pair]
+def _next_weights(ngrams: NgramCounts, lower: list[np.ndarray], work: Workspace) -> np.ndarray:
+    """The weights of the order above the ``lower`` ones, from every training token."""
+    n_tokens, n_types = ngrams.n_tokens, ngrams.n_types
+    # The empty context stays in the bucket of its total, whichever document is deleted.
+    lower = [np.full(_BUCKETS, unigrams[n_tokens.bit_length()]) for unigrams in lower[:1]] + lower[1:]
 
-    columns = ", ".join(f"count_{n} BIGINT, context_{n} BIGINT" for n in orders)
-    events = work.materialize(ngrams.map_blocks(delete_own_counts, columns, TUNING))
-    below, weights = F.lit(1 / (ngrams.n_types + 1)), []
-    for n in orders:
-        estimate = F.col(f"count_{n}") / F.greatest(f"context_{n}", F.lit(1))
-        bucket = (F.floor(F.log2((F.col(f"context_{n}") if n > 1 else F.lit(n_tokens)) + 0.5)) + 1).cast("int")
+    def histogram(block: Block, counts: list[np.ndarray]) -> Columns:
+        events = _deleted_events(block, counts, n_tokens)
+        count, context = events[-1]
         # The likelihood depends on an event only through this ratio, so a histogram of bounded size is enough.
-        step = F.rint(F.log2(estimate / below) * _STEPS_PER_OCTAVE)
-        cells = events.groupBy(bucket.alias("bucket"), step.alias("step")).count().toArrow()
-        cells = cells.sort_by([("bucket", "ascending"), ("step", "ascending")])
-        ratios = np.exp2(cells["step"].fill_null(-np.inf).to_numpy() / _STEPS_PER_OCTAVE)
-        weights.append(fit_mixture_weights(cells["bucket"].to_numpy(), ratios, cells["count"].to_numpy()))
-        weight = F.get(F.lit(weights[-1]), bucket)
-        below = weight * estimate + (1 - weight) * below
+        ratios = count / context.clip(1) / _interpolated(events, lower, n_types)
+        with np.errstate(divide="ignore"):
+            steps = np.rint(np.log2(ratios) * _STEPS_PER_OCTAVE).clip(_UNSEEN_STEP).astype(np.int64)
+        buckets = np.frexp(context)[1] if lower else n_tokens.bit_length()
+        cells, sizes = np.unique(steps * _BUCKETS + buckets, return_counts=True)
+        return [cells % _BUCKETS, cells // _BUCKETS, sizes]
+
+    cells = ngrams.map_blocks(histogram, "bucket BIGINT, step BIGINT, n_events BIGINT", COUNTED, len(lower) + 1)
+    # Storing the histogram frees this order's shuffle files before the next order writes its own.
+    cells = work.materialize(cells.groupBy("bucket", "step").agg(F.sum("n_events").alias("n_events"))).toArrow()
+    cells = cells.sort_by([("bucket", "ascending"), ("step", "ascending")])
+    ratios = np.exp2(cells["step"].to_numpy() / _STEPS_PER_OCTAVE)
+    return fit_mixture_weights(cells["bucket"].to_numpy(), ratios, cells["n_events"].to_numpy())
+
+
+def _learn_weights(ngrams: NgramCounts, order: int, work: Workspace) -> np.ndarray:
+    weights = []
+    for _ in range(order):
+        weights.append(_next_weights(ngrams, weights, work))
     return np.array(weights)
 
 
-def score_documents(
-    docs: DataFrame, is_training: Column, order: int = 3, tuning_one_in: int = 10, leave_one_out: bool = False
-) -> ScoredCorpus:
+def score_documents(docs: DataFrame, is_training: Column, order: int = 3, leave_one_out: bool = False) -> ScoredCorpus:
     """Count all rows of (doc_id, text) that meet ``is_training``, and score every row.
 
     Tokens are the words of the whole text, split at ASCII white space and with A-Z in lower case, and one end mark.
-    They and their n-grams are told apart by 64-bit hashes. One in ``tuning_one_in`` training texts also tunes the
-    weights.
+    They and their n-grams are told apart by 64-bit hashes. Every training text also tunes the weights.
 
     The scores have ``doc_id``, ``held_out``, ``n_tokens``, ``n_known`` (tokens seen in training), ``train_tokens``,
     ``base_score`` (log10 probability under add-half unigrams), ``score`` (log10 probability under the model) and
@@ -104,18 +124,15 @@ def score_documents(
     """
     if order < 1:
         raise ValueError("order must be at least 1")
-    tunes = F.pmod(F.xxhash64("text"), F.lit(tuning_one_in)) == 0
-    role = F.when(is_training, F.when(tunes, TUNING).otherwise(COUNTED)).otherwise(SCORED)
+    role = F.when(is_training, COUNTED).otherwise(SCORED)
     with Workspace(docs.sparkSession) as work:
         ngrams = NgramCounts(docs, role, order, work)
         weights, n_tokens, n_types = _learn_weights(ngrams, order, work), ngrams.n_tokens, ngrams.n_types
 
         def score(block: Block, counts: list[np.ndarray]) -> Columns:
-            events, probability = _events(block, counts, np.array([n_tokens])), 1 / (n_types + 1)
+            events = _events(block, counts, np.array([n_tokens]))
             evidence = _deleted_events(block, counts, n_tokens) if leave_one_out and block.role != SCORED else events
-            for (count, context), by_bucket in zip(evidence, weights):
-                weight = by_bucket[np.frexp(context)[1]]
-                probability = weight * count / context.clip(1) + (1 - weight) * probability
+            probability = _interpolated(evidence, weights, n_types)
             lengths, seen = np.diff(block.offsets) - 1, events[0][0]
             base = (seen + 0.5) / (n_tokens + 0.5 * (n_types + 1))
             totals = [sums(values, offsets_of(lengths)) for values in (seen > 0, np.log10(base), np.log10(probability))]

@@ -37,8 +37,8 @@ from searchlens.operators.joins import stack
 from searchlens.operators.skew import shuffle_tasks
 from searchlens.sources.scratch import Workspace
 
-# A document's role: only scored, counted too, or counted and used to tune the model as well.
-SCORED, COUNTED, TUNING = range(3)
+# A document's role: only scored, or counted too.
+SCORED, COUNTED = range(2)
 
 _BLOCK_BYTES = 4 * 2**20
 _TOKENS_PER_SHARD = 2**20
@@ -71,8 +71,33 @@ def _unpack_hashes(packed: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 def _unpack_counts(packed: pa.Array) -> np.ndarray:
     """The numbers of all lists, one after the other."""
     content, _ = bytes_of(packed)
-    ends = np.append(0, np.flatnonzero(content < 128) + 1)
-    return sums((content & 127) << 7 * ranges(0, np.diff(ends)), ends)
+    # A number's last byte is its highest, and most numbers have no other.
+    is_last = content < 128
+    counts, earlier = content[is_last].astype(np.int64), np.flatnonzero(~is_last)
+    owner = earlier - np.arange(len(earlier))
+    bounds = np.append(np.flatnonzero(run_starts(owner)), len(owner))
+    longer, sizes = owner[bounds[:-1]], np.diff(bounds)
+    counts[longer] = counts[longer] << 7 * sizes | sums((content[earlier] & 127) << 7 * ranges(0, sizes), bounds)
+    return counts
+
+
+def _sorted_places(hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The places in order of hash and then of place, and whether each is the first with its hash."""
+    # Sorting values that carry their place in the low bits is several times faster than sorting places.
+    low_bits = np.uint64(2 ** len(hashes).bit_length() - 1)
+    places = (np.sort(hashes & ~low_bits | np.arange(len(hashes), dtype=np.uint64)) & low_bits).view(np.int64)
+    ordered = hashes[places]
+    if (ordered[1:] < ordered[:-1]).any():
+        by_all_bits = np.argsort(ordered, kind="stable")
+        places, ordered = places[by_all_bits], ordered[by_all_bits]
+    return places, run_starts(ordered)
+
+
+def _by_place(places: np.ndarray, starts: np.ndarray, values: np.ndarray | None = None) -> np.ndarray:
+    """Give each of the sorted places its run's value, by default the run's length."""
+    lengths, result = np.diff(np.flatnonzero(starts), append=len(starts)), np.empty(len(places), np.int64)
+    result[places] = np.repeat(lengths if values is None else values, lengths)
+    return result
 
 
 class Block:
@@ -87,6 +112,7 @@ class Block:
         self._tokens[self.offsets[:-1]], self._tokens[self.offsets[1:] - 1] = string_hashes(pa.array(_START_AND_END))
         self._tokens[ranges(self.offsets[:-1] + 1, lengths)] = vocabulary[word_ids]
         self.predicted = ranges(self.offsets[:-1] + 1, lengths + 1)
+        self._sorted: dict[int, tuple[np.ndarray, np.ndarray]] = {}
 
     def ngrams(self, order: int) -> np.ndarray:
         """The hash of the n-gram that ends at each place. Start marks stand for all that lies before a document."""
@@ -96,11 +122,15 @@ class Block:
             hashes[starts] = self._tokens[starts]
         return hashes
 
+    def sorted_places(self, order: int) -> tuple[np.ndarray, np.ndarray]:
+        if order not in self._sorted:
+            self._sorted[order] = _sorted_places(self.ngrams(order))
+        return self._sorted[order]
+
     def own_counts(self, order: int) -> np.ndarray:
         """How often the n-gram that ends at each place occurs in that same document."""
-        keys = self.ngrams(order) + mix(owners(self.offsets))
-        _, key_of, counts = np.unique(keys, return_inverse=True, return_counts=True)
-        return counts[key_of]
+        places, starts = self.sorted_places(order)
+        return _by_place(places, starts | run_starts(owners(self.offsets)[places]))
 
 
 def _blocks(docs: DataFrame, role: Column) -> DataFrame:
@@ -110,7 +140,7 @@ def _blocks(docs: DataFrame, role: Column) -> DataFrame:
 
     def pack_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for wanted in (SCORED, COUNTED, TUNING):
+            for wanted in (SCORED, COUNTED):
                 rows = batch.filter(pc.equal(batch["role"], wanted))
                 for part in slices(rows["text"], _BLOCK_BYTES):
                     words, ids = split_words(pc.ascii_lower(rows["text"][part])), rows["doc_id"][part]
@@ -146,10 +176,10 @@ def _answers(blocks: DataFrame, order: int, n_shards: int) -> DataFrame:
 
     def answer(questions: pa.Table) -> pa.Table:
         asked, offsets = _unpack_hashes(questions["hashes"].combine_chunks())
-        distinct, ngram_of = np.unique(asked, return_inverse=True)
-        totals, n_seen = np.zeros(len(distinct), np.int64), np.zeros(len(questions), np.int64)
-        np.add.at(totals, ngram_of, _unpack_counts(questions["counts"].combine_chunks()))
-        replies, n_seen[0] = _pack_counts(totals[ngram_of], offsets), np.count_nonzero(totals)
+        places, starts = _sorted_places(asked)
+        totals = np.add.reduceat(_unpack_counts(questions["counts"].combine_chunks())[places], np.flatnonzero(starts))
+        n_seen = np.zeros(len(questions), np.int64)
+        replies, n_seen[0] = _pack_counts(_by_place(places, starts, totals), offsets), np.count_nonzero(totals)
         askers = [questions[name].combine_chunks() for name in ("block", "shard")]
         return pa.table(record_batch([*askers, replies, n_seen], answer_schema))
 
@@ -164,31 +194,34 @@ class NgramCounts:
     """
 
     def __init__(self, docs: DataFrame, role: Column, order: int, work: Workspace):
-        self._order = order
         self._blocks = work.materialize(_blocks(docs, role))
         tokens_by_role = dict(self._blocks.groupBy("role").agg(F.sum("n_tokens")).collect())
         n_shards = max(shuffle_tasks(docs), sum(tokens_by_role.values()) // _TOKENS_PER_SHARD)
         # One order at a time, so that only one of the shuffles is on disk at once.
-        by_order = [work.materialize(_answers(self._blocks, n, n_shards)) for n in range(1, order + 1)]
-        self._answers = stack(by_order)
-        self.n_tokens = tokens_by_role.get(COUNTED, 0) + tokens_by_role.get(TUNING, 0)
-        self.n_types = by_order[0].agg(F.sum("n_seen")).first()[0] - 1 if self.n_tokens else 0
+        self._answers = [work.materialize(_answers(self._blocks, n, n_shards)) for n in range(1, order + 1)]
+        self.n_tokens = tokens_by_role.get(COUNTED, 0)
+        self.n_types = self._answers[0].agg(F.sum("n_seen")).first()[0] - 1 if self.n_tokens else 0
 
     def map_blocks(
-        self, function: Callable[[Block, list[np.ndarray]], Columns], columns: str, role: int | None = None
+        self,
+        function: Callable[[Block, list[np.ndarray]], Columns],
+        columns: str,
+        role: int | None = None,
+        max_order: int | None = None,
     ) -> DataFrame:
         """The rows that ``function`` makes of each block, or each of one role, and its counts by order and place."""
-        schema, orders = arrow_schema(columns), range(1, self._order + 1)
+        by_order = self._answers[:max_order]
+        schema, orders = arrow_schema(columns), range(1, len(by_order) + 1)
 
         def apply(rows: pa.Table, answers: pa.Table) -> pa.Table:
             block, counts = Block(rows.to_batches()[0]), []
             for order in orders:
                 packed = answers.filter(pc.equal(answers["ngram_order"], order)).sort_by("shard")["totals"]
                 totals = _unpack_counts(packed.combine_chunks())
-                counts.append(totals[np.unique(block.ngrams(order), return_inverse=True)[1]])
+                counts.append(_by_place(*block.sorted_places(order), totals))
             return pa.table(record_batch(function(block, counts), schema))
 
-        blocks, answers = self._blocks, self._answers
+        blocks, answers = self._blocks, stack(by_order)
         if role is not None:
             blocks = blocks.where(F.col("role") == role)
             answers = answers.join(blocks.select("block").distinct(), "block", "left_semi")

@@ -54,7 +54,7 @@ def corpus(spark):
     with pytest.MonkeyPatch.context() as patch:
         patch.setattr(ngram_counts, "_BLOCK_BYTES", 3_000)
         patch.setattr(ngram_counts, "_TOKENS_PER_SHARD", 100)
-        return rows, score_documents(docs, F.col("role"), tuning_one_in=1)
+        return rows, score_documents(docs, F.col("role"))
 
 
 def test_scores_equal_brute_force(corpus):
@@ -113,6 +113,21 @@ def test_the_weights_maximise_the_likelihood_of_deleted_documents(corpus):
         assert scored.weights[2, bucket] == pytest.approx(grid[posterior.argmax(), 0], abs=0.01)
 
 
+def test_every_training_text_tunes_the_weights(spark):
+    docs = frame(spark, DOCS, [(1, "a b"), (2, "a b"), (3, "c")])
+    # Without its own text, each of a, b and the end is 1, 1 and 2 of 5 tokens; c is 0 and its end 2 of 6.
+    ratios = np.array([1 / 5, 2 / 5, 0, 2 / 6]) * 5
+    expected = fit_mixture_weights(np.full(4, (8).bit_length()), ratios, np.array([4, 2, 1, 1]))
+    assert score_documents(docs, F.lit(True), order=1).weights[0] == pytest.approx(expected, abs=0.005)
+
+
+def test_hashes_that_differ_only_in_their_low_bits_are_told_apart():
+    hashes = np.array([3, 2**63, 1, 3, 2**63 + 1, 1, 2**63], np.uint64)
+    places, starts = ngram_counts._sorted_places(hashes)
+    assert places.tolist() == np.argsort(hashes, kind="stable").tolist()
+    assert ngram_counts._by_place(places, starts).tolist() == [2, 2, 2, 2, 1, 2, 2]
+
+
 def test_counts_of_any_size_survive_packing():
     counts = np.array([0, 127, 128, 2**14 - 1, 2**14, 1, 2**56, 2**63 - 1])
     packed = ngram_counts._pack_counts(counts, np.array([0, 2, 2, 8]))
