@@ -15,6 +15,8 @@ SCHEMAS = {
     "pages": "page_id BIGINT, url STRING, html STRING",
     "benchmark": "item_id BIGINT, text STRING",
     "labels": "doc_id BIGINT, quality INT, toxic INT",
+    "conversations": "conv_id BIGINT, turn BIGINT, role STRING, text STRING",
+    "embeddings": "vec_id BIGINT, embedding ARRAY<FLOAT>",
 }
 
 # Ids need not be unique, so a row is known by its id together with a hash of its text.

@@ -2,18 +2,25 @@
 
 from __future__ import annotations
 
+import sys
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from searchlens.llm import bpe, url_filter, warc
+from searchlens.llm.conversations import repair_conversations
 from searchlens.llm.corpus import in_fold, read_table
 from searchlens.llm.decontamination import flag_contaminated
 from searchlens.llm.language_id import identify_languages, train_language_identifier
 from searchlens.llm.language_model import score_documents
 from searchlens.llm.main_text import extract_main_text
 from searchlens.llm.near_duplicates import near_duplicate_groups
+from searchlens.llm.nearest_neighbours import RELAXATION, build_index, recall, search_index
 from searchlens.llm.quality_classifier import classify, train_subword_classifier
 from searchlens.llm.repetition import apply_repetition_rule
+from searchlens.llm.spelling_variants import MIN_LENGTH, group_variants, word_occurrences
+from searchlens.operators.joins import stack
 from searchlens.sources.scratch import scratch_folder
 
 URL_RULES = (
@@ -103,3 +110,47 @@ def url_verdicts(spark: SparkSession, source_dir: str) -> DataFrame:
 def benchmark_contamination(spark: SparkSession, source_dir: str) -> DataFrame:
     """Whether each document contains a benchmark item, and which one fits best."""
     return flag_contaminated(read_table(spark, source_dir, "documents"), read_table(spark, source_dir, "benchmark"))
+
+
+def repaired_conversations(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The turns of ``conversations`` after the cheapest edits that make user and assistant alternate."""
+    return repair_conversations(read_table(spark, source_dir, "conversations")).turns()
+
+
+def conversation_faults(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each conversation's missing, blank, repeated, truncated and misplaced turns, and the edits that repair it."""
+    return repair_conversations(read_table(spark, source_dir, "conversations")).report()
+
+
+def spelling_variants(spark: SparkSession, source_dir: str, min_length: int = MIN_LENGTH) -> DataFrame:
+    """Each recurring long word of the documents, with the far more frequent spelling one edit away, if there is one."""
+    return group_variants(word_occurrences(read_table(spark, source_dir, "documents"), min_length), min_length)
+
+
+def _vectors_and_queries(spark: SparkSession, source_dir: str, query_every: int) -> tuple[DataFrame, DataFrame]:
+    vectors = read_table(spark, source_dir, "embeddings")
+    return vectors, vectors.where(F.col("vec_id") % query_every == 0)
+
+
+def nearest_embeddings(
+    spark: SparkSession, source_dir: str, k: int = 20, query_every: int = 20, relaxation: float = RELAXATION
+) -> DataFrame:
+    """For each of the ``embeddings`` whose id divides by ``query_every``, the ``k`` others of largest inner product."""
+    vectors, queries = _vectors_and_queries(spark, source_dir, query_every)
+    return search_index(build_index(vectors), queries, k, relaxation)
+
+
+def neighbour_recall(
+    spark: SparkSession,
+    source_dir: str,
+    k: int = 20,
+    query_every: int = 20,
+    relaxations: Sequence[float] = (1.0, 2.0, 4.0, 8.0, 16.0),
+) -> DataFrame:
+    """The recall of ``nearest_embeddings`` at each relaxation, against comparing each query with every vector."""
+    vectors, queries = _vectors_and_queries(spark, source_dir, query_every)
+    index, exact = build_index(vectors), search_index(build_index(vectors, leaf_size=sys.maxsize), queries, k, 1)
+    return stack(
+        recall(search_index(index, queries, k, factor), exact).select(F.lit(float(factor)).alias("relaxation"), "*")
+        for factor in relaxations
+    )

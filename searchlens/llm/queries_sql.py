@@ -77,3 +77,47 @@ FITTING_URL_RULES = f"""
     SELECT page_id, host, path, arg_max(domain || prefix, length(domain || prefix)) AS rule,
            arg_max(action, length(domain || prefix)) AS action
     FROM urls LEFT JOIN rules ON ends_with('.' || host, '.' || domain) AND starts_with(path, prefix) GROUP BY ALL"""
+
+WORD_OCCURRENCES = f"""
+    SELECT doc_id, unnest(regexp_extract_all({_LOWER_A_TO_Z.format("text")}, '[a-z\u00c0-\u00ff]+')) AS word
+    FROM documents"""
+
+
+def variant_groups(occurrences: str) -> str:
+    """The result of ``group_variants``. Words are near if they are equal once one letter is masked or left out."""
+    return f"""
+        WITH RECURSIVE words AS (
+            SELECT word, count(*) AS n FROM ({occurrences}) WHERE length(word) >= 7 GROUP BY ALL HAVING n >= 2
+        ), cuts AS (
+            SELECT word, n, word[:i - 1] AS head, word[i + 1:] AS tail
+            FROM (SELECT *, unnest(range(1, length(word) + 1)) AS i FROM words)
+        ), shortened AS (
+            SELECT a.word, a.n, b.word AS other, b.n AS other_n FROM cuts a JOIN words b ON b.word = head || tail
+        ), near AS (
+            SELECT a.word, b.word AS other, b.n AS other_n
+            FROM cuts a JOIN cuts b USING (head, tail) WHERE a.word <> b.word
+            UNION SELECT word, other, other_n FROM shortened UNION SELECT other, word, n FROM shortened
+        ), forms AS (
+            SELECT word, n, count(other) AS n_near, max(other_n) FILTER (other_n >= 10 * n) AS form_n,
+                   first(other ORDER BY other_n DESC, other) FILTER (other_n >= 10 * n) AS form
+            FROM words LEFT JOIN near USING (word) GROUP BY ALL
+        ), chains AS (
+            SELECT word, word AS root, form FROM forms
+            UNION ALL SELECT c.word, f.word, f.form FROM chains c JOIN forms f ON f.word = c.form
+        )
+        SELECT word, forms.form, root, n, n_near, form_n
+        FROM forms JOIN chains USING (word) WHERE chains.form IS NULL"""
+
+
+SPELLING_VARIANTS = variant_groups(WORD_OCCURRENCES)
+
+# What ``nearest_embeddings`` returns with a relaxation of 1.
+EXACT_NEAREST_EMBEDDINGS = """
+    WITH usable AS (
+        SELECT vec_id, embedding::DOUBLE[] AS v FROM embeddings
+        WHERE len([x FOR x IN embedding IF isfinite(x)]) = len(embedding) AND len([x FOR x IN embedding IF x <> 0]) > 0
+    )
+    SELECT query_id, row_number() OVER (PARTITION BY query_id ORDER BY score DESC, vec_id)::INT AS rank, vec_id, score
+    FROM (SELECT q.vec_id AS query_id, c.vec_id, list_dot_product(q.v, c.v) AS score
+          FROM usable q JOIN usable c ON len(q.v) = len(c.v) AND q.vec_id <> c.vec_id WHERE q.vec_id % 20 = 0)
+    QUALIFY rank <= 20"""
