@@ -5,7 +5,7 @@ A search that carries ``best_click_rank``, ``has_click`` and ``rr`` is called *s
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from searchlens.operators.ingest import clicked_items, search_rows
@@ -83,7 +83,10 @@ def newer_deliveries(stored: DataFrame, backfill: DataFrame) -> DataFrame:
     return lookup(latest_deliveries(backfill), merged, "event_id").where(is_newer).drop("merged_at")
 
 
-def replace_clicks(clicks: DataFrame, deliveries: DataFrame) -> DataFrame:
-    """Swap all click rows of the delivered searches for the delivered ones."""
-    untouched = salted_lookup(clicks, deliveries.select("event_id").distinct(), ["event_id"], "left_anti")
-    return untouched.unionByName(deliveries.select(*clicks.columns))
+def replace_clicks(clicks: DataFrame, deliveries: DataFrame, replaced: Observation | None = None) -> DataFrame:
+    """Swap all clicks of the delivered searches for the delivered ones. ``replaced`` observes how many ``rows`` go."""
+    delivered = deliveries.select("event_id", F.lit(True).alias("_delivered")).distinct()
+    marked = salted_lookup(clicks, delivered, ["event_id"])
+    if replaced:
+        marked = marked.observe(replaced, F.count("_delivered").alias("rows"))
+    return marked.where(F.col("_delivered").isNull()).drop("_delivered").unionByName(deliveries.select(*clicks.columns))

@@ -2,62 +2,48 @@
 
 from __future__ import annotations
 
-import time
-from collections.abc import Callable, Iterator
+from collections.abc import Callable
 
-import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from searchlens.functions.text import or_empty
-from searchlens.operators.judging import ANSWERED, latest_answers
+from searchlens.operators.judging import ANSWERED, CLAIM, latest_answers
+from searchlens.operators.live_judge import Call, CallLimits, LiveJudge
+from searchlens.operators.windows import top_per_group
 
-CALL_SCHEMA = "query_id STRING, status INT, response STRING"
-
-# Takes rows of ``build_prompts`` and returns one call per prompt it tried. A failed call has its error as the response.
+# Answers one run's rows of ``build_prompts`` as a whole table, with a (query_id, status, response) per prompt it tried.
 Judge = Callable[[DataFrame], DataFrame]
 
 
-def model_judge(ask: Callable[[str], str], concurrency: int = 4, pause_seconds: float = 0.02) -> Judge:
-    """A judge that calls ``ask(prompt)`` on the executors, with at most ``concurrency`` calls under way at a time.
+def replay_judge(replies: DataFrame, model: str, prompt_v: str) -> Judge:
+    """A judge that repeats the last logged answer of a run. Where there is none, it times out: both fields are null."""
+    logged = latest_answers(replies.where((F.col("model") == model) & (F.col("prompt_v") == prompt_v)))
+    logged = logged.select("query_id", F.lit(ANSWERED).alias("status"), "response")
+    return lambda prompts: prompts.select("query_id").join(logged, "query_id", "left")
+
+
+def replayed_endpoint(replies: DataFrame, limits: CallLimits) -> LiveJudge:
+    """A live judge that fails as the logged endpoint did, to try out limits on attempts without a model.
 
-    A task stops at its first failure and returns the calls made so far. Raising instead would throw those answers
-    away and have Spark repeat them all.
+    A run's n-th call for a claim gets the outcome of its n-th logged one, and times out if there were fewer.
     """
 
-    def call_in_turn(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            calls, failed = [], False
-            for query_id, prompt in zip(batch["query_id"], batch["prompt"]):
-                try:
-                    calls.append((query_id, ANSWERED, ask(prompt)))
-                except Exception as error:
-                    code = getattr(error, "code", None)
-                    calls.append((query_id, code if isinstance(code, int) and code != ANSWERED else None, repr(error)))
-                    failed = True
-                    break
-                time.sleep(pause_seconds)
-            yield pd.DataFrame(calls, columns=["query_id", "status", "response"]).astype({"status": "Int32"})
-            if failed:
-                return
-
-    def judge(prompts: DataFrame) -> DataFrame:
-        return prompts.select("query_id", "prompt").repartition(concurrency).mapInPandas(call_in_turn, CALL_SCHEMA)
-
-    return judge
-
-
-def _answer_all(prompts: DataFrame, response: Column) -> DataFrame:
-    return prompts.select("query_id", F.lit(ANSWERED).alias("status"), response.alias("response"))
+    def with_outcomes(prompts: DataFrame) -> DataFrame:
+        calls = replies.select(*CLAIM, "reply_id", "status", "response").distinct()
+        first = top_per_group(calls, CLAIM, ["reply_id"], limits.max_attempts).groupBy(*CLAIM)
+        outcomes = F.sort_array(F.collect_list(F.struct("rank", "status", "response")))
+        return prompts.join(first.agg(outcomes.alias("context")), CLAIM, "left")
 
+    def endpoint(call: Call) -> tuple[int | None, str | None]:
+        outcome = next((outcome for outcome in call.context or [] if outcome["rank"] == call.attempt), {})
+        return outcome.get("status"), outcome.get("response")
 
-def replay_judge(replies: DataFrame, model: str, prompt_v: str) -> Judge:
-    """A judge that repeats the last logged answer of a run, or says nothing if there is none."""
-    logged = latest_answers(replies.where((F.col("model") == model) & (F.col("prompt_v") == prompt_v)))
-    return lambda prompts: _answer_all(prompts.join(logged, "query_id", "left"), or_empty("response"))
+    return LiveJudge(endpoint, limits, with_outcomes)
 
 
 def stand_in_judge(prompts: DataFrame) -> DataFrame:
     """A judge for dry runs and chance baselines: it names one slot, derived from the length of the claim alone."""
     slot = 1 + F.length(or_empty("query_text")) % F.col("pool_size")
-    return _answer_all(prompts, F.to_json(F.struct(F.array(slot).alias("slots"))))
+    response = F.to_json(F.struct(F.array(slot).alias("slots")))
+    return prompts.select("query_id", F.lit(ANSWERED).alias("status"), response.alias("response"))

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
 from string import Formatter
 
 from pyspark.sql import Column, DataFrame
@@ -9,10 +10,11 @@ from pyspark.sql import functions as F
 
 from searchlens.functions.replies import integer_list, json_object, valid_slots
 from searchlens.functions.text import clip, or_empty, strip_space
-from searchlens.operators.joins import lookup
+from searchlens.operators.joins import for_each, lookup
 from searchlens.operators.skew import spread
 
 RUN = ["model", "prompt_v"]
+CLAIM = [*RUN, "query_id"]
 ANSWERED = 200
 TEXT_CHARS = 600
 
@@ -80,6 +82,20 @@ def build_prompts(items: DataFrame, template: str = PROMPT_TEMPLATE, text_chars:
     return pools.withColumn("prompt", _fill_in(template))
 
 
+def prompts_of_runs(
+    items: DataFrame, runs: DataFrame, templates: Mapping[str, str] = TEMPLATES, text_chars: int = TEXT_CHARS
+) -> DataFrame:
+    """``build_prompts`` once for each of the ``runs``, in the wording of its version or else in the default one."""
+    wordings = [F.when(F.col("prompt_v") == version, _fill_in(template)) for version, template in templates.items()]
+    pools = for_each(build_prompts(items, text_chars=text_chars), runs.select(*RUN))
+    return pools.withColumn("prompt", F.coalesce(*wordings, "prompt"))
+
+
+def is_answer() -> Column:
+    """Whether the model answered a call. Never null."""
+    return F.col("status").eqNullSafe(ANSWERED)
+
+
 def answered(replies: DataFrame) -> DataFrame:
     """The distinct calls that the model answered."""
     return replies.where(F.col("status") == ANSWERED).select("reply_id", "query_id", *RUN, "response").distinct()
@@ -116,9 +132,12 @@ def repaired_answers(answers: DataFrame, demands: DataFrame) -> DataFrame:
     return repair_slots(parse_responses(spread(wanted)).drop("response"))
 
 
-def judge_picks(repaired: DataFrame, items: DataFrame) -> DataFrame:
-    """One row per chosen slot, with its document and whether it was ``padded``. A slot without an item gives none."""
-    n_own = F.size("slots") - F.col("n_padded")
-    chosen = repaired.select("query_id", *RUN, n_own.alias("n_own"), F.posexplode("slots").alias("place", "slot"))
+def judge_picks(repaired: DataFrame, items: DataFrame, *kept: str) -> DataFrame:
+    """One row per chosen slot, with its document, whether it was ``padded``, and any columns ``kept`` from the answer.
+
+    A slot without an item gives none.
+    """
+    n_own = (F.size("slots") - F.col("n_padded")).alias("n_own")
+    chosen = repaired.select(*CLAIM, *kept, n_own, F.posexplode("slots").alias("place", "slot"))
     picks = lookup(chosen, items.select("query_id", "slot", "doc_id"), ["query_id", "slot"], "inner")
-    return picks.select("query_id", "slot", "doc_id", *RUN, (F.col("place") >= F.col("n_own")).alias("padded"))
+    return picks.select("query_id", "slot", "doc_id", *RUN, (F.col("place") >= F.col("n_own")).alias("padded"), *kept)

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import hashlib
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from datetime import datetime, timezone
 from typing import NamedTuple
@@ -12,25 +12,23 @@ from urllib.request import urlopen
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from searchlens.functions.stats import total
 from searchlens.operators import judges, judging, pooling
+from searchlens.operators.joins import stack
 from searchlens.operators.judges import Judge
-from searchlens.operators.judging import ANSWERED, PROMPT_TEMPLATE, RUN, TEMPLATES, TEXT_CHARS
-from searchlens.operators.windows import number_all
-from searchlens.sources.batch_tables import AppendTable
+from searchlens.operators.judging import CLAIM, PROMPT_TEMPLATE, RUN, TEMPLATES, TEXT_CHARS, is_answer
+from searchlens.operators.live_judge import CallLimits, Endpoint, LiveJudge
+from searchlens.plans.call_log import WAVE_SIZE, CallLog
+from searchlens.sources.counts import report_counts
 from searchlens.sources.endpoint import generate_endpoint
 from searchlens.sources.formats import no_rows, one_row
 from searchlens.sources.journal import Journal
-from searchlens.sources.schemas import FLAGGED_PICKS, SCHEMAS
+from searchlens.sources.schemas import FLAGGED_PICKS
 from searchlens.sources.scratch import materialize
-from searchlens.sources.tables import Folder, Table, report_count
+from searchlens.sources.tables import Folder, Table
 
 DEFAULT_MODEL = "judge-s:8b"
 DEFAULT_PROMPT_VERSION = "v1"
-CALLS_PER_SAVE = 2_000
-
-
-class JudgeCallFailed(RuntimeError):
-    """A call to the model failed. The answers so far are saved, and running the job again asks only for the rest."""
 
 
 class JudgedRun(NamedTuple):
@@ -67,7 +65,7 @@ def replay_judge_calls(
     prompts = judging.build_prompts(_read_items(spark, source_dir))
     calls = judges.replay_judge(Folder(spark, source_dir).read("judge_replies"), model, prompt_v)(prompts)
     transcript = _tagged(prompts.join(calls, "query_id"), model, prompt_v)
-    return transcript.select("query_id", "n_rel", "pool_size", "prompt", "model", "prompt_v", "response")
+    return transcript.select("query_id", "n_rel", "pool_size", "prompt", *RUN, "response").fillna("", ["response"])
 
 
 def open_picks(out: Folder, source: Folder | None = None) -> Table:
@@ -85,83 +83,28 @@ def replace_judge_run(table: Table, picks: DataFrame, model: str, prompt_v: str
     folder = table.partitions_of(_tagged(one_row(picks.sparkSession), model, prompt_v))
     padded = F.col("padded") if "padded" in picks.columns else F.lit(None).cast("boolean")
     rows = _tagged(picks, model, prompt_v).withColumns({"created_at": F.localtimestamp(), "padded": padded})
-    table.rewrite(folder, rows)
-    stored = table.read_partitions(folder)
-    report_count(f"picks of {model} with prompt {prompt_v}", lambda: stored)
-    return stored
+    report_counts(picks.sparkSession, {"picks": table.rewrite(folder, rows)}, f"of {model} with prompt {prompt_v}")
+    return table.read_partitions(folder)
 
 
 @contextmanager
-def _trial(out: Folder, model: str, prompt_v: str) -> Iterator[Folder]:
-    """The folder for the calls of one attempt at a run: the attempt that was interrupted, or else a new one."""
-    trials = out.subfolder(f"judge_trials/{hashlib.sha256(repr((model, prompt_v)).encode()).hexdigest()[:16]}")
-    journal = Journal(trials.location)
-    key = journal.unfinished()
-    if key is None:
+def _trial(out: Folder, log: CallLog, model: str, prompt_v: str) -> Iterator[int]:
+    """The id after which the calls of one go at a run begin: the go that was interrupted, or else a new one."""
+    trials = Journal(out.location / "judge_trials" / hashlib.sha256(repr((model, prompt_v)).encode()).hexdigest()[:16])
+    if (key := trials.unfinished()) is None:
         key = f"{datetime.now(timezone.utc):%Y%m%dT%H%M%S.%f}"
-        journal.begin(key, model=model, prompt_v=prompt_v)
-    yield trials.subfolder(key)
-    journal.finish(key)
-
+        trials.begin(key, model=model, prompt_v=prompt_v, after_id=log.last_id())
+    yield trials.details(key)["after_id"]
+    trials.finish(key)
 
-def _in_waves(prompts: DataFrame, size: int) -> Iterator[DataFrame]:
-    """Cut the prompts into consecutive parts of ``size`` rows. They are stored in order, so a part reads few files."""
-    numbered = materialize(number_all(prompts, ["query_id"], "turn"))
-    for first in range(1, numbered.count() + 1, size):
-        yield numbered.where(F.col("turn").between(first, first + size - 1))
 
+def _stored_prompts(prompts: DataFrame) -> DataFrame:
+    return materialize(prompts.drop("item_list").withColumn("prompt_digest", F.sha2("prompt", 256)))
 
-class _Calls:
-    """The calls of one trial, saved a wave at a time, each wave then appended exactly once to the ``log``, if any.
-
-    Calls are side effects that Spark would repeat for every action, so all later steps work from the saved copy.
-    """
 
-    def __init__(self, trial: Folder, log: Table | None):
-        self._waves = AppendTable(trial.location, "calls", f"{SCHEMAS['judge_replies']}, prompt_digest STRING")
-        self._trial_name, self._log = trial.location.name, log
-        saved = self._waves.batches()
-        self._next_wave = max(saved, default=-1) + 1
-        if saved:
-            self._log_wave(max(saved))
-        self._latest = log.read() if log else self.read() if saved else None
-
-    def read(self) -> DataFrame:
-        return self._waves.read()
-
-    def save(self, calls: DataFrame) -> DataFrame:
-        """Make the calls of one wave, under ids above all earlier ones, and return them as saved."""
-        last_id = 0 if self._latest is None else self._latest.agg(F.zeroifnull(F.max("reply_id"))).first()[0]
-        stamps = {"reply_id": last_id + 1 + F.monotonically_increasing_id(), "received_at": F.localtimestamp()}
-        self._latest = self._waves.append(calls.withColumns(stamps), self._next_wave)
-        self._log_wave(self._next_wave)
-        self._next_wave += 1
-        return self._latest
-
-    def _log_wave(self, number: int) -> None:
-        if self._log and not self._log.changes.is_finished(key := f"{self._trial_name}-{number}"):
-            self._log.append_whole(self._waves.read_batch(number), key)
-
-
-def _collect_answers(prompts: DataFrame, judge: Judge, calls: _Calls, calls_per_save: int | None) -> DataFrame:
-    """Get and save an answer to every prompt that has none yet, and return all answers. A wave reads no other wave."""
-    identity, is_answer = ["query_id", "prompt_digest"], F.col("status").eqNullSafe(ANSWERED)
-    unanswered = prompts.join(calls.read().where(is_answer), identity, "left_anti")
-    for wave in _in_waves(unanswered, calls_per_save) if calls_per_save else [unanswered]:
-        made = calls.save(judge(wave).join(wave.select(*identity, *RUN), "query_id"))
-        if not wave.join(made.where(is_answer), identity, "left_anti").isEmpty():
-            last = made.where(~is_answer).first()
-            raise JudgeCallFailed(f"claim {last.query_id}: {last.response}" if last else "the judge skipped prompts")
-    return calls.read().where(is_answer).join(prompts, identity, "left_semi")
-
-
-def _open_call_log(out: Folder) -> Table:
-    log = out.table("judge_replies")
-    if not log.location.exists():
-        log.write(no_rows(out.spark, SCHEMAS["judge_replies"]))
-    log.check_layout()
-    log.recover()
-    return log
+def _picks(answers: DataFrame, pools: DataFrame) -> DataFrame:
+    """The repaired picks of the answers, given one row of ``build_prompts`` per claim."""
+    return judging.judge_picks(judging.repaired_answers(answers, pools), pools.select("query_id", F.inline("shown")))
 
 
 def template_for(prompt_v: str, template: str | None = None) -> str:
@@ -172,25 +115,25 @@ def template_for(prompt_v: str, template: str | None = None) -> str:
 
 
 def judge_and_store(
-    items: DataFrame,
-    judge: Judge,
+    prompts: DataFrame,
+    judge: Judge | LiveJudge,
     picks_table: Table,
     out: Folder,
     model: str,
     prompt_v: str,
-    text_chars: int = TEXT_CHARS,
-    template: str = PROMPT_TEMPLATE,
-    calls_per_save: int | None = None,
-    log_calls: bool = True,
+    wave_size: int | None = None,
+    must_answer: bool = True,
 ) -> JudgedRun:
-    """Prompt the judge for every pool, log the calls in ``judge_replies``, repair the answers and replace the picks."""
-    log = _open_call_log(out) if log_calls else None
-    with _trial(out, model, prompt_v) as trial:
-        prompts = _tagged(judging.build_prompts(items, template, text_chars).drop("item_list"), model, prompt_v)
-        prompts = trial.write("prompts", prompts.withColumn("prompt_digest", F.sha2("prompt", 256)))
-        answers = _collect_answers(prompts.drop("shown"), judge, _Calls(trial, log), calls_per_save)
-        shown = prompts.select("query_id", F.inline("shown"))
-        picks = judging.judge_picks(judging.repaired_answers(answers, prompts), shown)
+    """Put each prompt to the judge, log the calls in ``judge_replies``, repair the answers and replace the run's picks.
+
+    The log starts as a copy of the one that ``out`` is built on. Unless the judge ``must_answer``, a failed call is
+    logged as such and its claim is padded like one with an empty answer.
+    """
+    log, prompts = CallLog(out, out.inherited("judge_replies")), _stored_prompts(_tagged(prompts, model, prompt_v))
+    with _trial(out, log, model, prompt_v) as after_id:
+        calls = log.ask(judge, prompts.drop("shown"), must_answer, after_id, wave_size)
+        answers = materialize(calls.where(is_answer()))
+        picks = _picks(prompts.select(*CLAIM).join(answers, CLAIM, "left"), prompts)
         return JudgedRun(prompts, answers, replace_judge_run(picks_table, picks, model, prompt_v))
 
 
@@ -201,17 +144,17 @@ def judge_pools_of(
     prompt_v: str,
     text_chars: int,
     template: str | None,
-    judge: Judge | None,
-    calls_per_save: int | None,
-    log_calls: bool,
+    judge: Judge | LiveJudge | None,
+    wave_size: int | None,
 ) -> JudgedRun:
     """``judge_and_store`` for the source's pools. Without a judge, the run's logged answers are replayed."""
-    if judge is None:
+    if replayed := judge is None:
         judge = judges.replay_judge(source.read("judge_replies"), model, prompt_v)
         template = template or TEMPLATES.get(prompt_v, PROMPT_TEMPLATE)
-    wording = (text_chars, template_for(prompt_v, template))
-    items, picks_table = _read_items(source.spark, source.path), open_picks(out.built_on(source), source)
-    return judge_and_store(items, judge, picks_table, out, model, prompt_v, *wording, calls_per_save, log_calls)
+    items = _read_items(source.spark, source.path)
+    prompts = judging.build_prompts(items, template_for(prompt_v, template), text_chars)
+    picks_table = open_picks(out.built_on(source), source)
+    return judge_and_store(prompts, judge, picks_table, out, model, prompt_v, wave_size, must_answer=not replayed)
 
 
 def run_model_judge(
@@ -222,18 +165,24 @@ def run_model_judge(
     prompt_v: str = DEFAULT_PROMPT_VERSION,
     text_chars: int = TEXT_CHARS,
     template: str | None = None,
-    judge: Judge | None = None,
-    calls_per_save: int | None = None,
+    judge: Judge | LiveJudge | None = None,
+    wave_size: int | None = None,
 ) -> DataFrame:
     """Judge every pool of ``judge_pools`` and replace that run in the stored ``judge_picks``; return the run's picks.
 
-    A ``judge``'s calls are appended to ``judge_replies``; without one, the run's answers are replayed from there. A
-    failed call raises ``JudgeCallFailed`` and leaves the stored picks as they were. With ``calls_per_save``, answers
-    are saved in waves of that many, which bounds what a crash can cost.
+    A ``judge``'s calls are appended to ``judge_replies``. A claim that stays unanswered raises ``JudgeCallFailed`` and
+    leaves the stored picks as they were. Without a judge, the run's answers are replayed from that log, which gains
+    nothing, and a claim without one counts as answered with nothing.
     """
-    folders = Folder(spark, source_dir), Folder(spark, output_dir)
-    run = judge_pools_of(*folders, model, prompt_v, text_chars, template, judge, calls_per_save, judge is not None)
-    return run.picks.drop("created_at")
+    source, out = Folder(spark, source_dir), Folder(spark, output_dir)
+    if judge is not None:
+        run = judge_pools_of(source, out, model, prompt_v, text_chars, template, judge, wave_size)
+        return run.picks.drop("created_at")
+    prompts = judging.build_prompts(_read_items(spark, source_dir), template or PROMPT_TEMPLATE, text_chars)
+    prompts = materialize(prompts.drop("item_list"))
+    answers = _tagged(judges.replay_judge(source.read("judge_replies"), model, prompt_v)(prompts), model, prompt_v)
+    table = open_picks(out.built_on(source), source)
+    return replace_judge_run(table, _picks(answers, prompts), model, prompt_v).drop("created_at")
 
 
 def live_model_judge(
@@ -246,14 +195,79 @@ def live_model_judge(
     prompt_v: str = DEFAULT_PROMPT_VERSION,
     template: str | None = None,
     text_chars: int = TEXT_CHARS,
-    concurrency: int = 4,
-    pause_seconds: float = 0.02,
-    calls_per_save: int = CALLS_PER_SAVE,
+    max_attempts: int = CallLimits.max_attempts,
+    max_in_flight: int = CallLimits.max_in_flight,
+    calls_per_second: float | None = CallLimits.calls_per_second,
+    retry_pause: float = CallLimits.retry_pause,
+    wave_size: int = WAVE_SIZE,
     send: Callable = urlopen,
 ) -> DataFrame:
     """As ``run_model_judge``, with the answers of a real model behind the text-generation endpoint at ``url``.
 
-    Prompt "v1" asks for slots and "v3" also for a verdict and a quote. Any other version needs a ``template``.
+    Prompt "v1" asks for slots and "v3" also for a verdict and a quote. Any other version needs a ``template``. Each
+    call is saved as it returns, so a restart repeats only those that were in flight.
+    """
+    limits = CallLimits(max_attempts, max_in_flight, calls_per_second, retry_pause)
+    judge = LiveJudge(generate_endpoint(url, send=send), limits)
+    return run_model_judge(spark, source_dir, output_dir, model, prompt_v, text_chars, template, judge, wave_size)
+
+
+def judge_runs(prompts: DataFrame, runs: DataFrame, judge: LiveJudge, table: Table, out: Folder) -> DataFrame:
+    """Ask for an answer to each of several ``runs``' prompts within the judge's limits, and replace the runs' picks.
+
+    Returns the logged calls with the ``n_picks`` of each. Publishes and reports ``run_report``: each run's calls, picks
+    and unanswered claims.
+    """
+    prompts = _stored_prompts(prompts)
+    calls = materialize(CallLog(out).ask(judge, prompts.drop("shown"), must_answer=False))
+    pools = prompts.select("query_id", "n_rel", "pool_size", "shown").dropDuplicates(["query_id"])
+    folders = table.partitions_of(runs)
+    table.rewrite(folders, _picks(judging.latest_answers(calls), pools).withColumn("created_at", F.localtimestamp()))
+
+    picked = table.read_partitions(folders).groupBy(*CLAIM).agg(F.count("*").alias("n_picks"))
+    n_picks = F.zeroifnull(F.when(is_answer(), F.col("n_picks"))).alias("n_picks")
+    calls = calls.join(picked, CLAIM, "left").select(*CLAIM, "attempt", "status", "response", n_picks)
+    claims = calls.groupBy(*CLAIM)
+    claims = claims.agg(F.count("*").alias("n"), F.max("n_picks").alias("n_picks"), F.bool_or(is_answer()).alias("ok"))
+    counts = {"calls": total("n"), "picks": total("n_picks"), "unanswered": F.count_if(~F.col("ok"))}
+    report = runs.join(claims, RUN, "left").groupBy(*RUN).agg(*[n.alias(f"n_{name}") for name, n in counts.items()])
+    for model, prompt_v, *numbers in out.publish("run_report", report, RUN, single_file=True).toLocalIterator():
+        report_counts(out.spark, dict(zip(counts, numbers)), f"of {model} with prompt {prompt_v}")
+    return calls
+
+
+def judge_with_retries(
+    spark: SparkSession,
+    source_dir: str,
+    output_dir: str | None = None,
+    runs: Sequence[str] = (),
+    url: str | None = None,
+    template: str | None = None,
+    text_chars: int = TEXT_CHARS,
+    max_attempts: int = 3,
+    max_in_flight: int = 16,
+    calls_per_second: float | None = CallLimits.calls_per_second,
+    retry_pause: float = CallLimits.retry_pause,
+    endpoint: Endpoint | None = None,
+) -> DataFrame:
+    """Judge every pool with several ``runs`` through an endpoint that fails at times; return the log of their calls.
+
+    A run is written MODEL@VERSION; by default they are those in the source's ``judge_replies``. Calls go to
+    ``endpoint``, else to the one at ``url``; with neither, that log's outcomes are replayed without waiting. A claim is
+    asked until it is answered, readably or not, but at most ``max_attempts`` times per run, across all restarts. One
+    that stays unanswered gets no picks and stops no other. The output's own log starts empty.
     """
-    judge = judges.model_judge(generate_endpoint(url, model, send=send), concurrency, pause_seconds)
-    return run_model_judge(spark, source_dir, output_dir, model, prompt_v, text_chars, template, judge, calls_per_save)
+    source = Folder(spark, source_dir)
+    named = [run.rpartition("@")[::2] if "@" in run else (run, DEFAULT_PROMPT_VERSION) for run in runs]
+    roster = stack(_tagged(one_row(spark), *run) for run in named) if named else source.read("judge_replies")
+    roster = materialize(roster.select(*RUN).distinct())
+    if endpoint or url:
+        limits = CallLimits(max_attempts, max_in_flight, calls_per_second, retry_pause)
+        judge = LiveJudge(endpoint or generate_endpoint(url), limits)
+        templates = {run.prompt_v: template_for(run.prompt_v, template) for run in roster.toLocalIterator()}
+    else:
+        limits = CallLimits(max_attempts, max_in_flight, calls_per_second=None, retry_pause=0)
+        judge, templates = judges.replayed_endpoint(source.read("judge_replies"), limits), TEMPLATES
+    out = Folder(spark, output_dir).built_on(source)
+    prompts = judging.prompts_of_runs(_read_items(spark, source_dir), roster, templates, text_chars)
+    return judge_runs(prompts, roster, judge, open_picks(out, source), out)

@@ -17,3 +17,20 @@ REPLAYED_ANSWERS = f"""
     LEFT JOIN (SELECT * FROM {LATEST_ANSWERS} WHERE model = 'judge-s:8b' AND prompt_v = 'v1') USING (query_id)"""
 
 RUN_MODEL_JUDGE = f"SELECT * EXCLUDE (reply_id) FROM ({picks(f'({REPLAYED_ANSWERS})')})"
+
+# Without an endpoint, a run's n-th call for a claim has the outcome of its n-th logged one.
+_REPLAYED_CALLS = f"""(
+    SELECT model, prompt_v, query_id, attempt::INT AS attempt, status, response, reply_id
+    FROM (SELECT DISTINCT model, prompt_v FROM judge_replies)
+    CROSS JOIN (SELECT query_id, unnest([1, 2, 3]) AS attempt FROM ({PROMPT_CONTENTS}))
+    LEFT JOIN (
+        SELECT *, row_number() OVER (PARTITION BY model, prompt_v, query_id ORDER BY reply_id) AS attempt
+        FROM (SELECT DISTINCT * FROM judge_replies)
+    ) USING (model, prompt_v, query_id, attempt)
+    QUALIFY attempt <= coalesce(min(attempt) FILTER (status = 200) OVER (PARTITION BY model, prompt_v, query_id), 3))"""
+
+JUDGE_WITH_RETRIES = f"""
+    WITH calls AS {_REPLAYED_CALLS}
+    SELECT calls.* EXCLUDE (reply_id), coalesce(n, 0) AS n_picks FROM calls
+    LEFT JOIN (SELECT reply_id, count(*) AS n FROM ({picks("(FROM calls WHERE status = 200)")}) GROUP BY ALL)
+    USING (reply_id)"""

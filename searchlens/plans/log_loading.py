@@ -4,45 +4,104 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from searchlens.functions.clock import minutes, week_start
 from searchlens.operators import clicks, ingest, kpis, sessions
 from searchlens.operators.joins import stack
+from searchlens.operators.skew import Step
+from searchlens.sources.counts import report_counts
 from searchlens.sources.journal import Journal, delivery_key
 from searchlens.sources.schemas import CORRECTED_CLICKS
 from searchlens.sources.scratch import Workspace, materialize
-from searchlens.sources.tables import Folder, Table, report_count
+from searchlens.sources.tables import Folder, Table
+from searchlens.sources.text_logs import TEXT_FORMATS, read_text_log
 
 
-def ingest_search_events(spark: SparkSession, source_dir: str, limit: int | None = None) -> DataFrame:
+def _log_files(spark: SparkSession, source_dir: str, file_format: str) -> list[str]:
+    if file_format not in TEXT_FORMATS:
+        raise ValueError(f"file format must be one of parquet, {', '.join(TEXT_FORMATS)}, not {file_format!r}")
+    return [str(Folder(spark, source_dir).location / f"query_log.{file_format}")]
+
+
+def read_delivery(spark: SparkSession, source_dir: str, file_format: str = "parquet") -> DataFrame:
+    """The raw records in ``query_log.parquet``, ``query_log.jsonl`` or ``query_log.tsv``, be it a file or a folder."""
+    if file_format == "parquet":
+        return Folder(spark, source_dir).read("query_log")
+    return read_text_log(spark, _log_files(spark, source_dir, file_format), file_format)
+
+
+def _first(text_records: DataFrame, limit: int | None) -> DataFrame:
+    """Records from text files come numbered from 1, so their ``seq`` serves as the ``event_id``."""
+    records = text_records.withColumnRenamed("seq", "event_id")
+    return records if limit is None else records.where(F.col("event_id") <= limit)
+
+
+def _numbered(
+    spark: SparkSession, source_dir: str, file_format: str, limit: int | None, *unused: str, store: Step = materialize
+) -> DataFrame:
+    if file_format == "parquet":
+        return ingest.number_records(read_delivery(spark, source_dir).drop(*unused), limit=limit, store=store)
+    return _first(read_text_log(spark, _log_files(spark, source_dir, file_format), file_format, store), limit)
+
+
+def _load(records: DataFrame, out: Folder) -> DataFrame:
+    searches = out.write("search_events", ingest.search_rows(records))
+    clicked = out.write("click_events", ingest.click_rows(records))
+    clicked = clicked.select("event_id", F.lit(True).alias("is_click"), "doc_id", "rank")
+    return searches.join(clicked, "event_id", "left").fillna(False, ["is_click"])
+
+
+def ingest_search_events(
+    spark: SparkSession, source_dir: str, limit: int | None = None, file_format: str = "parquet"
+) -> DataFrame:
     """The raw log as searches, numbered from 1 in source order."""
-    records = Folder(spark, source_dir).read("query_log").drop("items")
-    return ingest.search_rows(ingest.number_records(records, limit=limit))
+    return ingest.search_rows(_numbered(spark, source_dir, file_format, limit, "items"))
 
 
-def ingest_click_events(spark: SparkSession, source_dir: str, limit: int | None = None) -> DataFrame:
+def ingest_click_events(
+    spark: SparkSession, source_dir: str, limit: int | None = None, file_format: str = "parquet"
+) -> DataFrame:
     """The clicked items of the raw log, under the numbers of their searches."""
-    records = Folder(spark, source_dir).read("query_log").select("seq", "user_id", "query_id", "items")
-    return ingest.click_rows(ingest.number_records(records, limit=limit))
+    return ingest.click_rows(_numbered(spark, source_dir, file_format, limit, "query", "query_orig", "time"))
 
 
 def ingest_query_log(
-    spark: SparkSession, source_dir: str, output_dir: str | None = None, limit: int | None = None
+    spark: SparkSession,
+    source_dir: str,
+    output_dir: str | None = None,
+    limit: int | None = None,
+    file_format: str = "parquet",
 ) -> DataFrame:
     """Load ``query_log``, or its first ``limit`` records, replacing ``search_events`` and ``click_events``.
 
-    Returns the two stored tables joined: one row per click, and one per search without a click.
+    The log is named for its format: "parquet", "jsonl" or "tsv". Reports both tables' rows, and returns them joined:
+    one row per click, and one per search without a click.
     """
-    out = Folder(spark, output_dir)
     with Workspace(spark) as work:
-        log = Folder(spark, source_dir).read("query_log")
-        records = ingest.number_records(log, limit=limit, store=work.materialize)
-        searches = out.write("search_events", ingest.search_rows(records))
-        clicked = out.write("click_events", ingest.click_rows(records))
-    clicked = clicked.select("event_id", F.lit(True).alias("is_click"), "doc_id", "rank")
-    return searches.join(clicked, "event_id", "left").fillna(False, ["is_click"])
+        records = _numbered(spark, source_dir, file_format, limit, store=work.materialize)
+        return _load(records, Folder(spark, output_dir))
+
+
+def load_text_logs(
+    spark: SparkSession,
+    source_dir: str,
+    output_dir: str | None = None,
+    file_format: str = "jsonl",
+    files: Sequence[str] = (),
+    limit: int | None = None,
+) -> DataFrame:
+    """As ``ingest_query_log``, for a folder of "jsonl" or "tsv" log files, or for those that match ``files`` in it.
+
+    Records are numbered in the order of the files' names and of their lines; files may be compressed. Both tables are
+    replaced, so after a stop the job is simply run again.
+    """
+    source = Folder(spark, source_dir).location
+    paths = [str(source / pattern) for pattern in files] or [str(source)]
+    with Workspace(spark) as work:
+        records = read_text_log(spark, paths, file_format, work.materialize)
+        return _load(_first(records, limit), Folder(spark, output_dir))
 
 
 def validate_log_files(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -86,7 +145,11 @@ def append_delivery(searches: Table, clicked: Table, delivery: DataFrame, delive
 
 
 def append_log_delivery(
-    spark: SparkSession, source_dir: str, output_dir: str | None = None, delivery_id: str | None = None
+    spark: SparkSession,
+    source_dir: str,
+    output_dir: str | None = None,
+    delivery_id: str | None = None,
+    file_format: str = "parquet",
 ) -> DataFrame:
     """Append the delivery in ``query_log`` to the stored searches and clicks, continuing their ids.
 
@@ -96,7 +159,7 @@ def append_log_delivery(
     source, out = Folder(spark, source_dir), Folder(spark, output_dir)
     searches = out.working_copy("search_events", source)
     clicked = out.working_copy("click_events", source, CORRECTED_CLICKS)
-    append_delivery(searches, clicked, source.read("query_log"), delivery_id)
+    append_delivery(searches, clicked, read_delivery(spark, source_dir, file_format), delivery_id)
     return clicks.with_click_counts(searches.read(), clicked.read())
 
 
@@ -106,6 +169,7 @@ def extend_sessions(
     output_dir: str | None = None,
     delivery_id: str | None = None,
     gap_minutes: int = sessions.GAP_MINUTES,
+    file_format: str = "parquet",
 ) -> DataFrame:
     """Update the ``sessions`` table with the delivery in ``query_log``, whose late records can join old sessions.
 
@@ -114,7 +178,7 @@ def extend_sessions(
     """
     source, out = Folder(spark, source_dir), Folder(spark, output_dir)
     table = out.maintained("sessions", lambda: sessions.session_spans(source.read("search_events"), gap_minutes))
-    delivery = source.read("query_log")
+    delivery = read_delivery(spark, source_dir, file_format)
     key = delivery_key(delivery, delivery_id)
     change_log = out.subfolder("session_changes")
 
@@ -135,11 +199,12 @@ def merge_backfill(table: Table, backfill: DataFrame) -> None:
     """Replace the clicks of the searches for which ``backfill`` has a newer delivery than the table."""
     blocks = table.partitions_of(backfill)
     stored = table.read_partitions(blocks)
-    deliveries = materialize(clicks.newer_deliveries(stored, backfill))
-    report_count("click rows removed", lambda: clicks.clicks_of(deliveries, stored))
-    report_count("click rows added", lambda: deliveries)
-    if not deliveries.isEmpty():
-        table.rewrite(blocks, clicks.replace_clicks(stored, deliveries))
+    added, replaced = Observation(), Observation()
+    deliveries = materialize(clicks.newer_deliveries(stored, backfill).observe(added, F.count("*").alias("rows")))
+    if n_added := added.get["rows"]:
+        table.rewrite(blocks, clicks.replace_clicks(stored, deliveries, replaced))
+    counts = {"click rows removed": n_added and replaced.get["rows"], "click rows added": n_added}
+    report_counts(backfill.sparkSession, counts)
 
 
 def merge_click_backfill(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:

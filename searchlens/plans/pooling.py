@@ -9,7 +9,7 @@ from searchlens.operators import judging, pooling
 from searchlens.operators.pooling import DEEP_POOL_SIZE, POOL_SIZE
 from searchlens.plans.evaluation import DEFAULT_RETRIEVER, read_run
 from searchlens.sources.schemas import DEEPENED_POOLS
-from searchlens.sources.tables import Folder, report_count
+from searchlens.sources.tables import Folder
 
 
 def _pool_inputs(spark: SparkSession, source_dir: str, retriever: str) -> list[DataFrame]:
@@ -63,8 +63,7 @@ def judge_items(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def store_pools(pools: DataFrame, queries: DataFrame, docs: DataFrame, qrels: DataFrame, out: Folder) -> DataFrame:
     """Replace ``judge_set`` and ``judge_items``, and return the stored pools."""
-    stored = out.write("judge_set", pools)
-    report_count("claims in judge_set", stored.select("query_id").distinct)
+    stored = out.write("judge_set", pools, claims=pools.slot == 1)
     out.write("judge_items", _items_with_clips(stored, queries, docs, qrels))
     return stored
 

@@ -6,10 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from searchlens.functions.text import numeric_id_order
-from searchlens.operators import evidence, judges, reply_audits, review
+from searchlens.operators import evidence, reply_audits, review
 from searchlens.operators.judges import Judge
 from searchlens.operators.judging import RUN, TEXT_CHARS
-from searchlens.plans.judging import CALLS_PER_SAVE, judge_pools_of
+from searchlens.operators.live_judge import CallLimits, LiveJudge
+from searchlens.plans.judging import judge_pools_of
 from searchlens.sources.endpoint import generate_endpoint
 from searchlens.sources.tables import Folder
 
@@ -31,19 +32,22 @@ def run_verification_judge(
     earlier_prompt_v: str = "v1",
     text_chars: int = TEXT_CHARS,
     url: str | None = None,
-    judge: Judge | None = None,
-    calls_per_save: int = CALLS_PER_SAVE,
+    judge: Judge | LiveJudge | None = None,
+    max_attempts: int = CallLimits.max_attempts,
+    max_in_flight: int = CallLimits.max_in_flight,
+    calls_per_second: float | None = CallLimits.calls_per_second,
 ) -> DataFrame:
     """Judge every pool with a prompt that demands a verdict and a quote, and compare with an earlier prompt's picks.
 
     The answers come from ``judge``, else from the endpoint at ``url``, else from this run's logged replies. Calls,
     picks and restarts are as in ``run_model_judge``. Also stores ``verdicts`` and publishes ``prompt_agreement`` and
     all of the run's ``missed_positives``. ``cited_slot`` is the first pick whose whole abstract contains the quote.
+    A replay is logged too, after the source's own calls, and a claim that was never answered stays so in the log.
     """
     source, out = Folder(spark, source_dir), Folder(spark, output_dir)
-    judge = judge or (judges.model_judge(generate_endpoint(url, model)) if url else None)
-    waves = calls_per_save if judge else None
-    run = judge_pools_of(source, out, model, prompt_v, text_chars, template, judge, waves, log_calls=True)
+    if url and not judge:
+        judge = LiveJudge(generate_endpoint(url), CallLimits(max_attempts, max_in_flight, calls_per_second))
+    run = judge_pools_of(source, out, model, prompt_v, text_chars, template, judge, wave_size=None)
     qrels, queries, docs = source.read_all("qrels", "eval_queries", "corpus_docs")
 
     said = reply_audits.citations(run.answers).select("query_id", "verdict", F.col("given").alias("quote"))

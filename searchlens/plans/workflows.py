@@ -14,13 +14,14 @@ from pyspark.sql import DataFrame, SparkSession
 from searchlens.operators import judges, pooling, review
 from searchlens.operators.evaluation import CUTOFF
 from searchlens.operators.joins import lookup
-from searchlens.operators.judging import TEXT_CHARS
+from searchlens.operators.judging import build_prompts
 from searchlens.operators.kpis import MIN_QUERY_COUNT
 from searchlens.operators.labels import PAIR
+from searchlens.operators.live_judge import LiveJudge
 from searchlens.operators.sessions import GAP_MINUTES
 from searchlens.plans.collection import load_eval_collection
 from searchlens.plans.evaluation import read_run, store_evaluation
-from searchlens.plans.judging import CALLS_PER_SAVE, DEFAULT_PROMPT_VERSION, judge_and_store, open_picks, template_for
+from searchlens.plans.judging import DEFAULT_PROMPT_VERSION, judge_and_store, open_picks, template_for
 from searchlens.plans.learning import apply_reranker, train_reranker
 from searchlens.plans.log_loading import ingest_query_log
 from searchlens.plans.log_reports import publish_log_reports, store_sessions
@@ -55,11 +56,12 @@ def query_log_to_reports(
     min_count: int = MIN_QUERY_COUNT,
     single_file: bool = False,
     stages: Sequence[str] = (),
+    file_format: str = "parquet",
 ) -> DataFrame:
     """From the raw log to the daily and per-query reports. Stages: ingest, sessions, reports."""
     out = Folder(spark, output_dir).path
     all_stages = {
-        "ingest": lambda: ingest_query_log(spark, source_dir, out, limit),
+        "ingest": lambda: ingest_query_log(spark, source_dir, out, limit, file_format),
         "sessions": lambda: store_sessions(spark, out, out, gap_minutes),
         "reports": lambda: publish_log_reports(spark, out, out, min_count, single_file),
     }
@@ -121,10 +123,9 @@ def collection_to_judge_outcomes(
         return store_pools(pools, queries, docs, qrels, out)
 
     def judge() -> DataFrame:
-        who = judges.model_judge(generate_endpoint(url, model)) if url else judges.stand_in_judge
-        waves = CALLS_PER_SAVE if url else None
-        items = out.read("judge_items")
-        return judge_and_store(items, who, open_picks(out), out, model, prompt_v, TEXT_CHARS, template, waves).picks
+        who = LiveJudge(generate_endpoint(url)) if url else judges.stand_in_judge
+        prompts = build_prompts(out.read("judge_items"), template)
+        return judge_and_store(prompts, who, open_picks(out), out, model, prompt_v).picks
 
     def compare() -> DataFrame:
         picks, qrels, queries, docs = out.read_all("judge_picks", "qrels", "queries", "docs")

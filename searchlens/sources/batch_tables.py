@@ -1,30 +1,15 @@
-"""Tables that streams write. Each batch has its own folders, so a replayed batch replaces its first attempt."""
+"""Tables that streams append to. Each batch has its own folders, so a replayed batch replaces its first attempt."""
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping, Sequence
-from typing import NamedTuple
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from searchlens.sources.files import Location
 from searchlens.sources.formats import check_layout, no_rows, write_table
 
-MERGE_AT_LEAST = 8
-
-
-class _Span(NamedTuple):
-    """The first and the last batch whose rows a folder holds."""
-
-    first: int
-    last: int
-
-    @property
-    def folder_name(self) -> str:
-        return f"batches={self.first}_{self.last}"
-
 
 def _read_folders(table: Location, names: Sequence[str], schema: str) -> DataFrame:
     if not names:
@@ -99,112 +84,3 @@ class DailyTable:
         else:
             names = [name for day in days if (self._location / (name := f"day={day or 'undated'}")).exists()]
         return _read_folders(self._location, names, self._schema).where(F.col("batch_id") < before)
-
-
-def _of_latest_batch(column: str) -> Column:
-    return F.max_by(column, "batch_id")
-
-
-class UpsertTable:
-    """A table with one row per key, in which a batch costs as much as its own rows and not as much as the table.
-
-    A batch stores only its own rows, and reading merges the rows of each key: by the aggregate that ``merge`` names
-    for a column, or else by taking the latest value. Once ``merge_at_least`` of the newest folders together are twice
-    the size of the oldest of them, they are stored again as one. So both the number of folders to read and the number
-    of times that a row is rewritten grow only with the logarithm of the table's size.
-    """
-
-    def __init__(
-        self,
-        folder: Location,
-        name: str,
-        schema: str,
-        keys: Sequence[str],
-        merge: Mapping[str, Callable[[str], Column]] | None = None,
-        merge_at_least: int = MERGE_AT_LEAST,
-    ):
-        self.name, self._location, self._schema = name, folder / f"{name}.upserts", f"{schema}, batch_id BIGINT"
-        self._merge_at_least = merge_at_least
-        self._keys = list(keys)
-        values = [column for column in StructType.fromDDL(schema).names if column not in keys]
-        self._merged_values = [(merge or {}).get(column, _of_latest_batch)(column).alias(column) for column in values]
-
-    def start_from(self, rows: DataFrame) -> None:
-        """Store what the table holds before the first batch, unless an earlier start has done so."""
-        if not self._spans():
-            self._store(rows, _Span(-1, -1))
-
-    def upsert(self, rows: DataFrame, batch_id: int) -> None:
-        """Store one batch, which holds at most one row per key."""
-        if self.next_batch() > batch_id + 1:
-            raise _lost_checkpoint(self._location)
-        self._store(rows, _Span(batch_id, batch_id))
-        spans = self._spans()
-        if len(spans) >= self._merge_at_least:
-            sizes = [(self._location / span.folder_name).size() for span in spans]
-            for start in range(len(spans) - self._merge_at_least + 1):
-                if sum(sizes[start:]) >= 2 * sizes[start]:
-                    self._store(self._merged(spans[start:]), _Span(spans[start].first, batch_id))
-                    break
-
-    def read(self, before: int | None = None, among: DataFrame | None = None) -> DataFrame:
-        """The table after all finished batches or before a given one, optionally only the keys ``among`` other rows."""
-        return self._merged(self._spans(before), among)
-
-    def next_batch(self) -> int:
-        """The batch after the last finished one."""
-        return max((span.last for span in self._spans()), default=-1) + 1
-
-    def _spans(self, before: int | None = None) -> list[_Span]:
-        """The fewest finished folders that hold each batch once, oldest first."""
-        names = (folder.name.partition("=")[2] for folder in self._location.complete_children("batches=*"))
-        chosen = []
-        for span in sorted((_Span(*map(int, name.split("_"))) for name in names), key=lambda x: (-x.last, x.first)):
-            if before is None or span.last < before:
-                chosen.append(span)
-                before = span.first
-        return chosen[::-1]
-
-    def _merged(self, spans: Sequence[_Span], among: DataFrame | None = None) -> DataFrame:
-        history = _read_folders(self._location, [span.folder_name for span in spans], self._schema)
-        if among is not None:
-            history = history.join(among, self._keys, "left_semi")
-        return history.groupBy(*self._keys).agg(*self._merged_values)
-
-    def _store(self, rows: DataFrame, span: _Span) -> None:
-        write_table(rows.withColumn("batch_id", F.lit(span.last).cast("long")), str(self._location / span.folder_name))
-
-
-class StreamedPicks:
-    """The picks of each run's latest answer per claim, as a stream keeps them.
-
-    Picks are only ever appended, with the ``reply_id`` they come from, and a second table names each claim's latest
-    answer. So a claim's picks are replaced together, even by an answer that yields none, without sharing a row.
-    """
-
-    CLAIM = ("model", "prompt_v", "query_id")
-
-    def __init__(self, folder: Location):
-        answer = "model STRING, prompt_v STRING, query_id STRING, reply_id BIGINT"
-        pick = "slot INT, doc_id STRING, padded BOOLEAN, created_at TIMESTAMP_NTZ"
-        self._picks = AppendTable(folder, "picks_by_answer", f"{answer}, {pick}")
-        self._latest = UpsertTable(folder, "judge_picks", answer, self.CLAIM, merge={"reply_id": F.max})
-
-    def exists(self) -> bool:
-        return self._latest.next_batch() > 0
-
-    def newer(self, answers: DataFrame, batch_id: int) -> DataFrame:
-        """Those of a batch's stored answers, one per claim, that come after all answers of earlier batches."""
-        known = self._latest.read(batch_id, among=answers).withColumnRenamed("reply_id", "known_id")
-        compared = answers.join(known, list(self.CLAIM), "left")
-        return compared.where(F.col("known_id").isNull() | (F.col("reply_id") > F.col("known_id"))).drop("known_id")
-
-    def replace(self, answers: DataFrame, picks: DataFrame, batch_id: int) -> DataFrame:
-        """Store ``newer`` answers with their picks, and return those picks as stored."""
-        stored = self._picks.append(picks.withColumn("created_at", F.localtimestamp()), batch_id)
-        self._latest.upsert(answers.select(*self.CLAIM, "reply_id"), batch_id)
-        return stored
-
-    def read(self, before: int | None = None, among: DataFrame | None = None) -> DataFrame:
-        """The picks after all finished batches or before a given one, optionally of the claims ``among`` other rows."""
-        return self._picks.read(before).join(self._latest.read(before, among), [*self.CLAIM, "reply_id"], "left_semi")

@@ -4,29 +4,26 @@ from __future__ import annotations
 
 import json
 from collections.abc import Callable
+from http import HTTPStatus
+from typing import Any
 from urllib.request import Request, urlopen
 
 
 def generate_endpoint(
-    url: str, model: str, timeout_seconds: float = 180.0, keep_alive: str = "5m", send: Callable = urlopen
-) -> Callable[[str], str]:
-    """A function that posts a prompt to ``url`` and returns the model's text, in JSON mode and at temperature 0.
+    url: str, timeout_seconds: float = 180.0, keep_alive: str = "5m", send: Callable = urlopen
+) -> Callable[[Any], tuple[int, str]]:
+    """A function that posts a call's ``prompt`` to its ``model`` at ``url``, in JSON mode and at temperature 0.
 
     It runs on the executors, so the address must be reachable from all of them. Being a closure over the standard
-    library, it needs nothing installed there. HTTP errors and timeouts are raised.
+    library, it needs nothing installed there. It returns status 200 and the model's text; HTTP errors and timeouts are
+    raised.
     """
     # The endpoint's request fields for one deterministic, unstreamed JSON answer.
-    fields = {
-        "model": model,
-        "format": "json",
-        "stream": False,
-        "keep_alive": keep_alive,
-        "options": {"temperature": 0},
-    }
+    fields = {"format": "json", "stream": False, "keep_alive": keep_alive, "options": {"temperature": 0}}
 
-    def ask(prompt: str) -> str:
-        body = json.dumps({**fields, "prompt": prompt}).encode()
+    def ask(call: Any) -> tuple[int, str]:
+        body = json.dumps({"model": call.model, "prompt": call.prompt, **fields}).encode()
         with send(Request(url, body, {"Content-Type": "application/json"}), timeout=timeout_seconds) as reply:
-            return json.load(reply).get("response") or ""
+            return HTTPStatus.OK.value, json.load(reply).get("response") or ""
 
     return ask

@@ -85,15 +85,26 @@ class Location:
         if system.exists(path) or not system.rename(draft, path):
             raise FileExistsError(self.uri)
 
+    def move_to(self, target: Location) -> None:
+        """Give this file another path in the same storage. Nothing must be there yet."""
+        (system, path), (_, destination) = self._open(), target._open()
+        system.mkdirs(destination.getParent())
+        if system.exists(destination) or not system.rename(path, destination):
+            raise FileExistsError(target.uri)
+
 
 class TemporaryFolder(Location):
-    """A new, uniquely named subfolder, which lasts until it is discarded or the application ends."""
+    """A new, uniquely named subfolder, which lasts until it is discarded or the application ends.
+
+    One that ``outlasts_a_stop`` is only ever removed by ``discard``.
+    """
 
-    def __init__(self, parent: Location, prefix: str):
+    def __init__(self, parent: Location, prefix: str, outlasts_a_stop: bool = False):
         super().__init__(parent.spark, f"{parent}/{prefix}-{uuid.uuid4().hex}")
         system, path = self._open()
         system.mkdirs(path)
-        system.deleteOnExit(path)
+        if not outlasts_a_stop:
+            system.deleteOnExit(path)
 
     def discard(self) -> None:
         system, path = self._open()

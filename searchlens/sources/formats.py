@@ -12,7 +12,7 @@ from pyspark.sql.types import StructType
 from searchlens.sources.files import Location
 
 # The formats of source tables, and the endings of their names.
-FILE_FORMATS = {"parquet": "parquet", "jsonl": "jsonl", "tsv": "tsv", "quoted_tsv": "tsv"}
+FILE_FORMATS = {"parquet": "parquet", "jsonl": "jsonl", "tsv": "tsv", "quoted_tsv": "tsv", "csv": "csv"}
 
 # Spark's default format would cut times to milliseconds.
 _MICROSECONDS = {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
@@ -28,8 +28,12 @@ _CSV_DIALECT = {
 }
 # An empty field is null and a quoted one is ''. Spark reads both as null unless null gets a name that no text has.
 _CSV_READ_OPTIONS = {**_CSV_DIALECT, "multiLine": "true", "nullValue": "\uffff\0", "mode": "FAILFAST"}
-# In plain TSV a quote is a character like any other and a row is one line, so a file can be split between tasks.
-_TSV_READ_OPTIONS = {"tsv": {**_CSV_DIALECT, "quote": "", "mode": "FAILFAST"}, "quoted_tsv": _CSV_READ_OPTIONS}
+_DELIMITED_READ_OPTIONS = {
+    # In plain TSV a quote is a character like any other and a row is one line, so a file can be split between tasks.
+    "tsv": {**_CSV_DIALECT, "quote": "", "mode": "FAILFAST", "sep": "\t"},
+    "quoted_tsv": {**_CSV_READ_OPTIONS, "sep": "\t"},
+    "csv": _CSV_READ_OPTIONS,
+}
 
 
 def one_row(spark: SparkSession) -> DataFrame:
@@ -96,15 +100,15 @@ def read_source(
 ) -> DataFrame:
     """Read the declared columns by name. An ``optional`` one that the whole source lacks is left out, not null.
 
-    Both kinds of TSV start with a header and read an empty field as null. In ``tsv`` nothing is quoted or escaped, so
-    values hold no tabs or line breaks. In ``quoted_tsv`` they may, inside quotes as in RFC 4180; each file is then read
-    by a single task.
+    Delimited files start with a header and read an empty field as null. In ``tsv`` nothing is quoted or escaped, so
+    values hold no tabs or line breaks. In ``quoted_tsv`` and ``csv`` they may, inside quotes as in RFC 4180; each file
+    is then read by a single task.
     """
     declared = StructType.fromDDL(schema)
     if file_format == "parquet":
         rows = spark.read.parquet(path)
-    elif file_format in _TSV_READ_OPTIONS:
-        reader = spark.read.options(**_TSV_READ_OPTIONS[file_format], sep="\t", enforceSchema=False)
+    elif file_format in _DELIMITED_READ_OPTIONS:
+        reader = spark.read.options(**_DELIMITED_READ_OPTIONS[file_format], enforceSchema=False)
         header = [declared[field.name] if field.name in declared.names else field for field in reader.csv(path).schema]
         rows = reader.schema(StructType(header)).csv(path)
     elif file_format == "jsonl":

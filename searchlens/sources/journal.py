@@ -11,33 +11,32 @@ from pyspark.sql import functions as F
 
 from searchlens.sources.files import Location
 
-_BEGUN = ".begun.json"
-_FINISHED = ".finished.json"
-
 
 class Journal:
-    """Two small files per change: one says what is about to be done, the other that it has been."""
+    """A small note per change, which says what is to be done and moves from ``open`` to ``finished`` once it has been.
+
+    No step lists the finished notes, so a long history costs nothing.
+    """
 
     def __init__(self, folder: Location):
-        self._folder = folder
+        self._open, self._finished = folder / "open", folder / "finished"
 
     def begin(self, key: str, **details: Any) -> None:
-        (self._folder / f"{key}{_BEGUN}").create_json(details)
+        (self._open / f"{key}.json").create_json(details)
 
     def details(self, key: str) -> dict[str, Any]:
-        return (self._folder / f"{key}{_BEGUN}").read_json()
+        return ((self._finished if self.is_finished(key) else self._open) / f"{key}.json").read_json()
 
     def finish(self, key: str) -> None:
-        (self._folder / f"{key}{_FINISHED}").create_json({})
+        (self._open / f"{key}.json").move_to(self._finished / f"{key}.json")
 
     def is_finished(self, key: str) -> bool:
-        return (self._folder / f"{key}{_FINISHED}").exists()
+        return (self._finished / f"{key}.json").exists()
 
     def unfinished(self) -> str | None:
         """The change that was begun and not finished. Callers settle it first, so there is never more than one."""
-        names = set(self._folder.child_names())
-        begun = (name.removesuffix(_BEGUN) for name in names if name.endswith(_BEGUN))
-        return next((key for key in begun if key + _FINISHED not in names), None)
+        begun = (name.removesuffix(".json") for name in self._open.child_names() if name.endswith(".json"))
+        return next((key for key in begun if not self.is_finished(key)), None)
 
 
 def delivery_key(rows: DataFrame, delivery_id: str | None = None) -> str:

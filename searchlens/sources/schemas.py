@@ -36,6 +36,7 @@ SCHEMAS = {
     "judge_pools": _POOL_SLOT,
     "judge_set": _POOL_SLOT,
     "judge_picks": _PICK,
+    "decisions": "query_id STRING, doc_id STRING, decision STRING",
     "judge_replies": (
         "reply_id BIGINT, query_id STRING, model STRING, prompt_v STRING, status INT, response STRING, "
         "received_at TIMESTAMP_NTZ"
@@ -55,3 +56,6 @@ CORRECTED_CLICKS = SCHEMAS["click_backfill"]
 FLAGGED_PICKS = f"{_PICK}, padded BOOLEAN"
 EXPANDED_QRELS = f"{SCHEMAS['qrels']}, n_models BIGINT"
 DEEPENED_POOLS = f"{_POOL_SLOT}, added BOOLEAN"
+STREAMED_PICKS = f"{FLAGGED_PICKS}, reply_id BIGINT"
+LOGGED_CALLS = f"{SCHEMAS['judge_replies']}, attempt INT, prompt_digest STRING"
+REVIEWED_QRELS = f"{SCHEMAS['qrels']}, action STRING, relevance_before INT"

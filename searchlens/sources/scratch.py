@@ -26,7 +26,7 @@ def scratch_folder(spark: SparkSession) -> TemporaryFolder:
 
 def _stored(rows: DataFrame, target: Location) -> DataFrame:
     rows.write.parquet(str(target))
-    return rows.sparkSession.read.schema(rows.schema).parquet(str(target))
+    return target.spark.read.schema(rows.schema).parquet(str(target))
 
 
 def materialize(rows: DataFrame) -> DataFrame:
@@ -58,5 +58,8 @@ class Workspace:
         self._spark.conf.set(_SHUFFLE_CLEANUP_SETTING, self._usual_cleanup)
         self._folder.discard()
 
+    def new_place(self) -> Location:
+        return self._folder / f"rows-{next(self._table_numbers)}"
+
     def materialize(self, rows: DataFrame) -> DataFrame:
-        return _stored(rows, self._folder / f"rows-{next(self._table_numbers)}")
+        return _stored(rows, self.new_place())

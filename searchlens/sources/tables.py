@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import logging
 import uuid
 from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
@@ -14,24 +13,16 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from searchlens.functions.clock import week_start
-from searchlens.sources.batch_tables import StreamedPicks
+from searchlens.sources.counts import Counts, counted, report_counts
 from searchlens.sources.files import Location
-from searchlens.sources.formats import check_layout, export_csv, write_table
+from searchlens.sources.formats import check_layout, export_csv, no_rows, write_table
 from searchlens.sources.journal import Journal
 from searchlens.sources.schemas import BUILT_IN_PLACE_OF, SCHEMAS
 from searchlens.sources.scratch import scratch_folder
 
-log = logging.getLogger(__name__)
-
 _CHEAP_SHUFFLE_BYTES_PER_CORE = 32 * 2**20
 
 
-def report_count(what: str, rows: Callable[[], DataFrame]) -> None:
-    """Log a row count at level INFO. The rows are only counted if that level is on."""
-    if log.isEnabledFor(logging.INFO):
-        log.info("%s: %d", what, rows().count())
-
-
 @dataclass(frozen=True)
 class Partitioning:
     """How a table is divided into folders, so that a correction rewrites only the folders it touches."""
@@ -47,6 +38,11 @@ def by_week(time_column: str) -> Partitioning:
     return Partitioning("week", lambda: F.coalesce(week_start(time_column).cast("string"), F.lit("undated")))
 
 
+def by_hash(*keys: str) -> Partitioning:
+    """For keys in no useful order. A change to a few of them still rewrites only a part of the table."""
+    return Partitioning("bucket", lambda: F.pmod(F.xxhash64(*keys), 16))
+
+
 # Neighbouring ids share a folder, as corrections come in bursts. Wrapping around bounds the number of folders.
 BY_ID_BLOCK = Partitioning("id_block", lambda: F.pmod(F.shiftright("event_id", 26), 4096))
 
@@ -84,10 +80,15 @@ class Table:
         rows = self._spark.read.schema(stored).parquet(str(self.location))
         return (rows if partitions is None else rows.where(partitions)).select(*self.schema.names)
 
-    def write(self, rows: DataFrame, mode: str = "overwrite") -> None:
-        """Replace the table or append to it."""
-        write_table(self._arranged(rows), str(self.location), mode, self._partition_columns)
-        report_count(f"rows in {self.location.name}", self.read)
+    def write(self, rows: DataFrame, mode: str = "overwrite", **conditions: Column) -> Counts:
+        """Replace the table or append to it. Reports and returns the ``rows`` written, and those of each condition."""
+        counts = counted(self._arranged(rows), lambda arranged: self._store(arranged, mode), **conditions)
+        report_counts(self._spark, counts, f"{'added to' if mode == 'append' else 'in'} {self.location.name}")
+        return counts
+
+    def clear(self) -> None:
+        """Make this an empty table."""
+        self._store(self._arranged(no_rows(self._spark, self.schema.toDDL())), "overwrite")
 
     def partitions_of(self, rows: DataFrame) -> list[str]:
         """The folders that ``rows`` belong in."""
@@ -96,9 +97,9 @@ class Table:
     def read_partitions(self, partitions: Sequence[str]) -> DataFrame:
         return self.read(F.col(self._partitioning.column).isin(list(partitions)))
 
-    def rewrite(self, partitions: Sequence[str], rows: DataFrame, key: str | None = None) -> None:
-        """Make ``rows``, which may derive from the table itself, the whole content of the given folders."""
-        self._change(rows, key or uuid.uuid4().hex, partitions)
+    def rewrite(self, partitions: Sequence[str], rows: DataFrame, key: str | None = None) -> int:
+        """Make ``rows``, which may derive from the table, the whole content of these folders; return their number."""
+        return self._change(rows, key or uuid.uuid4().hex, partitions)
 
     def replace_rows(self, keys: DataFrame, same_key: Column, rows: DataFrame) -> None:
         """Put the stored ``rows`` in place of those that match one of ``keys``, rewriting only folders that change."""
@@ -121,19 +122,22 @@ class Table:
         if key := self.changes.unfinished():
             self._publish(key, self.changes.details(key)["partitions"], resumed=True)
 
-    def _change(self, rows: DataFrame, key: str, partitions: Sequence[str] | None) -> None:
+    def _store(self, arranged: DataFrame, mode: str) -> None:
+        write_table(arranged, str(self.location), mode, self._partition_columns)
+
+    def _change(self, rows: DataFrame, key: str, partitions: Sequence[str] | None) -> int:
         """Stage all rows before touching the table, so that a stop at any point loses nothing."""
         self.check_layout()
         if self.changes.unfinished():
             raise RuntimeError(f"{self.location} has an interrupted change; recover it first")
-        write_table(rows.select(*self.schema.names), self._staging_path)
+        staged = counted(rows.select(*self.schema.names), lambda rows: write_table(rows, self._staging_path))
         self.changes.begin(key, partitions=partitions)
         self._publish(key, partitions, resumed=False)
+        return staged["rows"]
 
     def _publish(self, key: str, partitions: Sequence[str] | None, resumed: bool) -> None:
         rows = self._spark.read.schema(self.schema).parquet(self._staging_path)
         if partitions is None:
-            report_count(f"rows added to {self.location.name}", lambda: rows)
             self.write(rows.exceptAll(self.read()) if resumed else rows, mode="append")
         else:
             self._swap(partitions, rows)
@@ -208,10 +212,13 @@ class Folder:
             for stored_name in filter(None, (name, BUILT_IN_PLACE_OF.get(name))):
                 if (table := folder.table(stored_name, schema or SCHEMAS.get(name))).location.exists():
                     return table.read()
-            if name == "judge_picks" and (streamed := StreamedPicks(folder.location)).exists():
-                return streamed.read().select(*table.schema.names)
         return None
 
+    def inherited(self, name: str) -> DataFrame | None:
+        """What ``find`` would give if this folder had no such table of its own."""
+        base = self._base()
+        return base and base.find(name)
+
     def read(self, name: str, schema: str | None = None) -> DataFrame:
         if name == "candidate_runs":
             return self.read_candidates()
@@ -236,7 +243,7 @@ class Folder:
         whole = self.location / "candidates.parquet"
         check_layout(whole, ["list"])
         table = Table(whole / f"list={quote(source, safe='')}", SCHEMAS["candidates"])
-        table.write(lists.withColumn("source", F.lit(source)).select(*table.schema.names))
+        table.write(lists.withColumn("source", F.lit(source)).select(*table.schema.names), claims=F.col("rank") == 1)
         return table.read()
 
     def read_all(self, *names: str) -> list[DataFrame]:
@@ -251,10 +258,10 @@ class Folder:
             return rows.repartition(cores)
         return rows
 
-    def write(self, name: str, rows: DataFrame) -> DataFrame:
-        """Replace a table and return it as stored."""
+    def write(self, name: str, rows: DataFrame, **conditions: Column) -> DataFrame:
+        """Replace a table, report its rows and how many meet each named condition, and return it as stored."""
         table = self.table(name, rows.schema)
-        table.write(rows)
+        table.write(rows, **conditions)
         return table.read()
 
     def maintained(self, name: str, initial: Callable[[], DataFrame], schema: str | None = None) -> Table:

@@ -3,6 +3,7 @@
 A ``*_feed`` function wires any streaming DataFrame to its tables and can be started with any trigger. The matching
 ``stream_*`` job points it at a source folder, takes in what has arrived since the last call, and returns the result.
 
-Records can be weeks late and none may be dropped, so there are no watermarks. Spark's state store therefore holds only
-aggregates that the calendar bounds; keys that grow with the data are merged in tables instead.
+Running values live in Spark's state store, and each batch's changed rows go to a plain Parquet table. Records can be
+weeks late and none may be dropped, so there are no watermarks and state never expires. For keys that grow with the
+data, such as searches and query texts, the session should keep state in RocksDB, as the recommended settings do.
 """

@@ -9,13 +9,18 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
 
+from searchlens.sources.files import Location
 from searchlens.sources.formats import write_table
+from searchlens.sources.scratch import Workspace
 from searchlens.sources.tables import Folder
 
 MIN_BATCHES = 3
 MAX_FILES_PER_BATCH = 1_000
 _BYTES_PER_PIECE = 8 * 2**20
 
+# Takes a batch's rows and its number.
+Store = Callable[[DataFrame, int], None]
+
 
 @dataclass(frozen=True)
 class Feed:
@@ -30,13 +35,28 @@ class Feed:
         return self.result()
 
 
-def each_batch(stream: DataFrame, out: Folder, name: str, store: Callable[[DataFrame, int], None]) -> DataStreamWriter:
+def checkpoint_of(out: Folder, name: str) -> Location:
+    """Where Spark keeps a stream's progress and state."""
+    return out.location / "checkpoints" / name
+
+
+def each_batch(stream: DataFrame, out: Folder, name: str, store: Store) -> DataStreamWriter:
     """Hand each batch's new or changed rows to ``store``. After a stop, the last batch may be handed over again."""
-    progress = out.location / "checkpoints" / name
-    return stream.writeStream.outputMode("update").option("checkpointLocation", str(progress)).foreachBatch(store)
+    progress = str(checkpoint_of(out, name))
+    return stream.writeStream.outputMode("update").option("checkpointLocation", progress).foreachBatch(store)
+
+
+def each_change(stream: DataFrame, out: Folder, name: str, store: Store) -> DataStreamWriter:
+    """``each_batch`` for a stream with state. Each batch is stored first, so that its state is updated exactly once."""
+
+    def store_once(changed: DataFrame, batch_id: int) -> None:
+        with Workspace(out.spark) as work:
+            store(work.materialize(changed), batch_id)
+
+    return each_batch(stream, out, name, store_once)
 
 
-def arriving(source: Folder, name: str, out: Folder) -> DataFrame:
+def arriving(source: Folder, name: str, out: Folder, **options: object) -> DataFrame:
     """A source table as a stream of its files. A backlog comes in several batches, so that a stop loses little work.
 
     A table that is a folder is watched in place. One that is a single file is first cut into pieces, once.
@@ -50,5 +70,5 @@ def arriving(source: Folder, name: str, out: Folder) -> DataFrame:
             write_table(table.read().repartition(pieces), str(landing))
     n_files = len(source.spark.read.schema(table.schema).parquet(str(landing)).inputFiles())
     files_per_batch = min(max(n_files // MIN_BATCHES, 1), MAX_FILES_PER_BATCH)
-    reader = source.spark.readStream.schema(table.schema)
+    reader = source.spark.readStream.schema(table.schema).options(**options)
     return reader.options(maxFilesPerTrigger=files_per_batch, recursiveFileLookup=True).parquet(str(landing))

@@ -7,13 +7,18 @@ from dataclasses import asdict
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from searchlens.functions.stats import total
 from searchlens.operators import bm25, indexing
 from searchlens.operators.indexing import Analyzer, TextIndex
-from searchlens.sources.batch_tables import AppendTable, UpsertTable
-from searchlens.sources.scratch import Workspace
-from searchlens.sources.tables import Folder
+from searchlens.sources.batch_tables import AppendTable
+from searchlens.sources.scratch import Workspace, materialize
+from searchlens.sources.tables import Folder, by_hash
+from searchlens.streaming.sinks import TableSink
+
+STREAM_NAME = "index"
 
 _ANALYZER_NOTE = "_index_analyzer.json"
+_TOTALS = "term STRING, df BIGINT, total_tf BIGINT, n_batches BIGINT"
 
 
 def _stored_analyzer(folder: Folder) -> Analyzer | None:
@@ -23,18 +28,21 @@ def _stored_analyzer(folder: Folder) -> Analyzer | None:
 
 
 class GrowingIndex:
-    """The index in a folder. All its batches must be analyzed alike, so the folder remembers how."""
+    """The index in a folder. All its batches must be analyzed alike, so the folder remembers how.
+
+    A batch appends its ``postings`` and ``lengths``, and then adds its counts to ``term_totals``. The row without a
+    term counts the whole corpus and its batches, so that one change makes all of a batch searchable. The totals are not
+    kept in Spark's state, as a streaming plan would have to stem every occurrence instead of each distinct word.
+    """
 
     def __init__(self, folder: Folder, analyzer: Analyzer):
         if (stored := _stored_analyzer(folder)) is None:
             (folder.location / _ANALYZER_NOTE).create_json(asdict(analyzer))
         elif stored != analyzer:
             raise ValueError(f"the index in {folder.path} was begun with {stored}; use another output folder")
-        sums, place = dict.fromkeys(["df", "total_tf", "n_docs", "total_dl"], F.sum), folder.location
-        self._postings = AppendTable(place, "postings", "term STRING, doc_id STRING, tf BIGINT, dl BIGINT")
-        self._lengths = AppendTable(place, "lengths", "doc_id STRING, dl BIGINT")
-        self._terms = UpsertTable(place, "terms", "term STRING, df BIGINT, total_tf BIGINT", keys=["term"], merge=sums)
-        self._corpus = UpsertTable(place, "corpus_stats", "n_docs BIGINT, total_dl BIGINT", keys=[], merge=sums)
+        self._postings = AppendTable(folder.location, "postings", "term STRING, doc_id STRING, tf BIGINT, dl BIGINT")
+        self._lengths = AppendTable(folder.location, "lengths", "doc_id STRING, dl BIGINT")
+        self._totals = TableSink(folder, "term_totals", ["term"], _TOTALS, by_hash("term"), STREAM_NAME)
         self._analyzer = analyzer
 
     @classmethod
@@ -48,19 +56,20 @@ class GrowingIndex:
             postings = indexing.postings_of(tokenized, self._analyzer.stem, store=work.materialize)
             postings = self._postings.append(postings.sortWithinPartitions("term"), batch_id)
             lengths = self._lengths.append(tokenized.select("doc_id", "dl"), batch_id)
-        terms = postings.groupBy("term").agg(F.count("*").alias("df"), F.sum("tf").alias("total_tf"))
-        self._terms.upsert(terms, batch_id)
-        self._corpus.upsert(lengths.agg(F.count("*").alias("n_docs"), F.sum("dl").alias("total_dl")), batch_id)
+            terms = postings.groupBy("term").agg(F.count("*").alias("df"), F.sum("tf").alias("total_tf"))
+            counts = terms.union(lengths.agg(F.lit(None), F.count("*"), F.sum("dl")))
+            self._totals.add(work.materialize(counts.withColumn("n_batches", F.lit(1))), batch_id)
 
     def read(self) -> TextIndex:
-        """The index as of the last batch that has reached all four tables, ready to be searched with BM25."""
-        end = self._corpus.next_batch()
-        stats = self._corpus.read(end).select("n_docs", F.try_divide("total_dl", "n_docs").alias("avgdl"))
-        terms = self._terms.read(end).drop("total_tf")
-        return TextIndex(self._analyzer, self._postings.read(end), terms, self._lengths.read(end), stats)
+        """The index as of the last whole batch, ready to be searched with BM25. Later batches do not disturb it."""
+        totals = materialize(self._totals.read())
+        corpus, terms = totals.where(F.col("term").isNull()), totals.where(F.col("term").isNotNull())
+        end = corpus.agg(total("n_batches")).first()[0]
+        stats = corpus.agg(total("df").alias("n_docs"), F.try_divide(F.sum("total_tf"), F.sum("df")).alias("avgdl"))
+        return TextIndex(self._analyzer, self._postings.read(end), terms["term", "df"], self._lengths.read(end), stats)
 
     def term_statistics(self) -> DataFrame:
         """IDF is worked out on reading, because every new document changes it for all terms."""
-        end = self._corpus.next_batch()
-        idf = bm25.idf(F.col("df"), self._corpus.read(end).select("n_docs").scalar())
-        return self._terms.read(end).select(F.col("term").alias("token"), "df", "total_tf", idf.alias("idf"))
+        totals, is_term = self._totals.read(), F.col("term").isNotNull()
+        idf = bm25.idf(F.col("df"), totals.where(~is_term).agg(total("df")).scalar())
+        return totals.where(is_term).select(F.col("term").alias("token"), "df", "total_tf", idf.alias("idf"))

@@ -11,15 +11,17 @@ from searchlens.functions.text import numeric_id_order
 from searchlens.operators import bm25, judging, review
 from searchlens.operators.evaluation import CUTOFF
 from searchlens.operators.indexing import UNSTEMMED, Analyzer
-from searchlens.operators.judging import RUN
+from searchlens.operators.judging import CLAIM, RUN
 from searchlens.operators.review import TALLIES
 from searchlens.plans.evaluation import store_evaluation
 from searchlens.plans.judge_replies import read_pool_shapes
-from searchlens.sources.batch_tables import StreamedPicks, UpsertTable
-from searchlens.sources.scratch import materialize
-from searchlens.sources.tables import Folder
-from searchlens.streaming.feeds import Feed, arriving, each_batch
-from searchlens.streaming.growing_index import GrowingIndex
+from searchlens.sources.schemas import STREAMED_PICKS
+from searchlens.sources.scratch import Workspace, materialize
+from searchlens.sources.tables import Folder, by_hash
+from searchlens.streaming.answers import answer_changes
+from searchlens.streaming.feeds import Feed, arriving, each_batch, each_change
+from searchlens.streaming.growing_index import STREAM_NAME, GrowingIndex
+from searchlens.streaming.sinks import TableSink
 
 # Takes the picks that a batch adds, those that it withdraws, and the batch's number.
 PickWatcher = Callable[[DataFrame, DataFrame, int], None]
@@ -28,7 +30,7 @@ PickWatcher = Callable[[DataFrame, DataFrame, int], None]
 def index_feed(docs: DataFrame, out: Folder, analyzer: Analyzer = UNSTEMMED) -> Feed:
     """Add arriving documents to the ``GrowingIndex`` in the output folder, which ``search_index`` can read."""
     index = GrowingIndex(out, analyzer)
-    return Feed(each_batch(docs, out, "index", index.add), index.term_statistics)
+    return Feed(each_batch(docs, out, STREAM_NAME, index.add), index.term_statistics)
 
 
 def stream_index_terms(
@@ -66,44 +68,52 @@ def judge_picks_feed(
 ) -> Feed:
     """Keep each run's picks per claim. The answer with the highest ``reply_id`` wins, whenever it arrives.
 
-    Batch jobs read them as the output folder's ``judge_picks``.
+    They are the output folder's ``judge_picks``, as batch jobs read it. A batch rewrites only the runs that it changes.
     """
-    table, work, claim = StreamedPicks(out.location), out.subfolder("work"), list(StreamedPicks.CLAIM)
+    table = TableSink(out, "judge_picks", CLAIM, STREAMED_PICKS)
     shown, demands = materialize(shown), materialize(demands)
 
-    def store(batch: DataFrame, batch_id: int) -> None:
-        latest = work.write("answers", judging.latest_answers(batch))
-        answers = work.write("newer_answers", table.newer(latest, batch_id))
-        picks = judging.judge_picks(judging.repaired_answers(answers, demands), shown)
-        added = table.replace(answers, picks.join(answers.drop("response"), claim), batch_id)
-        if watcher:
-            watcher(added, work.write("withdrawn_picks", table.read(before=batch_id, among=answers)), batch_id)
+    def picks_of(answers: DataFrame) -> DataFrame:
+        picks = judging.judge_picks(judging.repaired_answers(answers, demands), shown, "reply_id", "withdrawn")
+        return picks.withColumn("created_at", F.localtimestamp())
 
-    writer = each_batch(replies, out, "judge_picks", store)
-    return Feed(writer, lambda: table.read().select(*claim, "slot", "doc_id", "padded", "reply_id"))
+    def store(changes: DataFrame, batch_id: int) -> None:
+        with Workspace(out.spark) as work:
+            picks, withdrawn = work.materialize(picks_of(changes)), F.col("withdrawn")
+            table.replace(picks.where(~withdrawn), batch_id, keys=changes)
+            if watcher:
+                watcher(picks.where(~withdrawn), picks.where(withdrawn), batch_id)
+
+    writer = each_change(answer_changes(replies), out, table.name, store)
+    return Feed(writer, lambda: table.read().select(*CLAIM, "slot", "doc_id", "padded", "reply_id"))
+
+
+def _arriving_replies(source: Folder, out: Folder) -> DataFrame:
+    """A running judge replaces its small files by one that holds the same calls, so a file that has gone is no loss."""
+    return arriving(source, "judge_replies", out, ignoreMissingFiles=True)
 
 
 def stream_judge_picks(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
     """Turn arriving ``judge_replies`` into stored picks, a newer answer replacing the picks of an older one."""
     source = Folder(spark, source_dir)
     out = Folder(spark, output_dir).built_on(source)
-    return judge_picks_feed(arriving(source, "judge_replies", out), *read_pool_shapes(source), out).catch_up()
+    return judge_picks_feed(_arriving_replies(source, out), *read_pool_shapes(source), out).catch_up()
 
 
 def review_feed(replies: DataFrame, source: Folder, out: Folder) -> Feed:
-    """A ``judge_picks_feed`` that also keeps the table ``run_review`` current, from the picks that a batch changes."""
+    """A ``judge_picks_feed`` that also keeps ``run_review`` current: new picks add to it, withdrawn ones take away."""
     schema = ", ".join(["model STRING, prompt_v STRING", *[f"{name} BIGINT" for name in TALLIES]])
-    totals = UpsertTable(out.location, "run_totals", schema, RUN, dict.fromkeys(TALLIES, F.sum))
+    totals = TableSink(out, "run_totals", RUN, schema, by_hash(*RUN), stream="judge_picks")
     earlier, qrels, queries, docs = source.read_all("judge_picks", "qrels", "eval_queries", "corpus_docs")
 
     def update(added: DataFrame, withdrawn: DataFrame, batch_id: int) -> None:
-        if batch_id > totals.next_batch():
-            raise RuntimeError(f"{out.path} holds picks that were not reviewed; use another output folder")
         changes = review.claim_tallies(added, earlier, qrels, queries, docs)
         if not withdrawn.isEmpty():
             undone = review.claim_tallies(withdrawn, earlier, qrels, queries, docs)
             changes = changes.union(undone.withColumns({name: -F.col(name) for name in TALLIES}))
-        totals.upsert(changes.groupBy(*RUN).agg(*[F.sum(name).alias(name) for name in TALLIES]), batch_id)
+        with Workspace(out.spark) as work:
+            sums = [F.sum(name).alias(name) for name in TALLIES]
+            totals.add(work.materialize(changes.groupBy(*RUN).agg(*sums)), batch_id)
         out.write("run_review", review.run_review(totals.read()))
 
     picks = judge_picks_feed(replies, *read_pool_shapes(source), out, update)
@@ -117,8 +127,8 @@ def stream_replies_to_review(spark: SparkSession, source_dir: str, output_dir: s
     """
     source = Folder(spark, source_dir)
     out = Folder(spark, output_dir).built_on(source)
-    report = review_feed(arriving(source, "judge_replies", out), source, out).catch_up()
-    first_picks = review.first_pick_per_run(StreamedPicks(out.location).read())
+    report = review_feed(_arriving_replies(source, out), source, out).catch_up()
+    first_picks = review.first_pick_per_run(out.read("judge_picks"))
     missed = review.missed_positives(first_picks, *source.read_all("qrels", "eval_queries", "corpus_docs"), limit=None)
     out.publish("missed_positives", missed, [*RUN, *numeric_id_order("query_id")])
     return report

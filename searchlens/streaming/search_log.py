@@ -9,12 +9,13 @@ from searchlens.operators import anomalies, clicks, ingest, kpis, sessions
 from searchlens.operators.kpis import CLICK_TOTALS, MIN_QUERY_COUNT
 from searchlens.operators.sessions import GAP_MINUTES
 from searchlens.plans.log_reports import read_scored
-from searchlens.sources.batch_tables import AppendTable, DailyTable, UpsertTable, distinct_days
+from searchlens.sources.batch_tables import AppendTable, DailyTable, distinct_days
 from searchlens.sources.formats import JSON_WRITE_OPTIONS
 from searchlens.sources.schemas import SCHEMAS
-from searchlens.sources.tables import Folder
-from searchlens.streaming.feeds import Feed, arriving, each_batch
+from searchlens.sources.tables import BY_ID_BLOCK, Folder, by_hash, by_week
+from searchlens.streaming.feeds import Feed, arriving, each_batch, each_change
 from searchlens.streaming.session_store import SessionStore
+from searchlens.streaming.sinks import TableSink
 
 
 def _record_digest() -> Column:
@@ -52,9 +53,9 @@ def stream_log_ingest(spark: SparkSession, source_dir: str, output_dir: str | No
 
 def daily_query_kpis_feed(records: DataFrame, out: Folder) -> Feed:
     """Keep each day's volume, CTR and MRR current. A late record corrects its own day."""
-    days = UpsertTable(out.location, "daily_query_kpis", SCHEMAS["daily_query_kpis"], keys=["day"])
+    days = TableSink(out, "daily_query_kpis", ["day"])
     changed = kpis.daily_query_kpis(clicks.scored_records(records.where(F.col("time").isNotNull())))
-    return Feed(each_batch(changed, out, "daily_query_kpis", days.upsert), days.read)
+    return Feed(each_change(changed, out, days.name, days.replace), days.read)
 
 
 def stream_daily_query_kpis(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -79,25 +80,16 @@ def stream_sessions(
 
 
 def click_features_feed(searches: DataFrame, clicked: DataFrame, out: Folder) -> Feed:
-    """Keep each search's click features current, whichever of a search and its clicks comes first.
+    """Keep ``query_click_features`` current, whichever of a search and its clicks comes first.
 
-    All three facts merge by minimum or maximum, so both streams update one row per id and nothing waits in a join.
+    All three facts merge by minimum or maximum, so both streams update one row of state per id and nothing waits in a
+    join. Clicks stay in the state, and out of the table, until their search has come.
     """
-    features = UpsertTable(
-        out.location,
-        "click_features",
-        "event_id BIGINT, searched BOOLEAN, best_click_rank INT, has_click INT",
-        keys=["event_id"],
-        merge={"searched": F.max, "best_click_rank": F.min, "has_click": F.max},
-    )
-
-    def store(batch: DataFrame, batch_id: int) -> None:
-        features.upsert(clicks.click_summary(batch, F.max("searched").alias("searched")), batch_id)
-
+    features = TableSink(out, "query_click_features", ["event_id"], partitioning=BY_ID_BLOCK)
     events = searches.select("event_id", F.lit(True).alias("searched"))
     events = events.unionByName(clicked.select("event_id", "doc_id", "rank"), allowMissingColumns=True)
-    writer = each_batch(events, out, "click_features", store)
-    return Feed(writer, lambda: clicks.with_reciprocal_rank(features.read().where("searched").drop("searched")))
+    changed = clicks.click_summary(events, F.max("searched").alias("searched")).where("searched")
+    return Feed(each_change(clicks.with_reciprocal_rank(changed), out, features.name, features.replace), features.read)
 
 
 def stream_click_features(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -111,9 +103,9 @@ def outage_alerts_feed(records: DataFrame, history: DataFrame, out: Folder) -> F
     """Keep each hour's CTR beside the usual one of the scored ``history``. Late clicks withdraw an alert."""
     usual = out.maintained("usual_hourly_ctr", lambda: anomalies.usual_hourly_ctr(history))
     schema = "hour_start TIMESTAMP_NTZ, n_searches BIGINT, ctr DOUBLE, usual_ctr DOUBLE, alert BOOLEAN"
-    hours = UpsertTable(out.location, "hourly_alerts", schema, keys=["hour_start"])
+    hours = TableSink(out, "hourly_alerts", ["hour_start"], schema, by_week("hour_start"))
     changed = anomalies.outage_alerts(anomalies.hourly_ctr(clicks.scored_records(records)), usual.read())
-    return Feed(each_batch(changed, out, "hourly_alerts", hours.upsert), hours.read)
+    return Feed(each_change(changed, out, hours.name, hours.replace), hours.read)
 
 
 def stream_click_outage_alerts(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -124,20 +116,23 @@ def stream_click_outage_alerts(spark: SparkSession, source_dir: str, output_dir:
 
 
 def query_metrics_feed(records: DataFrame, history: DataFrame, out: Folder, min_count: int = MIN_QUERY_COUNT) -> Feed:
-    """Keep totals for every query text, starting from the scored ``history``, since any text may reach the report."""
-    schema = "query_norm STRING, n_counted BIGINT, n_clicked BIGINT, n_ranked BIGINT, rr_sum DOUBLE"
-    totals = UpsertTable(out.location, "query_totals", schema, ["query_norm"], dict.fromkeys(CLICK_TOTALS, F.sum))
+    """Keep the report ``per_query_all`` current, starting from the scored ``history``.
 
-    def per_text(scored: DataFrame) -> DataFrame:
-        return kpis.non_blank_queries(scored).groupBy("query_norm").agg(*kpis.click_totals())
-
-    def result() -> DataFrame:
-        frequent = totals.read().where(F.col("n_counted") >= min_count)
-        return frequent.select("query_norm", F.col("n_counted").alias("q_count"), *kpis.rates_from_totals())
-
-    totals.start_from(per_text(history))
-    scored = clicks.scored_records(records)
-    return Feed(each_batch(scored, out, "query_totals", lambda batch, i: totals.upsert(per_text(batch), i)), result)
+    Any text may reach the report, so the state has totals for all of them. It is seeded by ``starting_query_totals``,
+    which the stream reads as a second source, and so exactly once. The long tail of rare texts never reaches the table.
+    """
+    schema = "query_norm STRING, q_count BIGINT, ctr DOUBLE, mrr DOUBLE"
+    report = TableSink(out, "per_query_all", ["query_norm"], schema, by_hash("query_norm"), min_count=min_count)
+    of_history = kpis.non_blank_queries(history).groupBy("query_norm").agg(*kpis.click_totals())
+    starting = out.maintained("starting_query_totals", lambda: of_history)
+    seeds = out.spark.readStream.schema(of_history.schema).parquet(str(starting.location))
+
+    one_search = [F.lit(1), F.col("has_click"), F.col("rr").isNotNull().cast("int"), F.col("rr")]
+    searches = kpis.non_blank_queries(clicks.scored_records(records)).select("query_norm", *one_search)
+    totals = seeds.union(searches).groupBy("query_norm").agg(*[F.sum(name).alias(name) for name in CLICK_TOTALS])
+    frequent = totals.where(F.col("n_counted") >= min_count)
+    changed = frequent.select("query_norm", F.col("n_counted").alias("q_count"), *kpis.rates_from_totals())
+    return Feed(each_change(changed, out, report.name, report.replace), report.read)
 
 
 def stream_query_metrics(

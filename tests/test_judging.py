@@ -3,7 +3,6 @@
 import io
 import json
 import random
-import time
 import uuid
 from urllib.error import HTTPError
 
@@ -13,10 +12,13 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from searchlens.operators import judges, judging, reply_audits
+from searchlens.operators.live_judge import Call
 from searchlens.plans import judge_replies, judging_sql, review, verification, verification_sql
 from searchlens.plans import judging as jobs
+from searchlens.plans.call_log import JudgeCallFailed
 from searchlens.sources.endpoint import generate_endpoint
-from searchlens.sources.tables import Folder, Table
+from searchlens.sources.files import TemporaryFolder
+from searchlens.sources.tables import Folder
 from tests import brute_force
 from tests.awkward_tables import REPLIES
 from tests.support import (
@@ -132,7 +134,8 @@ def test_the_endpoint_gets_one_deterministic_json_request():
         seen.append((request.get_method(), request.full_url, json.loads(request.data), timeout))
         return io.BytesIO(b'{"done": true}')
 
-    assert generate_endpoint("http://judge.invalid/api/generate", "m", send=send)("hello") == ""
+    endpoint = generate_endpoint("http://judge.invalid/api/generate", send=send)
+    assert endpoint(Call("m", "v1", "claim", "hello", 1)) == (200, "")
     body = {
         "model": "m",
         "prompt": "hello",
@@ -144,20 +147,6 @@ def test_the_endpoint_gets_one_deterministic_json_request():
     assert seen == [("POST", "http://judge.invalid/api/generate", body, 180)]
 
 
-def test_no_more_calls_are_under_way_than_allowed(spark):
-    def ask(prompt):
-        began = time.time()
-        time.sleep(0.02)
-        return json.dumps([began, time.time()])
-
-    prompts = spark.range(0, 24, 1, 4).selectExpr("string(id) AS query_id", "'' AS prompt")
-    spans = [
-        json.loads(row.response) for row in judges.model_judge(ask, concurrency=2, pause_seconds=0)(prompts).collect()
-    ]
-    assert len(spans) == 24
-    assert max(sum(began <= moment < ended for began, ended in spans) for moment, _ in spans) <= 2
-
-
 @pytest.fixture
 def six_pools(spark, tmp_path):
     ids = [str(n) for n in range(6)]
@@ -183,11 +172,11 @@ def test_a_failed_call_stops_the_run_and_a_restart_asks_only_for_the_rest(spark,
 
     def run():
         return jobs.live_model_judge(
-            spark, six_pools, out, url="http://judge.invalid", model="m", calls_per_save=4, send=send
+            spark, six_pools, out, url="http://judge.invalid", model="m", wave_size=4, send=send
         )
 
     outage.write_text("on")
-    with pytest.raises(jobs.JudgeCallFailed, match="claim 3.*503"):
+    with pytest.raises(JudgeCallFailed, match="claim 3.*503"):
         run()
     assert 0 < len(list(answered.iterdir())) <= 3
     assert_same_rows([row[:6] for row in table_rows(out, "judge_picks")], OLD_PICKS)
@@ -210,12 +199,12 @@ def test_the_reply_audits_run_on_what_a_live_verification_has_logged(spark, six_
         return io.BytesIO(json.dumps({"response": json.dumps(answer)}).encode())
 
     def run(prompt_v):
-        options = {"url": "http://judge.invalid", "model": "m", "calls_per_save": 4, "send": send}
+        options = {"url": "http://judge.invalid", "model": "m", "wave_size": 4, "send": send}
         return jobs.live_model_judge(spark, six_pools, out, prompt_v=prompt_v, **options)
 
     with pytest.raises(ValueError, match="needs a template"):
         run("v9")
-    with stopping(monkeypatch, Table, "append_whole"), pytest.raises(Stop):
+    with stopping(monkeypatch, TemporaryFolder, "discard", lambda folder: "wave=" in folder.name), pytest.raises(Stop):
         run("v3")
     run("v3")
     prompts = [file.read_text() for file in asked.iterdir()]
@@ -233,7 +222,11 @@ def test_a_replayed_verification_matches_its_sql_and_leaves_its_tables(spark, re
     claims = verification.run_verification_judge(spark, folder, out)
     assert_matches_sql(claims.drop("prompt"), folder, verification_sql.VERIFIED_CLAIMS)
     n_claims, n_picks = claims.agg(F.count("*"), F.sum("n_picks")).first()
-    assert len(table_rows(out, "judge_replies")) == len(table_rows(out, "verdicts")) == n_claims
+    assert len(table_rows(out, "verdicts")) == n_claims
+    assert Folder(spark, out).read("judge_replies").count() == len(table_rows(folder, "judge_replies")) + n_claims
+    pending, still_pending = (judge_replies.pending_judge_work(spark, log)[judging.CLAIM] for log in (folder, out))
+    assert_same_rows(still_pending, pending)
+    assert pending.where("prompt_v = 'v3'").count() > 0
     assert len(table_rows(out, "judge_picks")) == len(table_rows(folder, "judge_picks")) + n_picks
     assert [row["prompt_v"] for row in report_rows(out, "prompt_agreement")] == ["v1", "v3"]
     assert report_rows(out, "missed_positives")
@@ -272,7 +265,7 @@ def test_a_sentence_is_visible_up_to_exactly_the_600th_code_point(spark, tmp_pat
 
 
 def test_a_judge_that_skips_prompts_does_not_replace_the_run(spark, six_pools, out):
-    with pytest.raises(jobs.JudgeCallFailed, match="skipped"):
+    with pytest.raises(JudgeCallFailed, match="skipped"):
         jobs.run_model_judge(spark, six_pools, out, "m", judge=lambda prompts: judges.stand_in_judge(prompts.limit(2)))
     assert_same_rows([row[:6] for row in table_rows(out, "judge_picks")], OLD_PICKS)
 

@@ -54,7 +54,7 @@ def test_a_copy_is_refreshed_or_appended_to_and_its_size_reported(spark, awkward
     housekeeping.copy_table(spark, awkward_dir, out, "qrels")
     with caplog.at_level(logging.INFO, "searchlens"):
         assert_same_rows(housekeeping.copy_table(spark, awkward_dir, out, "qrels", append=True), awkward["qrels"] * 2)
-    assert f"rows in qrels.parquet: {2 * len(awkward['qrels'])}" in caplog.messages
+    assert caplog.messages == [f"rows added to qrels.parquet: {len(awkward['qrels'])}"]
     assert_same_rows(housekeeping.copy_table(spark, awkward_dir, out, "qrels"), awkward["qrels"])
 
 

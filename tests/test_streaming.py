@@ -4,15 +4,17 @@ from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
-from pyspark.sql import functions as F
 
 from searchlens.plans import evaluation, log_reports, retrieval, retrieval_sql, review, review_sql
-from searchlens.sources.batch_tables import AppendTable, DailyTable, UpsertTable
-from searchlens.sources.tables import Folder
+from searchlens.sources.batch_tables import AppendTable, DailyTable
+from searchlens.sources.tables import Folder, Table, by_hash
 from searchlens.streaming import index_and_picks, index_and_picks_sql, search_log, search_log_sql
-from searchlens.streaming.feeds import arriving
+from searchlens.streaming.answers import answer_changes
+from searchlens.streaming.feeds import Feed, arriving, each_change
+from searchlens.streaming.sinks import TableSink
 from tests import brute_force
 from tests.support import (
+    Stop,
     assert_matches_sql,
     assert_same_rows,
     at,
@@ -34,12 +36,12 @@ STREAMS = [
         search_log.stream_click_features,
         ["search_events", "click_events"],
         search_log_sql.STREAM_CLICK_FEATURES,
-        "click_features",
+        "query_click_features",
     ),
     (search_log.stream_click_outage_alerts, ["query_log"], search_log_sql.STREAM_CLICK_OUTAGE_ALERTS, "hourly_alerts"),
-    (search_log.stream_query_metrics, ["query_log"], search_log_sql.STREAM_QUERY_METRICS, "query_totals"),
+    (search_log.stream_query_metrics, ["query_log"], search_log_sql.STREAM_QUERY_METRICS, "per_query_all"),
     (index_and_picks.stream_judge_picks, ["judge_replies"], index_and_picks_sql.STREAM_JUDGE_PICKS, "judge_picks"),
-    (index_and_picks.stream_index_terms, ["corpus_docs"], index_and_picks_sql.STREAM_INDEX_TERMS, "corpus_stats"),
+    (index_and_picks.stream_index_terms, ["corpus_docs"], index_and_picks_sql.STREAM_INDEX_TERMS, "term_totals"),
     (
         index_and_picks.stream_replies_to_review,
         ["judge_replies"],
@@ -65,13 +67,14 @@ def test_a_stream_stopped_before_its_commit_resumes_to_the_batch_answer(
         deliver(source, name, awkward[name][0::3])
         deliver(source, name, awkward[name][1::3])
 
-    def ends_second_batch(table, rows, batch_id):
+    def ends_second_batch(table, rows, batch_id, **_):
         return batch_id == 1 and table.name == last_table
 
     with (
         stopping(monkeypatch, AppendTable, "append", ends_second_batch, after=True),
         stopping(monkeypatch, DailyTable, "append", ends_second_batch, after=True),
-        stopping(monkeypatch, UpsertTable, "upsert", ends_second_batch, after=True),
+        stopping(monkeypatch, TableSink, "replace", ends_second_batch, after=True),
+        stopping(monkeypatch, TableSink, "add", ends_second_batch, after=True),
         pytest.raises(StreamingQueryException, match="stopped on purpose"),
     ):
         job(spark, source, out)
@@ -163,7 +166,7 @@ def test_a_growing_corpus_can_be_searched_in_mid_batch_and_is_evaluated_at_the_e
     index_and_picks.stream_index_terms(spark, source, out, stem=True)
     deliver(source, "corpus_docs", docs[1::2])
     with (
-        stopping(monkeypatch, UpsertTable, "upsert", lambda table, *_: table.name == "corpus_stats"),
+        stopping(monkeypatch, TableSink, "add"),
         pytest.raises(StreamingQueryException, match="stopped on purpose"),
     ):
         index_and_picks.stream_corpus_to_evaluation(spark, source, out)
@@ -191,27 +194,65 @@ def test_streamed_picks_are_reviewed_by_the_batch_jobs_as_they_are(spark, awkwar
     assert_matches_sql(review.export_missed_positives(spark, out), as_stored, review_sql.EXPORT_MISSED_POSITIVES)
 
 
-def test_compaction_bounds_what_is_read_and_survives_a_replay(spark, out):
-    schema = "key STRING, amount BIGINT, note STRING"
-    table = UpsertTable(Folder(spark, out).location, "totals", schema, ["key"], {"amount": F.sum}, merge_at_least=3)
-    table.start_from(frame(spark, schema, [("a", 100, "start"), ("b", 5, "start")]))
-    table.start_from(frame(spark, schema, [("a", 0, "a later start changes nothing")]))
-    for batch_id in (0, 1, 1, 2):
-        table.upsert(frame(spark, schema, [("a", 1, None if batch_id == 2 else f"batch {batch_id}")]), batch_id)
-    assert_same_rows(table.read(), [("a", 103, None), ("b", 5, "start")])
-    assert_same_rows(table.read(before=1), [("a", 101, "batch 0"), ("b", 5, "start")])
-    assert {Path(name).parent.name for name in table.read().inputFiles()} == {"batches=-1_1", "batches=2_2"}
+def test_keyed_state_withdraws_an_answer_only_for_a_later_one(spark, tmp_path, out):
+    def changes_after(*replies):
+        """The replies are made up for the test. Each call is a new start, so the state comes from the checkpoint."""
+        deliver(tmp_path, "judge_replies", [(n, claim, "m", "v1", *rest, at("06-01")) for n, claim, *rest in replies])
+        seen, tables = [], Folder(spark, out)
+        changes = answer_changes(arriving(Folder(spark, str(tmp_path)), "judge_replies", tables))
+        writer = each_change(changes, tables, "answers", lambda rows, _: seen.extend(row[2:] for row in rows_of(rows)))
+        return sorted(Feed(writer, lambda: seen).catch_up())
 
+    five, big = (5, "a", 200, "five"), 2**62 + 1
+    first = changes_after((3, "a", 200, "three"), five, five, (6, "a", 503, ""), (1, "b", 200, None))
+    assert first == [("a", 5, "five", False), ("b", 1, None, False)]
+    second = changes_after((4, "a", 200, "late"), five, (big, "b", 200, "new"), (9, "c", None, None))
+    assert second == [("b", 1, None, True), ("b", big, "new", False)]
 
-def test_small_batches_are_merged_with_each_other_and_not_with_a_large_table(spark, out):
-    schema = "key BIGINT, amount BIGINT"
-    table = UpsertTable(Folder(spark, out).location, "totals", schema, ["key"], {"amount": F.sum}, merge_at_least=3)
-    table.start_from(spark.range(50_000).selectExpr("id AS key", "1L AS amount"))
-    for batch_id in range(9):
-        table.upsert(frame(spark, schema, [(0, 1)]), batch_id)
-    folders = {Path(name).parent.name for name in table.read().inputFiles()}
-    assert "batches=-1_-1" in folders and len(folders) <= 3
-    assert_same_rows(table.read().where("key < 2"), [(0, 10), (1, 1)])
+
+def test_a_late_record_rewrites_only_its_own_month(spark, tmp_path, out):
+    def files(month):
+        return set(Path(out).glob(f"daily_query_kpis.parquet/month=2024-{month}-01/*.parquet"))
+
+    deliver(tmp_path, "query_log", [(n, "u", None, "q", "q", at(f"0{n}-02 10:00"), None) for n in (3, 4)])
+    search_log.stream_daily_query_kpis(spark, str(tmp_path), out)
+    march, april = files("03"), files("04")
+    deliver(tmp_path, "query_log", [(9, "u", None, "q", "q", at("03-02 11:00"), [("d", 2, True)])])
+    result = search_log.stream_daily_query_kpis(spark, str(tmp_path), out)
+    assert april and files("04") == april and not files("03") & march
+    assert_matches_sql(result, tmp_path, search_log_sql.STREAM_DAILY_QUERY_KPIS)
+    assert_same_rows(table_rows(out, "daily_query_kpis"), result)
+
+
+TOTALS = "key STRING, amount BIGINT"
+
+
+def totals_in(spark, out, **settings) -> TableSink:
+    return TableSink(Folder(spark, out), "totals", ["key"], TOTALS, by_hash("key"), **settings)
+
+
+@pytest.mark.parametrize("after", [False, True])
+def test_amounts_are_added_once_when_a_batch_stops_in_mid_overwrite_and_is_replayed(spark, out, monkeypatch, after):
+    totals, amounts = totals_in(spark, out), frame(spark, TOTALS, [("a", -1), (None, 1)])
+    totals.add(frame(spark, TOTALS, [("a", 100), ("b", 5)]), 0)
+    with stopping(monkeypatch, Table, "_swap", after=after), pytest.raises(Stop):
+        totals.add(amounts, 1)
+    with pytest.raises(RuntimeError, match="half written"):
+        totals.read()
+    for _ in range(2):
+        totals.add(amounts, 1)
+    assert_same_rows(totals.read(), [("a", 99), ("b", 5), (None, 1)])
+
+
+def test_a_sink_refuses_other_settings_a_lost_checkpoint_and_missed_batches(spark, out):
+    totals, amounts = totals_in(spark, out, limit=1), frame(spark, TOTALS, [("a", 1)])
+    totals.add(amounts, 0)
+    with pytest.raises(RuntimeError, match="lacks its stream's earlier batches"):
+        totals.add(amounts, 2)
+    with pytest.raises(ValueError, match="was begun with"):
+        totals_in(spark, out, limit=2)
+    with pytest.raises(RuntimeError, match="ahead of the stream's checkpoint"):
+        totals_in(spark, out, limit=1)
 
 
 def test_a_stream_that_lost_its_checkpoint_cannot_mix_with_its_old_batches(spark, out):
@@ -226,3 +267,5 @@ def test_a_stream_does_not_write_into_the_table_of_a_batch_job(spark, out):
     Folder(spark, out).write("numbers", spark.range(1))
     with pytest.raises(FileExistsError, match="did not write"):
         AppendTable(Folder(spark, out).location, "numbers", "id BIGINT")
+    with pytest.raises(FileExistsError, match="did not write"):
+        TableSink(Folder(spark, out), "numbers", ["id"], "id BIGINT", by_hash("id"))
