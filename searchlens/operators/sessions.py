@@ -7,6 +7,8 @@ share a session, and the calendar alone bounds a user's cells (48 a day at a 30-
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
@@ -25,11 +27,11 @@ def attributable(searches: DataFrame) -> DataFrame:
     return searches.where(F.col("user_id").isNotNull() & F.col("ts").isNotNull())
 
 
-def activity_cells(searches: DataFrame, gap_minutes: int, *measures: Column) -> DataFrame:
-    """Per user and cell: the ``first_ts`` and ``last_ts`` of its searches, and any further aggregates."""
+def activity_cells(searches: DataFrame, gap_minutes: int, *measures: Column, split_by: Sequence[str] = ()) -> DataFrame:
+    """Per user, cell and ``split_by`` value: the ``first_ts`` and ``last_ts`` of its searches, and any ``measures``."""
     if gap_minutes < 1:
         raise ValueError(f"the session gap must be at least one minute, not {gap_minutes}")
-    cells = searches.groupBy("user_id", time_cell("ts", gap_minutes).alias("cell"))
+    cells = searches.groupBy("user_id", time_cell("ts", gap_minutes).alias("cell"), *split_by)
     return cells.agg(F.min("ts").alias("first_ts"), F.max("ts").alias("last_ts"), *measures)
 
 

@@ -106,6 +106,24 @@ def running_sums(rows: DataFrame, group: Sequence[str], order: Order, **amounts:
     return by_group_size(rows, group, lambda part: part.withColumns(so_far(group, order)), across_ranges)
 
 
+def carry_forward(rows: DataFrame, group: Sequence[str], order: Order, column: str) -> DataFrame:
+    """Fill each null in ``column`` with the last value before it in its group, however large the group."""
+
+    def latest(partition: Sequence[str], by: Order) -> Column:
+        frame = Window.partitionBy(*partition).orderBy(*by).rowsBetween(Window.unboundedPreceding, 0)
+        return F.last(column, ignorenulls=True).over(frame)
+
+    def across_ranges(part: DataFrame) -> DataFrame:
+        ranged, pieces = _ranges_of_hot_groups(part, group, order), [*group, "_range"]
+        final = F.max_by(column, F.when(F.col(column).isNotNull(), F.col("_place"))).alias(column)
+        handed_on = F.last(column, ignorenulls=True).over(_earlier_ranges(group)).alias("_offset")
+        placed = _with_offsets(ranged, ranged.groupBy(*pieces).agg(final).select(*pieces, handed_on), group)
+        filled = placed.withColumn(column, F.coalesce(latest(pieces, ["_place"]), "_offset"))
+        return filled.drop("_range", "_place", "_offset")
+
+    return by_group_size(rows, group, lambda part: part.withColumn(column, latest(group, order)), across_ranges)
+
+
 def previous_in_hot_groups(rows: DataFrame, group: Sequence[str], order: Order, value: Column, name: str) -> DataFrame:
     """What ``lag(value)`` gives, without a window over the group: each row hands its value to the next number."""
     numbered = _number_ranges(_ranges_of_hot_groups(rows, group, order), group, "_number")
