@@ -36,16 +36,28 @@ def retrieval_hits(candidates: DataFrame, qrels: DataFrame, k: int = CUTOFF) ->
     )
 
 
+def hits_of_all_sources(candidates: DataFrame, qrels: DataFrame, k: int = CUTOFF) -> DataFrame:
+    """``retrieval_hits`` for each ``source`` of the candidates, also for the queries that it has no list for."""
+    hits = candidates.where(F.col("rank").between(1, k)).join(positive_pairs(qrels), PAIR).groupBy("source", "query_id")
+    hits = hits.agg(F.sum("n_labels").alias("n_rel_retrieved"), F.min("rank").alias("best_rank"))
+    due = for_each(positives_per_query(qrels), candidates.select("source"))
+    return due.join(hits, ["source", "query_id"], "left").fillna(0, ["n_rel_retrieved"])
+
+
 def eval_per_query(hits: DataFrame, k: int = CUTOFF) -> DataFrame:
     """Add recall and reciprocal rank to ``retrieval_hits``."""
     recall, reciprocal_rank = F.col("n_rel_retrieved") / F.col("n_rel"), F.zeroifnull(1.0 / F.col("best_rank"))
     return hits.withColumns({f"recall_at_{k}": recall, f"mrr_at_{k}": reciprocal_rank})
 
 
-def eval_summary(per_query: DataFrame, k: int = CUTOFF) -> DataFrame:
-    """One row: the unweighted means of ``eval_per_query`` and the number of queries."""
-    means = [F.avg(metric).alias(f"avg_{metric}") for metric in (f"recall_at_{k}", f"mrr_at_{k}")]
-    return per_query.agg(*means, F.count("*").alias("n_queries"))
+def mean_scores(k: int = CUTOFF) -> list[Column]:
+    """Aggregates over ``eval_per_query``, one vote per query."""
+    return [F.avg(metric).alias(f"avg_{metric}") for metric in (f"recall_at_{k}", f"mrr_at_{k}")]
+
+
+def eval_summary(per_query: DataFrame, k: int = CUTOFF, *per: str) -> DataFrame:
+    """The unweighted means of ``eval_per_query`` and the number of queries: one row, or one ``per`` group."""
+    return per_query.groupBy(*per).agg(*mean_scores(k), F.count("*").alias("n_queries"))
 
 
 def _hit_scores(

@@ -47,9 +47,9 @@ def click_rates() -> list[Column]:
 CLICK_TOTALS = ("n_counted", "n_clicked", "n_ranked", "rr_sum")
 
 
-def click_totals() -> list[Column]:
-    """Aggregates over the non-blank ones among scored searches, in a form that can be added up later."""
-    counted = has_text("query_norm")
+def click_totals(counted: Column | None = None) -> list[Column]:
+    """Aggregates that can be added up later, over the ``counted`` scored searches, by default the non-blank ones."""
+    counted = has_text("query_norm") if counted is None else counted
     rr = F.when(counted, F.col("rr"))
     totals = [F.count_if(counted), F.count_if(counted & (F.col("has_click") == 1)), F.count(rr), F.sum(rr)]
     return [value.alias(name) for value, name in zip(totals, CLICK_TOTALS)]

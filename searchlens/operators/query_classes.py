@@ -5,10 +5,18 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from searchlens.functions.clock import week_start
 from searchlens.functions.text import looks_like_url
 from searchlens.operators.clicks import with_clicks
 from searchlens.operators.joins import for_each, salted_lookup
-from searchlens.operators.kpis import by_day, click_rates
+from searchlens.operators.kpis import (
+    CLICK_TOTALS,
+    by_day,
+    click_rates,
+    click_totals,
+    non_blank_queries,
+    rates_from_totals,
+)
 from searchlens.operators.windows import whole_report
 from searchlens.sources.scratch import materialize
 
@@ -52,6 +60,32 @@ def kpis_by_query_class(searches: DataFrame, clicks: DataFrame, labels: DataFram
     return _with_shares(_class_days(searches, clicks, labels)).select(*_DAY_AND_CLASS, "queries", "share", "ctr", "mrr")
 
 
+def kpi_rollup(searches: DataFrame, clicks: DataFrame, labels: DataFrame) -> DataFrame:
+    """Volume, exact users, CTR and MRR of the non-blank searches per day, week and overall, by class and for all.
+
+    The log is read once and reduced to a row per user, day and class, and only those rows are expanded into the six
+    grouping sets. The grouping id tells the null day of undated searches from the null of a subtotal.
+    """
+    scored = with_clicks(with_query_class(non_blank_queries(searches), labels), clicks)
+    user_days = scored.groupBy(F.to_date("ts").alias("day"), "query_class", "user_id").agg(*click_totals(F.lit(True)))
+    sets = [[*period, *classes] for period in (["day"], ["week"], []) for classes in (["query_class"], [])]
+    cells = user_days.withColumn("week", week_start("day")).groupingSets(sets, "day", "week", "query_class")
+    cells = cells.agg(
+        F.grouping_id().alias("summed_over"),
+        F.count_distinct("user_id").alias("n_users"),
+        *[F.sum(name).alias(name) for name in CLICK_TOTALS],
+    )
+    keeps_day, keeps_week = (F.getbit("summed_over", F.lit(bit)) == 0 for bit in (2, 1))
+    return cells.where(F.col("n_counted") > 0).select(
+        F.when(keeps_day, "day").when(keeps_week, "week").otherwise("all").alias("level"),
+        F.coalesce("day", "week").alias("period_start"),
+        "query_class",
+        F.col("n_counted").alias("queries"),
+        "n_users",
+        *rates_from_totals(),
+    )
+
+
 def ctr_change_attribution(searches: DataFrame, clicks: DataFrame, labels: DataFrame) -> DataFrame:
     """Split each day's deviation from the overall CTR into a mix effect and a rate effect per class.
 

@@ -94,14 +94,19 @@ HEAVY_USER_IMPACT = f"""
            (SELECT avg(u.ctr) FROM users u WHERE u.day = m.day) AS ctr_per_user
     FROM marked m GROUP BY day"""
 
-_CLASSIFIED = rf"""(
-    SELECT day, clicked, rr,
-           CASE WHEN regexp_full_match(trim(query_norm, ' '), '[^ ]*\.[A-Za-z]{{2}}[^ ]*') THEN 'url'
-                ELSE coalesce(l.query_class, 'other') END AS query_class
-    FROM {DATED} LEFT JOIN (
-        SELECT query_norm, query_class FROM query_labels GROUP BY query_norm, query_class
-        QUALIFY row_number() OVER (PARTITION BY query_norm ORDER BY count(*) DESC, query_class) = 1
-    ) l USING (query_norm))"""
+
+def classified(searches: str) -> str:
+    """The search rows with their ``query_class``."""
+    return rf"""(
+        SELECT s.*, CASE WHEN regexp_full_match(trim(query_norm, ' '), '[^ ]*\.[A-Za-z]{{2}}[^ ]*') THEN 'url'
+                         ELSE coalesce(l.query_class, 'other') END AS query_class
+        FROM {searches} s LEFT JOIN (
+            SELECT query_norm, query_class FROM query_labels GROUP BY query_norm, query_class
+            QUALIFY row_number() OVER (PARTITION BY query_norm ORDER BY count(*) DESC, query_class) = 1
+        ) l USING (query_norm))"""
+
+
+_CLASSIFIED = classified(DATED)
 
 KPIS_BY_QUERY_CLASS = f"""
     SELECT day, query_class, count(*) AS queries, count(*) / sum(count(*)) OVER (PARTITION BY day) AS share,
