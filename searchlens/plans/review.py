@@ -28,10 +28,15 @@ def judge_agreement(spark: SparkSession, source_dir: str) -> DataFrame:
     return review.judge_agreement(*Folder(spark, source_dir).read_all("judge_picks", "qrels", "judge_pools"))
 
 
+def read_disputes(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The pooled documents on which a run and the humans disagree, with their texts."""
+    pools, queries, docs = Folder(spark, source_dir).read_all("judge_pools", "eval_queries", "corpus_docs")
+    return review.disagreement_queue(judge_outcomes(spark, source_dir), queries, narrowed(docs, pools, "doc_id"))
+
+
 def disagreement_queue(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
     """Publish the pooled documents on which a run and the humans disagree, with their texts, for a second look."""
-    pools, queries, docs = Folder(spark, source_dir).read_all("judge_pools", "eval_queries", "corpus_docs")
-    queue = review.disagreement_queue(judge_outcomes(spark, source_dir), queries, narrowed(docs, pools, "doc_id"))
+    queue = read_disputes(spark, source_dir)
     return Folder(spark, output_dir).publish("disagreement_queue", queue, [*RUN, *numeric_id_order("query_id"), "slot"])
 
 
