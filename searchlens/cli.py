@@ -13,9 +13,12 @@ from types import ModuleType
 from pyspark.sql import DataFrame, SparkSession
 
 from searchlens.plans import (
+    adjudication,
     collection,
+    dashboards,
     evaluation,
     housekeeping,
+    journeys,
     judge_replies,
     judging,
     learning,
@@ -42,6 +45,7 @@ _JOB_MODULES = (
     log_reports,
     report_store,
     log_diagnostics,
+    journeys,
     log_estimates,
     collection,
     retrieval,
@@ -51,6 +55,8 @@ _JOB_MODULES = (
     verification,
     judge_replies,
     review,
+    adjudication,
+    dashboards,
     learning,
     housekeeping,
     search_log,
