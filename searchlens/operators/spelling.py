@@ -1,64 +1,106 @@
 """Spelling fixes for queries: the popular text that is one insertion, deletion, replacement or swap away.
 
-A fix is cut into a few windows that overlap by one character. One edit lies inside one of them, so the misspelt text
-starts and ends with what surrounds that window. Texts meet on those surroundings, with a bounded number of keys
-whatever their length, and only the pairs that meet are compared.
+No pairs of texts are made. A fix is cut into a few windows that overlap by one character. One edit lies inside one of
+them, so the misspelt text starts and ends with what surrounds that window. Texts that share those surroundings are
+reduced to what is inside, and cut again, until only a few characters are left. Every edit of these can be spelt out as
+a pattern, and texts with a common pattern are one edit apart. Sorting them by click-through rate shows each its fix.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from searchlens.operators.joins import broadcast_if_small, lookup
+from searchlens.operators.joins import broadcast_if_small, lookup, stack
 from searchlens.operators.kpis import MIN_QUERY_COUNT, per_query_metrics
-from searchlens.sources.scratch import materialize
+from searchlens.operators.skew import Step
+from searchlens.sources.scratch import Workspace, materialize
 
 _WINDOWS = 8
+_SPELT_OUT_LENGTH = 16
+_TEXT = ["text_id", "q_count", "ctr"]
 
 
-def _with_keys(texts: DataFrame, text: str, fix_length: Column) -> DataFrame:
-    """One row per window of a fix of that length, with the ``key`` of the text's two ends outside the window."""
-    size, start = F.col("fix_length"), F.col("start")
+def _windows(rows: DataFrame) -> DataFrame:
+    """Cut each ``rest`` as a fix of that ``size`` is cut: one row per window, with what surrounds it in the ``key``."""
+    rest, size, start = F.col("rest"), F.col("size"), F.col("start")
     step = F.ceil(size / _WINDOWS).cast("int")
-    windows = texts.withColumn("fix_length", fix_length).where(size > 0)
-    windows = windows.withColumn("start", F.explode(F.sequence(F.lit(0), size - 1, step)))
-    key = F.xxhash64(size, start, F.left(F.col(text), start), F.right(F.col(text), size - start - step - 1))
-    return windows.withColumn("key", key).drop(text, "fix_length", "start")
+    n_after = F.greatest(size - start - step - 1, F.lit(0))
+    return rows.withColumn("start", F.explode(F.sequence(F.lit(0), size - 1, step))).select(
+        *_TEXT,
+        F.xxhash64("key", size, start, F.left(rest, start), F.right(rest, n_after)).alias("key"),
+        F.substr(rest, start + 1, F.length(rest) - start - n_after).alias("rest"),
+        (size - start - n_after).alias("size"),
+    )
 
 
-def _one_edit_apart(pairs: DataFrame) -> DataFrame:
-    """The pairs of different texts whose remainders, from their first difference on, show exactly one edit."""
-    letters = [F.regexp_extract_all(name, F.lit("(?s)."), 0) for name in ("query_norm", "fix")]
-    first_difference = F.array_position(F.zip_with(*letters, lambda a, b: a.eqNullSafe(b)), False).cast("int")
-    place = F.col("place")
+def _narrowed(typed: DataFrame, meant: DataFrame, store: Step) -> DataFrame:
+    """The short windows in which a typed text may differ from a better fix, for both sides, told by ``is_fix``."""
+    short, is_short = [], F.col("size") <= _SPELT_OUT_LENGTH
+    while not short or not typed.isEmpty():
+        meant = _windows(meant)
+        best = store(meant.groupBy("key").agg(F.max("q_count").alias("top_count"), F.max("ctr").alias("top_ctr")))
+        may_gain = (F.col("top_count") > F.col("q_count")) & (F.col("top_ctr") > F.col("ctr"))
+        typed = store(lookup(_windows(typed), broadcast_if_small(best), "key", "inner").where(may_gain)[meant.columns])
+        meant = store(lookup(meant, typed.select("key").distinct(), "key", "left_semi"))
+        short += [rows.where(is_short).withColumn("is_fix", F.lit(rows is meant)) for rows in (typed, meant)]
+        typed, meant = typed.where(~is_short), meant.where(~is_short)
+    return stack(short)
 
-    def equal_after(typed: int, meant: int) -> Column:
-        return F.substr("query_norm", place + typed) == F.substr("fix", place + meant)
 
-    swapped = equal_after(2, 2) & (F.substring("query_norm", place, 2) == F.reverse(F.substring("fix", place, 2)))
-    placed = pairs.withColumn("place", first_difference)
-    return placed.where(equal_after(0, 1) | equal_after(1, 0) | equal_after(1, 1) | swapped).drop("place")
+def _patterns() -> Column:
+    """What a window's fix must look like: these ``letters``, with any one more at ``hole`` unless that is -1."""
+    rest, size = F.col("rest"), F.col("size")
+
+    def without(place: Column) -> Column:
+        return F.concat(F.left(rest, place), F.substr(rest, place + 2))
+
+    def swapped(place: Column) -> Column:
+        return F.overlay(rest, F.reverse(F.substr(rest, place + 1, F.lit(2))), place + 1)
+
+    def pattern(letters: Column, hole: Column | None = None) -> Column:
+        return F.struct(letters.alias("letters"), (F.lit(-1) if hole is None else hole).alias("hole"))
+
+    def at(place: Column) -> Column:
+        return (
+            F.when(F.col("is_fix"), F.array(pattern(without(place), place), pattern(rest)))
+            .when(F.length(rest) < size, F.array(pattern(rest, place)))
+            .when(F.length(rest) > size, F.array(pattern(without(place))))
+            .otherwise(F.array(pattern(without(place), place), pattern(swapped(place))))
+        )
+
+    return F.array_distinct(F.flatten(F.transform(F.sequence(F.lit(0), F.greatest(F.length(rest), size) - 1), at)))
+
+
+def _best_per_pattern(windows: DataFrame) -> DataFrame:
+    """For each ``text_id`` and each of its patterns, the ``fix_id`` of the most searched fix with a higher CTR.
+
+    The texts of one pattern differ in a single character, so the alphabet bounds their number.
+    """
+    by_rate = Window.partitionBy("key", "letters", "hole").orderBy(F.desc("ctr"), "is_fix")
+    offer = F.when(F.col("is_fix"), F.struct(-F.col("q_count"), "rest", "text_id"))
+    fix_id = F.min(offer).over(by_rate.rowsBetween(Window.unboundedPreceding, 0))["text_id"]
+    offered = windows.select("*", F.inline(_patterns())).withColumn("fix_id", fix_id)
+    return offered.where(~F.col("is_fix") & F.col("fix_id").isNotNull()).select("text_id", "fix_id").distinct()
 
 
 def suggest_fixes(scored: DataFrame, min_count: int = MIN_QUERY_COUNT) -> DataFrame:
     """Per text, exactly as stored: the most searched ``fix`` one edit away, and the clicks that correcting would gain.
 
     A fix has ``min_count`` searches or more, and both more searches and a higher CTR than the text. The first by code
-    point wins a tie.
+    point wins a tie. Texts may have any length.
     """
-    texts = per_query_metrics(scored, 1).drop("mrr")
-    texts = materialize(texts.withColumn("text_id", F.monotonically_increasing_id()))
-    fixes = texts.where(F.col("q_count") >= min_count).toDF("fix", "fix_count", "fix_ctr", "fix_id")
-
-    length = F.length("query_norm")
-    typed = _with_keys(texts, "query_norm", F.explode(F.sequence(length - 1, length + 1)))
-    meant = broadcast_if_small(materialize(_with_keys(fixes, "fix", F.length("fix"))))
-    better = (F.col("fix_count") > F.col("q_count")) & (F.col("fix_ctr") > F.col("ctr"))
-    candidates = typed.join(meant, "key").where(better).select("text_id", "fix_id").distinct()
-
-    pairs = _one_edit_apart(lookup(lookup(candidates, texts, "text_id", "inner"), fixes, "fix_id", "inner"))
-    best = F.min(F.struct(-F.col("fix_count"), "fix", "fix_count", "fix_ctr")).alias("best")
-    chosen = pairs.groupBy("query_norm", "q_count", "ctr").agg(best)
-    chosen = chosen.select("query_norm", "q_count", "ctr", "best.fix", "best.fix_count", "best.fix_ctr")
-    return chosen.withColumn("gained_clicks", F.col("q_count") * (F.col("fix_ctr") - F.col("ctr")))
+    with Workspace(scored.sparkSession) as work:
+        texts = per_query_metrics(scored, 1).drop("mrr")
+        texts = work.materialize(texts.withColumn("text_id", F.monotonically_increasing_id()))
+        popular, length = F.col("q_count") >= min_count, F.length("rest")
+        whole = texts.select(*_TEXT, F.lit(0).alias("key"), F.col("query_norm").alias("rest"))
+        typed = whole.withColumn("size", F.explode(F.sequence(F.greatest(length - 1, F.lit(1)), length + 1)))
+        offers = _best_per_pattern(_narrowed(typed, whole.where(popular).withColumn("size", length), work.materialize))
+
+        fixes = texts.where(popular).toDF("fix", "fix_count", "fix_ctr", "fix_id")
+        offers = lookup(lookup(offers, texts, "text_id", "inner"), fixes, "fix_id", "inner")
+        best = F.min(F.struct(-F.col("fix_count"), "fix", "fix_count", "fix_ctr")).alias("best")
+        chosen = offers.where(F.col("fix_count") > F.col("q_count")).groupBy("query_norm", "q_count", "ctr").agg(best)
+        chosen = chosen.select("query_norm", "q_count", "ctr", "best.fix", "best.fix_count", "best.fix_ctr")
+        return materialize(chosen.withColumn("gained_clicks", F.col("q_count") * (F.col("fix_ctr") - F.col("ctr"))))
