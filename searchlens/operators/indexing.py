@@ -120,21 +120,40 @@ def postings_of(
     return lookup(counted(occurrences), terms, "term", "inner")
 
 
-def in_term_order(postings: DataFrame) -> DataFrame:
-    """Sort postings into ranges, so that a search for few terms skips nearly all of them. Common terms are split."""
-    return postings.repartitionByRange("term", "doc_id").sortWithinPartitions("term", "doc_id")
+def _counted_tokens(tokenized: DataFrame) -> DataFrame:
+    """One row per document and distinct ``token``, with its ``n`` occurrences, counted within the document's row."""
+    ordered, starts = F.col("ordered"), F.col("starts")
+    changes = F.transform(ordered, lambda token, place: F.when(~token.eqNullSafe(F.get(ordered, place - 1)), place))
 
+    def run(start: Column, number: Column) -> Column:
+        return F.struct(ordered[start].alias("token"), (F.coalesce(F.get(starts, number + 1), "dl") - start).alias("n"))
 
-def _keep_postings(name: str, rows: DataFrame) -> DataFrame:
-    return materialize(rows) if name == "postings" else rows
+    runs = tokenized.withColumn("ordered", F.sort_array("tokens")).withColumn("starts", F.array_compact(changes))
+    return runs.select("doc_id", "dl", F.inline(F.transform(starts, run)))
 
 
-def index_tokenized(
-    tokenized: DataFrame, analyzer: Analyzer, only_for: DataFrame | None = None, keep: Keeper = _keep_postings
-) -> TextIndex:
+def postings_in_term_order(tokenized: DataFrame, stem: bool, store: Step = materialize) -> DataFrame:
+    """All postings in sorted ranges, so that a search for few terms skips nearly all of them. Common terms are split.
+
+    The shuffle into ranges is the only one: it also brings together a document's tokens that have one stem.
+    """
+    counted = _counted_tokens(tokenized)
+    counted = _with_stems(counted, store) if stem else counted.withColumnRenamed("token", "term")
+    ranges = counted.select("term", "doc_id", "dl", "n").repartitionByRange("term", "doc_id")
+    postings = ranges.groupBy("term", "doc_id", "dl").agg(F.sum("n").alias("tf"))
+    return postings.select("term", "doc_id", "tf", "dl").sortWithinPartitions("term", "doc_id")
+
+
+def index_tokenized(tokenized: DataFrame, analyzer: Analyzer, only_for: DataFrame | None = None) -> TextIndex:
     """Index the result of ``tokenize_corpus``. See ``build_text_index``."""
     wanted = None if only_for is None else terms_of_queries(only_for, analyzer)
-    postings = keep("postings", postings_of(tokenized, analyzer.stem, wanted))
+    return complete_index(materialize(postings_of(tokenized, analyzer.stem, wanted)), tokenized, analyzer)
+
+
+def complete_index(
+    postings: DataFrame, tokenized: DataFrame, analyzer: Analyzer, keep: Keeper = lambda name, rows: rows
+) -> TextIndex:
+    """Add the other three tables to the stored postings of a tokenized corpus."""
     terms = keep("terms", postings.groupBy("term").agg(F.count("*").alias("df")))
     lengths = keep("lengths", tokenized.select("doc_id", "dl"))
     stats = keep("stats", lengths.agg(F.count("*").alias("n_docs"), F.avg("dl").alias("avgdl")))

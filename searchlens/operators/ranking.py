@@ -14,17 +14,17 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from searchlens.functions.stats import array_total, bytes_in_memory, total
-from searchlens.operators.joins import MAX_BROADCAST_BYTES, lookup, stack
+from searchlens.operators.joins import MAX_BROADCAST_BYTES, is_small, lookup, stack
 from searchlens.operators.labels import PAIR
 from searchlens.operators.skew import spread
-from searchlens.operators.windows import running_sums, top_per_group
+from searchlens.operators.windows import number_per_group, running_sums, top_per_group
 from searchlens.sources.scratch import materialize
 
 # Scores are compared to nine decimals, so that the order in which a sum is taken cannot break a tie.
 _SCORE_SCALE = 1e9
 _TIE_MARGIN = 2 / _SCORE_SCALE
-# Up to this many pairs of one ranking are placed by comparing each entry with all of them, and more by sorting.
-_MAX_RUNGS = 64
+# An entry finds its place among a ranking's pairs one digit at a time, by comparing itself with fewer than this many.
+_LADDER_BASE = 32
 
 
 @dataclass(frozen=True)
@@ -77,15 +77,25 @@ def _add_terms(scored: DataFrame, asked: DataFrame, weights: DataFrame, columns:
 def _merge_between(entries: DataFrame, probes: DataFrame, key: str) -> DataFrame:
     """Reduce rankings to what tells the places of their ``probes``: one entry, with the summed ``amount``, per gap.
 
-    In a ranking with very many probes, only the entries behind all of them are merged.
+    An entry's gap is the number of probes that it has passed. That is found digit by digit in *ladders* of bounded
+    size, each with evenly spaced probes from one step of the ladder above. So no entry is stored or sorted, however
+    many probes a ranking has.
     """
     place = F.struct((-F.rint(F.col("score") * _SCORE_SCALE)).alias("loss"), "doc_id")
-    last_ones = top_per_group(probes.select(key, place.alias("place")), [key], [F.desc("place")], _MAX_RUNGS + 1)
-    ladders = last_ones.groupBy(key).agg(F.collect_list("place").alias("rungs"), F.max("place").alias("last"))
-    n_passed = F.size(F.filter("rungs", lambda rung: rung <= F.col("place")))
-    too_many = F.size("rungs") > _MAX_RUNGS
-    gap = [F.when(~too_many, n_passed), F.when(too_many & (F.col("place") < F.col("last")), F.col("place"))]
-    gaps = lookup(entries.withColumn("place", place), ladders, key).groupBy(key, *gap)
+    rungs = materialize(probes.select(key, place.loss.alias("loss"), "doc_id").distinct())
+    rungs = materialize(number_per_group(rungs, [key], ["loss", "doc_id"], "number"))
+    most, fits, number = rungs.agg(F.max("number")).first()[0] or 0, is_small(rungs), F.col("number")
+    spacings = [_LADDER_BASE**digit for digit in range(most.bit_length()) if _LADDER_BASE**digit <= most]
+
+    entries = entries.withColumns({"place": place, "gap": F.lit(0).cast("long")})
+    for spacing in reversed(spacings):
+        wider = spacing * _LADDER_BASE
+        spaced = rungs.where((number % spacing == 0) & (number % wider != 0)).withColumn("gap", F.floor(number / wider))
+        ladders = spaced.groupBy(key, "gap").agg(F.collect_list(F.struct("loss", "doc_id")).alias("rungs"))
+        n_passed = F.zeroifnull(F.array_size(F.filter("rungs", lambda rung: rung <= F.col("place"))))
+        entries = lookup(entries, F.broadcast(ladders) if fits else ladders, [key, "gap"])
+        entries = entries.withColumn("gap", F.col("gap") * _LADDER_BASE + n_passed).drop("rungs")
+    gaps = entries.groupBy(key, "gap")
     merged = gaps.agg(F.min(F.struct("score", "doc_id")).alias("one"), F.sum("amount").alias("amount"))
     return merged.select(key, "one.*", "amount")
 

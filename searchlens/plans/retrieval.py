@@ -43,12 +43,12 @@ def save_index(docs: DataFrame, out: Folder, analyzer: Analyzer = Analyzer()) ->
         out.write("index_stats", no_rows(out.spark, "n_docs BIGINT"))
 
     def keep(name: str, rows: DataFrame) -> DataFrame:
-        if name == "postings":
-            rows = indexing.in_term_order(rows)
         return out.write(f"index_{name}", _with_settings(rows, analyzer) if name == "stats" else rows)
 
     with Workspace(out.spark) as work:
-        return indexing.index_tokenized(work.materialize(indexing.with_tokens(docs, analyzer)), analyzer, keep=keep)
+        tokenized = work.materialize(indexing.with_tokens(docs, analyzer))
+        postings = keep("postings", indexing.postings_in_term_order(tokenized, analyzer.stem, work.materialize))
+        return indexing.complete_index(postings, tokenized, analyzer, keep)
 
 
 def load_index(folder: Folder) -> TextIndex:

@@ -168,6 +168,17 @@ def test_stemming_shuffles_no_occurrences(spark, awkward, hot_groups, monkeypatc
     assert_same_rows(indexing.postings_of(tokenized, True, wanted), [row for row in expected if row[0] == "grow"])
 
 
+@pytest.mark.parametrize("stem", [True, False])
+def test_postings_reach_term_order_in_one_shuffle(spark, awkward, hot_groups, stem):
+    tokenized = indexing.tokenize_corpus(frame(spark, "docs", awkward["corpus_docs"]), Analyzer(stem))
+    postings = indexing.postings_in_term_order(tokenized, stem)
+    bags = {doc_id: Counter(brute_force.tokens(*fields, stemmed=stem)) for doc_id, *fields in awkward["corpus_docs"]}
+    expected = [(term, doc_id, tf, bag.total()) for doc_id, bag in bags.items() for term, tf in bag.items()]
+    assert rows_of(postings) == sorted(expected)
+    plan = executed_plan(postings)
+    assert plan.count("Exchange rangepartitioning") == plan.count("sort_array") == 1 and "hashpartitioning" not in plan
+
+
 def test_postings_are_stored_in_term_order_and_a_search_names_its_terms_in_the_scan(
     spark, awkward_dir, tmp_path, out, hot_groups
 ):
@@ -200,6 +211,20 @@ def test_standings_store_no_table_of_all_pairs_and_take_any_number_of_positives(
     assert max(table.count() for table in stored) < len(ranks) / 4
 
 
+def test_a_ranking_with_many_positives_is_counted_between_them_and_never_stored(spark, monkeypatch, either_path):
+    # Runs of seven documents tie, so that ids decide as well as scores.
+    ids, weight = "format_string('%05d', id) AS doc_id", "cast(9000 - id div 7 AS DOUBLE) AS weight"
+    weights = spark.range(30_000).selectExpr("'common' AS term", ids, "30000 AS df", weight)
+    asked = frame(spark, "query_id STRING, term STRING, df BIGINT, boost DOUBLE", [("q", "common", 30_000, 1.0)])
+    places = range(19, 30_000, 20)
+    stored, materialize = [], ranking.materialize
+    monkeypatch.setattr(ranking, "materialize", lambda rows: stored.append(materialize(rows)) or stored[-1])
+    pairs = frame(spark, "query_id STRING, doc_id STRING", [("q", f"{n:05}") for n in places])
+    standings = Ranker(asked, weights, Tuning(), 0).standings(pairs)
+    assert_same_rows(standings, [("q", f"{n:05}", n + 1, 30_000) for n in places])
+    assert max(table.count() for table in stored) <= len(places) + 1
+
+
 @pytest.mark.parametrize("way", ["all pairs", "pruned, sharded"])
 def test_feedback_gives_the_exact_lists_also_with_common_terms(zipf, way):
     docs, queries, index, query_rows = zipf
