@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from searchlens.functions.clock import week_start
 from searchlens.functions.text import has_text
 from searchlens.operators.clicks import click_summary, clicks_of, latest_deliveries, with_reciprocal_rank
 from searchlens.operators.joins import salted_lookup
@@ -113,6 +114,17 @@ def per_query_metrics(scored: DataFrame, min_count: int = MIN_QUERY_COUNT) -> Da
     return queries.where(F.col("q_count") >= min_count)
 
 
+def weekly_query_totals(scored: DataFrame) -> DataFrame:
+    """The ``CLICK_TOTALS`` of every query text in the week from each ``monday``. Undated searches form a null week."""
+    return non_blank_queries(scored).groupBy("query_norm", week_start("ts").alias("monday")).agg(*click_totals())
+
+
+def per_query_from_totals(totals: DataFrame, min_count: int = MIN_QUERY_COUNT) -> DataFrame:
+    """``per_query_metrics`` from one row of ``CLICK_TOTALS`` per text."""
+    frequent = totals.where(F.col("n_counted") >= min_count)
+    return frequent.select("query_norm", F.col("n_counted").alias("q_count"), *rates_from_totals())
+
+
 def top_bad_queries(per_query: DataFrame, n: int = 50) -> DataFrame:
     """The ``n`` queries with the lowest CTR, the busier one first on a tie, with their ``position``."""
     worst_first = [F.asc("ctr"), F.desc("q_count"), F.asc("query_norm")]

@@ -12,9 +12,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from searchlens.functions.clock import minutes, time_cell
+from searchlens.functions.clock import minutes, time_cell, week_start
 from searchlens.operators.clicks import click_scorer
-from searchlens.operators.joins import lookup, salted_lookup
+from searchlens.operators.joins import broadcast_if_small, lookup, salted_lookup
 from searchlens.operators.skew import by_group_size
 from searchlens.operators.windows import number_per_group
 from searchlens.sources.scratch import materialize
@@ -143,6 +143,37 @@ def sessionize(searches: DataFrame, gap_minutes: int = GAP_MINUTES, n_earlier: C
     return _name_sessions(numbered.withColumn("session_no", F.col("session_no") + n_earlier))
 
 
+def weekly_activity(sessionized: DataFrame) -> DataFrame:
+    """Per user and week: the first and last time and session number. Undated searches form a week without times."""
+    number = F.col("sess_num").cast("long")
+    times = [F.min("ts").alias("first_ts"), F.max("ts").alias("last_ts")]
+    numbers = [F.min(number).alias("first_session"), F.max(number).alias("last_session")]
+    return sessionized.groupBy("user_id", week_start("ts").alias("week")).agg(*times, *numbers).drop("week")
+
+
+def affected_sessions(activity: DataFrame, touched: DataFrame, gap_minutes: int = GAP_MINUTES) -> DataFrame:
+    """From the ``weekly_activity`` alone, per user: which sessions may change through the ``touched`` searches.
+
+    They are those after the first ``n_settled``, up to number ``last_affected``. A search that ``is_new`` can renumber
+    all later sessions, and joins the last one if it is undated. One with other clicks changes only its own.
+    """
+    undated, until = F.bool_or(F.col("ts").isNull()), F.col("until")
+    reach = touched.groupBy("user_id").agg(
+        (F.min("ts") - minutes(gap_minutes)).alias("since"),
+        F.when(~undated & ~F.bool_or("is_new"), F.max("ts")).alias("until"),
+        undated.cast("int").alias("n_reopened"),
+    )
+    reach = materialize(reach)
+    within_reach = F.col("last_ts").isNull() | (F.col("last_ts") >= F.col("since"))
+    before_reach = F.min(F.when(within_reach, F.col("first_session") - 1))
+    bounds = lookup(activity, broadcast_if_small(reach), "user_id", "inner").groupBy("user_id")
+    bounds = bounds.agg(
+        F.least(before_reach, F.max(F.col("last_session") - F.col("n_reopened"))).alias("n_settled"),
+        F.max(F.when(F.col("first_ts") <= until, F.col("last_session"))).alias("last_affected"),
+    )
+    return lookup(reach.select("user_id"), bounds, "user_id").fillna({"n_settled": 0, "last_affected": 2**63 - 1})
+
+
 def describe_sessions(scored_sessions: DataFrame) -> DataFrame:
     """Per session of sessionized, scored searches: its sizes, its flags and its start. Blank queries count."""
     n_distinct = F.count_distinct("query_norm")

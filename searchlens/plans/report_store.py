@@ -1,21 +1,72 @@
-"""A folder that keeps the log, its sessions, its click features and both reports up to date as corrections arrive."""
+"""A folder that keeps the log, its sessions, its click features and both reports up to date as corrections arrive.
+
+Sessionized searches and sessions are filed by week, and each week has summaries from which the reports are added up. An
+update therefore reads and rewrites only the weeks that it touches, however long the history.
+"""
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+from typing import NamedTuple
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from searchlens.operators import clicks, sessions
+from searchlens.operators import clicks, kpis, sessions
 from searchlens.operators.joins import broadcast_if_small, lookup
-from searchlens.operators.kpis import MIN_QUERY_COUNT
+from searchlens.operators.kpis import CLICK_TOTALS, MIN_QUERY_COUNT
 from searchlens.operators.sessions import GAP_MINUTES
-from searchlens.plans.log_loading import append_delivery, merge_backfill
-from searchlens.plans.log_reports import SessionTables, publish_log_reports
+from searchlens.plans.log_loading import append_delivery, merge_backfill, read_delivery
+from searchlens.plans.log_reports import SessionTables
 from searchlens.sources.files import Location
 from searchlens.sources.journal import Journal, delivery_key
 from searchlens.sources.schemas import CORRECTED_CLICKS
 from searchlens.sources.scratch import Workspace
-from searchlens.sources.tables import Folder, Table
+from searchlens.sources.tables import Folder, Table, by_week
+
+_DAYS = (
+    "day DATE, queries BIGINT, ctr DOUBLE, mrr DOUBLE, no_click_rate DOUBLE, possible_reformulation_rate DOUBLE, "
+    "n_sessions BIGINT"
+)
+_TEXTS = "query_norm STRING, monday DATE, n_counted BIGINT, n_clicked BIGINT, n_ranked BIGINT, rr_sum DOUBLE"
+_USERS = "user_id STRING, first_ts TIMESTAMP_NTZ, last_ts TIMESTAMP_NTZ, first_session BIGINT, last_session BIGINT"
+
+
+class _Summaries(NamedTuple):
+    """What is known of each week without reading its searches: its days, its totals per text and its users."""
+
+    days: Table
+    texts: Table
+    users: Table
+
+    @classmethod
+    def of(cls, store: Folder) -> _Summaries:
+        return cls(
+            store.table("week_days", _DAYS, by_week("day")),
+            store.table("week_texts", _TEXTS, by_week("monday")),
+            store.table("week_users", _USERS, by_week("first_ts")),
+        )
+
+    def refresh(self, tables: SessionTables, weeks: Sequence[str] | None = None) -> None:
+        """Summarize these weeks, or all. ``users`` comes last, as a repeated update finds its weeks there."""
+        searches, described = (
+            table.read() if weeks is None else table.read_partitions(weeks)
+            for table in (tables.searches, tables.sessions)
+        )
+        started = described.groupBy(F.to_date("session_start").alias("day")).agg(F.count("*").alias("n_sessions"))
+        days = kpis.daily_report(searches, described).join(started, "day", "left").fillna(0, ["n_sessions"])
+        for table, rows in zip(self, (days, kpis.weekly_query_totals(searches), sessions.weekly_activity(searches))):
+            if weeks is None:
+                table.write(rows)
+            else:
+                table.rewrite(weeks, rows)
+
+    def publish(self, store: Folder, min_count: int, single_file: bool) -> DataFrame:
+        """Write both reports, and return the daily one."""
+        totals = self.texts.read().groupBy("query_norm").agg(*[F.sum(name).alias(name) for name in CLICK_TOTALS])
+        store.publish("per_query_all", kpis.per_query_from_totals(totals, min_count), single_file=single_file)
+        days = self.days.read().drop("n_sessions")
+        return store.publish("daily_kpis", days, [F.asc_nulls_last("day")], single_file=True)
 
 
 def _settings(store: Folder) -> Location:
@@ -42,51 +93,68 @@ def create_report_store(
     store = Folder(spark, output_dir)
     if not _settings(store).exists():
         searches, clicked = _open_log(store, Folder(spark, source_dir))
-        SessionTables.of(store, partitioned=True).rebuild(searches.read(), clicked.read(), gap_minutes)
-        store.write("first_daily_kpis", publish_log_reports(spark, store.path, store.path, min_count, single_file))
+        tables, summaries = SessionTables.of(store, partitioned=True), _Summaries.of(store)
+        tables.rebuild(searches.read(), clicked.read(), gap_minutes)
+        summaries.refresh(tables)
+        store.write("first_daily_kpis", summaries.publish(store, min_count, single_file))
         _settings(store).create_json({"gap_minutes": gap_minutes, "min_count": min_count})
     return store.read("first_daily_kpis")
 
 
-def _settled_sessions(stored: DataFrame, touched: DataFrame, work: Workspace) -> DataFrame:
-    """Per ``touched_user``: ``n_settled``, the sessions before the one that precedes their first touched search."""
-    firsts = work.materialize(touched.groupBy("user_id").agg(F.min("ts").alias("first_ts")))
-    before = F.col("ts").isNotNull() & F.coalesce(F.col("ts") < F.col("first_ts"), F.lit(True))
-    earlier = lookup(stored, broadcast_if_small(firsts), "user_id", "inner").where(before).groupBy("user_id")
-    counts = earlier.agg((F.max(F.col("sess_num").cast("long")) - 1).alias("n_settled"))
-    settled = lookup(firsts, counts, "user_id").select("user_id", F.zeroifnull("n_settled"))
-    return broadcast_if_small(work.materialize(settled.toDF("touched_user", "n_settled")))
+def _touched_searches(searches: Table, backfill: DataFrame, after_id: int) -> DataFrame:
+    """The searches that the backfill names, and those after ``after_id``, which are marked ``is_new``.
+
+    Searches are stored in the order of loading, so both ranges of ids let the scan skip the other files.
+    """
+    is_new, resent_ids = F.col("event_id") > after_id, backfill.select("event_id").distinct()
+    in_range = F.col("event_id").between(*backfill.agg(F.min("event_id"), F.max("event_id")).first())
+    resent = lookup(searches.read().where(in_range & ~is_new), resent_ids, "event_id", "left_semi")
+    return searches.read().where(is_new).union(resent).withColumn("is_new", is_new)
 
 
-def _absorb(tables: SessionTables, touched: DataFrame, clicked: DataFrame, gap_minutes: int) -> None:
+def _absorb(tables: SessionTables, summaries: _Summaries, touched: DataFrame, clicked: Table, gap_minutes: int) -> None:
     """Bring the tables in line with searches that are new or whose clicks changed. Doing so again changes nothing.
 
-    Only those searches meet the clicks, only their users' sessions from then on are made again, and only folders in
-    which a row differs are rewritten.
+    Only those searches meet the clicks, only the sessions that they can affect are made again, and only the weeks that
+    hold such a session are read.
     """
     with Workspace(touched.sparkSession) as work:
         touched = work.materialize(touched)
         ids = broadcast_if_small(work.materialize(touched.select(F.col("event_id").alias("touched_id")).distinct()))
-        same_search = F.col("event_id") == F.col("touched_id")
-        scored = work.materialize(clicks.with_clicks(touched, clicked.join(ids, same_search, "left_semi")))
+        same_search, id_blocks = F.col("event_id") == F.col("touched_id"), clicked.partitions_of(touched)
+        own_clicks = clicked.read_partitions(id_blocks).join(ids, same_search, "left_semi")
+        scored = work.materialize(clicks.with_clicks(touched.drop("is_new"), own_clicks))
         features = work.materialize(scored.select(*tables.features.schema.names).distinct())
-        tables.features.replace_rows(ids, same_search, features)
+        tables.features.replace_rows(id_blocks, ids, same_search, features)
 
-        users, n_settled = _settled_sessions(tables.searches.read(), touched, work), F.col("n_settled")
+        affected = sessions.affected_sessions(summaries.users.read(), touched, gap_minutes)
+        users = broadcast_if_small(work.materialize(affected.withColumnRenamed("user_id", "touched_user")))
         same_user = F.col("user_id").eqNullSafe(F.col("touched_user"))
-        unsettled = same_user & (F.col("sess_num").cast("long") > n_settled)
-        others = tables.searches.read().join(users, unsettled, "left_semi").join(ids, same_search, "left_anti")
-        recent = work.materialize(others.select(*scored.columns).union(scored).join(users, same_user))
-        numbered = work.materialize(sessions.sessionize(recent, gap_minutes, n_settled))
-        tables.searches.replace_rows(users, unsettled, numbered)
+        n_settled, last = F.col("n_settled"), F.col("last_affected")
+        holds_some = same_user & (F.col("last_session") > n_settled) & (F.col("first_session") <= last)
+        times = summaries.users.read().join(users, holds_some, "left_semi").select("first_ts")
+        weeks = summaries.users.partitions_of(times.union(touched.select("ts")))
+
+        unsettled = same_user & F.col("sess_num").cast("long").between(n_settled + 1, last)
+        others = tables.searches.read_partitions(weeks).join(users, unsettled, "left_semi")
+        others = others.join(ids, same_search, "left_anti").select(*scored.columns)
+        recent = work.materialize(others.union(scored).join(users, same_user))
+        numbered = work.materialize(sessions.sessionize(recent, gap_minutes, F.col("n_settled")))
+        tables.searches.replace_rows(weeks, users, unsettled, numbered)
 
         user, number = sessions.session_id_parts()
-        described = work.materialize(sessions.describe_sessions(numbered))
-        tables.sessions.replace_rows(users, (user == F.col("touched_user")) & (number > n_settled), described)
+        same_session = (user == F.col("touched_user")) & number.between(n_settled + 1, last)
+        tables.sessions.replace_rows(weeks, users, same_session, work.materialize(sessions.describe_sessions(numbered)))
+        summaries.refresh(tables, weeks)
 
 
 def update_report_store(
-    spark: SparkSession, source_dir: str, output_dir: str, delivery_id: str | None = None, single_file: bool = False
+    spark: SparkSession,
+    source_dir: str,
+    output_dir: str,
+    delivery_id: str | None = None,
+    single_file: bool = False,
+    file_format: str = "parquet",
 ) -> DataFrame:
     """Merge the source's ``click_backfill`` and append its ``query_log`` to a store, and update all that it holds.
 
@@ -96,8 +164,9 @@ def update_report_store(
     store = Folder(spark, output_dir)
     if not _settings(store).exists():
         raise ValueError(f"{store.path} is no report store; run create_report_store first")
-    settings, tables = _settings(store).read_json(), SessionTables.of(store, partitioned=True)
-    backfill, delivery = Folder(spark, source_dir).read_all("click_backfill", "query_log")
+    settings = _settings(store).read_json()
+    tables, summaries = SessionTables.of(store, partitioned=True), _Summaries.of(store)
+    backfill, delivery = Folder(spark, source_dir).read("click_backfill"), read_delivery(spark, source_dir, file_format)
     updates = Journal(store.location / "_updates")
     key = f"{delivery_key(backfill)}-{delivery_key(delivery, delivery_id)}"
     if not updates.is_finished(key):
@@ -106,19 +175,16 @@ def update_report_store(
         elif unfinished != key:
             raise RuntimeError(f"an earlier update of {store.path} was stopped; submit it again first")
         searches, clicked = _open_log(store, store)
-        for table in tables:
+        for table in (*tables, *summaries):
             table.recover()
         merge_backfill(clicked, backfill)
-        is_new = F.col("event_id") > append_delivery(searches, clicked, delivery, delivery_id)
-        resent = lookup(searches.read().where(~is_new), backfill.select("event_id").distinct(), "event_id", "left_semi")
-        _absorb(tables, searches.read().where(is_new).union(resent), clicked.read(), settings["gap_minutes"])
+        touched = _touched_searches(searches, backfill, append_delivery(searches, clicked, delivery, delivery_id))
+        _absorb(tables, summaries, touched, clicked, settings["gap_minutes"])
         updates.finish(key)
 
-    days = publish_log_reports(spark, store.path, store.path, settings["min_count"], single_file)
-    started = tables.sessions.read().groupBy(F.to_date("session_start").alias("day"))
-    days = days.join(started.agg(F.count("*").alias("n_sessions")), "day", "left").fillna(0, ["n_sessions"])
+    summaries.publish(store, settings["min_count"], single_file)
     first = store.read("first_daily_kpis").select("day", "queries", "ctr").toDF("day", "queries_before", "ctr_before")
-    return lookup(days, first, "day")
+    return lookup(summaries.days.read(), first, "day")
 
 
 def refresh_search_reports(
@@ -127,8 +193,9 @@ def refresh_search_reports(
     output_dir: str | None = None,
     delivery_id: str | None = None,
     single_file: bool = False,
+    file_format: str = "parquet",
 ) -> DataFrame:
     """``create_report_store`` from the source's log if that has not been done, and then ``update_report_store``."""
     output_dir = Folder(spark, output_dir).path
     create_report_store(spark, source_dir, output_dir, single_file=single_file)
-    return update_report_store(spark, source_dir, output_dir, delivery_id, single_file)
+    return update_report_store(spark, source_dir, output_dir, delivery_id, single_file, file_format)

@@ -101,9 +101,9 @@ class Table:
         """Make ``rows``, which may derive from the table, the whole content of these folders; return their number."""
         return self._change(rows, key or uuid.uuid4().hex, partitions)
 
-    def replace_rows(self, keys: DataFrame, same_key: Column, rows: DataFrame) -> None:
-        """Put the stored ``rows`` in place of those that match one of ``keys``, rewriting only folders that change."""
-        old, new = self.read().join(keys, same_key, "left_semi"), rows.select(*self.schema.names)
+    def replace_rows(self, partitions: Sequence[str], keys: DataFrame, same_key: Column, rows: DataFrame) -> None:
+        """In these folders, put the stored ``rows`` in place of those that match ``keys``. Unchanged folders stay."""
+        old, new = self.read_partitions(partitions).join(keys, same_key, "left_semi"), rows.select(*self.schema.names)
         balance = old.withColumn("_sign", F.lit(-1)).union(new.withColumn("_sign", F.lit(1)))
         changed = self.partitions_of(balance.groupBy(*new.columns).agg(F.sum("_sign").alias("n")).where("n != 0"))
         if changed:

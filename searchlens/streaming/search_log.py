@@ -130,8 +130,7 @@ def query_metrics_feed(records: DataFrame, history: DataFrame, out: Folder, min_
     one_search = [F.lit(1), F.col("has_click"), F.col("rr").isNotNull().cast("int"), F.col("rr")]
     searches = kpis.non_blank_queries(clicks.scored_records(records)).select("query_norm", *one_search)
     totals = seeds.union(searches).groupBy("query_norm").agg(*[F.sum(name).alias(name) for name in CLICK_TOTALS])
-    frequent = totals.where(F.col("n_counted") >= min_count)
-    changed = frequent.select("query_norm", F.col("n_counted").alias("q_count"), *kpis.rates_from_totals())
+    changed = kpis.per_query_from_totals(totals, min_count)
     return Feed(each_change(changed, out, report.name, report.replace), report.read)
 
 

@@ -9,11 +9,23 @@ from searchlens.sources.tables import Folder, Table
 from tests.support import Stop, assert_matches_sql, assert_same_rows, at, stopping, write_tables
 
 
+def assert_equals_a_rebuild(spark, store):
+    definitions = {
+        "search_events_sess": log_reports_sql.SESSIONIZE_SEARCHES,
+        "query_click_features": log_reports_sql.CLICK_FEATURES,
+        "session_metrics": log_reports_sql.SESSION_METRICS,
+        "per_query_all": log_reports_sql.PER_QUERY_METRICS,
+        "daily_kpis": log_reports_sql.DAILY_KPIS,
+    }
+    for name, sql in definitions.items():
+        assert_matches_sql(Folder(spark, store).read(name).drop("session_start"), store, sql)
+
+
 def test_an_update_that_stops_in_each_table_ends_as_a_rebuild(spark, awkward_dir, empty_dir, out, monkeypatch):
     with pytest.raises(ValueError, match="no report store"):
         report_store.update_report_store(spark, awkward_dir, out)
     report_store.create_report_store(spark, awkward_dir, out)
-    for name in ("click_events", "search_events_sess", "session_metrics"):
+    for name in ("click_events", "search_events_sess", "session_metrics", "week_texts", "week_users"):
         with (
             stopping(monkeypatch, Table, "_swap", lambda table, *_: table.location.name == f"{name}.parquet"),
             pytest.raises(Stop),
@@ -25,15 +37,7 @@ def test_an_update_that_stops_in_each_table_ends_as_a_rebuild(spark, awkward_dir
     report = report_store.refresh_search_reports(spark, awkward_dir, out, single_file=True)
 
     assert_matches_sql(report, awkward_dir, report_store_sql.REFRESH_SEARCH_REPORTS)
-    definitions = {
-        "search_events_sess": log_reports_sql.SESSIONIZE_SEARCHES,
-        "query_click_features": log_reports_sql.CLICK_FEATURES,
-        "session_metrics": log_reports_sql.SESSION_METRICS,
-        "per_query_all": log_reports_sql.PER_QUERY_METRICS,
-        "daily_kpis": log_reports_sql.DAILY_KPIS,
-    }
-    for name, sql in definitions.items():
-        assert_matches_sql(Folder(spark, out).read(name).drop("session_start"), out, sql)
+    assert_equals_a_rebuild(spark, out)
     assert len(list(Path(out).glob("*.csv/part-*"))) == 2
 
 
@@ -52,3 +56,38 @@ def test_a_late_record_renumbers_later_sessions_and_leaves_other_weeks_alone(spa
     sessions = Folder(spark, out).read("session_metrics").select("session_id", "n_queries", "no_click_session")
     assert_same_rows(sessions, [("u:1:1", 1, 1), ("u:1:2", 3, 1), ("u:1:3", 2, 0)])
     assert len(first_week) == 2 and first_week == set(Path(out).glob("*/week=2024-03-04/part-*"))
+
+
+def test_an_update_reads_only_the_weeks_that_it_touches(spark, tmp_path, out):
+    history = {
+        "returns": ["03-04 10:00", "03-04 12:00"],
+        "corrected": ["03-04 10:00", "03-11 10:00", "03-18 10:00"],
+        "over midnight": ["03-04 10:00", "03-31 23:20", "03-31 23:40"],
+        "gets an undated one": ["03-04 10:00", "04-08 10:00"],
+        "has an undated one": ["03-18 10:00", "04-15 10:00", None, None],
+        None: ["03-18 10:00"],
+    }
+    arrivals = {user: "04-22 10:00" for user in ("returns", "has an undated one", "newcomer", None)}
+    arrivals |= {"over midnight": "04-01 00:10", "gets an undated one": None}
+    searches = [(user, None, "q", "q", time and at(time)) for user, times in history.items() for time in times]
+    source = write_tables(
+        tmp_path / "source",
+        search_events=[(n, *search) for n, search in enumerate(searches)],
+        click_events=[],
+        click_backfill=[(3, "corrected", None, "d", 1, at("05-01 00:00"))],
+        query_log=[(n, user, None, "q", "q", ts and at(ts), None) for n, (user, ts) in enumerate(arrivals.items())],
+    )
+    report_store.create_report_store(spark, source, out)
+
+    # The other weeks' files are spoilt on purpose, so that reading any of them would fail.
+    quiet = [file for week in ("03-04", "03-18") for file in Path(out).glob(f"se*/week=2024-{week}/part-*")]
+    contents = [file.read_bytes() for file in quiet]
+    for file in quiet:
+        file.write_bytes(b"not to be read")
+    report = report_store.update_report_store(spark, source, out)
+    assert_matches_sql(report, source, report_store_sql.REFRESH_SEARCH_REPORTS)
+
+    for file, content in zip(quiet, contents):
+        file.write_bytes(content)
+    assert len(quiet) == 4 and Folder(spark, out).read("per_query_all").count() == 1
+    assert_equals_a_rebuild(spark, out)
