@@ -1,128 +1,41 @@
 """The main text of web pages, read through a wrapper that is inferred for each host from all its pages.
 
-The wrapper tells which of a page's slots vary from page to page, which hold links, and which texts belong to the
-template. The main text is that of the region in which the varying prose gathers, or which the markup names as the
-article, without the parts that it names as something else.
+``page_structure`` turns a page into a wrapper, ``wrappers`` generalises those, and ``page_reading`` finds a page's
+article with the result. This module runs the three over tables of pages.
 """
 
 from __future__ import annotations
 
+import hashlib
 from collections.abc import Iterable, Iterator
 from functools import reduce
 from itertools import groupby, islice
 from operator import itemgetter
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from searchlens.llm.batches import arrow_schema, clean_text, record_batch, slices
 from searchlens.llm.corpus import join_to_pages
-from searchlens.llm.page_structure import CONTAINERS, FURNITURE, HEADINGS, MAIN, page_wrapper, tag_of
+from searchlens.llm.page_reading import read_main_text
+from searchlens.llm.page_structure import page_wrapper, without_names
 from searchlens.llm.urls import host_of
-from searchlens.llm.wrappers import SLOT, Part, align, from_json, text_key, to_json
-from searchlens.operators.joins import stack
+from searchlens.llm.wrappers import Part, from_json, to_json
+from searchlens.operators.joins import lookup, stack
 from searchlens.operators.skew import shuffle_tasks, spread
-from searchlens.sources.scratch import materialize
+from searchlens.sources.scratch import Workspace, materialize
 
-_WRAPPER_COLUMNS = "host STRING, n_pages BIGINT, wrapper STRING"
+_WRAPPER_COLUMNS = "host STRING, key STRING, n_pages BIGINT, names ARRAY<STRING>, wrapper STRING"
 _HTML_BYTES_PER_FOLD = 8 * 2**20
 _SALTS_PER_HOST = 256
 _ROWS_AT_ONCE = 256
 # A wrapper of up to this size travels with each page of its host. The pages come to a larger one, in groups.
 _JOINED_WRAPPER_BYTES = 2**15
 _MIN_PAGES_PER_GROUP = 256
-
-_MIN_PAGES_FOR_TEMPLATE = 4
-_MAX_LINK_SHARE = 0.7
-# Blocks of an article that are no menu, even if all their text is a link.
-_PROSE_TAGS = frozenset("blockquote caption dd dt figcaption p pre td th".split())
-# How much template text, and text in repeated containers such as teasers and comments, count beside varying prose.
-_TEMPLATE_WEIGHT = 0.01
-_LIST_WEIGHT = 0.25
-
-
-class _Match:
-    """A part of a page, seen through the wrapper's part that it aligns with. ``weight`` is its usual varying prose."""
-
-    def __init__(self, part: Part, model: Part, parent_tag: str = "", in_article: bool = False):
-        self.part, self.model, self.tag = part, model, parent_tag if part.label == SLOT else tag_of(part)
-        self._inner_tag, self._in_article = parent_tag if part.is_group() else self.tag, in_article
-        self.children: list[_Match] = []
-
-    @classmethod
-    def of_page(cls, page: Part, wrapper: Part) -> _Match:
-        matches = [cls(page, wrapper)]
-        for match in matches:
-            if parts := match.part.children:
-                match.children = [
-                    cls(own, usual or own, match._inner_tag, match._in_article or match.tag == "article")
-                    for own, usual in align(parts, match.model.children_like(parts))
-                    if own and own.role != FURNITURE
-                ]
-                matches += match.children
-        for match in reversed(matches):
-            match._weigh()
-        return matches[0]
-
-    def _weigh(self) -> None:
-        part, model, in_article = self.part, self.model, self._in_article
-        # Inside hundreds of nested lists a weight rounds to 0, although there is text.
-        self.children = [child for child in self.children if child.weight > 0 or child.children]
-        self.is_list = model.repeated and self.tag in CONTAINERS - {"td", "tr"}
-        self.weight = sum(child.weight for child in self.children) * (_LIST_WEIGHT if self.is_list else 1)
-        self.fixed_chars = sum(key >> 32 for key in model.fixed) if model.pages > 1 else 0
-        may_be_linked = self.tag in HEADINGS or (in_article and self.tag in _PROSE_TAGS)
-        if part.label == SLOT and (may_be_linked or model.link_chars <= _MAX_LINK_SHARE * model.chars):
-            self.weight = model.chars / model.pages - (1 - _TEMPLATE_WEIGHT) * self.fixed_chars
-        self.is_title = part.label == SLOT and self.tag == "h1" and not self.fixed_chars
-        self.has_title = self.is_title or any(child.has_title for child in self.children)
-        self.has_main = not part.repeated and (part.role == MAIN or any(child.has_main for child in self.children))
-
-    def region(self) -> _Match:
-        """Descend to the marked article, or else as long as one container has the title or most of the prose."""
-        region = self
-        while (inner := region._inner_region()) is not None:
-            region = inner
-        return region
-
-    def _inner_region(self) -> _Match | None:
-        if marked := [child for child in self.children if child.has_main]:
-            return max(marked, key=lambda child: (child.has_title, child.weight))
-        if self.part.role == MAIN:
-            return None
-        for child in sorted(self.children, key=lambda child: not child.has_title):
-            needed = self.weight * (1 / 3 if child.has_title else 2 / 3)
-            if child.tag == "h1" and any(sibling.tag == "p" for sibling in self.children):
-                break
-            if child.tag in CONTAINERS and child.weight >= needed:
-                return child
-        return None
-
-    def slots(self) -> Iterator[_Match]:
-        pending = [self]
-        while pending:
-            match = pending.pop()
-            if match.part.label == SLOT:
-                yield match
-            pending += match.children[::-1]
-
-
-def read_main_text(page: Part, wrapper: Part) -> str:
-    """The blocks of a page's title and main region, in page order and one to a line, without the template's texts."""
-    whole = _Match.of_page(page, wrapper)
-    region = whole.region()
-    slots = list(region.slots())
-    if not region.has_title:
-        slots += [slot for slot in whole.slots() if slot.is_title][-1:]
-    # If most of the region is the same on all pages, they are copies of one article and tell nothing of a template.
-    pages_differ = sum(slot.model.chars / slot.model.pages - 2 * slot.fixed_chars for slot in slots) > 0
-    blocks = []
-    for slot in slots:
-        is_usual = slot.model.pages >= max(_MIN_PAGES_FOR_TEMPLATE, region.model.pages / 2)
-        template = slot.model.fixed if pages_differ and is_usual else ()
-        blocks += [block for block in slot.part.blocks if not template or text_key(block[1]) not in template]
-    return "\n".join(text for _, text in sorted(blocks))
+# A name on fewer of a host's pages, or on just one, belongs to those pages and not to a layout. Its element is aligned
+# like one without a name, so the names in a wrapper do not grow with the host.
+_MIN_NAME_SHARE = 0.001
 
 
 def _rows(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
@@ -131,39 +44,71 @@ def _rows(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
             yield from zip(*batch.slice(start, _ROWS_AT_ONCE).to_pydict().values())
 
 
-def _generalised(wrappers: Iterable[tuple[tuple, Part]], schema: pa.Schema) -> Iterator[pa.RecordBatch]:
-    """Fold each run of wrappers with the same key, which starts with the host, into one row."""
-    runs = groupby(wrappers, key=itemgetter(0))
-    folded = ((key[0], reduce(Part.absorb, map(itemgetter(1), run))) for key, run in runs)
-    stored = ((host, wrapper.pages, to_json(wrapper)) for host, wrapper in folded)
+def _wrapper_rows(wrappers: Iterable[tuple[tuple[str, str], Part]], schema: pa.Schema) -> Iterator[pa.RecordBatch]:
+    stored = ((*key, wrapper.pages, list(wrapper.names()), to_json(wrapper)) for key, wrapper in wrappers)
     while rows := list(islice(stored, _ROWS_AT_ONCE)):
         yield record_batch(list(map(list, zip(*rows))), schema)
 
 
-def infer_wrappers(pages: DataFrame) -> DataFrame:
-    """One row of (host, n_pages, wrapper) per host of rows of (url, html). ``wrappers.from_json`` reads the wrapper.
-
-    Pages are aligned where they lie, and only wrappers are shuffled. Those of one host are merged in salted groups
-    first, so the last step merges a bounded number, however large the host.
-    """
+def _layouts(texts: DataFrame) -> DataFrame:
+    """Fold the rows of (host, html) that lie together and have equal structure, which their ``key`` names."""
     schema = arrow_schema(_WRAPPER_COLUMNS)
 
-    def fold_pages(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def fold(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in slices(batch["html"], _HTML_BYTES_PER_FOLD):
-                rows, descriptions = _rows([batch[part].sort_by("host")]), {}
-                yield from _generalised((((host,), page_wrapper(html, descriptions)) for host, html in rows), schema)
+                yield from _wrapper_rows(by_layout(batch[part].sort_by("host")), schema)
+
+    def by_layout(batch: pa.RecordBatch) -> Iterator[tuple[tuple[str, str], Part]]:
+        descriptions = {}
+        for host, rows in groupby(_rows([batch]), key=itemgetter(0)):
+            folded = {}
+            for page in (page_wrapper(html, descriptions) for _, html in rows):
+                key = host, hashlib.blake2b(page.layout().encode(), digest_size=16).hexdigest()
+                folded[key] = folded[key].absorb(page) if key in folded else page
+            yield from folded.items()
+
+    return texts.mapInArrow(fold, _WRAPPER_COLUMNS)
+
+
+def _merged(wrappers: DataFrame, key: Column, dropped_names: Column | None = None) -> DataFrame:
+    """One wrapper per host and ``key``. They are aligned in a fixed order, those of the most pages first."""
+    schema = arrow_schema(_WRAPPER_COLUMNS)
 
     def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return _generalised(((key, from_json(stored)) for *key, stored in _rows(batches)), schema)
+        parsed = ((keys, without_names(from_json(stored), set(names or ()))) for *keys, stored, names in _rows(batches))
+        runs = groupby(parsed, key=itemgetter(0))
+        return _wrapper_rows(((keys, reduce(Part.absorb, map(itemgetter(1), run))) for keys, run in runs), schema)
+
+    names = F.array().cast("array<string>") if dropped_names is None else dropped_names
+    keyed = wrappers.select("host", key.cast("string").alias("key"), "wrapper", names.alias("dropped"), "n_pages")
+    ordered = keyed.repartition("host", "key").sortWithinPartitions("host", "key", F.desc("n_pages"), "wrapper")
+    return ordered.drop("n_pages").mapInArrow(merge, _WRAPPER_COLUMNS)
+
+
+def _with_own_names(layouts: DataFrame) -> DataFrame:
+    """Add to stored layouts the ``own_names`` that too few of the host's pages share."""
+    uses, total = layouts.select("host", "key", "n_pages", F.explode("names").alias("name")), F.col("total")
+    counts = uses.groupBy("host", "name").agg(F.sum("n_pages").alias("n"))
+    counts = lookup(counts, layouts.groupBy("host").agg(F.sum("n_pages").alias("total")), "host", "inner")
+    rare = counts.where(F.col("n") < F.greatest(F.least(total, F.lit(2)), total * _MIN_NAME_SHARE))
+    own = lookup(uses, rare, ["host", "name"], "left_semi").groupBy("host", "key")
+    return layouts.join(own.agg(F.collect_list("name").alias("own_names")), ["host", "key"], "left")
 
+
+def infer_wrappers(pages: DataFrame) -> DataFrame:
+    """One stored row of (host, n_pages, wrapper) per host of rows of (url, html); ``wrappers.from_json`` reads it.
+
+    Pages of equal structure are folded first, mostly where they lie, so only layouts are shuffled. A host's distinct
+    layouts are then aligned in salted groups, and the last step merges a bounded number, however large the host. The
+    result does not depend on the order or the partitioning of the rows.
+    """
     texts = pages.select(host_of(clean_text("url")).alias("host"), clean_text("html").alias("html"))
-    wrappers = texts.where(F.col("host") != "").mapInArrow(fold_pages, _WRAPPER_COLUMNS)
-    for salts in (_SALTS_PER_HOST, 1):
-        salted = wrappers.select("host", F.pmod(F.xxhash64("wrapper"), F.lit(salts)).alias("salt"), "wrapper")
-        gathered = salted.repartition("host", "salt").sortWithinPartitions("host", "salt", "wrapper")
-        wrappers = gathered.mapInArrow(merge, _WRAPPER_COLUMNS)
-    return wrappers
+    with Workspace(pages.sparkSession) as work:
+        layouts = work.materialize(_merged(_layouts(texts.where(F.col("host") != "")), F.col("key")))
+        salt = F.pmod(F.xxhash64("key"), F.lit(_SALTS_PER_HOST))
+        wrappers = _merged(_merged(_with_own_names(layouts), salt, F.col("own_names")), F.lit(""))
+        return materialize(wrappers.select("host", "n_pages", "wrapper"))
 
 
 def _read_in_groups(pages: DataFrame, wrappers: DataFrame) -> DataFrame:
@@ -193,10 +138,11 @@ def extract_main_text(pages: DataFrame, wrappers: DataFrame | None = None) -> Da
 
     Character references are decoded, white space within a block becomes one space, and blocks are joined by line feeds.
     ``wrappers`` is a stored result of ``infer_wrappers``, by default for these pages. A page whose host has none, or
-    whose URL is null or has no host, is its own wrapper. Null or empty markup gives an empty text. Repeated pages each
-    get a row, ids may be null, and other columns are ignored.
+    whose URL is null or has no host, is its own wrapper. Null or empty markup gives an empty text, and pages may have
+    any length and depth. Repeated pages each get a row, ids may be null, other columns are ignored, and an empty table
+    gives no rows.
     """
-    wrappers = materialize(infer_wrappers(pages)) if wrappers is None else wrappers
+    wrappers = infer_wrappers(pages) if wrappers is None else wrappers
 
     def extract(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
         for htmls, stored in batches:

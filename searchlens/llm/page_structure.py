@@ -4,13 +4,15 @@ from __future__ import annotations
 
 import re
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Collection
 
 from searchlens.llm.html_tokens import END, START, TEXT, attributes, decode_references, tokens
-from searchlens.llm.wrappers import SLOT, Part, fold_repeats, text_key
+from searchlens.llm.wrappers import SLOT, Block, Part, fold_repeats, group_label, text_key
 
 # The roles of a part: marked as the content, or as something around it.
 MAIN, FURNITURE = "main", "furniture"
+# Parts that may be furniture, by one of their several names or by a mere fragment of one. Their texts decide.
+NAMED, HINTED = "named", "hinted"
 
 HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 CONTAINERS = frozenset("article center div form main section table tbody td tr".split())
@@ -44,8 +46,6 @@ _FURNITURE_WORDS = frozenset(
     "navigation newsletter notice pager pagination popup promo related replies reply share sharing sidebar signup "
     "social sponsor sponsored subscribe toolbar topbar widget".split()
 )
-# Those that also name a layout around the whole page, as in "layout-sidebar-left".
-_LAYOUT_WORDS = frozenset("menu nav navbar navigation sidebar".split())
 # ARIA roles of notices, menus and forms, whose words are too common in class names to count there.
 _FURNITURE_ROLES = frozenset("alert alertdialog dialog menubar search".split())
 _NAMING_ATTRIBUTE = re.compile(r"(?<![\w?&;-])(?:class|hidden|id|role|style)\b", re.IGNORECASE)
@@ -57,24 +57,34 @@ _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 _INVISIBLE_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 # Openings grow with each nested role. A longer one is replaced by its checksum.
 _SPELLED_OPENING_CHARS = 256
-_MIN_ARTICLE_CHARS = 200
+_MAX_LINK_SHARE = 0.7
 
 
-def _describe(tag: str, source: str, in_main: bool, in_heading: bool) -> tuple[str, str, frozenset[str]]:
-    """An element's label and role, and, if the role is only a guess, the words that it is guessed from."""
+def _words(name: str) -> set[str]:
+    return {word.lower() for word in _NAME_WORD.findall(name)}
+
+
+def _describe(tag: str, source: str, in_main: bool, in_heading: bool) -> tuple[str, str, bool]:
+    """An element's name and role, and whether that role is only a guess."""
     values = attributes(source) if source else {}
     # An id in a heading is usually an anchor made from its text, such as "related-work".
     naming = ("class", "role") if in_heading else ("class", "id", "role")
-    names = _DESCRIPTIVE_CLASS.sub("", " ".join(values.get(name, "") for name in naming))
-    words = {word.lower() for word in _NAME_WORD.findall(names)} | set(tag.split("-"))
-    label = f"{tag}.{''.join(_NAME_WORD.findall(names.split()[0]))}" if names.strip() else tag
+    namings = [_DESCRIPTIVE_CLASS.sub("", values.get(attribute, "")).split() for attribute in naming]
+    name = "".join(_NAME_WORD.findall(next((names[0] for names in namings if names), "")))
     invisible = "hidden" in values or _INVISIBLE_STYLE.search(values.get("style", ""))
     if tag in _FURNITURE_TAGS or values.get("role", "").lower() in _FURNITURE_ROLES or invisible:
-        return label, FURNITURE, frozenset()
-    clues = (_FURNITURE_WORDS & words) | ({tag} & {"form"}) | (set() if in_main else words & {"header"})
-    if clues:
-        return label, FURNITURE, clues
-    return label, MAIN if tag in ("article", "main") or values.get("role") == "main" else "", clues
+        return name, FURNITURE, False
+
+    telling = _FURNITURE_WORDS if in_main else _FURNITURE_WORDS | {"header"}
+    worded = [[words for words in map(_words, names) if words] for names in (*namings, [tag])]
+    is_main = tag in ("article", "main") or values.get("role") == "main"
+    if tag == "form" or any(names and all(words <= telling for words in names) for names in worded):
+        return name, FURNITURE, True
+    if any(words <= telling for names in worded for words in names):
+        return name, NAMED, True
+    if any(words & telling for names in worded for words in names) and (in_main or not is_main):
+        return name, HINTED, True
+    return name, MAIN if is_main else "", False
 
 
 class _Builder:
@@ -84,17 +94,16 @@ class _Builder:
         self.root = Part("")
         self.pieces: list[str] = []
         self.link_pieces: list[str] = []
-        self.in_link = False
+        self.in_link, self._n_links, self._in_code = False, 0, False
         # The open inline furniture: its tag, once per nesting, and how many blocks were open around it.
         self.muted_by: list[str] = []
         self._muted_depth = 0
         self._html, self._descriptions = html, descriptions
         self._tag_counts: Counter | None = None
-        self._open, self._tags, self._clues = [self.root], [""], [frozenset()]
-        # The tags and the prose within each open element, so that deep nesting needs no walk per level.
-        self._inner_tags, self._inner_prose = [set()], [0]
+        self._open, self._tags, self._guessed = [self.root], [""], [False]
+        # The tags within each open element, so that deep nesting needs no walk per level.
+        self._inner_tags = [set()]
         self._n_open = dict.fromkeys(["", *_BLOCK_TAGS], 0)
-        self._possible_frames: list[Part] = []
         self._n_blocks = self._main_depth = 0
 
     def _is_balanced(self, tag: str) -> bool:
@@ -107,59 +116,53 @@ class _Builder:
         if self.pieces and (text := " ".join("".join(self.pieces).split())):
             slot = Part(SLOT)
             slot.chars, slot.link_chars = len(text), len(" ".join("".join(self.link_pieces).split()))
-            slot.fixed, slot.blocks = {text_key(text)}, [(self._n_blocks, text)]
+            n_links = max(self._n_links, 1) if slot.link_chars > _MAX_LINK_SHARE * slot.chars else 0
+            slot.fixed, slot.blocks = {text_key(text)}, [Block(self._n_blocks, text, n_links)]
             self._open[-1].children.append(slot)
             self._n_blocks += 1
-        self.pieces, self.link_pieces = [], []
+        self.pieces, self.link_pieces, self._n_links = [], [], 0
 
     def close_to(self, depth: int) -> None:
         self.end_block()
         if depth < self._muted_depth or (self.muted_by and not self._is_balanced(self.muted_by[0])):
             self.muted_by = []
         while len(self._open) > depth:
-            part, tag, clues = self._open.pop(), self._tags.pop(), self._clues.pop()
+            part, tag, inner_tags = self._open.pop(), self._tags.pop(), self._inner_tags.pop()
             self._main_depth -= part.role == MAIN
             self._n_open[tag] -= 1
-            if len(part.children) > 1:
-                part.children = fold_repeats(part.children)
-            inner_tags, prose = self._inner_tags.pop(), self._inner_prose.pop() + _prose(part)
             if self._open:
                 self._inner_tags[-1] |= inner_tags
-                self._inner_prose[-1] += prose
-            if clues and _holds_the_content(inner_tags, prose):
-                part.role = ""
-            elif clues and clues - {"form"} <= _LAYOUT_WORDS:
-                self._possible_frames.append(part)
+            if self._guessed.pop():
+                part.role = self._second_guess(part.role, tag, inner_tags)
             elif tag == "header" and not self._n_open["article"] and HEADINGS.isdisjoint(inner_tags):
                 part.role = FURNITURE
-            if part.label in CONTAINERS and part.children:
-                part.label += f".{_opening(part.children[0])}"
-            # Neighbours with equal labels are folded into one part, which has only one role.
-            if part.role:
-                part.label += f"-{part.role}" if "." in part.label else f".{part.role}"
-
-    def release_frames(self) -> None:
-        """If a page has no content otherwise, take a form or layout around both furniture and prose for its frame."""
-        if not self._possible_frames or any(part.role == MAIN or _prose(part) for part in _content(self.root)):
-            return
-        for frame in self._possible_frames:
-            has_furniture = any(part.role == FURNITURE for child in frame.children for part in child.walk())
-            if has_furniture and sum(map(_prose, _content(frame))) >= _MIN_ARTICLE_CHARS:
-                frame.role = ""
+            _finish(part, tag)
+
+    def _second_guess(self, role: str, tag: str, inner_tags: set[str]) -> str:
+        """A part around the marked content is a frame, whatever its name. One with a title and prose may be."""
+        if "main" in inner_tags or {"h1", "article"} <= inner_tags:
+            return ""
+        may_be_frame = "p" in inner_tags and ("h1" in inner_tags or (tag == "form" and not self._main_depth))
+        return NAMED if role == FURNITURE and may_be_frame else role
 
     def start(self, tag: str, source: str) -> None:
         # Most inline tags are links, each with another address, and only names and styles can give them a role.
         telling = tag in _BLOCK_TAGS or (source and _NAMING_ATTRIBUTE.search(source))
         key = (tag, source if telling else "", self._main_depth > 0, tag in HEADINGS or self._tags[-1] in HEADINGS)
-        label, role, clues = self._descriptions.get(key) or self._descriptions.setdefault(key, _describe(*key))
+        name, role, is_guess = self._descriptions.get(key) or self._descriptions.setdefault(key, _describe(*key))
         is_empty = tag in _VOID_TAGS or (tag not in _BLOCK_TAGS and source.endswith("/") and tag != "a")
         if tag not in _BLOCK_TAGS:
+            # Within a sentence or a piece of code, a name only styles the words.
+            if is_guess and (self._in_code or self._n_open["pre"] or any(map(str.strip, self.pieces))):
+                role = ""
             if tag == "br":
                 self.pieces.append(" ")
             elif not is_empty and (self.muted_by[-1] == tag if self.muted_by else role == FURNITURE):
                 self._muted_depth = self._muted_depth if self.muted_by else len(self._open)
                 self.muted_by.append(tag)
-            self.in_link |= tag == "a" and "href" in source.lower()
+            if tag == "a" and "href" in source.lower():
+                self.in_link, self._n_links = True, self._n_links + 1
+            self._in_code |= tag == "code"
             return
         # Whatever its name, an inline element around the article is no furniture.
         if role == MAIN or tag == "h1":
@@ -172,18 +175,18 @@ class _Builder:
             depth -= 1
         self.close_to(depth)
         if not is_empty:
-            self._open[-1].children.append(part := Part(label, role))
+            self._open[-1].children.append(part := Part(tag, role, name))
             self._open.append(part)
             self._tags.append(tag)
-            self._clues.append(clues)
+            self._guessed.append(is_guess)
             self._inner_tags.append({tag})
-            self._inner_prose.append(0)
             self._n_open[tag] += 1
             self._main_depth += role == MAIN
 
     def end(self, tag: str) -> None:
         if tag not in _BLOCK_TAGS:
             self.in_link &= tag != "a"
+            self._in_code &= tag != "code"
             if self.muted_by and self.muted_by[-1] == tag:
                 self.muted_by.pop()
         elif not self._n_open[tag]:
@@ -204,28 +207,35 @@ def _opening(first: Part) -> str:
     return opening if len(opening) <= _SPELLED_OPENING_CHARS else str(text_key(opening))
 
 
-def _content(part: Part) -> Iterator[Part]:
-    """A part and all inside it, without the furniture inside it."""
-    pending = [part]
-    while pending:
-        yield (part := pending.pop())
-        pending += [child for child in part.children if child.role != FURNITURE]
-
-
-def _prose(part: Part) -> int:
-    """The characters outside links, if the part is a paragraph."""
-    return sum(slot.chars - slot.link_chars for slot in part.children) if tag_of(part) == "p" else 0
-
-
-def _holds_the_content(tags: set[str], prose: int) -> bool:
-    """Whether a part is more than its name says: it has a ``main`` element, or the title with an article or prose."""
-    return "main" in tags or ("h1" in tags and ("article" in tags or prose >= _MIN_ARTICLE_CHARS))
+def _finish(part: Part, tag: str) -> None:
+    """Fold an element's children and label it. Neighbours with equal labels are folded, so the label has the role."""
+    if len(part.children) > 1:
+        part.children = fold_repeats(part.children)
+    detail = part.name or (_opening(part.children[0]) if tag in CONTAINERS and part.children else "")
+    if part.role:
+        detail = f"{detail}-{part.role}" if detail else part.role
+    part.label = f"{tag}.{detail}" if detail else tag
 
 
 def tag_of(part: Part) -> str:
     return part.label.partition(".")[0]
 
 
+def without_names(wrapper: Part, names: Collection[str]) -> Part:
+    """The wrapper of one layout as if its elements did not have these names. The given one is used up."""
+    if not names:
+        return wrapper
+    root = Part("", children=wrapper.children)
+    root.pages = wrapper.pages
+    for part in reversed(list(root.walk())):
+        if part.is_group():
+            part.label = group_label(part.children)
+        elif part.label != SLOT:
+            part.name = "" if part.name in names else part.name
+            _finish(part, tag_of(part))
+    return root
+
+
 def page_wrapper(html: str, descriptions: dict | None = None) -> Part:
     """The wrapper of one page. Pages that are given the same ``descriptions`` share the work on equal tags."""
     builder = _Builder(html, {} if descriptions is None else descriptions)
@@ -240,5 +250,4 @@ def page_wrapper(html: str, descriptions: dict | None = None) -> Part:
         elif tag not in _DOCUMENT_TAGS:
             builder.start(tag, source)
     builder.close_to(0)
-    builder.release_frames()
     return builder.root

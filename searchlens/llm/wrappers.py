@@ -17,10 +17,17 @@ import json
 import zlib
 from collections.abc import Iterator
 from difflib import SequenceMatcher
+from typing import NamedTuple
 
 SLOT = "#text"
 
-_MAX_GROUP_PARTS = 4
+
+class Block(NamedTuple):
+    """A text between block tags, with its place in the page. ``n_links`` is 0 unless links make up nearly all of it."""
+
+    position: int
+    text: str
+    n_links: int
 
 
 def text_key(text: str) -> int:
@@ -32,24 +39,25 @@ class Part:
     """A slot, an element, or a group whose label is its members' in brackets.
 
     ``pages`` counts the pages that have the part. A slot also counts its ``chars`` and those inside links, and knows
-    the ``fixed`` texts that all those pages have in it. The slots of a single page hold its ``blocks`` of (position,
-    text).
+    the ``fixed`` texts that all those pages have in it. The slots of a single page hold its ``blocks``. An element's
+    ``role`` and ``name`` come from its attributes, and both go into its label.
     """
 
-    def __init__(self, label: str, role: str = "", children: list[Part] | None = None):
-        self.label, self.role, self.children = label, role, children or []
+    def __init__(self, label: str, role: str = "", name: str = "", children: list[Part] | None = None):
+        self.label, self.role, self.name, self.children = label, role, name, children or []
         self.optional = self.repeated = False
         self.pages, self.chars, self.link_chars = 1, 0, 0
         self.fixed: set[int] = set()
-        self.blocks: list[tuple[int, str]] = []
+        self.blocks: list[Block] = []
         self._places: dict[str, list[int]] | None = None
+        self._names: set[str] | None = None
 
     def is_group(self) -> bool:
         return self.label.startswith("(")
 
     def absorb(self, other: Part, same_page: bool = False) -> Part:
         """Generalise this part so that it also matches ``other``, which has the same label and is used up."""
-        pending = [(self, other)]
+        pending, self._names = [(self, other)], None
         while pending:
             part, other = pending.pop()
             part.optional |= other.optional
@@ -92,6 +100,16 @@ class Part:
             yield (part := pending.pop())
             pending += part.children[::-1]
 
+    def names(self) -> set[str]:
+        """The names of all elements in a finished wrapper."""
+        if self._names is None:
+            self._names = {part.name for part in self.walk()}
+        return self._names
+
+    def layout(self) -> str:
+        """Equal for pages of equal structure. Those absorb each other with the same result in any order."""
+        return "|".join(f"{part.label} {part.name} {part.repeated:d} {len(part.children)}" for part in self.walk())
+
     def __str__(self) -> str:
         """The expression, such as ``<ul>(<li>#text</li>)+</ul>(<p>#text</p>)?``."""
         inner = "".join(map(str, self.children))
@@ -111,29 +129,48 @@ def _member_labels(parts: list[Part]) -> set[str]:
     return {label for part in parts for label in (_member_labels(part.children) if part.is_group() else [part.label])}
 
 
+def group_label(members: list[Part]) -> str:
+    return f"({' '.join(_labels(members))})"
+
+
 def _group(members: list[Part]) -> Part:
-    group = Part(f"({' '.join(_labels(members))})", children=members)
+    group = Part(group_label(members), children=members)
     group.pages = max(member.pages for member in members)
     return group
 
 
+def _first_repeat(labels: list[str], width: int, start: int) -> int | None:
+    """The first place from ``start`` on where ``width`` labels come twice in a row.
+
+    Their first occurrence covers one of every ``width`` places, so only the surroundings of those are compared.
+    """
+    for anchor in range(start + width - 1, len(labels) - width, width):
+        first = anchor + 1
+        while first > start and labels[first - 1] == labels[first - 1 + width]:
+            first -= 1
+        rest = range(anchor + 1, first + width)
+        if first <= anchor and first + 2 * width <= len(labels) and all(labels[n] == labels[n + width] for n in rest):
+            return first
+    return None
+
+
 def fold_repeats(parts: list[Part]) -> list[Part]:
-    """Turn a page's runs of like parts into repeated ones, and runs of like sequences into repeated groups."""
-    for width in range(1, min(_MAX_GROUP_PARTS, len(parts) // 2) + 1):
-        labels, folded, start = _labels(parts), [], 0
-        while start < len(parts):
-            end = start + width
+    """Turn a page's runs of like parts into repeated ones, and runs of like sequences of any length into groups."""
+    labels, width = _labels(parts), 1
+    while 2 * width <= len(parts):
+        folded, end = [], 0
+        while (start := _first_repeat(labels, width, end)) is not None:
+            folded += parts[end:start]
+            end = start + 2 * width
             while labels[end : end + width] == labels[start : start + width]:
                 end += width
-            if end == start + width:
-                folded.append(parts[start])
-                start += 1
-                continue
             for place in range(start + width, end):
                 parts[start + (place - start) % width].absorb(parts[place], same_page=True)
             folded.append(parts[start] if width == 1 else _group(parts[start : start + width]))
-            folded[-1].repeated, start = True, end
-        parts = folded
+            folded[-1].repeated = True
+        if folded:
+            labels = _labels(parts := folded + parts[end:])
+        width += 1
     return parts
 
 
@@ -170,15 +207,15 @@ def to_json(wrapper: Part) -> str:
 
     def fields(part: Part) -> list:
         counts = [part.pages, part.chars, part.link_chars, sorted(part.fixed)]
-        return [part.label, int(part.optional), int(part.repeated), *counts, len(part.children)]
+        return [part.label, part.role, part.name, int(part.optional), int(part.repeated), *counts, len(part.children)]
 
     return json.dumps([fields(part) for part in wrapper.walk()], separators=(",", ":"))
 
 
 def from_json(stored: str) -> Part:
     built: list[Part] = []
-    for label, optional, repeated, pages, chars, link_chars, fixed, n_children in reversed(json.loads(stored)):
-        part = Part(label, children=[built.pop() for _ in range(n_children)])
+    for *naming, optional, repeated, pages, chars, link_chars, fixed, n_children in reversed(json.loads(stored)):
+        part = Part(*naming, children=[built.pop() for _ in range(n_children)])
         part.optional, part.repeated = bool(optional), bool(repeated)
         part.pages, part.chars, part.link_chars, part.fixed = pages, chars, link_chars, set(fixed)
         built.append(part)
