@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+import re
 import uuid
 from collections.abc import Callable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyarrow.fs import FileSystem
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
@@ -35,6 +37,11 @@ def record_batch(columns: Columns, schema: pa.Schema) -> pa.RecordBatch:
     return pa.RecordBatch.from_arrays(arrays, schema=schema)
 
 
+def file_system(uri: str) -> tuple[FileSystem, str]:
+    """How a task reaches what Spark knows by this qualified URI."""
+    return FileSystem.from_uri(re.sub(r"^s3[an]:", "s3:", uri))
+
+
 def clean_text(column: Column | str) -> Column:
     """A text as all operators read it: null is empty, and bytes that are not UTF-8 become U+FFFD."""
     return F.coalesce(F.make_valid_utf8(column), F.lit(""))

@@ -7,7 +7,8 @@ of which two edits must leave one as it is. Every hit is then aligned with the w
 Jaccard similarity of their shingles, in which wording that many items share, such as a question's frame, counts for
 little.
 
-The corpus is never shuffled for the search. The items go to it in blocks of bounded size, with one pass per block.
+The corpus is read and fingerprinted once, and never shuffled. The items go to it in blocks of bounded size: the first
+travels with the task, and any others are read from the shared scratch folder, one at a time.
 """
 
 from __future__ import annotations
@@ -15,28 +16,31 @@ from __future__ import annotations
 import logging
 import math
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import pyarrow.parquet as pq
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from searchlens.llm.arrays import lists, mix, offsets_of, owners, ranges, sums
-from searchlens.llm.batches import Columns, annotate, clean_text
-from searchlens.llm.corpus import ROW_KEY, join_by_row_key, keyed_texts
+from searchlens.llm.batches import Columns, annotate, clean_text, file_system
+from searchlens.llm.corpus import ROW_KEY, keyed_texts
 from searchlens.llm.simhash import HammingIndex, window_fingerprints
 from searchlens.llm.words import shingle_sets, split_words
-from searchlens.operators.joins import broadcast_if_small, lookup, stack
-from searchlens.sources.scratch import Workspace, materialize
+from searchlens.operators.joins import broadcast_if_small, lookup
+from searchlens.sources.scratch import Workspace, materialize, scratch_folder
 
 log = logging.getLogger(__name__)
 
 BLOCK_WORDS = 200_000
 
 _WINDOWS_AT_ONCE = 2**14
+# Stored blocks are indexed anew for each slice of texts, so slices are larger if there are any.
+_SLICE_BYTES, _SLICE_BYTES_WITH_STORED_BLOCKS = 2**21, 2**23
 _VERIFIED_WORDS_AT_ONCE = 2**19
 # Weights are added up as integers, so that a similarity does not depend on the order of the shingles.
 _FULL_WEIGHT = 2**30
@@ -49,18 +53,20 @@ _UNSPACED = (
 
 
 class MatchRule(NamedTuple):
-    """When a passage counts as an item. Items below ``min_item_words`` would match by chance and are not looked for.
+    """When a passage counts as an item. One of fewer than ``min_fuzzy_words`` must occur word for word.
 
     A passage with up to ``sure_edits`` words replaced, added or left out is always verified, if the item has
-    ``min_item_words`` for each edit and once more. With more edits, a window must stay within ``hamming_radius``.
+    ``min_fuzzy_words`` for each edit and once more. With more edits, a window must stay within ``hamming_radius``.
+    Every item with a word is looked for, unless ``min_item_words`` is raised to leave out answers such as "yes".
     In scripts without spaces, such as Chinese, Japanese and Thai, each character counts as a word.
     """
 
     min_similarity: float = 0.6
     shingle_words: int = 3
     hamming_radius: int = 7
-    min_item_words: int = 5
+    min_item_words: int = 1
     sure_edits: int = 2
+    min_fuzzy_words: int = 5
 
 
 def _features(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -81,7 +87,7 @@ def _indexed_windows(n_words: np.ndarray, rule: MatchRule) -> np.ndarray:
     """Rows of (size, item, first word): each item's two outer windows, and shorter ones that do not overlap."""
     items, sizes = np.arange(len(n_words)), _window_sizes(n_words)
     outer = [np.column_stack([sizes, items, shifts]) for shifts in (np.zeros_like(sizes), n_words - sizes)]
-    n_parts = (n_words // max(rule.min_item_words, 1)).clip(1, rule.sure_edits + 1)
+    n_parts = (n_words // max(rule.min_fuzzy_words, 1)).clip(1, rule.sure_edits + 1)
     items = np.repeat(items, n_parts)
     sizes = _window_sizes(n_words // n_parts)[items]
     shifts = ranges(0, n_parts) * (n_words[items] - sizes) // (n_parts[items] - 1).clip(1)
@@ -108,16 +114,22 @@ class _WindowIndex:
             yield places[pairs], self._items[windows], self._shifts[windows]
 
 
-class _Matcher:
-    """Finds a block of items in batches of texts. It travels as the items alone and builds its indexes in the task."""
+def _sliding_windows(hashes: np.ndarray, weights: np.ndarray, sizes: list[int]) -> Iterator[tuple]:
+    """Runs of windows as (first word, size, fingerprints), short enough for the work on them to stay in the cache."""
+    for first in range(0, len(hashes) if sizes else 0, _WINDOWS_AT_ONCE):
+        part = slice(first, first + _WINDOWS_AT_ONCE + max(sizes))
+        for size, fingerprints in zip(sizes, window_fingerprints(hashes[part], weights[part], sizes)):
+            yield first, size, fingerprints[:_WINDOWS_AT_ONCE]
+
 
-    def __init__(self, items: pa.Table, rule: MatchRule):
-        self._items, self._rule = items, rule
-        self._indexes: dict[int, _WindowIndex] | None = None
+class _ItemBlock:
+    """A block of weighted items, indexed by their windows."""
 
-    def _index_items(self) -> None:
-        hashes, weights, offsets = _features(self._items["text"].combine_chunks())
-        self._indexes, self._lengths = {}, np.diff(offsets)
+    def __init__(self, block: pa.Table, rule: MatchRule):
+        hashes, weights, offsets = _features(block["text"].combine_chunks())
+        self._ids, self._rule, self._lengths = block["item_id"], rule, np.diff(offsets)
+        self._thresholds = np.where(self._lengths < rule.min_fuzzy_words, 1, rule.min_similarity)
+        self._indexes: dict[int, _WindowIndex] = {}
         windows = _indexed_windows(self._lengths, self._rule)
         for size in np.unique(windows[:, 0]).tolist():
             _, items, shifts = windows[windows[:, 0] == size].T
@@ -125,7 +137,7 @@ class _Matcher:
             [fingerprints] = window_fingerprints(hashes[words], weights[words], [size])
             self._indexes[size] = _WindowIndex(fingerprints[::size], items, shifts, self._rule.hamming_radius)
 
-        weighted = self._items["shingles"].combine_chunks()
+        weighted = block["shingles"].combine_chunks()
         bounds = offsets_of(pc.list_value_length(weighted).to_numpy())
         shingles, shares = (field.to_numpy() for field in weighted.flatten().flatten())
         keys, weights = shingles.view(np.uint64) + mix(owners(bounds)), np.ceil(shares * _FULL_WEIGHT).astype(np.int64)
@@ -133,14 +145,12 @@ class _Matcher:
         self._shingle_keys, self._shingle_weights = keys[order], weights[order]
         self._item_weights = sums(weights, bounds)
 
-    def _candidates(self, hashes: np.ndarray, weights: np.ndarray, offsets: np.ndarray) -> Iterator[np.ndarray]:
+    def _candidates(self, runs: Iterable[tuple], offsets: np.ndarray) -> Iterator[np.ndarray]:
         """Rows of (text, item, start, end): the words of the batch with which a near fingerprint aligns an item."""
-        sizes = list(self._indexes)
-        for first in range(0, len(hashes) if sizes else 0, _WINDOWS_AT_ONCE):
-            part = slice(first, first + _WINDOWS_AT_ONCE + max(sizes))
-            for size, fingerprints in zip(sizes, window_fingerprints(hashes[part], weights[part], sizes)):
+        for first, size, fingerprints in runs:
+            if size in self._indexes:
                 at_once = 1 + _VERIFIED_WORDS_AT_ONCE // (size * (self._rule.sure_edits + 1))
-                for windows, items, shifts in self._indexes[size].hits(fingerprints[:_WINDOWS_AT_ONCE], at_once):
+                for windows, items, shifts in self._indexes[size].hits(fingerprints, at_once):
                     texts, starts = np.searchsorted(offsets, first + windows, "right") - 1, first + windows - shifts
                     ends = np.minimum(starts + self._lengths[items], offsets[texts + 1])
                     # A window that runs on into the next text would make a verdict depend on the order of the rows.
@@ -158,19 +168,41 @@ class _Matcher:
         union = self._item_weights[items] + _FULL_WEIGHT * sums(~shared, bounds)
         return sums(self._shingle_weights[places] * shared, bounds) / union
 
-    def __call__(self, texts: pa.Array) -> Columns:
-        if self._indexes is None:
-            self._index_items()
-        hashes, weights, offsets = _features(texts)
-        best: list[dict[int, tuple]] = [{} for _ in range(len(texts))]
-        for candidates in self._candidates(hashes, weights, offsets):
+    def passages(self, runs: Iterable[tuple], hashes: np.ndarray, offsets: np.ndarray) -> Iterator[tuple[int, tuple]]:
+        """For each text and item that it holds: the text's number, and (item_id, similarity, start, end)."""
+        best: dict[tuple[int, int], tuple] = {}
+        for candidates in self._candidates(runs, offsets):
             similarities = self._similarities(hashes, candidates)
-            similar = similarities >= self._rule.min_similarity
+            similar = similarities >= self._thresholds[candidates[:, 1]]
             for (text, item, start, end), similarity in zip(candidates[similar].tolist(), similarities[similar]):
                 match = (-similarity, start - offsets[text], end - offsets[text])
-                best[text][item] = min(match, best[text].get(item, match))
-        ids = self._items["item_id"]
-        return [[[(ids[item].as_py(), -loss, *span) for item, (loss, *span) in found.items()] for found in best]]
+                best[text, item] = min(match, best.get((text, item), match))
+        return ((text, (self._ids[item].as_py(), -loss, *span)) for (text, item), (loss, *span) in best.items())
+
+
+class _Matcher:
+    """Finds all items in batches of texts. It travels without indexes, and holds at most two blocks' in a task."""
+
+    def __init__(self, first_items: pa.Table, stored_blocks: list[str], sizes: list[int], rule: MatchRule):
+        self._first_items, self._stored_blocks, self._sizes, self._rule = first_items, stored_blocks, sizes, rule
+        self._first_block: _ItemBlock | None = None
+        self.slice_bytes = _SLICE_BYTES_WITH_STORED_BLOCKS if stored_blocks else _SLICE_BYTES
+
+    def _blocks(self) -> Iterator[_ItemBlock]:
+        self._first_block = self._first_block or _ItemBlock(self._first_items, self._rule)
+        yield self._first_block
+        for system, path in map(file_system, self._stored_blocks):
+            yield _ItemBlock(pq.read_table(path, filesystem=system, partitioning=None, use_threads=False), self._rule)
+
+    def __call__(self, texts: pa.Array) -> Columns:
+        hashes, weights, offsets = _features(texts)
+        runs = _sliding_windows(hashes, weights, self._sizes)
+        runs = list(runs) if self._stored_blocks else runs
+        found: list[list[tuple]] = [[] for _ in range(len(texts))]
+        for block in self._blocks():
+            for text, passage in block.passages(runs, hashes, offsets):
+                found[text].append(passage)
+        return [found]
 
 
 def _weighted_items(items: DataFrame, rule: MatchRule, work: Workspace) -> DataFrame:
@@ -183,10 +215,9 @@ def _weighted_items(items: DataFrame, rule: MatchRule, work: Workspace) -> DataF
 
     items = items.select("item_id", clean_text("text").alias("text")).distinct().withColumn("wording", F.md5("text"))
     items = work.materialize(annotate(items, "text", kernel, "n_words BIGINT, shingles ARRAY<BIGINT>"))
-    min_words = max(rule.min_item_words, 1)
-    if n_skipped := items.where(F.col("n_words") < min_words).count():
-        log.warning("%d benchmark items have fewer than %d words and are not looked for", n_skipped, min_words)
-    items = items.where(F.col("n_words") >= min_words)
+    items = items.where(F.col("n_words") >= max(rule.min_item_words, 1))
+    if n_short := items.where(F.col("n_words") < rule.min_fuzzy_words).count():
+        log.warning("%d benchmark items have under %d words and may occur by chance", n_short, rule.min_fuzzy_words)
     shingles = items.select("wording", F.explode("shingles").alias("shingle")).distinct()
     weights = shingles.groupBy("shingle").agg((1 / F.sqrt(F.count("*"))).alias("weight"))
     weighted = lookup(shingles, weights, "shingle", "inner").groupBy("wording")
@@ -194,24 +225,30 @@ def _weighted_items(items: DataFrame, rule: MatchRule, work: Workspace) -> DataF
     return work.materialize(lookup(items.drop("shingles"), weighted, "wording", "inner"))
 
 
-def _item_blocks(items: DataFrame, rule: MatchRule, block_words: int, work: Workspace) -> list[DataFrame]:
-    """The weighted items, dealt into one or more blocks of about ``block_words`` words."""
-    weighted = _weighted_items(items, rule, work)
-    n_blocks = math.ceil((weighted.agg(F.sum("n_words")).first()[0] or 1) / block_words)
-    block = F.pmod(F.xxhash64("item_id", "wording"), F.lit(n_blocks))
-    return [weighted.where(block == number) for number in range(n_blocks)]
+def _stored_blocks(items: DataFrame) -> list[str]:
+    """Write items by their ``block`` to where tasks can read them, and return the folders."""
+    folder = scratch_folder(items.sparkSession) / "items"
+    items.repartition("block").write.partitionBy("block").parquet(str(folder))
+    return [f"{folder.qualified()}/{name}" for name in folder.child_names() if name.startswith("block=")]
 
 
-def _with_matches(docs: DataFrame, block: DataFrame, rule: MatchRule, name: str) -> DataFrame:
-    """Add the column ``name``, which lists the best passage for each of the block's items that a text holds."""
-    id_type = block.select("item_id").dtypes[0][1]
-    fields = f"item_id: {id_type}, similarity: DOUBLE, start_word: BIGINT, end_word: BIGINT"
-    return annotate(docs, "text", _Matcher(block.toArrow(), rule), f"{name} ARRAY<STRUCT<{fields}>>", max_bytes=2**21)
+def _matcher_for(items: DataFrame, rule: MatchRule, block_words: int) -> _Matcher:
+    """Weigh the items and deal them into blocks of about ``block_words`` words. Only the first is collected."""
+    with Workspace(items.sparkSession) as work:
+        items, is_first = _weighted_items(items, rule, work), F.col("block") == 0
+        n_words, lengths = items.agg(F.sum("n_words"), F.collect_set("n_words")).first()
+        sizes = np.unique(_indexed_windows(np.array(lengths, np.int64), rule)[:, 0]).tolist()
+        n_blocks = math.ceil((n_words or 1) / block_words)
+        items = items.withColumn("block", F.pmod(F.xxhash64("item_id", "wording"), F.lit(n_blocks)))
+        stored = _stored_blocks(items.where(~is_first)) if n_blocks > 1 else []
+        return _Matcher(items.where(is_first).toArrow(), stored, sizes, rule)
 
 
-def _passages(docs: DataFrame, blocks: list[DataFrame], rule: MatchRule) -> DataFrame:
-    passes = (_with_matches(keyed_texts(docs), block, rule, "found") for block in blocks)
-    return stack(materialize(searched.select(*ROW_KEY, F.inline("found"))) for searched in passes)
+def _with_matches(docs: DataFrame, items: DataFrame, rule: MatchRule, block_words: int, name: str) -> DataFrame:
+    """Add the column ``name``, which lists the best passage for each item that a text holds."""
+    matcher = _matcher_for(items, rule, block_words)
+    fields = f"item_id: {dict(items.dtypes)['item_id']}, similarity: DOUBLE, start_word: BIGINT, end_word: BIGINT"
+    return annotate(docs, "text", matcher, f"{name} ARRAY<STRUCT<{fields}>>", max_bytes=matcher.slice_bytes)
 
 
 def find_benchmark_passages(
@@ -222,19 +259,19 @@ def find_benchmark_passages(
     The columns are ``doc_id, text_hash, item_id, similarity, start_word, end_word``. Words count from 0, the end is
     excluded, and the first passage wins a tie. Whole texts are searched; a null or empty one holds no item and is none.
     Repeated items count once and repeated documents each time, ids may be null, and other columns are ignored.
-    ``MatchRule`` says what a word is. A warning gives the number of items that are too short for it.
+    An empty table gives no rows. ``MatchRule`` says what a word is, and ``block_words`` changes no result.
     """
-    with Workspace(docs.sparkSession) as work:
-        return _passages(docs, _item_blocks(items, rule, block_words, work), rule)
+    return _with_matches(keyed_texts(docs), items, rule, block_words, "found").select(*ROW_KEY, F.inline("found"))
 
 
 def flag_contaminated(docs: DataFrame, items: DataFrame, rule: MatchRule = MatchRule()) -> DataFrame:
     """For each row of ``docs``: ``doc_id, contaminated, n_items``, and the best match's ``similarity`` and ``item_id``.
 
-    The least item wins a tie. A clean document has no items, similarity 0 and a null item.
+    The least item wins a tie. A clean document has no items, similarity 0 and a null item. Without items, every
+    document is clean.
     """
     best = F.min(F.struct((-F.col("similarity")).alias("loss"), "item_id"))["item_id"]
-    found = find_benchmark_passages(docs, items, rule).distinct().groupBy(*ROW_KEY)
+    found = materialize(find_benchmark_passages(docs, items, rule)).distinct().groupBy(*ROW_KEY)
     found = found.agg(F.count("*").alias("n_items"), F.max("similarity").alias("similarity"), best.alias("item_id"))
     rows = lookup(keyed_texts(docs).drop("text"), broadcast_if_small(materialize(found)), ROW_KEY)
     rows = rows.fillna(0, ["n_items", "similarity"])
@@ -246,13 +283,7 @@ def drop_contaminated(
 ) -> DataFrame:
     """The rows in which ``find_benchmark_passages`` finds nothing, with all their columns.
 
-    The last block of items is a filter on the rows as they pass. So if the items fit one block, the corpus is read once
-    and never shuffled, however many documents go. Store the result if it is used more than once.
+    This is a filter on the rows as they pass, however many go. Store the result if it is used more than once.
     """
     found = f"found_{uuid.uuid4().hex}"
-    with Workspace(docs.sparkSession) as work:
-        *earlier, last = _item_blocks(items, rule, block_words, work)
-        if earlier:
-            leaks = materialize(_passages(docs, earlier, rule).select(*ROW_KEY).distinct())
-            docs = join_by_row_key(docs, leaks, "left_anti")
-        return _with_matches(docs, last, rule, found).where(F.size(found) == 0).drop(found)
+    return _with_matches(docs, items, rule, block_words, found).where(F.size(found) == 0).drop(found)

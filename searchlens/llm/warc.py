@@ -20,12 +20,11 @@ from datetime import datetime, timezone
 from itertools import chain, count
 
 import pyarrow as pa
-from pyarrow.fs import FileSystem
 from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from searchlens.llm.batches import arrow_schema, clean_text, record_batch
+from searchlens.llm.batches import arrow_schema, clean_text, file_system, record_batch
 from searchlens.llm.corpus import join_to_pages
 from searchlens.operators.joins import broadcast_if_small, lookup
 from searchlens.sources.files import Location
@@ -70,8 +69,8 @@ def page_chunks(
 
     Of equal payloads of ``min_revisit_bytes`` or more, the one with the least id is a response and the others are
     revisits, which refer to it and have no payload. Null ids come last, and rows that tie for the least are all
-    responses. Null markup is an empty payload and a null URL is ``about:blank``. Equal rows give equal records, and
-    other columns are ignored.
+    responses. Null markup is an empty payload and a null URL is ``about:blank``. Equal rows give equal records,
+    other columns are ignored, and an empty table gives no rows.
     """
     date = F.lit((fetched_at or datetime.now()).astimezone(timezone.utc).strftime("%Y-%m-%dT%H:%M:%SZ"))
     uri = F.coalesce(F.nullif(clean_text("url"), F.lit("")), F.lit("about:blank"))
@@ -123,10 +122,6 @@ def page_chunks(
     )
 
 
-def _file_system(uri: str) -> tuple[FileSystem, str]:
-    return FileSystem.from_uri(re.sub(r"^s3[an]:", "s3:", uri))
-
-
 def _in_batches(rows: Iterable[tuple], schema: pa.Schema) -> Iterator[pa.RecordBatch]:
     pending, size = [], 0
     for row in rows:
@@ -188,7 +183,7 @@ def write_archives(chunks: DataFrame, folder: str, compression_level: int = 1) -
         rows = (row for part in parts for row in zip(*part.to_pydict().values()))
         if (first := next(rows, None)) is None:
             return
-        task, (system, path) = TaskContext.get(), _file_system(uri)
+        task, (system, path) = TaskContext.get(), file_system(uri)
         name = f"part-{task.partitionId():05}.warc.gz"
         draft = f"{path}/.{name}.{task.taskAttemptId()}.draft"
         system.create_dir(path)
@@ -259,7 +254,7 @@ def read_chunks(
     schema = arrow_schema(_CHUNK_COLUMNS)
 
     def rows_of(uri: str) -> Iterator[tuple]:
-        system, path = _file_system(uri)
+        system, path = file_system(uri)
         with system.open_input_stream(path, compression=None, buffer_size=CHUNK_BYTES) as raw:
             stream = gzip.GzipFile(fileobj=raw, mode="rb") if path.endswith(".gz") else io.BufferedReader(raw)
             try:

@@ -1,6 +1,8 @@
+import random
 from itertools import combinations
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from searchlens.llm import decontamination, queries
@@ -67,12 +69,36 @@ def test_items_in_scripts_without_spaces_are_found_inside_running_text(spark):
     assert_same_rows(drop_contaminated(docs, benchmark), [(4, texts[4])])
 
 
-def test_short_items_are_reported_and_found_under_a_lower_minimum(spark, caplog):
-    docs, items = documents(spark, ["so it is true", "no"]), frame(spark, ITEMS, [(1, "it is true"), (2, "是的")])
-    assert drop_contaminated(docs, items, decontamination.MatchRule(min_item_words=1)).count() == 1
-    assert "not looked for" not in caplog.text
-    assert drop_contaminated(docs, items).count() == 2
-    assert "2 benchmark items have fewer than 5 words" in caplog.text
+def test_short_items_are_found_word_for_word_and_reported(spark, caplog):
+    # The questions are made up for the test.
+    items = frame(spark, ITEMS, list(enumerate(["Who built Kamo first?", "it is true", "是的", "Tanuki"])))
+    leaks = ["Q: who built Kamo first? A: none", "so it is true", "他说是的吧", "a tanuki, then"]
+    clean = ["who built Kamo last", "built Kamo first", "true it is", "it is not true", "的是", "tanukis"]
+    docs = documents(spark, leaks + clean)
+    found = find_benchmark_passages(docs, items, decontamination.MatchRule(min_similarity=0.3))
+    assert_same_rows(found.select("doc_id", "item_id", "similarity"), [(n, n, 1.0) for n in range(4)])
+    assert "4 benchmark items have under 5 words" in caplog.text
+    assert_same_rows(drop_contaminated(docs, items).select("text"), zip(clean))
+    assert drop_contaminated(docs, items, decontamination.MatchRule(min_item_words=4)).count() == len(clean) + 3
+
+
+def test_recall_against_brute_force_with_many_edits(spark):
+    def shingles(words):
+        return set(zip(words, words[1:], words[2:]))
+
+    draw, items, texts, expected = random.Random(0), [], [], {}
+    for n in range(200):
+        item = prose(f"item {n}", draw.randint(60, 160), "sch")
+        places = draw.sample(range(len(item)), draw.randint(3, 14))
+        text = [*prose(n, 20), *("other" if k in places else word for k, word in enumerate(item)), *prose(-n, 20)]
+        passages = [shingles(text[start : start + len(item)]) for start in range(len(text) - len(item) + 1)]
+        expected[n] = max(len(passage & shingles(item)) / len(passage | shingles(item)) for passage in passages)
+        items.append((n, " ".join(item)))
+        texts.append(" ".join(text))
+    found = by_id(find_benchmark_passages(documents(spark, texts), frame(spark, ITEMS, items)))
+    assert all(row.item_id == n and 0.6 <= row.similarity <= expected[n] + 0.01 for n, row in found.items())
+    similar = {n for n, similarity in expected.items() if similarity >= 0.6}
+    assert 50 < len(similar) < 200 and len(similar & set(found)) >= 0.9 * len(similar)
 
 
 def test_an_item_is_found_wherever_two_words_are_replaced_added_or_left_out(spark):
@@ -112,7 +138,7 @@ def test_all_items_with_a_common_frame_are_verified_in_pieces(spark, monkeypatch
 
 def test_nulls_ties_repeats_clashing_columns_and_empty_tables(spark):
     leak, clean = text_of(1, 20), text_of(2, 20)
-    items = frame(spark, ITEMS, [(8, leak), (7, leak), (7, leak), (1, None), (2, ""), (None, clean.split()[0])])
+    items = frame(spark, ITEMS, [(8, leak), (7, leak), (7, leak), (1, None), (2, ""), (None, "absent")])
     rows = [(1, leak), (1, leak), (1, clean), (None, leak), (None, None), (2, "")]
     docs = frame(spark, f"{DOCS}, text_hash INT, found INT, similarity INT", [(*row, 0, 0, 0) for row in rows])
     flags = [(n, *((True, 2, 1.0, 7) if text == leak else (False, 0, 0.0, None))) for n, text in rows]
@@ -127,13 +153,21 @@ def test_documents_are_dropped_in_one_scan_without_a_join_and_alike_in_blocks(sp
     texts = [f"{text_of(n, 30)} {leak}" for n, leak in enumerate([*items, "", "", ""])]
     documents(spark, texts).write.parquet(out)
     docs, benchmark = spark.read.parquet(out), frame(spark, ITEMS, list(enumerate(items)))
-    clean = drop_contaminated(docs, benchmark)
-    plan = executed_plan(clean)
-    assert "Exchange" not in plan and plan.count("FileScan") == plan.count("ArrowEvalPython") == 1
-    for kept in (clean, drop_contaminated(docs, benchmark, block_words=100)):
+    for block_words in (1_000, 30):
+        kept = drop_contaminated(docs, benchmark, block_words=block_words)
+        plan = executed_plan(kept)
+        assert "Exchange" not in plan and plan.count("FileScan") == plan.count("ArrowEvalPython") == 1
         assert_same_rows(kept, list(enumerate(texts))[len(items) :])
 
 
+def test_texts_are_fingerprinted_once_for_any_number_of_blocks(spark, monkeypatch):
+    items, passes, slide = [text_of(f"item {n}", 20) for n in range(40)], [], decontamination._sliding_windows
+    monkeypatch.setattr(decontamination, "_sliding_windows", lambda *args: passes.append(args) or slide(*args))
+    matcher = decontamination._matcher_for(frame(spark, ITEMS, list(enumerate(items))), decontamination.MatchRule(), 50)
+    assert matcher(pa.array(items)) == [[[(n, 1.0, 0, 20)] for n in range(40)]]
+    assert len(passes) == 1 and len(list(matcher._blocks())) > 10
+
+
 def test_the_job_flags_exactly_the_documents_that_hold_an_item(spark, sample_dir):
     words = r"regexp_replace(lower({}.text), '[^\pL\pN]+', ' ', 'g')"
     holds = f"EXISTS (FROM benchmark b WHERE contains({words.format('d')}, trim({words.format('b')})))"
