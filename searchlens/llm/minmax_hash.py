@@ -8,6 +8,7 @@ negatively correlated, so its variance is also a little lower than that of as ma
 from __future__ import annotations
 
 import math
+from itertools import accumulate
 
 import numpy as np
 
@@ -37,6 +38,11 @@ def bands_needed(threshold: float, band_size: int, miss_probability: float) -> i
     return 2 * math.ceil(math.log(miss_probability) / math.log1p(-(threshold**band_size)) / 2)
 
 
+def longest_band(threshold: float, max_bands: int, miss_probability: float) -> int:
+    """The greatest band size that ``max_bands`` allow. Longer bands let fewer pairs below the threshold meet."""
+    return max((n for n in range(1, 65) if bands_needed(threshold, n, miss_probability) <= max_bands), default=1)
+
+
 def band_keys(shingles: np.ndarray, offsets: np.ndarray, n_bands: int, band_size: int) -> np.ndarray:
     """One row of bucket keys per set. A band holds only minima or only maxima, so its values are independent."""
     bands = signatures(shingles, offsets, n_bands // 2 * band_size).reshape(-1, n_bands, band_size)
@@ -44,3 +50,17 @@ def band_keys(shingles: np.ndarray, offsets: np.ndarray, n_bands: int, band_size
     for place in range(band_size):
         keys = mix(keys + bands[:, :, place])
     return keys
+
+
+def signature_bits(shingles: np.ndarray, offsets: np.ndarray, n_bits: int) -> np.ndarray:
+    """One row of 64-bit words per set, with one bit for each value of its signature (Li and König, 2010)."""
+    values = signatures(shingles, offsets, n_bits // 2)
+    return np.packbits(mix(values).view(np.int64) < 0, axis=1).view(np.int64)
+
+
+def max_differing_bits(threshold: float, n_bits: int, miss_probability: float) -> int:
+    """In how many ``signature_bits`` a pair at the threshold differs at most, but for ``miss_probability``."""
+    chance, chances = (1 - threshold) / 2, np.ones(1)
+    for _ in range(n_bits):
+        chances = np.convolve(chances, [1 - chance, chance])
+    return n_bits - sum(tail <= miss_probability for tail in accumulate(chances[::-1].tolist()))

@@ -9,10 +9,13 @@ in three steps of which each leaves far less to the next:
    common shingle and more frequent ones (the positional filter of Xiao, Wang, Lin and Yu, 2008). This bound rules out
    documents that merely share a passage, and each new bucket is compared with the member that it favours most.
 3. What remains is compared with every member of another component that the bound allows, so that no link is lost.
+   Texts from one template have no rare shingles, and would all meet here. The members of such crowded buckets are
+   banded again instead, with far longer bands, and their pairs must pass a long signature before their sets are read.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from fractions import Fraction
 
 import numpy as np
@@ -21,17 +24,23 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from searchlens.llm.arrays import lists, mix, sums
-from searchlens.llm.batches import Columns, annotate
+from searchlens.llm.arrays import lists, mix, offsets_of, sums
+from searchlens.llm.batches import Columns, annotate, with_fields
 from searchlens.llm.corpus import ROW_KEY, join_by_row_key, keyed_texts
-from searchlens.llm.minmax_hash import band_keys, bands_needed
+from searchlens.llm.minmax_hash import band_keys, bands_needed, longest_band, max_differing_bits, signature_bits
 from searchlens.llm.words import shingle_sets, split_words
 from searchlens.operators.graph import follow_pointers
 from searchlens.operators.joins import broadcast_if_small, is_small, lookup
+from searchlens.operators.skew import spread
 from searchlens.sources.scratch import Workspace, materialize
 
 _ENDS = ["node", "other_node"]
 _MEMBERS_PER_BLOCK = 2_000
+# A bucket is crowded if it has more members than this outside its largest component.
+_MAX_OUTSIDERS = 64
+_LONG_BANDS = 512
+_SIGNATURE_BITS = 1_024
+_SETS_AT_ONCE = 128
 
 
 def _shingles_of(texts: pa.Array, shingle_words: int) -> tuple[np.ndarray, np.ndarray]:
@@ -60,6 +69,22 @@ def _full_sets(texts: DataFrame, shingle_words: int) -> DataFrame:
     return annotate(texts, "text", kernel, "shingles ARRAY<BIGINT>").drop("text")
 
 
+def _fine_sketch(sets: DataFrame, threshold: float, miss_probability: float) -> DataFrame:
+    """Replace each set of ``shingles`` with its ``buckets`` under long bands and the ``bits`` of its signature."""
+    band_size = longest_band(threshold, _LONG_BANDS, miss_probability)
+    n_bands = bands_needed(threshold, band_size, miss_probability)
+
+    def sketch(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for part in (batch.slice(n, _SETS_AT_ONCE) for batch in batches for n in range(0, len(batch), _SETS_AT_ONCE)):
+            flat = part.flatten().to_numpy().view(np.uint64), offsets_of(pc.list_value_length(part).to_numpy())
+            tables = band_keys(*flat, n_bands, band_size).view(np.int64), signature_bits(*flat, _SIGNATURE_BITS)
+            columns = [lists(table.ravel(), np.arange(len(part) + 1) * table.shape[1]) for table in tables]
+            yield pa.StructArray.from_arrays(columns, ["buckets", "bits"])
+
+    function = F.arrow_udf(sketch, "STRUCT<buckets: ARRAY<BIGINT>, bits: ARRAY<BIGINT>>").asNondeterministic()
+    return with_fields(sets, function("shingles"), ["buckets", "bits"]).drop("shingles")
+
+
 def _spanning(rows: DataFrame, key: str, *measures: Column) -> DataFrame:
     """The rows whose ``key`` occurs in more than one component, with aggregates over all rows of that key."""
     keys = rows.groupBy(key).agg((F.min("component") < F.max("component")).alias("spans"), *measures)
@@ -78,9 +103,9 @@ def _greater_first(pairs: DataFrame, one: str, other: str) -> DataFrame:
 class _Linker:
     """Merges the nodes that share buckets into components. ``labels`` names each node's by its least node."""
 
-    def __init__(self, sets: DataFrame, threshold: float, work: Workspace):
+    def __init__(self, sets: DataFrame, threshold: float, miss_probability: float, work: Workspace):
         self.labels = sets.select("node", F.col("node").alias("component"))
-        self._sets = sets
+        self._sets, self._threshold, self._miss_probability = sets, threshold, miss_probability
         self._store = work.materialize
         exact = Fraction(threshold).limit_denominator(10**6)
         # Jaccard similarity reaches the threshold if the overlap is this share of the two sizes together.
@@ -98,7 +123,10 @@ class _Linker:
             return
         strangers = members.where(F.col("component") != F.col("centre.component"))
         compared = self._compare(strangers.select("node", F.col("centre.node").alias("other_node")))
-        self._compare(self._remaining_pairs(self._relabelled(members.drop("centre"))), skipping=compared)
+
+        members = self._in_mixed_buckets(self._relabelled(members.drop("centre")))
+        pairs, crowds = self._remaining_pairs(members.where(~F.col("crowded"))), members.where("crowded")
+        self._compare(pairs if crowds.isEmpty() else pairs.union(self._likely_pairs(crowds)), skipping=compared)
 
     def _enough(self, overlap: Column, sizes: Column) -> Column:
         return overlap.cast("long") * self._share.denominator >= sizes.cast("long") * self._share.numerator
@@ -157,21 +185,37 @@ class _Linker:
         smallest = F.min(F.when(self._enough(bound, size + size), size)).alias("smallest")
         return _spanning(members, "bucket", centre, smallest).where(self._enough(bound, size + F.col("smallest")))
 
-    def _remaining_pairs(self, members: DataFrame) -> DataFrame:
-        """Pair the members outside a bucket's largest component with the others, a block of them at a time."""
+    def _in_mixed_buckets(self, members: DataFrame) -> DataFrame:
+        """The members of buckets with several components, with their bucket's ``largest`` and ``crowded``."""
         counts = members.groupBy("bucket", "component").agg(F.count("*").alias("n"))
         buckets = counts.groupBy("bucket").agg(
             F.max(F.struct("n", "component"))["component"].alias("largest"),
             F.ceil(F.sum("n") / _MEMBERS_PER_BLOCK).alias("n_blocks"),
+            (F.sum("n") - F.max("n") > _MAX_OUTSIDERS).alias("crowded"),
             (F.count("*") > 1).alias("mixed"),
         )
-        members = self._store(lookup(members, buckets.where("mixed"), "bucket", "inner"))
+        return self._store(lookup(members, buckets.where("mixed"), "bucket", "inner"))
+
+    def _remaining_pairs(self, members: DataFrame) -> DataFrame:
+        """Pair the members outside a bucket's largest component with the others, a block of them at a time."""
         outsiders = members.where(F.col("component") != F.col("largest"))
         outsiders = outsiders.withColumn("block", F.explode(F.sequence(F.lit(0), F.col("n_blocks") - 1)))
         blocks = _as_other(members.withColumn("block", F.pmod(F.xxhash64("node"), "n_blocks")), "bucket", "block")
         possible = self._enough(F.least("bound", "other_bound"), F.col("n_shingles") + F.col("other_n_shingles"))
-        apart = F.col("component") != F.col("other_component")
-        return outsiders.join(blocks, ["bucket", "block"]).where(apart & possible)
+        one_way = (F.col("other_component") == F.col("largest")) | (F.col("other_component") < F.col("component"))
+        return outsiders.join(blocks, ["bucket", "block"]).where(one_way & possible).select(*_ENDS)
+
+    def _likely_pairs(self, crowds: DataFrame) -> DataFrame:
+        """The pairs of these members that share a long band and have signatures that are close enough."""
+        nodes = self._store(crowds.groupBy("node", "component", "n_shingles").agg(F.max("bound").alias("bound")))
+        sets = spread(self._sets.join(broadcast_if_small(nodes), "node"), "node")
+        sketches = self._store(_fine_sketch(sets, self._threshold, self._miss_probability))
+        members = self._in_mixed_buckets(sketches.select(*nodes.columns, F.explode("buckets").alias("bucket")))
+        pairs, bits = _greater_first(self._remaining_pairs(members), *_ENDS).distinct(), sketches.select("node", "bits")
+        pairs = lookup(lookup(pairs, bits, "node", "inner"), _as_other(bits), "other_node", "inner")
+        differences = (F.col("bits")[n].bitwiseXOR(F.col("other_bits")[n]) for n in range(_SIGNATURE_BITS // 64))
+        allowed = max_differing_bits(self._threshold, _SIGNATURE_BITS, self._miss_probability)
+        return pairs.where(sum(map(F.bit_count, differences)) <= allowed).select(*_ENDS)
 
 
 def near_duplicate_groups(
@@ -181,8 +225,8 @@ def near_duplicate_groups(
 
     A text's set holds its distinct runs of ``shingle_words`` words, with A-Z in lower case, as 64-bit hashes; a shorter
     text is one shingle. Rows are linked if the Jaccard similarity of their sets is ``threshold`` or more. Banding
-    overlooks a pair right at the threshold with at most ``miss_probability``. ``component_id`` is the least id that
-    links lead to, and ``kept`` says whether it is the row's own.
+    overlooks a pair right at the threshold with at most ``miss_probability``, and so does each of the two filters for
+    crowded buckets. ``component_id`` is the least id that links lead to, and ``kept`` says whether it is the row's own.
 
     A row without words, text or id is linked with nothing and is kept. Rows that repeat an id each get a row, by their
     own text. Texts of any length count whole, other columns are ignored, and no rows give no rows.
@@ -201,7 +245,8 @@ def near_duplicate_groups(
         members = work.materialize(_spanning(members, "bucket", F.min("node").alias("leader")).drop("component"))
         candidates = work.materialize(nodes.join(members, "node", "left_semi").select("node", *ROW_KEY))
         texts = join_by_row_key(docs.select("doc_id", "text"), candidates, "inner").drop("doc_id")
-        linker = _Linker(work.materialize(_full_sets(texts.dropDuplicates(["node"]), shingle_words)), threshold, work)
+        sets = work.materialize(_full_sets(texts.dropDuplicates(["node"]), shingle_words))
+        linker = _Linker(sets, threshold, miss_probability, work)
         linker.link(members)
 
         labelled = nodes.drop("buckets").join(linker.labels, "node", "left")

@@ -1,3 +1,4 @@
+import math
 import random
 import re
 from itertools import combinations
@@ -7,7 +8,7 @@ import pytest
 
 from searchlens.llm import near_duplicates, queries, queries_sql
 from searchlens.llm.arrays import mix, offsets_of
-from searchlens.llm.minmax_hash import bands_needed, signatures
+from searchlens.llm.minmax_hash import bands_needed, max_differing_bits, signature_bits, signatures
 from searchlens.llm.near_duplicates import drop_near_duplicates, near_duplicate_groups
 from tests.llm.texts import DOCS, by_id, documents, prose, text_of
 from tests.support import assert_matches_sql, assert_same_rows, frame
@@ -65,15 +66,41 @@ def test_groups_equal_brute_force_on_chains_crowds_shared_passages_and_odd_rows(
     assert_same_rows(near_duplicate_groups(documents(spark, texts), 0.85).drop("text_hash"), expected)
 
 
-def test_the_pairs_compared_grow_with_a_group_and_not_with_its_square(spark, monkeypatch):
-    compared, compare = [], near_duplicates._Linker._compare
+@pytest.fixture
+def compared(monkeypatch):
+    """The numbers of pairs whose full sets are compared, step by step."""
+    counts, compare = [], near_duplicates._Linker._compare
 
     def counting(self, *args, **options):
         pairs = compare(self, *args, **options)
-        compared.append(pairs.count())
+        counts.append(pairs.count())
         return pairs
 
     monkeypatch.setattr(near_duplicates._Linker, "_compare", counting)
+    return counts
+
+
+def test_texts_from_one_template_lose_no_link_although_few_of_their_pairs_are_compared(spark, compared):
+    rng, template = random.Random(0), prose("template", 300)
+    texts = [
+        " ".join(f"{word}{rng.randrange(2)}" if place % 12 == 5 else word for place, word in enumerate(template))
+        for _ in range(1_000)
+    ]
+    expected = brute_force_groups(texts, 85)
+    assert 500 < sum(kept for *_, kept in expected) < 900
+    assert_same_rows(near_duplicate_groups(documents(spark, texts), 0.85).drop("text_hash"), expected)
+    assert sum(compared) < 0.06 * math.comb(len(texts), 2)
+
+
+def test_signature_bits_of_pairs_at_the_threshold_differ_no_more_often_than_promised():
+    elements, offsets = mix(np.arange(2_000 * 40)).reshape(2_000, 40), offsets_of(np.full(2_000, 37))
+    left, right = (signature_bits(part.ravel(), offsets, 1_024) for part in (elements[:, :-3], elements[:, 3:]))
+    differing = np.bitwise_count((left ^ right).view(np.uint64)).sum(axis=1)
+    assert 0 < np.mean(differing > max_differing_bits(0.85, 1_024, 0.02)) < 0.03
+    assert differing.max() <= max_differing_bits(0.85, 1_024, 1e-6)
+
+
+def test_the_pairs_compared_grow_with_a_group_and_not_with_its_square(spark, compared):
     base, texts = prose("base", 80), []
     for n in range(600):
         texts.append(" ".join([*base[: 5 + n % 70], f"typo{n}", *base[6 + n % 70 :]]))
