@@ -28,8 +28,6 @@ _FEATURES = 2**_FEATURE_BITS
 _HASH_FACTOR = np.uint32(0x9E3779B1)
 # Each n-gram counts as seen in this share of the texts more than it was, so that a stray code cannot outweigh prose.
 _IDF_SMOOTHING = 0.05
-_MIN_TEXTS_PER_CENTROID = 25
-_MAX_KMEANS_PASSES = 50
 # A row stands for its dense vector as well as its text when batches are sliced.
 _SLICING = {"row_bytes": 4096}
 
@@ -81,18 +79,26 @@ def _tf_idf(counts: np.ndarray, idf: np.ndarray) -> np.ndarray:
 
 
 def spherical_kmeans(vectors: np.ndarray, n_clusters: int) -> np.ndarray:
-    """Up to ``n_clusters`` unit centroids of unit vectors, from a seeded k-means++ start."""
+    """Cluster unit vectors from a seeded k-means++ start until they settle. One row of 0s and 1s per filled cluster."""
     random, centroids = np.random.default_rng(0), _unit(vectors.sum(axis=0, keepdims=True))
     for _ in range(n_clusters - 1):
         distances = (1 - (vectors @ centroids.T).max(axis=1).astype(np.float64)).clip(1e-9)
         centroids = np.vstack([centroids, vectors[random.choice(len(vectors), p=distances / distances.sum())]])
-    clusters = None
-    for _ in range(_MAX_KMEANS_PASSES):
-        previous, clusters = clusters, (vectors @ centroids.T).argmax(axis=1)
-        if np.array_equal(previous, clusters):
-            break
-        centroids = _unit((np.unique(clusters)[:, None] == clusters).astype(np.float32) @ vectors)
-    return centroids
+    # Rounding could make a tie go back and forth, so any assignment that comes again ends the search.
+    seen = set()
+    while (clusters := (vectors @ centroids.T).argmax(axis=1)).tobytes() not in seen:
+        seen.add(clusters.tobytes())
+        members = (np.unique(clusters)[:, None] == clusters).astype(np.float32)
+        centroids = _unit(members @ vectors)
+    return members
+
+
+def _cosines_as_if_unseen(vectors: np.ndarray, members: np.ndarray) -> np.ndarray:
+    """Each vector's cosine to the nearest centroid of all the others, since a small cluster flatters its members."""
+    totals = members @ vectors
+    products = vectors @ totals.T - members.T
+    squares = (totals * totals).sum(axis=1) - members.T * (2 * products + 1)
+    return (products / np.sqrt(squares.clip(1))).max(axis=1)
 
 
 def _sample(labelled: DataFrame, per_language: int, work: Workspace) -> DataFrame:
@@ -120,7 +126,8 @@ def train_language_identifier(
 ) -> LanguageIdentifier:
     """Learn from at most ``max_texts_per_language`` distinct whole texts of each label, chosen by their hashes.
 
-    Rows without a label or a letter teach nothing. One task clusters each language, and only centroids are collected.
+    Rows without a label or a letter teach nothing, and an empty table gives a model without languages. A text of any
+    length is one vector of fixed size. One task clusters each language, and only centroids are collected.
     """
     labelled = docs.select(F.col(label_col).cast("string").alias("lang"), F.col(text_col).alias("text"))
     with Workspace(docs.sparkSession) as work:
@@ -142,8 +149,9 @@ def train_language_identifier(
             features, values = (pc.list_flatten(rows[name]).to_numpy() for name in ("features", "counts"))
             counts[owners(offsets_of(sizes)), features] = values
             texts = _tf_idf(counts, idf)
-            centroids = spherical_kmeans(texts, min(centroids_per_language, len(rows) // _MIN_TEXTS_PER_CENTROID))
-            cosines, octaves = (texts @ centroids.T).max(axis=1), np.log2(sizes).astype(int)
+            members = spherical_kmeans(texts, centroids_per_language)
+            centroids = _unit(members @ texts)
+            cosines, octaves = _cosines_as_if_unseen(texts, members), np.log2(sizes).astype(int)
             medians = [[[float(np.median(of[octaves == n])) for n in np.unique(octaves)]] for of in (sizes, cosines)]
             return pa.table(record_batch([[rows["lang"][0].as_py()], [centroids.ravel()], *medians], schema))
 
@@ -163,7 +171,8 @@ def identify_languages(
     A text is rejected if its cosine is below ``min_relative_cosine`` times the usual one for its language and size, by
     more than the noise in so few n-grams. It still gets the nearest language, the first by name on a tie. A text that
     is null or has no letter is ``und`` with score 0, and rejected. A model without languages calls all texts ``und``
-    and rejects no others. Every row stays, repeated or not, and columns of these names are replaced.
+    and rejects no others. Every row stays, repeated or not, columns of these names are replaced, and an empty table
+    stays empty.
     """
     names = pa.array([UNDETERMINED, *(profile.language for profile in model.profiles)])
 

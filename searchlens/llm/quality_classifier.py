@@ -7,21 +7,29 @@ layers are learned together by stochastic gradient descent.
 
 from __future__ import annotations
 
+import math
+from collections.abc import Iterable, Iterator
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from searchlens.llm.arrays import GOLDEN_RATIO, lists, mix, offsets_of, owners, padded_code_points, ranges, sums
 from searchlens.llm.batches import Columns, annotate
 from searchlens.llm.words import Words, split_words
+from searchlens.operators.joins import stack
 from searchlens.sources.scratch import Workspace
 
 _CHARACTER_NGRAMS = (3, 4)
 _KINDS_OF_FEATURE = 3
+# The descent holds about this many features at once, and reads the stored examples at most this many times.
+_BUFFERED_FEATURES = 2**21
+_MAX_READINGS = 8
+
+# The distinct buckets of a text, the share of each in its average, and its label.
+Example = tuple[np.ndarray, np.ndarray, int]
 
 
 class SubwordClassifier(NamedTuple):
@@ -71,25 +79,37 @@ def _bags(texts: pa.Array, n_buckets: int) -> Columns:
     return [lists(cells % n_buckets, offsets), lists(totals.astype(np.float32), offsets)]
 
 
-def _descend(examples: pa.Table, n_buckets: int, dimensions: int, steps: int, rate: float) -> SubwordClassifier:
-    """Take one example per step, in shuffled epochs, at a rate that falls linearly to 0."""
+def _buffers(batches: Iterable[pa.RecordBatch]) -> Iterator[list[Example]]:
+    """The examples in runs of bounded size, which do not depend on where the batches end."""
+    buffer, n_features = [], 0
+    for batch in batches:
+        for buckets, shares, label in zip(batch["buckets"], batch["shares"], batch["label"].to_pylist()):
+            buffer.append((buckets.values.to_numpy(), shares.values.to_numpy(), label))
+            if (n_features := n_features + len(buckets)) >= _BUFFERED_FEATURES:
+                yield buffer
+                buffer, n_features = [], 0
+    yield buffer
+
+
+def _shuffled(batches: Iterable[pa.RecordBatch], times: int) -> Iterator[Example]:
+    """Each example so many times, shuffled within its buffer."""
     random = np.random.default_rng(0)
-    embeddings = np.zeros((n_buckets, dimensions), np.float32)
-    output = random.uniform(-1, 1, (dimensions, 2)).astype(np.float32)
-    buckets, shares = ([bag.values.to_numpy() for bag in examples[name]] for name in ("buckets", "shares"))
-    labels = examples["label"].to_numpy()
-    fixed_order = pc.sort_indices(examples, [("draw", "ascending"), ("label", "ascending")]).to_numpy()
-    epochs = [random.permutation(fixed_order) for _ in range(-(-steps // len(labels)))]
-    schedule = np.concatenate(epochs)
-    for example, step_size in zip(schedule, np.linspace(rate, 0, len(schedule), dtype=np.float32)):
-        vectors = embeddings.take(buckets[example], axis=0)
-        hidden = shares[example] @ vectors
+    for buffer in _buffers(batches):
+        for _ in range(times):
+            yield from (buffer[place] for place in random.permutation(len(buffer)))
+
+
+def _descend(model: SubwordClassifier, examples: Iterable[Example], n_steps: int, rate: float) -> None:
+    """Change the model by one step per example, at a rate that falls linearly to 0."""
+    embeddings, output = model
+    for (buckets, shares, label), step_size in zip(examples, np.linspace(rate, 0, n_steps, dtype=np.float32)):
+        vectors = embeddings.take(buckets, axis=0)
+        hidden = shares @ vectors
         logits = hidden @ output
         error = np.exp(logits - np.logaddexp(*logits))
-        error[labels[example]] -= 1
-        embeddings[buckets[example]] = vectors - np.outer(shares[example], step_size * (output @ error))
+        error[label] -= 1
+        embeddings[buckets] = vectors - np.outer(shares, step_size * (output @ error))
         output -= step_size * np.outer(hidden, error)
-    return SubwordClassifier(embeddings, output)
 
 
 def train_subword_classifier(
@@ -104,10 +124,10 @@ def train_subword_classifier(
 ) -> SubwordClassifier:
     """Learn a 0/1 label from at most ``max_examples`` whole texts, chosen by the hashes of their ids.
 
-    ``docs`` and ``labels`` meet on ``doc_id``. Features are made where the texts lie; the descent, of at least
-    ``steps`` steps and whole epochs, runs in one task on that bounded sample. Null ids and other labels than 0 and 1
-    teach nothing, repeated rows count once, and a text with both labels counts for both. Without examples, every score
-    is 0.5.
+    ``docs`` and ``labels`` meet on ``doc_id``. Features are made where the texts lie. The descent, of at least
+    ``steps`` steps and whole epochs, runs in one task through which that sample streams, so long texts cost it time but
+    no memory. Null ids and other labels than 0 and 1 teach nothing, repeated rows count once, and a text with both
+    labels counts for both. Without examples, as from an empty table, every score is 0.5.
     """
     known = labels.where(F.col(label_col).isin(0, 1)).select("doc_id", F.col(label_col).cast("int").alias("label"))
     known = known.distinct().join(docs.select("doc_id").distinct(), "doc_id")
@@ -117,23 +137,30 @@ def train_subword_classifier(
         texts = texts.groupBy(F.xxhash64("doc_id").alias("draw"), "label").agg(F.max("text").alias("text"))
         bags = "buckets ARRAY<INT>, shares ARRAY<FLOAT>"
         examples = annotate(texts, "text", lambda batch: _bags(batch, n_buckets), bags, max_bytes=2**18).drop("text")
-
-        def fit(rows: pa.Table) -> pa.Table:
-            model = _descend(rows, n_buckets, dimensions, steps, learning_rate)
-            return pa.table({name: [layer.tobytes()] for name, layer in model._asdict().items()})
-
-        fitted = examples.groupBy().applyInArrow(fit, "embeddings BINARY, output BINARY").collect()
-    if not fitted:
-        return SubwordClassifier(np.zeros((1, dimensions), np.float32), np.zeros((dimensions, 2), np.float32))
-    embeddings, output = (np.frombuffer(layer, np.float32) for layer in fitted[0])
+        examples = work.materialize(examples.repartition(1).sortWithinPartitions("draw", "label"))
+        if not (n_examples := examples.count()):
+            return SubwordClassifier(np.zeros((1, dimensions), np.float32), np.zeros((dimensions, 2), np.float32))
+        n_epochs = max(math.ceil(steps / n_examples), 1)
+        times = math.ceil(n_epochs / _MAX_READINGS)
+        n_readings = math.ceil(n_epochs / times)
+
+        def fit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            output = np.random.default_rng(0).uniform(-1, 1, (dimensions, 2)).astype(np.float32)
+            model = SubwordClassifier(np.zeros((n_buckets, dimensions), np.float32), output)
+            _descend(model, _shuffled(batches, times), n_readings * times * n_examples, learning_rate)
+            yield pa.record_batch({name: [layer.tobytes()] for name, layer in model._asdict().items()})
+
+        readings = stack([examples] * n_readings).coalesce(1)
+        [fitted] = readings.mapInArrow(fit, "embeddings BINARY, output BINARY").collect()
+    embeddings, output = (np.frombuffer(layer, np.float32) for layer in fitted)
     return SubwordClassifier(embeddings.reshape(n_buckets, dimensions), output.reshape(dimensions, 2))
 
 
 def classify(docs: DataFrame, model: SubwordClassifier, cutoff: float = 0.5, text_col: str = "text") -> DataFrame:
     """Add ``score``, the probability of label 1 from the whole text alone, and ``predicted``: 1 from ``cutoff`` on.
 
-    A null or empty text has no features and scores 0.5. Every row stays, repeated or not, and columns of these names
-    are replaced.
+    A null or empty text has no features and scores 0.5. Every row stays, repeated or not, columns of these names are
+    replaced, and an empty table stays empty.
     """
     # Averaging and the output layer are both linear, so each vector can be reduced to its log-odds beforehand.
     log_odds = model.embeddings @ (model.output[:, 1] - model.output[:, 0])

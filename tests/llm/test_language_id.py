@@ -1,11 +1,16 @@
+import math
+import re
 import zlib
+from collections import Counter
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from searchlens.llm import queries
+from searchlens.llm.corpus import in_fold, read_table
 from searchlens.llm.language_id import identify_languages, train_language_identifier
-from tests.llm.texts import DOCS, by_id, documents, text_of
+from tests.llm.texts import DOCS, SYLLABLES, by_id, documents, text_of
 from tests.support import assert_same_rows, frame, sql_rows
 
 LABELLED = "text STRING, lang STRING"
@@ -67,8 +72,47 @@ def test_a_tie_goes_to_the_first_name_and_no_labels_give_no_language(spark):
     assert_same_rows(untaught.drop("text"), [(0, "und", 0.0, False)])
 
 
-def test_the_job_is_accurate_on_held_out_documents(spark, sample_dir):
-    rows = by_id(queries.document_languages(spark, sample_dir))
+def test_scores_equal_plain_tf_idf_cosines_but_for_hash_collisions(spark):
+    def ngrams(text):
+        padded = f" {re.sub(r'[^a-zа-яßàçéèöü]', ' ', text.lower())} "
+        letters = [n for n, letter in enumerate(padded) if letter != " "]
+        return Counter(gram for n in letters for gram in (padded[n], padded[n - 1 : n + 1], padded[n - 1 : n + 2]))
+
+    def unit(weights):
+        length = math.hypot(*weights.values())
+        return Counter({gram: weight / length for gram, weight in weights.items()})
+
+    def vector(text):
+        idf = {gram: 1 + math.log(1.05 / (n_texts[gram] / len(rows) + 0.05)) for gram in ngrams(text)}
+        return unit({gram: math.sqrt(n) * idf[gram] for gram, n in ngrams(text).items()})
+
+    rows = [(text_of(n, 10 + 9 * n, language), language) for language in SYLLABLES for n in range(8)]
+    n_texts = Counter(gram for text, _ in rows for gram in ngrams(text))
+    centroids = {name: unit(sum((vector(text) for text, own in rows if own == name), Counter())) for name in SYLLABLES}
+    texts = [f"{text_of(a, 30, a).title()}, 42! {text_of(b, 4, b)}" for a in SYLLABLES for b in SYLLABLES]
+    model = train_language_identifier(frame(spark, LABELLED, rows), centroids_per_language=1)
+    for number, row in by_id(identify_languages(documents(spark, texts), model)).items():
+        own = vector(texts[number])
+        score, name = max((sum(own[gram] * usual[gram] for gram in own), name) for name, usual in centroids.items())
+        assert (row.lang_pred, row.score) == (name, pytest.approx(score, abs=0.02))
+
+
+def test_few_and_very_long_texts_still_give_several_centroids(spark):
+    lengths = (30, 40, 50, 150_000)
+    rows = [(text_of(n, n, style), "mixed") for style in ("ka", "ру") for n in lengths]
+    model = train_language_identifier(frame(spark, LABELLED, rows), centroids_per_language=2)
+    assert len(model.profiles[0].centroids) == 2
+    results = identify_languages(documents(spark, [text_of("new", 200, style) for style in ("ka", "ру")]), model)
+    assert all(row.score > 0.9 and not row.rejected for row in results.collect())
+
+
+def test_the_job_is_accurate_on_held_out_documents_without_reading_their_labels(spark, sample_dir, tmp_path):
+    # The held-out labels are spoilt on purpose: a model that saw them would learn a language of that name.
+    spoilt = F.when(in_fold(1, 3), F.concat(F.lit("not "), "lang")).otherwise(F.col("lang"))
+    docs = read_table(spark, sample_dir, "documents").withColumn("lang", spoilt)
+    docs.write.parquet(str(tmp_path / "documents.parquet"))
+    rows = by_id(queries.document_languages(spark, str(tmp_path)))
+    assert not any(row.lang_pred.startswith("not ") for row in rows.values())
     truth = dict(sql_rows(sample_dir, "SELECT doc_id, lang FROM documents")[1])
     assert {n: row.held_out for n, row in rows.items()} == {n: zlib.crc32(str(n).encode()) % 3 == 1 for n in truth}
     assert np.mean([row.lang_pred == truth[n] for n, row in rows.items() if row.held_out]) > 0.98

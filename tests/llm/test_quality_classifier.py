@@ -1,4 +1,5 @@
 import zlib
+from collections import Counter
 
 import numpy as np
 import pyarrow as pa
@@ -6,8 +7,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from searchlens.llm import quality_classifier, queries
+from searchlens.llm.arrays import GOLDEN_RATIO, mix, string_hashes
 from searchlens.llm.corpus import in_fold, read_table
-from searchlens.llm.quality_classifier import classify, train_subword_classifier
+from searchlens.llm.quality_classifier import SubwordClassifier, classify, train_subword_classifier
 from tests.llm.texts import DOCS, by_id, documents, prose, text_of
 from tests.support import assert_same_rows, frame, sql_rows
 
@@ -33,13 +35,66 @@ def test_subwords_carry_over_to_unseen_words_and_the_whole_text_counts(spark, mo
     assert [rows[n].predicted for n in range(3)] == [1, 0, 0]
 
 
+def plain_bag(text, n_buckets):
+    """Each bucket's share in a text's average, worked out word by word."""
+    words, bag, previous = text.split(), Counter(), 0
+    for word in words:
+        own, padded = int(string_hashes(pa.array([word]))[0]), f" {word}  "
+        features = [(own, 1), (int(mix(np.array([(own - previous) % 2**64], np.uint64))[0]), 1)]
+        for gram in (padded[start : start + size] for start in range(len(word)) for size in (3, 4)):
+            hashed = sum(ord(letter) * int(GOLDEN_RATIO) ** power for power, letter in enumerate(gram[::-1], start=1))
+            features.append((hashed % 2**64, 1 / (2 * len(word))))
+        for hashed, share in features:
+            bag[(hashed >> 32) * n_buckets >> 32] += share / 3 / len(words)
+        previous = own
+    return bag
+
+
+def plain_probability(bag, model, label):
+    odds = np.exp(sum(share * model.embeddings[bucket] for bucket, share in bag.items()) @ model.output)
+    return odds[label] / odds.sum()
+
+
 def test_a_score_is_the_softmax_of_the_average_embedding(spark, model):
-    texts = [f"{text_of(n, 9)} {junk(n, 9)} a a" for n in range(5)]
+    texts = [f"{text_of(n, 9)} {junk(n, 9, 'ру')} a a" for n in range(5)]
     rows = by_id(classify(documents(spark, texts), model))
     for number, (buckets, shares) in enumerate(zip(*quality_classifier._bags(pa.array(texts), len(model.embeddings)))):
-        assert sum(shares.as_py()) == pytest.approx(1)
-        odds = np.exp(np.array(shares.as_py()) @ model.embeddings[buckets.as_py()] @ model.output)
-        assert rows[number].score == pytest.approx(odds[1] / odds.sum(), abs=1e-5)
+        bag = plain_bag(texts[number], len(model.embeddings))
+        assert bag.total() == pytest.approx(1)
+        assert dict(zip(buckets.as_py(), shares.as_py())) == pytest.approx(dict(bag))
+        assert rows[number].score == pytest.approx(plain_probability(bag, model, 1), abs=1e-5)
+
+
+def test_each_step_of_the_descent_follows_the_numerical_gradient():
+    random, examples = np.random.default_rng(0), [(plain_bag(text_of(n, 3), 16), n % 2) for n in range(6)]
+    expected = SubwordClassifier(random.normal(size=(16, 3)), random.normal(size=(3, 2)))
+    model = SubwordClassifier(*map(np.copy, expected))
+    for (bag, label), rate in zip(examples, (0.5, 0.4, 0.3, 0.2, 0.1, 0)):
+        gains, before = [np.zeros_like(layer) for layer in expected], plain_probability(bag, expected, label)
+        for layer, gain in zip(expected, gains):
+            for place in np.ndindex(layer.shape):
+                layer[place] += 1e-7
+                gain[place] = np.log(plain_probability(bag, expected, label) / before) / 1e-7
+                layer[place] -= 1e-7
+        expected = SubwordClassifier(*(layer + rate * gain for layer, gain in zip(expected, gains)))
+    arrays = [(np.array(list(bag)), np.array(list(bag.values())), label) for bag, label in examples]
+    quality_classifier._descend(model, arrays, len(arrays), 0.5)
+    assert all(np.allclose(*layers, atol=1e-5) for layers in zip(model, expected))
+
+
+def test_the_descent_reads_examples_only_as_it_needs_them():
+    buckets, shares = quality_classifier._bags(pa.array([" ".join(map(str, range(100_000)))]), 2**17)
+    supply = iter([pa.record_batch({"buckets": buckets, "shares": shares, "label": [1]})] * 5_000)
+    next(quality_classifier._shuffled(supply, times=1))
+    assert len(list(supply)) > 4_950
+
+
+def test_very_long_texts_are_learned_from_to_their_end(spark):
+    opening = text_of("opening", 20_000)
+    texts = [f"{opening} {text_of(n, 60_000) if n % 2 else junk(n, 60_000)}" for n in range(6)]
+    labels = frame(spark, LABELS, [(n, n % 2) for n in range(4)])
+    model = train_subword_classifier(docs := documents(spark, texts), labels, steps=600)
+    assert_same_rows(classify(docs, model).select("doc_id", "predicted"), [(n, n % 2) for n in range(6)])
 
 
 def test_empty_texts_ties_repeats_clashing_columns_and_no_rows(spark, model):
