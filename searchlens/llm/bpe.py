@@ -148,6 +148,7 @@ def encode(docs: DataFrame, tokenizer: BytePairTokenizer, text_col: str = "text"
     """Add ``token_ids`` for each whole text. No special token is added, but one that a text spells out is recognised.
 
     A null or empty text has no ids. Every row stays, repeated or not, and a column of that name is replaced.
+    Texts of any length are encoded whole, and an empty table stays empty.
     """
     return annotate(docs, text_col, lambda texts: [tokenizer.encode(texts)], "token_ids ARRAY<INT>")
 

@@ -8,6 +8,7 @@ one's own counts are deleted from the totals, so that it stands for unseen text.
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Iterable
 from typing import NamedTuple
 
@@ -20,6 +21,8 @@ from searchlens.llm.batches import Columns
 from searchlens.llm.ngram_counts import COUNTED, SCORED, Block, NgramCounts
 from searchlens.sources.scratch import Workspace, materialize
 
+log = logging.getLogger(__name__)
+
 # A context's bucket is the number of binary digits of its count; bucket 0 holds the unseen ones.
 _BUCKETS = 64
 _STEPS_PER_OCTAVE = 16
@@ -48,6 +51,8 @@ def fit_mixture_weights(buckets: np.ndarray, ratios: np.ndarray, counts: np.ndar
         previous, weights = weights, (expected + 0.5) / (totals + 1)
         if np.abs(weights - previous).max() < _EM_TOLERANCE:
             break
+    else:
+        log.warning("the weights still move by %g after %d passes", np.abs(weights - previous).max(), _MAX_EM_PASSES)
     return np.append(0.0, weights[1:])
 
 
@@ -117,7 +122,7 @@ def score_documents(docs: DataFrame, is_training: Column, order: int = 3, leave_
     ``base_score`` (log10 probability under add-half unigrams), ``score`` (log10 probability under the model) and
     ``perplexity``. A null or empty text is just the end mark. A row whose condition is null is held out. Repeated rows
     are counted and scored each time, ids may be null, and other columns are ignored. Without training rows, every token
-    is the unknown one and both scores are 0.
+    is the unknown one and both scores are 0. Texts of any length count whole, and an empty table gives no rows.
 
     A training row predicts itself far better than other rows are predicted. With ``leave_one_out``, its ``score`` and
     ``perplexity`` come from the counts of all other rows, so that one threshold can filter the whole corpus.

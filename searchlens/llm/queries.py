@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import sys
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -37,19 +38,25 @@ def near_duplicates(spark: SparkSession, source_dir: str, threshold: float = 0.8
 
 
 def with_token_digests(docs: DataFrame, tokenizer_path: str | None = None) -> DataFrame:
-    """Each document's tokens, with SHA-256 digests of its ids and of their decoding, to compare runs by."""
-    return bpe.encode_and_decode(docs.select("doc_id", "text"), bpe.BytePairTokenizer(tokenizer_path)).select(
-        "doc_id",
-        F.size("token_ids").cast("long").alias("n_tokens"),
-        F.sha2(F.array_join(F.col("token_ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
-        F.sha2("decoded", 256).alias("decoded_sha256"),
-        "token_ids",
-    )
+    """Replace each ``text`` with its tokens, their number, and SHA-256 digests of their ids and of their decoding.
+
+    The digests serve to compare runs. Other columns stay, unless they have the name of one of these four.
+    """
+    added = {
+        "n_tokens": F.size("token_ids").cast("long"),
+        "ids_sha256": F.sha2(F.array_join(F.col("token_ids").cast("array<string>"), " "), 256),
+        "decoded_sha256": F.sha2("decoded", 256),
+        "token_ids": F.col("token_ids"),
+    }
+    texts = docs.select("text", F.struct("*").dropFields("text").alias("others"))
+    row = reduce(lambda fields, name: fields.withField(name, added[name]), added, F.col("others"))
+    return bpe.encode_and_decode(texts, bpe.BytePairTokenizer(tokenizer_path)).select(row.alias("row")).select("row.*")
 
 
 def token_digests(spark: SparkSession, source_dir: str, tokenizer_path: str | None = None) -> DataFrame:
     """Each document's number of byte-pair tokens, and digests of their ids and of their decoding."""
-    return with_token_digests(read_table(spark, source_dir, "documents"), tokenizer_path).drop("token_ids")
+    docs = read_table(spark, source_dir, "documents").select("doc_id", "text")
+    return with_token_digests(docs, tokenizer_path).drop("token_ids")
 
 
 def page_main_texts(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -94,7 +94,7 @@ def measure_repetition(docs: DataFrame, min_repeat_words: int = 5, text_col: str
     - ``n_repeat_words``: the words in those spans, and ``longest_repeat``: the most words in any repeated run.
 
     A null or empty text has zeros and no spans. Every row stays, repeated or not, and columns of these names are
-    replaced.
+    replaced. Texts of any length count whole, and an empty table stays empty.
     """
     if min_repeat_words < 1:
         raise ValueError("min_repeat_words must be at least 1")

@@ -108,7 +108,7 @@ def filter_urls(pages: DataFrame, rules: DataFrame, edges: DataFrame) -> DataFra
 
     A URL's own rule always decides. Without one it is allowed, unless it inherits the block named in ``alias_rule``. A
     URL that is null or has no host has no rule and no aliases. Rules and edges with nulls are ignored, repeated pages
-    each get a row, and other columns are ignored.
+    each get a row, and other columns are ignored. URLs of any length count whole, and an empty table gives no rows.
     """
     url = F.col("url")
     ends = edges.select(address_of(F.col("source_url")).alias("one"), address_of(F.col("target_url")).alias("other"))

@@ -1,3 +1,5 @@
+from pyspark.sql import functions as F
+
 import corpus_pipeline
 from searchlens.llm.corpus import SCHEMAS
 from tests.llm.texts import text_of
@@ -37,6 +39,10 @@ def test_stages_keep_columns_that_are_named_like_their_own(spark, tmp_path):
         kept = stage(spark, docs, str(tmp_path))
         assert kept.columns == docs.columns
         assert_same_rows(kept, rows)
+    clashing = docs.withColumns({name: F.lit("own") for name in ("decoded", "others", "row", "n_tokens")})
+    tokens = corpus_pipeline.tokenize(spark, clashing, str(tmp_path))
+    assert tokens.columns == [*clashing.drop("text").columns, "ids_sha256", "decoded_sha256", "token_ids"]
+    assert all(row.decoded == row.row == "own" and row.n_tokens == len(row.token_ids) for row in tokens.collect())
 
 
 def test_an_empty_corpus_gives_no_tokens(spark, tmp_path):

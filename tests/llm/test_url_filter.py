@@ -65,3 +65,12 @@ def test_ties_nulls_repeats_clashing_columns_and_empty_tables(spark):
     assert_same_rows(filter_urls(pages, rules, no_edges).select("page_id", "rule", "verdict"), expected)
     assert {row.verdict for row in filter_urls(pages, rule_table(spark, []), no_edges).collect()} == {"allow"}
     assert filter_urls(pages.limit(0), rules, no_edges.limit(0)).collect() == []
+
+
+def test_very_long_urls_and_pages_are_read_whole(spark):
+    path, host = "/step" * 40_000, "sub." * 500 + "bad.example"
+    page = f'{"<p>filler</p>" * 200_000}<link rel="canonical" href="http://{host}{path}/one">'
+    rows = [(1, f"http://{host}{path}/one", None), (2, f"http://a.example{path}/two", page)]
+    pages = frame(spark, PAGES, [*rows, (3, f"http://a.example{path}/three", None)])
+    result = filter_urls(pages, rule_table(spark, [("block", "bad.example/step")]), alias_edges(pages))
+    assert_same_rows(result.select("page_id", "verdict"), [(1, "block"), (2, "block"), (3, "allow")])
