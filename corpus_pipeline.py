@@ -2,6 +2,8 @@
 
 Each stage takes a session, the documents that the stage before it kept, and the folder of the source tables. The four
 filters return rows as they got them, with all columns. Run it as ``spark-submit corpus_pipeline.py SOURCE OUTPUT``.
+
+Every stage reads whole texts, however long, takes nulls in any column, and gives no rows for an empty table.
 """
 
 from __future__ import annotations
@@ -30,29 +32,42 @@ def _rows_where(docs: DataFrame, judge: Callable[[DataFrame], DataFrame], verdic
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Learn the languages from the documents' own labels, and drop the texts that are far from all of them.
 
-    Null texts and those without a letter go. A document without a label is judged like any other.
+    Null texts and those without a letter go. A document without a label is judged like any other, a long one by all its
+    text, and repeated rows alike. An empty table stays empty.
     """
     model = train_language_identifier(docs)
     return _rows_where(docs, lambda texts: identify_languages(texts, model), ~F.col("rejected"))
 
 
 def keep_varied_texts(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop repetitive texts and those of fewer than ten words, null and empty ones included."""
+    """Drop repetitive texts and those of fewer than ten words, null and empty ones included.
+
+    Repeats count at any distance in a text of any length. Repeated rows are judged alike; an empty table stays empty.
+    """
     return _rows_where(docs, apply_repetition_rule, F.col("kept"))
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the least id of each group of near duplicates, once. Rows without an id or a word are in no group."""
+    """Keep the least id of each group of near duplicates, once. Rows without an id or a word are in no group.
+
+    Long texts are compared whole, repeated rows are one document, and an empty table stays empty.
+    """
     return drop_near_duplicates(docs, threshold=0.8, shingle_words=5)
 
 
 def keep_uncontaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that contain an item of the ``benchmark`` table. Null and empty texts contain none."""
+    """Drop the documents that contain an item of the ``benchmark`` table. Null and empty texts contain none.
+
+    Long texts are searched to their end, repeated rows are judged alike, and an empty table stays empty.
+    """
     return drop_contaminated(docs, read_table(spark, sf_dir, "benchmark"))
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One row per document with its token ids, their number and digests. A null or empty text has no tokens."""
+    """Replace each text with its token ids, their number and digests. A null or empty text has no tokens.
+
+    Long texts are not truncated. Every row stays, repeated or not, with its other columns; an empty table stays empty.
+    """
     return with_token_digests(docs)
 
 
