@@ -79,7 +79,8 @@ def awkward_turns():
     rows = []
     for conv_id in [0] * 300 + [None] * 9 + [draw.randrange(1, 120) for _ in range(600)]:
         fresh = f"text {len(rows)}"
-        text = draw.choice([None, "", " \t", "Same.", "\u00a0", "é😀?", f"{fresh}.\r\n", f"{fresh}!", f"{fresh}?", fresh])
+        endings = [fresh + ending for ending in (".\r\n", "!", "?", "")]
+        text = draw.choice([None, "", " \t", "Same.", "\u00a0", "é😀?", *endings])
         turn = None if draw.random() < 0.05 else draw.randrange(-3, 400 if conv_id == 0 else 12)
         rows.append((conv_id, turn, draw.choice(roles), text))
     rows += [(200, None, "user", None)] * 40 + [(201, 1, "user", "word " * 50_000 + "."), (201, 2, "assistant", "Ok.")]
