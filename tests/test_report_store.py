@@ -55,7 +55,7 @@ def test_a_late_record_renumbers_later_sessions_and_leaves_other_weeks_alone(spa
     report_store.update_report_store(spark, source, out)
     sessions = Folder(spark, out).read("session_metrics").select("session_id", "n_queries", "no_click_session")
     assert_same_rows(sessions, [("u:1:1", 1, 1), ("u:1:2", 3, 1), ("u:1:3", 2, 0)])
-    assert len(first_week) == 2 and first_week == set(Path(out).glob("*/week=2024-03-04/part-*"))
+    assert len(first_week) == 5 and first_week == set(Path(out).glob("*/week=2024-03-04/part-*"))
 
 
 def test_an_update_reads_only_the_weeks_that_it_touches(spark, tmp_path, out):
