@@ -27,6 +27,11 @@ def seconds_between(start: str, end: str) -> Column:
     return (F.col(end) - F.col(start)).cast("decimal(20, 6)").cast("double")
 
 
+def microseconds(ts: Column | str) -> Column:
+    """The time as a number that sorts alike."""
+    return F.timestamp_diff("MICROSECOND", F.lit("1970-01-01").cast("timestamp_ntz"), ts)
+
+
 def time_cell(ts: Column | str, width_minutes: int) -> Column:
     """Number consecutive stretches of at most ``width_minutes``, starting afresh at each midnight."""
     cells_per_day = -(-_MINUTES_PER_DAY // width_minutes)

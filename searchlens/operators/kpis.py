@@ -66,6 +66,13 @@ def daily_query_kpis(scored: DataFrame) -> DataFrame:
     return days.agg(F.count("*").alias("queries"), *click_rates())
 
 
+def daily_kpis_from_counts(counts: DataFrame) -> DataFrame:
+    """``daily_query_kpis`` from the number ``n`` of searches per ``day`` with each ``has_click`` and ``rr``."""
+    n, rr = F.col("n"), F.col("rr")
+    ctr, mrr = F.sum(n * F.col("has_click")) / F.sum(n), F.sum(n * rr) / F.sum(F.when(rr.isNotNull(), n))
+    return counts.where(n > 0).groupBy("day").agg(F.sum(n).alias("queries"), ctr.alias("ctr"), mrr.alias("mrr"))
+
+
 def daily_session_kpis(sessions: DataFrame) -> DataFrame:
     """No-click and reformulation rates of described sessions, by the day on which they start."""
     dated = sessions.where(F.col("session_start").isNotNull())

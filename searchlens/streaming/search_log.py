@@ -13,6 +13,7 @@ from searchlens.sources.batch_tables import AppendTable, DailyTable, distinct_da
 from searchlens.sources.formats import JSON_WRITE_OPTIONS
 from searchlens.sources.schemas import SCHEMAS
 from searchlens.sources.tables import BY_ID_BLOCK, Folder, by_hash, by_week
+from searchlens.streaming.corrections import feature_changes
 from searchlens.streaming.feeds import Feed, arriving, each_batch, each_change
 from searchlens.streaming.session_store import SessionStore
 from searchlens.streaming.sinks import TableSink
@@ -99,6 +100,33 @@ def stream_click_features(spark: SparkSession, source_dir: str, output_dir: str
     return click_features_feed(searches, clicked, out).catch_up()
 
 
+def corrected_kpis_feed(searches: DataFrame, clicked: DataFrame, backfill: DataFrame, out: Folder) -> Feed:
+    """Keep ``corrected_click_features`` and each day's volume, CTR and MRR current under re-sent clicks.
+
+    A corrected search moves from one of its day's counts to another. They are whole numbers, so nothing drifts.
+    """
+    features = TableSink(out, "corrected_click_features", ["event_id"], SCHEMAS["query_click_features"], BY_ID_BLOCK)
+    kind, schema = ["day", "has_click", "rr"], "day DATE, has_click INT, rr DOUBLE, n BIGINT"
+    counts = TableSink(out, "daily_click_counts", kind, schema, by_week("day"), features.name)
+
+    def store(changes: DataFrame, batch_id: int) -> None:
+        features.replace(changes.where(F.col("sign") > 0), batch_id)
+        counts.add(changes.select(*kind, (F.col("sign") * F.col("n_counted")).alias("n")), batch_id)
+
+    writer = each_change(feature_changes(searches, clicked, backfill), out, features.name, store)
+    return Feed(writer, lambda: kpis.daily_kpis_from_counts(counts.read()))
+
+
+def stream_corrected_kpis(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Keep the daily click measures right as ``search_events``, ``click_events`` and ``click_backfill`` files arrive.
+
+    In whatever order they come, the result is ``daily_query_kpis`` after ``merge_click_backfill``.
+    """
+    source, out = Folder(spark, source_dir), Folder(spark, output_dir)
+    arrivals = [arriving(source, name, out) for name in ("search_events", "click_events", "click_backfill")]
+    return corrected_kpis_feed(*arrivals, out).catch_up()
+
+
 def outage_alerts_feed(records: DataFrame, history: DataFrame, out: Folder) -> Feed:
     """Keep each hour's CTR beside the usual one of the scored ``history``. Late clicks withdraw an alert."""
     usual = out.maintained("usual_hourly_ctr", lambda: anomalies.usual_hourly_ctr(history))

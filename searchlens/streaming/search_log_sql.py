@@ -1,7 +1,7 @@
 """What the jobs of ``search_log`` return once everything has arrived, in DuckDB SQL."""
 
-from searchlens.plans.log_loading_sql import SCORED_RECORDS
-from searchlens.plans.log_reports_sql import CLICK_FEATURES, SCORED, query_days, query_report, sessions
+from searchlens.plans.log_loading_sql import MERGE_CLICK_BACKFILL, SCORED_RECORDS
+from searchlens.plans.log_reports_sql import CLICK_FEATURES, SCORED, query_days, query_report, scored, sessions
 
 _DATED_RECORDS = f"(SELECT * FROM {SCORED_RECORDS} WHERE ts IS NOT NULL)"
 
@@ -17,6 +17,10 @@ STREAM_SESSIONS = f"SELECT * EXCLUDE (session_no) FROM ({sessions(_DATED_RECORDS
 
 STREAM_CLICK_FEATURES = CLICK_FEATURES
 
+_CORRECTED = scored(clicks=f"({MERGE_CLICK_BACKFILL})")
+
+STREAM_CORRECTED_KPIS = query_days(f"({_CORRECTED})")
+
 STREAM_CLICK_OUTAGE_ALERTS = f"""
     SELECT h.*, usual_ctr, coalesce(n_searches >= 5 AND ctr < usual_ctr / 2, false) AS alert
     FROM (

@@ -38,6 +38,12 @@ STREAMS = [
         search_log_sql.STREAM_CLICK_FEATURES,
         "query_click_features",
     ),
+    (
+        search_log.stream_corrected_kpis,
+        ["search_events", "click_events", "click_backfill"],
+        search_log_sql.STREAM_CORRECTED_KPIS,
+        "daily_click_counts",
+    ),
     (search_log.stream_click_outage_alerts, ["query_log"], search_log_sql.STREAM_CLICK_OUTAGE_ALERTS, "hourly_alerts"),
     (search_log.stream_query_metrics, ["query_log"], search_log_sql.STREAM_QUERY_METRICS, "per_query_all"),
     (index_and_picks.stream_judge_picks, ["judge_replies"], index_and_picks_sql.STREAM_JUDGE_PICKS, "judge_picks"),
@@ -210,6 +216,22 @@ def test_keyed_state_withdraws_an_answer_only_for_a_later_one(spark, tmp_path, o
     assert second == [("b", 1, None, True), ("b", big, "new", False)]
 
 
+def test_re_sent_clicks_withdraw_older_ones_in_any_order_of_arrival(spark, tmp_path, out):
+    def days_after(searches, clicks, resent):
+        """Each call is a new start, so the state comes from the checkpoint."""
+        deliver(tmp_path, "search_events", [(n, "u", None, "q", "q", at("03-01 10:00")) for n in searches])
+        deliver(tmp_path, "click_events", [(n, "u", None, "d", rank) for n, rank in clicks])
+        deliver(tmp_path, "click_backfill", [(n, "u", None, *click, at(sent)) for n, *click, sent in resent])
+        return [row[1:] for row in rows_of(search_log.stream_corrected_kpis(spark, str(tmp_path), out))]
+
+    big, earlier, later = 2**62 + 1, "04-01 00:00", "04-01 00:00:00.000001"
+    assert days_after([-1, 2], [(-1, 1), (2, 1)], [(big, "d", 8, later)]) == [(2, 1.0, 1.0)]
+    resent = [(-1, "d", 4, earlier), (2, None, None, earlier), (big, "d", 1, earlier), (big, "d", 4, later)]
+    assert days_after([big, big], [(big, 1)], resent) == [(4, 0.75, 0.25)]
+    expected = [(-1, 4, 1, 0.25), (2, None, 0, None), (big, 4, 1, 0.25)]
+    assert_same_rows(table_rows(out, "corrected_click_features"), expected)
+
+
 def test_a_late_record_rewrites_only_its_own_month(spark, tmp_path, out):
     def files(month):
         return set(Path(out).glob(f"daily_query_kpis.parquet/month=2024-{month}-01/*.parquet"))
