@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -16,7 +17,7 @@ from searchlens.sources.journal import Journal, delivery_key
 from searchlens.sources.schemas import CORRECTED_CLICKS
 from searchlens.sources.scratch import Workspace, materialize
 from searchlens.sources.tables import Folder, Table
-from searchlens.sources.text_logs import TEXT_FORMATS, read_text_log
+from searchlens.sources.text_logs import TEXT_FORMATS, read_text_log, text_lines, write_text_log
 
 
 def _log_files(spark: SparkSession, source_dir: str, file_format: str) -> list[str]:
@@ -91,17 +92,32 @@ def load_text_logs(
     file_format: str = "jsonl",
     files: Sequence[str] = (),
     limit: int | None = None,
+    quarantine: bool = False,
 ) -> DataFrame:
     """As ``ingest_query_log``, for a folder of "jsonl" or "tsv" log files, or for those that match ``files`` in it.
 
     Records are numbered in the order of the files' names and of their lines; files may be compressed. Both tables are
-    replaced, so after a stop the job is simply run again.
+    replaced, so after a stop the job is simply run again. A damaged line stops the job before it writes anything, or,
+    with ``quarantine``, goes to the table ``rejected_lines`` with its file and its fault.
     """
-    source = Folder(spark, source_dir).location
+    source, out = Folder(spark, source_dir).location, Folder(spark, output_dir)
     paths = [str(source / pattern) for pattern in files] or [str(source)]
+    set_aside = partial(out.write, "rejected_lines") if quarantine else None
     with Workspace(spark) as work:
-        records = read_text_log(spark, paths, file_format, work.materialize)
-        return _load(_first(records, limit), Folder(spark, output_dir))
+        return _load(_first(read_text_log(spark, paths, file_format, work.materialize, set_aside), limit), out)
+
+
+def export_text_log(
+    spark: SparkSession,
+    source_dir: str,
+    output_dir: str | None = None,
+    file_format: str = "jsonl",
+    compression: str | None = None,
+) -> DataFrame:
+    """Write ``query_log`` in order as ``query_log.jsonl`` or ``query_log.tsv``, for other tools; return the lines."""
+    path = str(Folder(spark, output_dir).location / f"query_log.{file_format}")
+    write_text_log(text_lines(read_delivery(spark, source_dir), file_format), path, compression)
+    return spark.read.text(path)
 
 
 def validate_log_files(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:

@@ -11,16 +11,17 @@ tells each line its place in the whole log, without moving it.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
-from searchlens.operators.joins import broadcast_if_small
-from searchlens.operators.skew import Step
-from searchlens.sources.formats import JSON_READ_OPTIONS
+from searchlens.operators.joins import broadcast_if_small, stack
+from searchlens.operators.skew import Step, shuffle_tasks
+from searchlens.sources.files import Location
+from searchlens.sources.formats import JSON_READ_OPTIONS, JSON_WRITE_OPTIONS, check_layout, check_not_input
 from searchlens.sources.schemas import SCHEMAS
 from searchlens.sources.scratch import materialize
 
@@ -36,19 +37,42 @@ TSV_ESCAPES = {"\t": r"\t", "\n": r"\n", "\r": r"\r"}
 _RECORD_FIELDS = ("user_id", "query_id", "query", "query_orig", "time")
 _ITEM_FIELDS = ("doc_id", "rank", "clicked")
 _LINES_PER_BLOCK = 2**16
+_BROKEN_RECORD = "its record lacks a line or has one of another record"
+
+# Takes the lines that cannot be loaded, as rows of (file, fault, content).
+Quarantine = Callable[[DataFrame], object]
+
+
+def _file() -> Column:
+    return F.url_decode(F.replace("_metadata.file_path", F.lit("+"), F.lit("%2B"))).alias("file")
 
 
 def _in_file_order(lines: DataFrame, columns: Sequence[Column | str], store: Step) -> DataFrame:
-    """Store the ``columns`` of rows that come straight from files, and number them from 1 as ``line``."""
-    path = F.url_decode(F.replace("_metadata.file_path", F.lit("+"), F.lit("%2B")))
-    place = [path.alias("_file"), F.col("_metadata.file_block_start").alias("_start")]
+    """Store the ``columns`` and the ``file`` of rows that come straight from files; number them from 1 as ``line``."""
+    place = [_file(), F.col("_metadata.file_block_start").alias("_start")]
     stored = store(lines.select(*columns, *place, F.monotonically_increasing_id().alias("_place")))
-    pieces = stored.groupBy("_file", "_start").agg(F.count("*").alias("size"), F.max("_place").alias("last"))
-    piece = F.xxhash64("_file", "_start").alias("_piece")
-    offset = F.sum("size").over(Window.orderBy("_file", "_start")) - F.col("last")
+    pieces = stored.groupBy("file", "_start").agg(F.count("*").alias("size"), F.max("_place").alias("last"))
+    piece = F.xxhash64("file", "_start").alias("_piece")
+    offset = F.sum("size").over(Window.orderBy("file", "_start")) - F.col("last")
     offsets = broadcast_if_small(store(pieces.select(piece, offset.alias("_offset"))))
     numbered = stored.select("*", piece).join(offsets, "_piece").withColumn("line", F.col("_offset") + F.col("_place"))
-    return numbered.drop("_file", "_start", "_place", "_piece", "_offset")
+    return numbered.drop("_start", "_place", "_piece", "_offset")
+
+
+def _blocked(lines: DataFrame, first_line: Column) -> DataFrame:
+    """Bring together the lines whose records begin in one ``block`` of neighbouring lines."""
+    placed = lines.withColumns({"first_line": first_line, "block": F.floor(first_line / _LINES_PER_BLOCK)})
+    return placed.repartition("block")
+
+
+def _numbered(records: DataFrame, store: Step) -> DataFrame:
+    """Store ``_blocked`` records and number the ``sound`` ones. A count per block tells how many came before."""
+    in_block = Window.partitionBy("block").orderBy("first_line").rowsBetween(Window.unboundedPreceding, 0)
+    records = store(records.withColumn("place", F.count_if("sound").over(in_block)))
+    blocks = records.groupBy("block").agg(F.max("place").alias("size"))
+    earlier = F.sum("size").over(Window.orderBy("block")) - F.col("size")
+    offsets = broadcast_if_small(store(blocks.select("block", earlier.alias("n_earlier"))))
+    return records.join(offsets, "block").withColumn("seq", F.col("n_earlier") + F.col("place"))
 
 
 def _unescaped(value: Column) -> Column:
@@ -59,76 +83,131 @@ def _unescaped(value: Column) -> Column:
     return F.when(value.contains("\\"), F.array_join(between_backslashes, "\\")).otherwise(value)
 
 
-def _tsv_lines(spark: SparkSession, paths: Sequence[str], store: Step) -> DataFrame:
-    declared, fields = StructType.fromDDL(TSV_COLUMNS), F.col("fields")
+def _tsv_line() -> Column:
+    """The ``TSV_COLUMNS`` of a row as a line."""
+
+    def field(name: str) -> Column:
+        escapes = {"\\": "\\\\", **TSV_ESCAPES}.items()
+        escaped = reduce(lambda text, pair: F.replace(text, *map(F.lit, pair)), escapes, F.col(name).cast("string"))
+        return F.coalesce(escaped, F.lit(TSV_NULL))
 
-    def refusal(reason: str) -> Column:
-        return F.raise_error(F.concat(F.lit(f"{reason} in "), "_metadata.file_name", F.lit(": "), "value"))
+    return F.concat_ws("\t", *map(field, StructType.fromDDL(TSV_COLUMNS).names))
 
-    def typed(place: int, field: StructField) -> Column:
-        text = fields[place]
-        if isinstance(field.dataType, StringType):
-            value = _unescaped(text)
-        else:
-            value = F.coalesce(text.try_cast(field.dataType), refusal(f"unreadable {field.name}"))
-        checked = F.when(F.size(fields) != len(declared), refusal(f"not {len(declared)} fields"))
-        return checked.when(text != TSV_NULL, value).alias(field.name)
+
+def _tsv_lines(spark: SparkSession, paths: Sequence[str], store: Step) -> DataFrame:
+    """The numbered lines in the declared types. One that has a ``fault`` also keeps its ``content``."""
+    declared, fields = StructType.fromDDL(TSV_COLUMNS), F.col("fields")
+    fault, values = F.when(F.size(fields) != len(declared), f"not {len(declared)} fields"), []
+    for place, field in enumerate(declared):
+        text = F.nullif(F.get(fields, place), F.lit(TSV_NULL))
+        value = _unescaped(text) if isinstance(field.dataType, StringType) else text.try_cast(field.dataType)
+        fault = fault.when(text.isNotNull() & F.col(field.name).isNull(), f"unreadable {field.name}")
+        values.append(value.alias(field.name))
 
     lines = spark.read.text(list(paths)).where(~F.col("value").isin("", "\t".join(declared.names)))
-    lines = lines.select("value", "_metadata", F.split("value", "\t").alias("fields"))
-    return _in_file_order(lines, [typed(*column) for column in enumerate(declared)], store)
+    lines = lines.select("value", "_metadata", F.split("value", "\t").alias("fields")).select("*", *values)
+    content = F.when(F.col("fault").isNotNull(), F.col("value")).alias("content")
+    return _in_file_order(lines.withColumn("fault", fault), [*declared.names, "fault", content], store)
 
 
-def _regrouped(lines: DataFrame, store: Step) -> DataFrame:
-    """Numbered item lines as numbered records, in one shuffle.
+def _without_cut_records(records: DataFrame, store: Step) -> DataFrame:
+    """The lines before a lost one look like a whole record, but the rest of that record follows them directly."""
+    rests = records.where(F.col("opens_at") > F.col("first_line")).select("opens_at", "checksum", F.lit(True))
+    marked = records.join(rests.toDF("ends_before", "checksum", "is_cut"), ["ends_before", "checksum"], "left")
+    if marked.where(F.col("sound") & F.col("is_cut")).isEmpty():
+        return records
+    return _numbered(marked.withColumn("sound", F.col("sound") & F.col("is_cut").isNull()).drop("n_earlier"), store)
 
-    Its position tells a line where its record began, in whichever file. Records are gathered and numbered within
-    blocks of such beginnings, and a count per block tells how many came before.
-    """
-    position = F.col("position")
-    first_line = F.col("line") - F.greatest(position, F.lit(1)) + 1
-    lines = lines.withColumns({"first_line": first_line, "block": F.floor(first_line / _LINES_PER_BLOCK)})
-    is_first = F.col("line") == F.col("first_line")
-    blocks = lines.where(is_first).groupBy("block").agg(F.count("*").alias("size"))
-    earlier = F.sum("size").over(Window.orderBy("block")) - F.col("size")
-    offsets = broadcast_if_small(store(blocks.select("block", earlier.alias("n_earlier"))))
 
-    record = F.struct(*_RECORD_FIELDS)
-    parts = lines.select(
-        "block",
-        "first_line",
-        F.when(is_first, record).alias("record"),
-        F.xxhash64(record).alias("checksum"),
-        F.struct(position, F.struct(*_ITEM_FIELDS).alias("item")).alias("part"),
-    )
-    records = parts.repartition("block").groupBy("block", "first_line")
-    records = records.agg(
-        F.any_value("record", True).alias("record"),
-        (F.min("checksum") == F.max("checksum")).alias("agrees"),
-        F.sort_array(F.collect_list("part")).alias("parts"),
+def _read_tsv(spark: SparkSession, paths: Sequence[str], store: Step) -> tuple[DataFrame, DataFrame]:
+    """The records and the rejected lines. Its position tells a line where its record began, in whichever file."""
+    lines, readable = _tsv_lines(spark, paths, store), F.col("fault").isNull()
+    position, record = F.col("position"), F.struct(*_RECORD_FIELDS)
+    first_line = F.col("line") - F.greatest(position, F.lit(1)) + 1
+    parts = lines.where(readable).withColumns(
+        {
+            "record": F.when(position <= 1, record),
+            "checksum": F.xxhash64(record),
+            "part": F.struct(position, F.struct(*_ITEM_FIELDS).alias("item")),
+        }
     )
+    gathered = F.any_value("record", True).alias("record"), F.sort_array(F.collect_list("part")).alias("parts")
+    records = _blocked(parts, first_line).groupBy("block", "first_line", "checksum").agg(*gathered)
+
     positions = F.col("parts.position")
-    complaint = F.format_string("the record at data line %d lacks a line or has one of another record", "first_line")
-    items = (
-        F.when(positions == F.array(F.lit(0)), F.array())
-        .when(F.col("agrees") & (positions == F.sequence(F.lit(1), F.size("parts"))), F.col("parts.item"))
-        .otherwise(F.raise_error(complaint))
-    )
-    place = F.row_number().over(Window.partitionBy("block").orderBy("first_line"))
-    numbered = records.withColumn("place", place).join(offsets, "block", "left")
-    return store(numbered.select((F.col("n_earlier") + F.col("place")).alias("seq"), "record.*", items.alias("items")))
+    has_no_items = positions == F.array(F.lit(0))
+    whole = {
+        "sound": has_no_items | (positions == F.sequence(F.lit(1), F.size(positions))),
+        "items": F.when(has_no_items, F.array()).otherwise(F.col("parts.item")),
+        "opens_at": F.col("first_line") + F.array_min(positions) - 1,
+        "ends_before": F.col("first_line") + F.array_max(positions),
+    }
+    records, rejected = _numbered(records.withColumns(whole).drop("parts"), store), lines.where(~readable)
+    if not records.where(~F.col("sound")).isEmpty():
+        records = _without_cut_records(records, store)
+        broken = records.where(~F.col("sound")).select("first_line", "checksum")
+        strays = parts.withColumn("first_line", first_line).join(broken, broken.columns, "left_semi")
+        rejected = stack([rejected, strays.withColumns({"fault": F.lit(_BROKEN_RECORD), "content": _tsv_line()})])
+    return records.where("sound").select("seq", "record.*", "items"), rejected
+
+
+def _read_jsonl(spark: SparkSession, paths: Sequence[str], store: Step) -> tuple[DataFrame, DataFrame]:
+    """The records and the rejected lines. Only if there are such lines does closing their gaps take a shuffle."""
+    declared = StructType([field for field in StructType.fromDDL(SCHEMAS["query_log"]) if field.name != "seq"])
+    reader = spark.read.schema(StructType([*declared, StructField("content", StringType())]))
+    lines = reader.options(**JSON_READ_OPTIONS, columnNameOfCorruptRecord="content").json(list(paths))
+    lines = _in_file_order(lines, lines.columns, store).withColumn("sound", F.col("content").isNull())
+    rejected = lines.where(~F.col("sound")).withColumn("fault", F.lit("not a record of the declared schema"))
+    line = F.col("line")
+    records = lines.withColumn("seq", line) if rejected.isEmpty() else _numbered(_blocked(lines, line), store)
+    return records.where("sound").select("seq", *declared.names), rejected
 
 
-def read_text_log(spark: SparkSession, paths: Sequence[str], file_format: str, store: Step = materialize) -> DataFrame:
+def _refuse(rejected: DataFrame) -> None:
+    if line := rejected.first():
+        raise ValueError(f"{line.fault} in {line.file.rpartition('/')[2]}: {line.content}")
+
+
+def _check_format(file_format: str) -> None:
+    if file_format not in TEXT_FORMATS:
+        raise ValueError(f"a text log's format must be one of {', '.join(TEXT_FORMATS)}, not {file_format!r}")
+
+
+def read_text_log(
+    spark: SparkSession,
+    paths: Sequence[str],
+    file_format: str,
+    store: Step = materialize,
+    quarantine: Quarantine | None = None,
+) -> DataFrame:
     """The records of the files, folders or patterns in ``paths`` as a stored ``query_log``, with ``seq`` 1, 2, 3...
 
-    Nothing is dropped: null users and times, blank queries and equal neighbours all stay. A line that does not fit the
-    declared schema, or a record with a hole in its positions, stops the reading before any table is touched.
+    Null users and times, blank queries and equal neighbours all stay. A line that does not fit the declared schema, or
+    whose record has a hole in its positions, is an error. With a ``quarantine``, such lines go there instead, and the
+    other records are numbered without them. Unreadable lines are kept as they came, and the readable ones of a broken
+    record as ``text_lines`` spells them. TSV has no end mark, so a record that lost only its last lines is loaded.
     """
-    if file_format == "tsv":
-        return _regrouped(_tsv_lines(spark, paths, store), store)
-    if file_format != "jsonl":
-        raise ValueError(f"a text log's format must be one of {', '.join(TEXT_FORMATS)}, not {file_format!r}")
-    declared = StructType([field for field in StructType.fromDDL(SCHEMAS["query_log"]) if field.name != "seq"])
-    lines = spark.read.schema(declared).options(**JSON_READ_OPTIONS, mode="FAILFAST").json(list(paths))
-    return _in_file_order(lines, declared.names, store).select(F.col("line").alias("seq"), *declared.names)
+    _check_format(file_format)
+    records, rejected = (_read_tsv if file_format == "tsv" else _read_jsonl)(spark, paths, store)
+    (quarantine or _refuse)(rejected.select("file", "fault", "content"))
+    return records
+
+
+def text_lines(records: DataFrame, file_format: str) -> DataFrame:
+    """Rows of ``query_log`` as rows of (seq, position, content), one for each line of a text log."""
+    _check_format(file_format)
+    if file_format == "jsonl":
+        content = F.to_json(F.struct(*_RECORD_FIELDS, "items"), JSON_WRITE_OPTIONS)
+        return records.select("seq", F.lit(0).alias("position"), content.alias("content"))
+    items = records.select("seq", *_RECORD_FIELDS, F.posexplode_outer("items").alias("place", "item"))
+    items = items.select("*", "item.*", F.zeroifnull(F.col("place") + 1).alias("position"))
+    return items.select("seq", "position", _tsv_line().alias("content"))
+
+
+def write_text_log(lines: DataFrame, path: str, compression: str | None = None) -> None:
+    """Replace a folder with ``text_lines``, in files of about equal size whose names sort in the lines' order."""
+    target = Location(lines.sparkSession, path)
+    check_layout(target)
+    check_not_input(target, lines)
+    ordered = lines.repartitionByRange(shuffle_tasks(lines), "seq", "position").sortWithinPartitions("seq", "position")
+    ordered.select("content").write.mode("overwrite").text(path, compression)

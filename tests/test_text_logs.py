@@ -106,6 +106,40 @@ def test_damaged_tsv_stops_the_load_before_a_table_is_written(spark, records, tm
     assert Folder(spark, out).find("search_events") is None
 
 
+@pytest.mark.parametrize("file_format", LINES)
+def test_damaged_lines_can_be_set_aside_without_harm_to_their_neighbours(
+    spark, records, tmp_path, out, monkeypatch, file_format
+):
+    monkeypatch.setattr(text_logs, "_LINES_PER_BLOCK", 7)
+    whole = list(LINES[file_format]([(0, "stranger", *records[0][2:])]))
+    damages = {
+        "jsonl": [[whole[0][:30]], [whole[0].replace("2024", "soon")], ["no JSON at all", '{"items": 3}']],
+        "tsv": [whole[1:], whole[:2] + whole[3:], [whole[0].replace("2024", "soon"), *whole[1:]], ["one field"]],
+    }[file_format]
+    lines, damaged = [], []
+    for n, record in enumerate(sorted(records, key=lambda record: record[0])):
+        damaged += (damage := damages[n // 5 % len(damages)] if n % 5 == 0 else [])
+        lines += [*damage, *LINES[file_format]([record])]
+    (tmp_path / "log").write_text("\n".join(lines), encoding="utf-8")
+    with pytest.raises(ValueError, match="in log: "):
+        log_loading.load_text_logs(spark, str(tmp_path), out, file_format, ["log"])
+
+    loaded = log_loading.load_text_logs(spark, str(tmp_path), out, file_format, ["log"], quarantine=True)
+    assert_matches_sql(loaded, write_tables(tmp_path, query_log=records), log_loading_sql.INGEST_QUERY_LOG)
+    files, faults, contents = zip(*table_rows(out, "rejected_lines"))
+    assert sorted(map(str.lower, contents)) == sorted(map(str.lower, damaged))
+    assert all(faults) and all(file.endswith("/log") for file in files)
+
+
+@pytest.mark.parametrize(("file_format", "compression"), [("jsonl", "gzip"), ("tsv", None)])
+def test_an_exported_log_loads_as_the_same_tables(spark, records, tmp_path, out, file_format, compression):
+    source = write_tables(tmp_path, query_log=records)
+    lines = log_loading.export_text_log(spark, source, out, file_format, compression)
+    assert lines.count() == len(list(LINES[file_format](records))) and len(lines.inputFiles()) > 1
+    loaded = log_loading.ingest_query_log(spark, out, file_format=file_format)
+    assert_matches_sql(loaded, source, log_loading_sql.INGEST_QUERY_LOG)
+
+
 @pytest.mark.parametrize("file_format", LINES)
 def test_an_empty_log_gives_empty_tables(spark, tmp_path, capsys, file_format):
     (tmp_path / "log").touch()
