@@ -60,8 +60,12 @@ class _Match:
                 ]
                 matches += match.children
         if any(match.part.role in (NAMED, HINTED) for match in matches):
+            unsuspected = [whole]
+            for match in unsuspected:
+                unsuspected += [child for child in match.children if child.part.role not in (NAMED, HINTED)]
+            usual_labels = {match.part.label for match in unsuspected}
             for match in reversed(matches):
-                match._gather_evidence()
+                match._gather_evidence(usual_labels)
             whole._judge_suspects()
         for match in reversed(matches):
             match._weigh()
@@ -84,7 +88,8 @@ class _Match:
         faint_chars = self.usual_chars() if self._is_linked() else self.fixed_chars
         return self.usual_chars() - (1 - _TEMPLATE_WEIGHT) * faint_chars
 
-    def _gather_evidence(self) -> None:
+    def _gather_evidence(self, usual_labels: set[str]) -> None:
+        """Repeated containers are records, unless the rest of the page keeps its text in the same ones."""
         if self.part.label == SLOT:
             is_prose, weight = self.tag in _PROSE_TAGS and not self._is_linked(), self._slot_weight()
             prose = is_prose * (self.usual_chars() - self.fixed_chars), is_prose * self.fixed_chars
@@ -94,15 +99,16 @@ class _Match:
         parts = [_Evidence(sum(part.chars for part in furniture)), *(child._evidence for child in self.children)]
         *amounts, heaviest = zip(*parts)
         evidence = _Evidence(*map(sum, amounts), max(heaviest))
-        if (self._is_list and self.tag != "section") or (self._in_article and self.tag == "article"):
+        is_record = self._is_list and self.tag != "section" and self.part.label not in usual_labels
+        if is_record or (self._in_article and self.tag == "article"):
             evidence = evidence._replace(bulk=evidence.heaviest, n_record_lists=1)
         self._evidence = evidence
 
     def _judge_suspects(self) -> None:
         """Drop the suspected parts that neither are the body of the page nor, if only ``HINTED``, consist of prose.
 
-        The body far outweighs the undisputed text around it. Prose is what varies between pages outside links and lists
-        of records. Fixed prose counts too if it exceeds all varying prose, since the pages are then copies.
+        The body far outweighs the undisputed text around it. Prose lies outside links and lists of records, and some of
+        it must vary between pages, unless it exceeds all that does vary, since the pages are then copies.
         """
         scopes = [(self, 0.0)]
         for scope, undisputed in scopes:
@@ -115,7 +121,7 @@ class _Match:
                 suspects += [child for child in member.children if child.part.role in (NAMED, HINTED)]
             for suspect in suspects:
                 chars, varying, fixed, bulk, n_record_lists, _ = suspect._evidence
-                prose = varying + (fixed if fixed > self._evidence.varying else 0)
+                prose = varying + fixed if varying or fixed > self._evidence.varying else 0
                 is_body = _ASIDE_WEIGHT * bulk > undisputed
                 if is_body or (suspect.part.role == HINTED and not n_record_lists and 2 * prose > chars):
                     suspect._is_aside |= not is_body
