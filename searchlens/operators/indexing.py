@@ -87,13 +87,13 @@ def tokenize_corpus(docs: DataFrame, analyzer: Analyzer, fields: Sequence[str] =
     return materialize(with_tokens(docs, analyzer, fields))
 
 
-def _with_stems(occurrences: DataFrame, store: Step) -> DataFrame:
-    """Add each ``token``'s stem as ``term`` without shuffling the occurrences.
+def _with_stems(occurrences: DataFrame, tokenized: DataFrame, store: Step) -> DataFrame:
+    """Add the stem of each ``token`` from the ``tokenized`` corpus as ``term``, without shuffling the occurrences.
 
     Stems are looked up in a broadcast table. If the vocabulary is too large, that holds only the frequent tokens, since
     only so many can each make up a given share of the corpus, and the others are stemmed wherever they occur.
     """
-    vocabulary, term = store(stem_vocabulary(occurrences)), F.col("term")
+    vocabulary, term = store(stem_vocabulary(tokenized.select(F.explode("tokens").alias("token")))), F.col("term")
     if not is_small(vocabulary):
         least = vocabulary.agg(F.sum("n_occurrences") / _MAX_SHARED_STEMS).scalar()
         short = F.octet_length("token") <= _MAX_SHARED_TOKEN_BYTES
@@ -107,7 +107,7 @@ def postings_of(
 ) -> DataFrame:
     """The postings of all terms, or only of the ``wanted`` ones. A document's terms are counted before any shuffle."""
     occurrences = tokenized.select("doc_id", "dl", F.explode("tokens").alias("token"))
-    occurrences = _with_stems(occurrences, store) if stem else occurrences.withColumnRenamed("token", "term")
+    occurrences = _with_stems(occurrences, tokenized, store) if stem else occurrences.withColumnRenamed("token", "term")
 
     def counted(rows: DataFrame) -> DataFrame:
         return rows.groupBy("term", "doc_id", "dl").agg(F.count("*").alias("tf")).select("term", "doc_id", "tf", "dl")
@@ -121,15 +121,18 @@ def postings_of(
 
 
 def _counted_tokens(tokenized: DataFrame) -> DataFrame:
-    """One row per document and distinct ``token``, with its ``n`` occurrences, counted within the document's row."""
-    ordered, starts = F.col("ordered"), F.col("starts")
-    changes = F.transform(ordered, lambda token, place: F.when(~token.eqNullSafe(F.get(ordered, place - 1)), place))
+    """Count each ``token`` within its document's row: one or two rows whose ``n`` add up to its occurrences.
 
-    def run(start: Column, number: Column) -> Column:
-        return F.struct(ordered[start].alias("token"), (F.coalesce(F.get(starts, number + 1), "dl") - start).alias("n"))
-
-    runs = tokenized.withColumn("ordered", F.sort_array("tokens")).withColumn("starts", F.array_compact(changes))
-    return runs.select("doc_id", "dl", F.inline(F.transform(starts, run)))
+    In sorted order they are a run, whose length is its end less its start. Each of these gives a row, because gathering
+    them in one would take a lambda, which Spark interprets instead of compiling.
+    """
+    ordered, place = F.col("ordered"), F.col("place")
+    placed = tokenized.withColumn("ordered", F.sort_array("tokens"))
+    # For an inner explode, Spark would add a filter that sorts the tokens again.
+    placed = placed.select("doc_id", "dl", ordered, F.posexplode_outer(ordered).alias("place", "token"))
+    starts, ends = (~F.col("token").eqNullSafe(F.get(ordered, place + step)) for step in (-1, 1))
+    n = (place + 1) * ends.cast("int") - place * starts.cast("int")
+    return placed.where(starts | ends).select("doc_id", "dl", "token", n.alias("n"))
 
 
 def postings_in_term_order(tokenized: DataFrame, stem: bool, store: Step = materialize) -> DataFrame:
@@ -138,7 +141,7 @@ def postings_in_term_order(tokenized: DataFrame, stem: bool, store: Step = mater
     The shuffle into ranges is the only one: it also brings together a document's tokens that have one stem.
     """
     counted = _counted_tokens(tokenized)
-    counted = _with_stems(counted, store) if stem else counted.withColumnRenamed("token", "term")
+    counted = _with_stems(counted, tokenized, store) if stem else counted.withColumnRenamed("token", "term")
     ranges = counted.select("term", "doc_id", "dl", "n").repartitionByRange("term", "doc_id")
     postings = ranges.groupBy("term", "doc_id", "dl").agg(F.sum("n").alias("tf"))
     return postings.select("term", "doc_id", "tf", "dl").sortWithinPartitions("term", "doc_id")
