@@ -27,6 +27,8 @@ _KINDS_OF_FEATURE = 3
 # The descent holds about this many features at once, and reads the stored examples at most this many times.
 _BUFFERED_FEATURES = 2**21
 _MAX_READINGS = 8
+# Spark decodes thousands of a row group's rows at once, however long they are.
+_SMALL_ROW_GROUPS = {"parquet.block.size": 2**21, "parquet.page.size.row.check.min": 1}
 
 # The distinct buckets of a text, the share of each in its average, and its label.
 Example = tuple[np.ndarray, np.ndarray, int]
@@ -137,7 +139,9 @@ def train_subword_classifier(
         texts = texts.groupBy(F.xxhash64("doc_id").alias("draw"), "label").agg(F.max("text").alias("text"))
         bags = "buckets ARRAY<INT>, shares ARRAY<FLOAT>"
         examples = annotate(texts, "text", lambda batch: _bags(batch, n_buckets), bags, max_bytes=2**18).drop("text")
-        examples = work.materialize(examples.repartition(1).sortWithinPartitions("draw", "label"))
+        place = str(work.new_place())
+        examples.repartition(1).sortWithinPartitions("draw", "label").write.options(**_SMALL_ROW_GROUPS).parquet(place)
+        examples = docs.sparkSession.read.schema(examples.schema).parquet(place)
         if not (n_examples := examples.count()):
             return SubwordClassifier(np.zeros((1, dimensions), np.float32), np.zeros((dimensions, 2), np.float32))
         n_epochs = max(math.ceil(steps / n_examples), 1)
