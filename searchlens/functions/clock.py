@@ -6,6 +6,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 _MINUTES_PER_DAY = 24 * 60
+_EPOCH, _MICROSECOND = "TIMESTAMP_NTZ '1970-01-01'", "INTERVAL 1 MICROSECOND"
 
 
 def minutes(count: int) -> Column:
@@ -28,8 +29,13 @@ def seconds_between(start: str, end: str) -> Column:
 
 
 def microseconds(ts: Column | str) -> Column:
-    """The time as a number that sorts alike."""
-    return F.timestamp_diff("MICROSECOND", F.lit("1970-01-01").cast("timestamp_ntz"), ts)
+    """The time as a number that sorts alike; ``timestamp_diff`` would attach the session's zone."""
+    return F.call_function("div", (F.col(ts) if isinstance(ts, str) else ts) - F.expr(_EPOCH), F.expr(_MICROSECOND))
+
+
+def from_microseconds(count: str) -> Column:
+    """The time that ``microseconds`` turned into this number."""
+    return F.expr(_EPOCH) + F.expr(_MICROSECOND) * F.col(count)
 
 
 def time_cell(ts: Column | str, width_minutes: int) -> Column:

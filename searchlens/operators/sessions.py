@@ -22,6 +22,11 @@ from searchlens.sources.scratch import materialize
 GAP_MINUTES = 30
 
 
+def check_gap(gap_minutes: int) -> None:
+    if gap_minutes < 1:
+        raise ValueError(f"the session gap must be at least one minute, not {gap_minutes}")
+
+
 def attributable(searches: DataFrame) -> DataFrame:
     """The searches that have both a user and a time."""
     return searches.where(F.col("user_id").isNotNull() & F.col("ts").isNotNull())
@@ -29,8 +34,7 @@ def attributable(searches: DataFrame) -> DataFrame:
 
 def activity_cells(searches: DataFrame, gap_minutes: int, *measures: Column, split_by: Sequence[str] = ()) -> DataFrame:
     """Per user, cell and ``split_by`` value: the ``first_ts`` and ``last_ts`` of its searches, and any ``measures``."""
-    if gap_minutes < 1:
-        raise ValueError(f"the session gap must be at least one minute, not {gap_minutes}")
+    check_gap(gap_minutes)
     cells = searches.groupBy("user_id", time_cell("ts", gap_minutes).alias("cell"), *split_by)
     return cells.agg(F.min("ts").alias("first_ts"), F.max("ts").alias("last_ts"), *measures)
 

@@ -75,12 +75,7 @@ class DailyTable:
         if not (note := self._finished / str(batch_id)).exists():
             note.create_json({})
 
-    def read(self, days: Sequence[str | None] | None = None, before: int | None = None) -> DataFrame:
-        """The rows of the given days or of all, from all finished batches or from those before a given one."""
-        if before is None:
-            before = max((int(name) for name in self._finished.child_names() if name.isdecimal()), default=-1) + 1
-        if days is None:
-            names = [name for name in self._location.child_names() if name.startswith("day=")]
-        else:
-            names = [name for day in days if (self._location / (name := f"day={day or 'undated'}")).exists()]
+    def read(self, days: Sequence[str | None], before: int) -> DataFrame:
+        """The rows that the batches ``before`` a given one added for these days."""
+        names = [name for day in days if (self._location / (name := f"day={day or 'undated'}")).exists()]
         return _read_folders(self._location, names, self._schema).where(F.col("batch_id") < before)

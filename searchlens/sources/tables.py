@@ -34,6 +34,10 @@ class Partitioning:
         return self.rule().cast("string").alias(self.column)
 
 
+def by_day(time_column: str) -> Partitioning:
+    return Partitioning("day", lambda: F.coalesce(F.to_date(time_column).cast("string"), F.lit("undated")))
+
+
 def by_week(time_column: str) -> Partitioning:
     return Partitioning("week", lambda: F.coalesce(week_start(time_column).cast("string"), F.lit("undated")))
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from searchlens.operators import anomalies, clicks, ingest, kpis, sessions
+from searchlens.operators import anomalies, clicks, ingest, kpis
 from searchlens.operators.kpis import CLICK_TOTALS, MIN_QUERY_COUNT
 from searchlens.operators.sessions import GAP_MINUTES
 from searchlens.plans.log_reports import read_scored
@@ -15,9 +15,20 @@ from searchlens.sources.schemas import SCHEMAS
 from searchlens.sources.tables import BY_ID_BLOCK, Folder, by_hash, by_week
 from searchlens.streaming.corrections import feature_changes
 from searchlens.streaming.feeds import Feed, arriving, each_batch, each_change
-from searchlens.streaming.session_store import SessionStore
+from searchlens.streaming.session_store import SessionStore, searches_and_changes, taken_apart
 from searchlens.streaming.sinks import TableSink
 
+_KIND_OF_SEARCH = ["day", "has_click", "rr"]
+_DAILY_REPORT = (
+    "day DATE, queries BIGINT, ctr DOUBLE, mrr DOUBLE, no_click_rate DOUBLE, possible_reformulation_rate DOUBLE"
+)
+
+
+def _daily_counts(out: Folder, name: str, beside: TableSink) -> TableSink:
+    """The number ``n`` of each kind of search, kept by the stream of another table."""
+    schema = "day DATE, has_click INT, rr DOUBLE, n BIGINT"
+    return TableSink(out, name, _KIND_OF_SEARCH, schema, by_week("day"), beside.name)
+
 
 def _record_digest() -> Column:
     """Equal exactly for records that agree in everything but ``seq``."""
@@ -66,10 +77,10 @@ def stream_daily_query_kpis(spark: SparkSession, source_dir: str, output_dir: st
 
 
 def sessions_feed(records: DataFrame, out: Folder, gap_minutes: int = GAP_MINUTES) -> Feed:
-    """Keep a table of sessions in which late records extend or join earlier ones."""
-    store = SessionStore(out, gap_minutes)
-    searches = sessions.attributable(clicks.scored_records(records)).select("user_id", "ts", "query_norm", "has_click")
-    return Feed(each_batch(searches, out, "sessions", store.add), store.read)
+    """Keep the table ``user_sessions``, in which late records extend or join earlier sessions."""
+    stream, name = searches_and_changes(clicks.scored_records(records), gap_minutes), "user_sessions"
+    sessions = SessionStore(out, name, gap_minutes)
+    return Feed(each_change(stream, out, name, sessions.add), sessions.table.read)
 
 
 def stream_sessions(
@@ -80,6 +91,39 @@ def stream_sessions(
     return sessions_feed(arriving(Folder(spark, source_dir), "query_log", out), out, gap_minutes).catch_up()
 
 
+def daily_report_feed(records: DataFrame, out: Folder, gap_minutes: int = GAP_MINUTES) -> Feed:
+    """``sessions_feed`` that also keeps ``daily_report``: each day's volume, CTR, MRR and session rates.
+
+    A late record can move a session's start across midnight, or join it to one of the day before. So a batch restates
+    the days of its searches and those on which a new or a withdrawn session starts, and reads no other day's sessions.
+    """
+    stream = searches_and_changes(clicks.scored_records(records), gap_minutes)
+    report = TableSink(out, "daily_report", ["day"], _DAILY_REPORT, by_week("day"))
+    sessions, counts = SessionStore(out, report.name, gap_minutes), _daily_counts(out, "daily_search_counts", report)
+
+    def store(batch: DataFrame, batch_id: int) -> None:
+        searches, changes = taken_apart(batch)
+        sessions.add(batch, batch_id)
+        counts.add(kpis.by_day(searches).groupBy(*_KIND_OF_SEARCH).agg(F.count("*").alias("n")), batch_id)
+        days = distinct_days(searches.select("ts").union(changes.select("session_start")), F.to_date("ts"))
+        volumes = kpis.daily_kpis_from_counts(counts.read().where(F.col("day").cast("string").isin(days)))
+        report.replace(volumes.join(kpis.daily_session_kpis(sessions.table.read(days)), "day", "left"), batch_id)
+
+    return Feed(each_change(stream, out, report.name, store), report.read)
+
+
+def stream_daily_report(
+    spark: SparkSession, source_dir: str, output_dir: str | None = None, gap_minutes: int = GAP_MINUTES
+) -> DataFrame:
+    """Keep the whole daily report, with no-click and reformulation rates, current as ``query_log`` files arrive.
+
+    The result is ``daily_kpis`` of the records that have a time. The job keeps ``user_sessions`` too, so it takes the
+    place of ``stream_sessions`` in its output folder.
+    """
+    out = Folder(spark, output_dir)
+    return daily_report_feed(arriving(Folder(spark, source_dir), "query_log", out), out, gap_minutes).catch_up()
+
+
 def click_features_feed(searches: DataFrame, clicked: DataFrame, out: Folder) -> Feed:
     """Keep ``query_click_features`` current, whichever of a search and its clicks comes first.
 
@@ -106,12 +150,11 @@ def corrected_kpis_feed(searches: DataFrame, clicked: DataFrame, backfill: DataF
     A corrected search moves from one of its day's counts to another. They are whole numbers, so nothing drifts.
     """
     features = TableSink(out, "corrected_click_features", ["event_id"], SCHEMAS["query_click_features"], BY_ID_BLOCK)
-    kind, schema = ["day", "has_click", "rr"], "day DATE, has_click INT, rr DOUBLE, n BIGINT"
-    counts = TableSink(out, "daily_click_counts", kind, schema, by_week("day"), features.name)
+    counts = _daily_counts(out, "daily_click_counts", features)
 
     def store(changes: DataFrame, batch_id: int) -> None:
         features.replace(changes.where(F.col("sign") > 0), batch_id)
-        counts.add(changes.select(*kind, (F.col("sign") * F.col("n_counted")).alias("n")), batch_id)
+        counts.add(changes.select(*_KIND_OF_SEARCH, (F.col("sign") * F.col("n_counted")).alias("n")), batch_id)
 
     writer = each_change(feature_changes(searches, clicked, backfill), out, features.name, store)
     return Feed(writer, lambda: kpis.daily_kpis_from_counts(counts.read()))

@@ -1,7 +1,15 @@
 """What the jobs of ``search_log`` return once everything has arrived, in DuckDB SQL."""
 
 from searchlens.plans.log_loading_sql import MERGE_CLICK_BACKFILL, SCORED_RECORDS
-from searchlens.plans.log_reports_sql import CLICK_FEATURES, SCORED, query_days, query_report, scored, sessions
+from searchlens.plans.log_reports_sql import (
+    CLICK_FEATURES,
+    SCORED,
+    daily_report,
+    query_days,
+    query_report,
+    scored,
+    sessions,
+)
 
 _DATED_RECORDS = f"(SELECT * FROM {SCORED_RECORDS} WHERE ts IS NOT NULL)"
 
@@ -15,6 +23,8 @@ STREAM_DAILY_QUERY_KPIS = query_days(_DATED_RECORDS)
 
 STREAM_SESSIONS = f"SELECT * EXCLUDE (session_no) FROM ({sessions(_DATED_RECORDS)})"
 
+STREAM_DAILY_REPORT = daily_report(_DATED_RECORDS)
+
 STREAM_CLICK_FEATURES = CLICK_FEATURES
 
 _CORRECTED = scored(clicks=f"({MERGE_CLICK_BACKFILL})")

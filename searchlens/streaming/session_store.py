@@ -1,78 +1,67 @@
-"""A session table that batches of searches update, however late they come."""
+"""A plain table of the current sessions, kept from the changes of the keyed state."""
 
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from searchlens.functions.clock import minutes, time_cell
-from searchlens.operators import sessions
+from searchlens.functions.clock import time_cell
 from searchlens.operators.joins import lookup, stack
+from searchlens.operators.sessions import attributable
 from searchlens.sources.batch_tables import DailyTable, distinct_days
-from searchlens.sources.tables import Folder
+from searchlens.sources.tables import Folder, by_day
+from searchlens.streaming.session_state import session_changes
+from searchlens.streaming.sinks import TableSink
 
-_BOUNDS = ["user_id", "session_start", "session_end"]
-_VALUES = ["n_queries", "n_distinct_queries", "has_click", "superseded"]
+_KEY = ["user_id", "session_start"]
 _SCHEMA = (
     "user_id STRING, session_start TIMESTAMP_NTZ, session_end TIMESTAMP_NTZ, n_queries BIGINT, "
-    "n_distinct_queries BIGINT, has_click INT, superseded BOOLEAN"
+    "n_distinct_queries BIGINT, no_click_session INT, possible_reformulation INT"
 )
 
 
-def _each_day(first: Column | str, last: Column | str) -> Column:
-    return F.explode(F.sequence(F.to_date(first), F.to_date(last)))
+def searches_and_changes(scored: DataFrame, gap_minutes: int) -> DataFrame:
+    """One stream whose rows hold either a dated ``search`` or a ``change`` that such searches make to the sessions."""
+    dated = scored.where(F.col("ts").isNotNull()).select("user_id", "ts", "query_norm", "has_click", "rr")
+    parts = {"search": dated, "change": session_changes(dated, gap_minutes)}
+    return stack(rows.select(F.struct("*").alias(name)) for name, rows in parts.items())
 
 
-def _current(versions: DataFrame) -> DataFrame:
-    latest = versions.groupBy(*_BOUNDS).agg(*[F.max_by(name, "batch_id").alias(name) for name in _VALUES])
-    return latest.where(~F.col("superseded")).drop("superseded")
+def taken_apart(batch: DataFrame) -> list[DataFrame]:
+    """The searches and the changes in a stored batch of ``searches_and_changes``."""
+    return [batch.where(F.col(name).isNotNull()).select(f"{name}.*") for name in ("search", "change")]
 
 
 class SessionStore:
-    """Sessions keyed by their bounds. One that grows or is joined to another is marked as superseded.
+    """The table ``user_sessions`` of one stream, filed by the day on which a session starts.
 
-    A session is filed under every day that it covers, so a batch reads only the days within reach of its searches.
-    Distinct queries cannot be added up, so each cell's texts are kept and recounted for the sessions that change.
+    Distinct queries cannot be added up, and a gateway's would not fit one value of state. So each time cell's texts are
+    logged by day, and counted again for the sessions that change, from their own days only.
     """
 
-    def __init__(self, out: Folder, gap_minutes: int):
-        self._gap_minutes = gap_minutes
-        self._sessions = DailyTable(out.location, "sessions", _SCHEMA)
+    def __init__(self, out: Folder, stream: str, gap_minutes: int):
+        self._gap_minutes, by_start = gap_minutes, by_day("session_start")
+        self.table = TableSink(out, "user_sessions", _KEY, _SCHEMA, by_start, stream, gap_minutes=gap_minutes)
         self._texts = DailyTable(out.location, "session_texts", "user_id STRING, cell BIGINT, query_norm STRING")
-        self._work = out.subfolder("work")
 
-    def add(self, searches: DataFrame, batch_id: int) -> None:
-        """Take in one batch of attributable, scored searches."""
-        texts = searches.select("user_id", self._cell("ts"), "query_norm", F.to_date("ts").alias("day"))
+    def add(self, batch: DataFrame, batch_id: int) -> None:
+        """Take in a stored batch of ``searches_and_changes``. The sessions that it withdraws leave the table."""
+        searches, changes = taken_apart(batch)
+        texts = attributable(searches).select("user_id", self._cell("ts"), "query_norm", F.to_date("ts").alias("day"))
         self._texts.append(texts.distinct(), batch_id)
-        changed = self._work.write("changed_sessions", self._changed_by(searches, batch_id))
-        grown = self._with_distinct_queries(changed, batch_id).withColumn("superseded", F.lit(False))
-        gone = sessions.superseded_sessions(changed).join(changed, _BOUNDS, "left_anti")
-        versions = stack([grown, gone.withColumn("superseded", F.lit(True))])
-        self._sessions.append(versions.withColumn("day", _each_day("session_start", "session_end")), batch_id)
+        self.table.replace(self._described(changes.where(~F.col("withdrawn")), batch_id), batch_id, keys=changes)
 
-    def read(self) -> DataFrame:
-        """The current sessions, those still open too, with their click and reformulation flags."""
-        flags = {
-            "no_click_session": 1 - F.col("has_click"),
-            "possible_reformulation": (F.col("n_distinct_queries") > 1).cast("int"),
-        }
-        return _current(self._sessions.read()).withColumns(flags).drop("has_click")
-
-    def _cell(self, ts: Column | str) -> Column:
+    def _cell(self, ts: str) -> Column:
         return time_cell(ts, self._gap_minutes).alias("cell")
 
-    def _changed_by(self, searches: DataFrame, batch_id: int) -> DataFrame:
-        gap, any_click = self._gap_minutes, F.max("has_click").alias("has_click")
-        days = distinct_days(searches, _each_day(F.col("ts") - minutes(gap), F.col("ts") + minutes(gap)))
-        users = searches.select("user_id").distinct()
-        within_reach = _current(lookup(self._sessions.read(days, before=batch_id), users, "user_id", "left_semi"))
-        cells = sessions.activity_cells(searches, gap, F.count("*").alias("n_queries"), any_click)
-        return sessions.absorb_cells(within_reach, cells, gap, F.sum("n_queries").alias("n_queries"), any_click)
-
-    def _with_distinct_queries(self, changed: DataFrame, batch_id: int) -> DataFrame:
-        covered = F.sequence(self._cell("session_start"), self._cell("session_end"))
-        cells = changed.drop("absorbed").withColumn("cell", F.explode(covered))
-        texts = self._texts.read(distinct_days(changed, _each_day("session_start", "session_end")), before=batch_id + 1)
-        per_session = lookup(texts, cells, ["user_id", "cell"], "inner").groupBy(*_BOUNDS, "n_queries", "has_click")
-        return per_session.agg(F.count_distinct("query_norm").alias("n_distinct_queries"))
+    def _described(self, sessions: DataFrame, batch_id: int) -> DataFrame:
+        days = distinct_days(sessions, F.explode(F.sequence(F.to_date("session_start"), F.to_date("session_end"))))
+        covered = F.explode(F.sequence(self._cell("session_start"), self._cell("session_end")))
+        texts = self._texts.read(days, before=batch_id + 1)
+        texts = lookup(texts, sessions.withColumn("cell", covered), ["user_id", "cell"], "inner")
+        n_distinct = F.count_distinct("query_norm")
+        return texts.groupBy(*sessions.columns).agg(
+            n_distinct.alias("n_distinct_queries"),
+            (1 - F.col("has_click")).cast("int").alias("no_click_session"),
+            (n_distinct > 1).cast("int").alias("possible_reformulation"),
+        )

@@ -42,10 +42,10 @@ class TableSink:
         elif self._has(0) and not checkpoint_of(out, stream or name).exists():
             raise RuntimeError(f"{place} is ahead of the stream's checkpoint; start again in a new folder")
 
-    def read(self) -> DataFrame:
+    def read(self, partitions: Sequence[str] | None = None) -> DataFrame:
         if self._table.changes.unfinished():
             raise RuntimeError(f"a batch of {self._table.location} is half written; let its stream finish it first")
-        return self._table.read()
+        return self._table.read() if partitions is None else self._table.read_partitions(partitions)
 
     def replace(self, rows: DataFrame, batch_id: int, keys: DataFrame | None = None) -> None:
         """Put ``rows`` in place of all that the table holds for their keys, or for the given ``keys``."""

@@ -1,5 +1,7 @@
 """Streams end at the batch answer, whatever the order of arrival and wherever they are stopped."""
 
+import random
+from datetime import timedelta
 from pathlib import Path
 
 import pytest
@@ -11,6 +13,7 @@ from searchlens.sources.tables import Folder, Table, by_hash
 from searchlens.streaming import index_and_picks, index_and_picks_sql, search_log, search_log_sql
 from searchlens.streaming.answers import answer_changes
 from searchlens.streaming.feeds import Feed, arriving, each_change
+from searchlens.streaming.session_state import session_changes
 from searchlens.streaming.sinks import TableSink
 from tests import brute_force
 from tests.support import (
@@ -21,6 +24,7 @@ from tests.support import (
     frame,
     report_rows,
     rows_of,
+    setting,
     stopping,
     table_rows,
     write_file,
@@ -31,7 +35,8 @@ from tests.support import (
 STREAMS = [
     (search_log.stream_log_ingest, ["query_log"], search_log_sql.DISTINCT_SEARCHES, "click_events"),
     (search_log.stream_daily_query_kpis, ["query_log"], search_log_sql.STREAM_DAILY_QUERY_KPIS, "daily_query_kpis"),
-    (search_log.stream_sessions, ["query_log"], search_log_sql.STREAM_SESSIONS, "sessions"),
+    (search_log.stream_sessions, ["query_log"], search_log_sql.STREAM_SESSIONS, "user_sessions"),
+    (search_log.stream_daily_report, ["query_log"], search_log_sql.STREAM_DAILY_REPORT, "daily_report"),
     (
         search_log.stream_click_features,
         ["search_events", "click_events"],
@@ -216,6 +221,61 @@ def test_keyed_state_withdraws_an_answer_only_for_a_later_one(spark, tmp_path, o
     assert second == [("b", 1, None, True), ("b", big, "new", False)]
 
 
+def test_keyed_state_withdraws_exactly_the_sessions_that_a_search_changes(spark, tmp_path, out):
+    def changes_after(*times):
+        """Each call is a new start, so the state comes from the checkpoint."""
+        deliver(tmp_path, "search_events", [(0, "u", None, "q", "q", time) for time in times])
+        seen, tables = [], Folder(spark, out)
+        searches = arriving(Folder(spark, str(tmp_path)), "search_events", tables).selectExpr("*", "0 AS has_click")
+        changes = session_changes(searches).drop("user_id", "has_click")
+        writer = each_change(changes, tables, "changes", lambda rows, _: seen.extend(rows_of(rows)))
+        return sorted(Feed(writer, lambda: seen).catch_up())
+
+    # The session's time zone has no 02:30 on this day.
+    first, between, last, apart = (at(f"03-10 {time}") for time in ("02:00", "02:30", "03:00", "03:30:00.000001"))
+    assert changes_after(first, last, apart, None) == [(time, time, 1, False) for time in (first, last, apart)]
+    assert changes_after(between, between) == [(first, first, 1, True), (first, last, 4, False), (last, last, 1, True)]
+
+
+def test_a_busy_user_in_random_order_leaves_only_current_sessions_in_the_files(spark, tmp_path, out):
+    draw = random.Random(5)
+
+    def record(seq):
+        user, text = draw.choice(["gateway"] * 4 + ["", "a", None]), draw.choice([None, "", *"abcdef"])
+        items = [("d", 1, True)] if draw.random() < 0.1 else None
+        return seq, user, None, text, text, at("03-09 12:00") + timedelta(minutes=10 * draw.randrange(400)), items
+
+    for first in range(0, 600, 150):
+        deliver(tmp_path, "query_log", map(record, range(first, first + 150)))
+    with setting(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "16"}):
+        result = search_log.stream_sessions(spark, str(tmp_path), out)
+    assert_matches_sql(result, tmp_path, search_log_sql.STREAM_SESSIONS)
+    assert_same_rows(table_rows(out, "user_sessions"), result)
+    with pytest.raises(ValueError, match="was begun with"):
+        search_log.stream_sessions(spark, str(tmp_path), out, gap_minutes=15)
+
+
+def test_a_session_that_comes_to_start_a_day_earlier_moves_and_leaves_other_days_alone(spark, tmp_path, out):
+    def other_files_after(*times):
+        deliver(tmp_path, "query_log", [(0, "u", None, time, time, at(time), None) for time in times])
+        search_log.stream_sessions(spark, str(tmp_path), out)
+        return set(Path(out).glob("user_sessions.parquet/day=2024-03-05/*.parquet"))
+
+    untouched = other_files_after("03-02 00:10", "03-05 12:00")
+    assert untouched and other_files_after("03-01 23:50") == untouched
+    moved, other = (at("03-01 23:50"), at("03-02 00:10"), 2, 2, 1, 1), (*[at("03-05 12:00")] * 2, 1, 1, 1, 0)
+    assert_same_rows(table_rows(out, "user_sessions"), [("u", *moved), ("u", *other)])
+
+
+def test_a_late_click_after_midnight_restates_the_session_rates_of_both_days(spark, tmp_path, out):
+    def days_after(*records):
+        deliver(tmp_path, "query_log", [(0, "u", None, time, time, at(time), items) for time, items in records])
+        return [row[1:] for row in sorted(rows_of(search_log.stream_daily_report(spark, str(tmp_path), out)))]
+
+    assert days_after(("03-03 23:45", None), ("03-04 00:40", None)) == [(1, 0.0, None, 1.0, 0.0)] * 2
+    assert days_after(("03-04 00:10", [("d", 2, True)])) == [(1, 0.0, None, 0.0, 1.0), (2, 0.5, 0.5, None, None)]
+
+
 def test_re_sent_clicks_withdraw_older_ones_in_any_order_of_arrival(spark, tmp_path, out):
     def days_after(searches, clicks, resent):
         """Each call is a new start, so the state comes from the checkpoint."""
