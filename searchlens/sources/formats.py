@@ -7,7 +7,7 @@ from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import IntegralType, NullType, StructType
 
 from searchlens.sources.files import Location
 
@@ -95,6 +95,18 @@ def read_csv(spark: SparkSession, path: str, schema: StructType | str) -> DataFr
     return spark.read.schema(schema).options(**_CSV_READ_OPTIONS, lineSep="\n").csv(path)
 
 
+def _parquet_schema(spark: SparkSession, path: str, declared: StructType) -> StructType:
+    """The declared columns that the files have. Whole numbers, whose width is up to the writer, keep their type."""
+    stored, schema = {field.name.lower(): field.dataType for field in spark.read.parquet(path).schema}, StructType()
+    for field in declared:
+        if (kind := stored.get(field.name)) is None:
+            continue
+        if kind != field.dataType and not isinstance(kind, IntegralType | NullType):
+            raise ValueError(f"{field.name} in {path} is {kind.simpleString()}, not {field.dataType.simpleString()}")
+        schema.add(field.name, kind)
+    return schema
+
+
 def read_source(
     spark: SparkSession, path: str, schema: str, file_format: str = "parquet", optional: Sequence[str] = ()
 ) -> DataFrame:
@@ -102,11 +114,11 @@ def read_source(
 
     Delimited files start with a header and read an empty field as null. In ``tsv`` nothing is quoted or escaped, so
     values hold no tabs or line breaks. In ``quoted_tsv`` and ``csv`` they may, inside quotes as in RFC 4180; each file
-    is then read by a single task.
+    is then read by a single task. A Parquet column must have its declared type or hold whole numbers.
     """
     declared = StructType.fromDDL(schema)
     if file_format == "parquet":
-        rows = spark.read.parquet(path)
+        rows = spark.read.schema(_parquet_schema(spark, path, declared)).parquet(path)
     elif file_format in _DELIMITED_READ_OPTIONS:
         reader = spark.read.options(**_DELIMITED_READ_OPTIONS[file_format], enforceSchema=False)
         header = [declared[field.name] if field.name in declared.names else field for field in reader.csv(path).schema]

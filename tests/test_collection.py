@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 from searchlens.plans import collection, collection_sql
 from searchlens.sources.formats import FILE_FORMATS
-from tests.support import assert_matches_sql, assert_same_rows, setting, table_rows
+from tests.support import assert_matches_sql, assert_same_rows, frame, setting, table_rows
 
 DOCS = [{"doc_id": "007", "text": 'a "b"\tc\nd'}, {"doc_id": "8", "text": None}]
 QUERIES = [{"split": "test", "query_id": "1", "text": " claim "}, {"split": "dev", "query_id": "2", "text": "other"}]
@@ -54,6 +54,20 @@ def test_plain_tsv_keeps_stray_quotes_and_is_read_by_several_tasks(spark, tmp_pa
         assert loaded.select(F.spark_partition_id()).distinct().count() > 4
 
 
+def test_parquet_labels_may_have_numeric_ids_and_grades_of_any_width(spark, tmp_path):
+    columns = "split STRING, query_id INT, doc_id BIGINT, relevance BIGINT, note ARRAY<DOUBLE>"
+    frame(spark, columns, [("test", 1, 2**62 + 1, 2, [0.5])]).write.parquet(str(tmp_path / "qrels.parquet"))
+    assert_same_rows(collection.ingest_qrels(spark, str(tmp_path)), [("1", str(2**62 + 1), 2, "0")])
+
+
+@pytest.mark.parametrize("column", ["doc_id", "relevance"])
+def test_a_parquet_column_that_a_cast_would_distort_is_refused(spark, tmp_path, column):
+    labels = frame(spark, "query_id STRING, doc_id STRING, relevance INT, split STRING", [("1", "7", 1, "test")])
+    labels.withColumn(column, F.lit(0.5)).write.parquet(str(tmp_path / "qrels.parquet"))
+    with pytest.raises(ValueError, match=f"{column} in .* is double"):
+        collection.ingest_qrels(spark, str(tmp_path))
+
+
 def test_loading_another_split_leaves_no_trace(spark, awkward_dir, out):
     collection.load_eval_collection(spark, awkward_dir, out, split="train")
     assert_matches_sql(
