@@ -1,19 +1,25 @@
 """The vectors with the largest inner product for each query, from a vantage-point tree per shard.
 
-The index is a table with one tree per row. Queries travel in blocks, and each meeting of a block and a shard is a task
-of bounded size. Shards are dealt by a hash of the id, so each is a random sample, and a mass of equal vectors is spread
-over all of them. They are searched in passes of growing width: what a query has found in the earlier shards prunes the
-later trees, and lets only better vectors out of them. So the rows to merge grow with the logarithm of the index.
+The index is a table with one tree per row. Queries come in blocks, and each meeting of a block and a shard is a *cell*
+of bounded size. Trees and blocks are stored once in the shared folder, and a task reads the two of each cell that it is
+dealt. A join would copy every tree for every block, and so fill the disks with the square of the table.
+
+Shards are dealt by a hash of the id, so each is a random sample, and a mass of equal vectors is spread over all of
+them. They are searched in passes of growing width: what a query has found in the earlier shards prunes the later trees,
+and lets only better vectors out of them. So the rows to merge grow with the logarithm of the index.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable, Iterator
+
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, GroupedData
+import pyarrow.parquet as pq
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from searchlens.llm.batches import arrow_schema
+from searchlens.llm.batches import file_system
 from searchlens.llm.vantage_tree import LEAF_SIZE, Search, VantageTree
 from searchlens.operators.joins import lookup, stack
 from searchlens.operators.skew import spread
@@ -33,6 +39,8 @@ _QUERIES_AT_ONCE = 4_096
 _CELL = ["dim", "shard", "block"]
 _HITS = "query_id BIGINT, vec_id BIGINT, score DOUBLE"
 
+Fetch = Callable[[dict], pa.Table]
+
 
 def usable_vectors(rows: DataFrame) -> DataFrame:
     """One row of (vec_id, embedding, dim) per id whose vector is finite and not zero; the least, if it has several."""
@@ -74,35 +82,47 @@ def build_index(rows: DataFrame, shard_bytes: int = SHARD_BYTES, leaf_size: int
         return materialize(shards.applyInArrow(build, "dim INT, shard BIGINT, n_vectors BIGINT, tree BINARY"))
 
 
-def _blocks(queries: DataFrame, found: DataFrame, k: int) -> DataFrame:
-    """One row per block. Each of its ``queries`` comes with the score and the id of its ``k``-th neighbour so far."""
+def _with_floors(queries: DataFrame, found: DataFrame, k: int) -> DataFrame:
+    """Give each query the score and the id of its ``k``-th neighbour so far."""
     last = found.where(F.col("rank") == k).select("query_id", "score", "vec_id").toDF("vec_id", "floor", "floor_id")
-    floors = F.coalesce("floor", F.lit(-np.inf)), F.coalesce("floor_id", F.lit(2**63 - 1))
-    blocks = queries.join(last, "vec_id", "left").groupBy("dim", "block", "n_shards")
-    return blocks.agg(F.collect_list(F.struct("embedding", "vec_id", *floors)).alias("queries"))
+    floors = {"floor": F.coalesce("floor", F.lit(-np.inf)), "floor_id": F.coalesce("floor_id", F.lit(2**63 - 1))}
+    return queries.join(last, "vec_id", "left").withColumns(floors)
 
 
-def _search_cells(trees: DataFrame, blocks: DataFrame, k: int, relaxation: float) -> DataFrame:
-    """Where a tree meets a block: its best vectors for each query, as far as they beat what that has already found."""
-    nothing = arrow_schema(_HITS).empty_table()
+def _filed(rows: DataFrame, part: str, work: Workspace) -> Fetch:
+    """Store each shard or block once in the shared folder, and return how a task reads the one of a cell."""
+    place = work.new_place()
+    rows.repartition("dim", part).write.partitionBy("dim", part).parquet(str(place))
+    uri = place.qualified()
+
+    def fetch(cell: dict) -> pa.Table:
+        system, folder = file_system(uri)
+        path = f"{folder}/dim={cell['dim']}/{part}={cell[part]}"
+        return pq.read_table(path, filesystem=system, partitioning=None, use_threads=False)
 
-    def search(shard: pa.Table, block: pa.Table) -> pa.Table:
-        if not (len(shard) and len(block)):
-            return nothing
-        tree, found = VantageTree.from_bytes(shard["tree"][0].as_py()), []
-        members = block["queries"].combine_chunks().flatten()
-        for start in range(0, len(members), _QUERIES_AT_ONCE):
-            vectors, *numbers = members.slice(start, _QUERIES_AT_ONCE).flatten()
-            own_ids, floors, floor_ids = (column.to_numpy() for column in numbers)
-            places, ids, scores = Search(tree, own_ids, _matrix(vectors), floors, k).run(relaxation)
-            better = (scores > floors[places]) | ((scores == floors[places]) & (ids <= floor_ids[places]))
-            found.append(pa.table({"query_id": own_ids[places], "vec_id": ids, "score": scores}).filter(better))
-        return pa.concat_tables(found)
+    return fetch
+
+
+def _cells(shards: DataFrame, queries: DataFrame) -> DataFrame:
+    """The numbers of each shard and of each block that has queries for it, dealt out to the tasks."""
+    cells = spread(shards, "dim", "shard").withColumn("block", F.explode(F.sequence(F.lit(0), F.col("n_blocks") - 1)))
+    filled = queries.select("dim", "block").distinct()
+    return spread(lookup(cells.select(*_CELL), filled, filled.columns, "left_semi"), *_CELL)
+
+
+def _search_cells(cells: DataFrame, tree_of: Fetch, block_of: Fetch, k: int, relaxation: float) -> DataFrame:
+    """Where a tree meets a block: its best vectors for each query, as far as they beat what that has already found."""
 
-    def by_cell(side: DataFrame, content: str) -> GroupedData:
-        return spread(side.select(*[F.col(name).alias(name) for name in (*_CELL, content)]), *_CELL).groupBy(*_CELL)
+    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for cell in (cell for batch in batches for cell in batch.to_pylist()):
+            tree = VantageTree.from_bytes(tree_of(cell)["tree"][0].as_py())
+            for members in block_of(cell).to_batches(_QUERIES_AT_ONCE):
+                own_ids, floors, floor_ids = (members[name].to_numpy() for name in ("vec_id", "floor", "floor_id"))
+                places, ids, scores = Search(tree, own_ids, _matrix(members["embedding"]), floors, k).run(relaxation)
+                better = (scores > floors[places]) | ((scores == floors[places]) & (ids <= floor_ids[places]))
+                yield pa.record_batch({"query_id": own_ids[places], "vec_id": ids, "score": scores}).filter(better)
 
-    return by_cell(trees, "tree").cogroup(by_cell(blocks, "queries")).applyInArrow(search, _HITS)
+    return cells.mapInArrow(search, _HITS)
 
 
 def search_index(
@@ -125,15 +145,15 @@ def search_index(
         queries = work.materialize(usable_vectors(queries))
         grid = queries.groupBy("dim").agg(_n_parts(block_bytes).alias("n_blocks"))
         grid = work.materialize(grid.join(index.groupBy("dim").agg((F.max("shard") + 1).alias("n_shards")), "dim"))
-        trees = lookup(index, grid, "dim", "inner")
-        trees = trees.withColumn("block", F.explode(F.sequence(F.lit(0), F.col("n_blocks") - 1)))
+        shards = lookup(index.select("dim", "shard"), grid, "dim", "inner")
+        tree_of = _filed(index.select("dim", "shard", "tree"), "shard", work)
         queries, n_shards = _dealt(queries, grid, "block"), grid.agg(F.max("n_shards")).first()[0] or 0
 
         found, start, end = no_rows(spark, f"{_HITS}, rank INT"), 0, _FIRST_SHARDS
         while start < n_shards:
-            shards = F.sequence(F.lit(start), F.least("n_shards", F.lit(end)) - 1)
-            blocks = _blocks(queries.where(F.col("n_shards") > start), found, k).withColumn("shard", F.explode(shards))
-            hits = _search_cells(trees.where(F.col("shard").between(start, end - 1)), blocks, k, relaxation)
+            block_of = _filed(_with_floors(queries.where(F.col("n_shards") > start), found, k), "block", work)
+            cells = _cells(shards.where(F.col("shard").between(start, end - 1)), queries)
+            hits = _search_cells(cells, tree_of, block_of, k, relaxation)
             best = top_per_group(stack([found.drop("rank"), hits]), ["query_id"], [F.desc("score"), "vec_id"], k)
             found = work.materialize(best) if end < n_shards else materialize(best)
             start, end = end, end * _PASS_GROWTH

@@ -76,6 +76,21 @@ def test_many_shards_blocks_and_passes_give_the_exact_lists(spark, monkeypatch,
     assert sorted(rows_of(found)) == brute_force(vectors, range(0, 600, 10), 5)
 
 
+def test_only_the_numbers_of_cells_are_shuffled_and_empty_blocks_have_none(spark, monkeypatch):
+    dealt, search_cells = [], nearest_neighbours._search_cells
+
+    def recording(cells, *others):
+        dealt.extend(cells.collect())
+        return search_cells(cells, *others)
+
+    monkeypatch.setattr(nearest_neighbours, "_search_cells", recording)
+    vectors = SHAPES["even"][:600]
+    table = frame(spark, VECTORS, list(enumerate(vectors.tolist())))
+    found = search_index(build_index(table), table.where("vec_id < 5"), 5, relaxation=1, block_bytes=1)
+    assert sorted(rows_of(found)) == brute_force(vectors, range(5), 5)
+    assert list(dealt[0].asDict()) == ["dim", "shard", "block"] and len(dealt) == len(set(dealt)) == 2 * 5
+
+
 def test_unusable_vectors_repeats_other_dimensions_and_clashing_columns(spark, either_path):
     usable = [(1, [1.0, 0.0]), (2, [2.0, 0.0]), (2, [2.0, 0.0]), (3, [-1.0, 3.0]), (3, [5.0, 5.0]), (4, [1.0] * 3)]
     broken = [None, [], [0.0, -0.0], [1.0, None], [float("nan"), 1.0], [1.0, float("-inf")]]
