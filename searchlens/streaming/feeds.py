@@ -8,15 +8,18 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql.types import StructType
 
 from searchlens.sources.files import Location
-from searchlens.sources.formats import write_table
+from searchlens.sources.formats import JSON_READ_OPTIONS, write_table
 from searchlens.sources.scratch import Workspace
 from searchlens.sources.tables import Folder
 
 MIN_BATCHES = 3
 MAX_FILES_PER_BATCH = 1_000
 _BYTES_PER_PIECE = 8 * 2**20
+# By default Spark passes over a file that is dated a week before the newest, as one restored from an archive may be.
+_ANY_AGE = "36500d"
 
 # Takes a batch's rows and its number.
 Store = Callable[[DataFrame, int], None]
@@ -56,6 +59,13 @@ def each_change(stream: DataFrame, out: Folder, name: str, store: Store) -> Data
     return each_batch(stream, out, name, store_once)
 
 
+def _watched(landing: Location, file_format: str, schema: StructType, **options: object) -> DataFrame:
+    spark, options = landing.spark, {"recursiveFileLookup": True, "maxFileAge": _ANY_AGE, **options}
+    n_files = len(spark.read.load(str(landing), file_format, schema, recursiveFileLookup=True).inputFiles())
+    files_per_batch = min(max(n_files // MIN_BATCHES, 1), MAX_FILES_PER_BATCH)
+    return spark.readStream.load(str(landing), file_format, schema, **options, maxFilesPerTrigger=files_per_batch)
+
+
 def arriving(source: Folder, name: str, out: Folder, **options: object) -> DataFrame:
     """A source table as a stream of its files. A backlog comes in several batches, so that a stop loses little work.
 
@@ -68,7 +78,19 @@ def arriving(source: Folder, name: str, out: Folder, **options: object) -> DataF
         if not landing.is_complete():
             pieces = MIN_BATCHES * math.ceil(table.location.size() / _BYTES_PER_PIECE)
             write_table(table.read().repartition(pieces), str(landing))
-    n_files = len(source.spark.read.schema(table.schema).parquet(str(landing)).inputFiles())
-    files_per_batch = min(max(n_files // MIN_BATCHES, 1), MAX_FILES_PER_BATCH)
-    reader = source.spark.readStream.schema(table.schema).options(**options)
-    return reader.options(maxFilesPerTrigger=files_per_batch, recursiveFileLookup=True).parquet(str(landing))
+    return _watched(landing, "parquet", table.schema, **options)
+
+
+def arriving_records(source: Folder, out: Folder, file_format: str = "parquet") -> DataFrame:
+    """The raw log as a stream, from ``query_log.parquet`` or from the files that land in ``query_log.jsonl``.
+
+    JSON Lines may be compressed, and their records need no ``seq``. A line that cannot be read stops the stream before
+    its batch changes any table; once the file is mended, the next start takes that batch in. TSV cannot be streamed, as
+    a record may run on into a file that has not come yet.
+    """
+    if file_format == "parquet":
+        return arriving(source, "query_log", out)
+    if file_format != "jsonl":
+        raise ValueError(f"a streamed log's format must be one of parquet, jsonl, not {file_format!r}")
+    schema = source.table("query_log").schema
+    return _watched(source.location / "query_log.jsonl", "json", schema, **JSON_READ_OPTIONS, mode="FAILFAST")

@@ -14,7 +14,7 @@ from searchlens.sources.formats import JSON_WRITE_OPTIONS
 from searchlens.sources.schemas import SCHEMAS
 from searchlens.sources.tables import BY_ID_BLOCK, Folder, by_hash, by_week
 from searchlens.streaming.corrections import feature_changes
-from searchlens.streaming.feeds import Feed, arriving, each_batch, each_change
+from searchlens.streaming.feeds import Feed, arriving, arriving_records, each_batch, each_change
 from searchlens.streaming.session_store import SessionStore, searches_and_changes, taken_apart
 from searchlens.streaming.sinks import TableSink
 
@@ -70,10 +70,13 @@ def daily_query_kpis_feed(records: DataFrame, out: Folder) -> Feed:
     return Feed(each_change(changed, out, days.name, days.replace), days.read)
 
 
-def stream_daily_query_kpis(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
+def stream_daily_query_kpis(
+    spark: SparkSession, source_dir: str, output_dir: str | None = None, file_format: str = "parquet"
+) -> DataFrame:
     """Keep daily search volume, click-through rate and mean reciprocal rank current as ``query_log`` files arrive."""
     out = Folder(spark, output_dir)
-    return daily_query_kpis_feed(arriving(Folder(spark, source_dir), "query_log", out), out).catch_up()
+    records = arriving_records(Folder(spark, source_dir), out, file_format)
+    return daily_query_kpis_feed(records, out).catch_up()
 
 
 def sessions_feed(records: DataFrame, out: Folder, gap_minutes: int = GAP_MINUTES) -> Feed:
@@ -84,11 +87,16 @@ def sessions_feed(records: DataFrame, out: Folder, gap_minutes: int = GAP_MINUTE
 
 
 def stream_sessions(
-    spark: SparkSession, source_dir: str, output_dir: str | None = None, gap_minutes: int = GAP_MINUTES
+    spark: SparkSession,
+    source_dir: str,
+    output_dir: str | None = None,
+    gap_minutes: int = GAP_MINUTES,
+    file_format: str = "parquet",
 ) -> DataFrame:
     """Maintain sessions and their click and reformulation flags as ``query_log`` files arrive."""
     out = Folder(spark, output_dir)
-    return sessions_feed(arriving(Folder(spark, source_dir), "query_log", out), out, gap_minutes).catch_up()
+    records = arriving_records(Folder(spark, source_dir), out, file_format)
+    return sessions_feed(records, out, gap_minutes).catch_up()
 
 
 def daily_report_feed(records: DataFrame, out: Folder, gap_minutes: int = GAP_MINUTES) -> Feed:
@@ -113,7 +121,11 @@ def daily_report_feed(records: DataFrame, out: Folder, gap_minutes: int = GAP_MI
 
 
 def stream_daily_report(
-    spark: SparkSession, source_dir: str, output_dir: str | None = None, gap_minutes: int = GAP_MINUTES
+    spark: SparkSession,
+    source_dir: str,
+    output_dir: str | None = None,
+    gap_minutes: int = GAP_MINUTES,
+    file_format: str = "parquet",
 ) -> DataFrame:
     """Keep the whole daily report, with no-click and reformulation rates, current as ``query_log`` files arrive.
 
@@ -121,7 +133,8 @@ def stream_daily_report(
     place of ``stream_sessions`` in its output folder.
     """
     out = Folder(spark, output_dir)
-    return daily_report_feed(arriving(Folder(spark, source_dir), "query_log", out), out, gap_minutes).catch_up()
+    records = arriving_records(Folder(spark, source_dir), out, file_format)
+    return daily_report_feed(records, out, gap_minutes).catch_up()
 
 
 def click_features_feed(searches: DataFrame, clicked: DataFrame, out: Folder) -> Feed:
@@ -179,10 +192,12 @@ def outage_alerts_feed(records: DataFrame, history: DataFrame, out: Folder) -> F
     return Feed(each_change(changed, out, hours.name, hours.replace), hours.read)
 
 
-def stream_click_outage_alerts(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
+def stream_click_outage_alerts(
+    spark: SparkSession, source_dir: str, output_dir: str | None = None, file_format: str = "parquet"
+) -> DataFrame:
     """Watch arriving ``query_log`` files for hours whose click-through rate falls far below the stored history."""
     out = Folder(spark, output_dir)
-    records = arriving(Folder(spark, source_dir), "query_log", out)
+    records = arriving_records(Folder(spark, source_dir), out, file_format)
     return outage_alerts_feed(records, read_scored(spark, source_dir), out).catch_up()
 
 
@@ -206,9 +221,13 @@ def query_metrics_feed(records: DataFrame, history: DataFrame, out: Folder, min_
 
 
 def stream_query_metrics(
-    spark: SparkSession, source_dir: str, output_dir: str | None = None, min_count: int = MIN_QUERY_COUNT
+    spark: SparkSession,
+    source_dir: str,
+    output_dir: str | None = None,
+    min_count: int = MIN_QUERY_COUNT,
+    file_format: str = "parquet",
 ) -> DataFrame:
     """Keep the per-query report current by merging arriving ``query_log`` files into totals from the stored history."""
     out = Folder(spark, output_dir)
-    records = arriving(Folder(spark, source_dir), "query_log", out)
+    records = arriving_records(Folder(spark, source_dir), out, file_format)
     return query_metrics_feed(records, read_scored(spark, source_dir), out, min_count).catch_up()

@@ -1,5 +1,7 @@
 """Streams end at the batch answer, whatever the order of arrival and wherever they are stopped."""
 
+import gzip
+import os
 import random
 from datetime import timedelta
 from pathlib import Path
@@ -10,6 +12,7 @@ from pyspark.errors import StreamingQueryException
 from searchlens.plans import evaluation, log_reports, retrieval, retrieval_sql, review, review_sql
 from searchlens.sources.batch_tables import AppendTable, DailyTable
 from searchlens.sources.tables import Folder, Table, by_hash
+from searchlens.sources.text_logs import text_lines
 from searchlens.streaming import index_and_picks, index_and_picks_sql, search_log, search_log_sql
 from searchlens.streaming.answers import answer_changes
 from searchlens.streaming.feeds import Feed, arriving, each_change
@@ -276,6 +279,31 @@ def test_a_late_click_after_midnight_restates_the_session_rates_of_both_days(spa
     assert days_after(("03-04 00:10", [("d", 2, True)])) == [(1, 0.0, None, 0.0, 1.0), (2, 0.5, 0.5, None, None)]
 
 
+def test_a_json_lines_log_is_streamed_like_a_table_once_its_damaged_file_is_mended(spark, awkward_dir, tmp_path, out):
+    records = Folder(spark, awkward_dir).read("query_log")
+    lines = [f"{line.content}\n".encode() for line in text_lines(records, "jsonl").collect()]
+    (landing := tmp_path / "query_log.jsonl").mkdir()
+    # The cut-off record is made up for the test.
+    (landing / "a.jsonl").write_bytes(b"".join([*lines[::2], b'{"user_id": "u", "que']))
+    with pytest.raises(StreamingQueryException, match="a.jsonl"):
+        search_log.stream_daily_report(spark, str(tmp_path), out, file_format="jsonl")
+    assert not list(Path(out).glob("*.parquet/*/part-*"))
+
+    (landing / "a.jsonl").write_bytes(b"".join(lines[::2]))
+    (landing / "b.jsonl.gz").write_bytes(gzip.compress(b"".join(lines[1::2])))
+    report = search_log.stream_daily_report(spark, str(tmp_path), out, file_format="jsonl")
+    assert_matches_sql(report, awkward_dir, search_log_sql.STREAM_DAILY_REPORT)
+    with pytest.raises(ValueError, match="must be one of"):
+        search_log.stream_daily_report(spark, str(tmp_path), out, file_format="tsv")
+
+
+def test_a_file_that_arrives_with_an_old_date_is_taken_in(spark, tmp_path, out):
+    for seq, modified in enumerate([None, (86_400, 86_400)]):
+        deliver(tmp_path, "query_log", [(seq, "u", None, "q", "q", at("03-01 10:00"), None)])
+        os.utime(tmp_path / "query_log.parquet" / f"delivery-{seq + 1}.parquet", modified)
+        assert search_log.stream_daily_query_kpis(spark, str(tmp_path), out).first().queries == seq + 1
+
+
 def test_re_sent_clicks_withdraw_older_ones_in_any_order_of_arrival(spark, tmp_path, out):
     def days_after(searches, clicks, resent):
         """Each call is a new start, so the state comes from the checkpoint."""
