@@ -53,6 +53,28 @@ def time_to_next_click(searches: DataFrame) -> DataFrame:
     )
 
 
+def lost_results(searches: DataFrame, clicks: DataFrame) -> DataFrame:
+    """Per text and page: how often users who had found that page searched again and clicked nothing.
+
+    A search is a *return* to the best-ranked page of its user's latest earlier clicked search with the same text. A
+    null rank comes last, and the least ``doc_id`` wins a tie. Pairs without a lost return get no row. Each search with
+    a user, a time and a text counts once.
+    """
+    best = F.min(F.struct(F.col("rank").isNull(), "rank", "doc_id")).doc_id.alias("doc_id")
+    pages = clicks.where(F.col("doc_id").isNotNull()).groupBy("event_id").agg(best)
+    own = attributable(searches).where(has_text("query_norm")).select("user_id", "query_norm", *_IN_ORDER).distinct()
+    own, lost = materialize(own.join(pages, "event_id", "left")), F.col("doc_id").isNull()
+    paired = asof_join(own, own.where(~lost), ["user_id", "query_norm"], _IN_ORDER, "find", allow_equal=False)
+    returns = paired.where(F.col("find").isNotNull()).groupBy("query_norm", "find.doc_id")
+    return returns.agg(
+        F.count("*").alias("n_returns"),
+        F.count_if(lost).alias("n_lost"),
+        F.count_distinct(F.when(lost, F.col("user_id"))).alias("n_users"),
+        F.avg(lost.cast("int")).alias("lost_rate"),
+        F.max(F.when(lost, F.col("ts"))).alias("last_lost_at"),
+    ).where(F.col("n_lost") > 0)
+
+
 def reformulation_chains(searches: DataFrame) -> DataFrame:
     """The runs of a ``timeline`` that end with a click or with their session, if they hold two texts or more.
 

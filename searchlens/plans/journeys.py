@@ -21,6 +21,15 @@ def time_to_next_click(spark: SparkSession, source_dir: str, gap_minutes: int =
     return journeys.time_to_next_click(journeys.timeline(*read_log(spark, source_dir), gap_minutes))
 
 
+def lost_results(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Find the pages that users once reached with a query and then failed to reach with it again.
+
+    People repeat a query to get back to a page. If many such returns end without a click, that page has probably
+    dropped out of the results, which a query's overall CTR can hide.
+    """
+    return journeys.lost_results(*read_log(spark, source_dir))
+
+
 def reformulation_chains(spark: SparkSession, source_dir: str, gap_minutes: int = GAP_MINUTES) -> DataFrame:
     """Trace every chain of rewritten queries within a session, up to its first click or to the user giving up."""
     return journeys.reformulation_chains(journeys.timeline(*read_log(spark, source_dir), gap_minutes))

@@ -15,6 +15,20 @@ TIME_TO_NEXT_CLICK = f"""
     FROM timeline s ASOF LEFT JOIN (FROM timeline WHERE clicked) c ON s.user_id = c.user_id AND s.place < c.place
     WHERE NOT s.clicked"""
 
+LOST_RESULTS = f"""
+    WITH own AS (
+        FROM {_TIMELINE} LEFT JOIN (
+            SELECT event_id, first(doc_id ORDER BY rank NULLS LAST, doc_id) AS doc_id
+            FROM click_events WHERE doc_id IS NOT NULL GROUP BY ALL
+        ) USING (event_id) WHERE counted
+    )
+    SELECT s.query_norm, f.doc_id, count(*) AS n_returns, count(*) FILTER (NOT s.clicked) AS n_lost,
+           count(DISTINCT s.user_id) FILTER (NOT s.clicked) AS n_users, n_lost / n_returns AS lost_rate,
+           max(s.ts) FILTER (NOT s.clicked) AS last_lost_at
+    FROM own s ASOF JOIN (FROM own WHERE clicked) f
+      ON s.user_id = f.user_id AND s.query_norm = f.query_norm AND s.place > f.place
+    GROUP BY s.query_norm, f.doc_id HAVING n_lost > 0"""
+
 REFORMULATION_CHAINS = f"""
     WITH marked AS (
         SELECT *, lag(clicked, 1, true) OVER (PARTITION BY user_id, session_no ORDER BY place) AS begins

@@ -141,3 +141,13 @@ def test_rewrites_are_followed_past_the_sessions_recursion_limits_but_not_in_cir
     assert len(walks) == 9
     assert walks["0"] == ("good", 6, "0 > 1 > 2 > 3 > 4 > 5 > good", 5, 0.5, True)
     assert walks["x"] == ("y", 1, "x > y", 3, 0.0, False)
+
+
+def test_a_return_belongs_to_the_page_that_its_own_user_found_last(spark, tmp_path):
+    users_and_texts = [("u", "bank")] * 6 + [("v", "bank"), ("u", "other"), (None, "bank")]
+    searches = [(n, user, None, text, text, at(f"03-0{n}")) for n, (user, text) in enumerate(users_and_texts, 1)]
+    pages = [(2, "a", None), (2, "old", 1), (2, "z", 1), (3, None, 1), (5, "new", 4)]
+    clicks = [(n, "u", None, page, rank) for n, page, rank in pages]
+    source = write_tables(tmp_path, search_events=searches * 2, click_events=clicks)
+    expected = [("bank", "old", 3, 2, 1, 2 / 3, at("03-04")), ("bank", "new", 1, 1, 1, 1.0, at("03-06"))]
+    assert_same_rows(journeys.lost_results(spark, source), expected)
