@@ -17,17 +17,17 @@ from searchlens.sources.journal import Journal, delivery_key
 from searchlens.sources.schemas import CORRECTED_CLICKS
 from searchlens.sources.scratch import Workspace, materialize
 from searchlens.sources.tables import Folder, Table
-from searchlens.sources.text_logs import TEXT_FORMATS, read_text_log, text_lines, write_text_log
+from searchlens.sources.text_logs import READABLE_FORMATS, read_text_log, text_lines, write_text_log
 
 
 def _log_files(spark: SparkSession, source_dir: str, file_format: str) -> list[str]:
-    if file_format not in TEXT_FORMATS:
-        raise ValueError(f"file format must be one of parquet, {', '.join(TEXT_FORMATS)}, not {file_format!r}")
+    if file_format not in READABLE_FORMATS:
+        raise ValueError(f"file format must be one of parquet, {', '.join(READABLE_FORMATS)}, not {file_format!r}")
     return [str(Folder(spark, source_dir).location / f"query_log.{file_format}")]
 
 
 def read_delivery(spark: SparkSession, source_dir: str, file_format: str = "parquet") -> DataFrame:
-    """The raw records in ``query_log.parquet``, ``query_log.jsonl`` or ``query_log.tsv``, be it a file or a folder."""
+    """The raw records in the file or folder ``query_log`` that ends in its format, such as ``query_log.jsonl``."""
     if file_format == "parquet":
         return Folder(spark, source_dir).read("query_log")
     return read_text_log(spark, _log_files(spark, source_dir, file_format), file_format)
@@ -77,8 +77,8 @@ def ingest_query_log(
 ) -> DataFrame:
     """Load ``query_log``, or its first ``limit`` records, replacing ``search_events`` and ``click_events``.
 
-    The log is named for its format: "parquet", "jsonl" or "tsv". Reports both tables' rows, and returns them joined:
-    one row per click, and one per search without a click.
+    The log is named for its format: "parquet", "jsonl", "tsv" or "clicks". Reports both tables' rows, and returns them
+    joined: one row per click, and one per search without a click.
     """
     with Workspace(spark) as work:
         records = _numbered(spark, source_dir, file_format, limit, store=work.materialize)
@@ -94,7 +94,7 @@ def load_text_logs(
     limit: int | None = None,
     quarantine: bool = False,
 ) -> DataFrame:
-    """As ``ingest_query_log``, for a folder of "jsonl" or "tsv" log files, or for those that match ``files`` in it.
+    """As ``ingest_query_log``, for a folder of "jsonl", "tsv" or "clicks" files, or those that match ``files`` in it.
 
     Records are numbered in the order of the files' names and of their lines; files may be compressed. Both tables are
     replaced, so after a stop the job is simply run again. A damaged line stops the job before it writes anything, or,

@@ -5,8 +5,8 @@ In ``jsonl`` a line is a record with the fields of ``query_log``. In ``tsv`` a l
 on into the next file. There, null is ``\\N``, and ``\\t``, ``\\n``, ``\\r`` and ``\\\\`` stand for a tab, a line feed,
 a carriage return and a backslash, so that a file can be split at any line. Header lines and empty lines are skipped.
 
-Files count in the order of their paths. Spark reads their pieces in any order and in parallel; one count per piece then
-tells each line its place in the whole log, without moving it.
+The flat format ``clicks`` of ``click_logs`` can be read too. It is not written, as it would lose unclicked items. In
+all formats, files count in the order of their paths.
 """
 
 from __future__ import annotations
@@ -20,12 +20,15 @@ from pyspark.sql.types import StringType, StructField, StructType
 
 from searchlens.operators.joins import broadcast_if_small, stack
 from searchlens.operators.skew import Step, shuffle_tasks
+from searchlens.sources.click_logs import read_click_log
 from searchlens.sources.files import Location
 from searchlens.sources.formats import JSON_READ_OPTIONS, JSON_WRITE_OPTIONS, check_layout, check_not_input
+from searchlens.sources.lines import in_file_order
 from searchlens.sources.schemas import SCHEMAS
 from searchlens.sources.scratch import materialize
 
 TEXT_FORMATS = ("jsonl", "tsv")
+READABLE_FORMATS = (*TEXT_FORMATS, "clicks")
 TSV_COLUMNS = (
     "position INT, user_id STRING, query_id STRING, query STRING, query_orig STRING, time TIMESTAMP_NTZ, "
     "doc_id STRING, rank INT, clicked BOOLEAN"
@@ -43,22 +46,6 @@ _BROKEN_RECORD = "its record lacks a line or has one of another record"
 Quarantine = Callable[[DataFrame], object]
 
 
-def _file() -> Column:
-    return F.url_decode(F.replace("_metadata.file_path", F.lit("+"), F.lit("%2B"))).alias("file")
-
-
-def _in_file_order(lines: DataFrame, columns: Sequence[Column | str], store: Step) -> DataFrame:
-    """Store the ``columns`` and the ``file`` of rows that come straight from files; number them from 1 as ``line``."""
-    place = [_file(), F.col("_metadata.file_block_start").alias("_start")]
-    stored = store(lines.select(*columns, *place, F.monotonically_increasing_id().alias("_place")))
-    pieces = stored.groupBy("file", "_start").agg(F.count("*").alias("size"), F.max("_place").alias("last"))
-    piece = F.xxhash64("file", "_start").alias("_piece")
-    offset = F.sum("size").over(Window.orderBy("file", "_start")) - F.col("last")
-    offsets = broadcast_if_small(store(pieces.select(piece, offset.alias("_offset"))))
-    numbered = stored.select("*", piece).join(offsets, "_piece").withColumn("line", F.col("_offset") + F.col("_place"))
-    return numbered.drop("_start", "_place", "_piece", "_offset")
-
-
 def _blocked(lines: DataFrame, first_line: Column) -> DataFrame:
     """Bring together the lines whose records begin in one ``block`` of neighbouring lines."""
     placed = lines.withColumns({"first_line": first_line, "block": F.floor(first_line / _LINES_PER_BLOCK)})
@@ -107,7 +94,7 @@ def _tsv_lines(spark: SparkSession, paths: Sequence[str], store: Step) -> DataFr
     lines = spark.read.text(list(paths)).where(~F.col("value").isin("", "\t".join(declared.names)))
     lines = lines.select("value", "_metadata", F.split("value", "\t").alias("fields")).select("*", *values)
     content = F.when(F.col("fault").isNotNull(), F.col("value")).alias("content")
-    return _in_file_order(lines.withColumn("fault", fault), [*declared.names, "fault", content], store)
+    return in_file_order(lines.withColumn("fault", fault), [*declared.names, "fault", content], store)
 
 
 def _without_cut_records(records: DataFrame, store: Step) -> DataFrame:
@@ -156,7 +143,7 @@ def _read_jsonl(spark: SparkSession, paths: Sequence[str], store: Step) -> tuple
     declared = StructType([field for field in StructType.fromDDL(SCHEMAS["query_log"]) if field.name != "seq"])
     reader = spark.read.schema(StructType([*declared, StructField("content", StringType())]))
     lines = reader.options(**JSON_READ_OPTIONS, columnNameOfCorruptRecord="content").json(list(paths))
-    lines = _in_file_order(lines, lines.columns, store).withColumn("sound", F.col("content").isNull())
+    lines = in_file_order(lines, lines.columns, store).withColumn("sound", F.col("content").isNull())
     rejected = lines.where(~F.col("sound")).withColumn("fault", F.lit("not a record of the declared schema"))
     line = F.col("line")
     records = lines.withColumn("seq", line) if rejected.isEmpty() else _numbered(_blocked(lines, line), store)
@@ -168,9 +155,9 @@ def _refuse(rejected: DataFrame) -> None:
         raise ValueError(f"{line.fault} in {line.file.rpartition('/')[2]}: {line.content}")
 
 
-def _check_format(file_format: str) -> None:
-    if file_format not in TEXT_FORMATS:
-        raise ValueError(f"a text log's format must be one of {', '.join(TEXT_FORMATS)}, not {file_format!r}")
+def _check_format(file_format: str, known: Sequence[str] = TEXT_FORMATS) -> None:
+    if file_format not in known:
+        raise ValueError(f"a text log's format must be one of {', '.join(known)}, not {file_format!r}")
 
 
 def read_text_log(
@@ -187,8 +174,9 @@ def read_text_log(
     other records are numbered without them. Unreadable lines are kept as they came, and the readable ones of a broken
     record as ``text_lines`` spells them. TSV has no end mark, so a record that lost only its last lines is loaded.
     """
-    _check_format(file_format)
-    records, rejected = (_read_tsv if file_format == "tsv" else _read_jsonl)(spark, paths, store)
+    _check_format(file_format, READABLE_FORMATS)
+    read = {"jsonl": _read_jsonl, "tsv": _read_tsv, "clicks": read_click_log}[file_format]
+    records, rejected = read(spark, paths, store)
     (quarantine or _refuse)(rejected.select("file", "fault", "content"))
     return records
 
