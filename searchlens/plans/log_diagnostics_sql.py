@@ -158,11 +158,14 @@ BURIED_RESULTS = """
     QUALIFY row_number() OVER (PARTITION BY query_norm ORDER BY count(*) DESC, doc_id) = 1
         AND n_searches >= 10 AND avg_rank > 2"""
 
-REFORMULATION_PAIRS = f"""
+
+def reformulation_pairs(searches: str) -> str:
+    """The rewrites among scored searches that have a user and a time."""
+    return f"""
     WITH steps AS (
         SELECT *, lead({{'ts': ts, 'text': query_norm, 'counted': counted, 'clicked': clicked}})
                   OVER (PARTITION BY user_id ORDER BY ts, event_id) AS retry
-        FROM (SELECT DISTINCT * FROM {ATTRIBUTABLE})
+        FROM (SELECT DISTINCT * FROM {searches})
     )
     SELECT query_norm AS from_query, retry.text AS to_query, count(*) AS n_rewrites, count(DISTINCT user_id) AS n_users,
            avg(retry.clicked::INT) AS success_rate
@@ -170,6 +173,9 @@ REFORMULATION_PAIRS = f"""
     WHERE NOT clicked AND counted AND retry.counted AND retry.text <> query_norm AND retry.ts <= ts + INTERVAL 30 MINUTE
     GROUP BY ALL HAVING count(*) >= 2"""
 
+
+REFORMULATION_PAIRS = reformulation_pairs(ATTRIBUTABLE)
+
 SESSION_LENGTH_DISTRIBUTION = f"""
     SELECT n_queries, count(*) AS n_sessions, count(*) / sum(count(*)) OVER () AS share,
            avg(no_click_session) AS no_click_rate, avg(possible_reformulation) AS possible_reformulation_rate,

@@ -7,11 +7,13 @@ from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
 
 from searchlens.sources.files import Location
 from searchlens.sources.formats import JSON_READ_OPTIONS, write_table
+from searchlens.sources.lines import in_file_order
 from searchlens.sources.scratch import Workspace
 from searchlens.sources.tables import Folder
 
@@ -20,6 +22,8 @@ MAX_FILES_PER_BATCH = 1_000
 _BYTES_PER_PIECE = 8 * 2**20
 # By default Spark passes over a file that is dated a week before the newest, as one restored from an archive may be.
 _ANY_AGE = "36500d"
+# The column that tells a record from a text file where it stood.
+_ORIGIN = "origin"
 
 # Takes a batch's rows and its number.
 Store = Callable[[DataFrame, int], None]
@@ -59,6 +63,25 @@ def each_change(stream: DataFrame, out: Folder, name: str, store: Store) -> Data
     return each_batch(stream, out, name, store_once)
 
 
+def each_numbered_batch(records: DataFrame, out: Folder, name: str, store: Store) -> DataStreamWriter:
+    """``each_batch`` for ``arriving_records`` that need a ``seq``.
+
+    Records from text files get 1, 2, 3... by batch, file name and line. The last number of each batch is noted with the
+    stream's progress, so a batch that is handed over again gets the same numbers.
+    """
+    notes, fields = checkpoint_of(out, name) / "last_seq", records.drop("seq", _ORIGIN).columns
+
+    def store_numbered(batch: DataFrame, batch_id: int) -> None:
+        n_before = (notes / str(batch_id - 1)).read_json() if batch_id else 0
+        with Workspace(out.spark) as work:
+            lines = in_file_order(batch, fields, work.materialize, _ORIGIN)
+            if not (note := notes / str(batch_id)).exists():
+                note.create_json(n_before + lines.count())
+            store(lines.select((F.col("line") + n_before).alias("seq"), *fields), batch_id)
+
+    return each_batch(records, out, name, store_numbered if _ORIGIN in records.columns else store)
+
+
 def _watched(landing: Location, file_format: str, schema: StructType, **options: object) -> DataFrame:
     spark, options = landing.spark, {"recursiveFileLookup": True, "maxFileAge": _ANY_AGE, **options}
     n_files = len(spark.read.load(str(landing), file_format, schema, recursiveFileLookup=True).inputFiles())
@@ -93,4 +116,5 @@ def arriving_records(source: Folder, out: Folder, file_format: str = "parquet")
     if file_format != "jsonl":
         raise ValueError(f"a streamed log's format must be one of parquet, jsonl, not {file_format!r}")
     schema = source.table("query_log").schema
-    return _watched(source.location / "query_log.jsonl", "json", schema, **JSON_READ_OPTIONS, mode="FAILFAST")
+    records = _watched(source.location / "query_log.jsonl", "json", schema, **JSON_READ_OPTIONS, mode="FAILFAST")
+    return records.withColumn(_ORIGIN, F.struct("_metadata.file_path", "_metadata.file_block_start"))

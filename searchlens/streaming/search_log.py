@@ -14,7 +14,8 @@ from searchlens.sources.formats import JSON_WRITE_OPTIONS
 from searchlens.sources.schemas import SCHEMAS
 from searchlens.sources.tables import BY_ID_BLOCK, Folder, by_hash, by_week
 from searchlens.streaming.corrections import feature_changes
-from searchlens.streaming.feeds import Feed, arriving, arriving_records, each_batch, each_change
+from searchlens.streaming.feeds import Feed, arriving, arriving_records, each_change, each_numbered_batch
+from searchlens.streaming.rewrites import RewriteStore
 from searchlens.streaming.session_store import SessionStore, searches_and_changes, taken_apart
 from searchlens.streaming.sinks import TableSink
 
@@ -53,14 +54,19 @@ def log_ingest_feed(records: DataFrame, out: Folder) -> Feed:
         digests.append(new_records.select("digest", day.alias("day")), batch_id)
         clicked.append(ingest.click_rows(new_records), batch_id)
 
-    writer = each_batch(records, out, "log_ingest", store)
+    writer = each_numbered_batch(records, out, "log_ingest", store)
     return Feed(writer, lambda: clicks.with_click_counts(searches.read(), clicked.read()))
 
 
-def stream_log_ingest(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Load arriving ``query_log`` files without their redelivered records; return the searches with click counts."""
+def stream_log_ingest(
+    spark: SparkSession, source_dir: str, output_dir: str | None = None, file_format: str = "parquet"
+) -> DataFrame:
+    """Load arriving ``query_log`` files without their redelivered records; return the searches with click counts.
+
+    A search's id is its record's ``seq``, or, in JSON Lines, the number of its line among all that have arrived.
+    """
     out = Folder(spark, output_dir)
-    return log_ingest_feed(arriving(Folder(spark, source_dir), "query_log", out), out).catch_up()
+    return log_ingest_feed(arriving_records(Folder(spark, source_dir), out, file_format), out).catch_up()
 
 
 def daily_query_kpis_feed(records: DataFrame, out: Folder) -> Feed:
@@ -137,6 +143,33 @@ def stream_daily_report(
     return daily_report_feed(records, out, gap_minutes).catch_up()
 
 
+def rewrites_feed(records: DataFrame, out: Folder, gap_minutes: int = GAP_MINUTES, min_rewrites: int = 2) -> Feed:
+    """Keep the table ``query_rewrites``. A late record that falls between two searches undoes their rewrite."""
+    rewrites = RewriteStore(out, gap_minutes)
+
+    def store(batch: DataFrame, batch_id: int) -> None:
+        rewrites.add(clicks.scored_records(batch), batch_id)
+
+    return Feed(each_numbered_batch(records, out, rewrites.table.name, store), lambda: rewrites.pairs(min_rewrites))
+
+
+def stream_reformulation_pairs(
+    spark: SparkSession,
+    source_dir: str,
+    output_dir: str | None = None,
+    gap_minutes: int = GAP_MINUTES,
+    min_rewrites: int = 2,
+    file_format: str = "parquet",
+) -> DataFrame:
+    """Follow what users type after a search without a click, and how often it works, as ``query_log`` files arrive.
+
+    In whatever order they come, the result is ``reformulation_pairs`` of all records so far.
+    """
+    out = Folder(spark, output_dir)
+    records = arriving_records(Folder(spark, source_dir), out, file_format)
+    return rewrites_feed(records, out, gap_minutes, min_rewrites).catch_up()
+
+
 def click_features_feed(searches: DataFrame, clicked: DataFrame, out: Folder) -> Feed:
     """Keep ``query_click_features`` current, whichever of a search and its clicks comes first.
 

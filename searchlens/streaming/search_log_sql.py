@@ -1,5 +1,6 @@
 """What the jobs of ``search_log`` return once everything has arrived, in DuckDB SQL."""
 
+from searchlens.plans.log_diagnostics_sql import reformulation_pairs
 from searchlens.plans.log_loading_sql import MERGE_CLICK_BACKFILL, SCORED_RECORDS
 from searchlens.plans.log_reports_sql import (
     CLICK_FEATURES,
@@ -25,6 +26,8 @@ STREAM_SESSIONS = f"SELECT * EXCLUDE (session_no) FROM ({sessions(_DATED_RECORDS
 
 STREAM_DAILY_REPORT = daily_report(_DATED_RECORDS)
 
+STREAM_REFORMULATION_PAIRS = reformulation_pairs(f"(SELECT * FROM {_DATED_RECORDS} WHERE user_id IS NOT NULL)")
+
 STREAM_CLICK_FEATURES = CLICK_FEATURES
 
 _CORRECTED = scored(clicks=f"({MERGE_CLICK_BACKFILL})")

@@ -40,6 +40,7 @@ STREAMS = [
     (search_log.stream_daily_query_kpis, ["query_log"], search_log_sql.STREAM_DAILY_QUERY_KPIS, "daily_query_kpis"),
     (search_log.stream_sessions, ["query_log"], search_log_sql.STREAM_SESSIONS, "user_sessions"),
     (search_log.stream_daily_report, ["query_log"], search_log_sql.STREAM_DAILY_REPORT, "daily_report"),
+    (search_log.stream_reformulation_pairs, ["query_log"], search_log_sql.STREAM_REFORMULATION_PAIRS, "query_rewrites"),
     (
         search_log.stream_click_features,
         ["search_events", "click_events"],
