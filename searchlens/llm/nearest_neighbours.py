@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from searchlens.llm.batches import file_system
 from searchlens.llm.vantage_tree import LEAF_SIZE, Search, VantageTree
-from searchlens.operators.joins import lookup, stack
+from searchlens.operators.joins import broadcast_if_small, lookup, stack
 from searchlens.operators.skew import spread
 from searchlens.operators.windows import top_per_group
 from searchlens.sources.formats import no_rows
@@ -35,6 +35,8 @@ BLOCK_BYTES = 16 * 2**20
 _FIRST_SHARDS = 16
 _MIN_SHARD_VECTORS = 512
 _PASS_GROWTH = 16
+# Updates may fill shards to this multiple of their size before all vectors are dealt anew.
+_OVERFILL = 2
 _QUERIES_AT_ONCE = 4_096
 _CELL = ["dim", "shard", "block"]
 _HITS = "query_id BIGINT, vec_id BIGINT, score DOUBLE"
@@ -50,36 +52,97 @@ def usable_vectors(rows: DataFrame) -> DataFrame:
     return vectors.groupBy("vec_id").agg(F.min("embedding").alias("embedding")).withColumn("dim", F.size("embedding"))
 
 
-def _n_parts(part_bytes: int) -> Column:
+def _n_parts(n_vectors: Column, part_bytes: int) -> Column:
     """Into how many parts the vectors of one ``dim`` must be dealt, counted in double precision."""
-    return F.ceil(F.count("*") * 8 * (F.col("dim") + 2) / part_bytes)
+    return F.ceil(n_vectors * 8 * (F.col("dim") + 2) / part_bytes)
+
+
+def _n_shards(n_vectors: Column, shard_bytes: int) -> Column:
+    for_speed = F.least(F.ceil(n_vectors / _MIN_SHARD_VECTORS), F.lit(_FIRST_SHARDS))
+    return F.greatest(_n_parts(n_vectors, shard_bytes), for_speed)
+
+
+def _part_of_id(part: str) -> Column:
+    return F.pmod(F.xxhash64("vec_id"), f"n_{part}s").alias(part)
 
 
 def _dealt(vectors: DataFrame, counts: DataFrame, part: str) -> DataFrame:
-    return lookup(vectors, counts, "dim", "inner").withColumn(part, F.pmod(F.xxhash64("vec_id"), f"n_{part}s"))
+    return lookup(vectors, counts, "dim", "inner").withColumn(part, _part_of_id(part))
 
 
 def _matrix(vectors: pa.Array) -> np.ndarray:
     return vectors.flatten().to_numpy().reshape(len(vectors), -1)
 
 
-def build_index(rows: DataFrame, shard_bytes: int = SHARD_BYTES, leaf_size: int = LEAF_SIZE) -> DataFrame:
-    """Index all ``usable_vectors`` among rows of (vec_id, embedding), as stored rows of (dim, shard, n_vectors, tree).
-
-    Nothing is fitted or sampled. Copies of a vector within a shard are one point with several ids.
-    """
+def _trees(vectors: DataFrame, counts: DataFrame, leaf_size: int) -> DataFrame:
+    """Deal vectors to the ``n_shards`` of their ``dim``. Trees hold them in single precision if that loses nothing."""
+    key = ["dim", "shard", "n_shards"]
 
     def build(shard: pa.Table) -> pa.Table:
-        tree = VantageTree.build(shard["vec_id"].to_numpy(), _matrix(shard["embedding"].combine_chunks()), leaf_size)
-        key = {name: shard[name][:1] for name in ("dim", "shard")}
-        return pa.table({**key, "n_vectors": [len(shard)], "tree": [tree.to_bytes()]})
+        points = _matrix(shard["embedding"].combine_chunks())
+        with np.errstate(over="ignore"):
+            narrow = points.astype(np.float32, copy=False)
+        tree = VantageTree.build(shard["vec_id"].to_numpy(), narrow if (narrow == points).all() else points, leaf_size)
+        place = {name: shard[name][:1] for name in key}
+        return pa.table({**place, "n_vectors": [len(shard)], "tree": [tree.to_bytes()]})
+
+    shards = spread(_dealt(vectors, counts, "shard"), "dim", "shard").groupBy(*key)
+    return shards.applyInArrow(build, "dim INT, shard BIGINT, n_shards BIGINT, n_vectors BIGINT, tree BINARY")
+
 
+def build_index(rows: DataFrame, shard_bytes: int = SHARD_BYTES, leaf_size: int = LEAF_SIZE) -> DataFrame:
+    """Index all ``usable_vectors`` among rows of (vec_id, embedding), as a stored row for each shard that has any.
+
+    Its columns are ``dim, shard, n_shards, n_vectors, tree``. Nothing is fitted or sampled. Copies of a vector within a
+    shard are one point with several ids.
+    """
     with Workspace(rows.sparkSession) as work:
         vectors = work.materialize(usable_vectors(rows))
-        for_speed = F.least(F.ceil(F.count("*") / _MIN_SHARD_VECTORS), F.lit(_FIRST_SHARDS))
-        counts = vectors.groupBy("dim").agg(F.greatest(_n_parts(shard_bytes), for_speed).alias("n_shards"))
-        shards = spread(_dealt(vectors, work.materialize(counts), "shard"), "dim", "shard").groupBy("dim", "shard")
-        return materialize(shards.applyInArrow(build, "dim INT, shard BIGINT, n_vectors BIGINT, tree BINARY"))
+        counts = vectors.groupBy("dim").agg(_n_shards(F.count("*"), shard_bytes).alias("n_shards"))
+        return materialize(_trees(vectors, work.materialize(counts), leaf_size))
+
+
+def indexed_vectors(index: DataFrame) -> DataFrame:
+    """The rows of (vec_id, embedding, dim) that an index holds, exactly, in double precision."""
+
+    def unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for stored in (stored for batch in batches for stored in batch["tree"]):
+            tree = VantageTree.from_bytes(stored.as_py())
+            vectors = np.repeat(tree.points, np.diff(tree.id_offsets), axis=0).astype(np.float64)
+            lists = pa.ListArray.from_arrays(np.arange(len(vectors) + 1) * vectors.shape[1], vectors.ravel())
+            yield pa.record_batch({"vec_id": tree.ids, "embedding": lists})
+
+    vectors = index.select("tree").mapInArrow(unpack, "vec_id BIGINT, embedding ARRAY<DOUBLE>")
+    return vectors.withColumn("dim", F.size("embedding"))
+
+
+def update_index(
+    index: DataFrame, changes: DataFrame, shard_bytes: int = SHARD_BYTES, leaf_size: int = LEAF_SIZE
+) -> DataFrame:
+    """A stored index after rows of (vec_id, embedding) have added or replaced vectors, stored like a new one.
+
+    An id without any of the ``usable_vectors``, such as one with a null, is removed if it is there. Only the trees to
+    which a changed id is dealt are built again. Once a dimension has outgrown its shards twofold, all its vectors are
+    dealt anew, so trees stay bounded. Applying the same changes again alters no vector. Null ids and other columns are
+    ignored, repeated rows count once, and either table may be empty.
+    """
+    with Workspace(index.sparkSession) as work:
+        ids = work.materialize(changes.select(F.col("vec_id").cast("long")).dropna().distinct())
+        added = work.materialize(usable_vectors(changes))
+        sizes = stack([index.drop("tree"), added.select("dim", F.lit(1).alias("n_vectors"))]).groupBy("dim")
+        present, needed = F.max("n_shards"), _n_shards(F.sum("n_vectors"), shard_bytes)
+        counts = sizes.agg(F.when(needed <= _OVERFILL * present, present).otherwise(needed).alias("n_shards"))
+        counts = work.materialize(counts)
+
+        # An index of N shards has fewer than sqrt(2N) different numbers of them.
+        deals = F.lit([row[0] for row in index.select("n_shards").distinct().collect()]).cast("array<long>")
+        touched = ids.withColumn("n_shards", F.explode(deals)).select("n_shards", _part_of_id("shard")).distinct()
+        intact = index.join(counts, counts.columns, "left_semi").join(touched, touched.columns, "left_anti")
+        intact = broadcast_if_small(work.materialize(intact.select("dim", "shard")))
+
+        staying = indexed_vectors(index.join(intact, intact.columns, "left_anti")).join(ids, "vec_id", "left_anti")
+        rebuilt = _trees(stack([staying, added]), counts, leaf_size)
+        return materialize(stack([rebuilt, index.join(intact, intact.columns, "left_semi")]))
 
 
 def _with_floors(queries: DataFrame, found: DataFrame, k: int) -> DataFrame:
@@ -143,7 +206,7 @@ def search_index(
     spark = index.sparkSession
     with Workspace(spark) as work:
         queries = work.materialize(usable_vectors(queries))
-        grid = queries.groupBy("dim").agg(_n_parts(block_bytes).alias("n_blocks"))
+        grid = queries.groupBy("dim").agg(_n_parts(F.count("*"), block_bytes).alias("n_blocks"))
         grid = work.materialize(grid.join(index.groupBy("dim").agg((F.max("shard") + 1).alias("n_shards")), "dim"))
         shards = lookup(index.select("dim", "shard"), grid, "dim", "inner")
         tree_of = _filed(index.select("dim", "shard", "tree"), "shard", work)

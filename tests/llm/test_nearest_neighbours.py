@@ -3,7 +3,7 @@ import pytest
 
 from searchlens.llm import nearest_neighbours, queries, queries_sql, vantage_tree
 from searchlens.llm.corpus import SCHEMAS
-from searchlens.llm.nearest_neighbours import RELAXATION, build_index, search_index
+from searchlens.llm.nearest_neighbours import RELAXATION, build_index, indexed_vectors, search_index, update_index
 from searchlens.llm.vantage_tree import Search, VantageTree
 from tests.support import assert_matches_sql, assert_same_rows, frame, rows_of, sql_rows
 
@@ -116,3 +116,33 @@ def test_the_job_is_exact_at_factor_one_and_recalls_nine_tenths_by_default(spark
     assert len(found) == len(exact) and len(found & exact) >= 0.9 * len(exact)
     measured = queries.neighbour_recall(spark, sample_dir, relaxations=[RELAXATION])
     assert_same_rows(measured, [(RELAXATION, len(exact), len(found & exact), len(found & exact) / len(exact))])
+
+
+def test_an_updated_index_is_the_one_built_afresh_and_untouched_trees_are_not_rebuilt(spark):
+    vectors = dict(enumerate(SHAPES["a third copies"][:400].tolist()))
+    index = build_index(frame(spark, VECTORS, vectors.items()), shard_bytes=4_000, leaf_size=4)
+    changes = [(3, None), (4, [0.0] * 24), (5, vectors[7]), (400, vectors[8]), (400, vectors[8]), (999, None)]
+    changed = frame(spark, VECTORS, [*changes, (None, vectors[1])]).selectExpr("*", "'x' AS shard", "'x' AS dim")
+    vectors = {n: vector for n, vector in (vectors | dict(changes)).items() if vector and any(vector)}
+
+    afresh = build_index(frame(spark, VECTORS, vectors.items()), shard_bytes=4_000, leaf_size=4)
+    assert_same_rows(update_index(index, changed, shard_bytes=4_000, leaf_size=4), afresh)
+    with_other_leaves = update_index(index, changed, shard_bytes=4_000, leaf_size=2)
+    assert 0 < with_other_leaves.exceptAll(index).count() <= 5 < index.count()
+
+
+def test_a_growing_index_gets_more_shards_and_still_gives_the_exact_lists(spark):
+    vectors = SHAPES["even"][:500]
+    rows = frame(spark, VECTORS, list(enumerate(vectors.tolist())))
+    small = update_index(build_index(rows.limit(0)), rows.where("vec_id < 30"), shard_bytes=10_000)
+    grown = update_index(small, rows.where("vec_id >= 20"), shard_bytes=10_000)
+    assert small.count() == 1 and max(row.n_vectors for row in grown.collect()) < 100
+    found = search_index(grown, rows.where("vec_id % 20 = 0"), k=5, relaxation=1)
+    assert_same_rows(found, brute_force(vectors, range(0, 500, 20), 5))
+
+
+def test_an_update_keeps_double_precision_and_moves_an_id_between_dimensions(spark):
+    index = build_index(frame(spark, "vec_id BIGINT, embedding ARRAY<DOUBLE>", [(1, [0.1, 1e200]), (2, [1.0, 2.0])]))
+    moved = update_index(index, frame(spark, VECTORS, [(2, [1.0, 2.0, 3.0])]))
+    unchanged = update_index(moved, frame(spark, VECTORS, []))
+    assert sorted(rows_of(indexed_vectors(unchanged))) == [(1, [0.1, 1e200], 2), (2, [1.0, 2.0, 3.0], 3)]
