@@ -37,6 +37,16 @@ def record_batch(columns: Columns, schema: pa.Schema) -> pa.RecordBatch:
     return pa.RecordBatch.from_arrays(arrays, schema=schema)
 
 
+def batched(function: Callable, result_type: str) -> Callable[..., Column]:
+    """A function of one row's values as a Spark function on Arrow batches of them."""
+    kind = arrow_schema(f"result {result_type}").types[0]
+
+    def apply(*columns: pa.Array) -> pa.Array:
+        return pa.array(map(function, *(column.to_pylist() for column in columns)), kind)
+
+    return F.arrow_udf(apply, result_type).asNondeterministic()
+
+
 def file_system(uri: str) -> tuple[FileSystem, str]:
     """How a task reaches what Spark knows by this qualified URI."""
     return FileSystem.from_uri(re.sub(r"^s3[an]:", "s3:", uri))

@@ -9,7 +9,7 @@ multiplied up a tree, and the states in which the best path enters and leaves ea
 from __future__ import annotations
 
 import hashlib
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 from itertools import groupby
 from operator import itemgetter
 from typing import NamedTuple
@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from searchlens.llm import turn_edits
-from searchlens.llm.batches import arrow_schema, clean_text
+from searchlens.llm.batches import batched, clean_text
 from searchlens.llm.turn_edits import END, OTHER_ROLE, ROLE_INITIALS, START, UNUSABLE, EditCosts, Editor
 from searchlens.operators.joins import broadcast_if_small, lookup, salted_lookup, stack
 from searchlens.operators.windows import running_sums
@@ -36,24 +36,17 @@ _TRANSITION = "ARRAY<ARRAY<ARRAY<BIGINT>>>"
 _EDITS = "STRUCT<cost: BIGINT, audit: STRING, steps: ARRAY<STRUCT<edit: STRING, place: INT, role: STRING>>>"
 
 
-def _batched(function: Callable, result_type: str) -> Callable[..., Column]:
-    """A function of one segment or tree node as a Spark function on Arrow batches of them."""
-    kind = arrow_schema(f"result {result_type}").types[0]
-
-    def apply(*columns: pa.Array) -> pa.Array:
-        return pa.array(map(function, *(column.to_pylist() for column in columns)), kind)
-
-    return F.arrow_udf(apply, result_type).asNondeterministic()
+def _first_fault(text: Column, is_repeat: Column) -> Column:
+    return (
+        F.when(~text.rlike(r"[^\x20\x09-\x0D]"), "blank")
+        .when(is_repeat, "duplicate")
+        .when(~text.rlike(r"[.!?][\x20\x09-\x0D]*+\z"), "truncated")
+    )
 
 
 def _segments(rows: DataFrame) -> DataFrame:
     """Gather rows that know their ``segment``, and whether each ``is_repeat`` and ``is_last`` in its conversation."""
-    text, fault = F.col("text"), F.col("fault")
-    first_fault = (
-        F.when(~text.rlike(r"[^\x20\x09-\x0D]"), "blank")
-        .when(F.col("is_repeat"), "duplicate")
-        .when(~text.rlike(r"[.!?][\x20\x09-\x0D]*+\z"), "truncated")
-    )
+    first_fault, fault = _first_fault(F.col("text"), F.col("is_repeat")), F.col("fault")
     letter = F.substring("role", 1, 1)
     initial = F.when(letter.isin(*ROLE_INITIALS), letter).otherwise(OTHER_ROLE)
     symbol = F.when(fault.isNull(), initial).when(fault == "truncated", F.upper(initial)).otherwise(UNUSABLE)
@@ -72,7 +65,7 @@ def _with_edits(segments: DataFrame, editor: Editor, first_state: Column, last_s
         cost, audit = editor.edit(symbols, first, last)
         return cost, audit, list(turn_edits.resulting_turns(symbols, audit, first))
 
-    return segments.withColumn("edits", _batched(edits, _EDITS)("symbols", first_state, last_state))
+    return segments.withColumn("edits", batched(edits, _EDITS)("symbols", first_state, last_state))
 
 
 def _repair_short(rows: DataFrame, editor: Editor) -> DataFrame:
@@ -89,10 +82,10 @@ def _boundary_states(nodes: DataFrame, work: Workspace) -> DataFrame:
         return nodes.select(*_SEGMENT, F.lit(START).alias("first"), F.lit(START).alias("last"))
     parents = nodes.groupBy("conv_id", F.floor(F.col("segment") / _SEGMENTS_PER_NODE).alias("segment"))
     parents = parents.agg(F.sort_array(F.collect_list(F.struct("segment", "transition"))).alias("children"))
-    product = _batched(turn_edits.chain, _TRANSITION)("children.transition")
+    product = batched(turn_edits.chain, _TRANSITION)("children.transition")
     parents = work.materialize(parents.withColumn("transition", product))
 
-    path = _batched(lambda *problem: turn_edits.cheapest_path(*problem)[1], "ARRAY<INT>")
+    path = batched(lambda *problem: turn_edits.cheapest_path(*problem)[1], "ARRAY<INT>")
     bounded = lookup(parents, _boundary_states(parents, work), _SEGMENT)
     solved = bounded.withColumn("states", path("children.transition", "first", "last"))
     children = solved.select("conv_id", "states", F.posexplode("children.segment").alias("place", "segment"))
@@ -114,7 +107,7 @@ def _repair_long(rows: DataFrame, editor: Editor, segment_bytes: int) -> DataFra
         }
         segments = work.materialize(_segments(salted_lookup(rows, repeated, ["conv_id", "saying"]).withColumns(flags)))
 
-        transition = _batched(editor.transition, _TRANSITION)("symbols").alias("transition")
+        transition = batched(editor.transition, _TRANSITION)("symbols").alias("transition")
         states = _boundary_states(work.materialize(segments.select(*_SEGMENT, transition)), work)
         bounded = lookup(segments.select(*_SEGMENT, "symbols"), states, _SEGMENT)
         edited = _with_edits(bounded, editor, F.col("first"), F.col("last"))
@@ -208,6 +201,21 @@ class Repair(NamedTuple):
         )
         return placed.select("conv_id", (F.col("n_before") + F.col("place")).cast("long").alias("turn"), "row.*")
 
+    def changes(self) -> DataFrame:
+        """The given rows that were deleted or got another role: ``conv_id, turn, role, text, edit`` and ``fault``.
+
+        ``edit`` is D or R. The fault is one of ``FAULTS``, or null for a sound turn that was only out of place.
+        """
+        edits = F.regexp_extract_all("edits.audit", F.lit("[^I]"), 0).alias("edit")
+        fates = stack(
+            segments.select("conv_id", F.inline(F.arrays_zip("rows", edits)))
+            for segments in self
+            if segments is not None
+        )
+        fault = _first_fault(F.col("text"), F.col("is_repeat")).alias("fault")
+        changed = fates.where(F.col("edit") != "K").select("conv_id", "rows.*", "edit")
+        return changed.select("conv_id", *_IN_ORDER, "edit", fault)
+
     def report(self, with_digest: bool = False) -> DataFrame:
         """One row per conversation: what was wrong with it, and the ``cost`` and ``audit`` of its repair.
 

@@ -20,7 +20,7 @@ from searchlens.llm.near_duplicates import near_duplicate_groups
 from searchlens.llm.nearest_neighbours import RELAXATION, build_index, recall, search_index
 from searchlens.llm.quality_classifier import classify, train_subword_classifier
 from searchlens.llm.repetition import apply_repetition_rule
-from searchlens.llm.spelling_variants import MIN_LENGTH, group_variants, word_occurrences
+from searchlens.llm.spelling_variants import MIN_LENGTH, group_variants, respell, word_occurrences
 from searchlens.operators.joins import stack
 from searchlens.sources.scratch import scratch_folder
 
@@ -129,11 +129,23 @@ def conversation_faults(spark: SparkSession, source_dir: str) -> DataFrame:
     return repair_conversations(read_table(spark, source_dir, "conversations")).report()
 
 
+def changed_turns(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The turns that repairing ``conversations`` deletes or gives another role, each with its text and its fault."""
+    return repair_conversations(read_table(spark, source_dir, "conversations")).changes()
+
+
 def spelling_variants(spark: SparkSession, source_dir: str, min_length: int = MIN_LENGTH) -> DataFrame:
     """Each recurring long word of the documents, with the far more frequent spelling one edit away, if there is one."""
     return group_variants(word_occurrences(read_table(spark, source_dir, "documents"), min_length), min_length)
 
 
+def respelt_documents(spark: SparkSession, source_dir: str, min_length: int = MIN_LENGTH) -> DataFrame:
+    """The documents with the usual spelling in place of each of their ``spelling_variants``."""
+    groups = spelling_variants(spark, source_dir, min_length)
+    respelt = respell(read_table(spark, source_dir, "documents"), groups, min_length)
+    return respelt.withColumn("n_chars", F.when(F.col("n_respelt") > 0, F.length("text")).otherwise(F.col("n_chars")))
+
+
 def _vectors_and_queries(spark: SparkSession, source_dir: str, query_every: int) -> tuple[DataFrame, DataFrame]:
     vectors = read_table(spark, source_dir, "embeddings")
     return vectors, vectors.where(F.col("vec_id") % query_every == 0)

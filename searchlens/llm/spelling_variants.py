@@ -10,14 +10,18 @@ leaves of them, so those remainders are cut and matched in the same way, until e
 
 from __future__ import annotations
 
+import json
+import re
+import uuid
 from string import ascii_lowercase, ascii_uppercase
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from searchlens.llm.batches import clean_text
+from searchlens.llm.batches import batched, clean_text
+from searchlens.llm.corpus import ROW_KEY, join_by_row_key, keyed_texts
 from searchlens.operators.graph import follow_pointers
-from searchlens.operators.joins import lookup, stack
+from searchlens.operators.joins import broadcast_if_small, lookup, stack
 from searchlens.operators.skew import Step
 from searchlens.sources.scratch import Workspace, materialize
 
@@ -28,6 +32,7 @@ BUCKET_WORDS = 32
 
 # Spark's edit distance takes quadratic time even with a threshold, so longer words are verified in another way.
 _SHORT_WORD = 128
+_TO_LOWER, _TO_UPPER = str.maketrans(ascii_uppercase, ascii_lowercase), str.maketrans(ascii_lowercase, ascii_uppercase)
 
 
 def word_occurrences(docs: DataFrame, min_length: int = MIN_LENGTH, letters: str = LETTERS) -> DataFrame:
@@ -133,3 +138,43 @@ def group_variants(
         rooted = words.join(follow_pointers(variants, "word", "root", work.materialize), "word", "left")
         root = F.coalesce("root", "word").alias("root")
         return materialize(rooted.select("word", "form", root, "n", "n_near", "form_n"))
+
+
+def _in_case_of(written: str, root: str) -> str:
+    if written.isupper():
+        return root.translate(_TO_UPPER)
+    return root[0].translate(_TO_UPPER) + root[1:] if written[0].isupper() else root
+
+
+def respell(docs: DataFrame, groups: DataFrame, min_length: int = MIN_LENGTH, letters: str = LETTERS) -> DataFrame:
+    """Put the ``root`` of ``group_variants`` in place of each variant in the texts, and count them as ``n_respelt``.
+
+    A variant in capitals, or with a capital first, passes that on for A to Z. All else in a text stays, except that a
+    changed text gets U+FFFD for bytes that are not UTF-8. Each text meets only its own variants, so ``groups`` may have
+    any size, and so may a text.
+
+    Null and empty texts stay as they are, repeated rows all stay, and ids may be null or shared. Other columns are
+    kept, an earlier ``n_respelt`` is replaced, and an empty table gives no rows.
+    """
+    words = re.compile(f"[{letters}]{{{max(min_length, 1)},}}")
+
+    def rewrite(text: str | None, listed: str | None) -> tuple[str | None, int]:
+        if listed is None:
+            return None, 0
+        roots, pieces, end = json.loads(listed), [], 0
+        for match in words.finditer(text):
+            if root := roots.get(match[0].translate(_TO_LOWER)):
+                pieces.append(text[end : match.start()] + _in_case_of(match[0], root))
+                end = match.end()
+        return "".join([*pieces, text[end:]]), len(pieces)
+
+    with Workspace(docs.sparkSession) as work:
+        variants = work.materialize(groups.where(F.col("word") != F.col("root")).select("word", "root"))
+        keyed = keyed_texts(docs).select(F.struct(*ROW_KEY).alias("doc_id"), "text")
+        found = word_occurrences(keyed, min_length, letters).select("doc_id.*", "word")
+        found = lookup(found, broadcast_if_small(variants), "word", "inner").groupBy(*ROW_KEY)
+        own, roots = f"roots_{uuid.uuid4().hex}", F.map_from_entries(F.collect_set(F.struct("word", "root")))
+        marked = join_by_row_key(docs, materialize(found.agg(F.to_json(roots).alias(own))), "left")
+    to_change, result = F.when(F.col(own).isNotNull(), clean_text("text")), F.col(own)
+    rewritten = marked.withColumn(own, batched(rewrite, "STRUCT<text: STRING, n: BIGINT>")(to_change, own))
+    return rewritten.withColumns({"text": F.coalesce(result.text, "text"), "n_respelt": result.n}).drop(own)

@@ -4,6 +4,6 @@ from tests.support import table_rows
 
 
 def test_the_corpus_jobs_run_from_the_command_line(spark, sample_dir, out):
-    assert len(cli.all_jobs([queries])) == 15
+    assert len(cli.all_jobs([queries])) == 17
     cli.run(spark, cli.build_parser([queries]).parse_args(["repetition_verdicts", sample_dir, out]))
     assert len(table_rows(out, "repetition_verdicts")) == len(table_rows(sample_dir, "documents"))

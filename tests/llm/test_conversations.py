@@ -116,3 +116,31 @@ def test_the_jobs_equal_the_plain_repair(spark, sample_dir):
     report, turns = repair_table(table_rows(sample_dir, "conversations"))
     assert_same_rows(queries.conversation_faults(spark, sample_dir), [row[:-1] for row in report])
     assert_same_rows(queries.repaired_conversations(spark, sample_dir), turns)
+
+
+@pytest.mark.parametrize("segment_bytes", [200, 2**20])
+def test_the_changes_name_each_deleted_or_reroled_turn_and_its_fault(spark, segment_bytes):
+    # Any two of the three sound turns could stay at a cost of 9, and the audit DDDKDR is the first in the alphabet.
+    turns = [
+        ("user", "Hello.", ("D", None)),
+        ("user", "Hello.", ("D", "duplicate")),
+        ("assistant", None, ("D", "blank")),
+        ("user", "Welcome.", None),
+        ("user", "What is", ("D", "truncated")),
+        ("user", "Anyone there?", ("R", None)),
+    ]
+    rows = [(1, turn, role, text) for turn, (role, text, _) in enumerate(turns)]
+    rows += [(2, 0, "user", "Fine?"), (2, 1, "assistant", "Fine."), (None, None, "tool", "Done.")]
+    table = frame(spark, "conv_id BIGINT, turn BIGINT, role STRING, text STRING", rows)
+    expected = [(1, turn, role, text or "", *change) for turn, (role, text, change) in enumerate(turns) if change]
+    changes = repair_conversations(table.selectExpr("*", "1 AS edit"), segment_bytes=segment_bytes).changes()
+    assert_same_rows(changes, [*expected, (None, None, "tool", "Done.", "D", None)])
+    assert repair_conversations(table.limit(0)).changes().collect() == []
+
+
+def test_inserted_turns_do_not_shift_the_changes(spark):
+    rows = [(1, 0, "assistant", "Yes."), (1, 1, "assistant", "No."), (1, 2, "user", " ")]
+    table = frame(spark, "conv_id BIGINT, turn BIGINT, role STRING, text STRING", rows)
+    repair = repair_conversations(table, EditCosts(rerole=9, delete=9, insert=1))
+    assert repair.report().first().audit == "IKIKD"
+    assert_same_rows(repair.changes(), [(1, 2, "user", " ", "D", "blank")])

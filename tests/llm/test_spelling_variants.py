@@ -7,7 +7,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from searchlens.llm import queries, queries_sql
-from searchlens.llm.spelling_variants import group_variants, near_words, word_occurrences
+from searchlens.llm.spelling_variants import group_variants, near_words, respell, word_occurrences
+from searchlens.operators import joins
 from searchlens.operators.joins import stack
 from searchlens.sources.scratch import materialize
 from tests.llm.texts import DOCS
@@ -98,3 +99,31 @@ def test_an_empty_table_has_no_words_and_forms_must_be_more_frequent(spark):
 
 def test_the_job_matches_its_sql(spark, sample_dir):
     assert_matches_sql(queries.spelling_variants(spark, sample_dir), sample_dir, queries_sql.SPELLING_VARIANTS)
+
+
+@pytest.mark.parametrize("max_broadcast_bytes", [joins.MAX_BROADCAST_BYTES, -1])
+def test_respelling_changes_whole_variants_and_keeps_every_row(spark, hot_groups, monkeypatch, max_broadcast_bytes):
+    monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", max_broadcast_bytes)
+    roots = {"languge": "language", "language": "language", "éducaton": "éducation"}
+    groups = frame(spark, "word STRING, root STRING", roots.items())
+    cases = [
+        (1, "Languge,\tLANGUGE 😀 languge2 languges", "Language,\tLANGUAGE 😀 language2 languges", 3),
+        (1, "language ", "language ", 0),
+        (None, " éducaton\n", " éducation\n", 1),
+        *[(2, "languge " * 50_000, "language " * 50_000, 50_000)] * 2,
+        (3, None, None, 0),
+        (4, "", "", 0),
+    ]
+    docs = frame(spark, "doc_id BIGINT, text STRING", [case[:2] for case in cases])
+    docs = docs.withColumns({"n_respelt": F.lit("old"), "root": F.lit("mine")})
+    assert_same_rows(respell(docs, groups), [(doc_id, text, n, "mine") for doc_id, _, text, n in cases])
+    assert respell(docs.limit(0), groups).collect() == []
+
+
+def test_respelt_documents_lose_every_occurrence_of_a_variant(spark, tmp_path):
+    texts = ["Spelling " * 200, "speling " * 20 + "spelinq, spelinq."]
+    docs = frame(spark, "doc_id BIGINT, text STRING", list(enumerate(texts)))
+    docs.withColumn("n_chars", F.length("text").cast("long")).write.parquet(str(tmp_path / "documents.parquet"))
+    mended = "spelling " * 20 + "spelling, spelling."
+    respelt = queries.respelt_documents(spark, str(tmp_path)).select("text", "n_chars", "n_respelt")
+    assert_same_rows(respelt, [(texts[0], len(texts[0]), 0), (mended, len(mended), 22)])
