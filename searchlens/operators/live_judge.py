@@ -16,6 +16,7 @@ from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 from datetime import datetime, timezone
+from email.utils import mktime_tz, parsedate_tz
 from typing import Any, NamedTuple
 
 import pyarrow as pa
@@ -72,6 +73,11 @@ class CallLimits:
 
     The pause before a retry doubles each time, or is what the endpoint's Retry-After header asks for if that is more,
     up to ``max_pause`` seconds. A call that waits keeps its place in flight, so a struggling endpoint gets fewer calls.
+    Retry-After also holds back all other calls of the same lane.
+
+    ``chars_per_second`` bounds the prompt text that is sent, for endpoints with a quota on tokens; each lane may be one
+    prompt ahead of it. After ``max_lost_in_a_row`` prompts without an answer, a lane takes the endpoint to be down and
+    stops, so that an outage does not use up the attempts of every claim.
     """
 
     max_attempts: int = 1
@@ -79,9 +85,12 @@ class CallLimits:
     calls_per_second: float | None = 50.0
     retry_pause: float = 1.0
     max_pause: float = 60.0
+    chars_per_second: float | None = None
+    max_lost_in_a_row: int | None = None
 
     def __post_init__(self) -> None:
-        if min(self.max_attempts, self.max_in_flight) < 1 or (self.calls_per_second or 1) < 0 or self.retry_pause < 0:
+        optional = self.calls_per_second, self.chars_per_second, self.max_lost_in_a_row, self.retry_pause
+        if min(self.max_attempts, self.max_in_flight) < 1 or any((limit or 0) < 0 for limit in optional):
             raise ValueError(f"no call can be made within {self}")
 
     @property
@@ -89,19 +98,44 @@ class CallLimits:
         return math.ceil(self.max_in_flight / CALLS_PER_LANE)
 
 
+def _seconds_asked_for(retry_after: str) -> float:
+    """A Retry-After header holds seconds or an HTTP date. Anything else asks for no pause."""
+    if retry_after.isdecimal():
+        return float(retry_after)
+    date = parsedate_tz(retry_after)
+    return max(mktime_tz(date) - time.time(), 0.0) if date else 0.0
+
+
 class _Pace:
-    """A lane's share of the rate. The clock is cut into one tick per call, and the lanes own the ticks in turn."""
+    """A lane's share of the rates. The clock is cut into one tick per call, and the lanes own the ticks in turn."""
 
     def __init__(self, limits: CallLimits, lane: int):
         self._rate, self._n_lanes, self._lane = limits.calls_per_second, limits.n_lanes, lane
-        self._lock, self._last_tick = threading.Lock(), 0
-
-    def wait_for_turn(self) -> None:
+        self._seconds_per_char = limits.n_lanes / (limits.chars_per_second or math.inf)
+        self._queue, self._last_tick = threading.Lock(), 0
+        self._holding, self._held_until = threading.Lock(), 0.0
+
+    def hold(self, seconds: float) -> None:
+        """Let no call of this lane begin for so long, also none that is already waiting."""
+        with self._holding:
+            self._held_until = max(self._held_until, time.time() + seconds)
+
+    def wait_for_turn(self, n_chars: int) -> None:
+        with self._queue:
+            self._wait_for_tick()
+            while time.time() < self._held_until:
+                self.wait_out_hold()
+                self._wait_for_tick()
+            self.hold(n_chars * self._seconds_per_char)
+
+    def wait_out_hold(self) -> None:
+        time.sleep(max(self._held_until - time.time(), 0))
+
+    def _wait_for_tick(self) -> None:
         if self._rate:
-            with self._lock:
-                earliest = max(math.ceil(time.time() * self._rate), self._last_tick + 1)
-                tick = self._last_tick = earliest + (self._lane - earliest) % self._n_lanes
-            time.sleep(max(tick / self._rate - time.time(), 0))
+            earliest = max(math.ceil(time.time() * self._rate), self._last_tick + 1)
+            self._last_tick = earliest + (self._lane - earliest) % self._n_lanes
+            time.sleep(max(self._last_tick / self._rate - time.time(), 0))
 
 
 class _Receipts:
@@ -130,7 +164,9 @@ class _Lane:
 
     def __init__(self, endpoint: Endpoint, limits: CallLimits, receipts: str, stop_at_failure: bool):
         number = TaskContext.get().partitionId()
-        self._endpoint, self._limits, self._stop_at_failure = endpoint, limits, stop_at_failure
+        self._endpoint, self._limits = endpoint, limits
+        self._max_lost = 1 if stop_at_failure else limits.max_lost_in_a_row or math.inf
+        self._counting, self._n_lost = threading.Lock(), 0
         self._n_threads = len(range(number, limits.max_in_flight, limits.n_lanes))
         self._pace, self._receipts, self._stopped = _Pace(limits, number), _Receipts(receipts), threading.Event()
 
@@ -139,6 +175,9 @@ class _Lane:
             for batch in batches:
                 calls = [call for attempts in threads.map(self._settle, batch.to_pylist()) for call in attempts]
                 yield pa.RecordBatch.from_pylist(calls, _LOGGED_CALL)
+        # The next wave's lane knows nothing of this one.
+        if not self._stopped.is_set():
+            self._pace.wait_out_hold()
 
     def _settle(self, prompt: dict) -> list[dict]:
         if self._stopped.is_set():
@@ -148,8 +187,10 @@ class _Lane:
         except BaseException:
             self._stopped.set()
             raise
-        if self._stop_at_failure and calls[-1]["status"] != ANSWERED:
-            self._stopped.set()
+        with self._counting:
+            self._n_lost = 0 if calls[-1]["status"] == ANSWERED else self._n_lost + 1
+            if self._n_lost >= self._max_lost:
+                self._stopped.set()
         return calls
 
     def _attempts(self, prompt: dict) -> Iterator[dict]:
@@ -160,6 +201,7 @@ class _Lane:
             if (call := self._receipts.find(reply_id)) is None:
                 time.sleep(pause)
                 call, asked_for = self._call(prompt, reply_id, prompt["n_tried"] + number + 1)
+                self._pace.hold(min(asked_for, self._limits.max_pause))
                 self._receipts.save(call)
             yield call
             if call["status"] == ANSWERED:
@@ -169,7 +211,7 @@ class _Lane:
     def _call(self, prompt: dict, reply_id: int, attempt: int) -> tuple[dict, float]:
         """The row to log, and the seconds that the endpoint wants to be left alone."""
         claim, asked_for = {name: prompt[name] for name in CLAIM}, ""
-        self._pace.wait_for_turn()
+        self._pace.wait_for_turn(len(prompt["prompt"] or ""))
         try:
             status, response = self._endpoint(Call(*claim.values(), prompt["prompt"], attempt, prompt.get("context")))
         except Exception as error:
@@ -178,8 +220,7 @@ class _Lane:
             asked_for = str((getattr(error, "headers", None) or {}).get("Retry-After"))
         now = datetime.now(timezone.utc).replace(tzinfo=None) + prompt["zone_offset"]
         outcome = {"reply_id": reply_id, "attempt": attempt, "status": status, "response": response, "received_at": now}
-        pause = float(asked_for) if asked_for.isdecimal() else 0.0
-        return claim | outcome | {"prompt_digest": prompt["prompt_digest"]}, pause
+        return claim | outcome | {"prompt_digest": prompt["prompt_digest"]}, _seconds_asked_for(asked_for)
 
 
 @dataclass(frozen=True)

@@ -115,3 +115,6 @@ class CallLog:
             claims = claims.agg(F.max_by("response", "attempt").alias("error"), F.bool_or(is_answer()).alias("ok"))
             failed = claims.where(~F.col("ok")).first()
             raise JudgeCallFailed(f"claim {failed.query_id}: {failed.error}" if failed else "the judge skipped prompts")
+        if receipts and (n_lost := judge.limits.max_lost_in_a_row):
+            if not wave.join(self._spark.read.schema(LOGGED_CALLS).parquet(target), CLAIM, "left_anti").isEmpty():
+                raise JudgeCallFailed(f"the endpoint seems to be down: {n_lost} prompts in a row got no answer")

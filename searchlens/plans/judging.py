@@ -201,13 +201,14 @@ def live_model_judge(
     retry_pause: float = CallLimits.retry_pause,
     wave_size: int = WAVE_SIZE,
     send: Callable = urlopen,
+    chars_per_second: float | None = None,
 ) -> DataFrame:
     """As ``run_model_judge``, with the answers of a real model behind the text-generation endpoint at ``url``.
 
     Prompt "v1" asks for slots and "v3" also for a verdict and a quote. Any other version needs a ``template``. Each
     call is saved as it returns, so a restart repeats only those that were in flight.
     """
-    limits = CallLimits(max_attempts, max_in_flight, calls_per_second, retry_pause)
+    limits = CallLimits(max_attempts, max_in_flight, calls_per_second, retry_pause, chars_per_second=chars_per_second)
     judge = LiveJudge(generate_endpoint(url, send=send), limits)
     return run_model_judge(spark, source_dir, output_dir, model, prompt_v, text_chars, template, judge, wave_size)
 
@@ -249,6 +250,8 @@ def judge_with_retries(
     calls_per_second: float | None = CallLimits.calls_per_second,
     retry_pause: float = CallLimits.retry_pause,
     endpoint: Endpoint | None = None,
+    chars_per_second: float | None = None,
+    max_lost_in_a_row: int | None = None,
 ) -> DataFrame:
     """Judge every pool with several ``runs`` through an endpoint that fails at times; return the log of their calls.
 
@@ -256,13 +259,17 @@ def judge_with_retries(
     ``endpoint``, else to the one at ``url``; with neither, that log's outcomes are replayed without waiting. A claim is
     asked until it is answered, readably or not, but at most ``max_attempts`` times per run, across all restarts. One
     that stays unanswered gets no picks and stops no other. The output's own log starts empty.
+
+    With ``max_lost_in_a_row``, the job fails once that many prompts in a row stay unanswered in one task. The others
+    keep their attempts for the next start.
     """
     source = Folder(spark, source_dir)
     named = [run.rpartition("@")[::2] if "@" in run else (run, DEFAULT_PROMPT_VERSION) for run in runs]
     roster = stack(_tagged(one_row(spark), *run) for run in named) if named else source.read("judge_replies")
     roster = materialize(roster.select(*RUN).distinct())
     if endpoint or url:
-        limits = CallLimits(max_attempts, max_in_flight, calls_per_second, retry_pause)
+        safeguards = {"chars_per_second": chars_per_second, "max_lost_in_a_row": max_lost_in_a_row}
+        limits = CallLimits(max_attempts, max_in_flight, calls_per_second, retry_pause, **safeguards)
         judge = LiveJudge(endpoint or generate_endpoint(url), limits)
         templates = {run.prompt_v: template_for(run.prompt_v, template) for run in roster.toLocalIterator()}
     else:

@@ -5,6 +5,7 @@ import os
 import time
 import uuid
 from collections import Counter
+from email.utils import formatdate
 from itertools import pairwise
 from pathlib import Path
 from urllib.error import HTTPError
@@ -13,7 +14,7 @@ import pytest
 
 from searchlens.operators.live_judge import CallLimits, LiveJudge
 from searchlens.plans import judge_replies, judging
-from searchlens.plans.call_log import CallLog
+from searchlens.plans.call_log import CallLog, JudgeCallFailed
 from searchlens.sources.files import Location
 from searchlens.sources.tables import Folder
 from tests.support import assert_same_rows, report_rows, table_rows, write_tables
@@ -92,6 +93,43 @@ def test_pauses_double_and_follow_the_endpoints_wish_up_to_a_limit(spark, tmp_pa
     assert abs(spark.sql("SELECT localtimestamp()").first()[0] - calls[-1].received_at).total_seconds() < 120
 
 
+@pytest.mark.parametrize("as_date", [False, True])
+def test_a_wish_for_a_pause_holds_back_the_lanes_other_calls(spark, tmp_path, out, as_date):
+    def endpoint(call):
+        if call.query_id == "0":
+            wish = formatdate(time.time() + 3, usegmt=True) if as_date else "2"
+            raise HTTPError("http://judge.invalid", 429, "slow down", {"Retry-After": wish}, None)
+        return 200, ""
+
+    judge = LiveJudge(witnessed(tmp_path / "seen", endpoint), CallLimits(calls_per_second=5))
+    CallLog(Folder(spark, out)).ask(judge, prompts(spark, 8), must_answer=False)
+    refused, *others = (call[-1] for call in calls_seen(tmp_path / "seen"))
+    assert len(others) == 7 and not [moment for moment in others if 0.3 < moment - refused < 2]
+
+
+def test_the_quota_on_prompt_text_holds_across_tasks_and_waves(spark, tmp_path, out):
+    limits = CallLimits(max_in_flight=16, calls_per_second=None, chars_per_second=400)
+    judge = LiveJudge(witnessed(tmp_path / "seen", lambda call: (200, "")), limits)
+    long = prompts(spark, 16).drop("prompt").selectExpr("*", "repeat('x', 100) AS prompt")
+    CallLog(Folder(spark, out)).ask(judge, long, must_answer=True, wave_size=8)
+    times = sorted(call[-1] for call in calls_seen(tmp_path / "seen"))
+    # Each of two lanes may send a prompt every half second, and three of any five calls share a lane.
+    assert len(times) == 16 and min(later - earlier for earlier, later in zip(times, times[4:])) > 0.85
+
+
+def test_an_outage_stops_the_job_and_leaves_the_other_claims_their_attempts(spark, pools, tmp_path, out):
+    def run(answers):
+        limits = {"max_in_flight": 1, "retry_pause": 0, "max_lost_in_a_row": 2}
+        endpoint = witnessed(tmp_path / "seen", lambda call: (200 if answers(int(call.query_id)) else 503, ""))
+        return judging.judge_with_retries(spark, pools, out, ["m"], endpoint=endpoint, **limits)
+
+    with pytest.raises(JudgeCallFailed, match="seems to be down"):
+        run(lambda claim: claim in (0, 2, 4))
+    calls = run(lambda claim: True).collect()
+    assert {int(call.query_id) for call in calls if call.n_picks} == set(range(20)) - {1, 3, 5, 6}
+    assert len(calls) == len(calls_seen(tmp_path / "seen")) == 16 + 4 * 3
+
+
 def test_a_task_that_is_run_again_reads_its_saved_calls(spark, tmp_path):
     judge = LiveJudge(witnessed(tmp_path / "seen", lambda call: (503, uuid.uuid4().hex)), CallLimits(2, retry_pause=0))
     wave = prompts(spark, 5).selectExpr("*", "0 AS n_tried", "2 AS n_allowed", "2 * bigint(query_id) AS first_reply_id")
