@@ -12,7 +12,7 @@ from searchlens.functions.clock import hour_start, minutes
 from searchlens.functions.stats import array_total, total
 from searchlens.operators.clicks import click_summary
 from searchlens.operators.sessions import activity_cells, join_spans
-from searchlens.operators.temporal import Period, overlap_join
+from searchlens.operators.temporal import Period, concurrency, overlap_join
 from searchlens.operators.windows import whole_report
 
 SESSION = Period("session_start", "session_end", closed=True)
@@ -77,3 +77,15 @@ def no_click_rates(sessions: DataFrame, touched: DataFrame) -> DataFrame:
         (F.col("unclicked") / F.col("n_sessions")).alias("no_click_rate"),
         F.try_divide(*others).alias("no_click_rate_untouched"),
     )
+
+
+def session_load(sessions: DataFrame) -> DataFrame:
+    """Per clock hour with a session: how many reach into it, how many run at once, and their no-click rate."""
+    return concurrency(sessions, SESSION, unclicked=F.col("no_click_session")).select(
+        F.col("bin_start").alias("hour_start"),
+        F.col("n_periods").alias("n_sessions"),
+        F.col("peak").alias("peak_sessions"),
+        "peak_at",
+        F.col("mean").alias("mean_sessions"),
+        (F.col("unclicked") / F.col("n_periods")).alias("no_click_rate"),
+    )

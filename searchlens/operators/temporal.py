@@ -1,4 +1,4 @@
-"""Joins on time that Spark lacks: to the nearest row, and between overlapping periods. Neither uses a nested loop."""
+"""Operations on time that Spark lacks: the nearest row, and overlapping periods. None uses a nested loop."""
 
 from __future__ import annotations
 
@@ -10,9 +10,10 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from searchlens.functions.clock import time_cell
+from searchlens.functions.clock import from_microseconds, microseconds, time_cell
 from searchlens.operators.joins import stack
-from searchlens.operators.windows import carry_forward
+from searchlens.operators.windows import carry_forward, running_sums
+from searchlens.sources.scratch import materialize
 
 # Each level's bins are eight times as wide as those below, which start at one minute.
 _BITS_PER_LEVEL = 3
@@ -101,3 +102,44 @@ def overlap_join(
     overlap = left_period.lasts_until(right_period.start) & right_period.lasts_until(left_period.start)
     begins_here = F.col("_bin") == _bin(F.greatest(left_period.start, right_period.start))
     return pairs.where(overlap & begins_here).drop(*meeting)
+
+
+def concurrency(rows: DataFrame, period: Period, bin_minutes: int = 60, **amounts: Column) -> DataFrame:
+    """Per bin of the clock that some period reaches into: how many of them do, and how many at the same time.
+
+    Gives ``bin_start, n_periods``, the ``peak`` number at one moment, the first such moment ``peak_at``, the ``mean``
+    number over the bin's length, and each of the ``amounts`` summed over its periods. Bins count from 1970. Empty
+    periods and those with a null bound are left out; a closed one that ends as it starts counts at that moment.
+
+    No pairs are made. Each period is cut at the bins' bounds, its starts and ends are counted per moment, and a running
+    sum sweeps over those counts, in several ranges if the bin is crowded.
+    """
+    if bin_minutes < 1:
+        raise ValueError(f"a bin must last at least one minute, not {bin_minutes}")
+    width, start, end, begin = bin_minutes * 60 * 10**6, F.col("_start"), F.col("_end"), F.col("bin_start")
+    bounds = microseconds(period.start).alias("_start"), microseconds(period.end).alias("_end")
+    named = [amount.alias(name) for name, amount in amounts.items()]
+    pieces = rows.where(period.lasts_until(period.start)).select(*bounds, *named)
+    bins = F.sequence(start - F.pmod(start, width), end - int(not period.closed), F.lit(width).cast("long"))
+
+    def edge(moment: Column, opens: bool) -> Column:
+        return F.struct(moment.alias("_moment"), F.lit(opens).alias("_opens"))
+
+    both = F.array(edge(F.greatest(start, begin), True), edge(F.least(end, begin + width), False))
+    edges, opens = pieces.withColumn("bin_start", F.explode(bins)).select("*", F.inline(both)), F.col("_opens")
+    moments = edges.groupBy("bin_start", "_moment").agg(
+        F.count_if(opens).alias("_opened"),
+        F.sum(F.when(opens, 1).otherwise(-1)).alias("_change"),
+        *[F.sum(F.when(opens, F.col(name))).alias(name) for name in amounts],
+    )
+    swept = running_sums(materialize(moments), ["bin_start"], ["_moment"], _after="_change")
+    change, moment = F.col("_change"), F.col("_moment")
+    at_once = F.col("_after") + (F.col("_opened") - change) * int(period.closed)
+    per_bin = swept.groupBy("bin_start").agg(
+        F.sum("_opened").alias("n_periods"),
+        F.max(at_once).alias("peak"),
+        F.min_by(moment, F.struct(-at_once, moment)).alias("peak_at"),
+        (F.sum(change.cast("decimal(20, 0)") * (begin - moment)).cast("double") / width).alias("mean"),
+        *[F.sum(name).alias(name) for name in amounts],
+    )
+    return per_bin.withColumns({name: from_microseconds(name) for name in ("bin_start", "peak_at")})

@@ -62,3 +62,12 @@ def outage_session_impact(
         touched = out.write("outage_sessions", outages.touched_sessions(sessions, periods))
         out.publish("no_click_rates", outages.no_click_rates(sessions, touched), ["day"], single_file=True)
     return touched
+
+
+def concurrent_sessions(spark: SparkSession, source_dir: str, gap_minutes: int = GAP_MINUTES) -> DataFrame:
+    """Show hour by hour how many sessions ran at once and how many got no click, to tell if search fails under load.
+
+    A session lasts from its first search through its last, and counts in every hour that it reaches into.
+    """
+    cells = outages.hourly_cells(*read_log(spark, source_dir), gap_minutes)
+    return outages.session_load(outages.sessions_by_hour(cells, gap_minutes))

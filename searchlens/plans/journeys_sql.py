@@ -81,3 +81,21 @@ NO_CLICK_RATES = f"""
     FROM ({sessions(_DISTINCT)})
     LEFT JOIN (SELECT DISTINCT user_id, session_start, true AS touched FROM ({OUTAGE_SESSION_IMPACT}))
     USING (user_id, session_start) GROUP BY ALL"""
+
+CONCURRENT_SESSIONS = f"""
+    WITH reached AS (
+        SELECT *, unnest(generate_series(date_trunc('hour', session_start), session_end, INTERVAL 1 HOUR)) AS hour_start
+        FROM ({sessions(_DISTINCT)})
+    ), pieces AS (
+        SELECT hour_start, no_click_session, greatest(session_start, hour_start) AS begins,
+               least(session_end, hour_start + INTERVAL 1 HOUR) AS ends
+        FROM reached
+    ), counted AS (
+        SELECT *, (SELECT count(*) FROM pieces o
+                   WHERE o.hour_start = p.hour_start AND p.begins BETWEEN o.begins AND o.ends) AS at_once
+        FROM pieces p
+    )
+    SELECT hour_start, count(*) AS n_sessions, max(at_once) AS peak_sessions,
+           first(begins ORDER BY at_once DESC, begins) AS peak_at,
+           sum(epoch_us(ends) - epoch_us(begins)) / 3.6e9 AS mean_sessions, avg(no_click_session) AS no_click_rate
+    FROM counted GROUP BY hour_start"""
