@@ -119,7 +119,7 @@ def indexed_vectors(index: DataFrame) -> DataFrame:
 def update_index(
     index: DataFrame, changes: DataFrame, shard_bytes: int = SHARD_BYTES, leaf_size: int = LEAF_SIZE
 ) -> DataFrame:
-    """A stored index after rows of (vec_id, embedding) have added or replaced vectors, stored like a new one.
+    """Add or replace the vectors in rows of (vec_id, embedding), and return the whole index as a new stored table.
 
     An id without any of the ``usable_vectors``, such as one with a null, is removed if it is there. Only the trees to
     which a changed id is dealt are built again. Once a dimension has outgrown its shards twofold, all its vectors are
