@@ -11,6 +11,7 @@ from searchlens.operators.indexing import TextIndex, terms_of_queries
 from searchlens.operators.joins import lookup, narrowed
 from searchlens.operators.labels import PAIR, positive_pairs
 from searchlens.operators.ranking import Ranker, Tuning, ranker_for, top_ranked
+from searchlens.operators.skew import tasks_for
 from searchlens.operators.windows import top_per_group
 from searchlens.sources.scratch import materialize
 
@@ -97,6 +98,7 @@ def retrieve_with_feedback(
         raise ValueError(f"feedback_weight must lie strictly between 0 and 1, not {feedback_weight}")
     matches = materialize(bm25_ranker(index, queries, tuning=tuning).top(topk))
     held = lookup(narrowed(index.postings, matches, "doc_id"), matches, "doc_id", "inner")
+    held = held.repartition(tasks_for(held, matches.count() * (index.stats.first().avgdl or 0)), "query_id")
     masses = held.groupBy("query_id", "term").agg(F.sum(F.col("score") * F.col("tf") / F.col("dl")).alias("mass"))
     main = top_per_group(masses, ["query_id"], [F.rint(F.col("mass") * 1e9).desc(), "term"], n_terms)
 

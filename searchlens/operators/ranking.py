@@ -8,15 +8,15 @@ rankers return the same results.
 from __future__ import annotations
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from searchlens.functions.stats import array_total, bytes_in_memory, total
-from searchlens.operators.joins import MAX_BROADCAST_BYTES, is_small, lookup, stack
+from searchlens.operators.joins import MAX_BROADCAST_BYTES, broadcast_if_small, is_small, lookup, stack
 from searchlens.operators.labels import PAIR
-from searchlens.operators.skew import spread
+from searchlens.operators.skew import tasks_for
 from searchlens.operators.windows import number_per_group, running_sums, top_per_group
 from searchlens.sources.scratch import materialize
 
@@ -25,6 +25,8 @@ _SCORE_SCALE = 1e9
 _TIE_MARGIN = 2 / _SCORE_SCALE
 # An entry finds its place among a ranking's pairs one digit at a time, by comparing itself with fewer than this many.
 _LADDER_BASE = 32
+# The key of one top list.
+_LIST = ["query_id", "weighting"]
 
 
 @dataclass(frozen=True)
@@ -56,6 +58,11 @@ def _boosted(weight: str) -> Column:
     return F.sum(F.col(weight) * F.col("boost"))
 
 
+def _n_pairs(asked: DataFrame) -> int:
+    """The number of rows that joining these terms to their postings gives."""
+    return asked.agg(total("df")).first()[0]
+
+
 def _add_terms(scored: DataFrame, asked: DataFrame, weights: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Complete partial ``scores`` by looking the ``asked`` terms up in just those documents. No row is multiplied.
 
@@ -145,11 +152,22 @@ class Ranker:
         """``top`` under each of several weight columns, whose position is given as ``weighting``."""
         return _top_of_each(self._sums(self.asked, self.weights, columns), k)
 
+    def top_above(self, floors: DataFrame, columns: Sequence[str], k: int) -> DataFrame:
+        """``top_by_each`` for the queries in (query_id, weighting, floor). Documents below a floor may be left out."""
+        return self._only_for(floors).top_by_each(columns, k)
+
     def standings(self, pairs: DataFrame) -> DataFrame:
         """For distinct (query_id, doc_id): the document's ``full_rank``, if any, and the query's ``n_matching``."""
         rankings = {"query_id": self.scores().withColumn("amount", F.lit(1))}
         return _count_ahead(materialize(self._scored(pairs)), rankings)
 
+    def _only_for(self, queries: DataFrame) -> Ranker:
+        asked = materialize(self.asked.join(queries, "query_id", "left_semi"))
+        terms = broadcast_if_small(asked.select("term").distinct())
+        weights = materialize(self.weights.join(terms, "term", "left_semi"))
+        size = asked.agg(bytes_in_memory("query_id", "term")).first()[0]
+        return replace(self, asked=asked, weights=weights, asked_bytes=size)
+
     def _scored(self, pairs: DataFrame) -> DataFrame:
         """The ``score`` of each of the given pairs, or null if they share no term."""
         weights = lookup(self.weights, pairs.select("doc_id").distinct(), "doc_id", "left_semi")
@@ -161,34 +179,50 @@ class Ranker:
 
     def _match(self, asked: DataFrame, weights: DataFrame, *measures: Column) -> DataFrame:
         """Aggregate over the terms that each query and document share. ``asked`` must be a part of ``self.asked``."""
-        if self.asked_bytes <= self.tuning.max_broadcast_bytes:
+        n_tasks = tasks_for(asked, _n_pairs(asked))
+        if self._broadcasts():
             # All weights of a document are then in one task, so its pairs are summed without being shuffled.
-            pairs = spread(weights, "doc_id").join(F.broadcast(asked.select("query_id", "term", "boost")), "term")
+            pairs = self._pairs(asked, weights.repartition(n_tasks, "doc_id"))
         else:
-            # A common term's postings are dealt into shards of bounded size, and its queries visit every shard.
-            shards = F.ceil(F.col("df") / self.tuning.common_above_docs)
-            visits = asked.withColumn("shard", F.explode(F.sequence(F.lit(0), shards - 1))).drop("df")
-            sharded = weights.withColumn("shard", F.pmod(F.xxhash64("doc_id"), shards))
-            pairs = sharded.join(visits.hint("merge"), ["term", "shard"])
+            pairs = self._pairs(asked, weights).repartition(n_tasks, *PAIR)
         return pairs.groupBy(*PAIR).agg(*measures)
 
+    def _broadcasts(self) -> bool:
+        return self.asked_bytes <= self.tuning.max_broadcast_bytes
 
+    def _pairs(self, asked: DataFrame, weights: DataFrame) -> DataFrame:
+        """A row for each term that a query and a document share."""
+        if self._broadcasts():
+            return weights.join(F.broadcast(asked.select("query_id", "term", "boost")), "term")
+        # A common term's postings are dealt into shards of bounded size, and its queries visit every shard.
+        shards = F.ceil(F.col("df") / self.tuning.common_above_docs)
+        visits = asked.withColumn("shard", F.explode(F.sequence(F.lit(0), shards - 1))).drop("df")
+        sharded = weights.withColumn("shard", F.pmod(F.xxhash64("doc_id"), shards))
+        return sharded.join(visits.hint("merge"), ["term", "shard"])
+
+
+@dataclass(frozen=True)
 class PruningRanker(Ranker):
     """Skips the postings of terms too weak to reach a top list by themselves (MaxScore; Turtle and Flood, 1995)."""
 
+    known_floors: DataFrame | None = None
+
     def top_by_each(self, columns: Sequence[str], k: int) -> DataFrame:
-        lists = [_top_of_each(self._contenders(column, k), k) for column in columns]
+        lists = [_top_of_each(self._contenders(column, i, k), k) for i, column in enumerate(columns)]
         return stack([ranked.withColumn("weighting", F.lit(i)) for i, ranked in enumerate(lists)])
 
-    def _contenders(self, column: str, k: int) -> DataFrame:
+    def top_above(self, floors: DataFrame, columns: Sequence[str], k: int) -> DataFrame:
+        return replace(self._only_for(floors), known_floors=floors).top_by_each(columns, k)
+
+    def _contenders(self, column: str, weighting: int, k: int) -> DataFrame:
         """The full scores of a set of documents that includes each query's best ``k``."""
-        terms = self._rated_terms(column, k)
+        terms = self._rated_terms(column, weighting, k)
         needed = terms.groupBy("query_id").agg(F.min("needed").alias("needed"))
         partial = lookup(self._sums(terms.where(~F.col("weak")), self.weights, [column]), needed, "query_id", "inner")
         hopeful = partial.where(F.col("scores")[0] >= F.col("needed"))
         return _add_terms(hopeful, terms.where("weak"), self.weights, [column])
 
-    def _rated_terms(self, column: str, k: int) -> DataFrame:
+    def _rated_terms(self, column: str, weighting: int, k: int) -> DataFrame:
         """Whether each asked term is ``weak``, and the score ``needed`` from the others to still have a chance."""
         champions = top_per_group(self.weights, ["term"], [F.desc(column), "doc_id"], k)
         champions = materialize(champions.select("term", "doc_id", "rank", F.col(column).alias("ceiling")))
@@ -198,6 +232,9 @@ class PruningRanker(Ranker):
         seeds = _add_terms(seeds.withColumn("scores", F.lit([0.0])), self.asked, self.weights, [column])
         floors = _top_of_each(seeds, k).where(F.col("rank") == k)
         floors = floors.select("query_id", (F.col("score") - _TIE_MARGIN).alias("floor"))
+        if self.known_floors is not None:
+            known = self.known_floors.where(F.col("weighting") == weighting)
+            floors = stack([floors, known]).groupBy("query_id").agg(F.max("floor").alias("floor"))
 
         terms = lookup(self.asked, champions.where(F.col("rank") == 1).select("term", "ceiling"), "term", "inner")
         terms = terms.withColumn("ceiling", F.col("ceiling") * F.col("boost"))
@@ -214,7 +251,8 @@ class SharingRanker(Ranker):
 
     A document that holds only a query's common terms scores the same for all queries with those common terms. So one
     of them, named in ``leaders`` (query_id, leader), is ranked by its common terms alone in ``of_leaders``, and each
-    query adds only the documents of its rare terms.
+    query adds only the documents of its rare terms. A top list that these fill with scores beyond the reach of its
+    common terms needs no leader at all.
     """
 
     leaders: DataFrame
@@ -222,10 +260,19 @@ class SharingRanker(Ranker):
 
     def top_by_each(self, columns: Sequence[str], k: int) -> DataFrame:
         """A leader's score is too low for a document that also holds a rare term, but then its own score prevails."""
-        partial = self._sums(self._rare(self.asked), self._rare(self.weights), columns)
-        own = _top_of_each(_add_terms(partial, self._common_asked(), self.of_leaders.weights, columns), k)
-        shared = self.of_leaders.top_by_each(columns, k).withColumnRenamed("query_id", "leader")
-        both = stack([own, lookup(self.leaders, shared, "leader", "inner")]).groupBy(*PAIR, "weighting")
+        reach = materialize(self._reach(columns))
+        partial = self._rare_contenders(reach, columns, k)
+        own = materialize(_top_of_each(_add_terms(partial, self._common_asked(), self.of_leaders.weights, columns), k))
+
+        last = own.where(F.col("rank") == k).select(*_LIST, (F.col("score") - _TIE_MARGIN).alias("floor"))
+        lists = lookup(reach.select("query_id", F.posexplode("reach").alias("weighting", "reach")), last, _LIST)
+        unsettled = lists.fillna(0.0, ["floor"]).where(F.col("reach") >= F.col("floor"))
+        followers = materialize(lookup(unsettled, self.leaders, "query_id", "inner"))
+        if followers.isEmpty():
+            return own
+        floors = followers.groupBy("leader", "weighting").agg(F.min("floor")).toDF(*_LIST, "floor")
+        shared = self.of_leaders.top_above(floors, columns, k).withColumnRenamed("query_id", "leader")
+        both = stack([own, lookup(followers, shared, ["leader", "weighting"], "inner")]).groupBy(*PAIR, "weighting")
         return top_ranked(both.agg(F.max("score").alias("score")), k, "weighting")
 
     def standings(self, pairs: DataFrame) -> DataFrame:
@@ -245,6 +292,29 @@ class SharingRanker(Ranker):
         }
         return _count_ahead(materialize(lookup(self._scored(pairs), self.leaders, "query_id")), rankings)
 
+    def _reach(self, columns: Sequence[str]) -> DataFrame:
+        """Per query with common terms: the most that they can add to any document's score, under each weighting."""
+        ceilings = self.of_leaders.weights.groupBy("term").agg(*[F.max(name).alias(name) for name in columns])
+        terms = lookup(self._common_asked(), ceilings, "term", "inner")
+        return terms.groupBy("query_id").agg(F.array(*map(_boosted, columns)).alias("reach"))
+
+    def _rare_contenders(self, reach: DataFrame, columns: Sequence[str], k: int) -> DataFrame:
+        """The ``scores`` from rare terms, of only those documents that common terms could still lift into a top list.
+
+        The worst of any ``k`` documents is a floor for the k-th best. Pairs are shuffled once, to their query's task.
+        """
+        asked = self._rare(self.asked)
+        pairs = self._pairs(asked, self._rare(self.weights)).repartition(tasks_for(asked, _n_pairs(asked)), "query_id")
+        sums = pairs.groupBy(*PAIR).agg(*[_boosted(name).alias(name) for name in columns])
+
+        so_far = Window.partitionBy("query_id").orderBy(F.desc(columns[0])).rowsBetween(Window.unboundedPreceding, 0)
+        hopeful = among_first = F.col("place") <= k
+        floors = F.array(*[F.min(F.when(among_first, F.col(name))).over(so_far) for name in columns])
+        placed = sums.withColumn("place", F.row_number().over(so_far)).withColumn("floors", floors)
+        for i, name in enumerate(columns):
+            hopeful |= F.col(name) + F.zeroifnull(F.col("reach")[i]) >= F.col("floors")[i] - _TIE_MARGIN
+        return placed.join(reach, "query_id", "left").where(hopeful).select(*PAIR, F.array(*columns).alias("scores"))
+
     def _common_asked(self) -> DataFrame:
         return self.asked.where(F.col("df") > self.tuning.common_above_docs)
 

@@ -238,3 +238,31 @@ def test_feedback_lists_are_stored_for_evaluation(spark, awkward, awkward_dir, o
     assert_same_rows(retrieval.pseudo_relevance_feedback(spark, awkward_dir, out), expected)
     stored = evaluation.read_run(Folder(spark, out), "feedback").select("query_id", "rank", "doc_id")
     assert_same_rows(stored, [row[:3] for row in expected])
+
+
+@pytest.fixture(scope="module")
+def topical(spark):
+    """Twenty topics of twelve documents, which all hold two filler words in varying amounts, and a query per topic."""
+    draw, names = random.Random(1), ["".join(letters) for letters in product("bcdfg", "klmn")]
+    docs = [
+        (f"{name}{n}", name, "filler " * draw.randint(1, 9) + "padding " * draw.randint(1, 9))
+        for name in names
+        for n in range(12)
+    ]
+    queries = [(name, f"{name} filler") for name in names]
+    index = indexing.build_text_index(frame(spark, "docs", docs), UNSTEMMED)
+    return docs, queries, index, frame(spark, "queries", queries)
+
+
+def test_feedback_visits_no_postings_of_common_terms_that_cannot_change_a_list(topical, monkeypatch):
+    docs, queries, index, query_rows = topical
+    visited, match = set(), Ranker._match
+
+    def noting(ranker, asked, *others):
+        visited.update(row.term for row in asked.collect())
+        return match(ranker, asked, *others)
+
+    monkeypatch.setattr(Ranker, "_match", noting)
+    lists = bm25.retrieve_with_feedback(index, query_rows, tuning=Tuning(common_above_docs=20))
+    assert_same_rows(lists, brute_force.feedback_lists(docs, queries, stemmed=False))
+    assert not visited & {"filler", "padding"}
