@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from searchlens.operators import clicks, kpis, sessions
 from searchlens.operators.kpis import MIN_QUERY_COUNT
 from searchlens.operators.sessions import GAP_MINUTES
+from searchlens.operators.skew import shuffle_tasks
 from searchlens.sources.schemas import SCORED_SESSIONS
 from searchlens.sources.tables import BY_ID_BLOCK, Folder, Table, by_week
 
@@ -33,9 +34,11 @@ class SessionTables(NamedTuple):
 
     def rebuild(self, searches: DataFrame, clicked: DataFrame, gap_minutes: int) -> None:
         """Replace all three from one sessionizing and one join with the clicks."""
-        self.searches.write(clicks.click_scorer(searches, clicked)(sessions.sessionize(searches, gap_minutes)))
+        gather = self.searches.would_scatter(searches, shuffle_tasks(searches))
+        scored = clicks.click_scorer(searches, clicked)(sessions.sessionize(searches, gap_minutes))
+        self.searches.write(scored, gather=gather)
         self.features.write(self.searches.read().select(*self.features.schema.names).distinct())
-        self.sessions.write(sessions.describe_sessions(self.searches.read()))
+        self.sessions.write(sessions.describe_sessions(self.searches.read()), gather=gather)
 
 
 def read_log(spark: SparkSession, source_dir: str) -> list[DataFrame]:

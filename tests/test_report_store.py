@@ -5,6 +5,7 @@ from pathlib import Path
 import pytest
 
 from searchlens.plans import log_reports_sql, report_store, report_store_sql
+from searchlens.sources import tables
 from searchlens.sources.tables import Folder, Table
 from tests.support import Stop, assert_matches_sql, assert_same_rows, at, stopping, write_tables
 
@@ -91,3 +92,18 @@ def test_an_update_reads_only_the_weeks_that_it_touches(spark, tmp_path, out):
         file.write_bytes(content)
     assert len(quiet) == 4 and Folder(spark, out).read("per_query_all").count() == 1
     assert_equals_a_rebuild(spark, out)
+
+
+def test_rows_that_fill_their_files_are_not_shuffled_into_their_weeks(spark, awkward_dir, out, monkeypatch):
+    monkeypatch.setattr(tables, "_SMALL_FILE_ROWS", 0)
+    gathered, arranged = set(), Table._arranged
+
+    def noting(table, rows, gather=True):
+        gathered.update([table.location.name] if gather else [])
+        return arranged(table, rows, gather)
+
+    monkeypatch.setattr(Table, "_arranged", noting)
+    report = report_store.refresh_search_reports(spark, awkward_dir, out)
+    assert not gathered & {"search_events_sess.parquet", "session_metrics.parquet"}
+    assert_matches_sql(report, awkward_dir, report_store_sql.REFRESH_SEARCH_REPORTS)
+    assert_equals_a_rebuild(spark, out)
