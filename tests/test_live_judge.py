@@ -10,6 +10,7 @@ from itertools import pairwise
 from pathlib import Path
 from urllib.error import HTTPError
 
+import pyarrow.parquet as pq
 import pytest
 
 from searchlens.operators.live_judge import CallLimits, LiveJudge
@@ -189,3 +190,17 @@ def test_impossible_limits_and_unknown_prompt_versions_are_refused(spark, pools)
         CallLimits(max_in_flight=0)
     with pytest.raises(ValueError, match="needs a template"):
         judging.judge_with_retries(spark, pools, runs=["m@v9"], url="http://judge.invalid")
+
+
+def test_calls_that_return_together_share_a_file_and_are_saved_before_the_next_ones_begin(spark, tmp_path):
+    def endpoint(call):
+        n_saved = sum(pq.read_metadata(file).num_rows for file in tmp_path.glob("call-*"))
+        time.sleep(0.2 - time.time() % 0.2)
+        return 200, str(n_saved)
+
+    judge = LiveJudge(endpoint, CallLimits(max_in_flight=8, calls_per_second=None))
+    wave = prompts(spark, 40).selectExpr("*", "0 AS n_tried", "1 AS n_allowed", "bigint(query_id) AS first_reply_id")
+    calls = judge.calls(wave, tmp_path.as_uri()).collect()
+    assert len(list(tmp_path.glob("call-*"))) <= 30 and all(int(call.response) > call.reply_id - 8 for call in calls)
+    assert_same_rows(spark.read.parquet(str(tmp_path)), calls)
+    assert_same_rows(judge.calls(wave, tmp_path.as_uri()), calls)
