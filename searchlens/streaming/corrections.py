@@ -4,11 +4,13 @@ The best rank is a minimum and the click flag a maximum, and a built-in aggregat
 of clicks must do just that, and the totals of its day must then lose what the search had added to them.
 
 Everything known of a search is a row of integers, and two such rows merge into one in any order. Neighbouring ids share
-a key, so Python is called once per block of searches and not once per search.
+a block, and blocks are hashed to a fixed number of keys. That bounds a batch's calls to Python, however far apart the
+ids lie.
 """
 
 from __future__ import annotations
 
+import zlib
 from collections.abc import Iterator
 
 import numpy as np
@@ -22,7 +24,8 @@ from searchlens.functions.text import has_text
 from searchlens.operators.clicks import with_reciprocal_rank
 from searchlens.operators.joins import stack
 
-_ID_BITS_PER_KEY = 10
+_ID_BITS_PER_BLOCK = 16
+SEARCH_KEYS = 2**14
 
 # These stand for null: below every day and delivery, and above every rank.
 _NONE_YET, _NO_RANK = -(2**63), 2**31
@@ -49,21 +52,38 @@ def feature_changes(searches: DataFrame, clicks: DataFrame, backfill: DataFrame)
     latest ``sent_at`` is a search's whole list of clicks, in however many parts and whenever it arrives. Clicks wait in
     the state until their search has come, and nothing expires.
     """
-    rules = {name: rule for name, (rule, _) in _FIELDS.items()}
-    columns = ["event_id", *rules]
-
-    def merged(facts: pd.DataFrame) -> pd.DataFrame:
-        old = facts["delivery"] < facts.groupby("event_id")["delivery"].transform("max")
-        forgotten = {name: facts[name].mask(old, _FIELDS[name][1]) for name in ("best_click_rank", "has_click")}
-        return facts.assign(**forgotten).groupby("event_id", as_index=False).agg(rules)
+    columns = ["event_id", *_FIELDS]
+    rules = [{"max": np.maximum, "min": np.minimum, "sum": np.add}[rule] for rule, _ in _FIELDS.values()]
+    delivery = columns.index("delivery")
+
+    def as_matrix(batch: pd.DataFrame) -> np.ndarray:
+        return np.column_stack([batch[name].to_numpy("<i8") for name in columns])
+
+    def merged(facts: np.ndarray) -> np.ndarray:
+        """One row per search, in order of id."""
+        facts = facts[facts[:, 0].argsort()]
+        opens = np.r_[True, facts[1:, 0] != facts[:-1, 0]]
+        firsts = np.flatnonzero(opens)
+        old = facts[:, delivery] < np.maximum.reduceat(facts[:, delivery], firsts)[opens.cumsum() - 1]
+        for name in ("best_click_rank", "has_click"):
+            facts[old, columns.index(name)] = _FIELDS[name][1]
+        fields = [rule.reduceat(values, firsts) for rule, values in zip(rules, facts.T[1:])]
+        return np.column_stack([facts[firsts, 0], *fields])
+
+    def thin_out(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        return (pd.DataFrame(merged(as_matrix(batch)), columns=columns) for batch in filter(len, batches))
 
     def follow(_: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        stored = np.frombuffer(state.get[0] if state.exists else b"", "<i8")
-        after = before = pd.DataFrame(stored.reshape(-1, len(columns)), columns=columns)
+        stored = np.frombuffer(zlib.decompress(state.get[0]) if state.exists else b"", "<i8")
+        after = before = stored.reshape(len(columns), -1).T
         for batch in batches:
-            after = merged(pd.concat([after, batch[columns]], ignore_index=True))
-        state.update((after.to_numpy("<i8").tobytes(),))
-        yield pd.concat([before.assign(sign=-1), after.assign(sign=1)]).drop_duplicates(columns, keep=False)
+            after = merged(np.vstack([after, as_matrix(batch)]))
+        state.update((zlib.compress(after.T.tobytes(), 1),))
+        places, is_new = after[:, 0].searchsorted(before[:, 0]), np.ones(len(after), bool)
+        is_new[places] = replaced = (after[places] != before).any(axis=1)
+        signs = np.repeat([-1, 1], [replaced.sum(), is_new.sum()])
+        changed = np.vstack([before[replaced], after[is_new]])
+        yield pd.DataFrame(np.column_stack([changed, signs]), columns=[*columns, "sign"])
 
     of_search = {"searched": F.lit(1), "n_counted": has_text("query_norm").cast("int")}
     of_click = {"best_click_rank": F.col("rank"), "has_click": F.col("doc_id").isNotNull().cast("int")}
@@ -71,8 +91,8 @@ def feature_changes(searches: DataFrame, clicks: DataFrame, backfill: DataFrame)
     facts = stack([*facts, _facts(backfill, delivery=microseconds("sent_at"), **of_click)])
 
     # Keyed state has no partial aggregation, so the rows of a hot id are merged before they are shuffled.
-    keyed = facts.mapInPandas(lambda batches: map(merged, batches), facts.schema)
-    keyed = keyed.withColumn("block", F.shiftright("event_id", _ID_BITS_PER_KEY)).groupBy("block")
+    key = F.pmod(F.xxhash64(F.shiftright("event_id", _ID_BITS_PER_BLOCK)), SEARCH_KEYS)
+    keyed = facts.mapInPandas(thin_out, facts.schema).withColumn("key", key).groupBy("key")
     change = ", ".join(f"{name} BIGINT" for name in [*columns, "sign"])
     changes = keyed.applyInPandasWithState(follow, change, "searches BINARY", "update", GroupStateTimeout.NoTimeout)
     typed = {

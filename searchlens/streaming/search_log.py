@@ -13,7 +13,7 @@ from searchlens.sources.batch_tables import AppendTable, DailyTable, distinct_da
 from searchlens.sources.formats import JSON_WRITE_OPTIONS
 from searchlens.sources.schemas import SCHEMAS
 from searchlens.sources.tables import BY_ID_BLOCK, Folder, by_hash, by_week
-from searchlens.streaming.corrections import feature_changes
+from searchlens.streaming.corrections import SEARCH_KEYS, feature_changes
 from searchlens.streaming.feeds import Feed, arriving, arriving_records, each_change, each_numbered_batch
 from searchlens.streaming.rewrites import RewriteStore
 from searchlens.streaming.session_store import SessionStore, searches_and_changes, taken_apart
@@ -195,7 +195,8 @@ def corrected_kpis_feed(searches: DataFrame, clicked: DataFrame, backfill: DataF
 
     A corrected search moves from one of its day's counts to another. They are whole numbers, so nothing drifts.
     """
-    features = TableSink(out, "corrected_click_features", ["event_id"], SCHEMAS["query_click_features"], BY_ID_BLOCK)
+    schema = SCHEMAS["query_click_features"]
+    features = TableSink(out, "corrected_click_features", ["event_id"], schema, BY_ID_BLOCK, state_keys=SEARCH_KEYS)
     counts = _daily_counts(out, "daily_click_counts", features)
 
     def store(changes: DataFrame, batch_id: int) -> None:
