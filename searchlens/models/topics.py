@@ -7,31 +7,47 @@ is asked for, such as "price" or "login". Neither number is fixed in advance, an
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from searchlens.functions.stats import total
 from searchlens.operators.graph import follow_pointers
-from searchlens.operators.joins import lookup
+from searchlens.operators.joins import lookup, stack
 from searchlens.operators.kpis import by_day, non_blank_queries
-from searchlens.operators.windows import top_per_group
+from searchlens.operators.windows import number_all, top_per_group
 from searchlens.sources.scratch import Workspace, materialize
 
 OTHER = "(other)"
 
 
-def _cues(texts: DataFrame, page_links: DataFrame) -> DataFrame:
+def _words() -> Column:
+    return F.array_distinct(F.regexp_extract_all(F.lower("query_norm"), F.lit(r"[\p{L}\p{M}\p{N}]+"), 0))
+
+
+def _lightness() -> Column:
+    """A text's negated weight: its popularity divided among its words, so that a long pasted text leads nothing."""
+    return (-F.col("q_count") / F.greatest(F.size(_words()), F.lit(1))).alias("lightness")
+
+
+def _shared(cues: DataFrame, best: Column) -> DataFrame:
+    """The (text_no, cue) whose cue other texts have too, with its ``n_texts`` and the ``best`` of them."""
+    shared = cues.groupBy("cue").agg(F.count("*").alias("n_texts"), best)
+    return lookup(cues.select("text_no", "cue"), shared.where(F.col("n_texts") > 1), "cue", "inner")
+
+
+def _cues(texts: DataFrame, page_links: DataFrame, work: Workspace) -> DataFrame:
     """Each text's words and linked pages, with their ``n_texts`` and their ``leader``, the text of greatest weight.
 
-    Weight is popularity divided among a text's words, so that a long pasted text leads nothing; the text breaks ties.
+    Texts are numbered by falling weight, the text breaking ties. They go by that ``text_no``, since repeating a text
+    beside each of its words would take the square of its length.
     """
-    words = F.array_distinct(F.regexp_extract_all(F.lower("query_norm"), F.lit(r"[\p{L}\p{M}\p{N}]+"), 0))
-    standing = F.struct((-F.col("q_count") / F.greatest(F.size(words), F.lit(1))).alias("lightness"), "query_norm")
-    by_word = texts.select("query_norm", standing.alias("standing"), F.lit(True), F.explode(words))
-    by_page = page_links.select("query_norm", standing, F.lit(False), "doc_id")
-    cues = by_word.union(by_page).toDF("query_norm", "standing", "is_word", "cue")
-    shared = cues.groupBy("is_word", "cue").agg(F.count("*").alias("n_texts"), F.min("standing").alias("leader"))
-    return lookup(cues.drop("standing"), shared.where(F.col("n_texts") > 1), ["is_word", "cue"], "inner")
+    by_word = _shared(texts.select("text_no", F.explode(_words()).alias("cue")), F.min("text_no").alias("leader"))
+    # Links count a repeated search once, so a text has a standing of its own among the texts of pages.
+    pages = page_links.select("query_norm", _lightness(), F.col("doc_id").alias("cue"))
+    pages = work.materialize(lookup(pages, texts.select("query_norm", "text_no"), "query_norm", "inner"))
+    by_page = _shared(pages, F.min(F.struct("lightness", "query_norm", "text_no")).alias("standing"))
+    by_page = by_page.withColumn("leader", F.col("standing.text_no"))
+    return stack([by_word.withColumn("is_word", F.lit(True)), by_page.withColumn("is_word", F.lit(False))])
 
 
 def _needs(texts: DataFrame, specific: DataFrame, work: Workspace) -> DataFrame:
@@ -39,10 +55,10 @@ def _needs(texts: DataFrame, specific: DataFrame, work: Workspace) -> DataFrame:
 
     A leader weighs more than its followers, so there are no cycles and every chain settles, however long it is.
     """
-    choice = F.min(F.struct("is_word", F.when(F.col("is_word"), F.col("n_texts")), "leader"))["leader"]["query_norm"]
-    followed = texts.join(specific.groupBy("query_norm").agg(choice.alias("need")), "query_norm", "left")
-    pointers = followed.withColumn("need", F.coalesce("need", "query_norm"))
-    return follow_pointers(pointers, "query_norm", "need", work.materialize)
+    choice = F.min(F.struct("is_word", F.when(F.col("is_word"), F.col("n_texts")), "standing", "leader"))["leader"]
+    followers = specific.groupBy("text_no").agg(choice.alias("need")).where(F.col("need") != F.col("text_no"))
+    followed = texts.join(follow_pointers(followers, "text_no", "need", work.materialize), "text_no", "left")
+    return work.materialize(followed.withColumn("need", F.coalesce("need", "text_no")))
 
 
 def discover_topics(
@@ -58,16 +74,19 @@ def discover_topics(
         texts = work.materialize(non_blank_queries(searches).groupBy("query_norm").agg(F.count("*").alias("q_count")))
         totals = texts.agg(F.count("*"), total("q_count")).first()
         many_texts, many_searches = (max(min_size, min_share * n) for n in totals)
-        cues = work.materialize(_cues(texts, page_links))
+        texts = number_all(texts.select("*", _lightness()), ["lightness", "query_norm"], "text_no", work.materialize)
+        cues = work.materialize(_cues(texts, page_links, work))
         needs = _needs(texts, cues.where(F.col("n_texts") < many_texts), work)
 
-        general = cues.where(F.col("is_word") & (F.col("n_texts") >= many_texts)).join(needs, "query_norm")
+        general = cues.where(F.col("is_word") & (F.col("n_texts") >= many_texts)).join(needs, "text_no")
         votes = general.groupBy("need", "cue", "n_texts").count()
         words = votes.groupBy("need").agg(F.max(F.struct("count", "n_texts", "cue"))["cue"].alias("word"))
         sizes = needs.groupBy("need").agg(F.sum("q_count").alias("n_searches")).join(words, "need", "left")
-        own_name = F.when(F.col("n_searches") >= many_searches, F.col("need"))
-        topics = sizes.select("need", F.coalesce(own_name, F.concat("word", F.lit("…")), F.lit(OTHER)).alias("topic"))
-        return materialize(lookup(needs, topics, "need", "inner").select("query_norm", "q_count", "topic", "need"))
+        named = sizes.join(texts.select("text_no", "query_norm").toDF("need", "name"), "need")
+        own_name = F.when(F.col("n_searches") >= many_searches, F.col("name"))
+        topics = named.withColumn("topic", F.coalesce(own_name, F.concat("word", F.lit("…")), F.lit(OTHER)))
+        assigned = lookup(needs, topics, "need", "inner")
+        return materialize(assigned.select("query_norm", "q_count", "topic", F.col("name").alias("need")))
 
 
 def topic_days(scored: DataFrame, topics: DataFrame) -> DataFrame:

@@ -225,3 +225,26 @@ def test_few_topics_cover_the_sample_log_and_explain_later_clicks(spark, data_di
             FROM new JOIN rates USING (topic)""",
     )[1]
     assert gain > 0.05 and purity > 0.7
+
+
+def test_a_long_text_is_not_stored_again_for_each_of_its_words(spark, monkeypatch):
+    pasted = " ".join(f"w{n}" for n in range(300))
+    sizes, materialize = [], topics.Workspace.materialize
+
+    def measured(work, rows):
+        stored = materialize(work, rows)
+        sizes.append(len(repr(rows_of(stored))))
+        return stored
+
+    monkeypatch.setattr(topics.Workspace, "materialize", measured)
+    no_links = frame(spark, "query_norm STRING, doc_id STRING, q_count BIGINT", [])
+    found = topics.discover_topics(frame(spark, "query_norm STRING", [(pasted,), (f"{pasted} too",)]), no_links)
+    assert_same_rows(found, [(pasted, 1, topics.OTHER, pasted), (f"{pasted} too", 1, topics.OTHER, pasted)])
+    assert max(sizes) < 30 * len(pasted)
+
+
+def test_a_text_follows_the_page_whose_leader_has_most_distinct_searches(spark):
+    searches = frame(spark, "query_norm STRING", [("copied",)] * 9 + [("popular",)] * 5 + [("both",)] * 2)
+    links = [("copied", "x", 3), ("popular", "y", 5), ("both", "x", 2), ("both", "y", 2)]
+    found = topics.discover_topics(searches, frame(spark, "query_norm STRING, doc_id STRING, q_count BIGINT", links))
+    assert_same_rows(found["query_norm", "need"], [("copied", "copied"), ("popular", "popular"), ("both", "popular")])
