@@ -2,11 +2,13 @@
 
 Spark's own session windows need a watermark, which drops late records, and never say which sessions a late one has
 joined. Here the state is four numbers per session. Sessions lie more than the gap apart, so the calendar bounds a
-user's state, whatever their number of searches.
+user's state, whatever their number of searches. Users are hashed to a fixed number of keys, which bounds a batch's
+calls to Python.
 """
 
 from __future__ import annotations
 
+import json
 from collections.abc import Iterator
 
 import numpy as np
@@ -18,9 +20,12 @@ from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 from searchlens.functions.clock import from_microseconds, microseconds
 from searchlens.operators.sessions import GAP_MINUTES, attributable, check_gap
 
+USER_KEYS = 2**13
+
 _BOUNDS = ["session_start", "session_end"]
 _SPAN = [*_BOUNDS, "n_queries", "has_click"]
 _CHANGE = f"user_id STRING, {', '.join(f'{name} BIGINT' for name in _SPAN)}, withdrawn BOOLEAN"
+_STATE = "users STRING, sessions BINARY"
 
 
 def session_changes(scored: DataFrame, gap_minutes: int = GAP_MINUTES) -> DataFrame:
@@ -44,21 +49,31 @@ def session_changes(scored: DataFrame, gap_minutes: int = GAP_MINUTES) -> DataFr
             opens = np.r_[True, (users[1:] != users[:-1]) | (np.diff(spans[:, 0]) > gap)]
             yield pd.DataFrame(joined(spans, opens), columns=_SPAN).assign(user_id=users[opens])
 
-    def follow(user: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        after = before = np.frombuffer(state.get[0] if state.exists else b"", "<i8").reshape(-1, len(_SPAN))
+    def sessions_of(spans: np.ndarray) -> np.ndarray:
+        """Join spans that are led by their user's number. A pause shows even if starts and ends are sorted apart."""
+        ends = spans[np.lexsort((spans[:, 2], spans[:, 0])), 2]
+        spans = spans[np.lexsort((spans[:, 1], spans[:, 0]))]
+        opens = np.r_[True, (spans[1:, 0] != spans[:-1, 0]) | (spans[1:, 1] > ends[:-1] + gap)]
+        return np.column_stack([spans[opens, 0], joined(spans[:, 1:], opens)])
+
+    def follow(_: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+        known, stored = state.get if state.exists else ("[]", b"")
+        numbers = {user: number for number, user in enumerate(json.loads(known))}
+        after = before = np.frombuffer(stored, "<i8").reshape(-1, 1 + len(_SPAN))
         for batch in batches:
-            spans = np.vstack([after, batch[_SPAN].to_numpy("<i8")])
-            spans = spans[spans[:, 0].argsort()]
-            busy_until = np.maximum.accumulate(spans[:, 1])
-            after = joined(spans, np.r_[True, spans[1:, 0] > busy_until[:-1] + gap])
-        state.update((after.tobytes(),))
+            owners = [numbers.setdefault(user, len(numbers)) for user in batch["user_id"].tolist()]
+            spans = np.column_stack([owners, *[batch[name].to_numpy("<i8") for name in _SPAN]])
+            after = sessions_of(np.vstack([after, spans]))
+        users = list(numbers)
+        state.update((json.dumps(users), after.tobytes()))
         old, new = (set(map(tuple, spans.tolist())) for spans in (before, after))
-        changes = [(*user, *span, span in old) for span in old ^ new]
+        changes = [(users[span[0]], *span[1:], span in old) for span in old ^ new]
         yield pd.DataFrame(changes, columns=["user_id", *_SPAN, "withdrawn"])
 
     moment = microseconds("ts")
     spans = attributable(scored).select("user_id", moment, moment, F.lit(1).cast("long"), "has_click")
     spans = spans.toDF("user_id", *_SPAN)
-    users = spans.mapInPandas(thin_out, spans.schema).groupBy("user_id")
-    changes = users.applyInPandasWithState(follow, _CHANGE, "sessions BINARY", "update", GroupStateTimeout.NoTimeout)
+    key = F.pmod(F.xxhash64("user_id"), USER_KEYS)
+    keyed = spans.mapInPandas(thin_out, spans.schema).withColumn("key", key).groupBy("key")
+    changes = keyed.applyInPandasWithState(follow, _CHANGE, _STATE, "update", GroupStateTimeout.NoTimeout)
     return changes.withColumns({name: from_microseconds(name) for name in _BOUNDS})

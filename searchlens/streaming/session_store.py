@@ -10,7 +10,7 @@ from searchlens.operators.joins import lookup, stack
 from searchlens.operators.sessions import attributable
 from searchlens.sources.batch_tables import DailyTable, distinct_days
 from searchlens.sources.tables import Folder, by_day
-from searchlens.streaming.session_state import session_changes
+from searchlens.streaming.session_state import USER_KEYS, session_changes
 from searchlens.streaming.sinks import TableSink
 
 _KEY = ["user_id", "session_start"]
@@ -41,7 +41,8 @@ class SessionStore:
 
     def __init__(self, out: Folder, stream: str, gap_minutes: int):
         self._gap_minutes, by_start = gap_minutes, by_day("session_start")
-        self.table = TableSink(out, "user_sessions", _KEY, _SCHEMA, by_start, stream, gap_minutes=gap_minutes)
+        settings = {"gap_minutes": gap_minutes, "state_keys": USER_KEYS}
+        self.table = TableSink(out, "user_sessions", _KEY, _SCHEMA, by_start, stream, **settings)
         self._texts = DailyTable(out.location, "session_texts", "user_id STRING, cell BIGINT, query_norm STRING")
 
     def add(self, batch: DataFrame, batch_id: int) -> None:

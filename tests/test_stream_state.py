@@ -1,8 +1,11 @@
 """Many searches or users share a key of a stream's state, and stay apart in it."""
 
+import random
+from datetime import timedelta
+
 from searchlens.plans import log_reports_sql
 from searchlens.sources.tables import Folder
-from searchlens.streaming import corrections, search_log
+from searchlens.streaming import corrections, search_log, search_log_sql, session_state
 from searchlens.streaming.feeds import Feed, arriving
 from tests.support import assert_matches_sql, at, write_tables
 
@@ -26,3 +29,14 @@ def test_ids_that_lie_far_apart_take_a_bounded_number_of_keys(spark, tmp_path, o
     feed = search_log.corrected_kpis_feed(*[arriving(Folder(spark, source), name, folder) for name in names], folder)
     assert keys_after_catching_up(feed) <= 4
     assert_matches_sql(feed.result(), source, log_reports_sql.DAILY_QUERY_KPIS)
+
+
+def test_users_take_a_bounded_number_of_keys_and_keep_their_own_sessions(spark, tmp_path, out, monkeypatch):
+    monkeypatch.setattr(session_state, "USER_KEYS", 4)
+    draw, evening = random.Random(0), at("03-04 22:00")
+    visits = [(f'"ü{draw.randrange(30)}', evening + timedelta(minutes=draw.randrange(300))) for _ in range(300)]
+    records = [(n, user, None, f"q{n % 3}", "q", time, None) for n, (user, time) in enumerate(visits)]
+    source, folder = write_tables(tmp_path / "source", query_log=records), Folder(spark, out)
+    feed = search_log.sessions_feed(arriving(Folder(spark, source), "query_log", folder), folder)
+    assert keys_after_catching_up(feed) <= 4
+    assert_matches_sql(feed.result(), source, search_log_sql.STREAM_SESSIONS)
