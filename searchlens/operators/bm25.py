@@ -126,8 +126,8 @@ def retrieve_with_settings(
     """Top lists under each (k1, b) of ``settings``, from one pass over the postings."""
     asked = query_terms(index, queries)
     weights = {f"weight_{i}": _weight(k1, b) for i, (k1, b) in enumerate(settings)}
-    weighted = _postings_for(index, asked).withColumns(weights).select("term", "doc_id", "df", *weights)
-    ranked = ranker_for(asked, weighted, tuning).top_by_each(list(weights), topk)
+    postings = _postings_for(index, asked).select("term", "doc_id", "df", "idf", "tf", "relative_length")
+    ranked = ranker_for(asked, postings, tuning, **weights).top_by_each(list(weights), topk)
     return ranked.withColumn("setting", setting_list(settings)[F.col("weighting")]).select("setting.*", *PAIR, "rank")
 
 

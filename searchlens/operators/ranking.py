@@ -8,7 +8,7 @@ rankers return the same results.
 from __future__ import annotations
 
 from collections.abc import Sequence
-from dataclasses import dataclass, replace
+from dataclasses import dataclass, field, replace
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -63,6 +63,10 @@ def _n_pairs(asked: DataFrame) -> int:
     return asked.agg(total("df")).first()[0]
 
 
+def _stored_weights(weights: DataFrame, formulas: dict[str, Column]) -> DataFrame:
+    return materialize(weights.drop(*formulas) if formulas else weights).withColumns(formulas)
+
+
 def _add_terms(scored: DataFrame, asked: DataFrame, weights: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Complete partial ``scores`` by looking the ``asked`` terms up in just those documents. No row is multiplied.
 
@@ -132,13 +136,15 @@ class Ranker:
 
     ``asked`` holds distinct (query_id, term, df) in at most ``asked_bytes``, each with a positive ``boost`` by which
     the query multiplies that term's weights. ``weights`` holds (term, doc_id, df) and one or more columns of positive
-    weights, by default ``weight``.
+    weights, by default ``weight``. A weight with one of the ``formulas`` is worked out from the other columns once the
+    pairs are made, so that shuffled rows do not grow with the number of weightings.
     """
 
     asked: DataFrame
     weights: DataFrame
     tuning: Tuning
     asked_bytes: int
+    formulas: dict[str, Column] = field(default_factory=dict, kw_only=True)
 
     def scores(self) -> DataFrame:
         """``n_terms`` and ``score`` of every query and document that share a term."""
@@ -164,7 +170,7 @@ class Ranker:
     def _only_for(self, queries: DataFrame) -> Ranker:
         asked = materialize(self.asked.join(queries, "query_id", "left_semi"))
         terms = broadcast_if_small(asked.select("term").distinct())
-        weights = materialize(self.weights.join(terms, "term", "left_semi"))
+        weights = _stored_weights(self.weights.join(terms, "term", "left_semi"), self.formulas)
         size = asked.agg(bytes_in_memory("query_id", "term")).first()[0]
         return replace(self, asked=asked, weights=weights, asked_bytes=size)
 
@@ -185,7 +191,7 @@ class Ranker:
             pairs = self._pairs(asked, weights.repartition(n_tasks, "doc_id"))
         else:
             pairs = self._pairs(asked, weights).repartition(n_tasks, *PAIR)
-        return pairs.groupBy(*PAIR).agg(*measures)
+        return pairs.withColumns(self.formulas).groupBy(*PAIR).agg(*measures)
 
     def _broadcasts(self) -> bool:
         return self.asked_bytes <= self.tuning.max_broadcast_bytes
@@ -305,7 +311,7 @@ class SharingRanker(Ranker):
         """
         asked = self._rare(self.asked)
         pairs = self._pairs(asked, self._rare(self.weights)).repartition(tasks_for(asked, _n_pairs(asked)), "query_id")
-        sums = pairs.groupBy(*PAIR).agg(*[_boosted(name).alias(name) for name in columns])
+        sums = pairs.withColumns(self.formulas).groupBy(*PAIR).agg(*[_boosted(name).alias(name) for name in columns])
 
         so_far = Window.partitionBy("query_id").orderBy(F.desc(columns[0])).rowsBetween(Window.unboundedPreceding, 0)
         hopeful = among_first = F.col("place") <= k
@@ -329,16 +335,17 @@ def _leaders(common_asked: DataFrame) -> DataFrame:
     return lookup(term_sets, leaders, "terms", "inner").drop("terms")
 
 
-def ranker_for(asked: DataFrame, weights: DataFrame, tuning: Tuning = Tuning()) -> Ranker:
+def ranker_for(asked: DataFrame, weights: DataFrame, tuning: Tuning = Tuning(), **formulas: Column) -> Ranker:
     """Measure the stored table ``asked`` and choose the simplest ranker that keeps the number of pairs in check."""
     common = F.col("df") > tuning.common_above_docs
     measures = [bytes_in_memory("query_id", "term"), total("df", where=common), total("df", where=~common)]
     size, common_pairs, rare_pairs = asked.agg(*measures).first()
     affordable = tuning.max_common_ratio * rare_pairs
     if common_pairs <= affordable:
-        return Ranker(asked, weights, tuning, size)
+        return Ranker(asked, weights.withColumns(formulas), tuning, size, formulas=formulas)
 
-    weights, leaders = materialize(weights), materialize(_leaders(asked.where(common)))
+    weights, leaders = _stored_weights(weights, formulas), materialize(_leaders(asked.where(common)))
     leading = asked.where(common).join(leaders.where(F.col("query_id") == F.col("leader")), "query_id", "left_semi")
     kind = Ranker if leading.agg(total("df")).first()[0] <= affordable else PruningRanker
-    return SharingRanker(asked, weights, tuning, size, leaders, kind(leading, weights.where(common), tuning, size))
+    of_leaders = kind(leading, weights.where(common), tuning, size, formulas=formulas)
+    return SharingRanker(asked, weights, tuning, size, leaders, of_leaders, formulas=formulas)

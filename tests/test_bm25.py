@@ -266,3 +266,13 @@ def test_feedback_visits_no_postings_of_common_terms_that_cannot_change_a_list(t
     lists = bm25.retrieve_with_feedback(index, query_rows, tuning=Tuning(common_above_docs=20))
     assert_same_rows(lists, brute_force.feedback_lists(docs, queries, stemmed=False))
     assert not visited & {"filler", "padding"}
+
+
+@pytest.mark.parametrize("way", ["all pairs", "all pairs, sharded"])
+def test_the_weights_of_settings_are_worked_out_after_the_pairs_are_made(zipf, way):
+    docs, queries, index, query_rows = zipf
+    lists = bm25.retrieve_with_settings(index, query_rows, [(0.5, 0.25)], 3, WAYS[way][0])
+    expected = brute_force.top_lists(brute_force.bm25_rankings(docs, queries, False, 0.5, 0.25), 3)
+    assert_same_rows(lists, [(0.5, 0.25, *row[:3]) for row in expected])
+    after_shuffle, before_shuffle = executed_plan(lists).split("REPARTITION_BY_NUM")
+    assert "weight_0" in after_shuffle and "weight_0" not in before_shuffle
