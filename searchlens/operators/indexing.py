@@ -9,9 +9,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from searchlens.functions.porter import porter_stem, porter_stems
+from searchlens.functions.stats import total
 from searchlens.functions.text import STOP_WORDS, TOKEN_PATTERN, tokens
 from searchlens.operators.joins import is_small, lookup
-from searchlens.operators.skew import Step, spread
+from searchlens.operators.skew import Step, spread, tasks_for
 from searchlens.sources.scratch import materialize
 
 DOCUMENT_FIELDS = ("title", "text")
@@ -138,11 +139,13 @@ def _counted_tokens(tokenized: DataFrame) -> DataFrame:
 def postings_in_term_order(tokenized: DataFrame, stem: bool, store: Step = materialize) -> DataFrame:
     """All postings in sorted ranges, so that a search for few terms skips nearly all of them. Common terms are split.
 
-    The shuffle into ranges is the only one: it also brings together a document's tokens that have one stem.
+    The shuffle into ranges is the only one: it also brings together a document's tokens that have one stem. A larger
+    corpus gets more ranges and not larger ones, since a task groups and sorts its whole range.
     """
     counted = _counted_tokens(tokenized)
     counted = _with_stems(counted, tokenized, store) if stem else counted.withColumnRenamed("token", "term")
-    ranges = counted.select("term", "doc_id", "dl", "n").repartitionByRange("term", "doc_id")
+    n_ranges = tasks_for(tokenized, tokenized.agg(total("dl")).first()[0])
+    ranges = counted.select("term", "doc_id", "dl", "n").repartitionByRange(n_ranges, "term", "doc_id")
     postings = ranges.groupBy("term", "doc_id", "dl").agg(F.sum("n").alias("tf"))
     return postings.select("term", "doc_id", "tf", "dl").sortWithinPartitions("term", "doc_id")
 

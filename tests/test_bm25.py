@@ -6,7 +6,7 @@ from pathlib import Path
 import pyarrow.parquet as pq
 import pytest
 
-from searchlens.operators import bm25, indexing, joins, ranking
+from searchlens.operators import bm25, indexing, joins, ranking, skew
 from searchlens.operators.indexing import UNSTEMMED, Analyzer
 from searchlens.operators.ranking import PruningRanker, Ranker, SharingRanker, Tuning
 from searchlens.plans import evaluation, retrieval
@@ -276,3 +276,13 @@ def test_the_weights_of_settings_are_worked_out_after_the_pairs_are_made(zipf, w
     assert_same_rows(lists, [(0.5, 0.25, *row[:3]) for row in expected])
     after_shuffle, before_shuffle = executed_plan(lists).split("REPARTITION_BY_NUM")
     assert "weight_0" in after_shuffle and "weight_0" not in before_shuffle
+
+
+def largest_range(folder) -> int:
+    return max(pq.read_metadata(file).num_rows for file in Path(folder).rglob("index_postings.parquet/part-*"))
+
+
+def test_no_task_sorts_more_than_its_share_of_the_postings(spark, topical, tmp_path, out, monkeypatch):
+    monkeypatch.setattr(skew, "_ROWS_PER_TASK", 150)
+    index = retrieval.build_text_index(spark, write_tables(tmp_path, corpus_docs=topical[0]), out)
+    assert index.count() == 720 and largest_range(out) <= 150
