@@ -9,7 +9,7 @@ import pytest
 from searchlens.operators import bm25, indexing, joins, ranking, skew
 from searchlens.operators.indexing import UNSTEMMED, Analyzer
 from searchlens.operators.ranking import PruningRanker, Ranker, SharingRanker, Tuning
-from searchlens.plans import evaluation, retrieval
+from searchlens.plans import evaluation, retrieval, workflows
 from searchlens.sources.tables import Folder
 from tests import brute_force
 from tests.support import (
@@ -286,3 +286,18 @@ def test_no_task_sorts_more_than_its_share_of_the_postings(spark, topical, tmp_p
     monkeypatch.setattr(skew, "_ROWS_PER_TASK", 150)
     index = retrieval.build_text_index(spark, write_tables(tmp_path, corpus_docs=topical[0]), out)
     assert index.count() == 720 and largest_range(out) <= 150
+
+
+@pytest.fixture
+def topical_dir(topical, tmp_path):
+    docs, queries, *_ = topical
+    qrels = [(query_id, f"{query_id}0", 1, None, "test") for query_id, _ in queries]
+    claims = [(*query, "test") for query in queries]
+    return write_tables(tmp_path / "source", corpus_docs=docs, eval_queries=claims, qrels=qrels)
+
+
+def test_the_retrieval_baseline_indexes_in_bounded_ranges(spark, topical, topical_dir, out, monkeypatch):
+    monkeypatch.setattr(skew, "_ROWS_PER_TASK", 150)
+    expected = brute_force.mean_recall_and_rr(brute_force.bm25_rankings(*topical[:2]), table_rows(topical_dir, "qrels"))
+    assert_same_rows(workflows.collection_to_retrieval_summary(spark, topical_dir, out), [expected])
+    assert largest_range(out) <= 150
