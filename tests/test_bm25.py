@@ -301,3 +301,10 @@ def test_the_retrieval_baseline_indexes_in_bounded_ranges(spark, topical, topica
     expected = brute_force.mean_recall_and_rr(brute_force.bm25_rankings(*topical[:2]), table_rows(topical_dir, "qrels"))
     assert_same_rows(workflows.collection_to_retrieval_summary(spark, topical_dir, out), [expected])
     assert largest_range(out) <= 150
+
+
+def test_candidates_are_exact_when_indexed_and_ranked_in_many_tasks(spark, topical, topical_dir, out, monkeypatch):
+    monkeypatch.setattr(skew, "_ROWS_PER_TASK", 150)
+    expected = [(*row[:3], "bm25") for row in brute_force.top_lists(brute_force.bm25_rankings(*topical[:2]))]
+    assert_same_rows(retrieval.build_bm25_candidates(spark, topical_dir, out), expected)
+    assert largest_range(out) <= 150
