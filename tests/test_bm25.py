@@ -308,3 +308,10 @@ def test_candidates_are_exact_when_indexed_and_ranked_in_many_tasks(spark, topic
     expected = [(*row[:3], "bm25") for row in brute_force.top_lists(brute_force.bm25_rankings(*topical[:2]))]
     assert_same_rows(retrieval.build_bm25_candidates(spark, topical_dir, out), expected)
     assert largest_range(out) <= 150
+
+
+def test_the_label_audit_indexes_in_bounded_ranges(spark, topical_dir, out, monkeypatch):
+    monkeypatch.setattr(skew, "_ROWS_PER_TASK", 150)
+    outcomes = Counter(row.outcome for row in workflows.collection_to_judge_outcomes(spark, topical_dir, out).collect())
+    assert outcomes["both"] + outcomes["human_only"] == outcomes["both"] + outcomes["judge_only"] == 20
+    assert largest_range(out) <= 150
