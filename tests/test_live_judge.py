@@ -1,5 +1,6 @@
 """Limits, retries and restarts of live model calls. The endpoints and all their replies are made up for the tests."""
 
+import io
 import json
 import os
 import time
@@ -204,3 +205,16 @@ def test_calls_that_return_together_share_a_file_and_are_saved_before_the_next_o
     assert len(list(tmp_path.glob("call-*"))) <= 30 and all(int(call.response) > call.reply_id - 8 for call in calls)
     assert_same_rows(spark.read.parquet(str(tmp_path)), calls)
     assert_same_rows(judge.calls(wave, tmp_path.as_uri()), calls)
+
+
+def test_a_live_model_run_saves_answers_that_come_together_in_shared_files(spark, pools, out):
+    def send(request, timeout):
+        n_files = len(list(Path(out).glob("judge_replies.parquet/wave=open-*/call-*")))
+        time.sleep(0.5 - time.time() % 0.5)
+        return io.BytesIO(json.dumps({"response": json.dumps({"slots": [2], "n_files": n_files})}).encode())
+
+    limits = {"max_in_flight": 8, "calls_per_second": None}
+    picks = judging.live_model_judge(spark, pools, out, url="http://judge.invalid", model="m", send=send, **limits)
+    assert [pick.doc_id for pick in picks.collect()] == ["b"] * 20
+    # The last of twenty calls begins after at least twelve have been saved.
+    assert max(json.loads(call[5])["n_files"] for call in table_rows(out, "judge_replies")) < 12
