@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from searchlens.operators.indexing import TextIndex, terms_of_queries
-from searchlens.operators.joins import lookup, narrowed
+from searchlens.operators.joins import is_small, lookup, narrowed
 from searchlens.operators.labels import PAIR, positive_pairs
 from searchlens.operators.ranking import Ranker, Tuning, ranker_for, top_ranked
 from searchlens.operators.skew import tasks_for
@@ -41,11 +41,16 @@ def query_terms(index: TextIndex, queries: DataFrame) -> DataFrame:
 
 
 def _postings_for(index: TextIndex, asked: DataFrame) -> DataFrame:
-    """Only the postings that some query needs, with what ``_weight`` uses."""
-    terms, postings = asked.select("term", "df").distinct(), index.postings
+    """Only the postings that some query needs, with what ``_weight`` uses.
+
+    The postings stream past a hash table of the terms. A merge join would hold a share of the whole index in each task.
+    """
+    terms, postings = materialize(asked.select("term", "df").distinct()), index.postings
+    strategy = "broadcast" if is_small(terms) else "shuffle_hash"
     if len(few := asked.take(_MAX_PUSHED_TERMS + 1)) <= _MAX_PUSHED_TERMS:
         postings = postings.where(F.col("term").isin({row.term for row in few}))
-    postings = lookup(postings, terms.withColumn("idf", idf(F.col("df"), index.statistic("n_docs"))), "term", "inner")
+    terms = terms.withColumn("idf", idf(F.col("df"), index.statistic("n_docs")))
+    postings = lookup(postings, terms.hint(strategy), "term", "inner")
     return postings.withColumn("relative_length", F.col("dl") / index.statistic("avgdl"))
 
 

@@ -315,3 +315,15 @@ def test_the_label_audit_indexes_in_bounded_ranges(spark, topical_dir, out, monk
     outcomes = Counter(row.outcome for row in workflows.collection_to_judge_outcomes(spark, topical_dir, out).collect())
     assert outcomes["both"] + outcomes["human_only"] == outcomes["both"] + outcomes["judge_only"] == 20
     assert largest_range(out) <= 150
+
+
+@pytest.mark.parametrize("terms_fit", [True, False])
+def test_a_search_picks_its_postings_without_sorting_the_index(zipf, hot_groups, monkeypatch, terms_fit):
+    docs, queries, index, query_rows = zipf
+    if not terms_fit:
+        monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", 0)
+    ranker = bm25.bm25_ranker(index, query_rows, tuning=WAYS["all pairs"][0])
+    expected = brute_force.top_lists(brute_force.bm25_rankings(docs, queries, stemmed=False))
+    assert_same_rows(ranker.top(10).select("query_id", "doc_id", "rank", "score"), expected)
+    plan = executed_plan(ranker.weights)
+    assert "Sort" not in plan and ("BroadcastHashJoin" if terms_fit else "ShuffledHashJoin") in plan
