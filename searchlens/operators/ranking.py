@@ -39,6 +39,8 @@ class Tuning:
     max_common_ratio: float = 2.0
     # The queries' terms are broadcast up to this size, and joined through a shuffle beyond it.
     max_broadcast_bytes: int = MAX_BROADCAST_BYTES
+    # A query with more pairs than this is ranked in pieces, whose top lists are then merged.
+    max_piece_pairs: int = 50_000
 
 
 def best_first() -> list[Column]:
@@ -50,8 +52,9 @@ def top_ranked(scores: DataFrame, k: int, *per: str) -> DataFrame:
     return top_per_group(scores, ["query_id", *per], best_first(), k)
 
 
-def _top_of_each(scored: DataFrame, k: int) -> DataFrame:
-    return top_ranked(scored.select(*PAIR, F.posexplode("scores").alias("weighting", "score")), k, "weighting")
+def _top_of_each(scored: DataFrame, k: int, *per: str) -> DataFrame:
+    scores = scored.select(*PAIR, *per, F.posexplode("scores").alias("weighting", "score"))
+    return top_ranked(scores, k, "weighting", *per)
 
 
 def _boosted(weight: str) -> Column:
@@ -155,8 +158,17 @@ class Ranker:
         return self.top_by_each(["weight"], k).drop("weighting")
 
     def top_by_each(self, columns: Sequence[str], k: int) -> DataFrame:
-        """``top`` under each of several weight columns, whose position is given as ``weighting``."""
-        return _top_of_each(self._sums(self.asked, self.weights, columns), k)
+        """``top`` under each of several weight columns, whose position is given as ``weighting``.
+
+        A task sums whole pieces of rankings, so only ``k`` documents per piece leave it, however many tasks there are.
+        """
+        n_pieces = F.ceil(F.sum("df").over(Window.partitionBy("query_id")) / self.tuning.max_piece_pairs)
+        pairs = self._pairs(self.asked.withColumn("n_pieces", n_pieces), self.weights)
+        pairs = pairs.withColumn("piece", F.pmod(F.xxhash64("doc_id"), F.col("n_pieces")))
+        pairs = pairs.repartition(tasks_for(self.asked, _n_pairs(self.asked)), "query_id", "piece")
+        scores = F.array(*map(_boosted, columns)).alias("scores")
+        sums = pairs.withColumns(self.formulas).groupBy(*PAIR, "piece").agg(scores)
+        return top_ranked(_top_of_each(sums, k, "piece").drop("piece", "rank"), k, "weighting")
 
     def top_above(self, floors: DataFrame, columns: Sequence[str], k: int) -> DataFrame:
         """``top_by_each`` for the queries in (query_id, weighting, floor). Documents below a floor may be left out."""
@@ -199,7 +211,7 @@ class Ranker:
     def _pairs(self, asked: DataFrame, weights: DataFrame) -> DataFrame:
         """A row for each term that a query and a document share."""
         if self._broadcasts():
-            return weights.join(F.broadcast(asked.select("query_id", "term", "boost")), "term")
+            return weights.join(F.broadcast(asked.drop("df")), "term")
         # A common term's postings are dealt into shards of bounded size, and its queries visit every shard.
         shards = F.ceil(F.col("df") / self.tuning.common_above_docs)
         visits = asked.withColumn("shard", F.explode(F.sequence(F.lit(0), shards - 1))).drop("df")

@@ -327,3 +327,30 @@ def test_a_search_picks_its_postings_without_sorting_the_index(zipf, hot_groups,
     assert_same_rows(ranker.top(10).select("query_id", "doc_id", "rank", "score"), expected)
     plan = executed_plan(ranker.weights)
     assert "Sort" not in plan and ("BroadcastHashJoin" if terms_fit else "ShuffledHashJoin") in plan
+
+
+def rows_in_last_shuffle(result) -> int:
+    result.collect()
+    step = result._jdf.queryExecution().executedPlan().executedPlan()
+    while step.nodeName() != "Exchange":
+        step = step.plan() if step.nodeName().endswith("QueryStage") else step.children().head()
+    return step.metrics().apply("shuffleRecordsWritten").value()
+
+
+@pytest.mark.parametrize("way", ["all pairs", "all pairs, sharded"])
+def test_only_top_lists_leave_the_scoring_tasks_however_many_there_are(zipf, monkeypatch, way):
+    docs, queries, index, query_rows = zipf
+    monkeypatch.setattr(skew, "_ROWS_PER_TASK", 1_000)
+    lists = bm25.bm25_ranker(index, query_rows, tuning=WAYS[way][0]).top(3)["query_id", "doc_id", "rank", "score"]
+    expected = brute_force.top_lists(brute_force.bm25_rankings(docs, queries, stemmed=False), 3)
+    assert rows_in_last_shuffle(lists) == len(expected)
+    assert_same_rows(lists, expected)
+
+
+def test_a_query_with_many_pairs_is_ranked_exactly_in_pieces(zipf):
+    docs, queries, index, query_rows = zipf
+    ranker = bm25.bm25_ranker(index, query_rows, tuning=Tuning(max_common_ratio=1e9, max_piece_pairs=40))
+    lists = ranker.top(3)["query_id", "doc_id", "rank", "score"]
+    expected = brute_force.top_lists(brute_force.bm25_rankings(docs, queries, stemmed=False), 3)
+    assert rows_in_last_shuffle(lists) > len(expected)
+    assert_same_rows(lists, expected)
