@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from searchlens.functions.stats import array_total, bytes_in_memory, total
 from searchlens.operators.joins import MAX_BROADCAST_BYTES, broadcast_if_small, is_small, lookup, stack
 from searchlens.operators.labels import PAIR
-from searchlens.operators.skew import tasks_for
+from searchlens.operators.skew import shuffle_tasks, tasks_for
 from searchlens.operators.windows import number_per_group, running_sums, top_per_group
 from searchlens.sources.scratch import materialize
 
@@ -216,6 +216,9 @@ class Ranker:
         shards = F.ceil(F.col("df") / self.tuning.common_above_docs)
         visits = asked.withColumn("shard", F.explode(F.sequence(F.lit(0), shards - 1))).drop("df")
         sharded = weights.withColumn("shard", F.pmod(F.xxhash64("doc_id"), shards))
+        # Both sides are sorted, so more pairs must mean more tasks and not larger ones.
+        if (n_tasks := tasks_for(asked, _n_pairs(asked))) > shuffle_tasks(asked):
+            sharded, visits = (side.repartition(n_tasks, "term", "shard") for side in (sharded, visits))
         return sharded.join(visits.hint("merge"), ["term", "shard"])
 
 

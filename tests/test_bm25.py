@@ -354,3 +354,15 @@ def test_a_query_with_many_pairs_is_ranked_exactly_in_pieces(zipf):
     expected = brute_force.top_lists(brute_force.bm25_rankings(docs, queries, stemmed=False), 3)
     assert rows_in_last_shuffle(lists) > len(expected)
     assert_same_rows(lists, expected)
+
+
+def test_claims_too_many_to_broadcast_meet_their_postings_in_bounded_tasks(zipf, monkeypatch):
+    docs, queries, index, query_rows = zipf
+    monkeypatch.setattr(skew, "_ROWS_PER_TASK", 500)
+    tuning = Tuning(common_above_docs=2, max_broadcast_bytes=0)
+    plain = bm25.bm25_ranker(index, query_rows, tuning=WAYS["all pairs"][0])
+    ranker = Ranker(plain.asked, plain.weights, tuning, plain.asked_bytes)
+    tasks = Counter(rows_of(ranker._pairs(ranker.asked, ranker.weights).selectExpr("spark_partition_id()")))
+    assert tasks.total() > 10_000 and max(tasks.values()) < 1_500
+    expected = brute_force.top_lists(brute_force.bm25_rankings(docs, queries, stemmed=False))
+    assert_same_rows(ranker.top(10).select("query_id", "doc_id", "rank", "score"), expected)
