@@ -3,6 +3,7 @@
 import io
 import json
 import os
+import threading
 import time
 import uuid
 from collections import Counter
@@ -218,3 +219,40 @@ def test_a_live_model_run_saves_answers_that_come_together_in_shared_files(spark
     assert [pick.doc_id for pick in picks.collect()] == ["b"] * 20
     # The last of twenty calls begins after at least twelve have been saved.
     assert max(json.loads(call[5])["n_files"] for call in table_rows(out, "judge_replies")) < 12
+
+
+def calls_of_one_lane(spark, receipts: Path, endpoint, count: int, **options):
+    judge = LiveJudge(endpoint, CallLimits(max_in_flight=8, calls_per_second=None))
+    wave = prompts(spark, count).selectExpr("*", "0 AS n_tried", "1 AS n_allowed", "bigint(query_id) AS first_reply_id")
+    return judge.calls(wave, receipts.as_uri(), **options).collect()
+
+
+def test_quick_answers_do_not_cost_a_change_of_thread_each(spark, tmp_path):
+    calls = calls_of_one_lane(spark, tmp_path, lambda call: (200, str(threading.get_ident())), 2_000)
+    assert sum(earlier.response != later.response for earlier, later in pairwise(calls)) < 1_000
+    saved = [pq.read_table(file)["reply_id"].to_pylist() for file in tmp_path.glob("call-*")]
+    assert sorted(sum(saved, [])) == list(range(2_000)) and max(map(len, saved)) <= 8
+
+
+def test_quick_answers_are_saved_while_a_slow_call_is_still_out(spark, tmp_path):
+    def n_saved():
+        return sum(pq.read_metadata(file).num_rows for file in tmp_path.glob("call-*"))
+
+    def endpoint(call):
+        if call.query_id != "99":
+            return 200, ""
+        deadline = time.time() + 10
+        while n_saved() < 99 and time.time() < deadline:
+            time.sleep(0.05)
+        return 200, str(n_saved())
+
+    assert calls_of_one_lane(spark, tmp_path, endpoint, 100)[-1].response == "99"
+
+
+def test_a_failure_among_quick_answers_stops_the_lane_at_once(spark, tmp_path):
+    def endpoint(call):
+        return 500 if call.query_id == "0" else 200, ""
+
+    calls = calls_of_one_lane(spark, tmp_path, endpoint, 2_000, stop_at_failure=True)
+    assert calls[0].status == 500 and len(calls) < 100
+    assert_same_rows(spark.read.parquet(str(tmp_path)), calls)
